@@ -1,0 +1,33 @@
+"""Table constraints as a report, since Parquet enforces none."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from quadlake.actions import union_all
+from quadlake.operators.joins import look_up
+
+
+def find_violations(
+    rows: DataFrame,
+    row_id: Sequence[str],
+    key: Sequence[str],
+    not_null: Sequence[str],
+    max_lengths: Mapping[str, int],
+) -> DataFrame:
+    """One row per ``violation``: 'not_null', 'too_long' (in code points) or 'duplicate_key'.
+
+    Every row of a repeated key is reported; a key with a null part repeats nothing.
+    """
+    checks = [(f"{name} IS NULL", "not_null", name) for name in not_null]
+    checks += [(f"length({name}) > {size}", "too_long", name) for name, size in max_lengths.items()]
+    findings = ", ".join(
+        f"if({broken}, struct('{violation}' AS violation, '{name}' AS column_name), NULL)"
+        for broken, violation, name in checks
+    )
+    in_values = rows.selectExpr(*row_id, f"inline(array_compact(array({findings})))")
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    in_keys = look_up(rows, repeated, key, "left_semi").selectExpr(
+        *row_id, "'duplicate_key' AS violation", "'key' AS column_name"
+    )
+    return union_all([in_values, in_keys])
