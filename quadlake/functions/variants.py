@@ -4,8 +4,8 @@ Each function takes and returns Spark SQL text, for use in ``selectExpr``, ``whe
 Arguments are expressions written by the programmer, never data.
 """
 
-# Enough fraction digits to write any double without an exponent.
-_PLAIN_DECIMAL = "concat('0.', repeat('#', 340))"
+_EXPONENT_NUMBER = r"r'\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z'"
+_TOKEN = r"""r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|.'"""
 
 
 def bind(value: str, name: str, body: str) -> str:
@@ -13,17 +13,36 @@ def bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _without_exponents(text: str) -> str:
+    """Write out numbers such as 35e-1, which VARIANT would otherwise round to a double."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract(token, {_EXPONENT_NUMBER}, {group})" for group in (1, 2, 3, 4)
+    )
+    padded = f"concat(repeat('0', 100), {whole}, {fraction}, repeat('0', 100))"
+    shifted = f"overlay({padded} PLACING '.' FROM 101 + length({whole}) + int({exponent}) FOR 0)"
+    plain = rf"concat({sign}, regexp_replace({shifted}, r'\A0+(?=[0-9])|\.?0*\z', ''))"
+    tokens = f"""transform(regexp_extract_all({text}, {_TOKEN}, 0),
+                           token -> if(token RLIKE {_EXPONENT_NUMBER}, {plain}, token))"""
+    return rf"if({text} RLIKE r'[0-9][eE][-+]?[0-9]+\b', array_join({tokens}, ''), {text})"
+
+
+def parse(text: str) -> str:
+    """The VARIANT of valid JSON. Numbers are exact up to 38 digits, however they are spelled."""
+    return f"parse_json({_without_exponents(text)})"
+
+
 def parse_strictly(text: str) -> str:
-    """The VARIANT of a text that is exactly one JSON value, else null.
+    """Like `parse`, but null unless the text is exactly one JSON value.
 
     ``try_parse_json`` stops after the first value and ignores what follows. So the text is parsed
     as the first element of an array that must go on with the text's own hash.
     """
     seal = f"cast(xxhash64({text}) AS string)"
+    is_whole = f"try_variant_get(sealed, '$[1]', 'string') = {seal}"
     return bind(
-        f"""try_parse_json(concat('[', {text}, ',"', {seal}, '"]'))""",
+        f"""try_parse_json(concat('[', {_without_exponents(text)}, ',"', {seal}, '"]'))""",
         "sealed",
-        f"if(try_variant_get(sealed, '$[1]', 'string') = {seal}, variant_get(sealed, '$[0]'), NULL)",
+        f"if({is_whole}, variant_get(sealed, '$[0]'), NULL)",
     )
 
 
@@ -51,10 +70,7 @@ def is_string(value: str) -> str:
 
 def as_text(value: str) -> str:
     """A string's content, a number's plain digits or another value's JSON; null stays null."""
-    return (
-        f"if(schema_of_variant({value}) = 'DOUBLE',"
-        f" format_number(cast({value} AS double) + 0, {_PLAIN_DECIMAL}), cast({value} AS string))"
-    )
+    return f"cast({value} AS string)"
 
 
 def as_key_text(value: str) -> str:
@@ -108,7 +124,7 @@ def leaves_at(value: str, path: str) -> str:
 
 def non_empty_strings(values: str) -> str:
     """The content of those ``values`` that are JSON strings and not empty."""
-    content = f"if({is_string('found')}, cast(found AS string), NULL)"
+    content = f"if({is_string('found')}, {as_text('found')}, NULL)"
     return f"filter(transform({values}, found -> {content}), content -> content != '')"
 
 

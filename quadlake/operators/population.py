@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import collect_small, small_table
-from quadlake.functions.variants import elements, field, non_empty_strings
+from quadlake.functions.variants import as_text, elements, field, non_empty_strings
 from quadlake.sources.responses import ENVELOPE_ROWS, from_answer, with_content
 
 RUN_PERSON = ["run_date", "person_id"]
@@ -26,7 +26,7 @@ _ROLE = f"""CASE
 
 _ACTIVE_EMPLOYEES = f"""filter(
     {elements("content", "ET_EMP_LIST")},
-    employee -> cast({field("employee", "EMP_STATUS")} AS string) = '{ACTIVE_STATUS}')"""
+    employee -> {as_text(field("employee", "EMP_STATUS"))} = '{ACTIVE_STATUS}')"""
 
 _DIRECTORY_ENTRIES = f"""flatten(transform(
     coalesce({elements("content")}, array(content)),

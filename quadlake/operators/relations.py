@@ -11,6 +11,7 @@ from quadlake.functions.variants import (
     field,
     leaves_at,
     objects_at,
+    parse,
     strings_at,
 )
 from quadlake.operators.graphs import connected_groups, follow_to_top
@@ -39,7 +40,7 @@ _MEMBERS = f"array_distinct({strings_at('root', '/sections' + ROSTER_IDS)})"
 
 def _parsed(rows: DataFrame, entity: Entity) -> DataFrame:
     """Replace the document's text by its parsed ``root``."""
-    return rows.withColumn("root", F.parse_json(entity.document)).drop(entity.document)
+    return rows.withColumn("root", F.expr(parse(entity.document))).drop(entity.document)
 
 
 def student_semesters(persons: DataFrame) -> DataFrame:

@@ -74,4 +74,9 @@ def line_fingerprints(lines: DataFrame) -> DataFrame:
 
 def read_ndjson_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files in ``<folder>/run_date=YYYY-MM-DD/``, with their ``run_date``."""
-    return configure(spark).read.schema("line_text string, run_date date").text(folder)
+    lines = configure(spark).read.text(folder)
+    if "run_date" not in lines.columns:
+        if not lines.isEmpty():
+            raise ValueError(f"The files in {folder} must lie in run_date=YYYY-MM-DD folders")
+        lines = lines.withColumn("run_date", F.lit(None))
+    return lines.selectExpr("cast(run_date AS date)", "value AS line_text")
