@@ -27,13 +27,13 @@ def assert_same_rows(actual, expected):
     )
 
 
-def assert_matches_model(name, result, folder):
-    """Compare a query's result with its brute-force version, or check its laws."""
+def assert_matches_model(name, rows, folder):
+    """Compare a query's collected rows with its brute-force version, or check its laws."""
     model = model_of(folder)
     if hasattr(model, name):
-        assert_same_rows(result, getattr(model, name)())
+        assert_same_rows(rows, getattr(model, name)())
     else:
-        getattr(laws, name)(model, result.collect())
+        getattr(laws, name)(model, rows)
 
 
 def write_rows(path, table, rows):
