@@ -7,8 +7,9 @@ from pyspark.sql import Column
 
 from quadlake.functions import json_values
 from quadlake.functions.arrow import column_function
-from quadlake.functions.json_values import key_tree, leaves, parse, render, touched_keys, walk
+from quadlake.functions.json_values import key_tree, leaves, members, parse, render
 
+KEY_COUNTS = "array<struct<path: string, json_type: string, occurrences: bigint>>"
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
@@ -22,6 +23,11 @@ def identity_tree(dotted_names: Iterable[str]) -> dict:
     return key_tree(name.split(".") for name in dotted_names)
 
 
+def _may_have_key(text: str, keys: Iterable[str]) -> bool:
+    """A key is spelled out in the text or hidden by an escape; other texts need no parsing."""
+    return "\\" in text or any(key in text for key in keys)
+
+
 def sorted_json(document: Column | str) -> Column:
     """The document in its one standard spelling."""
 
@@ -63,9 +69,10 @@ def project(document: Column | str, paths: Iterable[str]) -> Column:
 def redact(document: Column | str, dotted_names: Iterable[str]) -> Column:
     """A struct of ``removed``, the fields found, and ``scrubbed``, the rest if there were any."""
     names = tuple(dotted_names)
+    last_keys = [name.rpartition(".")[2] for name in names]
 
     def scrub(text):
-        value = None if text is None else parse(text)
+        value = parse(text) if _may_have_key(text, last_keys) else None
         removed = json_values.remove(value, names)
         return removed, render(value) if removed else None
 
@@ -82,19 +89,19 @@ def is_meaningful(document: Column | str, identity: Iterable[str]) -> Column:
     return column_function(says_something, "boolean")(document)
 
 
+def count_keys(document: dict) -> list[tuple[str, str, int]]:
+    """The `KEY_COUNTS` of one parsed document."""
+    typed = [(path, _JSON_TYPES.get(type(item), "number")) for path, _, item in members(document)]
+    return [(path, json_type, count) for (path, json_type), count in Counter(typed).items()]
+
+
 def key_counts(document: Column | str) -> Column:
     """How often each (path, json_type) occurs as an object's key."""
 
-    def count_keys(text):
-        counts = Counter(
-            (path, _JSON_TYPES.get(type(value), "number"))
-            for path, key, value in walk(parse(text))
-            if key is not None
-        )
-        return [(*pair, count) for pair, count in counts.items()]
+    def parse_and_count_keys(text):
+        return count_keys(parse(text))
 
-    entry = "struct<path: string, json_type: string, occurrences: bigint>"
-    return column_function(count_keys, f"array<{entry}>")(document)
+    return column_function(parse_and_count_keys, KEY_COUNTS)(document)
 
 
 def paths_of_keys(document: Column | str, names: Iterable[str]) -> Column:
@@ -102,8 +109,8 @@ def paths_of_keys(document: Column | str, names: Iterable[str]) -> Column:
     wanted = {name.lower() for name in names}
 
     def find_keys(text):
-        keyed = ((path, key) for path, key, _ in walk(parse(text)) if key and key.isascii())
-        return sorted({path for path, key in keyed if key.lower() in wanted})
+        keyed = members(parse(text)) if _may_have_key(text.lower(), wanted) else ()
+        return sorted({path for path, key, _ in keyed if key.isascii() and key.lower() in wanted})
 
     return column_function(find_keys, "array<string>")(document)
 
@@ -156,11 +163,10 @@ def leaf_changes(before: Column | str, after: Column | str) -> Column:
     """Each (path, leaf_value) that two documents hold unequally often, with the difference."""
 
     def compare_leaves(old_text, new_text):
-        old, new = parse(old_text), parse(new_text)
-        touched = touched_keys(old, new)
+        old, new = json_values.differing_parts(parse(old_text), parse(new_text))
         deltas = Counter()
         for sign, side in ((-1, old), (1, new)):
-            for path, value in leaves({key: side.get(key) for key in touched}):
+            for path, value in leaves(side):
                 deltas[path, render(value)] += sign
         return sorted((*leaf, delta) for leaf, delta in deltas.items() if delta)
 

@@ -4,6 +4,7 @@ Each function takes and returns Spark SQL text, for use in ``selectExpr``, ``whe
 Arguments are expressions written by the programmer, never data.
 """
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _EXPONENT_NUMBER = r"r'\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z'"
 _TOKEN = r"""r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|.'"""
 
@@ -13,8 +14,12 @@ def bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _without_exponents(text: str) -> str:
-    """Write out numbers such as 35e-1, which VARIANT would otherwise round to a double."""
+def exact_numbers(text: str) -> str:
+    """Write out numbers such as 35e-1, which VARIANT would otherwise round to a double.
+
+    Numbers are then exact up to 38 digits. This doubles the cost of parsing, so it is applied only
+    where numbers are read as text.
+    """
     sign, whole, fraction, exponent = (
         f"regexp_extract(token, {_EXPONENT_NUMBER}, {group})" for group in (1, 2, 3, 4)
     )
@@ -26,24 +31,16 @@ def _without_exponents(text: str) -> str:
     return rf"if({text} RLIKE r'[0-9][eE][-+]?[0-9]+\b', array_join({tokens}, ''), {text})"
 
 
-def parse(text: str) -> str:
-    """The VARIANT of valid JSON. Numbers are exact up to 38 digits, however they are spelled."""
-    return f"parse_json({_without_exponents(text)})"
-
-
 def parse_strictly(text: str) -> str:
-    """Like `parse`, but null unless the text is exactly one JSON value.
+    """The VARIANT of a text that is exactly one JSON value, else null.
 
-    ``try_parse_json`` stops after the first value and ignores what follows. So the text is parsed
-    as the first element of an array that must go on with the text's own hash.
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as
+    the first element of an array that must go on with the text's own hash.
     """
-    seal = f"cast(xxhash64({text}) AS string)"
-    is_whole = f"try_variant_get(sealed, '$[1]', 'string') = {seal}"
-    return bind(
-        f"""try_parse_json(concat('[', {_without_exponents(text)}, ',"', {seal}, '"]'))""",
-        "sealed",
-        f"if({is_whole}, variant_get(sealed, '$[0]'), NULL)",
-    )
+    seal = "cast(xxhash64(json) AS string)"
+    pair = f"""from_json(concat('[', json, ',"', {seal}, '"]'), 'array<variant>', {_STRICT})"""
+    first = f"if({as_text('get(pair, 1)')} = {seal}, pair[0], NULL)"
+    return bind(text, "json", bind(pair, "pair", first))
 
 
 def _json_path(keys: tuple[str, ...]) -> str:
@@ -55,9 +52,12 @@ def field(value: str, *keys: str) -> str:
     return f"variant_get({value}, {_json_path(keys)})"
 
 
-def elements(value: str, *keys: str) -> str:
-    """The elements of the array under ``keys``, or null if there is no array."""
-    return f"try_variant_get({value}, {_json_path(keys)}, 'array<variant>')"
+def elements(value: str, *keys: str, of: str = "variant") -> str:
+    """The elements of the array under ``keys``, or null if there is no array.
+
+    A VARIANT element is a deep copy, so a narrower type ``of`` is cheaper; a misfit becomes null.
+    """
+    return f"try_variant_get({value}, {_json_path(keys)}, 'array<{of}>')"
 
 
 def is_object(value: str) -> str:
@@ -89,25 +89,24 @@ def digits_as_int(text: str) -> str:
     return rf"if({text} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({text} AS int), NULL)"
 
 
-def _open_arrays(values: str) -> str:
-    """Replace each array among ``values`` by its elements, however deeply arrays nest."""
+def _open_array(value: str) -> str:
+    """The values inside ``value``, however deeply arrays nest there, or just ``value``."""
     one_level = f"flatten(transform(nodes, node -> coalesce({elements('node')}, array(node))))"
-    depth_bound = r"regexp_count(to_json(item), r'(?<!:)\[')"
-    all_levels = f"aggregate(sequence(1, {depth_bound}), array(item), (nodes, _) -> {one_level})"
-    item = f"if({elements('item')} IS NULL, array(item), {all_levels})"
-    step = f"coalesce(flatten(transform({elements('step')}, item -> {item})), array(step))"
-    return f"flatten(transform({values}, step -> {step}))"
+    depth_bound = rf"regexp_count(to_json({value}), r'(?<!:)\[')"
+    all_levels = f"aggregate(sequence(1, {depth_bound}), array({value}), (nodes, _) -> {one_level})"
+    return f"if({elements(value)} IS NULL, array({value}), {all_levels})"
 
 
 def values_at(value: str, path: str) -> str:
-    """The values at a path such as ``/email/address``, in document order.
+    """The values at a path such as ``/email/address``, in document order; null where it ends early.
 
     Any step, the last included, may be an array in one document and an object in the next.
     """
     values = f"array({value})"
     for key in path.removeprefix("/").split("/"):
-        children = f"transform({values}, parent -> {field('parent', key)})"
-        values = _open_arrays(f"filter({children}, child -> child IS NOT NULL)")
+        children = f"coalesce({elements('parent', key)}, array({field('parent', key)}))"
+        values = f"flatten(transform({values}, parent -> {children}))"
+        values = f"flatten(transform({values}, child -> {_open_array('child')}))"
     return values
 
 

@@ -16,17 +16,18 @@ from quadlake.storage.store import Load
 
 
 def store_courses(load: Load, layers: Layers, received: DataFrame) -> DataFrame:
-    """Quarantine the rejected among staged courses, append the changed, and return those."""
+    """Record what was lost of staged pages, append the changed courses, and return those."""
 
     def append_changes() -> DataFrame:
         changes = courses.changed_courses(received, layers.fingerprints())
         versions = arrived_versions(changes, COURSE, courses.COURSE_POSITION)
         return layers.append_history(load, versions)
 
-    stored, _ = together(
+    stored, *_ = together(
         layers.store.spark,
         append_changes,
         lambda: load.append("quarantine", courses.rejected_courses(received)),
+        lambda: load.append("failed_pages", courses.failed_pages(received)),
     )
     return stored
 
@@ -34,8 +35,8 @@ def store_courses(load: Load, layers: Layers, received: DataFrame) -> DataFrame:
 class CourseJob(DailyJob):
     """Loads the courses of the terms that the term job had published by each run date.
 
-    Besides the three layers it keeps a ``quarantine`` of courses whose key cannot be stored.
-    A failed page is skipped and makes the run a partial success.
+    Besides the three layers it keeps a ``quarantine`` of courses whose key cannot be stored, and
+    the ``failed_pages``. A failed page is skipped and makes the run a partial success.
     """
 
     name = "course"
@@ -45,20 +46,19 @@ class CourseJob(DailyJob):
     def layers(self) -> Layers:
         return Layers.set_up(self.store, COURSE, self.inputs)
 
-    def _receive(self, run_dates: list[date]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _receive(self, run_dates: list[date]) -> tuple[DataFrame, DataFrame]:
         windows = TermJob(self.inputs, self.lake).published_windows()
         active = courses.terms_active_on(windows, run_dates)
         responses = courses.of_active_terms(self.inputs.read(self.responses, run_dates), active)
-        pages = courses.course_pages(responses)
-        return active, pages, stage(courses.cast_keys(courses.flatten_pages(pages)))
+        return active, stage(courses.receive_pages(responses))
 
     def write(self, run_dates: list[date]) -> Load:
-        layers, (active, pages, received) = together(
+        layers, (active, received) = together(
             self.spark, lambda: self.layers, lambda: self._receive(run_dates)
         )
         load = self.store.begin()
         stored = store_courses(load, layers, received)
-        summary = courses.summarize_runs(run_dates, active, pages, received, stored)
+        summary = courses.summarize_runs(run_dates, active, received, stored)
         together(
             self.spark, lambda: layers.refresh(load, stored), lambda: load.append("runs", summary)
         )

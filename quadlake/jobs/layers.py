@@ -30,10 +30,11 @@ ARRIVAL_ORDER = ("run_date", "inserted_at", "ordinal")
 
 
 def inherited_versions(history: DataFrame, entity: Entity) -> DataFrame:
-    """The rows of an existing history table as stored versions."""
+    """The rows of an existing history table as stored versions; their text is not parsed."""
     return history.selectExpr(
         *entity.keys,
         entity.document,
+        "cast(NULL AS string) AS fingerprint",
         "inserted_at",
         "array(version_id) AS ordinal",
         "cast(NULL AS date) AS run_date",
@@ -45,6 +46,7 @@ def arrived_versions(changes: DataFrame, entity: Entity, tie_breakers: Sequence[
     return changes.selectExpr(
         *entity.keys,
         entity.document,
+        "fingerprint",
         "received_at AS inserted_at",
         f"cast(array({', '.join(tie_breakers)}) AS array<bigint>) AS ordinal",
         "run_date",
@@ -57,13 +59,16 @@ def last_versions(versions: DataFrame, entity: Entity) -> DataFrame:
     return last.withColumnRenamed("inserted_at", "modified_at")
 
 
-def upsert_current(load: Load, entity: Entity, versions: DataFrame) -> None:
-    """Insert new keys and replace the whole document of known ones; nothing is ever deleted."""
+def inherited_current(history: DataFrame, entity: Entity) -> DataFrame:
+    """The current table that follows from an existing history table."""
+    last = last_versions(inherited_versions(history, entity), entity)
     stored_form = unpack(documents.stored_form(entity.document, entity.document))
-    rows = last_versions(versions, entity).select(
-        *entity.keys, stored_form, "modified_at", "run_date", "ordinal"
-    )
-    load.upsert("current", rows, entity.keys)
+    return last.select(*entity.keys, stored_form, "modified_at", "ordinal", "run_date")
+
+
+def upsert_current(load: Load, entity: Entity, changed: DataFrame) -> DataFrame:
+    """Insert new keys and replace the whole document of known ones; nothing is ever deleted."""
+    return load.upsert("current", changed, entity.keys)
 
 
 def replace_views(load: Load, entity: Entity, changed: DataFrame, policies: Policies) -> None:
@@ -108,11 +113,11 @@ class Layers:
 
     def start_from(self, history: DataFrame) -> None:
         """Publish the three tables as they follow from an existing history."""
-        versions, load = inherited_versions(history, self.entity), self.store.begin()
+        load = self.store.begin()
         together(
             self.store.spark,
-            lambda: self.append_history(load, versions),
-            lambda: self.refresh(load, versions),
+            lambda: self.append_history(load, inherited_versions(history, self.entity)),
+            lambda: self._show(load, inherited_current(history, self.entity)),
         )
         load.publish()
 
@@ -124,13 +129,12 @@ class Layers:
         return load.append("history", versions, partition_by=["run_date"])
 
     def refresh(self, load: Load, versions: DataFrame) -> None:
-        """Bring the current and curated rows of the keys in ``versions`` up to date."""
-        entity = self.entity
-        together(
-            self.store.spark,
-            lambda: upsert_current(load, entity, versions),
-            lambda: replace_views(load, entity, last_versions(versions, entity), self.policies),
-        )
+        """Bring the current and curated rows of the keys in arrived ``versions`` up to date."""
+        self._show(load, last_versions(versions, self.entity))
+
+    def _show(self, load: Load, changed: DataFrame) -> None:
+        written = upsert_current(load, self.entity, changed)
+        replace_views(load, self.entity, written, self.policies)
 
     def current_with_versions(self) -> DataFrame:
         """The current documents, each with the number of its stored ``versions``."""

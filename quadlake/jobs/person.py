@@ -122,7 +122,7 @@ class PersonJob(DailyJob):
         lines = self.inputs.read("person_lines", healthy)
         bundles, index = together(
             self.spark,
-            lambda: stage(lookups.drop("student_terms", "faculty_terms")),
+            lambda: stage(lookups),
             lambda: feed.index_lines(lines),
         )
         asked = self._asked(bundles).selectExpr(*RUN_PERSON, "true AS asked")
@@ -133,30 +133,33 @@ class PersonJob(DailyJob):
         )
         return Intake(run_dates, healthy, bundles, lines, stage(screened.drop("asked")))
 
-    def write_history(self, run_dates: list[date]) -> tuple[Load, Intake, DataFrame]:
-        """The first half of `write`: everything up to the new versions, which it returns last."""
-        layers, intake = together(self.spark, lambda: self.layers, lambda: self.take_in(run_dates))
-        load = self.store.begin()
+    def begin(self, run_dates: list[date]) -> tuple[Load, Intake]:
+        """Take the runs in, while the layers are set up if this is the first load."""
+        _, intake = together(self.spark, lambda: self.layers, lambda: self.take_in(run_dates))
+        return self.store.begin(), intake
 
-        def append_changes() -> DataFrame:
-            compared = intake.compare_with(layers.fingerprints())
-            changes = feed.changed_documents(intake.lines, compared)
-            return layers.append_history(load, arrived_versions(changes, PERSON, ["line_id"]))
-
-        stored, *_ = together(
-            self.spark,
-            append_changes,
-            lambda: load.append("requests", self._requests(self._asked(intake.bundles))),
-            lambda: load.append("quarantine", feed.lost_lines(intake.index)),
-        )
-        return load, intake, stored
+    def append_history(self, load: Load, intake: Intake) -> DataFrame:
+        """Append the redacted documents that changed, and return them as written."""
+        compared = intake.compare_with(self.layers.fingerprints())
+        changes = feed.changed_documents(intake.lines, compared)
+        return self.layers.append_history(load, arrived_versions(changes, PERSON, ["line_id"]))
 
     def write(self, run_dates: list[date]) -> Load:
-        load, intake, stored = self.write_history(run_dates)
+        load, intake = self.begin(run_dates)
+
+        def store_replies() -> None:
+            stored = self.append_history(load, intake)
+            together(
+                self.spark,
+                lambda: self.layers.refresh(load, stored),
+                lambda: load.append("runs", intake.summarize(stored)),
+            )
+
         together(
             self.spark,
-            lambda: self.layers.refresh(load, stored),
-            lambda: load.append("runs", intake.summarize(stored)),
+            store_replies,
+            lambda: load.append("requests", self._requests(self._asked(intake.bundles))),
+            lambda: load.append("quarantine", feed.lost_lines(intake.index)),
         )
         return load
 

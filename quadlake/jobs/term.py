@@ -41,18 +41,19 @@ class TermJob(DailyJob):
         return terms.TermRun(*on_dates(self.store.read("runs"), self.finished_dates[-1:]).first())
 
     def write(self, run_dates: list[date]) -> Load:
-        answers = terms.term_answers(self.inputs.read(self.responses, run_dates))
-        rows = stage(terms.shred_terms(answers))
-        runs = terms.judge_runs(answers, rows, self.career, self._last_run())
+        rows = stage(terms.review_calendars(self.inputs.read(self.responses, run_dates)))
+        runs = terms.judge_runs(rows, self.career, self._last_run())
+        run_log = small_table(self.spark, map(astuple, runs), RUN_LOG).coalesce(1)
         windows = terms.publishable_windows(rows).where(F.col("acad_career") == self.career)
         load = self.store.begin()
         writes = [
-            lambda: load.append("runs", small_table(self.spark, map(astuple, runs), RUN_LOG)),
-            lambda: replace_slices(load, load.append("windows", windows)),
+            lambda: load.append("runs", run_log),
+            lambda: load.append("windows", windows),
+            lambda: replace_slices(load, windows),
         ]
         valid_dates = [run.run_date for run in runs if run.replaces_snapshot]
         if valid_dates or "raw" not in self.store:
-            snapshot = on_dates(rows, valid_dates[-1:])
+            snapshot = on_dates(rows, valid_dates[-1:]).where("row_no IS NOT NULL")
             raw = snapshot.select("acad_career", "strm", "term_data", "run_date")
             typed = snapshot.select(*terms.TERM_COLUMNS, "run_date")
             writes += [lambda: load.replace("raw", raw), lambda: load.replace("current", typed)]

@@ -47,15 +47,23 @@ def even_batches(
     )
 
 
+def _in_shards(rows: DataFrame, groups: list[str], item: str, limit: int | str) -> DataFrame:
+    """Add ``_shard``, which depends on the item and its group's weight but not on the row order."""
+    # An oversized item fills only one batch, and a weightless one still takes up memory.
+    load = f"sum(least(greatest(weight, 1), {limit}))"
+    counts = rows.groupBy(*groups).agg(
+        F.expr(f"greatest(1, {load} DIV ({limit} * {BATCHES_PER_SHARD}L)) AS _shards")
+    )
+    shard = f"pmod(xxhash64({item}), _shards) AS _shard"
+    return rows.join(stage(counts), groups).selectExpr(*rows.columns, shard)
+
+
 def _pack(
     rows: DataFrame, groups: Sequence[str], item: str, limit: int | str, is_full: str
 ) -> DataFrame:
     _require_positive("The limit", limit)
-    groups = list(groups)
-    # An oversized item fills only one batch, so it counts as one when shards are sized.
-    shard_count = f"greatest(1, sum(least(weight, {limit})) DIV ({limit} * {BATCHES_PER_SHARD}L))"
-    shard_counts = stage(rows.groupBy(*groups).agg(F.expr(f"{shard_count} AS _shards")))
-    fields = ", ".join([item, *(name for name in rows.columns if name not in (*groups, item))])
+    sharded, shard = _in_shards(rows, list(groups), item, limit), [*groups, "_shard"]
+    # One pass over a shard's weights lists the places at which its batches start.
     starts = f"""aggregate(
         members.weight,
         named_struct('seen', 0, 'load', 0L, 'starts', array(1)),
@@ -64,20 +72,22 @@ def _pack(
                          'starts', concat(open.starts, array(open.seen + 1))),
             named_struct('seen', open.seen + 1, 'load', open.load + weight, 'starts', open.starts)),
         open -> open.starts)"""
-    shards = (
-        rows.join(shard_counts, groups)
-        .groupBy(*groups, F.expr(f"pmod(xxhash64({item}), _shards) AS _shard"))
-        .agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS members"))
-        .selectExpr("*", f"{starts} AS _starts")
-    )
-    by_shard = f"PARTITION BY {', '.join(groups)} ORDER BY _shard"
-    offsets = shards.selectExpr(*groups, "_shard", "size(_starts) AS _batches").selectExpr(
-        *groups, "_shard", f"sum(_batches) OVER ({by_shard}) - _batches AS _offset"
+
+    def packed(*fields: str) -> DataFrame:
+        members = f"sort_array(collect_list(struct({item}, {', '.join(fields)}))) AS members"
+        return sharded.groupBy(*shard).agg(F.expr(members)).selectExpr("*", f"{starts} AS _starts")
+
+    earlier = f"sum(_batches) OVER (PARTITION BY {', '.join(groups)} ORDER BY _shard) - _batches"
+    offsets = (
+        packed("weight")
+        .selectExpr(*shard, "size(_starts) AS _batches")
+        .selectExpr(*shard, f"{earlier} AS _offset")
     )
     batches = """transform(_starts, (start, n) ->
         slice(members, start, coalesce(get(_starts, n + 1), size(members) + 1) - start))"""
     return (
-        shards.join(offsets, [*groups, "_shard"])
+        packed(*(name for name in rows.columns if name not in (*groups, item)))
+        .join(offsets, shard)
         .selectExpr(*groups, "_offset", f"posexplode({batches}) AS (_place, members)")
         .selectExpr(*groups, "_offset + _place + 1 AS batch_no", "members")
     )

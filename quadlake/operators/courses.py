@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import collect_small, small_table, union_all
@@ -42,27 +42,32 @@ def _numbered_objects(value) -> list[tuple[int, dict]]:
     return [(number, item) for number, item in enumerate(items, 1) if isinstance(item, dict)]
 
 
-def _list_courses(body: str | None) -> list[tuple]:
-    rows = []
-    for group_no, group in _numbered_objects(json_values.try_parse(body)):
-        for course_no, own in _numbered_objects(group.get("courses")):
-            course = own | {"termDetails": group.get("termDetails", {})}
-            given = tuple(_key_part(course, keys) for keys in _KEY_FIELDS)
-            text, fingerprint = json_values.render(course), json_values.fingerprint(course)
-            rows.append((group_no, course_no, given, text, fingerprint))
-    return rows
+def _courses_in(body: str, fingerprinted: bool) -> Column:
+    """A page's courses, each with its group's termDetails written into it and its key as given."""
 
+    def list_courses(text):
+        rows = []
+        for group_no, group in _numbered_objects(json_values.try_parse(text)):
+            for course_no, own in _numbered_objects(group.get("courses")):
+                course = own | {"termDetails": group.get("termDetails", {})}
+                given = tuple(_key_part(course, keys) for keys in _KEY_FIELDS)
+                fingerprint = json_values.fingerprint(course) if fingerprinted else None
+                rows.append((group_no, course_no, given, json_values.render(course), fingerprint))
+        return rows
 
-def course_pages(responses: DataFrame) -> DataFrame:
-    """One row per requested page with its answer; ``body`` is null if the page failed."""
+    return column_function(list_courses, f"array<{_COURSE_ROW}>")(body)
+
+
+def _pages(responses: DataFrame) -> DataFrame:
+    """One row per requested page with its answer; ``response_id`` is null if the page failed."""
     answer = from_answer("struct(response_id, received_at, body)").alias("answer")
     return with_content(responses).groupBy(*PAGE).agg(answer).select(*PAGE, "answer.*")
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per course, with its group's termDetails written into it and its key as ``given``."""
-    courses = column_function(_list_courses, f"array<{_COURSE_ROW}>")("body")
-    return pages.select("response_id", "run_date", "strm", "received_at", F.inline(courses))
+def flatten_pages(responses: DataFrame) -> DataFrame:
+    """One row per course of each page's answer, with its key parts as ``given``."""
+    courses = F.inline(_courses_in("body", fingerprinted=False))
+    return _pages(responses).select("*", courses).drop("body", "fingerprint")
 
 
 def given_key(prefix: str = "") -> list[str]:
@@ -93,15 +98,31 @@ def cast_keys(courses: DataFrame) -> DataFrame:
     return typed.selectExpr("*", f"{reason} AS reject_reason")
 
 
+def receive_pages(responses: DataFrame) -> DataFrame:
+    """All that a load needs from the responses: courses with typed keys and fingerprints.
+
+    A page that has no course keeps one row without a ``course_no``, so that it can be reported.
+    """
+    courses = F.posexplode_outer(_courses_in("body", fingerprinted=True)).alias("place", "course")
+    rows = _pages(responses).select(*PAGE, "response_id", "received_at", courses)
+    opens_page = "coalesce(place, 0) = 0 AS opens_page"
+    return cast_keys(rows.selectExpr("*", opens_page, "course.*").drop("place", "course"))
+
+
+def failed_pages(received: DataFrame) -> DataFrame:
+    """The pages of `receive_pages` that have no answer."""
+    return received.where("response_id IS NULL").select(*PAGE)
+
+
 def accepted_courses(courses: DataFrame) -> DataFrame:
     """The courses of `cast_keys` whose key can be stored."""
-    return courses.where("reject_reason IS NULL").drop("given", "reject_reason")
+    return courses.where("reject_reason IS NULL").drop("given", "reject_reason", "opens_page")
 
 
 def rejected_courses(courses: DataFrame) -> DataFrame:
     """The other courses, with their document, their reason and their key as it was given."""
-    rejected = courses.where("reject_reason IS NOT NULL")
-    return rejected.selectExpr("*", *given_key("given_")).drop("given", "fingerprint")
+    rejected = courses.where("reject_reason IS NOT NULL AND course_no IS NOT NULL")
+    return rejected.selectExpr("*", *given_key("given_")).drop("given", "fingerprint", "opens_page")
 
 
 def changed_courses(courses: DataFrame, known: DataFrame) -> DataFrame:
@@ -130,27 +151,24 @@ def of_active_terms(responses: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def summarize_runs(
-    run_dates: Sequence[date],
-    active: DataFrame,
-    pages: DataFrame,
-    courses: DataFrame,
-    stored: DataFrame,
+    run_dates: Sequence[date], active: DataFrame, received: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Per run: what was fetched, and how many courses were stored, unchanged or rejected."""
+    verdict = "if(course_no IS NULL, NULL, if(reject_reason IS NULL, 'accepted', 'rejected'))"
     facts = union_all(
         [
-            small_table(pages.sparkSession, zip(run_dates), "run_date date"),
+            small_table(received.sparkSession, zip(run_dates), "run_date date"),
             active.selectExpr("run_date", "'term' AS fact"),
-            pages.selectExpr("run_date", "if(response_id IS NULL, 'failed', 'answered') AS fact"),
-            courses.selectExpr("run_date", "if(reject_reason IS NULL, 'accepted', 'rejected') fact"),
+            received.selectExpr("run_date", f"{verdict} AS fact", "opens_page", "response_id"),
             stored.selectExpr("run_date", "'stored' AS fact"),
         ]
     )
+    failed = "count_if(opens_page AND response_id IS NULL)"
     return facts.groupBy("run_date").agg(
-        F.expr("if(count_if(fact = 'failed') > 0, 'partial_success', 'success') AS status"),
+        F.expr(f"if({failed} > 0, 'partial_success', 'success') AS status"),
         F.expr("count_if(fact = 'term') AS active_terms"),
-        F.expr("count_if(fact IN ('answered', 'failed')) AS pages"),
-        F.expr("count_if(fact = 'failed') AS failed_pages"),
+        F.expr("count_if(opens_page) AS pages"),
+        F.expr(f"{failed} AS failed_pages"),
         F.expr("count_if(fact IN ('accepted', 'rejected')) AS received"),
         F.expr("count_if(fact = 'stored') AS inserted"),
         F.expr("count_if(fact = 'accepted') - count_if(fact = 'stored') AS unchanged"),

@@ -14,6 +14,7 @@ from quadlake.operators.ordering import (
     position,
     previous,
 )
+from quadlake.storage.scratch import stage
 
 
 def version_timeline(history: DataFrame, entity: Entity) -> Timeline:
@@ -67,22 +68,31 @@ def quarterly_snapshots(history: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def stage_fingerprints(history: DataFrame, entity: Entity) -> DataFrame:
+    """The history with a ``fingerprint`` in place of each document, which is parsed only once."""
+    fingerprinted = history.withColumn("fingerprint", documents.fingerprint(entity.document))
+    return stage(fingerprinted.drop(entity.document))
+
+
 def _real_changes(history: DataFrame, entity: Entity, timeline: Timeline) -> DataFrame:
     """The versions that differ from the one before, with their place among all of their key."""
-    fingerprinted = history.withColumn("fingerprint", documents.fingerprint(entity.document))
     compared = timeline.annotate(
-        fingerprinted, _before=previous("fingerprint"), _place=position(), _versions=key_size()
+        stage_fingerprints(history, entity),
+        _before=previous("fingerprint"),
+        _place=position(),
+        _versions=key_size(),
     )
-    return compared.where("NOT _before <=> fingerprint")
+    return compared.where("NOT _before <=> fingerprint").drop("_before")
 
 
 def compact(history: DataFrame, entity: Entity) -> DataFrame:
     """The history without versions that changed nothing; ``absorbed`` counts those that follow."""
     timeline = version_timeline(history, entity)
-    kept = _real_changes(history, entity, timeline).select(*history.columns, "_place", "_versions")
-    return timeline.annotate(timeline.settle(kept), _next=following("_place")).selectExpr(
-        *history.columns, "coalesce(_next - 1, _versions) - _place AS absorbed"
+    kept = timeline.settle(_real_changes(history, entity, timeline).drop("fingerprint"))
+    counted = timeline.annotate(kept, _next=following("_place")).selectExpr(
+        "version_id", "coalesce(_next - 1, _versions) - _place AS absorbed"
     )
+    return history.join(counted, "version_id")
 
 
 def reversions(history: DataFrame, entity: Entity) -> DataFrame:

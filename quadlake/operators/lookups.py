@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from quadlake.functions import json_values
 from quadlake.functions.arrow import column_function
-from quadlake.functions.variants import as_text, field
 from quadlake.operators.population import RUN_PERSON
-from quadlake.sources.responses import ENVELOPE_ROWS, from_answer, with_content
+from quadlake.sources.responses import envelope_rows, from_answer, with_content
 
 LOOKUP_ROLES = ("student", "faculty")
 LOOKUP = [*RUN_PERSON, "lookup_role"]
-ROW_COUNT = f"bigint(size({ENVELOPE_ROWS}))"
-TERM_CODES = f"transform({ENVELOPE_ROWS}, term -> coalesce({as_text(field('term', 'STRM'))}, ''))"
+ROW_COUNT = f"bigint(size({envelope_rows('boolean')}))"
 
 
 def route_of(weight: str) -> str:
@@ -20,10 +18,10 @@ def route_of(weight: str) -> str:
     return f"if({weight} > 0, 'terms', 'ids')"
 
 
-def lookup_answers(responses: DataFrame, answer: str) -> DataFrame:
-    """Per request: its distinct ``responses`` and the SQL ``answer``, which is null if it failed."""
+def lookup_answers(responses: DataFrame, answer: str, reads_numbers: bool = False) -> DataFrame:
+    """Per request: its distinct ``responses`` and the SQL ``answer``, null if it failed."""
     return (
-        with_content(responses)
+        with_content(responses, reads_numbers)
         .withColumn("answer", F.expr(answer))
         .groupBy(*LOOKUP)
         .agg(from_answer("answer").alias("answer"), F.expr("count(DISTINCT response_id) responses"))
@@ -54,67 +52,67 @@ def lookup_outcomes(population: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def bundle_lookups(population: DataFrame, responses: DataFrame) -> DataFrame:
+def bundle_lookups(
+    population: DataFrame, responses: DataFrame, answer: str = "body", reads_numbers: bool = False
+) -> DataFrame:
     """One row per ID with the answers to its expected lookups side by side.
 
-    Each role gives ``<role>_terms`` and the answer's ``<role>_body``. ``weight`` counts all term
-    rows and decides the ``route``; ``failed_lookups`` counts lookups with responses but no answer.
-    Catalyst computes only the columns that a caller goes on to use.
+    ``<role>_answer`` is the SQL ``answer`` of a lookup that found terms, else null. ``weight``
+    counts all term rows and decides the ``route``; ``failed_lookups`` counts lookups that have
+    responses but no answer.
     """
-    answers, columns = [], []
+    measures, answers, weights, failures = [], [], [], []
     for role in LOOKUP_ROLES:
         in_role = f"lookup_role = '{role}'"
-        answers += [
-            from_answer(name, in_role).alias(f"{role}_{name}") for name in ("size", "terms", "body")
+        measures += [
+            from_answer("answer", in_role).alias(f"{role}_answer"),
+            from_answer("size", in_role).alias(f"{role}_size"),
+            F.expr(f"bool_or({in_role}) AS {role}_asked"),
         ]
-        answers.append(F.expr(f"bool_or({in_role}) AS {role}_asked"))
-        columns += [
-            f"coalesce(if(is_{role}, {role}_terms, NULL), array()) AS {role}_terms",
-            f"if(is_{role} AND {role}_size > 0, {role}_body, NULL) AS {role}_body",
-        ]
-    weight = " + ".join(f"if(is_{role}, coalesce({role}_size, 0), 0)" for role in LOOKUP_ROLES)
-    failed = " + ".join(
-        f"if(is_{role} AND {role}_asked AND {role}_size IS NULL, 1, 0)" for role in LOOKUP_ROLES
-    )
+        answers.append(f"if(is_{role} AND {role}_size > 0, {role}_answer, NULL) AS {role}_answer")
+        weights.append(f"if(is_{role}, coalesce({role}_size, 0), 0)")
+        failures.append(f"if(is_{role} AND {role}_asked AND {role}_size IS NULL, 1, 0)")
     answered = (
-        with_content(responses)
-        .selectExpr("*", f"{ROW_COUNT} AS size", f"{TERM_CODES} AS terms")
+        with_content(responses, reads_numbers)
+        .selectExpr("*", f"{ROW_COUNT} AS size", f"{answer} AS answer")
         .groupBy(*RUN_PERSON)
-        .agg(*answers)
+        .agg(*measures)
     )
     return population.join(answered, RUN_PERSON, "left").selectExpr(
         *RUN_PERSON,
-        *columns,
-        f"{weight} AS weight",
-        f"{route_of(weight)} AS route",
-        f"{failed} AS failed_lookups",
+        *answers,
+        f"{' + '.join(weights)} AS weight",
+        f"{route_of('weight')} AS route",
+        f"{' + '.join(failures)} AS failed_lookups",
     )
 
 
-def student_answers_or_nothing(ids: DataFrame, responses: DataFrame, answer: str) -> DataFrame:
-    """Look every ID up as a student: null ``answer`` if never asked, no row if the lookup failed."""
-    answers = lookup_answers(responses.where("lookup_role = 'student'"), answer)
-    return (
-        ids.join(answers, RUN_PERSON, "left")
-        .where("lookup_role IS NULL OR answer IS NOT NULL")
-        .select(*RUN_PERSON, "answer")
-    )
+def bundle_terms(population: DataFrame, responses: DataFrame) -> DataFrame:
+    """Like `bundle_lookups`, with each role's term codes as ``<role>_terms``, empty without any."""
+    rows = envelope_rows("struct<STRM: string>")
+    codes = f"transform({rows}, term -> coalesce(term.STRM, ''))"
+    terms = [f"coalesce({role}_answer, array()) AS {role}_terms" for role in LOOKUP_ROLES]
+    bundles = bundle_lookups(population, responses, codes, reads_numbers=True)
+    return bundles.selectExpr(*RUN_PERSON, *terms, "weight", "route")
 
 
 def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each ID's student term rows, or one row numbered 0 that names only the ID."""
-    names = ("campus_id", "acad_career", "strm")
-    fields = ", ".join(f"{as_text(field('term', name.upper()))} AS {name}" for name in names)
-    terms = f"transform({ENVELOPE_ROWS}, term -> struct({fields}))"
+    """Each ID's student term rows, or one row numbered 0 that names only the ID.
+
+    An ID whose lookup failed gives nothing.
+    """
+    terms = envelope_rows("struct<CAMPUS_ID: string, ACAD_CAREER: string, STRM: string>")
+    answers = lookup_answers(responses.where("lookup_role = 'student'"), terms, reads_numbers=True)
     return (
-        student_answers_or_nothing(ids, responses, terms)
+        ids.join(answers, RUN_PERSON, "left")
+        .where("lookup_role IS NULL OR answer IS NOT NULL")
         .selectExpr(*RUN_PERSON, "posexplode_outer(answer) AS (place, term)")
         .selectExpr(
             *RUN_PERSON,
             "coalesce(place + 1, 0) AS row_no",
-            "if(place IS NULL, person_id, term.campus_id) AS campus_id",
-            "term.acad_career",
-            "term.strm",
+            "if(place IS NULL, person_id, term.CAMPUS_ID) AS campus_id",
+            "term.ACAD_CAREER AS acad_career",
+            "term.STRM AS strm",
         )
     )
 

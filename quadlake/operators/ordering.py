@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quadlake.storage.scratch import stage
 
 SLICE_ROWS_SETTING = "spark.quadlake.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
+DEFAULT_SLICE_ROWS = 5_000
+MIN_SLICES = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
@@ -119,7 +120,7 @@ class Timeline:
         total = points.count()
         wanted = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(wanted, total // MAX_SLICES)
-        if total < 2 * slice_rows:
+        if total < MIN_SLICES * slice_rows:
             return None
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         point, step = f"struct({keys}, {order})", min(SAMPLES_PER_SLICE, slice_rows)

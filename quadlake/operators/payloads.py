@@ -70,8 +70,8 @@ def term_payloads(bundles: DataFrame, threshold: int = TERM_BATCH_ROWS) -> DataF
     entries = bundles.where("route = 'terms'").select(
         *RUN_PERSON,
         "weight",
-        student_entries("student_body").alias("student_entries"),
-        faculty_entries("faculty_body", "person_id").alias("faculty_entries"),
+        student_entries("student_answer").alias("student_entries"),
+        faculty_entries("faculty_answer", "person_id").alias("faculty_entries"),
     )
     return _packed_payloads(entries, threshold)
 
@@ -91,11 +91,11 @@ def request_batches(
 def legacy_request_batches(bundles: DataFrame, threshold: int = LEGACY_BATCH_ROWS) -> DataFrame:
     """The older job's single route: student rows in their own case, or a placeholder per ID."""
     placeholder = F.expr(f"array({json_text('struct(person_id AS UID)')})")
-    rows = student_entries("student_body", keep_case=True)
+    rows = student_entries("student_answer", keep_case=True)
     entries = bundles.select(
         *RUN_PERSON,
         F.expr("greatest(weight, 1) AS weight"),
-        F.when(F.isnull("student_body"), placeholder).otherwise(rows).alias("student_entries"),
+        F.when(F.isnull("student_answer"), placeholder).otherwise(rows).alias("student_entries"),
         F.expr("cast(array() AS array<string>) AS faculty_entries"),
     )
     return _packed_payloads(entries, threshold).selectExpr("'terms' AS route", "*")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import collect_small, small_table
-from quadlake.functions.variants import as_text, elements, field, non_empty_strings
-from quadlake.sources.responses import ENVELOPE_ROWS, from_answer, with_content
+from quadlake.functions.variants import elements, non_empty_strings
+from quadlake.sources.responses import envelope_rows, from_answer, with_content
 
 RUN_PERSON = ["run_date", "person_id"]
 ROLES = ("student", "faculty", "other")
@@ -24,20 +24,21 @@ _ROLE = f"""CASE
      AND regexp_extract(params, r'{AFFILIATION_PATTERN}') = 'faculty' THEN 'faculty'
     ELSE 'other' END"""
 
-_ACTIVE_EMPLOYEES = f"""filter(
-    {elements("content", "ET_EMP_LIST")},
-    employee -> {as_text(field("employee", "EMP_STATUS"))} = '{ACTIVE_STATUS}')"""
+_RECORDS = envelope_rows("struct<CAMPUS_ID: variant>")
 
+_EMPLOYEES = f"""filter(
+    {elements("content", "ET_EMP_LIST", of="struct<PERSON_ID: variant, EMP_STATUS: string>")},
+    employee -> employee.EMP_STATUS = '{ACTIVE_STATUS}')"""
+
+_RESOURCE = "struct<attributes: struct<PersonId: variant>>"
 _DIRECTORY_ENTRIES = f"""flatten(transform(
     coalesce({elements("content")}, array(content)),
-    part -> coalesce({elements("part", "entity", "resources")}, array())))"""
+    part -> coalesce({elements("part", "entity", "resources", of=_RESOURCE)}, array())))"""
 
 _LISTED_IDS = non_empty_strings(f"""CASE source_kind
-    WHEN 'records' THEN transform({ENVELOPE_ROWS}, entry -> {field("entry", "CAMPUS_ID")})
-    WHEN 'hr' THEN transform({_ACTIVE_EMPLOYEES}, entry -> {field("entry", "PERSON_ID")})
-    WHEN 'directory' THEN
-        transform({_DIRECTORY_ENTRIES}, entry -> {field("entry", "attributes", "PersonId")})
-    END""")
+    WHEN 'records' THEN {_RECORDS}.CAMPUS_ID
+    WHEN 'hr' THEN {_EMPLOYEES}.PERSON_ID
+    WHEN 'directory' THEN {_DIRECTORY_ENTRIES}.attributes.PersonId END""")
 
 
 def id_pages(sources: DataFrame, responses: DataFrame) -> DataFrame:

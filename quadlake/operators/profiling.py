@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadlake.entities import VERSION_ORDER, Entity
 from quadlake.functions import documents
+from quadlake.operators.history import stage_fingerprints
 from quadlake.operators.joins import look_up
 from quadlake.operators.policies import ancestors_of
 from quadlake.storage.scratch import stage
@@ -12,8 +13,7 @@ from quadlake.storage.scratch import stage
 
 def equal_documents(history: DataFrame, entity: Entity) -> DataFrame:
     """Each version's fingerprint and, as ``same_as``, the first version anywhere that shares it."""
-    fingerprint = documents.fingerprint(entity.document).alias("fingerprint")
-    versions = stage(history.select("version_id", *entity.keys, fingerprint))
+    versions = stage_fingerprints(history.drop("inserted_at"), entity)
     firsts = versions.groupBy("fingerprint").agg(F.expr("min(version_id) AS same_as"))
     return look_up(versions, firsts, "fingerprint").select(*versions.columns, "same_as")
 
@@ -33,19 +33,25 @@ def profile_schema(history: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def find_drift(records: DataFrame, profile: DataFrame, entity: Entity) -> DataFrame:
-    """The paths and types of incoming ``records`` that a `profile_schema` result does not hold."""
+def find_drift(keys: DataFrame, profile: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose path and type a `profile_schema` result does not hold.
+
+    ``drift`` tells whether the path is new or only its type. A row without a path is kept too.
+    """
     known = stage(profile.groupBy("path").agg(F.expr("collect_set(json_type) AS known_types")))
-    keys = records.select("run_date", *entity.keys, F.inline(documents.key_counts(entity.document)))
     return (
         keys.join(known, "path", "left")
         .where("array_contains(known_types, json_type) IS NOT TRUE")
-        .groupBy("path", "json_type", F.expr("if(known_types IS NULL, 'new_path', 'new_type') drift"))
-        .agg(
-            F.expr("min(run_date) AS first_run"),
-            F.expr("count(*) AS records"),
-            F.expr(f"count(DISTINCT {', '.join(entity.keys)}) AS {entity.name}s"),
-        )
+        .selectExpr(*keys.columns, "if(known_types IS NULL, 'new_path', 'new_type') AS drift")
+    )
+
+
+def summarize_drift(drifted: DataFrame, entity: Entity) -> DataFrame:
+    """Per new path and type: when it first came, and in how many records and distinct keys."""
+    return drifted.groupBy("path", "json_type", "drift").agg(
+        F.expr("min(run_date) AS first_run"),
+        F.expr("count(*) AS records"),
+        F.expr(f"count(DISTINCT {', '.join(entity.keys)}) AS {entity.name}s"),
     )
 
 
@@ -92,13 +98,9 @@ def exposure(current: DataFrame, paths: DataFrame, entity: Entity) -> DataFrame:
 def find_sensitive_keys(history: DataFrame, entity: Entity) -> DataFrame:
     """Where keys named like a sensitive field occur, in any case and place; never their values."""
     names = [name.rpartition(".")[2] for name in entity.sensitive]
-    # A key is either spelled out in the text or hidden by an escape, so the rest need no parsing.
-    text = F.lower(entity.document)
-    suspect = F.exists(F.lit([*map(str.lower, names), "\\u00"]), lambda clue: text.contains(clue))
     newest = f"max(struct({', '.join(VERSION_ORDER)}))"
     found = (
-        history.where(suspect)
-        .withColumn("path", F.explode(documents.paths_of_keys(entity.document, names)))
+        history.withColumn("path", F.explode(documents.paths_of_keys(entity.document, names)))
         .groupBy(*entity.keys, "path")
         .agg(
             F.expr("count(*) AS versions"),

@@ -8,10 +8,10 @@ from quadlake.entities import COURSE, PERSON, VERSION_ORDER, Entity
 from quadlake.functions.variants import (
     as_number,
     as_text,
+    exact_numbers,
     field,
     leaves_at,
     objects_at,
-    parse,
     strings_at,
 )
 from quadlake.operators.graphs import connected_groups, follow_to_top
@@ -38,16 +38,17 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MEMBERS = f"array_distinct({strings_at('root', '/sections' + ROSTER_IDS)})"
 
 
-def _parsed(rows: DataFrame, entity: Entity) -> DataFrame:
+def _parsed(rows: DataFrame, entity: Entity, reads_numbers: bool = False) -> DataFrame:
     """Replace the document's text by its parsed ``root``."""
-    return rows.withColumn("root", F.expr(parse(entity.document))).drop(entity.document)
+    text = exact_numbers(entity.document) if reads_numbers else entity.document
+    return rows.withColumn("root", F.expr(f"parse_json({text})")).drop(entity.document)
 
 
 def student_semesters(persons: DataFrame) -> DataFrame:
     """One typed row per semester of each person, numbered in document order."""
     semesters = f"posexplode({objects_at('root', SEMESTERS)}) AS (place, semester)"
     return (
-        _parsed(persons, PERSON)
+        _parsed(persons, PERSON, reads_numbers=True)
         .selectExpr("person_id", semesters)
         .selectExpr(
             "person_id",
@@ -115,7 +116,7 @@ def groups_by_address(persons: DataFrame, max_holders: int = MAX_ADDRESS_HOLDERS
 def sections_of(courses: DataFrame) -> DataFrame:
     """One row per numbered section object, with its ``roster`` and its ``combined`` sections."""
     return (
-        _parsed(courses, COURSE)
+        _parsed(courses, COURSE, reads_numbers=True)
         .selectExpr(f"explode({objects_at('root', '/sections')}) AS section")
         .selectExpr(
             f"{as_text(field('section', 'classNumber'))} AS class_number",
@@ -151,7 +152,7 @@ def section_groups(courses: DataFrame) -> DataFrame:
 def roster_disagreements(persons: DataFrame, courses: DataFrame) -> DataFrame:
     """The (person, class) pairs that person documents and rosters do not hold equally often."""
     classes = leaves_at("root", f"{SEMESTERS}/studentClass/classNumber")
-    claimed = _parsed(persons, PERSON).selectExpr(
+    claimed = _parsed(persons, PERSON, reads_numbers=True).selectExpr(
         "person_id", f"explode({classes}) AS class_number", "true AS by_person"
     )
     listed = sections_of(courses).selectExpr(

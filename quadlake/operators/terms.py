@@ -1,6 +1,7 @@
 """The term calendar and its window of active terms.
 
 A run's whole calendar is one response, so a group within a run is never larger than one input row.
+One shuffle by run date therefore serves every window in this module.
 """
 
 from dataclasses import dataclass
@@ -9,10 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.actions import collect_small, union_all
+from quadlake.actions import collect_small
 from quadlake.functions.variants import as_key_text, as_text, digits_as_int, field
-from quadlake.operators.constraints import find_violations
-from quadlake.sources.responses import ENVELOPE_ROWS, from_answer, with_content
+from quadlake.sources.responses import envelope_rows, from_answer, with_content
 
 ACTIVE_TERMS_SERVICE = "active_terms"
 UNDERGRADUATE = "UGRD"
@@ -35,84 +35,113 @@ TERM_KEY = ("acad_career", "strm", "rownumber")
 TERM_COLUMNS = (*TERM_WIDTHS, "rownumber")
 SLICE = ("service", "acad_career")
 
+_IN_CAREER = "OVER (PARTITION BY run_date, acad_career)"
+_HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in TERM_KEY)
 
-def term_answers(responses: DataFrame) -> DataFrame:
-    """Per run: the ``terms`` of its answer as JSON values, null if the request failed."""
-    return (
-        with_content(responses)
-        .withColumn("terms", F.expr(ENVELOPE_ROWS))
-        .groupBy("run_date")
-        .agg(from_answer("terms").alias("terms"))
-    )
 
-
-def shred_terms(answers: DataFrame) -> DataFrame:
-    """One typed row per term, with the row's JSON as ``term_data``. Nothing is trimmed or cut."""
+def _calendars(responses: DataFrame) -> DataFrame:
+    """The typed rows of each run's answer. A run that has none keeps a row with no ``row_no``."""
     columns = [
         f"{(as_key_text if name in TERM_KEY else as_text)(field('term', name.upper()))} AS {name}"
         for name in TERM_WIDTHS
     ]
-    return answers.selectExpr("run_date", "posexplode(terms) AS (place, term)").selectExpr(
-        "run_date",
-        "place + 1 AS row_no",
-        *columns,
-        f"{digits_as_int(as_text(field('term', 'attr:rownumber')))} AS rownumber",
-        "to_json(term) AS term_data",
+    return (
+        with_content(responses, reads_numbers=True)
+        .groupBy("run_date")
+        .agg(from_answer("content").alias("content"))
+        .selectExpr("run_date", "content IS NULL AS failed", f"posexplode_outer({envelope_rows()})")
+        .withColumnRenamed("col", "term")
+        .selectExpr(
+            "run_date",
+            "pos + 1 AS row_no",
+            *columns,
+            f"{digits_as_int(as_text(field('term', 'attr:rownumber')))} AS rownumber",
+            "to_json(term) AS term_data",
+            "failed",
+        )
     )
 
 
-def term_violations(terms: DataFrame) -> DataFrame:
-    """Whatever keeps a run's terms from being stored."""
-    key = ("run_date", *TERM_KEY)
-    return find_violations(terms, ("run_date", "row_no"), key, TERM_KEY, TERM_WIDTHS)
+def shred_terms(responses: DataFrame) -> DataFrame:
+    """One typed row per term of each run's answer. Nothing is trimmed or cut."""
+    return _calendars(responses).where("row_no IS NOT NULL").drop("term_data", "failed")
+
+
+def with_violations(terms: DataFrame) -> DataFrame:
+    """Add ``violations``: each 'not_null', 'too_long' or 'duplicate_key' with its column.
+
+    Parquet enforces no constraints, so a run is checked before anything is written.
+    """
+    copies = f"count(*) OVER (PARTITION BY run_date, {', '.join(TERM_KEY)})"
+    checks = [
+        *((f"row_no IS NOT NULL AND {name} IS NULL", "not_null", name) for name in TERM_KEY),
+        *((f"length({name}) > {width}", "too_long", name) for name, width in TERM_WIDTHS.items()),
+        (f"{_HAS_KEY} AND {copies} > 1", "duplicate_key", "key"),
+    ]
+    findings = ", ".join(
+        f"if({broken}, struct('{violation}' AS violation, '{name}' AS column_name), NULL)"
+        for broken, violation, name in checks
+    )
+    return terms.selectExpr("*", f"array_compact(array({findings})) AS violations")
 
 
-def active_periods(terms: DataFrame) -> DataFrame:
-    """Per run and career, the current term, its two neighbours and usually a fourth term.
+def with_active_window(terms: DataFrame) -> DataFrame:
+    """Add ``is_active``: per run and career, the current term, its neighbours and usually a fourth.
 
     Row numbers run from the newest term to the oldest, and a gap in them is not bridged. Only
     complete rows join the current one. A summer term gets no fourth. Otherwise the window reaches
     one term further ahead if summer comes next, and else one further back.
     """
-    career = "OVER (PARTITION BY run_date, acad_career)"
     complete = " AND ".join(f"{name} IS NOT NULL" for name in TERM_COLUMNS)
-    traits = f"struct(strm, {complete} AS complete, descr ILIKE '%summer%' AS summer)"
-
-    def first_row(condition: str, name: str) -> str:
-        return f"min_by({traits}, if({condition}, row_no, NULL)) {career} AS {name}"
+    traits = f"struct(strm, {complete} AS complete, descr ILIKE '%summer%' AS summer) AS traits"
+    anchor_row = f"min(if({_HAS_KEY} AND current_ind = 'Y', rownumber, NULL)) {_IN_CAREER}"
+    offset = f"if({_HAS_KEY}, bigint(rownumber) - {anchor_row}, NULL) AS anchor_offset"
+    places = {
+        "next_but_one": "anchor_offset = -2",
+        "next": "anchor_offset = -1",
+        "anchor": "anchor_offset = 0 AND current_ind = 'Y'",
+        "last": "anchor_offset = 1",
+        "last_but_one": "anchor_offset = 2",
+    }
+    neighbours = [
+        f"min_by(traits, if({place}, row_no, NULL)) {_IN_CAREER} AS {name}"
+        for name, place in places.items()
+    ]
 
     def if_complete(name: str) -> str:
         return f"if({name}.complete, {name}.strm, NULL)"
 
-    neighbours = {"next_but_one": -2, "next": -1, "last": 1, "last_but_one": 2}
     fourth = f"""CASE
         WHEN anchor.summer IS NOT FALSE THEN NULL
         WHEN next.complete AND next.summer THEN {if_complete("next_but_one")}
         WHEN last IS NOT NULL THEN {if_complete("last_but_one")} END"""
-    anchor_row = f"min(if(current_ind = 'Y', rownumber, NULL)) {career}"
+    is_chosen = f"strm IN (anchor.strm, {if_complete('next')}, {if_complete('last')}, {fourth})"
+    is_active = f"({_HAS_KEY} AND {is_chosen}) IS TRUE AS is_active"
+    return (
+        terms.selectExpr("*", traits, offset)
+        .selectExpr("*", *neighbours)
+        .selectExpr(*terms.columns, "anchor_offset", is_active)
+    )
+
+
+def review_calendars(responses: DataFrame) -> DataFrame:
+    """Every run's terms with ``is_active``, and whether the run and the career's window are valid."""
+    active_terms = f"collect_set(if(is_active, strm, NULL)) {_IN_CAREER}"
     return (
-        terms.dropna(subset=list(TERM_KEY))
-        .selectExpr("*", f"bigint(rownumber) - {anchor_row} AS anchor_offset")
+        with_active_window(with_violations(_calendars(responses)))
         .selectExpr(
             "*",
-            first_row("anchor_offset = 0 AND current_ind = 'Y'", "anchor"),
-            *(first_row(f"anchor_offset = {offset}", name) for name, offset in neighbours.items()),
+            "bool_and(size(violations) = 0) OVER (PARTITION BY run_date) AS run_is_valid",
+            f"count_if(is_active) {_IN_CAREER} = size({active_terms}) AS window_is_valid",
         )
-        .where(f"strm IN (anchor.strm, {if_complete('next')}, {if_complete('last')}, {fourth})")
-        .select(*terms.columns, "anchor_offset")
+        .drop("violations")
     )
 
 
-def publishable_windows(terms: DataFrame) -> DataFrame:
+def publishable_windows(reviewed: DataFrame) -> DataFrame:
     """The active terms of every run and career that breaks no constraint and repeats no term."""
-    broken_runs = term_violations(terms).select("run_date").distinct()
-    career = "OVER (PARTITION BY run_date, acad_career)"
-    return (
-        active_periods(terms)
-        .selectExpr("*", f"count(*) {career} = size(collect_set(strm) {career}) AS is_distinct")
-        .where("is_distinct")
-        .join(broken_runs, "run_date", "left_anti")
-        .selectExpr(f"'{ACTIVE_TERMS_SERVICE}' AS service", *TERM_COLUMNS, "run_date published_on")
+    return reviewed.where("is_active AND run_is_valid AND window_is_valid").selectExpr(
+        f"'{ACTIVE_TERMS_SERVICE}' AS service", *TERM_COLUMNS, "run_date AS published_on"
     )
 
 
@@ -137,27 +166,21 @@ class TermRun:
         return self.status in ("published", "no_anchor")
 
 
-def judge_runs(
-    answers: DataFrame, terms: DataFrame, career: str = UNDERGRADUATE, before: TermRun = TermRun()
-) -> list[TermRun]:
+def judge_runs(reviewed: DataFrame, career: str, before: TermRun) -> list[TermRun]:
     """Decide each run in date order: 'failed', 'rejected', 'no_anchor' or 'published'."""
-    window = active_periods(terms.where(F.col("acad_career") == career))
-    facts = union_all(
-        [
-            answers.selectExpr("run_date", "terms IS NULL AS failed", "size(terms) AS term_rows"),
-            term_violations(terms).select("run_date", "violation"),
-            window.select("run_date", "strm"),
-        ]
-    )
     status = """CASE WHEN bool_or(failed) THEN 'failed'
-                     WHEN count(violation) > 0 THEN 'rejected'
-                     WHEN count(strm) = 0 THEN 'no_anchor'
-                     WHEN count(strm) > size(collect_set(strm)) THEN 'rejected'
+                     WHEN NOT bool_and(run_is_valid) THEN 'rejected'
+                     WHEN count_if(in_window) = 0 THEN 'no_anchor'
+                     WHEN count_if(in_window AND NOT window_is_valid) > 0 THEN 'rejected'
                      ELSE 'published' END"""
-    verdicts = facts.groupBy("run_date").agg(
-        F.expr(f"{status} AS status"),
-        F.expr("max(term_rows) AS snapshot_rows"),
-        F.expr("sort_array(collect_set(strm)) AS active_terms"),
+    verdicts = (
+        reviewed.withColumn("in_window", F.col("is_active") & (F.col("acad_career") == career))
+        .groupBy("run_date")
+        .agg(
+            F.expr(f"{status} AS status"),
+            F.expr("count(row_no) AS snapshot_rows"),
+            F.expr("sort_array(collect_set(if(in_window, strm, NULL))) AS active_terms"),
+        )
     )
     runs = [before]
     for verdict in sorted(collect_small(verdicts, "run dates")):

@@ -4,7 +4,7 @@ Every operator here parses a document once for all services and needs no join wi
 """
 
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from quadlake.entities import Entity
 from quadlake.functions.arrow import column_function
 from quadlake.functions.documents import allow_tree, identity_tree
 from quadlake.functions.json_values import (
-    fingerprint,
+    canonical,
+    differing_parts,
     is_meaningful,
     parse,
     project,
     render,
-    touched_keys,
 )
 from quadlake.operators.policies import FULL_SERVICE, Policies, policies_after
 
@@ -28,22 +28,42 @@ class _Audience:
 
     def __init__(self, entity: Entity, policies: Policies):
         self.allowed = {service: allow_tree(paths) for service, paths in policies.items()}
+        self.services = [*policies, FULL_SERVICE]
         self.identity = identity_tree(entity.identity)
         self.full_view_needs = set(entity.full_view_needs)
 
-    def reading(self, keys: set[str]) -> list[str]:
-        """The named services that may see something under any of these top-level keys."""
-        return [service for service, tree in self.allowed.items() if not keys.isdisjoint(tree)]
+    def cut(self, document: dict, service: str) -> dict:
+        return document if service == FULL_SERVICE else project(document, self.allowed[service])
 
-    def views(self, document: dict, services: Iterable[str]) -> dict[str, dict]:
-        """The full view and those of ``services``, as far as they say anything."""
-        views = {service: project(document, self.allowed[service]) for service in services}
-        if self.full_view_needs <= document.keys():
-            views[FULL_SERVICE] = document
-        return {name: view for name, view in views.items() if is_meaningful(view, self.identity)}
+    def view(self, document: dict, service: str) -> dict | None:
+        """What the service is shown, or None if that would say nothing."""
+        if service == FULL_SERVICE and not self.full_view_needs <= document.keys():
+            return None
+        view = self.cut(document, service)
+        return view if is_meaningful(view, self.identity) else None
+
+    def views(self, text: str) -> dict[str, dict]:
+        document = parse(text)
+        return {name: view for name in self.services if (view := self.view(document, name))}
 
     def rendered_views(self, text: str) -> list[tuple[str, str]]:
-        return [(name, render(view)) for name, view in self.views(parse(text), self.allowed).items()]
+        return [(service, render(view)) for service, view in self.views(text).items()]
+
+    def changed_views(self, old_text: str | None, new_text: str) -> list[tuple]:
+        """(service, action, new view) for each service that can tell the two documents apart."""
+        old, new = parse(old_text or "{}"), parse(new_text)
+        removed, added = differing_parts(old, new)
+        events = []
+        for service in self.services:
+            lost, gained = self.cut(removed, service), self.cut(added, service)
+            if lost.keys() == gained.keys() and (not lost or canonical(lost) == canonical(gained)):
+                continue
+            before, after = self.view(old, service), self.view(new, service)
+            if after:
+                events.append((service, "updated" if before else "inserted", render(after)))
+            elif before:
+                events.append((service, "deleted", None))
+        return events
 
 
 def _fan_out(current: DataFrame, entity: Entity, helper, *arguments: str) -> DataFrame:
@@ -62,7 +82,7 @@ def view_count(entity: Entity, policies: Policies) -> Column:
     audience = _Audience(entity, policies)
 
     def count_views(text):
-        return len(audience.views(parse(text), audience.allowed))
+        return len(audience.views(text))
 
     return column_function(count_views, "bigint")(entity.document)
 
@@ -101,24 +121,9 @@ def view_changes(steps: DataFrame, entity: Entity, policies: Policies) -> DataFr
 
     ``action`` is 'inserted', 'updated' or 'deleted', and the document column becomes the new view.
     """
-    audience = _Audience(entity, policies)
-
-    def compare_service_views(old_text, new_text):
-        old, new = parse(old_text or "{}"), parse(new_text)
-        affected = audience.reading(touched_keys(old, new))
-        before, after = audience.views(old, affected), audience.views(new, affected)
-        events = [(service, "deleted", None) for service in before if service not in after]
-        for service, view in after.items():
-            if service not in before:
-                events.append((service, "inserted", render(view)))
-            elif (text := render(view)) != render(before[service]):
-                if fingerprint(view) != fingerprint(before[service]):
-                    events.append((service, "updated", text))
-        return events
-
     event = f"struct<service: string, action: string, {entity.document}: string>"
     compared = ("previous_document", entity.document)
-    events = column_function(compare_service_views, f"array<{event}>")(*compared)
+    events = column_function(_Audience(entity, policies).changed_views, f"array<{event}>")
     carried = [name for name in steps.columns if name not in compared]
     rewritten = steps.where(f"NOT previous_document <=> {entity.document}")
-    return rewritten.select(*carried, F.inline(events))
+    return rewritten.select(*carried, F.inline(events(*compared)))

@@ -14,7 +14,6 @@ from quadlake.operators import courses, terms
 from quadlake.operators.changes import latest_fingerprints, latest_versions
 from quadlake.operators.courses import COURSE_POSITION
 from quadlake.operators.policies import policies_in_force
-from quadlake.plans.terms import shred_term_rows
 from quadlake.sources.database import DatabaseTable, sqlite_database
 from quadlake.sources.tables import Inputs
 from quadlake.storage.scratch import scratch_folder, stage
@@ -23,21 +22,20 @@ from quadlake.storage.store import Store
 log = logging.getLogger(__name__)
 
 
-def _received(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = Inputs(spark, data_dir).read("course_responses")
-    return courses.flatten_pages(courses.course_pages(responses))
+def _flattened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return courses.flatten_pages(Inputs(spark, data_dir).read("course_responses"))
 
 
 def flatten_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per course of every answered page, with its key as text and its group's term."""
-    return _received(spark, data_dir).selectExpr(
+    return _flattened(spark, data_dir).selectExpr(
         *COURSE_POSITION, "run_date", "strm", "received_at", *courses.given_key(), "course_data"
     )
 
 
 def cast_or_quarantine(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Store courses as ``accepted`` or in a ``quarantine``, and return each one's key and verdict."""
-    received = stage(courses.cast_keys(_received(spark, data_dir)))
+    received = stage(courses.cast_keys(_flattened(spark, data_dir)))
     load = Store(spark, lake).begin()
     written = together(
         spark,
@@ -50,8 +48,9 @@ def cast_or_quarantine(spark: SparkSession, data_dir: str, lake: str | None = No
 
 def course_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming courses, of all terms, that differ from the last version of their key."""
-    known = latest_fingerprints(Inputs(spark, data_dir).history(COURSE), COURSE)
-    changes = courses.changed_courses(stage(courses.cast_keys(_received(spark, data_dir))), known)
+    inputs = Inputs(spark, data_dir)
+    received = stage(courses.receive_pages(inputs.read("course_responses")))
+    changes = courses.changed_courses(received, latest_fingerprints(inputs.history(COURSE), COURSE))
     return changes.select(*COURSE_POSITION, "run_date", *COURSE.keys, "change_kind", "course_data")
 
 
@@ -76,14 +75,14 @@ def course_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the course job: what each run fetches, stores, skips and rejects."""
     inputs = Inputs(spark, data_dir)
     run_dates = inputs.run_dates("course_responses")
-    windows = terms.publishable_windows(shred_term_rows(spark, data_dir))
+    windows = terms.publishable_windows(terms.review_calendars(inputs.read("term_responses")))
     undergraduate = windows.where(F.col("acad_career") == terms.UNDERGRADUATE)
     active = courses.terms_active_on(undergraduate, run_dates)
-    pages = courses.course_pages(courses.of_active_terms(inputs.read("course_responses"), active))
-    received = stage(courses.cast_keys(courses.flatten_pages(pages)))
+    responses = courses.of_active_terms(inputs.read("course_responses"), active)
+    received = stage(courses.receive_pages(responses))
     known = latest_fingerprints(inputs.history(COURSE), COURSE)
     changes = courses.changed_courses(received, known)
-    return courses.summarize_runs(run_dates, active, pages, received, changes)
+    return courses.summarize_runs(run_dates, active, received, changes)
 
 
 def export_courses_to_database(

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadlake.actions import together
 from quadlake.functions import documents
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.nightly import run_nightly
@@ -29,7 +30,7 @@ def course_load(
 ) -> DataFrame:
     """Publish the terms, run the course job and return the curated course table."""
     job = CourseJob(Inputs(spark, data_dir), lake)
-    TermJob(job.inputs, job.lake).run()
+    together(spark, TermJob(job.inputs, job.lake).run, lambda: job.layers)
     job.run(run_dates)
     return job.store.read("curated")
 
@@ -82,7 +83,7 @@ def person_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         stopped = PersonJob(inputs, lake)
         stopped.run(day for day in stopped.waiting_dates() if day < last_healthy[0])
         with scratch_scope():
-            stopped.write_history(last_healthy)
+            stopped.append_history(*stopped.begin(last_healthy))
     restarted = PersonJob(inputs, lake)
     restarted.run()
     restarted.run(last_healthy)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadlake.actions import union_all
 from quadlake.entities import COURSE, PERSON
-from quadlake.operators import profiling
+from quadlake.operators import feed, profiling
 from quadlake.operators.changes import latest_versions
-from quadlake.plans.feed import redact_paths
 from quadlake.plans.history import latest_per_key
 from quadlake.plans.publishing import effective_policy_paths
+from quadlake.sources.ndjson import line_keys
 from quadlake.sources.tables import Inputs
+from quadlake.storage.scratch import stage
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +23,10 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types in the redacted person feed that stored history has never held."""
-    profile = profiling.profile_schema(Inputs(spark, data_dir).history(PERSON), PERSON)
-    return profiling.find_drift(redact_paths(spark, data_dir), profile, PERSON)
+    inputs = Inputs(spark, data_dir)
+    profile = profiling.profile_schema(inputs.history(PERSON), PERSON)
+    unknown = stage(profiling.find_drift(line_keys(inputs.read("person_lines")), profile).distinct())
+    return profiling.summarize_drift(feed.fail_batches(unknown).where("kind = 'record'"), PERSON)
 
 
 def policy_path_usage(spark: SparkSession, data_dir: str) -> DataFrame:

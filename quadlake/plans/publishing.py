@@ -7,8 +7,9 @@ from quadlake.actions import together
 from quadlake.entities import PERSON
 from quadlake.jobs import layers
 from quadlake.jobs.ingest import register_policies
-from quadlake.operators import feed, history, policies, views
-from quadlake.operators.changes import latest_fingerprints
+from quadlake.operators import feed, history, ordering, policies, views
+from quadlake.operators.changes import IS_CHANGE, latest_fingerprints
+from quadlake.operators.feed import FEED_ORDER
 from quadlake.plans.history import latest_per_key
 from quadlake.sources.tables import Inputs
 from quadlake.storage.scratch import stage
@@ -19,17 +20,20 @@ def _person_policies(inputs: Inputs) -> policies.Policies:
     return policies.policies_in_force(inputs.read("service_policies"), PERSON)
 
 
-def _new_versions(inputs: Inputs) -> DataFrame:
+def _changed_persons(inputs: Inputs) -> DataFrame:
+    """The last changed document of each person whom the feed changes."""
     lines = inputs.read("person_lines")
     index = feed.index_lines(lines)
     known = latest_fingerprints(inputs.history(PERSON), PERSON)
-    compared = feed.compare_records(feed.fail_batches(index), index, known)
-    return layers.arrived_versions(feed.changed_documents(lines, compared), PERSON, ["line_id"])
+    changes = feed.compare_records(feed.fail_batches(index), index, known).where(IS_CHANGE)
+    last = feed.changed_documents(lines, ordering.latest_per_key(changes, PERSON.keys, FEED_ORDER))
+    versions = layers.arrived_versions(last, PERSON, ["line_id"])
+    return versions.withColumnRenamed("inserted_at", "modified_at")
 
 
-def _publish_current(store: Store, versions: DataFrame) -> DataFrame:
+def _publish_current(store: Store, changed: DataFrame) -> DataFrame:
     load = store.begin()
-    layers.upsert_current(load, PERSON, versions)
+    layers.upsert_current(load, PERSON, changed)
     load.publish()
     return store.read("current")
 
@@ -54,14 +58,14 @@ def effective_policy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Store the current table, upsert the feed's changes, and tell what happened to each person."""
     inputs, store = Inputs(spark, data_dir), Store(spark, lake)
-    inherited = layers.inherited_versions(inputs.history(PERSON), PERSON)
+    stored = inputs.history(PERSON)
     _, changes = together(
         spark,
-        lambda: "current" in store or _publish_current(store, inherited),
-        lambda: _new_versions(inputs),
+        lambda: _publish_current(store, layers.inherited_current(stored, PERSON)),
+        lambda: _changed_persons(inputs),
     )
-    earlier = inherited.select("person_id").distinct().withColumn("was_stored", F.lit(True))
-    action = "CASE WHEN run_date IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
+    earlier = stored.select("person_id").distinct().withColumn("was_stored", F.lit(True))
+    action = "if(run_date IS NULL, 'kept', if(was_stored, 'updated', 'inserted'))"
     return (
         _publish_current(store, changes)
         .join(earlier, "person_id", "left")
@@ -90,7 +94,7 @@ def replace_by_key(spark: SparkSession, data_dir: str, lake: str | None = None)
     before, changed = together(
         spark,
         lambda: _publish_views(store, latest_per_key(spark, data_dir), allowed),
-        lambda: stage(layers.last_versions(_new_versions(inputs), PERSON)),
+        lambda: stage(_changed_persons(inputs)),
     )
     after = _publish_views(store, changed, allowed)
     old, new = (table.join(changed, "person_id", "left_semi") for table in (before, after))

@@ -57,8 +57,7 @@ def normalize_lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ID's student and faculty terms in one row, and the route that it takes."""
-    bundles = _bundles(spark, data_dir)
-    return bundles.select(*RUN_PERSON, "student_terms", "faculty_terms", "weight", "route")
+    return lookups.bundle_terms(classify_population(spark, data_dir), _responses(spark, data_dir))
 
 
 def lookup_with_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +100,5 @@ def build_id_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_term_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person API request for each batch of the term route, with its term entries."""
-    columns = ("route", "weight", "student_body", "faculty_body")
+    columns = ("route", "weight", "student_answer", "faculty_answer")
     return payloads.term_payloads(_route(spark, data_dir, "terms", *columns))

@@ -10,26 +10,28 @@ from quadlake.storage.store import Store
 
 def shred_term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each run's term calendar as typed columns."""
-    answers = terms.term_answers(Inputs(spark, data_dir).read("term_responses"))
-    return terms.shred_terms(answers).drop("term_data")
+    return terms.shred_terms(Inputs(spark, data_dir).read("term_responses"))
 
 
 def check_term_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null, over-long value and repeated key that makes the term job reject a run."""
-    return terms.term_violations(shred_term_rows(spark, data_dir))
+    checked = terms.with_violations(shred_term_rows(spark, data_dir))
+    return checked.selectExpr("run_date", "row_no", "inline(violations)")
 
 
 def select_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window of up to four terms around the current one, for every run and career."""
-    return terms.active_periods(shred_term_rows(spark, data_dir)).select(
+    active = terms.with_active_window(shred_term_rows(spark, data_dir)).where("is_active")
+    return active.select(
         "run_date", "row_no", "acad_career", "strm", "descr", "rownumber", "anchor_offset"
     )
 
 
 def replace_term_slices(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Publish every career's active terms; a career that a run cannot recompute keeps its own."""
+    reviewed = terms.review_calendars(Inputs(spark, data_dir).read("term_responses"))
     store = Store(spark, lake)
     load = store.begin()
-    replace_slices(load, terms.publishable_windows(shred_term_rows(spark, data_dir)))
+    replace_slices(load, terms.publishable_windows(reviewed))
     load.publish()
     return store.read("curated").select(*terms.SLICE, "strm", "descr", "rownumber", "published_on")

@@ -9,13 +9,13 @@ Every line has one ``kind``:
 * ``record``: a person document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.entities import PERSON
-from quadlake.functions import json_values, variants
+from quadlake.functions import documents, json_values, variants
 from quadlake.functions.arrow import column_function, unpack
 from quadlake.session import configure
 
@@ -48,7 +48,9 @@ def read_line(text: str | None) -> tuple[str, dict | None]:
     return "no_key", None
 
 
-def _parse_lines(lines: DataFrame, redacted: Sequence[str], column: str, describe) -> DataFrame:
+def _parse_lines(
+    lines: DataFrame, column: str, describe: Callable, redacted: Sequence[str] = PERSON.sensitive
+) -> DataFrame:
     def parse_line(text):
         kind, document = read_line(text)
         if document is None:
@@ -56,20 +58,24 @@ def _parse_lines(lines: DataFrame, redacted: Sequence[str], column: str, describ
         removed = json_values.remove(document, redacted)
         return kind, document["personid"], describe(document), removed
 
-    fields = f"kind string, person_id string, {column} string, removed int"
-    parsed = column_function(parse_line, fields)("line_text")
-    return lines.select("*", unpack(parsed)).drop("line_text")
+    parsed = column_function(parse_line, f"kind string, person_id string, {column}, removed int")
+    return lines.select("*", unpack(parsed("line_text"))).drop("line_text")
 
 
 def line_documents(lines: DataFrame, redacted: Sequence[str] = PERSON.sensitive) -> DataFrame:
-    """Like `classify_lines`, plus a record's redacted ``person_data`` and the fields ``removed``."""
-    return _parse_lines(lines, redacted, "person_data", json_values.render)
+    """Like `classify_lines`, plus a record's redacted ``person_data`` and the count ``removed``."""
+    return _parse_lines(lines, "person_data string", json_values.render, redacted)
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
     """Like `classify_lines`, plus the ``fingerprint`` of a record's redacted document."""
-    parsed = _parse_lines(lines, PERSON.sensitive, "fingerprint", json_values.fingerprint)
-    return parsed.drop("removed")
+    return _parse_lines(lines, "fingerprint string", json_values.fingerprint).drop("removed")
+
+
+def line_keys(lines: DataFrame) -> DataFrame:
+    """Like `classify_lines`, but a redacted record has one row per ``path`` and ``json_type``."""
+    parsed = _parse_lines(lines, f"keys {documents.KEY_COUNTS}", documents.count_keys)
+    return parsed.selectExpr("*", "inline_outer(keys)").drop("keys", "removed")
 
 
 def read_ndjson_folders(spark: SparkSession, folder: str) -> DataFrame:

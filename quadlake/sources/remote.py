@@ -47,7 +47,7 @@ class Retry:
 
 def json_body(body: str) -> str | None:
     """The body, unchanged, if it is a JSON object or array."""
-    return body if isinstance(try_parse(body), CONTAINERS) else None
+    return body if type(try_parse(body)) in CONTAINERS else None
 
 
 @dataclass(frozen=True)

@@ -7,19 +7,20 @@ A response is *usable* if its status is 2xx and its body is a JSON object or arr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.functions.variants import elements, parse_strictly
+from quadlake.functions.variants import elements, exact_numbers, parse_strictly
 
-# The rows of a usable response, from the current envelope or the older, deeper one.
-ENVELOPE_ROWS = (
-    f"coalesce({elements('content', 'data')}, {elements('content', 'data', 'query', 'rows')},"
-    " array())"
-)
 
+def envelope_rows(row_type: str = "variant") -> str:
+    """SQL for the rows of ``content``, from the current envelope or the older, deeper one."""
+    places = (("data",), ("data", "query", "rows"))
+    return f"coalesce({', '.join(elements('content', *at, of=row_type) for at in places)}, array())"
 
-def with_content(responses: DataFrame) -> DataFrame:
+
+def with_content(responses: DataFrame, reads_numbers: bool = False) -> DataFrame:
     """Add ``usable`` and ``content``: the parsed body of a usable response, else null."""
     promising = r"http_status BETWEEN 200 AND 299 AND body RLIKE r'\A\s*[\[{]'"
-    content = f"if({promising}, {parse_strictly('body')}, NULL)"
+    text = exact_numbers("body") if reads_numbers else "body"
+    content = f"if({promising}, {parse_strictly(text)}, NULL)"
     # As a generator's output the body is parsed once, however many filters look at it.
     parsed = responses.selectExpr("*", f"explode(array({content})) AS content")
     return parsed.selectExpr("*", "content IS NOT NULL AS usable")

@@ -12,6 +12,7 @@ Plain Parquet has neither transactions nor MERGE, so a store keeps to one conven
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -77,9 +78,11 @@ class Store:
         """A table's rows. The result keeps showing them after later loads."""
         if name not in self.tables:
             raise LookupError(f"{self.folder} has no published table {name!r}")
-        table = self.tables[name]
+        return self.rows_of(name, self.tables[name])
+
+    def rows_of(self, name: str, table: Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        rows = self.scan(name, table.loads, schema, table.partition_by)
+        rows = self._scan(name, table.loads, schema, table.partition_by)
         if table.upserts:
             replaced = self._replaced_keys(table, StructType([schema[key] for key in table.keys]))
             same_key = [f"stored.{key} = replaced.{key}" for key in table.keys]
@@ -91,9 +94,9 @@ class Store:
         by_folder: dict[str, list[str]] = {}
         for load, folder in table.upserts.items():
             by_folder.setdefault(folder, []).append(load)
-        return union_all(self.scan(folder, loads, schema) for folder, loads in by_folder.items())
+        return union_all(self._scan(folder, loads, schema) for folder, loads in by_folder.items())
 
-    def scan(
+    def _scan(
         self, name: str, loads: Sequence[str], schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Everything that the given loads wrote to a folder, with the ``load`` that wrote it."""
@@ -115,16 +118,17 @@ class Store:
 
     def commit(self, load: "Load", notes: dict[str, Any]) -> None:
         """Publish a load, unless another was published since it began."""
-        tables, notes = self.tables | load.tables, self.notes | notes
-        state = {"notes": notes, "tables": {name: asdict(table) for name, table in tables.items()}}
-        self._published.create_text(f"{load.number}.json", json.dumps(state))
-        self.number, self.tables, self.notes = load.number, tables, notes
+        notes = self.notes | notes
+        tables = {name: asdict(table) for name, table in load.tables.items()}
+        state = json.dumps({"notes": notes, "tables": tables})
+        self._published.create_text(f"{load.number}.json", state)
+        self.number, self.tables, self.notes = load.number, dict(load.tables), notes
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped loads, which a retention policy may remove."""
         used = {(name, load) for name, table in self.tables.items() for load in table.loads}
         used |= {pair[::-1] for table in self.tables.values() for pair in table.upserts.items()}
-        in_progress = f"load={Load.prefix(self.number + 1)}"
+        in_progress = f"load={self.number + 1:09d}"
         return [
             f"{self.folder}/{name}/{entry}"
             for name in Folder(self.spark, self.folder).names()
@@ -134,45 +138,46 @@ class Store:
 
 
 class Load:
-    """Writes to a store, at most one per table, that stay invisible until `publish`."""
+    """Writes to a store that stay invisible until `publish`.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, store: Store):
         self.store = store
         self.number = store.number + 1
-        self.id = f"{self.prefix(self.number)}-{uuid4().hex[:12]}"
-        self.tables: dict[str, Table] = {}
-
-    @staticmethod
-    def prefix(number: int) -> str:
-        return f"{number:09d}"
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        schema = rows.schema
-        encoded = {column: F.url_encode(column) for column in _text_partitions(schema, partition_by)}
-        location = f"{self.store.folder}/{name}/load={self.id}"
-        rows.withColumns(encoded).write.parquet(location, partitionBy=list(partition_by) or None)
-        return self.store.scan(name, [self.id], schema, partition_by)
-
-    def _add_to(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self.store.tables[name]
+        self.tables = dict(store.tables)
+        self._writes = count(1)
+
+    def _new_id(self) -> str:
+        """A folder name that sorts after all earlier writes and that no other attempt shares."""
+        return f"{self.number:09d}-{next(self._writes):04d}-{uuid4().hex[:12]}"
+
+    def _write(self, name: str, load_id: str, rows: DataFrame, by: Sequence[str] = ()) -> Table:
+        encoded = {column: F.url_encode(column) for column in _text_partitions(rows.schema, by)}
+        location = f"{self.store.folder}/{name}/load={load_id}"
+        rows.withColumns(encoded).write.parquet(location, partitionBy=list(by) or None)
+        return Table(rows.schema.jsonValue(), list(by), [load_id])
+
+    def _add_to(self, name: str, load_id: str, rows: DataFrame) -> DataFrame:
+        table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
-            raise ValueError(f"{name} has {schema.simpleString()}, not {rows.schema.simpleString()}")
-        written = self._write(name, rows.select(*schema.names), table.partition_by)
-        self.tables[name] = replace(table, loads=[*table.loads, self.id])
-        return written
+            raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
+        written = self._write(name, load_id, rows.select(*schema.names), table.partition_by)
+        self.tables[name] = replace(table, loads=[*table.loads, load_id])
+        return self.store.rows_of(name, written)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        written = self._write(name, rows, partition_by)
-        self.tables[name] = Table(rows.schema.jsonValue(), list(partition_by), [self.id])
-        return written.drop("load")
+        self.tables[name] = self._write(name, self._new_id(), rows, partition_by)
+        return self.store.rows_of(name, self.tables[name])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        if name not in self.store:
+        if name not in self.tables:
             return self.replace(name, rows, partition_by)
-        return self._add_to(name, rows).drop("load")
+        return self._add_to(name, self._new_id(), rows)
 
     def upsert(
         self,
@@ -181,33 +186,31 @@ class Load:
         keys: Sequence[str],
         changed: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-    ) -> None:
-        """Delete every stored row of the changed keys, then insert ``rows``.
+    ) -> DataFrame:
+        """Delete every stored row of the changed keys, insert ``rows`` and return them as written.
 
         The changed keys are those of ``rows``, or those of ``changed``, which may name more and so
         delete without inserting. A key may have many rows, such as a whole slice, but no nulls.
         """
-        keys = list(keys)
-        table = self.store.tables.get(name)
-        if table is None:
-            self.replace(name, rows, partition_by)
-        elif len(table.upserts) >= MAX_UPSERTS or table.keys not in ([], keys):
-            gone = (rows if changed is None else changed).select(*keys).distinct()
-            kept = self.store.read(name).join(gone, keys, "left_anti")
-            self.replace(name, rows.unionByName(kept), table.partition_by)
-        else:
-            listed_in = name if changed is None else f"{name}.keys"
-            writes = [lambda: self._add_to(name, rows)]
-            if changed is not None:
-                writes.append(lambda: self._write(listed_in, changed.select(*keys).distinct()))
-            together(self.store.spark, *writes)
-            upserts = table.upserts | {self.id: listed_in}
-            self.tables[name] = replace(self.tables[name], keys=keys, upserts=upserts)
+        if name not in self.tables:
+            return self.replace(name, rows, partition_by)
+        table, keys = self.tables[name], list(keys)
+        if len(table.upserts) >= MAX_UPSERTS or table.keys not in ([], keys):
+            self.compact(name)
+        load_id, listed_in = self._new_id(), name if changed is None else f"{name}.keys"
+        writes = [lambda: self._add_to(name, load_id, rows)]
+        if changed is not None:
+            writes.append(lambda: self._write(listed_in, load_id, changed.select(*keys)))
+        written, *_ = together(self.store.spark, *writes)
+        table = self.tables[name]
+        self.tables[name] = replace(table, keys=keys, upserts=table.upserts | {load_id: listed_in})
+        return written
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one load of evenly sized files."""
-        partition_by = self.store.tables[name].partition_by
-        self.replace(name, self.store.read(name).hint("rebalance", *partition_by), partition_by)
+        table = self.tables[name]
+        rows = self.store.rows_of(name, table).hint("rebalance", *table.partition_by)
+        self.replace(name, rows, table.partition_by)
 
     def publish(self, **notes: Any) -> None:
         """Show the load to readers. ``notes`` record progress and are kept until set again."""

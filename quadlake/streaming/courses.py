@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadlake.jobs.course import store_courses
 from quadlake.jobs.layers import Layers
-from quadlake.operators.courses import cast_keys, course_pages, flatten_pages
+from quadlake.operators.courses import receive_pages
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Load
 from quadlake.streaming.sink import start_loading
@@ -18,7 +18,7 @@ def load_layers(responses: DataFrame, layers: Layers, every: str | None = None)
     """
 
     def write_piece(piece: DataFrame, load: Load) -> None:
-        received = stage(cast_keys(flatten_pages(course_pages(piece))), layers.store.spark)
+        received = stage(receive_pages(piece), layers.store.spark)
         layers.refresh(load, store_courses(load, layers, received))
 
     return start_loading(responses, layers.store, write_piece, every)
