@@ -133,7 +133,7 @@ def strings_at(value: str, path: str) -> str:
 
 
 def json_text(value: str) -> str:
-    """``to_json`` with the escapes of sorted JSON, which writes hexadecimal digits in lower case."""
+    """``to_json`` with the escapes of sorted JSON, whose hexadecimal digits are in lower case."""
     pieces = r"regexp_extract_all(spelled, r'\\u....|\\.|[^\\]+', 0)"
     lowered = rf"transform({pieces}, piece -> if(startswith(piece, '\\'), lower(piece), piece))"
     respelled = rf"if(contains(spelled, '\\'), array_join({lowered}, ''), spelled)"

@@ -11,6 +11,7 @@ from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.layers import Layers, arrived_versions
 from quadlake.jobs.term import TermJob
 from quadlake.operators import courses
+from quadlake.operators.joins import matching
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Load
 
@@ -19,7 +20,8 @@ def store_courses(load: Load, layers: Layers, received: DataFrame) -> DataFrame:
     """Record what was lost of staged pages, append the changed courses, and return those."""
 
     def append_changes() -> DataFrame:
-        changes = courses.changed_courses(received, layers.fingerprints())
+        known = matching(layers.fingerprints(), received, COURSE.keys)
+        changes = courses.changed_courses(received, known)
         versions = arrived_versions(changes, COURSE, courses.COURSE_POSITION)
         return layers.append_history(load, versions)
 
@@ -46,9 +48,13 @@ class CourseJob(DailyJob):
     def layers(self) -> Layers:
         return Layers.set_up(self.store, COURSE, self.inputs)
 
-    def _receive(self, run_dates: list[date]) -> tuple[DataFrame, DataFrame]:
+    def active_terms(self, run_dates: list[date]) -> DataFrame:
+        """(run_date, strm) for each term whose courses a run loads."""
         windows = TermJob(self.inputs, self.lake).published_windows()
-        active = courses.terms_active_on(windows, run_dates)
+        return courses.terms_active_on(windows, run_dates)
+
+    def _receive(self, run_dates: list[date]) -> tuple[DataFrame, DataFrame]:
+        active = self.active_terms(run_dates)
         responses = courses.of_active_terms(self.inputs.read(self.responses, run_dates), active)
         return active, stage(courses.receive_pages(responses))
 

@@ -33,20 +33,25 @@ class DailyJob(ABC):
     def finished_dates(self) -> list[date]:
         return [date.fromisoformat(text) for text in self.store.notes.get("run_dates", [])]
 
-    def waiting_dates(self, run_dates: Iterable[date] | None = None) -> list[date]:
-        """Those of ``run_dates``, or of all dates, that have responses and are not finished."""
+    def _waiting_dates(self, among: Iterable[date] | None, first: date, last: date) -> list[date]:
         finished = self.finished_dates
-        waiting = set(self.inputs.run_dates(self.responses, run_dates)) - set(finished)
-        if waiting and finished and min(waiting) < finished[-1]:
+        offered = set(self.inputs.run_dates(self.responses, among)) - set(finished)
+        waiting = sorted(day for day in offered if first <= day <= last)
+        if waiting and finished and waiting[0] < finished[-1]:
             raise ValueError(
-                f"The {self.name} run of {min(waiting)} would overwrite the newer one of"
+                f"The {self.name} run of {waiting[0]} would overwrite the newer one of"
                 f" {finished[-1]}; name only later dates"
             )
-        return sorted(waiting)
+        return waiting
 
-    def run(self, run_dates: Iterable[date] | None = None) -> DataFrame:
-        """Load the waiting dates and return the log of all runs so far."""
-        waiting = self.waiting_dates(run_dates)
+    def run(
+        self, run_dates: Iterable[date] | None = None, first: date = date.min, last: date = date.max
+    ) -> DataFrame:
+        """Load the dates that have responses and are not finished; return the log of all runs.
+
+        ``run_dates``, ``first`` and ``last`` narrow down which dates are considered.
+        """
+        waiting = self._waiting_dates(run_dates, first, last)
         if waiting or "runs" not in self.store:
             log.info("Loading %s runs: %s", self.name, ", ".join(map(str, waiting)))
             with scratch_scope():

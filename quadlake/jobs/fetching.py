@@ -6,7 +6,6 @@ from quadlake.entities import PERSON
 from quadlake.functions import json_values
 from quadlake.sources.ndjson import read_line
 from quadlake.sources.remote import Endpoint, Retry, Send, fetch
-from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
 
@@ -42,6 +41,15 @@ PERSON_DOCUMENTS = Endpoint(
     kept="records array<struct<person_id: string, person_data: string>>",
 )
 
+# The service behind each input table.
+ENDPOINTS = {
+    "term_responses": TERM_CALENDAR,
+    "course_responses": COURSE_PAGES,
+    "id_responses": ID_SOURCES,
+    "lookup_responses": TERM_LOOKUPS,
+    "person_lines": PERSON_DOCUMENTS,
+}
+
 
 def land(store: Store, requests: DataFrame, endpoint: Endpoint, send: Send) -> DataFrame:
     """Send the requests that have no good result in ``store`` yet, and return all landed results.
@@ -50,8 +58,9 @@ def land(store: Store, requests: DataFrame, endpoint: Endpoint, send: Send) -> D
     """
     identity = list(endpoint.identity)
     if "results" in store:
-        requests = requests.join(store.read("results").where("outcome = 'ok'"), identity, "left_anti")
+        answered = store.read("results").where("outcome = 'ok'")
+        requests = requests.join(answered, identity, "left_anti")
     load = store.begin()
-    load.upsert("results", stage(fetch(requests, endpoint, send)), identity)
+    load.upsert("results", fetch(requests, endpoint, send), identity)
     load.publish()
     return store.read("results")

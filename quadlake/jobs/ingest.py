@@ -23,9 +23,8 @@ def ingest_ndjson(store: Store, folder: str) -> DataFrame:
     A bad line is skipped alone. The store's notes count the ``malformed`` and ``no_key`` lines.
     """
     skipped = Observation()
-    lines = line_documents(read_ndjson_folders(store.spark, folder)).observe(
-        skipped, *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("malformed", "no_key"))
-    )
+    counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("malformed", "no_key")]
+    lines = line_documents(read_ndjson_folders(store.spark, folder)).observe(skipped, *counts)
     records = lines.where("kind = 'record'").select("run_date", "person_id", "person_data")
     load = store.begin()
     load.replace("records", records, partition_by=["run_date"])

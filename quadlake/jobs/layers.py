@@ -89,7 +89,8 @@ def backfill_views(
 
     Loads cut a document only when it changes, so a new policy needs this to reach the others.
     """
-    compared = compare_views(store.read("curated"), service_views(current, entity, policies), entity)
+    wanted = service_views(current, entity, policies)
+    compared = compare_views(store.read("curated"), wanted, entity)
     differences = stage(compared.where("NOT old_data <=> new_data").drop("modified_at"))
     load = store.begin()
     replace_views(load, entity, current.join(differences, list(entity.keys), "left_semi"), policies)

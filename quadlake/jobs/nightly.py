@@ -1,11 +1,14 @@
 """The nightly entry point: terms, then courses, then persons, over one lake."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadlake.actions import together, union_all
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.person import PersonJob
@@ -16,34 +19,47 @@ from quadlake.storage.store import Store
 log = logging.getLogger(__name__)
 
 
-def _log_runs(run_log: Store, job: DailyJob) -> None:
-    """Add the job's finished runs that the log lacks, even if an earlier night made them."""
-    logged = run_log.notes.get(job.name)
-    if logged == len(job.finished_dates):
-        return
+def _log_entries(job: DailyJob, already_logged: int | None) -> DataFrame:
     statuses = job.store.read("runs").select("run_date", F.lit(job.name).alias("job"), "status")
-    load = run_log.begin()
-    load.append("runs", statuses.join(job.sizes_after(job.finished_dates[logged:]), "run_date"))
-    load.publish(**{job.name: len(job.finished_dates)})
+    return statuses.join(job.sizes_after(job.finished_dates[already_logged:]), "run_date")
+
+
+def _log_runs(run_log: Store, jobs: list[DailyJob]) -> None:
+    """Add the jobs' finished runs that the log lacks, even if an earlier night made them."""
+    logged = run_log.notes
+    if behind := [job for job in jobs if logged.get(job.name) != len(job.finished_dates)]:
+        steps = (partial(_log_entries, job, logged.get(job.name)) for job in behind)
+        load = run_log.begin()
+        load.append("runs", union_all(together(run_log.spark, *steps)).coalesce(1))
+        load.publish(**{job.name: len(job.finished_dates) for job in behind})
 
 
 def run_nightly(
-    inputs: Inputs, lake: str, first: date = date.min, last: date = date.max
+    inputs: Inputs,
+    lake: str,
+    first: date = date.min,
+    last: date = date.max,
+    prepare: Callable[[DailyJob], None] | None = None,
 ) -> DataFrame:
     """Run every job for its dates from ``first`` to ``last`` and return those rows of the run log.
 
-    Finished runs are skipped. A job that raises leaves its tables as they were and does not stop
-    the others; its error is raised once they are done.
+    Finished runs are skipped. ``prepare`` is called before each job, to fetch its responses if
+    nothing else lands them. A job that raises leaves its tables as they were and does not stop the
+    others; its error is raised once they are done.
     """
-    run_log, errors = Store(inputs.spark, f"{lake}/nightly"), []
+    finished, errors = [], []
     for job_type in (TermJob, CourseJob, PersonJob):
         try:
             job = job_type(inputs, lake)
-            job.run([day for day in inputs.run_dates(job.responses) if first <= day <= last])
-            _log_runs(run_log, job)
+            if prepare:
+                prepare(job)
+            job.run(first=first, last=last)
+            finished.append(job)
         except Exception as error:
             log.exception("The %s job failed", job_type.name)
             errors.append(error)
+    run_log = Store(inputs.spark, f"{lake}/nightly")
+    _log_runs(run_log, finished)
     if errors:
         raise ExceptionGroup("Some nightly jobs failed", errors)
     return run_log.read("runs").where(f"run_date BETWEEN DATE '{first}' AND DATE '{last}'")

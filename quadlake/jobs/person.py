@@ -109,15 +109,20 @@ class PersonJob(DailyJob):
     def _asked(self, bundles: DataFrame) -> DataFrame:
         return bundles
 
-    def _requests(self, asked: DataFrame) -> DataFrame:
-        return payloads.request_batches(asked, self.id_batch_size, self.term_batch_rows)
+    def requests(self, bundles: DataFrame) -> DataFrame:
+        """The batches in which the person API is asked for the staged ``bundles``."""
+        return payloads.request_batches(bundles, self.id_batch_size, self.term_batch_rows)
 
-    def take_in(self, run_dates: list[date]) -> Intake:
-        """Gate the runs, then read the lookups and replies of those that may go on."""
+    def gate(self, run_dates: list[date]) -> tuple[list[date], DataFrame]:
+        """The runs that may go on, and their classified population."""
         sources = self._sources()
         pages = stage(population.id_pages(sources, self.inputs.read(self.responses, run_dates)))
         healthy = population.healthy_dates(sources, pages, self.allows_empty_sources)
-        people = self._population(on_dates(pages, healthy))
+        return healthy, self._population(on_dates(pages, healthy))
+
+    def take_in(self, run_dates: list[date]) -> Intake:
+        """Gate the runs, then read the lookups and replies of those that may go on."""
+        healthy, people = self.gate(run_dates)
         lookups = bundle_lookups(people, self.inputs.read("lookup_responses", healthy))
         lines = self.inputs.read("person_lines", healthy)
         bundles, index = together(
@@ -158,7 +163,7 @@ class PersonJob(DailyJob):
         together(
             self.spark,
             store_replies,
-            lambda: load.append("requests", self._requests(self._asked(intake.bundles))),
+            lambda: load.append("requests", self.requests(intake.bundles)),
             lambda: load.append("quarantine", feed.lost_lines(intake.index)),
         )
         return load
@@ -190,5 +195,5 @@ class LegacyPersonJob(PersonJob):
     def _asked(self, bundles: DataFrame) -> DataFrame:
         return bundles.where("failed_lookups = 0")
 
-    def _requests(self, asked: DataFrame) -> DataFrame:
-        return payloads.legacy_request_batches(asked, self.term_batch_rows)
+    def requests(self, bundles: DataFrame) -> DataFrame:
+        return payloads.legacy_request_batches(self._asked(bundles), self.term_batch_rows)

@@ -42,7 +42,7 @@ class TermJob(DailyJob):
 
     def write(self, run_dates: list[date]) -> Load:
         rows = stage(terms.review_calendars(self.inputs.read(self.responses, run_dates)))
-        runs = terms.judge_runs(rows, self.career, self._last_run())
+        runs = terms.decide_runs(rows, self.career, self._last_run())
         run_log = small_table(self.spark, map(astuple, runs), RUN_LOG).coalesce(1)
         windows = terms.publishable_windows(rows).where(F.col("acad_career") == self.career)
         load = self.store.begin()

@@ -1,7 +1,5 @@
 """Change capture: which documents really differ from the one before them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from quadlake.actions import union_all

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when many rows share one key."""
+"""Joins that stay cheap when many rows share one key, or when one side is far larger."""
 
 from collections.abc import Sequence
 
@@ -20,6 +20,14 @@ def look_up(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key has ``arrived``.
+
+    If little has arrived, Spark broadcasts its keys, and the large table is scanned but not moved.
+    """
+    return stored.join(arrived.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]
 ) -> DataFrame:

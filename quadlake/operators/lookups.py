@@ -163,8 +163,9 @@ def faculty_entries(body: Column | str, person_id: Column | str) -> Column:
 
 
 def request_entries(responses: DataFrame) -> DataFrame:
-    """One row per term row of every student and faculty answer, as the ``entry`` a request holds."""
-    student, faculty = (F.expr(f"if(lookup_role = '{role}', answer, NULL)") for role in LOOKUP_ROLES)
+    """Every term row of every student and faculty answer, as the ``entry`` a request holds."""
+    student = F.expr("if(lookup_role = 'student', answer, NULL)")
+    faculty = F.expr("if(lookup_role = 'faculty', answer, NULL)")
     entries = F.concat(student_entries(student), faculty_entries(faculty, "person_id"))
     return (
         lookup_answers(responses, "body")
@@ -178,10 +179,11 @@ def needing_another_fetch(bundles: DataFrame, records: DataFrame) -> DataFrame:
     arrived = records.select(*RUN_PERSON).distinct().selectExpr("*", "true AS arrived")
     # A person has one row per run here, so this window is bounded by the calendar.
     later_runs = "PARTITION BY person_id ORDER BY run_date DESC ROWS UNBOUNDED PRECEDING"
+    troubles = ("failed_lookups > 0 AS lookup_failed", "arrived IS NULL AS no_document")
     troubled = "lookup_failed OR no_document"
     return (
         bundles.join(arrived, RUN_PERSON, "left")
-        .selectExpr(*RUN_PERSON, "failed_lookups > 0 AS lookup_failed", "arrived IS NULL no_document")
+        .selectExpr(*RUN_PERSON, *troubles)
         .selectExpr("*", f"min(if({troubled}, NULL, run_date)) OVER ({later_runs}) AS recovered_on")
         .where(troubled)
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from quadlake.storage.scratch import stage
 # Training features are rounded to this step, which bounds the training table whatever the input.
 FEATURE_STEP = 0.25
 SHAPE_DIMENSIONS = 4096
-SHAPES_PER_TASK = 50_000
+STEPS_PER_SPLIT = 6
 
 
 def fit_lookup_times(responses: DataFrame) -> DataFrame:
@@ -41,7 +41,9 @@ def fit_lookup_times(responses: DataFrame) -> DataFrame:
     )
 
 
-def _activity(history: DataFrame, entity: Entity, cutoff: datetime, horizon: timedelta) -> DataFrame:
+def _activity(
+    history: DataFrame, entity: Entity, cutoff: datetime, horizon: timedelta
+) -> DataFrame:
     """Per key: ``features`` from before the cut-off, and whether it ``changed`` soon after."""
     since, now, until = (f"TIMESTAMP_NTZ '{cutoff + step * horizon}'" for step in (-1, 0, 1))
     before = f"inserted_at < {now}"
@@ -63,9 +65,9 @@ def _activity(history: DataFrame, entity: Entity, cutoff: datetime, horizon: tim
 def _fit_change_score(activity: DataFrame) -> Column:
     """Fit a logistic regression and return its prediction from ``features``."""
     rounded = f"transform(features, value -> round(value / {FEATURE_STEP}) * {FEATURE_STEP})"
-    cells = activity.groupBy(F.expr(f"{rounded} AS cell"), F.expr("double(changed) AS label")).count()
+    grid = activity.groupBy(F.expr(f"{rounded} AS cell"), F.expr("double(changed) AS label"))
     # Exact counts on a small grid, in a fixed order, make the fit repeatable to the last bit.
-    cells = stage(cells.repartition(1).sortWithinPartitions("cell", "label"))
+    cells = stage(grid.count().repartition(1).sortWithinPartitions("cell", "label"))
     changed, total = cells.selectExpr("sum(label * count)", "sum(count)").first()
     if not changed or changed == total:
         return F.lit(((changed or 0) + 1) / ((total or 0) + 2))
@@ -81,7 +83,7 @@ def change_likelihood(
     """Score each key's chance of a new version within ``horizon`` of ``cutoff``.
 
     The model learns from the same question asked one horizon earlier, whose answer is known by the
-    cut-off. Later rows feed only ``changed``, the outcome to judge the scores by.
+    cut-off. Later rows feed only ``changed``, the outcome to measure the scores by.
     """
     score = _fit_change_score(_activity(history, entity, cutoff - horizon, horizon))
     scored = _activity(history, entity, cutoff, horizon).withColumn("score", score)
@@ -122,15 +124,15 @@ def _distances(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(shapes: DataFrame, shape_count: int, clusters: int) -> DataFrame:
-    # Seeding samples by position, so the layout must follow from the content alone.
-    laid_out = shapes.repartition(shape_count // SHAPES_PER_TASK + 1, "shape")
+def _k_means(shapes: DataFrame, clusters: int) -> DataFrame:
+    """Bisecting k-means, which samples no rows: the same shapes always give the same clusters."""
     hashing = HashingTF(
         numFeatures=SHAPE_DIMENSIONS, binary=True, inputCol="paths", outputCol="features"
     )
-    vectors = hashing.transform(laid_out.sortWithinPartitions("shape"))
-    k_means = KMeans(k=clusters, seed=0, weightCol="documents", predictionCol="cluster_no")
-    return stage(k_means.fit(vectors).transform(vectors).drop("features"))
+    k_means = BisectingKMeans(k=clusters, maxIter=STEPS_PER_SPLIT, seed=0, weightCol="documents")
+    vectors = hashing.transform(shapes)
+    placed = k_means.fit(vectors).transform(vectors)
+    return stage(placed.selectExpr(*shapes.columns, "prediction AS cluster_no"))
 
 
 def shape_clusters(
@@ -151,8 +153,8 @@ def shape_clusters(
         for bit, section in enumerate(sections)
     ]
     chosen = shapes.withColumn("cluster_no", sum(fills, F.lit(0)))
-    if shape_count := shapes.count():
-        learned = _k_means(shapes, shape_count, clusters)
+    if not shapes.isEmpty():
+        learned = _k_means(shapes, clusters)
         by_sections, by_learning = together(
             current.sparkSession, lambda: _total_distance(chosen), lambda: _total_distance(learned)
         )

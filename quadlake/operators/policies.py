@@ -28,7 +28,8 @@ _REJECT_REASON = f"""CASE
 
 def ancestors_of(path: str) -> str:
     """SQL for the paths that ``path`` continues: '/a/b/c' gives '', '/a' and '/a/b'."""
-    return f"transform(sequence(1, regexp_count({path}, '/')), n -> substring_index({path}, '/', n))"
+    depths = f"sequence(1, regexp_count({path}, '/'))"
+    return f"transform({depths}, depth -> substring_index({path}, '/', depth))"
 
 
 def check_registrations(log: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def effective_paths(log: DataFrame) -> DataFrame:
 
 
 def accepted_registrations(log: DataFrame, entity: Entity) -> list[Row]:
-    """One entity's accepted registrations in order, each with the ``paths`` that it puts in force."""
+    """One entity's accepted registrations in order, each with the ``paths`` it puts in force."""
     own = _narrowed(_accepted(log.where(F.col("entity") == entity.name)))
     registrations = collect_small(own, "policy registrations")
     return sorted(registrations, key=lambda row: [row[name] for name in REGISTRATION_ORDER])

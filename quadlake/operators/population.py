@@ -126,7 +126,8 @@ def churn(population: DataFrame, run_dates: Sequence[date]) -> DataFrame:
                        WHEN roles_after IS NULL THEN 'left'
                        ELSE 'role_changed' END"""
     return (
-        population.selectExpr("run_date AS listed_on", "person_id", f"concat_ws(',', {roles}) roles")
+        population.selectExpr(*RUN_PERSON, f"concat_ws(',', {roles}) AS roles")
+        .withColumnRenamed("run_date", "listed_on")
         .join(comparisons, "listed_on")
         .groupBy(*RUN_PERSON, "previous_date")
         .agg(

@@ -63,6 +63,24 @@ def student_semesters(persons: DataFrame) -> DataFrame:
     )
 
 
+def course_sections(courses: DataFrame) -> DataFrame:
+    """One typed row per section of each course, with the distinct persons on its roster."""
+    sections = f"posexplode({objects_at('root', '/sections')}) AS (place, found)"
+    return (
+        _parsed(courses, COURSE, reads_numbers=True)
+        .selectExpr(*COURSE.keys, sections)
+        .selectExpr(
+            *COURSE.keys,
+            "place + 1 AS section_no",
+            f"{as_text(field('found', 'section'))} AS section",
+            f"{as_text(field('found', 'classNumber'))} AS class_number",
+            f"{as_number(field('found', 'credits'))} AS credits",
+            f"{as_number(field('found', 'enrollmentCap'))} AS enrollment_cap",
+            f"size(array_distinct({strings_at('found', ROSTER_IDS)})) AS members",
+        )
+    )
+
+
 def missing_references(persons: DataFrame) -> DataFrame:
     """The persons whom ``persons`` name but who are not among them, with the ``mentions``."""
     references = ", ".join(
@@ -184,9 +202,9 @@ def roster_movements(course_history: DataFrame) -> DataFrame:
                              id -> struct(id AS person_id, '{movement}' AS movement))"""
 
     before = "coalesce(members_before, array())"
-    movements = f"concat({events('added', 'members', before)}, {events('dropped', before, 'members')})"
+    added, dropped = events("added", "members", before), events("dropped", before, "members")
     compared = timeline.annotate(rosters, members_before=previous("members"))
-    return compared.selectExpr(*version, f"inline({movements})")
+    return compared.selectExpr(*version, f"inline(concat({added}, {dropped}))")
 
 
 def members_as_of(course_history: DataFrame, person_history: DataFrame) -> DataFrame:

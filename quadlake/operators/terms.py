@@ -125,7 +125,7 @@ def with_active_window(terms: DataFrame) -> DataFrame:
 
 
 def review_calendars(responses: DataFrame) -> DataFrame:
-    """Every run's terms with ``is_active``, and whether the run and the career's window are valid."""
+    """Every run's terms with ``is_active``, and whether their run and their window are valid."""
     active_terms = f"collect_set(if(is_active, strm, NULL)) {_IN_CAREER}"
     return (
         with_active_window(with_violations(_calendars(responses)))
@@ -166,7 +166,7 @@ class TermRun:
         return self.status in ("published", "no_anchor")
 
 
-def judge_runs(reviewed: DataFrame, career: str, before: TermRun) -> list[TermRun]:
+def decide_runs(reviewed: DataFrame, career: str, before: TermRun) -> list[TermRun]:
     """Decide each run in date order: 'failed', 'rejected', 'no_anchor' or 'published'."""
     status = """CASE WHEN bool_or(failed) THEN 'failed'
                      WHEN NOT bool_and(run_is_valid) THEN 'rejected'

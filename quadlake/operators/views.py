@@ -20,6 +20,7 @@ from quadlake.functions.json_values import (
     project,
     render,
 )
+from quadlake.operators.history import with_previous_document
 from quadlake.operators.policies import FULL_SERVICE, Policies, policies_after
 
 
@@ -116,14 +117,17 @@ def compare_views(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def view_changes(steps: DataFrame, entity: Entity, policies: Policies) -> DataFrame:
-    """One row per service for which a document's view differs from that of ``previous_document``.
+def change_feed(history: DataFrame, entity: Entity, policies: Policies) -> DataFrame:
+    """One row per version and service whose view differs from that of the version before.
 
-    ``action`` is 'inserted', 'updated' or 'deleted', and the document column becomes the new view.
+    ``action`` is 'inserted', 'updated' or 'deleted', and the document column holds the new view.
     """
     event = f"struct<service: string, action: string, {entity.document}: string>"
-    compared = ("previous_document", entity.document)
     events = column_function(_Audience(entity, policies).changed_views, f"array<{event}>")
-    carried = [name for name in steps.columns if name not in compared]
-    rewritten = steps.where(f"NOT previous_document <=> {entity.document}")
-    return rewritten.select(*carried, F.inline(events(*compared)))
+    version = ("version_id", *entity.keys, "inserted_at")
+    return (
+        with_previous_document(history, entity)
+        .where(f"NOT previous_document <=> {entity.document}")
+        .select(*version, F.inline(events("previous_document", entity.document)))
+        .select("service", *version, "action", entity.document)
+    )

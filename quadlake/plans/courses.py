@@ -10,9 +10,10 @@ from quadlake.actions import together, union_all
 from quadlake.entities import COURSE
 from quadlake.functions import documents
 from quadlake.jobs.layers import replace_views
-from quadlake.operators import courses, terms
+from quadlake.operators import courses, relations, terms, views
 from quadlake.operators.changes import latest_fingerprints, latest_versions
 from quadlake.operators.courses import COURSE_POSITION
+from quadlake.operators.history import version_differences
 from quadlake.operators.policies import policies_in_force
 from quadlake.sources.database import DatabaseTable, sqlite_database
 from quadlake.sources.tables import Inputs
@@ -34,7 +35,7 @@ def flatten_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_or_quarantine(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    """Store courses as ``accepted`` or in a ``quarantine``, and return each one's key and verdict."""
+    """Store courses as ``accepted`` or in a ``quarantine``, and return their keys and verdicts."""
     received = stage(courses.cast_keys(_flattened(spark, data_dir)))
     load = Store(spark, lake).begin()
     written = together(
@@ -71,6 +72,24 @@ def course_service_views(spark: SparkSession, data_dir: str, lake: str | None =
     return store.read("curated")
 
 
+def shred_course_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested sections of current courses as a flat, typed table of seats and members."""
+    current = latest_versions(Inputs(spark, data_dir).history(COURSE), COURSE)
+    return relations.course_sections(current)
+
+
+def course_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that each course version added or removed, path by path."""
+    return version_differences(Inputs(spark, data_dir).history(COURSE), COURSE)
+
+
+def course_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each service, only those course versions that changed what it may see."""
+    inputs = Inputs(spark, data_dir)
+    policies = policies_in_force(inputs.read("service_policies"), COURSE)
+    return views.change_feed(inputs.history(COURSE), COURSE, policies)
+
+
 def course_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the course job: what each run fetches, stores, skips and rejects."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,7 @@
 """The daily loads, end to end."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,7 +81,7 @@ def person_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     last_healthy = population.healthy_dates(sources, pages)[-1:]
     if last_healthy:
         stopped = PersonJob(inputs, lake)
-        stopped.run(day for day in stopped.waiting_dates() if day < last_healthy[0])
+        stopped.run(last=last_healthy[0] - timedelta(days=1))
         with scratch_scope():
             stopped.append_history(*stopped.begin(last_healthy))
     restarted = PersonJob(inputs, lake)

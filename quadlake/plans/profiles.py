@@ -25,7 +25,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types in the redacted person feed that stored history has never held."""
     inputs = Inputs(spark, data_dir)
     profile = profiling.profile_schema(inputs.history(PERSON), PERSON)
-    unknown = stage(profiling.find_drift(line_keys(inputs.read("person_lines")), profile).distinct())
+    keys = line_keys(inputs.read("person_lines"))
+    # Copies and failed batches are weeded out of the few rows that drift, not of the whole feed.
+    unknown = stage(profiling.find_drift(keys, profile).distinct())
     return profiling.summarize_drift(feed.fail_batches(unknown).where("kind = 'record'"), PERSON)
 
 

@@ -7,7 +7,7 @@ from quadlake.actions import together
 from quadlake.entities import PERSON
 from quadlake.jobs import layers
 from quadlake.jobs.ingest import register_policies
-from quadlake.operators import feed, history, ordering, policies, views
+from quadlake.operators import feed, ordering, policies, views
 from quadlake.operators.changes import IS_CHANGE, latest_fingerprints
 from quadlake.operators.feed import FEED_ORDER
 from quadlake.plans.history import latest_per_key
@@ -119,7 +119,4 @@ def policy_backfill(spark: SparkSession, data_dir: str, lake: str | None = None)
 def service_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each service, only those person versions that changed what it may see."""
     inputs = Inputs(spark, data_dir)
-    steps = history.with_previous_document(inputs.history(PERSON), PERSON)
-    return views.view_changes(steps, PERSON, _person_policies(inputs)).select(
-        "service", "version_id", "person_id", "inserted_at", "action", "person_data"
-    )
+    return views.change_feed(inputs.history(PERSON), PERSON, _person_policies(inputs))

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadlake.actions import union_all
+from quadlake.jobs.fetching import ENDPOINTS
+from quadlake.jobs.person import LegacyPersonJob
 from quadlake.operators import batching, lookups, payloads
 from quadlake.operators.payloads import ID_BATCH_SIZE, TERM_BATCH_ROWS
 from quadlake.operators.population import RUN_PERSON
 from quadlake.plans.population import classify_population
+from quadlake.sources.responses import count_tries
 from quadlake.sources.tables import Inputs
 from quadlake.storage.scratch import stage
 
@@ -102,3 +106,23 @@ def build_term_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person API request for each batch of the term route, with its term entries."""
     columns = ("route", "weight", "student_answer", "faculty_answer")
     return payloads.term_payloads(_route(spark, data_dir, "terms", *columns))
+
+
+def build_legacy_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older job's requests: student rows and placeholders, closed on reaching 1,000 rows."""
+    job = LegacyPersonJob(Inputs(spark, data_dir))
+    healthy, people = job.gate(job.inputs.run_dates(job.responses))
+    bundles = lookups.bundle_lookups(people, job.inputs.read("lookup_responses", healthy))
+    return job.requests(stage(bundles)).drop("route")
+
+
+def request_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upstream service and run: how many requests needed a retry or failed, and why."""
+    inputs = Inputs(spark, data_dir)
+
+    def report(service: str) -> DataFrame:
+        table = f"{service}_responses"
+        counts = count_tries(inputs.read(table), ENDPOINTS[table].identity)
+        return counts.select(F.lit(service).alias("service"), "*")
+
+    return union_all(map(report, ("term", "course", "id", "lookup")))

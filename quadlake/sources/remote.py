@@ -8,6 +8,7 @@ lost, so requests must be safe to send again; turn speculation off to keep the l
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import batched
 from typing import Any
 
@@ -22,6 +23,11 @@ from quadlake.functions.json_values import CONTAINERS, try_parse
 
 Send = Callable[[dict[str, Any], int], tuple[int | None, str | None]]
 
+RESULT = (
+    "outcome string, attempts int, http_status int, error string,"
+    " received_at timestamp_ntz, elapsed_ms int"
+)
+
 # Replies can be large, so a task hands them on in small groups.
 REPLIES_PER_BATCH = 64
 
@@ -70,22 +76,28 @@ class Endpoint:
     accept: Callable[[str], Any] = json_body
     kept: str = "body string"
 
+    def _try(self, send: Send, request: dict[str, Any], attempt: int) -> tuple:
+        """(http_status, error, what is kept) of one try."""
+        try:
+            status, body = send(request, attempt)
+        except Exception as failure:
+            # The message may quote the reply, which has not been redacted.
+            return None, type(failure).__name__, None
+        if status is None or not 200 <= status <= 299:
+            return status, "timeout" if status is None else "bad_status", None
+        kept = None if body is None else self.accept(body)
+        return status, "bad_body" if kept is None else None, kept
+
     def call(self, send: Send, request: dict[str, Any]) -> tuple:
-        """(outcome, attempts, http_status, error, what is kept) for one request."""
+        """The `RESULT` of one request, which describes its last try, and what is kept."""
         for attempt in self.retry:
-            try:
-                status, body = send(request, attempt)
-            except Exception as failure:
-                # The message may quote the reply, which has not been redacted.
-                status, error = None, type(failure).__name__
-                continue
-            if status is None or not 200 <= status <= 299:
-                error = "timeout" if status is None else "bad_status"
-            elif body is None or (kept := self.accept(body)) is None:
-                error = "bad_body"
-            else:
-                return "ok", attempt, status, None, kept
-        return "failed", attempt, status, error, None
+            start = time.monotonic()
+            status, error, kept = self._try(send, request, attempt)
+            if error is None:
+                break
+        elapsed_ms = round(1000 * (time.monotonic() - start))
+        now = datetime.now(UTC).replace(tzinfo=None)
+        return "failed" if error else "ok", attempt, status, error, now, elapsed_ms, kept
 
 
 def _in_lanes(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -102,8 +114,8 @@ def _in_lanes(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
 def fetch(requests: DataFrame, endpoint: Endpoint, send: Send) -> DataFrame:
     """One result or error per request. Evaluating it sends the requests, so write it once."""
     identity = list(endpoint.identity)
-    reply = f"outcome string, attempts int, http_status int, error string, {endpoint.kept}"
-    schema = StructType([*requests.select(*identity).schema, *StructType.fromDDL(reply)])
+    reply = StructType.fromDDL(f"{RESULT}, {endpoint.kept}")
+    schema = StructType([*requests.select(*identity).schema, *reply])
     arrow_type = to_arrow_type(schema)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ A response is *usable* if its status is 2xx and its body is a JSON object or arr
 *answer* is its first usable response; a request that has responses but no answer has *failed*.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,30 @@ def from_answer(value: str, among: str = "true") -> Column:
     """
     order = f"if(usable AND ({among}), struct(attempt, response_id), NULL)"
     return F.expr(f"min_by({value}, {order})")
+
+
+def count_tries(responses: DataFrame, request: Sequence[str]) -> DataFrame:
+    """Per run: the requests, those that recovered or failed, and their tries by what went wrong."""
+    fault = """CASE WHEN usable THEN NULL
+                    WHEN http_status IS NULL THEN 'timeouts'
+                    WHEN http_status BETWEEN 200 AND 299 THEN 'bad_bodies'
+                    ELSE 'bad_statuses' END"""
+    faults = ("timeouts", "bad_statuses", "bad_bodies")
+    requests = (
+        with_content(responses)
+        .selectExpr(*request, "response_id", "attempt", f"{fault} AS fault")
+        .distinct()
+        .groupBy(*request)
+        .agg(
+            F.expr("bool_or(fault IS NULL) AS answered"),
+            F.expr("min_by(fault IS NOT NULL, struct(attempt, response_id)) AS stumbled"),
+            F.expr("count(*) AS tries"),
+            *(F.expr(f"count_if(fault = '{name}') AS {name}") for name in faults),
+        )
+    )
+    return requests.groupBy("run_date").agg(
+        F.expr("count(*) AS requests"),
+        F.expr("count_if(answered AND stumbled) AS recovered"),
+        F.expr("count_if(NOT answered) AS failed"),
+        *(F.sum(name).alias(name) for name in ("tries", *faults)),
+    )

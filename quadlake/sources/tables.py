@@ -52,9 +52,12 @@ class Inputs:
         self.spark = configure(spark)
         self.folder = folder
 
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
     def read(self, name: str, run_dates: Iterable[date] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return rows if run_dates is None else on_dates(rows, run_dates)
+        """A whole table, or the rows of the given runs."""
+        return self._table(name) if run_dates is None else on_dates(self._table(name), run_dates)
 
     def history(self, entity: Entity) -> DataFrame:
         return self.read(f"{entity.name}_history")

@@ -7,25 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from quadlake.actions import together
 from quadlake.jobs.fetching import TERM_LOOKUPS
 from quadlake.operators.batching import BATCH_WEIGHT, batch_members, pack_until
+from quadlake.operators.joins import matching
 from quadlake.operators.lookups import LOOKUP_ROLES, ROW_COUNT, route_of
 from quadlake.operators.payloads import ID_BATCH_SIZE, TERM_BATCH_ROWS
 from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.responses import with_content
 from quadlake.storage.scratch import scratch_scope, stage
 from quadlake.storage.store import Load, Store
-from quadlake.streaming.sink import start_loading
+from quadlake.streaming.sink import start_loading, with_run_start
 
 
-def _endings(responses: DataFrame) -> DataFrame:
+def _endings(responses: DataFrame, forget_after: str | None) -> DataFrame:
     """Per ID and role: the first response that is usable or was the last try.
 
     This is a streaming aggregate, so its state is one small row per ID however many responses come.
     """
     ending = f"struct(received_at, response_id, {ROW_COUNT} AS rows)"
     return (
-        with_content(responses)
+        with_content(with_run_start(responses, forget_after))
         .where(f"usable OR attempt >= {TERM_LOOKUPS.retry.attempts}")
-        .groupBy(*RUN_PERSON)
+        .groupBy(*RUN_PERSON, "run_start")
         .agg(
             *(
                 F.expr(f"min(if(lookup_role = '{role}', {ending}, NULL)) AS {role}")
@@ -38,12 +39,12 @@ def _endings(responses: DataFrame) -> DataFrame:
 def _release(updated: DataFrame, population: DataFrame, load: Load) -> DataFrame:
     """Append to ``bundles`` the IDs that these endings complete, and return them."""
     store = load.store
+    endings = stage(updated, store.spark)
     ended = " AND ".join(f"({role} IS NOT NULL OR NOT is_{role})" for role in LOOKUP_ROLES)
     times = ", ".join(f"if(is_{role}, {role}.received_at, NULL)" for role in LOOKUP_ROLES)
     rows = {f"{role}_rows": f"if(is_{role}, {role}.rows, 0)" for role in LOOKUP_ROLES}
     complete = (
-        stage(updated, store.spark)
-        .join(population.where("expected_lookups > 0"), RUN_PERSON)
+        endings.join(population.where("expected_lookups > 0"), RUN_PERSON)
         .where(ended)
         .selectExpr(
             *RUN_PERSON,
@@ -53,12 +54,17 @@ def _release(updated: DataFrame, population: DataFrame, load: Load) -> DataFrame
         )
     )
     if "bundles" in store:
-        complete = complete.join(store.read("bundles"), RUN_PERSON, "left_anti")
+        released = matching(store.read("bundles"), endings, RUN_PERSON)
+        complete = complete.join(released, RUN_PERSON, "left_anti")
     return load.append("bundles", complete)
 
 
 def release_bundles(
-    responses: DataFrame, population: DataFrame, store: Store, every: str | None = None
+    responses: DataFrame,
+    population: DataFrame,
+    store: Store,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each ID of ``population`` to ``bundles`` once, when its last lookup ends.
 
@@ -68,7 +74,8 @@ def release_bundles(
     def write_piece(updated: DataFrame, load: Load) -> None:
         _release(updated, population, load)
 
-    return start_loading(_endings(responses), store, write_piece, every, output_mode="update")
+    endings = _endings(responses, forget_after)
+    return start_loading(endings, store, write_piece, every, output_mode="update")
 
 
 class RequestBatcher:
@@ -98,7 +105,11 @@ class RequestBatcher:
         return batch_members(batches).select(*waiting.columns, "batch_key", "slot", "is_full")
 
     def start(
-        self, responses: DataFrame, population: DataFrame, every: str | None = None
+        self,
+        responses: DataFrame,
+        population: DataFrame,
+        every: str | None = None,
+        forget_after: str | None = None,
     ) -> StreamingQuery:
         """Batch the IDs that `release_bundles` would release."""
 
@@ -115,7 +126,7 @@ class RequestBatcher:
                 lambda: load.replace("open", packed.where("NOT is_full").select(*waiting.columns)),
             )
 
-        endings = _endings(responses)
+        endings = _endings(responses, forget_after)
         return start_loading(endings, self.store, write_piece, every, output_mode="update")
 
     def flush(self) -> None:

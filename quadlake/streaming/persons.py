@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadlake.actions import collect_small, small_table, union_all
+from quadlake.actions import small_table, union_all
 from quadlake.entities import PERSON
 from quadlake.jobs.layers import Layers, arrived_versions
 from quadlake.operators import feed
 from quadlake.operators.changes import IS_CHANGE, mark_changes
+from quadlake.operators.joins import matching
 from quadlake.operators.ordering import Timeline, latest_per_key, running_total
 from quadlake.sources.ndjson import classify_lines, line_fingerprints
-from quadlake.sources.tables import on_dates
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Load, Store
-from quadlake.streaming.sink import start_loading
+from quadlake.streaming.sink import start_loading, with_run_start
 
 PROGRESS_WINDOW = "15 seconds"
 
@@ -27,8 +27,10 @@ def _log_new_lines(piece: DataFrame, load: Load) -> DataFrame:
     """Append to ``lines`` the index of those that no earlier piece held, and return it."""
     index = line_fingerprints(piece).distinct()
     if "lines" in load.store:
-        runs = collect_small(piece.select("run_date").distinct(), "run dates")
-        seen = on_dates(load.store.read("lines"), (run.run_date for run in runs))
+        # A copy has its original's date and time, so older files of the log are skipped.
+        day, time = piece.selectExpr("min(run_date)", "string(min(received_at))").first()
+        seen = load.store.read("lines").where(F.col("run_date") >= day)
+        seen = seen.where(F.col("received_at") >= F.lit(time).cast("timestamp_ntz"))
         index = index.join(seen, "line_id", "left_anti")
     return load.append("lines", index, partition_by=["run_date"])
 
@@ -43,7 +45,8 @@ def load_layers(lines: DataFrame, layers: Layers, every: str | None = None) -> S
 
     def write_piece(piece: DataFrame, load: Load) -> None:
         index = _log_new_lines(piece, load)
-        compared = feed.compare_records(index, index, layers.fingerprints())
+        known = matching(layers.fingerprints(), index, PERSON.keys)
+        compared = feed.compare_records(index, index, known)
         versions = arrived_versions(feed.changed_documents(piece, compared), PERSON, ["line_id"])
         layers.refresh(load, layers.append_history(load, versions))
 
@@ -56,7 +59,7 @@ def emit_changes(lines: DataFrame, store: Store, every: str | None = None) -> St
 
     def write_piece(piece: DataFrame, load: Load) -> None:
         index = _log_new_lines(piece, load)
-        known = store.read("known") if "known" in store else nobody
+        known = matching(store.read("known"), index, PERSON.keys) if "known" in store else nobody
         timeline = Timeline(index, PERSON.keys, feed.FEED_ORDER)
         changes = mark_changes(index.where("kind = 'record'"), known, timeline).where(IS_CHANGE)
         steps = union_all(
@@ -73,16 +76,18 @@ def emit_changes(lines: DataFrame, store: Store, every: str | None = None) -> St
     return start_loading(lines, store, write_piece, every)
 
 
-def track_progress(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_progress(
+    lines: DataFrame, store: Store, every: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
     """Keep ``progress`` up to date: lines, records and malformed lines per run and time window.
 
-    Pieces may come in any order. There is no watermark, because a late line must still count and a
-    late copy must not; the state is one key per line, so start a new store when a feed is complete.
+    Pieces may come in any order: a late line still counts and a late copy does not. The state is
+    one key per line; see `with_run_start` for how ``forget_after`` bounds it.
     """
     counts = (
-        classify_lines(lines)
-        .dropDuplicates(["line_id"])
-        .groupBy("run_date", F.window("received_at", PROGRESS_WINDOW))
+        with_run_start(classify_lines(lines), forget_after)
+        .dropDuplicates(["line_id", "run_start"])
+        .groupBy("run_date", "run_start", F.window("received_at", PROGRESS_WINDOW))
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count_if(kind = 'record') AS records"),

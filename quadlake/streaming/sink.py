@@ -9,6 +9,16 @@ from quadlake.storage.scratch import scratch_scope
 from quadlake.storage.store import Load, Store
 
 
+def with_run_start(stream: DataFrame, forget_after: str | None) -> DataFrame:
+    """Add ``run_start`` for a stream's state to be keyed by.
+
+    By default state is kept for good and nothing is ever too late. With ``forget_after``, such as
+    "7 days", a run that far behind the newest is closed: its state goes and it takes no more rows.
+    """
+    timed = stream.selectExpr("*", "timestamp(run_date) AS run_start")
+    return timed.withWatermark("run_start", forget_after) if forget_after else timed
+
+
 def start_loading(
     stream: DataFrame,
     store: Store,
