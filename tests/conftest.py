@@ -36,6 +36,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), **OddInputs(seed=1).tables())

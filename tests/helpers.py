@@ -53,3 +53,13 @@ def write_inputs(folder, **tables):
 def plan_of(rows):
     """The physical plan as text, final if the DataFrame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def files_below(folder):
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file())
+
+
+def texts_below(folder):
+    """Every column of every Parquet file below a folder, printed."""
+    tables = (pq.ParquetFile(path).read() for path in Path(folder).rglob("*.parquet"))
+    return "\n".join(str(column.to_pylist()) for table in tables for column in table.columns)

@@ -199,7 +199,7 @@ class Catalog(Tables):
         stored = Counter(row.run_date for row in self.store_courses(courses)[1])
         for day in self.dates("course_responses"):
             active = self.active_terms(day)
-            pages = [page for key, page in self.pages().items() if key[0] == day and key[1] in active]
+            pages = [one for key, one in self.pages().items() if key[0] == day and key[1] in active]
             failed, received = pages.count(None), [row for row in courses if row.run_date == day]
             rejected = sum(bool(row.reason) for row in received)
             counts = (len(received), stored[day], len(received) - stored[day] - rejected, rejected)

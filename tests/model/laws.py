@@ -13,7 +13,7 @@ import pytest
 
 from tests.model.base import content_of, grouped, ordered
 from tests.model.people import OBJECTS, entry_of
-from tests.model.values import dump, envelope_rows, identity, leaves
+from tests.model.values import dump, envelope_rows, identity, leaves, without
 
 
 def batch_weights(rows, batch_column="batch_no"):
@@ -64,12 +64,36 @@ def build_term_payloads(model, rows):
             payload = {"objects": OBJECTS}
             payload["options"] = {"response_format": "ndjson", "batch_size": size}
             for role, name in (("student", "uid_car_term"), ("faculty", "emplid_term")):
-                terms = [(t, one) for one in row.person_ids for t in model.term_rows(day, one, role)]
-                if terms:
-                    payload[role] = {name: [entry_of(term, one, role) for term, one in terms]}
+                entries = [
+                    entry_of(term, one, role)
+                    for one in row.person_ids
+                    for term in model.term_rows(day, one, role)
+                ]
+                if entries:
+                    payload[role] = {name: entries}
             assert row.payload == dump(payload)
 
 
+def build_legacy_payloads(model, rows):
+    def entries(day, person_id):
+        answer = model.lookups().get((day, person_id, "student"))
+        terms = envelope_rows(answer.content) if answer else []
+        fields = [without(one, "attr:rownumber") if isinstance(one, dict) else {} for one in terms]
+        renamed = [{"UID" if k == "CAMPUS_ID" else k: v for k, v in one.items()} for one in fields]
+        return renamed or [{"UID": person_id}]
+
+    asked = sorted((row.run_date, one) for row in rows for one in row.person_ids)
+    assert asked == sorted(model.legacy_population())
+    for (day,), run in grouped(ordered(rows, "batch_no"), "run_date").items():
+        assert [row.batch_no for row in run] == list(range(1, len(run) + 1))
+        assert_filled([[len(entries(day, one)) for one in row.person_ids] for row in run], 1000)
+        for row in run:
+            listed = [entry for one in row.person_ids for entry in entries(day, one)]
+            options = {"response_format": "ndjson", "batch_size": Decimal(len(listed) + 1)}
+            student = {"uid_car_term": listed}
+            assert row.payload == dump({"objects": OBJECTS, "options": options, "student": student})
+
+
 def stream_request_batches(model, rows):
     expected = [(*r[:2], r[4], r[2] + r[3] or 1) for r in model.stream_lookup_bundles()]
     assert sorted(row[:4] for row in rows) == sorted(expected)

@@ -130,12 +130,13 @@ class Loads(People, Catalog):
         ]
 
     def legacy_population(self):
-        used = {n for n, source in self.sources().items() if source.source_kind in ("records", "hr")}
+        used = {n for n, one in self.sources().items() if one.source_kind in ("records", "hr")}
         skipped = {row[0] for row in self.source_health_gate() if row[1] in used and row[3]}
         return {
             key
             for key, names in self.listed_by().items()
-            if names & used and key[0] not in skipped and self.lookups().get((*key, "student"), True)
+            if names & used and key[0] not in skipped
+            if self.lookups().get((*key, "student"), "never asked")
         }
 
     def person_load_legacy(self):
@@ -164,7 +165,7 @@ class Loads(People, Catalog):
         return runs
 
     def nightly_load(self):
-        runs = [(day, "term", status, n, n, len(terms)) for day, status, n, terms in self.term_load()]
+        runs = [(day, "term", status, n, n, len(w)) for day, status, n, w in self.term_load()]
         for entity, log, (history, _) in (
             ("course", self.course_run_summary(), self.store_courses(self.active_courses())),
             ("person", self.person_run_summary(), self.loaded()),
@@ -192,6 +193,6 @@ class Loads(People, Catalog):
 
         lines = [extended(row, start=start(row.received_at)) for row in self.lines()]
         return [
-            (*key, len(rows), *(sum(r.kind == kind for r in rows) for kind in ("record", "malformed")))
+            (*key, len(rows), *(sum(r.kind == k for r in rows) for k in ("record", "malformed")))
             for key, rows in grouped(lines, "run_date", "start").items()
         ]

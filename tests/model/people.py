@@ -122,7 +122,7 @@ class People(Tables):
             for person_id in {key[1] for key in self.roles()}:
                 before, after = spelled(earlier, person_id), spelled(later, person_id)
                 if before != after:
-                    movement = "role_changed" if before and after else "left" if before else "joined"
+                    movement = ("role_changed" if after else "left") if before else "joined"
                     rows.append((later, person_id, earlier, movement, before, after))
         return rows
 
@@ -131,7 +131,8 @@ class People(Tables):
         for (person_id,), versions in self.versions("person").items():
             listed = [day for day in self.healthy() if (day, person_id) in self.roles()]
             if listed[-1:] != self.healthy()[-1:]:
-                rows.append((person_id, max(listed, default=None), versions[-1].time, len(versions)))
+                last_listed = max(listed, default=None)
+                rows.append((person_id, last_listed, versions[-1].time, len(versions)))
         return rows
 
     def lookups(self):
@@ -247,3 +248,32 @@ class People(Tables):
 
     def fetch_requests(self):
         return self.replay("id_responses", PAGE, 3)
+
+    def fetch_term_lookups(self):
+        results = {row[:3]: row for row in self.replay("lookup_responses", LOOKUP, 5)}
+        expected = (row[:3] for row in self.lookup_per_key())
+        return [results.get(key, (*key, "failed", 5, None, None)) for key in expected]
+
+    def request_reliability(self):
+        services = {
+            "term": (),
+            "course": ("strm", "page_id"),
+            "id": ("source_name", "page_id"),
+            "lookup": ("person_id", "lookup_role"),
+        }
+        rows = []
+        for service, request in services.items():
+            responses = ordered(self.table(f"{service}_responses"), "attempt", "response_id")
+            for (day,), tries in grouped(responses, "run_date").items():
+                went_well = [
+                    [content_of(row) is not None for row in group]
+                    for group in grouped(tries, *request).values()
+                ]
+                recovered = sum(any(group) and not group[0] for group in went_well)
+                failed = sum(not any(group) for group in went_well)
+                statuses = [row.http_status for row in tries if content_of(row) is None]
+                timeouts = statuses.count(None)
+                bad_bodies = sum(status in range(200, 300) for status in statuses)
+                faults = (timeouts, len(statuses) - timeouts - bad_bodies, bad_bodies)
+                rows.append((service, day, len(went_well), recovered, failed, len(tries), *faults))
+        return rows

@@ -208,6 +208,29 @@ class Stored(Loads):
                         events.append((service, *version, action, text(after)))
         return events
 
+    def course_version_diff(self):
+        return self.version_diff("course")
+
+    def course_change_feed(self):
+        return self.service_change_feed("course")
+
+    def shred_course_sections(self):
+        def columns(section):
+            numbers = [get(section, name) for name in ("credits", "enrollmentCap")]
+            return (
+                *(text(get(section, name)) for name in ("section", "classNumber")),
+                *(float(number) if isinstance(number, Decimal) else None for number in numbers),
+                len(set(ids_at(section, "/v2/roster/id"))),
+            )
+
+        return [
+            (*row.key, number, *columns(section))
+            for row in self.current("course")
+            for number, section in enumerate(
+                (found for found in at(row.document, "/sections") if isinstance(found, dict)), 1
+            )
+        ]
+
     def roster_changes(self):
         return [
             (row.version_id, person, *row.key, row.time, "added" if person in new else "dropped")
@@ -221,7 +244,7 @@ class Stored(Loads):
         for course in self.all_versions("course"):
             for person_id in roster(course):
                 versions = reversed(self.versions("person").get((person_id,), []))
-                earlier = ((row.version_id, row.time) for row in versions if row.time <= course.time)
+                earlier = ((r.version_id, r.time) for r in versions if r.time <= course.time)
                 found.append((course.version_id, person_id, *next(earlier, (None, None))))
         return found
 
@@ -267,13 +290,13 @@ class Stored(Loads):
         return found
 
     def shapes(self):
-        return {r.person_id: {path for path, _ in leaves(r.document)} for r in self.current("person")}
+        return {row.person_id: set(dict(leaves(row.document))) for row in self.current("person")}
 
     def path_exposure(self):
         grants = [row[1:3] for row in self.effective_policy_paths() if row[0] == "person"]
         holders = Counter(path for paths in self.shapes().values() for path in paths)
         return [
-            (path, count, sorted({name for name, own in grants if f"{path}/".startswith(f"{own}/")}))
+            (path, count, sorted({name for name, at in grants if f"{path}/".startswith(f"{at}/")}))
             for path, count in holders.items()
         ]
 
@@ -286,7 +309,8 @@ class Stored(Loads):
                 for path in {path_of(keys) for keys in keyed if keys[-1].encode().lower() in names}:
                     seen[path].append(row)
             for path, hits in seen.items():
-                found.append((rows[0].person_id, path, len(hits), hits[0].time, hits[-1] is rows[-1]))
+                in_current = hits[-1] is rows[-1]
+                found.append((rows[0].person_id, path, len(hits), hits[0].time, in_current))
         return found
 
     def dangling_references(self):
@@ -300,7 +324,7 @@ class Stored(Loads):
         return [(*key, count) for key, count in mentions.items()]
 
     def sections(self):
-        objects = (section for r in self.current("course") for section in at(r.document, "/sections"))
+        objects = (one for row in self.current("course") for one in at(row.document, "/sections"))
         numbered = ((text(get(section, "classNumber")), section) for section in objects)
         return [(number, section) for number, section in numbered if number is not None]
 

@@ -131,7 +131,9 @@ class OddInputs:
                 "advisor": [{"id": self.somebody()}],
                 "studentSemester": self.some(self.semester, 2),
             },
-            "employeeInfo": {"positions": [{"positionInfo": {"supervisor": {"id": self.somebody()}}}]},
+            "employeeInfo": {
+                "positions": [{"positionInfo": {"supervisor": {"id": self.somebody()}}}]
+            },
             "affiliateInfo": {"sponsorID": self.somebody()},
             "extra": self.anything(3),
             "card": Decimal(self.pick("70000000000000000001", "70000000000000000002.5")),
@@ -163,8 +165,9 @@ class OddInputs:
 
     def responses(self, body, failing=0.0, **request):
         """The tries of one request, of which only the last may be usable."""
+        bad_bodies = (*NOT_JSON, *NOT_CONTAINERS)
         tries = self.some(
-            lambda: self.pick((200, self.pick(*NOT_JSON, *NOT_CONTAINERS)), (503, "[]"), (None, "{}")),
+            lambda: self.pick((200, self.pick(*bad_bodies)), (503, "[]"), (None, "{}")),
             self.pick(0, 0, 2, 5),
         )
         if self.chance(failing):
@@ -298,7 +301,8 @@ class OddInputs:
             text = self.spell(self.bend(record, 0.004), reorder=self.chance(0.5))
             text = self.pick(*NOT_JSON, "\f", "[]", "\r\n") if self.chance(0.04) else text
             row = {"line_id": self.next_id(), "run_date": run_date, "line_text": text}
-            return row | {"batch_id": self.random.randrange(9), "received_at": self.arrival(run_date)}
+            batch_id = self.random.randrange(9)
+            return row | {"batch_id": batch_id, "received_at": self.arrival(run_date)}
 
         def patch():
             change = {"extra": self.pick({"a": self.anything()}, self.anything(3))}

@@ -11,8 +11,8 @@ QUERIES = catalog()
 
 
 @pytest.fixture(scope="module")
-def settings(spark, strained, sample_dir, odd_dir):
-    return {"sample": (spark, sample_dir), "odd": (strained, odd_dir)}
+def settings(spark, strained, sample_dir, odd_dir, empty_dir):
+    return {"sample": (spark, sample_dir), "odd": (strained, odd_dir), "empty": (spark, empty_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def results(request, settings):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("setting", ["sample", "odd"])
+@pytest.mark.parametrize("setting", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_the_model(request, results, settings, name, setting):
     _, folder = settings[setting]
