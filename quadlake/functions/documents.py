@@ -25,7 +25,7 @@ def identity_tree(dotted_names: Iterable[str]) -> dict:
 
 def _may_have_key(text: str, keys: Iterable[str]) -> bool:
     """A key is spelled out in the text or hidden by an escape; other texts need no parsing."""
-    return "\\" in text or any(key in text for key in keys)
+    return "\\" in text or any(f'"{key}"' in text for key in keys)
 
 
 def sorted_json(document: Column | str) -> Column:
@@ -159,16 +159,27 @@ def leaf_values(document: Column | str) -> Column:
     return column_function(list_leaves, "array<struct<path: string, leaf_value: string>>")(document)
 
 
+class VersionReader:
+    """Parses pairs of documents, and only once where a pair starts with the last pair's end."""
+
+    def __init__(self):
+        self._text = self._document = None
+
+    def __call__(self, old_text: str, new_text: str) -> tuple[dict, dict]:
+        old = self._document if old_text == self._text else parse(old_text)
+        self._text, self._document = new_text, parse(new_text)
+        return old, self._document
+
+
 def leaf_changes(before: Column | str, after: Column | str) -> Column:
     """Each (path, leaf_value) that two documents hold unequally often, with the difference."""
+    read_pair = VersionReader()
 
     def compare_leaves(old_text, new_text):
-        old, new = json_values.differing_parts(parse(old_text), parse(new_text))
-        deltas = Counter()
-        for sign, side in ((-1, old), (1, new)):
-            for path, value in leaves(side):
-                deltas[path, render(value)] += sign
-        return sorted((*leaf, delta) for leaf, delta in deltas.items() if delta)
+        old, new = json_values.differing_parts(*read_pair(old_text, new_text))
+        deltas = Counter([(path, render(value)) for path, value in leaves(new)])
+        deltas.subtract([(path, render(value)) for path, value in leaves(old)])
+        return [(path, value, delta) for (path, value), delta in deltas.items() if delta]
 
     entry = "struct<path: string, leaf_value: string, delta: bigint>"
     return column_function(compare_leaves, f"array<{entry}>")(before, after)

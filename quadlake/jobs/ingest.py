@@ -63,14 +63,19 @@ def record_changes(
 ) -> DataFrame:
     """Store the changed person documents of ``run_dates`` in ``changes``, and return that table.
 
-    ``lines`` is the feed since the fingerprints in ``known`` held. Replaying a date replaces that
+    Only those dates of ``lines`` are read. They are compared with the changes stored for other
+    dates and, before those, with the fingerprints in ``known``. Replaying a date replaces that
     date's rows and no others.
     """
+    lines = on_dates(lines, run_dates)
     index = feed.index_lines(lines)
-    compared = feed.compare_records(feed.fail_batches(index), index, known)
-    changes = feed.changed_documents(lines, on_dates(compared, run_dates)).select(
-        "line_id", "run_date", "received_at", "person_id", "change_kind", "person_data"
-    )
+    records = feed.fail_batches(index)
+    if "changes" in store:
+        stored = store.read("changes").where(~F.col("run_date").isin(list(run_dates)))
+        others = stored.withColumn("kind", F.lit("record")).select(*index.columns)
+        records, index = records.unionByName(others), index.unionByName(others)
+    compared = on_dates(feed.compare_records(records, index, known), run_dates)
+    changes = feed.changed_documents(lines, compared)
     replayed = small_table(store.spark, zip(run_dates), "run_date date")
     load = store.begin()
     load.upsert("changes", changes, ["run_date"], replayed, partition_by=["run_date"])

@@ -17,7 +17,7 @@ from quadlake.actions import collect_small, small_table, together
 from quadlake.entities import Entity
 from quadlake.functions import documents
 from quadlake.functions.arrow import unpack
-from quadlake.operators.joins import look_up
+from quadlake.operators.joins import matching
 from quadlake.operators.ordering import Timeline, latest_per_key, position
 from quadlake.operators.policies import Policies, policies_in_force
 from quadlake.operators.views import compare_views, service_views, view_count
@@ -159,11 +159,12 @@ class Layers:
         later = history.where(F.col("run_date") > first)
         if later.isEmpty():
             return []
-        touched = look_up(history, later.select(*keys).distinct(), keys, "left_semi")
-        steps = touched.withColumn("step", F.greatest("run_date", F.lit(first)))
+        steps = history.withColumn("step", F.greatest("run_date", F.lit(first)))
+        # After this a key has at most one row per run, however many versions it has.
+        states = latest_per_key(steps, [*keys, "step"], ARRIVAL_ORDER, count_as="versions")
         earlier = f"lag(views) OVER (PARTITION BY {', '.join(keys)} ORDER BY step)"
         growth = (
-            latest_per_key(steps, [*keys, "step"], ARRIVAL_ORDER, count_as="versions")
+            matching(states, later, keys)
             .withColumn("views", view_count(self.entity, self.policies))
             .selectExpr("step", "versions", "views", f"{earlier} AS views_before")
             .groupBy("step")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from quadlake.entities import Entity
 from quadlake.functions.arrow import column_function
-from quadlake.functions.documents import allow_tree, identity_tree
+from quadlake.functions.documents import VersionReader, allow_tree, identity_tree
 from quadlake.functions.json_values import (
-    canonical,
     differing_parts,
     is_meaningful,
+    is_same,
     parse,
     project,
     render,
@@ -32,6 +32,7 @@ class _Audience:
         self.services = [*policies, FULL_SERVICE]
         self.identity = identity_tree(entity.identity)
         self.full_view_needs = set(entity.full_view_needs)
+        self.read_pair = VersionReader()
 
     def cut(self, document: dict, service: str) -> dict:
         return document if service == FULL_SERVICE else project(document, self.allowed[service])
@@ -52,12 +53,11 @@ class _Audience:
 
     def changed_views(self, old_text: str | None, new_text: str) -> list[tuple]:
         """(service, action, new view) for each service that can tell the two documents apart."""
-        old, new = parse(old_text or "{}"), parse(new_text)
+        old, new = self.read_pair(old_text or "{}", new_text)
         removed, added = differing_parts(old, new)
         events = []
         for service in self.services:
-            lost, gained = self.cut(removed, service), self.cut(added, service)
-            if lost.keys() == gained.keys() and (not lost or canonical(lost) == canonical(gained)):
+            if is_same(self.cut(removed, service), self.cut(added, service)):
                 continue
             before, after = self.view(old, service), self.view(new, service)
             if after:

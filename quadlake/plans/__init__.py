@@ -16,7 +16,7 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     modules = (
         importlib.import_module(f"{__name__}.{module.name}")
         for module in pkgutil.iter_modules(__path__)
-        if not module.ispkg
+        if not module.name.endswith("_sql")
     )
     return {
         name: query

@@ -54,7 +54,10 @@ def detect_changes(
     """Store and return the redacted documents that differ from their person's last version."""
     inputs = Inputs(spark, data_dir)
     replayed = inputs.run_dates("person_lines", run_dates)
-    return record_changes(Store(spark, lake), inputs.read("person_lines"), _known(inputs), replayed)
+    lines = inputs.read("person_lines")
+    return record_changes(Store(spark, lake), lines, _known(inputs), replayed).select(
+        "line_id", "run_date", "received_at", "person_id", "change_kind", "person_data"
+    )
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
