@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 
 from quadlake.entities import COURSE, PERSON
 from quadlake.jobs.course import CourseJob
+from quadlake.jobs.lake import LakeInputs
 from quadlake.jobs.layers import Layers, backfill_views, read_service
 from quadlake.jobs.live import LiveInputs, run_live
-from quadlake.jobs.nightly import run_nightly
+from quadlake.jobs.nightly import JOBS, run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
 from quadlake.jobs.term import TermJob
 from quadlake.operators import payloads, terms
 from quadlake.plans import catalog
 from quadlake.session import build_session
 from quadlake.sources.tables import Inputs, read_stream
+from quadlake.storage.files import Folder
 from quadlake.storage.store import Store
 from quadlake.streaming import courses, persons
 
@@ -33,10 +35,12 @@ ARGUMENTS = {
     "lake": {"help": "folder that holds the lake"},
     "inbox": {"help": "folder in which Parquet files keep arriving"},
     "entity": {"choices": list(ENTITIES)},
+    "job": {"choices": list(JOBS)},
     "store": {"help": "folder of one job's tables, such as LAKE/person"},
     "service": {"help": "a registered service, 'full' or 'active_terms'"},
     "services": {"help": "module:name of a mapping from response table to send function"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "see the list command"},
+    "--lake": {"help": "read this lake's histories, and its responses if it fetches them itself"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first run date"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "last run date"},
@@ -107,6 +111,12 @@ def _legacy_person(args):
     return LegacyPersonJob(_inputs(args), args.lake).run(first=args.first, last=args.last)
 
 
+@_command("reopen", "job", "inputs", "lake")
+def _reopen(args):
+    """Let a job's newest runs be made again if they were aborted, failed or rejected."""
+    print(*JOBS[args.job](_inputs(args), args.lake).reopen(), sep="\n")
+
+
 @_command("stream", "entity", "inputs", "lake", "inbox", "--every")
 def _stream(args):
     """Keep an entity's layers up to date as files arrive."""
@@ -141,10 +151,15 @@ def _compact(args):
     print(*store.unused_folders(), sep="\n")
 
 
-@_command("query", "name", "inputs", "--output")
+@_command("query", "name", "inputs", "--lake", "--output")
 def _query(args):
     """Run a ready-made query."""
-    return catalog()[args.name](build_session(), args.inputs)
+    spark, inputs = build_session(), _inputs(args)
+    if args.lake:
+        if Folder(spark, args.lake).has("landing"):
+            inputs = LiveInputs(spark, args.inputs, args.lake, services={})
+        inputs = LakeInputs(inputs, args.lake)
+    return catalog()[args.name](spark, inputs)
 
 
 @_command("list")

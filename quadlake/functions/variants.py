@@ -64,8 +64,9 @@ def is_object(value: str) -> str:
     return f"(try_variant_get({value}, '$', 'struct<_: variant>') IS NOT NULL)"
 
 
-def is_string(value: str) -> str:
-    return f"(schema_of_variant({value}) = 'STRING')"
+def as_string(value: str) -> str:
+    """A JSON string's content, else null: no other JSON value can be cast to binary."""
+    return f"cast(try_cast({value} AS binary) AS string)"
 
 
 def as_text(value: str) -> str:
@@ -123,8 +124,7 @@ def leaves_at(value: str, path: str) -> str:
 
 def non_empty_strings(values: str) -> str:
     """The content of those ``values`` that are JSON strings and not empty."""
-    content = f"if({is_string('found')}, {as_text('found')}, NULL)"
-    return f"filter(transform({values}, found -> {content}), content -> content != '')"
+    return f"filter(transform({values}, found -> {as_string('found')}), content -> content != '')"
 
 
 def strings_at(value: str, path: str) -> str:

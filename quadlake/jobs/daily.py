@@ -6,13 +6,17 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Inputs, on_dates
 from quadlake.storage.scratch import scratch_folder, scratch_scope
 from quadlake.storage.store import Load, Store
 
 log = logging.getLogger(__name__)
 
+# The statuses of runs that left every layer as it was.
+WITHOUT_EFFECT = ("aborted", "failed", "rejected")
+
 
 class DailyJob(ABC):
     """Loads run dates into ``<lake>/<name>``, each exactly once and in order.
@@ -56,9 +60,24 @@ class DailyJob(ABC):
             log.info("Loading %s runs: %s", self.name, ", ".join(map(str, waiting)))
             with scratch_scope():
                 load = self.write(waiting)
-            load.publish(run_dates=[day.isoformat() for day in self.finished_dates + waiting])
+            self._publish(load, self.finished_dates + waiting)
         return self.store.read("runs")
 
+    def reopen(self) -> list[date]:
+        """Let the newest runs be made again if they had no effect, and return their dates."""
+        finished, runs = self.finished_dates, self.store.read("runs")
+        effective = runs.where(~F.col("status").isin(*WITHOUT_EFFECT))
+        settled = effective.agg(F.max("run_date")).first()[0] or date.min
+        if reopened := [day for day in finished if day > settled]:
+            load = self.store.begin()
+            load.replace("runs", on_dates(runs, finished[: -len(reopened)]))
+            self._publish(load, finished[: -len(reopened)])
+        return reopened
+
+    @staticmethod
+    def _publish(load: Load, finished: list[date]) -> None:
+        load.publish(run_dates=[day.isoformat() for day in finished])
+
     @abstractmethod
     def write(self, run_dates: list[date]) -> Load:
         """Write the tables of these runs, and their rows of ``runs``, without publishing them."""

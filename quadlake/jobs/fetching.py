@@ -51,13 +51,16 @@ ENDPOINTS = {
 }
 
 
-def land(store: Store, requests: DataFrame, endpoint: Endpoint, send: Send) -> DataFrame:
+def land(
+    store: Store, requests: DataFrame, endpoint: Endpoint, send: Send, afresh: bool = False
+) -> DataFrame:
     """Send the requests that have no good result in ``store`` yet, and return all landed results.
 
-    A request that keeps failing is landed as an error and never stops the others.
+    A request that keeps failing is landed as an error and never stops the others. With ``afresh``,
+    requests that were answered before are sent again too.
     """
     identity = list(endpoint.identity)
-    if "results" in store:
+    if "results" in store and not afresh:
         answered = store.read("results").where("outcome = 'ok'")
         requests = requests.join(answered, identity, "left_anti")
     load = store.begin()

@@ -75,23 +75,27 @@ class LiveInputs(Inputs):
         """The rows that a service is sent. Override this for one that has more than one page."""
         return requests.selectExpr("*", "1L AS page_id")
 
-    def _ask(self, name: str, requests: DataFrame) -> None:
+    def _ask(self, name: str, requests: DataFrame, afresh: bool = False) -> None:
         complete = self.complete_requests(name, requests)
-        land(self._landing(name), complete, self.endpoints[name], self.services[name])
+        land(self._landing(name), complete, self.endpoints[name], self.services[name], afresh)
 
     def _ask_for_persons(self, job: PersonJob, run_dates: list[date]) -> None:
         # Batches follow from the lookups, which therefore stand once documents have been fetched.
         run_dates = sorted(set(run_dates) - set(self.run_dates("person_lines", run_dates)))
         days = ", ".join(f"DATE '{day}'" for day in run_dates)
         each_day = f"explode(cast(array({days}) AS array<date>)) AS run_date"
-        self._ask("id_responses", self.read("id_sources").selectExpr("*", each_day))
+        self._ask("id_responses", self.read("id_sources").selectExpr("*", each_day), afresh=True)
         healthy, people = job.gate(run_dates)
         self._ask("lookup_responses", lookups.expected_lookups(people))
         bundles = lookups.bundle_lookups(people, self.read("lookup_responses", healthy))
         self._ask("person_lines", job.requests(stage(bundles)))
 
     def fetch_for(self, run_dates: Sequence[date], job: DailyJob) -> None:
-        """Land what ``job`` needs for its unfinished runs; nothing answered is asked again."""
+        """Land what ``job`` needs for its unfinished runs.
+
+        After a restart only the calendar and the ID lists, whose answers can keep a run from taking
+        effect, are asked again in full.
+        """
         waiting = sorted(set(run_dates) - set(job.finished_dates))
         if not waiting:
             return
@@ -101,7 +105,8 @@ class LiveInputs(Inputs):
             elif isinstance(job, CourseJob):
                 self._ask(job.responses, job.active_terms(waiting))
             else:
-                self._ask(job.responses, small_table(self.spark, zip(waiting), "run_date date"))
+                days = small_table(self.spark, zip(waiting), "run_date date")
+                self._ask(job.responses, days, afresh=True)
 
 
 def run_live(inputs: LiveInputs, run_dates: Sequence[date]) -> DataFrame:

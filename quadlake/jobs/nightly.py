@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.actions import together, union_all
+from quadlake.actions import collect_small, together, union_all
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.person import PersonJob
@@ -18,20 +18,25 @@ from quadlake.storage.store import Store
 
 log = logging.getLogger(__name__)
 
+JOBS = {job.name: job for job in (TermJob, CourseJob, PersonJob)}
 
-def _log_entries(job: DailyJob, already_logged: int | None) -> DataFrame:
-    statuses = job.store.read("runs").select("run_date", F.lit(job.name).alias("job"), "status")
-    return statuses.join(job.sizes_after(job.finished_dates[already_logged:]), "run_date")
+
+def _missing_entries(run_log: Store, job: DailyJob) -> DataFrame:
+    runs = job.store.read("runs").select("run_date", F.lit(job.name).alias("job"), "status")
+    dates = job.finished_dates
+    if "runs" in run_log:
+        missing = runs.join(run_log.read("runs"), runs.columns, "left_anti")
+        dates = [run.run_date for run in collect_small(missing, "runs")]
+    return runs.join(job.sizes_after(dates), "run_date")
 
 
 def _log_runs(run_log: Store, jobs: list[DailyJob]) -> None:
     """Add the jobs' finished runs that the log lacks, even if an earlier night made them."""
-    logged = run_log.notes
-    if behind := [job for job in jobs if logged.get(job.name) != len(job.finished_dates)]:
-        steps = (partial(_log_entries, job, logged.get(job.name)) for job in behind)
+    if behind := [job for job in jobs if run_log.notes.get(job.name) != job.store.number]:
+        entries = together(run_log.spark, *(partial(_missing_entries, run_log, j) for j in behind))
         load = run_log.begin()
-        load.append("runs", union_all(together(run_log.spark, *steps)).coalesce(1))
-        load.publish(**{job.name: len(job.finished_dates) for job in behind})
+        load.upsert("runs", union_all(entries).coalesce(1), ["run_date", "job"])
+        load.publish(**{job.name: job.store.number for job in behind})
 
 
 def run_nightly(
@@ -48,7 +53,7 @@ def run_nightly(
     others; its error is raised once they are done.
     """
     finished, errors = [], []
-    for job_type in (TermJob, CourseJob, PersonJob):
+    for job_type in JOBS.values():
         try:
             job = job_type(inputs, lake)
             if prepare:

@@ -58,6 +58,15 @@ def running_total(column: str) -> Measure:
     )
 
 
+def running_maximum(column: str) -> Measure:
+    """The greatest ``column`` up to and including the row."""
+    return Measure(
+        f"max({column})",
+        f"max({{summary}}) OVER ({{window}} {_EARLIER})",
+        f"greatest(max({column}) OVER ({{window}} {_SO_FAR}), {{carry}})",
+    )
+
+
 def position() -> Measure:
     """The row's number within its key, from 1."""
     return running_total("1L")

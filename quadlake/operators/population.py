@@ -24,13 +24,14 @@ _ROLE = f"""CASE
      AND regexp_extract(params, r'{AFFILIATION_PATTERN}') = 'faculty' THEN 'faculty'
     ELSE 'other' END"""
 
-_RECORDS = envelope_rows("struct<CAMPUS_ID: variant>")
+# IDs are read as binary, to which only a JSON string can be cast.
+_RECORDS = envelope_rows("struct<CAMPUS_ID: binary>")
 
 _EMPLOYEES = f"""filter(
-    {elements("content", "ET_EMP_LIST", of="struct<PERSON_ID: variant, EMP_STATUS: string>")},
+    {elements("content", "ET_EMP_LIST", of="struct<PERSON_ID: binary, EMP_STATUS: string>")},
     employee -> employee.EMP_STATUS = '{ACTIVE_STATUS}')"""
 
-_RESOURCE = "struct<attributes: struct<PersonId: variant>>"
+_RESOURCE = "struct<attributes: struct<PersonId: binary>>"
 _DIRECTORY_ENTRIES = f"""flatten(transform(
     coalesce({elements("content")}, array(content)),
     part -> coalesce({elements("part", "entity", "resources", of=_RESOURCE)}, array())))"""

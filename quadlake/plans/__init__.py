@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the input folder and returns a DataFrame.
 
+In place of the folder they accept `Inputs`, such as a lake's own histories or fetched responses.
 Those that write tables take a ``lake`` folder as well, and use a scratch folder without one.
 """
 

@@ -16,27 +16,27 @@ from quadlake.operators.courses import COURSE_POSITION
 from quadlake.operators.history import version_differences
 from quadlake.operators.policies import policies_in_force
 from quadlake.sources.database import DatabaseTable, sqlite_database
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.scratch import scratch_folder, stage
 from quadlake.storage.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def _flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return courses.flatten_pages(Inputs(spark, data_dir).read("course_responses"))
+def _flattened(spark: SparkSession, source: Source) -> DataFrame:
+    return courses.flatten_pages(open_inputs(spark, source).read("course_responses"))
 
 
-def flatten_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_courses(spark: SparkSession, source: Source) -> DataFrame:
     """One row per course of every answered page, with its key as text and its group's term."""
-    return _flattened(spark, data_dir).selectExpr(
+    return _flattened(spark, source).selectExpr(
         *COURSE_POSITION, "run_date", "strm", "received_at", *courses.given_key(), "course_data"
     )
 
 
-def cast_or_quarantine(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def cast_or_quarantine(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Store courses as ``accepted`` or in a ``quarantine``, and return their keys and verdicts."""
-    received = stage(courses.cast_keys(_flattened(spark, data_dir)))
+    received = stage(courses.cast_keys(_flattened(spark, source)))
     load = Store(spark, lake).begin()
     written = together(
         spark,
@@ -47,24 +47,24 @@ def cast_or_quarantine(spark: SparkSession, data_dir: str, lake: str | None = No
     return union_all(written).select(*COURSE_POSITION, *COURSE.keys, "reject_reason")
 
 
-def course_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_detect_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The incoming courses, of all terms, that differ from the last version of their key."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     received = stage(courses.receive_pages(inputs.read("course_responses")))
     changes = courses.changed_courses(received, latest_fingerprints(inputs.history(COURSE), COURSE))
     return changes.select(*COURSE_POSITION, "run_date", *COURSE.keys, "change_kind", "course_data")
 
 
-def filter_meaningful_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_meaningful_nested(spark: SparkSession, source: Source) -> DataFrame:
     """The stored course versions that say something beyond their identity fields."""
-    history = Inputs(spark, data_dir).history(COURSE)
+    history = open_inputs(spark, source).history(COURSE)
     meaningful = history.where(documents.is_meaningful("course_data", COURSE.identity))
     return meaningful.drop("inserted_at")
 
 
-def course_service_views(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def course_service_views(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Rebuild the curated course table: each service's view of every current course."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, lake)
+    inputs, store = open_inputs(spark, source), Store(spark, lake)
     current = latest_versions(inputs.history(COURSE), COURSE)
     load = store.begin()
     replace_views(load, COURSE, current, policies_in_force(inputs.read("service_policies"), COURSE))
@@ -72,27 +72,27 @@ def course_service_views(spark: SparkSession, data_dir: str, lake: str | None =
     return store.read("curated")
 
 
-def shred_course_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def shred_course_sections(spark: SparkSession, source: Source) -> DataFrame:
     """The nested sections of current courses as a flat, typed table of seats and members."""
-    current = latest_versions(Inputs(spark, data_dir).history(COURSE), COURSE)
+    current = latest_versions(open_inputs(spark, source).history(COURSE), COURSE)
     return relations.course_sections(current)
 
 
-def course_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_version_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The values that each course version added or removed, path by path."""
-    return version_differences(Inputs(spark, data_dir).history(COURSE), COURSE)
+    return version_differences(open_inputs(spark, source).history(COURSE), COURSE)
 
 
-def course_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """For each service, only those course versions that changed what it may see."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     policies = policies_in_force(inputs.read("service_policies"), COURSE)
     return views.change_feed(inputs.history(COURSE), COURSE, policies)
 
 
-def course_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the course job: what each run fetches, stores, skips and rejects."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     run_dates = inputs.run_dates("course_responses")
     windows = terms.publishable_windows(terms.review_calendars(inputs.read("term_responses")))
     undergraduate = windows.where(F.col("acad_career") == terms.UNDERGRADUATE)
@@ -106,7 +106,7 @@ def course_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_courses_to_database(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     connect: Callable | None = None,
     table: str = "course_versions",
     placeholder: str = "?",
@@ -115,7 +115,7 @@ def export_courses_to_database(
 
     ``connect`` opens a DB-API connection. Without it, a SQLite file in the scratch folder is used.
     """
-    history = Inputs(spark, data_dir).history(COURSE)
+    history = open_inputs(spark, source).history(COURSE)
     connect = connect or sqlite_database(f"{scratch_folder(spark)}/courses.sqlite")
     target = DatabaseTable(connect, table, history.schema, "version_id", placeholder)
     target.create()

@@ -8,7 +8,7 @@ from quadlake.entities import PERSON
 from quadlake.functions import documents
 from quadlake.operators import patches, profiling, relations
 from quadlake.plans.history import latest_per_key
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 
 # What a campus directory shows of a person.
 DIRECTORY_PATHS = (
@@ -23,34 +23,34 @@ DIRECTORY_PATHS = (
 )
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).history(PERSON).drop("inserted_at")
+def _versions(spark: SparkSession, source: Source) -> DataFrame:
+    return open_inputs(spark, source).history(PERSON).drop("inserted_at")
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Give every version an identity that ignores order and spelling, and its first equal."""
-    return profiling.equal_documents(_versions(spark, data_dir), PERSON)
+    return profiling.equal_documents(_versions(spark, source), PERSON)
 
 
 def project_paths(
-    spark: SparkSession, data_dir: str, paths: Sequence[str] = DIRECTORY_PATHS
+    spark: SparkSession, source: Source, paths: Sequence[str] = DIRECTORY_PATHS
 ) -> DataFrame:
     """Every version cut down to an allowlist of paths, whatever its shape."""
     view = documents.project("person_data", paths)
-    return _versions(spark, data_dir).withColumn("person_data", view)
+    return _versions(spark, source).withColumn("person_data", view)
 
 
-def filter_meaningful(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_meaningful(spark: SparkSession, source: Source) -> DataFrame:
     """The versions that say something beyond the person's ID."""
-    return _versions(spark, data_dir).where(documents.is_meaningful("person_data", PERSON.identity))
+    return _versions(spark, source).where(documents.is_meaningful("person_data", PERSON.identity))
 
 
-def merge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The current documents with all submitted patches merged in, in order."""
-    submitted = Inputs(spark, data_dir).read("person_patches")
-    return patches.apply_patches(latest_per_key(spark, data_dir), submitted, PERSON)
+    submitted = open_inputs(spark, source).read("person_patches")
+    return patches.apply_patches(latest_per_key(spark, source), submitted, PERSON)
 
 
-def shred_student_semesters(spark: SparkSession, data_dir: str) -> DataFrame:
+def shred_student_semesters(spark: SparkSession, source: Source) -> DataFrame:
     """The nested semesters of current documents as a flat, typed table."""
-    return relations.student_semesters(latest_per_key(spark, data_dir))
+    return relations.student_semesters(latest_per_key(spark, source))

@@ -8,13 +8,15 @@ from quadlake.actions import union_all
 from quadlake.entities import COURSE, PERSON
 from quadlake.operators import models, population, sketches
 from quadlake.plans.history import latest_per_key
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.store import Store
 
 
-def approx_source_overlap(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def approx_source_overlap(
+    spark: SparkSession, source: Source, lake: str | None = None
+) -> DataFrame:
     """Store a sketch per run and source, and estimate from them how the sources overlap."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, lake)
+    inputs, store = open_inputs(spark, source), Store(spark, lake)
     pages = population.id_pages(inputs.read("id_sources"), inputs.read("id_responses"))
     summaries = sketches.sketch_sources(population.listings(pages))
     load = store.begin()
@@ -23,14 +25,14 @@ def approx_source_overlap(spark: SparkSession, data_dir: str, lake: str | None =
     return sketches.source_overlap(store.read("sketches"))
 
 
-def approx_path_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_path_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated distinct values of every person field, to tell identifiers from codes."""
-    return sketches.path_cardinality(Inputs(spark, data_dir).history(PERSON), PERSON)
+    return sketches.path_cardinality(open_inputs(spark, source).history(PERSON), PERSON)
 
 
-def approx_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_document_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The size distribution of stored documents per entity and month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     return union_all(
         sketches.document_sizes(inputs.history(entity), entity) for entity in (PERSON, COURSE)
     )
@@ -38,21 +40,21 @@ def approx_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_likelihood_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     cutoff: datetime = datetime(2025, 11, 1),
     horizon: timedelta = timedelta(days=60),
 ) -> DataFrame:
     """Which persons are likely to change soon, so that slow fetches can take them first."""
-    history = Inputs(spark, data_dir).history(PERSON)
+    history = open_inputs(spark, source).history(PERSON)
     return models.change_likelihood(history, PERSON, cutoff, horizon)
 
 
-def lookup_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_time_model(spark: SparkSession, source: Source) -> DataFrame:
     """How lookup time grows with the term rows returned, to estimate the length of a run."""
-    return models.fit_lookup_times(Inputs(spark, data_dir).read("lookup_responses"))
+    return models.fit_lookup_times(open_inputs(spark, source).read("lookup_responses"))
 
 
-def document_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+def document_shape_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> DataFrame:
     """Current persons clustered by the fields they fill: the usual shapes and the odd documents."""
     sections = ("/studentInfo", "/employeeInfo")
-    return models.shape_clusters(latest_per_key(spark, data_dir), PERSON, sections, clusters)
+    return models.shape_clusters(latest_per_key(spark, source), PERSON, sections, clusters)

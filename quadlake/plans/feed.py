@@ -11,7 +11,7 @@ from quadlake.jobs.person import PersonJob
 from quadlake.operators import feed
 from quadlake.operators.changes import IS_CHANGE, latest_fingerprints
 from quadlake.sources.ndjson import classify_lines
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Inputs, Source, open_inputs
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
@@ -20,25 +20,27 @@ def _known(inputs: Inputs) -> DataFrame:
     return latest_fingerprints(inputs.history(PERSON), PERSON)
 
 
-def read_ndjson_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ndjson_records(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's person documents, not yet redacted; a malformed line fails its whole batch."""
-    lines = Inputs(spark, data_dir).read("person_lines")
+    lines = open_inputs(spark, source).read("person_lines")
     return feed.read_records(lines, redacted=()).select(
         "line_id", *feed.BATCH, "received_at", "person_id", "person_data"
     )
 
 
-def redact_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def redact_paths(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's person documents without their sensitive fields, and how many were removed."""
-    records = feed.read_records(Inputs(spark, data_dir).read("person_lines"))
+    records = feed.read_records(open_inputs(spark, source).read("person_lines"))
     return records.select(
         "line_id", "run_date", "received_at", "person_id", "person_data", "removed"
     )
 
 
-def quarantine_feed_lines(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def quarantine_feed_lines(
+    spark: SparkSession, source: Source, lake: str | None = None
+) -> DataFrame:
     """Store and return the lines that were lost: malformed, keyless or in a failed batch."""
-    index = stage(classify_lines(Inputs(spark, data_dir).read("person_lines")))
+    index = stage(classify_lines(open_inputs(spark, source).read("person_lines")))
     load = Store(spark, lake).begin()
     lost = load.replace("quarantine", feed.lost_lines(feed.fail_batches(index)).distinct())
     load.publish()
@@ -47,12 +49,12 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str, lake: str | None =
 
 def detect_changes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     lake: str | None = None,
     run_dates: Iterable[date] | None = None,
 ) -> DataFrame:
     """Store and return the redacted documents that differ from their person's last version."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     replayed = inputs.run_dates("person_lines", run_dates)
     lines = inputs.read("person_lines")
     return record_changes(Store(spark, lake), lines, _known(inputs), replayed).select(
@@ -60,16 +62,16 @@ def detect_changes(
     )
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per reply batch: how many records are stored, unchanged or rejected, and for whom."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     index = feed.index_lines(inputs.read("person_lines"))
     screened = feed.fail_batches(index)
     return feed.audit_batches(screened, feed.compare_records(screened, index, _known(inputs)))
 
 
-def person_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the person job: each run's population, errors, record counts and status."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     intake = PersonJob(inputs).take_in(inputs.run_dates("id_responses"))
     return intake.summarize(intake.compare_with(_known(inputs)).where(IS_CHANGE))

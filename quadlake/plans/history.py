@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quadlake.entities import PERSON
 from quadlake.operators import history
 from quadlake.operators.changes import latest_versions
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.store import Store
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).history(PERSON)
+def _history(spark: SparkSession, source: Source) -> DataFrame:
+    return open_inputs(spark, source).history(PERSON)
 
 
 def _rewrite(versions: DataFrame, lake: str | None) -> DataFrame:
@@ -20,42 +20,42 @@ def _rewrite(versions: DataFrame, lake: str | None) -> DataFrame:
     return written
 
 
-def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_per_key(spark: SparkSession, source: Source) -> DataFrame:
     """The current person table, rebuilt from history."""
-    return latest_versions(_history(spark, data_dir), PERSON)
+    return latest_versions(_history(spark, source), PERSON)
 
 
-def history_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_validity_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Every version with the interval in which it was current."""
-    return history.validity_intervals(_history(spark, data_dir), PERSON)
+    return history.validity_intervals(_history(spark, source), PERSON)
 
 
-def snapshots_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshots_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """The current table as it stood at the start of each calendar quarter."""
-    return history.quarterly_snapshots(_history(spark, data_dir), PERSON)
+    return history.quarterly_snapshots(_history(spark, source), PERSON)
 
 
-def compact_history(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def compact_history(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Write and return a new history without the versions that changed nothing."""
-    return _rewrite(history.compact(_history(spark, data_dir), PERSON), lake)
+    return _rewrite(history.compact(_history(spark, source), PERSON), lake)
 
 
-def redact_history(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def redact_history(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Write a new history without sensitive fields, and return the versions that had any."""
-    scrubbed = _rewrite(history.scrub(_history(spark, data_dir), PERSON), lake)
+    scrubbed = _rewrite(history.scrub(_history(spark, source), PERSON), lake)
     return history.scrubbed_versions(scrubbed, PERSON)
 
 
-def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The values that each version added or removed, path by path."""
-    return history.version_differences(_history(spark, data_dir), PERSON)
+    return history.version_differences(_history(spark, source), PERSON)
 
 
-def change_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """The paths whose changes cause new versions, ranked month by month."""
-    return history.hotspots(_history(spark, data_dir), PERSON)
+    return history.hotspots(_history(spark, source), PERSON)
 
 
-def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverted_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The versions that restore an earlier document, a sign of a source that flaps."""
-    return history.reversions(_history(spark, data_dir), PERSON)
+    return history.reversions(_history(spark, source), PERSON)

@@ -12,24 +12,24 @@ from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
 from quadlake.jobs.term import TermJob
 from quadlake.operators import payloads, population
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.scratch import scratch_folder, scratch_scope
 
 RunDates = Iterable[date] | None
 
 
 def term_load(
-    spark: SparkSession, data_dir: str, lake: str | None = None, run_dates: RunDates = None
+    spark: SparkSession, source: Source, lake: str | None = None, run_dates: RunDates = None
 ) -> DataFrame:
     """Run the term job and return, per run, its status, snapshot size and active terms."""
-    return TermJob(Inputs(spark, data_dir), lake).run(run_dates)
+    return TermJob(open_inputs(spark, source), lake).run(run_dates)
 
 
 def course_load(
-    spark: SparkSession, data_dir: str, lake: str | None = None, run_dates: RunDates = None
+    spark: SparkSession, source: Source, lake: str | None = None, run_dates: RunDates = None
 ) -> DataFrame:
     """Publish the terms, run the course job and return the curated course table."""
-    job = CourseJob(Inputs(spark, data_dir), lake)
+    job = CourseJob(open_inputs(spark, source), lake)
     together(spark, TermJob(job.inputs, job.lake).run, lambda: job.layers)
     job.run(run_dates)
     return job.store.read("curated")
@@ -37,45 +37,45 @@ def course_load(
 
 def person_load(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     lake: str | None = None,
     run_dates: RunDates = None,
     id_batch_size: int = payloads.ID_BATCH_SIZE,
     term_batch_rows: int = payloads.TERM_BATCH_ROWS,
 ) -> DataFrame:
     """Run the person job and return the curated person table: what each service sees."""
-    job = PersonJob(Inputs(spark, data_dir), lake, id_batch_size, term_batch_rows)
+    job = PersonJob(open_inputs(spark, source), lake, id_batch_size, term_batch_rows)
     job.run(run_dates)
     return job.store.read("curated")
 
 
 def person_load_legacy(
-    spark: SparkSession, data_dir: str, lake: str | None = None, run_dates: RunDates = None
+    spark: SparkSession, source: Source, lake: str | None = None, run_dates: RunDates = None
 ) -> DataFrame:
     """Run the person job by its older rules and return the current table with version counts."""
-    job = LegacyPersonJob(Inputs(spark, data_dir), lake)
+    job = LegacyPersonJob(open_inputs(spark, source), lake)
     job.run(run_dates)
     return job.layers.current_with_versions()
 
 
 def nightly_load(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     lake: str | None = None,
     first: date = date.min,
     last: date = date.max,
 ) -> DataFrame:
     """Run the term, course and person jobs and return each run's status and table sizes."""
-    return run_nightly(Inputs(spark, data_dir), lake or scratch_folder(spark), first, last)
+    return run_nightly(open_inputs(spark, source), lake or scratch_folder(spark), first, last)
 
 
-def person_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_load_resume(spark: SparkSession, source: Source) -> DataFrame:
     """A recovery drill that returns the stored history, which must equal an unbroken load's.
 
     The last healthy run is abandoned after its history is written and before anything is
     published. A new job then starts from what is stored, and that date is asked for once more.
     """
-    inputs, lake = Inputs(spark, data_dir), scratch_folder(spark)
+    inputs, lake = open_inputs(spark, source), scratch_folder(spark)
     sources = inputs.read("id_sources")
     pages = population.id_pages(sources, inputs.read("id_responses"))
     last_healthy = population.healthy_dates(sources, pages)[-1:]

@@ -10,7 +10,7 @@ from quadlake.entities import PERSON
 from quadlake.operators import feed, lookups, population
 from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.ndjson import classify_lines
-from quadlake.sources.tables import Inputs, on_dates
+from quadlake.sources.tables import Inputs, Source, on_dates, open_inputs
 from quadlake.storage.scratch import stage
 
 
@@ -24,44 +24,44 @@ def _healthy_pages(inputs: Inputs) -> tuple[DataFrame, list[date]]:
     return on_dates(pages, healthy), healthy
 
 
-def read_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_source_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The IDs that each records, HR and directory source lists per run, and how often."""
-    listings = population.listings(_pages(Inputs(spark, data_dir)))
+    listings = population.listings(_pages(open_inputs(spark, source)))
     return listings.groupBy("run_date", "source_name", "person_id").agg(F.expr("count(*) mentions"))
 
 
-def source_health_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_health_gate(spark: SparkSession, source: Source) -> DataFrame:
     """Which sources failed or came back empty, and which runs therefore abort."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     return population.source_health(inputs.read("id_sources"), inputs.read("id_responses"))
 
 
-def classify_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_population(spark: SparkSession, source: Source) -> DataFrame:
     """Every ID of every run with its roles and the number of lookups that it needs."""
-    return population.classify(_pages(Inputs(spark, data_dir)))
+    return population.classify(_pages(open_inputs(spark, source)))
 
 
-def population_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_union(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct IDs of each run, with the sources that list them."""
-    listings = population.listings(_pages(Inputs(spark, data_dir)))
+    listings = population.listings(_pages(open_inputs(spark, source)))
     return listings.groupBy(*RUN_PERSON).agg(F.expr("sort_array(collect_set(source_name)) sources"))
 
 
-def population_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_intersect(spark: SparkSession, source: Source) -> DataFrame:
     """The IDs that are both student and faculty in a run, and so need two lookups."""
-    return classify_population(spark, data_dir).where("expected_lookups = 2").select(*RUN_PERSON)
+    return classify_population(spark, source).where("expected_lookups = 2").select(*RUN_PERSON)
 
 
-def population_except(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_except(spark: SparkSession, source: Source) -> DataFrame:
     """The IDs that are neither student nor faculty in a run, and so need no lookup."""
-    return classify_population(spark, data_dir).where("expected_lookups = 0").select(*RUN_PERSON)
+    return classify_population(spark, source).where("expected_lookups = 0").select(*RUN_PERSON)
 
 
-def population_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Exact counts per run: all IDs, students, faculty, both and neither."""
-    runs = Inputs(spark, data_dir).read("id_responses").select("run_date").distinct()
+    runs = open_inputs(spark, source).read("id_responses").select("run_date").distinct()
     counts = (
-        classify_population(spark, data_dir)
+        classify_population(spark, source)
         .groupBy("run_date")
         .agg(
             F.expr("count(*) AS all_ids"),
@@ -74,22 +74,22 @@ def population_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(counts, "run_date", "left").fillna(0)
 
 
-def population_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Who joined, left or changed roles between one healthy run and the next."""
-    pages, healthy = _healthy_pages(Inputs(spark, data_dir))
+    pages, healthy = _healthy_pages(open_inputs(spark, source))
     return population.churn(population.classify(pages), healthy)
 
 
-def vanished_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def vanished_persons(spark: SparkSession, source: Source) -> DataFrame:
     """Stored persons whom the last healthy run does not list; the loads never delete them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     pages, healthy = _healthy_pages(inputs)
     return population.vanished(inputs.history(PERSON), pages, max(healthy, default=None))
 
 
-def reprocess_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocess_queue(spark: SparkSession, source: Source) -> DataFrame:
     """The IDs of healthy runs with a failed lookup or no document, and when each recovered."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     (pages, _), lines = together(
         spark,
         lambda: _healthy_pages(inputs),

@@ -9,21 +9,21 @@ from quadlake.operators.changes import latest_versions
 from quadlake.plans.history import latest_per_key
 from quadlake.plans.publishing import effective_policy_paths
 from quadlake.sources.ndjson import line_keys
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.scratch import stage
 
 
-def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The real schema of stored persons and courses: every path, its types and when it was seen."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     return union_all(
         profiling.profile_schema(inputs.history(entity), entity) for entity in (PERSON, COURSE)
     )
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The paths and types in the redacted person feed that stored history has never held."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     profile = profiling.profile_schema(inputs.history(PERSON), PERSON)
     keys = line_keys(inputs.read("person_lines"))
     # Copies and failed batches are weeded out of the few rows that drift, not of the whole feed.
@@ -31,21 +31,21 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summarize_drift(feed.fail_batches(unknown).where("kind = 'record'"), PERSON)
 
 
-def policy_path_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_path_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How many current documents each allowed path reaches; a dead path is misspelt or outdated."""
-    inputs, paths = Inputs(spark, data_dir), effective_policy_paths(spark, data_dir)
+    inputs, paths = open_inputs(spark, source), effective_policy_paths(spark, source)
     return union_all(
         profiling.path_usage(latest_versions(inputs.history(entity), entity), paths, entity)
         for entity in (PERSON, COURSE)
     )
 
 
-def path_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """For every field of the current persons: the services that see it and the persons affected."""
-    paths = effective_policy_paths(spark, data_dir)
-    return profiling.exposure(latest_per_key(spark, data_dir), paths, PERSON)
+    paths = effective_policy_paths(spark, source)
+    return profiling.exposure(latest_per_key(spark, source), paths, PERSON)
 
 
-def sensitive_field_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitive_field_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Sensitive keys anywhere in person history, also where redaction by exact path misses them."""
-    return profiling.find_sensitive_keys(Inputs(spark, data_dir).history(PERSON), PERSON)
+    return profiling.find_sensitive_keys(open_inputs(spark, source).history(PERSON), PERSON)

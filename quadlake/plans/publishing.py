@@ -11,7 +11,7 @@ from quadlake.operators import feed, ordering, policies, views
 from quadlake.operators.changes import IS_CHANGE, latest_fingerprints
 from quadlake.operators.feed import FEED_ORDER
 from quadlake.plans.history import latest_per_key
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Inputs, Source, open_inputs
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
@@ -45,19 +45,22 @@ def _publish_views(store: Store, changed: DataFrame, allowed: policies.Policies)
     return store.read("curated")
 
 
-def upsert_service_policy(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def upsert_service_policy(
+    spark: SparkSession, source: Source, lake: str | None = None
+) -> DataFrame:
     """Apply the log of registrations to the stored policy table and return that table."""
-    return register_policies(Store(spark, lake), Inputs(spark, data_dir).read("service_policies"))
+    log = open_inputs(spark, source).read("service_policies")
+    return register_policies(Store(spark, lake), log)
 
 
-def effective_policy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_policy_paths(spark: SparkSession, source: Source) -> DataFrame:
     """An access report: the paths in force for each service."""
-    return policies.effective_paths(Inputs(spark, data_dir).read("service_policies"))
+    return policies.effective_paths(open_inputs(spark, source).read("service_policies"))
 
 
-def upsert_current(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def upsert_current(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Store the current table, upsert the feed's changes, and tell what happened to each person."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, lake)
+    inputs, store = open_inputs(spark, source), Store(spark, lake)
     stored = inputs.history(PERSON)
     _, changes = together(
         spark,
@@ -73,27 +76,27 @@ def upsert_current(spark: SparkSession, data_dir: str, lake: str | None = None)
     )
 
 
-def fan_out_services(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def fan_out_services(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Rebuild the curated person table: each service's view of every current person."""
-    allowed = _person_policies(Inputs(spark, data_dir))
-    return _publish_views(Store(spark, lake), latest_per_key(spark, data_dir), allowed)
+    allowed = _person_policies(open_inputs(spark, source))
+    return _publish_views(Store(spark, lake), latest_per_key(spark, source), allowed)
 
 
-def scan_service(spark: SparkSession, data_dir: str, service: str = "storm_alerts") -> DataFrame:
+def scan_service(spark: SparkSession, source: Source, service: str = "storm_alerts") -> DataFrame:
     """Store the curated person table and serve one consumer from its own part of it."""
     store = Store(spark)
-    allowed = _person_policies(Inputs(spark, data_dir))
-    _publish_views(store, latest_per_key(spark, data_dir), allowed)
+    allowed = _person_policies(open_inputs(spark, source))
+    _publish_views(store, latest_per_key(spark, source), allowed)
     return layers.read_service(store, service)
 
 
-def replace_by_key(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def replace_by_key(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Refresh the stored curated table for changed persons only, and tell which views moved."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, lake)
+    inputs, store = open_inputs(spark, source), Store(spark, lake)
     allowed = _person_policies(inputs)
     before, changed = together(
         spark,
-        lambda: _publish_views(store, latest_per_key(spark, data_dir), allowed),
+        lambda: _publish_views(store, latest_per_key(spark, source), allowed),
         lambda: stage(_changed_persons(inputs)),
     )
     after = _publish_views(store, changed, allowed)
@@ -103,11 +106,11 @@ def replace_by_key(spark: SparkSession, data_dir: str, lake: str | None = None)
     )
 
 
-def policy_backfill(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def policy_backfill(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Apply later policy changes to the views that past loads left, and return the differences."""
-    log = Inputs(spark, data_dir).read("service_policies")
+    log = open_inputs(spark, source).read("service_policies")
     registrations = policies.accepted_registrations(log, PERSON)
-    current, store = stage(latest_per_key(spark, data_dir)), Store(spark, lake)
+    current, store = stage(latest_per_key(spark, source)), Store(spark, lake)
     if "curated" not in store:
         load = store.begin()
         past_views = views.views_when_modified(current, PERSON, registrations)
@@ -116,7 +119,7 @@ def policy_backfill(spark: SparkSession, data_dir: str, lake: str | None = None)
     return layers.backfill_views(store, PERSON, current, policies.policies_after(registrations))
 
 
-def service_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """For each service, only those person versions that changed what it may see."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     return views.change_feed(inputs.history(PERSON), PERSON, _person_policies(inputs))

@@ -5,46 +5,46 @@ from pyspark.sql import DataFrame, SparkSession
 from quadlake.entities import COURSE, PERSON, Entity
 from quadlake.operators import relations
 from quadlake.operators.changes import latest_versions
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 
 
-def _current(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return latest_versions(Inputs(spark, data_dir).history(entity), entity)
+def _current(spark: SparkSession, source: Source, entity: Entity) -> DataFrame:
+    return latest_versions(open_inputs(spark, source).history(entity), entity)
 
 
-def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
     """Supervisors, advisors, sponsors and instructors whom documents name but the lake lacks."""
-    return relations.missing_references(_current(spark, data_dir, PERSON))
+    return relations.missing_references(_current(spark, source, PERSON))
 
 
-def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def supervisor_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee's line of supervisors, followed to the top, a gap or a circle."""
-    return relations.chains_of_command(_current(spark, data_dir, PERSON))
+    return relations.chains_of_command(_current(spark, source, PERSON))
 
 
-def linked_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_person_groups(spark: SparkSession, source: Source) -> DataFrame:
     """IDs that may be one person, because shared e-mail addresses connect them."""
-    return relations.groups_by_address(_current(spark, data_dir, PERSON))
+    return relations.groups_by_address(_current(spark, source, PERSON))
 
 
-def combined_section_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_section_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-listed sections resolved into groups taught together, with their head count."""
-    return relations.section_groups(_current(spark, data_dir, COURSE))
+    return relations.section_groups(_current(spark, source, COURSE))
 
 
-def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Where the classes that persons claim and the rosters of current courses disagree."""
-    persons, courses = (_current(spark, data_dir, entity) for entity in (PERSON, COURSE))
+    persons, courses = (_current(spark, source, entity) for entity in (PERSON, COURSE))
     return relations.roster_disagreements(persons, courses)
 
 
-def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Add and drop events, derived from successive versions of each course."""
-    movements = relations.roster_movements(Inputs(spark, data_dir).history(COURSE))
+    movements = relations.roster_movements(open_inputs(spark, source).history(COURSE))
     return movements.select("version_id", "person_id", *COURSE.keys, "inserted_at", "movement")
 
 
-def roster_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_as_of_join(spark: SparkSession, source: Source) -> DataFrame:
     """Every roster member of every course version, with their own version of that moment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
     return relations.members_as_of(inputs.history(COURSE), inputs.history(PERSON))

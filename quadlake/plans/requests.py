@@ -11,20 +11,20 @@ from quadlake.operators.payloads import ID_BATCH_SIZE, TERM_BATCH_ROWS
 from quadlake.operators.population import RUN_PERSON
 from quadlake.plans.population import classify_population
 from quadlake.sources.responses import count_tries
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.scratch import stage
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("lookup_responses")
+def _responses(spark: SparkSession, source: Source) -> DataFrame:
+    return open_inputs(spark, source).read("lookup_responses")
 
 
-def _bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.bundle_lookups(classify_population(spark, data_dir), _responses(spark, data_dir))
+def _bundles(spark: SparkSession, source: Source) -> DataFrame:
+    return lookups.bundle_lookups(classify_population(spark, source), _responses(spark, source))
 
 
-def _route(spark: SparkSession, data_dir: str, route: str, *columns: str) -> DataFrame:
-    on_route = _bundles(spark, data_dir).where(F.col("route") == route)
+def _route(spark: SparkSession, source: Source, route: str, *columns: str) -> DataFrame:
+    on_route = _bundles(spark, source).where(F.col("route") == route)
     return stage(on_route.select(*RUN_PERSON, *columns))
 
 
@@ -32,16 +32,16 @@ def _slots(batches: DataFrame) -> DataFrame:
     return batching.batch_members(batches).select(*RUN_PERSON, "weight", "batch_no", "slot")
 
 
-def lookup_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_per_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every expected term lookup with its outcome, be it missing, failed or empty."""
-    population = classify_population(spark, data_dir)
-    return lookups.lookup_outcomes(population, _responses(spark, data_dir))
+    population = classify_population(spark, source)
+    return lookups.lookup_outcomes(population, _responses(spark, source))
 
 
-def lookup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Lookups per run and role by outcome; failed and missing ones count as empty too."""
     return (
-        lookup_per_key(spark, data_dir)
+        lookup_per_key(spark, source)
         .groupBy("run_date", "lookup_role")
         .agg(
             F.expr("count(*) AS queried"),
@@ -54,71 +54,71 @@ def lookup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def normalize_lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_lookup_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Student and faculty term rows, rewritten into the entries that person requests carry."""
-    return lookups.request_entries(_responses(spark, data_dir))
+    return lookups.request_entries(_responses(spark, source))
 
 
-def route_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_by_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Each ID's student and faculty terms in one row, and the route that it takes."""
-    return lookups.bundle_terms(classify_population(spark, data_dir), _responses(spark, data_dir))
+    return lookups.bundle_terms(classify_population(spark, source), _responses(spark, source))
 
 
-def lookup_with_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_with_placeholder(spark: SparkSession, source: Source) -> DataFrame:
     """The older lookup: student rows or a placeholder for every ID whose lookup did not fail."""
-    ids = classify_population(spark, data_dir).select(*RUN_PERSON)
-    return lookups.rows_or_placeholder(ids, _responses(spark, data_dir))
+    ids = classify_population(spark, source).select(*RUN_PERSON)
+    return lookups.rows_or_placeholder(ids, _responses(spark, source))
 
 
-def batch_fixed_size(spark: SparkSession, data_dir: str, size: int = ID_BATCH_SIZE) -> DataFrame:
+def batch_fixed_size(spark: SparkSession, source: Source, size: int = ID_BATCH_SIZE) -> DataFrame:
     """Each run's ID-only route, cut into consecutive batches of ``size`` IDs."""
-    return payloads.id_batches(_route(spark, data_dir, "ids", "route"), size)
+    return payloads.id_batches(_route(spark, source, "ids", "route"), size)
 
 
-def batch_even_split(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
+def batch_even_split(spark: SparkSession, source: Source, parts: int = 5) -> DataFrame:
     """Each run's population, split into consecutive shares whose sizes differ by at most one."""
-    ids = stage(classify_population(spark, data_dir).select(*RUN_PERSON))
+    ids = stage(classify_population(spark, source).select(*RUN_PERSON))
     return batching.even_batches(ids, ["run_date"], ["person_id"], parts)
 
 
-def batch_weight_cap(spark: SparkSession, data_dir: str, cap: int = TERM_BATCH_ROWS) -> DataFrame:
+def batch_weight_cap(spark: SparkSession, source: Source, cap: int = TERM_BATCH_ROWS) -> DataFrame:
     """Each run's term route, in batches that close before they would exceed ``cap`` term rows."""
-    ids = _route(spark, data_dir, "terms", "weight")
+    ids = _route(spark, source, "terms", "weight")
     return _slots(batching.pack_up_to(ids, ["run_date"], "person_id", cap))
 
 
 def batch_weight_threshold(
-    spark: SparkSession, data_dir: str, threshold: int = TERM_BATCH_ROWS
+    spark: SparkSession, source: Source, threshold: int = TERM_BATCH_ROWS
 ) -> DataFrame:
     """Each run's term route, in batches that close as soon as they reach ``threshold`` rows."""
-    ids = _route(spark, data_dir, "terms", "weight")
+    ids = _route(spark, source, "terms", "weight")
     return _slots(batching.pack_until(ids, ["run_date"], "person_id", threshold))
 
 
-def build_id_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_id_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """The person API request for each batch of the ID-only route."""
-    return payloads.id_payloads(_route(spark, data_dir, "ids", "route")).selectExpr(
+    return payloads.id_payloads(_route(spark, source, "ids", "route")).selectExpr(
         "run_date", "batch_no", "bigint(size(person_ids)) AS id_count", "payload"
     )
 
 
-def build_term_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_term_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """The person API request for each batch of the term route, with its term entries."""
     columns = ("route", "weight", "student_answer", "faculty_answer")
-    return payloads.term_payloads(_route(spark, data_dir, "terms", *columns))
+    return payloads.term_payloads(_route(spark, source, "terms", *columns))
 
 
-def build_legacy_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_legacy_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """The older job's requests: student rows and placeholders, closed on reaching 1,000 rows."""
-    job = LegacyPersonJob(Inputs(spark, data_dir))
+    job = LegacyPersonJob(open_inputs(spark, source))
     healthy, people = job.gate(job.inputs.run_dates(job.responses))
     bundles = lookups.bundle_lookups(people, job.inputs.read("lookup_responses", healthy))
     return job.requests(stage(bundles)).drop("route")
 
 
-def request_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """Per upstream service and run: how many requests needed a retry or failed, and why."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, source)
 
     def report(service: str) -> DataFrame:
         table = f"{service}_responses"

@@ -4,32 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadlake.jobs.term import replace_slices
 from quadlake.operators import terms
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.store import Store
 
 
-def shred_term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def shred_term_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of each run's term calendar as typed columns."""
-    return terms.shred_terms(Inputs(spark, data_dir).read("term_responses"))
+    return terms.shred_terms(open_inputs(spark, source).read("term_responses"))
 
 
-def check_term_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_term_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Every null, over-long value and repeated key that makes the term job reject a run."""
-    checked = terms.with_violations(shred_term_rows(spark, data_dir))
+    checked = terms.with_violations(shred_term_rows(spark, source))
     return checked.selectExpr("run_date", "row_no", "inline(violations)")
 
 
-def select_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_active_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The window of up to four terms around the current one, for every run and career."""
-    active = terms.with_active_window(shred_term_rows(spark, data_dir)).where("is_active")
+    active = terms.with_active_window(shred_term_rows(spark, source)).where("is_active")
     return active.select(
         "run_date", "row_no", "acad_career", "strm", "descr", "rownumber", "anchor_offset"
     )
 
 
-def replace_term_slices(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def replace_term_slices(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Publish every career's active terms; a career that a run cannot recompute keeps its own."""
-    reviewed = terms.review_calendars(Inputs(spark, data_dir).read("term_responses"))
+    reviewed = terms.review_calendars(open_inputs(spark, source).read("term_responses"))
     store = Store(spark, lake)
     load = store.begin()
     replace_slices(load, terms.publishable_windows(reviewed))

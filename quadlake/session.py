@@ -15,6 +15,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# These apply only to sessions that `build_session` makes.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A load runs many small plans, so the time to build and compile each one counts.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's state has a row per line or person, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the defaults for which the session has no own value."""
@@ -30,13 +44,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a configured session. Without ``master``, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("quadlake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("quadlake")
+    builder = builder.config(map=OWN_SESSION_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -22,17 +22,19 @@ from quadlake.session import configure
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by ``kind`` and a record's ``person_id``, without leaving the JVM."""
-    key = variants.field("line", "data", "personid")
+    fields = "struct<type: string, data: struct<personid: variant>>"
+    line = f"try_cast({variants.parse_strictly('line_text')} AS {fields})"
+    key = variants.as_string("line.data.personid")
     kind = rf"""CASE
-        WHEN line_text IS NULL OR line_text RLIKE r'\A[ \t\r\n]*\z' THEN 'blank'
-        WHEN NOT {variants.is_object('line')} THEN 'malformed'
-        WHEN NOT cast({variants.field('line', 'type')} AS string) <=> 'record' THEN 'control'
-        WHEN {variants.is_string(key)} AND cast({key} AS string) != '' THEN 'record'
-        ELSE 'no_key' END"""
-    person_id = f"if(kind = 'record', cast({key} AS string), NULL)"
-    verdict = variants.bind(kind, "kind", f"named_struct('kind', kind, 'person_id', {person_id})")
-    parsed = variants.bind(variants.parse_strictly("line_text"), "line", verdict)
-    return lines.select("*", unpack(F.expr(parsed))).drop("line_text")
+        WHEN line.type = 'record' THEN if({key} != '', 'record', 'no_key')
+        WHEN line IS NOT NULL THEN 'control'
+        WHEN line_text RLIKE r'[^ \t\r\n]' THEN 'malformed'
+        ELSE 'blank' END"""
+    return (
+        lines.selectExpr("*", f"explode(array({line})) AS line")
+        .selectExpr("*", f"{kind} AS kind", f"if(kind = 'record', {key}, NULL) AS person_id")
+        .drop("line_text", "line")
+    )
 
 
 def read_line(text: str | None) -> tuple[str, dict | None]:

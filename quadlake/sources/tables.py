@@ -68,6 +68,14 @@ class Inputs:
         return sorted(row.run_date for row in collect_small(dates, "run dates"))
 
 
+# What a ready-made query reads: an input folder, or inputs of another kind, such as a lake's.
+Source = str | Inputs
+
+
+def open_inputs(spark: SparkSession, source: Source) -> Inputs:
+    return source if isinstance(source, Inputs) else Inputs(spark, source)
+
+
 def read_stream(
     spark: SparkSession, name: str, inbox: str, files_per_piece: int | None = None
 ) -> DataFrame:

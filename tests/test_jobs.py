@@ -5,13 +5,16 @@ from datetime import date
 import pytest
 
 from quadlake.entities import PERSON
+from quadlake.functions.documents import sorted_json
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.ingest import ingest_ndjson, register_policies
+from quadlake.jobs.lake import LakeInputs
 from quadlake.jobs.layers import Layers
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
 from quadlake.plans import feed, publishing
+from quadlake.plans.history import history_validity_intervals
 from quadlake.sources.tables import Inputs
 from quadlake.storage.store import Store
 from tests.helpers import assert_same_rows, files_below
@@ -87,6 +90,17 @@ def test_no_new_version_holds_a_sensitive_field(spark, loaded_lake):
     assert all(values.redact(document) == (document, 0) for document in arrived)
 
 
+def test_queries_can_read_the_history_that_the_lake_built(strained, odd_dir, model, loaded_lake):
+    of_lake = LakeInputs(Inputs(strained, odd_dir), loaded_lake)
+    versions = history_validity_intervals(strained, of_lake).join(
+        of_lake.history(PERSON).drop("person_id"), "version_id"
+    )
+    assert_same_rows(
+        versions.select("person_id", "version_no", sorted_json("person_data"), "is_current"),
+        [row[:2] + row[3:] for row in model.person_load_resume()],
+    )
+
+
 def test_a_run_that_stops_after_its_history_write_shows_nothing(inputs, model, lake, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Layers, "refresh", fail)

@@ -5,7 +5,7 @@ import pytest
 
 from quadlake import cli
 from quadlake.jobs.fetching import ENDPOINTS
-from quadlake.jobs.live import LiveInputs
+from quadlake.jobs.live import LiveInputs, run_live
 from quadlake.jobs.person import PersonJob
 from quadlake.sources.remote import Retry
 from quadlake.storage.store import Store
@@ -20,10 +20,16 @@ def folders(tmp_path):
     return write_inputs(tmp_path / "settings", id_sources=SOURCES), f"{tmp_path}/lake"
 
 
-def test_a_night_from_the_services_to_the_curated_tables(spark, folders):
+def test_a_night_from_the_services_to_the_curated_tables_on_its_second_try(spark, folders, capsys):
     command = ["live", *folders, "tests.campus_services:SERVICES", "--date", str(TODAY)]
-    cli.main(command)
     lake = folders[1]
+    without_staff = run_live(LiveInputs(spark, *folders, campus(staff=())), [TODAY])
+    assert_same_rows(without_staff.where("job = 'person'"), [(TODAY, "person", "aborted", 0, 0, 0)])
+    for job in ("term", "person"):
+        cli.main(["reopen", job, *folders])
+    assert capsys.readouterr().out.split() == [str(TODAY)]
+
+    cli.main(command)
     assert_same_rows(
         Store(spark, f"{lake}/nightly").read("runs"),
         [
@@ -39,6 +45,8 @@ def test_a_night_from_the_services_to_the_curated_tables(spark, folders):
 
     files = files_below(lake)
     cli.main(command)
+    cli.main(["query", "latest_per_key", folders[0], "--lake", lake])
+    assert capsys.readouterr().out.count("personBasic") == 3
     assert files_below(lake) == files
 
 

@@ -33,6 +33,7 @@ def test_measures_are_exact_with_and_without_slices(request, session):
             [*found[1:], None],
             accumulate(found, lambda known, value: known if value is None else value),
             accumulate(row[2] for row in own),
+            accumulate((row[2] for row in own), max),
         )
         expected += [(*row, len(own), *measured) for row, measured in zip(own, measures)]
 
@@ -46,6 +47,7 @@ def test_measures_are_exact_with_and_without_slices(request, session):
         after=ordering.following("value"),
         known=ordering.last_known("value"),
         total=ordering.running_total("tie"),
+        record=ordering.running_maximum("tie"),
     )
     assert ("_slice" in plan_of(annotated)) == (session == "strained")
     assert_same_rows(annotated, expected)

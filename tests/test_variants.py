@@ -7,6 +7,9 @@ from tests.helpers import assert_same_rows
 from tests.model import values
 from tests.odd_inputs import NOT_CONTAINERS, NOT_JSON
 
+# Made-up fragments that a lenient parser, or a careless wrapper around one, would accept.
+BROKEN = [*NOT_JSON, "{},", "{},{}", '{}],"a":[{}', "[1,]", '{"a":+1}', '{"a":"\\x"}', "{}//"]
+
 
 def evaluate(spark, sql, texts):
     rows = small_table(spark, enumerate(texts), "number int, text string")
@@ -14,12 +17,10 @@ def evaluate(spark, sql, texts):
 
 
 def test_strict_parsing_takes_exactly_one_value(spark):
-    # Made-up fragments that a lenient parser, or a careless wrapper around one, would accept.
-    broken = [*NOT_JSON, "{},", '{},"x"', "{}],[{}", "[1,]", '{"a":+1}', '{"a":"\\x"}', "{}//"]
     whole = [*NOT_CONTAINERS, " {} ", '[{"a":1,"a":2}]\n']
-    parsed = evaluate(spark, f"to_json({variants.parse_strictly('text')})", broken + whole)
-    assert parsed[: len(broken)] == [None] * len(broken)
-    assert parsed[len(broken) :] == [*NOT_CONTAINERS, "{}", '[{"a":2}]']
+    parsed = evaluate(spark, f"to_json({variants.parse_strictly('text')})", BROKEN + whole)
+    assert parsed[: len(BROKEN)] == [None] * len(BROKEN)
+    assert parsed[len(BROKEN) :] == [*NOT_CONTAINERS, "{}", '[{"a":2}]']
 
 
 def test_numbers_are_exact_however_they_are_spelled(spark):
@@ -42,7 +43,9 @@ def test_a_path_passes_through_arrays_at_any_step(spark):
 def test_both_readers_give_a_line_the_same_kind(spark):
     keys = ['"U1"', '""', "0", "7", "null", "false", '["U1"]']
     texts = [f'{{"type":"record","data":{{"personid":{key}}}}}' for key in keys]
-    texts += [*NOT_JSON, *NOT_CONTAINERS, "[]", "\r\n\t", "\f", '{"type":"record","data":[]}']
+    texts += [f'{{"data":{data},"type":"record"}}' for data in ("[]", '""', "7", '{"a":tru}')]
+    texts += ['{"data":7,"type":"record","data":{"personid":"U1"}}', '{"type":["record"]}']
+    texts += [*BROKEN, *NOT_CONTAINERS, "[]", "[{}]", "\r\n\t", "\f"]
     lines = small_table(spark, enumerate(texts), "line_id int, line_text string")
     assert_same_rows(classify_lines(lines), line_fingerprints(lines).drop("fingerprint"))
 
