@@ -169,6 +169,12 @@ def _list(args):
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _preview(result: DataFrame) -> None:
+    if "run_date" in result.columns:
+        result = result.orderBy("run_date", ascending=False)
+    result.show(100, truncate=100)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quadlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -185,4 +191,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(100, truncate=100)
+        _preview(result)

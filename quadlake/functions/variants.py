@@ -6,6 +6,7 @@ Arguments are expressions written by the programmer, never data.
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _EXPONENT_NUMBER = r"r'\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z'"
+# A whole string, a run of number characters, or any other single character.
 _TOKEN = r"""r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|.'"""
 
 
@@ -23,6 +24,7 @@ def exact_numbers(text: str) -> str:
     sign, whole, fraction, exponent = (
         f"regexp_extract(token, {_EXPONENT_NUMBER}, {group})" for group in (1, 2, 3, 4)
     )
+    # Pad the digits with zeros, put the point where the exponent says, and trim the zeros again.
     padded = f"concat(repeat('0', 100), {whole}, {fraction}, repeat('0', 100))"
     shifted = f"overlay({padded} PLACING '.' FROM 101 + length({whole}) + int({exponent}) FOR 0)"
     plain = rf"concat({sign}, regexp_replace({shifted}, r'\A0+(?=[0-9])|\.?0*\z', ''))"
@@ -61,6 +63,7 @@ def elements(value: str, *keys: str, of: str = "variant") -> str:
 
 
 def is_object(value: str) -> str:
+    """Whether the value is a JSON object: nothing else can be cast to a struct."""
     return f"(try_variant_get({value}, '$', 'struct<_: variant>') IS NOT NULL)"
 
 

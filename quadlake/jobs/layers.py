@@ -19,7 +19,7 @@ from quadlake.functions import documents
 from quadlake.functions.arrow import unpack
 from quadlake.operators.joins import matching
 from quadlake.operators.ordering import Timeline, latest_per_key, position
-from quadlake.operators.policies import Policies, policies_in_force
+from quadlake.operators.policies import FULL_SERVICE, Policies, policies_in_force
 from quadlake.operators.views import compare_views, service_views, view_count
 from quadlake.sources.tables import Inputs
 from quadlake.storage.scratch import stage
@@ -89,13 +89,15 @@ def backfill_views(
 
     Loads cut a document only when it changes, so a new policy needs this to reach the others.
     """
-    wanted = service_views(current, entity, policies)
-    compared = compare_views(store.read("curated"), wanted, entity)
-    differences = stage(compared.where("NOT old_data <=> new_data").drop("modified_at"))
+    is_named = F.col("service") != FULL_SERVICE
+    stored, wanted = store.read("curated"), service_views(current, entity, policies)
+    compared = compare_views(stored.where(is_named), wanted.where(is_named), entity)
+    differences = stage(compared.where("NOT old_data <=> new_data"))
+    views = differences.where("action != 'deleted'").withColumnRenamed("new_data", entity.document)
     load = store.begin()
-    replace_views(load, entity, current.join(differences, list(entity.keys), "left_semi"), policies)
+    load.upsert("curated", views.select(*stored.columns), ["service", *entity.keys], differences)
     load.publish()
-    return differences
+    return differences.drop("modified_at")
 
 
 class Layers:
@@ -118,11 +120,12 @@ class Layers:
         together(
             self.store.spark,
             lambda: self.append_history(load, inherited_versions(history, self.entity)),
-            lambda: self._show(load, inherited_current(history, self.entity)),
+            lambda: self._write_state(load, inherited_current(history, self.entity)),
         )
         load.publish()
 
     def fingerprints(self) -> DataFrame:
+        """What incoming documents are compared with: each key's current fingerprint."""
         return self.store.read("current").select(*self.entity.keys, "fingerprint")
 
     def append_history(self, load: Load, versions: DataFrame) -> DataFrame:
@@ -131,9 +134,9 @@ class Layers:
 
     def refresh(self, load: Load, versions: DataFrame) -> None:
         """Bring the current and curated rows of the keys in arrived ``versions`` up to date."""
-        self._show(load, last_versions(versions, self.entity))
+        self._write_state(load, last_versions(versions, self.entity))
 
-    def _show(self, load: Load, changed: DataFrame) -> None:
+    def _write_state(self, load: Load, changed: DataFrame) -> None:
         written = upsert_current(load, self.entity, changed)
         replace_views(load, self.entity, written, self.policies)
 

@@ -1,8 +1,8 @@
 """The person feed, from NDJSON lines to the documents worth storing.
 
 Most records repeat the stored version. So every decision is taken on a narrow index of the lines,
-and only the few changed documents are then read again, rendered and shuffled. Nothing that is
-staged on the way holds any document text.
+and only the changed documents are then rendered. The feed's text is shuffled once at most, and only
+its changed lines if those are few enough to broadcast. Nothing staged holds any document text.
 """
 
 from collections.abc import Sequence

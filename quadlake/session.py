@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 DEFAULT_SETTINGS = {
-    # Split a hot join key even where that costs one more shuffle.
+    # Split a hot join key early, and even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # JSON compresses about tenfold and is slow to parse, so even small inputs deserve every core.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -34,7 +36,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the defaults for which the session has no own value."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
+    defaults, context = dict(DEFAULT_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Unlike a batch shuffle, a stream's state would stay in all of Spark's 200 partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

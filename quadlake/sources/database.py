@@ -43,6 +43,7 @@ def sqlite_database(location: str) -> Callable[[], sqlite3.Connection]:
 
     def connect():
         connection = sqlite3.connect(address.path, timeout=SQLITE_LOCK_SECONDS)
+        # The file is a copy that can be made again, so commits need not wait for the disk.
         connection.execute("PRAGMA synchronous = OFF")
         return connection
 

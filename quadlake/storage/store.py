@@ -10,6 +10,7 @@ Plain Parquet has neither transactions nor MERGE, so a store keeps to one conven
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from quadlake.actions import together, union_all
+from quadlake.actions import together
 from quadlake.session import configure
 from quadlake.storage.files import Folder
 from quadlake.storage.scratch import scratch_folder
@@ -32,14 +33,13 @@ MAX_UPSERTS = 16
 class Table:
     """The published state of one table.
 
-    ``upserts`` names, for each load that replaced keys, the folder that lists those keys.
+    ``upserts`` has, for each load that replaced keys, the folder that lists them and their columns.
     """
 
     schema: dict
     partition_by: list[str]
     loads: list[str]
-    keys: list[str] = field(default_factory=list)
-    upserts: dict[str, str] = field(default_factory=dict)
+    upserts: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
 
 
 def _text_partitions(schema: StructType, partition_by: Sequence[str]) -> list[str]:
@@ -81,21 +81,19 @@ class Store:
         return self.rows_of(name, self.tables[name])
 
     def rows_of(self, name: str, table: Table) -> DataFrame:
+        """The rows of a table in the given state, which need not be published."""
         schema = StructType.fromJson(table.schema)
         rows = self._scan(name, table.loads, schema, table.partition_by)
-        if table.upserts:
-            replaced = self._replaced_keys(table, StructType([schema[key] for key in table.keys]))
-            same_key = [f"stored.{key} = replaced.{key}" for key in table.keys]
+        alike = defaultdict(list)
+        for load, (folder, keys) in table.upserts.items():
+            alike[folder, tuple(keys)].append(load)
+        for (folder, keys), loads in alike.items():
+            replaced = self._scan(folder, loads, StructType([schema[key] for key in keys]))
+            same_key = [f"stored.{key} = replaced.{key}" for key in keys]
             outdated = F.expr(" AND ".join([*same_key, "stored.load < replaced.load"]))
             rows = rows.alias("stored").join(replaced.alias("replaced"), outdated, "left_anti")
         return rows.drop("load")
 
-    def _replaced_keys(self, table: Table, schema: StructType) -> DataFrame:
-        by_folder: dict[str, list[str]] = {}
-        for load, folder in table.upserts.items():
-            by_folder.setdefault(folder, []).append(load)
-        return union_all(self._scan(folder, loads, schema) for folder, loads in by_folder.items())
-
     def _scan(
         self, name: str, loads: Sequence[str], schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -114,6 +112,7 @@ class Store:
         )
 
     def begin(self) -> "Load":
+        """Start a load on top of the published tables."""
         return Load(self)
 
     def commit(self, load: "Load", notes: dict[str, Any]) -> None:
@@ -127,7 +126,8 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped loads, which a retention policy may remove."""
         used = {(name, load) for name, table in self.tables.items() for load in table.loads}
-        used |= {pair[::-1] for table in self.tables.values() for pair in table.upserts.items()}
+        for table in self.tables.values():
+            used |= {(folder, load) for load, (folder, _) in table.upserts.items()}
         in_progress = f"load={self.number + 1:09d}"
         return [
             f"{self.folder}/{name}/{entry}"
@@ -194,16 +194,15 @@ class Load:
         """
         if name not in self.tables:
             return self.replace(name, rows, partition_by)
-        table, keys = self.tables[name], list(keys)
-        if len(table.upserts) >= MAX_UPSERTS or table.keys not in ([], keys):
+        if len(self.tables[name].upserts) >= MAX_UPSERTS:
             self.compact(name)
         load_id, listed_in = self._new_id(), name if changed is None else f"{name}.keys"
         writes = [lambda: self._add_to(name, load_id, rows)]
         if changed is not None:
             writes.append(lambda: self._write(listed_in, load_id, changed.select(*keys)))
         written, *_ = together(self.store.spark, *writes)
-        table = self.tables[name]
-        self.tables[name] = replace(table, keys=keys, upserts=table.upserts | {load_id: listed_in})
+        upserts = self.tables[name].upserts | {load_id: (listed_in, list(keys))}
+        self.tables[name] = replace(self.tables[name], upserts=upserts)
         return written
 
     def compact(self, name: str) -> None:

@@ -12,12 +12,15 @@ from tests.odd_inputs import OddInputs
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny tables never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second try, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

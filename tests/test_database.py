@@ -1,3 +1,4 @@
+import os
 import sqlite3
 from contextlib import closing
 from dataclasses import replace
@@ -50,6 +51,24 @@ def test_a_batch_whose_commit_seemed_to_fail_is_not_doubled(spark, rows, target,
     assert_same_rows(target.read(spark), rows)
 
 
+def test_a_task_that_dies_halfway_neither_loses_nor_doubles_rows(spark, rows, target, tmp_path):
+    died = tmp_path / "died"
+
+    class DiesOnce(sqlite3.Connection):
+        def commit(self):
+            super().commit()
+            if not died.exists():
+                died.touch()
+                os._exit(1)
+
+    def connect():
+        return sqlite3.connect(f"{tmp_path}/test.sqlite", timeout=60, factory=DiesOnce)
+
+    report = replace(target, connect=connect).write(rows)
+    assert died.exists() and sum(batch.row_count for batch in report.collect()) == 400
+    assert_same_rows(target.read(spark), rows)
+
+
 def test_a_batch_that_keeps_failing_is_counted_and_filled_in_later(spark, rows, target):
     refusal = "BEGIN SELECT RAISE(ABORT, 'refused'); END"
     execute(target, f"CREATE TRIGGER refuse BEFORE INSERT ON things WHEN new.id = 77 {refusal}")

@@ -58,6 +58,16 @@ def test_an_upsert_replaces_all_rows_of_the_changed_keys_and_rewrites_no_file(re
     assert files < set(reopen().read("things").inputFiles())
 
 
+def test_successive_upserts_may_go_by_different_keys(reopen, table):
+    upsert(reopen(), table(("a", 1), ("b", 2), ("c", 2)))
+    upsert(reopen(), table(("a", 2)))
+    load = reopen().begin()
+    load.upsert("things", table(("d", 2)), ["value"])
+    load.upsert("things", table(("b", 2)), ["key"])
+    load.publish()
+    assert_same_rows(reopen().read("things"), [("d", 2), ("b", 2)])
+
+
 def test_upserts_are_folded_in_before_they_pile_up(reopen, table, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
     expected = {}
