@@ -126,9 +126,7 @@ class PersonJob(DailyJob):
         lookups = bundle_lookups(people, self.inputs.read("lookup_responses", healthy))
         lines = self.inputs.read("person_lines", healthy)
         bundles, index = together(
-            self.spark,
-            lambda: stage(lookups),
-            lambda: feed.index_lines(lines),
+            self.spark, lambda: stage(lookups), lambda: feed.index_lines(lines)
         )
         asked = self._asked(bundles).selectExpr(*RUN_PERSON, "true AS asked")
         screened = (

@@ -28,6 +28,11 @@ def index_lines(lines: DataFrame) -> DataFrame:
     return stage(line_fingerprints(lines).distinct())
 
 
+def index_kinds(lines: DataFrame) -> DataFrame:
+    """Like `index_lines`, but without the fingerprints and so entirely in the JVM."""
+    return stage(classify_lines(lines).distinct())
+
+
 def failed_batches(classified: DataFrame) -> DataFrame:
     """The batches with a malformed line: their reply cannot be trusted to be whole."""
     return classified.where("kind = 'malformed'").select(*BATCH).distinct()
@@ -48,7 +53,7 @@ def lost_lines(index: DataFrame) -> DataFrame:
 def read_records(lines: DataFrame, redacted: Sequence[str] = PERSON.sensitive) -> DataFrame:
     """The documents of all batches that did not fail, one per distinct line."""
     failed = stage(failed_batches(classify_lines(lines)))
-    sound = lines.join(failed, list(BATCH), "left_anti").dropDuplicates(["line_id"])
+    sound = lines.dropDuplicates(["line_id"]).join(failed, list(BATCH), "left_anti")
     return line_documents(sound, redacted).where("kind = 'record'").drop("kind")
 
 
@@ -61,8 +66,10 @@ def compare_records(records: DataFrame, index: DataFrame, known: DataFrame) -> D
 def changed_documents(lines: DataFrame, compared: DataFrame) -> DataFrame:
     """Add the redacted ``person_data`` to the changes among the ``compared`` records."""
     changes = stage(compared.where(IS_CHANGE).drop("kind", "person_id"))
-    texts = lines.select("line_id", "line_text")
-    wanted = changes.join(texts, "line_id").dropDuplicates(["line_id"])
+    # Copies collapse before the shuffle. The semi join looks redundant, but Spark moves it in front
+    # of that shuffle whenever it can broadcast the changes.
+    texts = lines.select("line_id", "line_text").dropDuplicates(["line_id"])
+    wanted = changes.join(texts.join(changes, "line_id", "left_semi"), "line_id")
     return line_documents(wanted).drop("kind", "removed")
 
 
@@ -72,12 +79,13 @@ def audit_batches(index: DataFrame, compared: DataFrame) -> DataFrame:
         [index.select(*BATCH, "kind"), compared.select(*BATCH, "change_kind", "person_id")]
     )
     stored, unchanged = IS_CHANGE, f"NOT ({IS_CHANGE})"
+    received = f"count_if(kind = 'record' OR {IS_LOST})"
     return outcomes.groupBy(*BATCH).agg(
         F.expr("count_if(kind = 'malformed') > 0 AS failed"),
-        F.expr(f"count_if(change_kind IS NOT NULL OR {IS_LOST}) AS received"),
+        F.expr(f"{received} AS received"),
         F.expr(f"count_if({stored}) AS inserted"),
         F.expr(f"count_if({unchanged}) AS unchanged"),
-        F.expr(f"count_if({IS_LOST}) AS rejected"),
+        F.expr(f"{received} - count(change_kind) AS rejected"),
         F.expr(f"sort_array(collect_set(if({stored}, person_id, NULL))) AS inserted_ids"),
         F.expr(f"sort_array(collect_set(if({unchanged}, person_id, NULL))) AS unchanged_ids"),
     )

@@ -10,9 +10,7 @@ from quadlake.jobs.ingest import record_changes
 from quadlake.jobs.person import PersonJob
 from quadlake.operators import feed
 from quadlake.operators.changes import IS_CHANGE, latest_fingerprints
-from quadlake.sources.ndjson import classify_lines
 from quadlake.sources.tables import Inputs, Source, open_inputs
-from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
 
@@ -40,9 +38,9 @@ def quarantine_feed_lines(
     spark: SparkSession, source: Source, lake: str | None = None
 ) -> DataFrame:
     """Store and return the lines that were lost: malformed, keyless or in a failed batch."""
-    index = stage(classify_lines(open_inputs(spark, source).read("person_lines")))
+    index = feed.index_kinds(open_inputs(spark, source).read("person_lines"))
     load = Store(spark, lake).begin()
-    lost = load.replace("quarantine", feed.lost_lines(feed.fail_batches(index)).distinct())
+    lost = load.replace("quarantine", feed.lost_lines(feed.fail_batches(index)))
     load.publish()
     return lost
 
@@ -66,8 +64,8 @@ def load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per reply batch: how many records are stored, unchanged or rejected, and for whom."""
     inputs = open_inputs(spark, source)
     index = feed.index_lines(inputs.read("person_lines"))
-    screened = feed.fail_batches(index)
-    return feed.audit_batches(screened, feed.compare_records(screened, index, _known(inputs)))
+    compared = feed.compare_records(feed.fail_batches(index), index, _known(inputs))
+    return feed.audit_batches(index, compared)
 
 
 def person_run_summary(spark: SparkSession, source: Source) -> DataFrame:

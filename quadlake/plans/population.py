@@ -9,7 +9,6 @@ from quadlake.actions import together
 from quadlake.entities import PERSON
 from quadlake.operators import feed, lookups, population
 from quadlake.operators.population import RUN_PERSON
-from quadlake.sources.ndjson import classify_lines
 from quadlake.sources.tables import Inputs, Source, on_dates, open_inputs
 from quadlake.storage.scratch import stage
 
@@ -93,7 +92,7 @@ def reprocess_queue(spark: SparkSession, source: Source) -> DataFrame:
     (pages, _), lines = together(
         spark,
         lambda: _healthy_pages(inputs),
-        lambda: stage(classify_lines(inputs.read("person_lines"))),
+        lambda: feed.index_kinds(inputs.read("person_lines")),
     )
     bundles = lookups.bundle_lookups(population.classify(pages), inputs.read("lookup_responses"))
     return lookups.needing_another_fetch(bundles, feed.fail_batches(lines).where("kind = 'record'"))

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quadlake.storage.scratch import scratch_scope
 from quadlake.storage.store import Load, Store
 
+STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 
 def with_run_start(stream: DataFrame, forget_after: str | None) -> DataFrame:
     """Add ``run_start`` for a stream's state to be keyed by.
@@ -34,14 +36,16 @@ def start_loading(
     """
 
     def load_piece(piece: DataFrame, number: int) -> None:
-        if number <= store.notes.get("piece", -1):
+        # Numbers start again with a new checkpoint, which also gives the stream a new ID.
+        name = f"{store.spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)}/{number}"
+        if name == store.notes.get("last_piece"):
             # Stateful operators save their state only when the piece is evaluated.
             piece.write.format("noop").mode("append").save()
             return
         load = store.begin()
         with scratch_scope():
             write_piece(piece, load)
-        load.publish(piece=number)
+        load.publish(last_piece=name)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

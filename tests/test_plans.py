@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quadlake.operators.feed import changed_documents
 from quadlake.plans import catalog
 from quadlake.sources.tables import Inputs
 from tests.helpers import plan_of
@@ -52,6 +53,14 @@ def test_documents_are_not_read_where_only_their_times_matter(plan):
         assert "person_data" not in plan(name)
 
 
+def test_few_changes_are_picked_out_before_any_text_is_shuffled(spark, sample_dir):
+    lines = Inputs(spark, sample_dir).read("person_lines")
+    compared = lines.selectExpr("line_id", "if(line_id % 9 = 0, 'new', 'unchanged') AS change_kind")
+    text = plan_of(changed_documents(lines, compared))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "LeftSemi" in text.partition("Exchange hashpartitioning")[2]
+
+
 def test_one_service_is_read_from_its_own_folder(plan):
     assert re.search(r"PartitionFilters: \[[^\]]*service", plan("scan_service"))
 

@@ -1,6 +1,7 @@
 """Streams over odd rows that are restarted between pieces and made to replay one."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -82,6 +83,20 @@ def test_person_changes(model, deliver, reopen, lines):
     assert_same_rows(reopen().read("versions").select(*columns), model.stream_detect_changes())
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_no_new_piece(spark, model, lines, tmp_path):
+    def catch_up(number, folder):
+        write_rows(f"{tmp_path}/inbox/{number}.parquet", "person_lines", map(vars, lines[number]))
+        store = Store(spark, f"{tmp_path}/{folder}")
+        stream = read_stream(spark, "person_lines", f"{tmp_path}/inbox")
+        persons.emit_changes(stream, store).awaitTermination()
+        return store
+
+    only_tables = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(catch_up(0, "original").folder, tmp_path / "restored", ignore=only_tables)
+    emitted = catch_up(1, "restored").read("versions").select("line_id")
+    assert_same_rows(emitted, [row[:1] for row in model.stream_detect_changes()])
+
+
 def test_progress_counts_lines_in_any_order(model, deliver, reopen, lines):
     deliver("person_lines", lines[::-1], persons.track_progress)
     assert_same_rows(reopen().read("progress"), model.stream_load_progress())
