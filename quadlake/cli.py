@@ -48,6 +48,7 @@ ARGUMENTS = {
     "--id-batch-size": {"type": int, "default": payloads.ID_BATCH_SIZE},
     "--term-batch-rows": {"type": int, "default": payloads.TERM_BATCH_ROWS},
     "--every": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
+    "--files-per-piece": {"type": int, "help": "the most files to load at once"},
     "--output": {"help": "new folder for the result as Parquet; without it a preview is printed"},
 }
 JOB_ARGUMENTS = ("inputs", "lake", "--first", "--last")
@@ -117,11 +118,11 @@ def _reopen(args):
     print(*JOBS[args.job](_inputs(args), args.lake).reopen(), sep="\n")
 
 
-@_command("stream", "entity", "inputs", "lake", "inbox", "--every")
+@_command("stream", "entity", "inputs", "lake", "inbox", "--every", "--files-per-piece")
 def _stream(args):
     """Keep an entity's layers up to date as files arrive."""
     table, start = STREAMS[args.entity]
-    arriving = read_stream(build_session(), table, args.inbox)
+    arriving = read_stream(build_session(), table, args.inbox, args.files_per_piece)
     start(arriving, _layers(args), args.every).awaitTermination()
 
 
@@ -176,6 +177,7 @@ def _preview(result: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     parser = argparse.ArgumentParser(prog="quadlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():

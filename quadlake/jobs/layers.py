@@ -77,6 +77,13 @@ def replace_views(load: Load, entity: Entity, changed: DataFrame, policies: Poli
     load.upsert("curated", views, entity.keys, changed, partition_by=["service"])
 
 
+def rebuild_views(store: Store, entity: Entity, current: DataFrame, policies: Policies) -> None:
+    """Publish the curated table afresh from all ``current`` documents."""
+    load = store.begin()
+    load.replace("curated", service_views(current, entity, policies), partition_by=["service"])
+    load.publish()
+
+
 def read_service(store: Store, service: str) -> DataFrame:
     """One service's curated rows; the files of other services are not opened."""
     return store.read("curated").where(F.col("service") == service).drop("service")

@@ -18,6 +18,7 @@ from quadlake.storage.scratch import stage
 
 
 def version_timeline(history: DataFrame, entity: Entity) -> Timeline:
+    """Each key's versions in order."""
     return Timeline(history, entity.keys, VERSION_ORDER)
 
 

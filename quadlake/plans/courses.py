@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadlake.actions import together, union_all
 from quadlake.entities import COURSE
 from quadlake.functions import documents
-from quadlake.jobs.layers import replace_views
+from quadlake.jobs.layers import rebuild_views
 from quadlake.operators import courses, relations, terms, views
 from quadlake.operators.changes import latest_fingerprints, latest_versions
 from quadlake.operators.courses import COURSE_POSITION
@@ -66,9 +66,8 @@ def course_service_views(spark: SparkSession, source: Source, lake: str | None =
     """Rebuild the curated course table: each service's view of every current course."""
     inputs, store = open_inputs(spark, source), Store(spark, lake)
     current = latest_versions(inputs.history(COURSE), COURSE)
-    load = store.begin()
-    replace_views(load, COURSE, current, policies_in_force(inputs.read("service_policies"), COURSE))
-    load.publish()
+    policies = policies_in_force(inputs.read("service_policies"), COURSE)
+    rebuild_views(store, COURSE, current, policies)
     return store.read("curated")
 
 

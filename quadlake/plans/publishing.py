@@ -1,18 +1,17 @@
 """Queries that maintain the policy, current and curated tables and serve their consumers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadlake.actions import together
 from quadlake.entities import PERSON
 from quadlake.jobs import layers
 from quadlake.jobs.ingest import register_policies
 from quadlake.operators import feed, ordering, policies, views
-from quadlake.operators.changes import IS_CHANGE, latest_fingerprints
+from quadlake.operators.changes import IS_CHANGE
 from quadlake.operators.feed import FEED_ORDER
 from quadlake.plans.history import latest_per_key
 from quadlake.sources.tables import Inputs, Source, open_inputs
-from quadlake.storage.scratch import stage
+from quadlake.storage.scratch import scratch_folder, stage
 from quadlake.storage.store import Store
 
 
@@ -20,31 +19,14 @@ def _person_policies(inputs: Inputs) -> policies.Policies:
     return policies.policies_in_force(inputs.read("service_policies"), PERSON)
 
 
-def _changed_persons(inputs: Inputs) -> DataFrame:
+def _changed_persons(lines: DataFrame, index: DataFrame, current: DataFrame) -> DataFrame:
     """The last changed document of each person whom the feed changes."""
-    lines = inputs.read("person_lines")
-    index = feed.index_lines(lines)
-    known = latest_fingerprints(inputs.history(PERSON), PERSON)
-    changes = feed.compare_records(feed.fail_batches(index), index, known).where(IS_CHANGE)
+    changes = feed.compare_records(feed.fail_batches(index), index, current).where(IS_CHANGE)
     last = feed.changed_documents(lines, ordering.latest_per_key(changes, PERSON.keys, FEED_ORDER))
     versions = layers.arrived_versions(last, PERSON, ["line_id"])
     return versions.withColumnRenamed("inserted_at", "modified_at")
 
 
-def _publish_current(store: Store, changed: DataFrame) -> DataFrame:
-    load = store.begin()
-    layers.upsert_current(load, PERSON, changed)
-    load.publish()
-    return store.read("current")
-
-
-def _publish_views(store: Store, changed: DataFrame, allowed: policies.Policies) -> DataFrame:
-    load = store.begin()
-    layers.replace_views(load, PERSON, changed, allowed)
-    load.publish()
-    return store.read("curated")
-
-
 def upsert_service_policy(
     spark: SparkSession, source: Source, lake: str | None = None
 ) -> DataFrame:
@@ -61,45 +43,60 @@ def effective_policy_paths(spark: SparkSession, source: Source) -> DataFrame:
 def upsert_current(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Store the current table, upsert the feed's changes, and tell what happened to each person."""
     inputs, store = open_inputs(spark, source), Store(spark, lake)
-    stored = inputs.history(PERSON)
-    _, changes = together(
+    stored, lines, start = inputs.history(PERSON), inputs.read("person_lines"), store.begin()
+    current, index = together(
         spark,
-        lambda: _publish_current(store, layers.inherited_current(stored, PERSON)),
-        lambda: _changed_persons(inputs),
+        lambda: start.replace("current", layers.inherited_current(stored, PERSON)),
+        lambda: feed.index_lines(lines),
     )
-    earlier = stored.select("person_id").distinct().withColumn("was_stored", F.lit(True))
+    start.publish()
+
+    load = store.begin()
+    layers.upsert_current(load, PERSON, _changed_persons(lines, index, current))
+    load.publish()
+
     action = "if(run_date IS NULL, 'kept', if(was_stored, 'updated', 'inserted'))"
     return (
-        _publish_current(store, changes)
-        .join(earlier, "person_id", "left")
+        store.read("current")
+        .join(current.selectExpr("person_id", "true AS was_stored"), "person_id", "left")
         .selectExpr("person_id", f"{action} AS action", "person_data", "modified_at")
     )
 
 
 def fan_out_services(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Rebuild the curated person table: each service's view of every current person."""
-    allowed = _person_policies(open_inputs(spark, source))
-    return _publish_views(Store(spark, lake), latest_per_key(spark, source), allowed)
+    store, allowed = Store(spark, lake), _person_policies(open_inputs(spark, source))
+    layers.rebuild_views(store, PERSON, latest_per_key(spark, source), allowed)
+    return store.read("curated")
 
 
 def scan_service(spark: SparkSession, source: Source, service: str = "storm_alerts") -> DataFrame:
     """Store the curated person table and serve one consumer from its own part of it."""
-    store = Store(spark)
-    allowed = _person_policies(open_inputs(spark, source))
-    _publish_views(store, latest_per_key(spark, source), allowed)
-    return layers.read_service(store, service)
+    lake = scratch_folder(spark)
+    fan_out_services(spark, source, lake)
+    return layers.read_service(Store(spark, lake), service)
 
 
 def replace_by_key(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Refresh the stored curated table for changed persons only, and tell which views moved."""
     inputs, store = open_inputs(spark, source), Store(spark, lake)
-    allowed = _person_policies(inputs)
-    before, changed = together(
+    lines = inputs.read("person_lines")
+    current, index, allowed = together(
         spark,
-        lambda: _publish_views(store, latest_per_key(spark, source), allowed),
-        lambda: stage(_changed_persons(inputs)),
+        lambda: stage(layers.inherited_current(inputs.history(PERSON), PERSON)),
+        lambda: feed.index_lines(lines),
+        lambda: _person_policies(inputs),
     )
-    after = _publish_views(store, changed, allowed)
+    changed, _ = together(
+        spark,
+        lambda: stage(_changed_persons(lines, index, current)),
+        lambda: layers.rebuild_views(store, PERSON, current, allowed),
+    )
+    before, load = store.read("curated"), store.begin()
+    layers.replace_views(load, PERSON, changed, allowed)
+    load.publish()
+
+    after = store.read("curated")
     old, new = (table.join(changed, "person_id", "left_semi") for table in (before, after))
     return views.compare_views(old, new, PERSON).selectExpr(
         "service", "person_id", "action", "new_data AS person_data", "modified_at"

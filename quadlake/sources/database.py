@@ -111,6 +111,7 @@ class DatabaseTable:
         return ", ".join(map(_quoted, self.schema.names))
 
     def create(self) -> None:
+        """Create the table unless it exists."""
         columns = [
             f"{_quoted(column.name)} {COLUMN_TYPES[column.dataType.simpleString()]}"
             for column in self.schema

@@ -60,6 +60,7 @@ class Inputs:
         return self._table(name) if run_dates is None else on_dates(self._table(name), run_dates)
 
     def history(self, entity: Entity) -> DataFrame:
+        """The stored versions of an entity."""
         return self.read(f"{entity.name}_history")
 
     def run_dates(self, name: str, among: Iterable[date] | None = None) -> list[date]:
@@ -73,6 +74,7 @@ Source = str | Inputs
 
 
 def open_inputs(spark: SparkSession, source: Source) -> Inputs:
+    """The inputs that a `Source` stands for."""
     return source if isinstance(source, Inputs) else Inputs(spark, source)
 
 

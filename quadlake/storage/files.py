@@ -52,5 +52,6 @@ class TemporaryFolder(Folder):
         self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
+        """Remove the folder, which this object itself made, right away."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

@@ -9,7 +9,7 @@ from quadlake.functions.documents import sorted_json
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.ingest import ingest_ndjson, register_policies
 from quadlake.jobs.lake import LakeInputs
-from quadlake.jobs.layers import Layers
+from quadlake.jobs.layers import Layers, upsert_current
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
@@ -129,7 +129,8 @@ def test_an_older_run_cannot_overwrite_a_newer_one(inputs, lake):
 
 
 def test_replaying_a_date_rewrites_only_its_own_changes(spark, odd_dir, model, lake):
-    feed.detect_changes(spark, odd_dir, lake)
+    for run_dates in (RUN_DATES[:3], RUN_DATES[3:]):
+        feed.detect_changes(spark, odd_dir, lake, run_dates)
     files = set(files_below(f"{lake}/changes"))
     replayed = feed.detect_changes(spark, odd_dir, lake, RUN_DATES[1:2])
     assert_same_rows(replayed, model.detect_changes())
@@ -140,6 +141,11 @@ def test_replaying_a_date_rewrites_only_its_own_changes(spark, odd_dir, model, l
 
 def test_repeating_the_upsert_changes_nothing(spark, odd_dir, model, lake):
     publishing.upsert_current(spark, odd_dir, lake)
+    store = Store(spark, lake)
+    current, load = store.read("current"), store.begin()
+    upsert_current(load, PERSON, current.where("run_date IS NOT NULL"))
+    load.publish()
+    assert_same_rows(store.read("current"), current)
     assert_same_rows(publishing.upsert_current(spark, odd_dir, lake), model.upsert_current())
 
 
@@ -149,6 +155,11 @@ def test_replacing_changed_persons_equals_a_full_rebuild(spark, odd_dir, model,
     assert_same_rows(Store(spark, lake).read("curated"), model.curated(PERSON.name, history))
 
 
+def test_a_rebuild_keeps_nothing_of_the_old_table(spark, odd_dir, empty_dir, lake):
+    publishing.fan_out_services(spark, odd_dir, lake)
+    assert publishing.fan_out_services(spark, empty_dir, lake).isEmpty()
+
+
 def test_a_backfill_leaves_the_views_of_the_newest_policies(spark, odd_dir, model, lake):
     assert not publishing.policy_backfill(spark, odd_dir, lake).isEmpty()
     assert_same_rows(Store(spark, lake).read("curated"), model.fan_out_services())
