@@ -156,9 +156,10 @@ def hotspots(history: DataFrame, entity: Entity) -> DataFrame:
         "trunc(to_date(inserted_at), 'month') AS month_start",
         *entity.keys,
         "array_distinct(changes.path) AS paths",
+        "size(paths) = 1 AS is_sole_cause",
     )
     return (
-        changed.selectExpr("*", "size(paths) = 1 AS is_sole_cause", "explode(paths) AS path")
+        changed.selectExpr("*", "explode(paths) AS path")
         .groupBy("month_start", "path")
         .agg(
             F.expr("count(*) AS versions"),

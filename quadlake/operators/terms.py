@@ -48,12 +48,11 @@ def _calendars(responses: DataFrame) -> DataFrame:
     return (
         with_content(responses, reads_numbers=True)
         .groupBy("run_date")
-        .agg(from_answer("content").alias("content"))
-        .selectExpr("run_date", "content IS NULL AS failed", f"posexplode_outer({envelope_rows()})")
-        .withColumnRenamed("col", "term")
+        .agg(from_answer("content").alias("content"), F.expr("NOT bool_or(usable) AS failed"))
+        .selectExpr("run_date", "failed", f"posexplode_outer({envelope_rows()}) AS (place, term)")
         .selectExpr(
             "run_date",
-            "pos + 1 AS row_no",
+            "place + 1 AS row_no",
             *columns,
             f"{digits_as_int(as_text(field('term', 'attr:rownumber')))} AS rownumber",
             "to_json(term) AS term_data",
