@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from quadlake import cli
 from quadlake.plans import catalog
@@ -18,6 +19,12 @@ def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/stats"), model_of(odd_dir).lookup_stats())
 
 
+@pytest.mark.parametrize("command", ["course", "person", "legacy-person"])
+def test_a_job_with_nothing_to_load_sets_up_empty_layers(spark, empty_dir, tmp_path, command):
+    cli.main([command, empty_dir, str(tmp_path)])
+    assert Store(spark, f"{tmp_path}/{command.removeprefix('legacy-')}").read("curated").isEmpty()
+
+
 def test_compacting_keeps_the_rows_and_names_the_old_folders(spark, odd_dir, tmp_path, capsys):
     cli.main(["term", odd_dir, str(tmp_path), "--last", "2026-01-05"])
     cli.main(["term", odd_dir, str(tmp_path)])
