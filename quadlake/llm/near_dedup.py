@@ -125,8 +125,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, rule: Similarity) -> D
     if members.where(is_large).isEmpty():
         return members
 
-    def shingle_seeds(part: pa.Array) -> Seeds:
-        bags = shingle_bags(part, rule.shingle_words)
+    def shingle_seeds(docs: pa.RecordBatch) -> Seeds:
+        bags = shingle_bags(docs["text"], rule.shingle_words)
         return Seeds(bags.elements, rows_of(bags.offsets), 0 * bags.weights, bags.weights)
 
     def add_up(docs: pa.RecordBatch, seeds: Seeds, _: Holders) -> pa.Table:

@@ -4,14 +4,17 @@ Seeds are word k-mers, thinned to the least hash of each window. Every seed is j
 earliest document that holds it, the matches with each such source are chained, and the chains are
 aligned word by word with that source.
 
-There are two sizes of seeds. Short ones survive edits. Long ones lead to the source of the whole
-passage even where each of its sentences was seen earlier somewhere else.
+That alone would miss a passage whose every sentence was seen earlier somewhere else. So the few
+stretches that are shared throughout, but not with any one source, are joined a second time, with
+each run of a whole passage's length as a seed. No exact repeat escapes both joins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,12 @@ from quadlake.llm.corpus import (
     text_bytes,
     with_fields,
 )
-from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, join_shared_seeds
+from quadlake.llm.seeds import SHARD_BYTES, Holders, SeedFinder, Seeds, join_shared_seeds
 from quadlake.llm.words import Words, gram_hashes, split_words
 
 _EXCERPTS = pa.schema(
-    [(name, pa.int64()) for name in (*DOCUMENT_KEY, "source_id", "excerpt_start")]
-    + [("excerpt", pa.binary()), ("chains", pa.list_(pa.list_(pa.list_(pa.int64()))))]
+    [(name, pa.int64()) for name in (*DOCUMENT_KEY, "source_id", "first_word", "first_byte")]
+    + [("text", pa.binary()), ("chains", pa.list_(pa.list_(pa.list_(pa.int64()))))]
 )
 _SPANS = ("start", "end", "source_start", "source_end")
 _PASSAGES = pa.schema(
@@ -51,7 +54,7 @@ class PassageRule:
         min_words: the least length of a passage. Words are what white space separates, and ASCII
             letters compare in either case.
         max_edit_rate: the words that may be inserted, deleted or replaced per word of the passage.
-        seed_words, seed_window: the length of short seeds, and of how many in a row one is kept.
+        seed_words, seed_window: the length of a seed, and of how many in a row one is kept.
         gap_cost: what a chain pays per skipped word, against one per matching word.
     """
 
@@ -65,12 +68,6 @@ class PassageRule:
         if not 0 < self.seed_words <= self.min_words - self.seed_window + 1 <= self.min_words:
             raise ValueError("A window of seeds must fit into the shortest passage")
 
-    @property
-    def seed_shapes(self) -> list[tuple[int, int]]:
-        """(words, window) of the short and the long seeds."""
-        long = max(self.seed_words, self.min_words * 4 // 5)
-        return [(self.seed_words, self.seed_window), (long, self.min_words - long + 1)]
-
     @property
     def min_chain_words(self) -> int:
         """Chains that span fewer words are taken for a shared phrase and are not aligned."""
@@ -81,37 +78,63 @@ def _words(text: bytes) -> Words:
     return split_words(Flat(np.frombuffer(text.lower(), np.uint8), np.array([0, len(text)])))
 
 
-def _word_seeds(texts: pa.Array, rule: PassageRule) -> Seeds:
-    data, offsets = flatten(texts)
+def _word_seeds(docs: pa.RecordBatch, length: int, window: int) -> Seeds:
+    """The k-mers of ``length`` words that have the least hash among ``window`` in a row."""
+    data, offsets = flatten(docs["text"])
     words = split_words(Flat(np.frombuffer(data.tobytes().lower(), np.uint8), offsets))
-    rows, found = rows_of(words.offsets), []
-    for shape, (length, window) in enumerate(rule.seed_shapes):
-        grams = gram_hashes(words.hashes, length)
-        least = sliding(np.minimum, grams, window)
-        in_one_text = rows[: len(least)] == rows[length + window - 2 :]
-        # A k-mer is the least of some window if it equals the greatest of its windows' minima.
-        opened = sliding(np.maximum, np.pad(least * in_one_text, window - 1), window)
-        chosen = np.flatnonzero(grams == opened[: len(grams)])
-        positions = chosen - words.offsets[rows[chosen]]
-        keys = mix(grams[chosen] + np.uint64(shape))
-        found.append((keys, rows[chosen], positions, np.full(len(chosen), length)))
-    return Seeds(*map(np.concatenate, zip(*found)))
-
-
-def _anchors_by_source(seeds: Seeds, holders: Holders, ids: np.ndarray, span: int) -> Iterator:
-    """(row, source id, anchors) wherever the matches with an earlier text cover ``span`` words."""
+    rows, grams = rows_of(words.offsets), gram_hashes(words.hashes, length)
+    least = sliding(np.minimum, grams, window)
+    in_one_text = rows[: len(least)] == rows[length + window - 2 :]
+    # A k-mer is the least of some window if it equals the greatest of its windows' minima.
+    opened = sliding(np.maximum, np.pad(least * in_one_text, window - 1), window)
+    chosen = np.flatnonzero(grams == opened[: len(grams)])
+    positions = chosen + (docs["first_word"].to_numpy() - words.offsets[:-1])[rows[chosen]]
+    return Seeds(mix(grams[chosen]), rows[chosen], positions, np.full(len(chosen), length))
+
+
+class _Matches(NamedTuple):
+    """Maximal runs of overlapping seeds that have one first holder and one diagonal in it."""
+
+    row: np.ndarray
+    source_id: np.ndarray
+    diagonal: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def _merge_seeds(seeds: Seeds, holders: Holders) -> _Matches:
     diagonals = holders.first_position - seeds.position
-    matches = np.stack([seeds.row, holders.first_id, diagonals, seeds.position, seeds.length])
-    matches = matches[:, holders.first_id < ids[seeds.row]]
-    matches = matches[:, np.lexsort(matches[3::-1])]
-    firsts, ends = merge_intervals(run_heads(*matches[:3]), matches[3], matches[3] + matches[4])
-    rows, sources, diagonals, starts, _ = matches[:, firsts]
+    columns = np.stack([seeds.row, holders.first_id, diagonals, seeds.position, seeds.length])
+    columns = columns[:, np.lexsort(columns[3::-1])]
+    firsts, ends = merge_intervals(run_heads(*columns[:3]), columns[3], columns[3] + columns[4])
+    return _Matches(*columns[:4, firsts], ends)
+
+
+def _anchors_by_source(matches: _Matches, ids: np.ndarray, span: int) -> Iterator:
+    """(row, source id, anchors) wherever the matches with an earlier text cover ``span`` words."""
+    rows, sources, diagonals, starts, ends = matches
     anchors = np.stack([starts, starts + diagonals, ends - starts], axis=1)
-    groups = np.flatnonzero(run_heads(rows, sources))
-    spans = np.maximum.reduceat(ends, groups) - np.minimum.reduceat(starts, groups)
-    for (first, last), covered in zip(pairwise([*groups.tolist(), len(rows)]), spans.tolist()):
-        if covered >= span:
-            yield rows[first], sources[first], list(map(Anchor._make, anchors[first:last].tolist()))
+    firsts = np.flatnonzero(run_heads(rows, sources))
+    spans = np.maximum.reduceat(ends, firsts) - np.minimum.reduceat(starts, firsts)
+    wanted = (spans >= span) & (sources[firsts] < ids[rows[firsts]])
+    for first, last in zip(firsts[wanted], np.append(firsts, len(rows))[1:][wanted]):
+        yield rows[first], sources[first], list(map(Anchor._make, anchors[first:last].tolist()))
+
+
+def _unexplained(matches: _Matches, rule: PassageRule) -> Iterator[tuple[int, int, int]]:
+    """(row, start, end) of the would-be passages that seeds cover but no single match contains."""
+    slack, room = rule.seed_window - 1, matches.end.max(initial=0) + 2 * rule.min_words
+    starts, ends = (matches.row * room + column for column in (matches.start, matches.end))
+    padded = starts - np.minimum(slack, matches.start)
+    order = np.argsort(padded)
+    firsts, covered = merge_intervals(run_heads(0 * order), padded[order], ends[order] + slack)
+    # Ranges of first words: those of covered stretches count up, those of single matches down.
+    opens, closes = np.append(padded[order][firsts], starts), np.append(covered, ends) - rule.min_words + 1
+    steps = np.where(np.arange(len(opens)) < len(firsts), 1, -1) * (opens < closes)
+    places, numbers = np.unique(np.append(opens, closes), return_inverse=True)
+    is_open = np.cumsum(np.bincount(numbers, np.append(steps, -steps))) > 0
+    starts, ends = places[np.diff(is_open, prepend=False)].reshape(-1, 2).T
+    return zip(starts // room, starts % room, ends % room + rule.min_words - 1)
 
 
 def _regions(anchors: list[Anchor], rule: PassageRule) -> list[tuple[int, int, list]]:
@@ -129,50 +152,64 @@ def _regions(anchors: list[Anchor], rule: PassageRule) -> list[tuple[int, int, l
     return regions
 
 
-def _chain_matches(
-    docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRule
-) -> pa.Table:
-    """The excerpts to align, each with its chains in words from the excerpt's start."""
-    ids, excerpts, current = docs["doc_id"].to_numpy(), [], None
-    for row, source_id, anchors in _anchors_by_source(seeds, holders, ids, rule.min_chain_words):
-        for first, last, chains in _regions(anchors, rule):
-            if row != current:
-                current, text = row, docs["text"][row].as_py()
-                words = _words(text)
-            start, end = words.starts[first], words.ends[:last][-1]
-            moved = [[(x - first, y, length) for x, y, length in chain] for chain in chains]
-            key = ids[row], docs["text_key"][row].as_py()
-            excerpts.append((*key, source_id, start, text[start:end], moved))
-    return pa.Table.from_pylist([dict(zip(_EXCERPTS.names, row)) for row in excerpts], _EXCERPTS)
+def _cut_excerpts(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRule) -> pa.Table:
+    """The excerpts to align, with their source and chains; and without, those to search again."""
+    matches, excerpts = _merge_seeds(seeds, holders), []
+    by_source = _anchors_by_source(matches, docs["doc_id"].to_numpy(), rule.min_chain_words)
+    wanted = [(row, None, start, end, None) for row, start, end in _unexplained(matches, rule)]
+    wanted += [(*pair, *region) for *pair, anchors in by_source for region in _regions(anchors, rule)]
+    for row, of_row in groupby(sorted(wanted, key=itemgetter(0)), itemgetter(0)):
+        (doc,) = docs.slice(row, 1).to_pylist()
+        words = _words(doc["text"])
+        for _, source_id, first, last, chains in of_row:
+            first = max(first, doc["first_word"])
+            start = words.starts[first - doc["first_word"]]
+            excerpt = {
+                "text_key": doc["whole_key"],
+                "source_id": source_id,
+                "first_word": first,
+                "first_byte": doc["first_byte"] + start,
+                "text": doc["text"][start : words.ends[: last - doc["first_word"]][-1]],
+                "chains": chains,
+            }
+            excerpts.append(doc | excerpt)
+    return pa.Table.from_pylist(excerpts, _EXCERPTS)
+
+
+def _search(parts: DataFrame, seeds: SeedFinder, rule: PassageRule, shard_bytes: int) -> DataFrame:
+    """Stage the excerpts of texts that begin at a ``first_word`` and ``first_byte`` of a document."""
+    keys = {"whole_key": F.col("text_key"), "text_key": F.xxhash64("text_key", "first_word")}
+    cut, schema = partial(_cut_excerpts, rule=rule), from_arrow_schema(_EXCERPTS)
+    return stage_and_release(join_shared_seeds(parts.withColumns(keys), seeds, cut, schema, shard_bytes))
+
+
+def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRule) -> Iterator:
+    words = _words(excerpt["text"])
+    hashes, covered = words.hashes.tolist(), 0
+    for anchors in excerpt["chains"]:
+        chain = [Anchor(x - excerpt["first_word"], y, length) for x, y, length in anchors]
+        if min(chain[-1].start + chain[-1].length + rule.seed_window, len(hashes)) <= covered:
+            continue
+        for found in align_chain(chain, hashes, source_hashes, rule.max_edit_rate, rule.min_words):
+            if found.end - found.start >= rule.min_words:
+                covered = max(covered, found.end)
+                yield excerpt | {
+                    "start": excerpt["first_byte"] + words.starts[found.start],
+                    "end": excerpt["first_byte"] + words.ends[found.end - 1],
+                    "source_start": source.starts[found.source_start],
+                    "source_end": source.ends[found.source_end - 1],
+                    "n_words": found.end - found.start,
+                    "edits": found.edits,
+                }
 
 
 def _align(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    current = None
     for batch in batches:
         passages = []
-        for row in batch.to_pylist():
-            if row["source"] != current:
-                current, source = row["source"], _words(row["source"])
-                source_hashes = source.hashes.tolist()
-            words = _words(row["excerpt"])
-            hashes, covered = words.hashes.tolist(), 0
-            for chain in row["chains"]:
-                if chain[-1][0] + chain[-1][2] <= covered:
-                    continue
-                for found in align_chain(
-                    chain, hashes, source_hashes, rule.max_edit_rate, rule.min_words
-                ):
-                    if found.end - found.start >= rule.min_words:
-                        covered = max(covered, found.end)
-                        measures = {
-                            "start": row["excerpt_start"] + words.starts[found.start],
-                            "end": row["excerpt_start"] + words.ends[found.end - 1],
-                            "source_start": source.starts[found.source_start],
-                            "source_end": source.ends[found.source_end - 1],
-                            "n_words": found.end - found.start,
-                            "edits": found.edits,
-                        }
-                        passages.append(row | measures)
+        for text, excerpts in groupby(batch.to_pylist(), itemgetter("source")):
+            source_hashes = (source := _words(text)).hashes.tolist()
+            for excerpt in excerpts:
+                passages += _passages(excerpt, source, source_hashes, rule)
         yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
 
@@ -188,16 +225,14 @@ def find_passages(
     Rows with a null id take no part, and repeated rows count once.
     """
     texts = keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL")
-    excerpts = join_shared_seeds(
-        texts,
-        partial(_word_seeds, rule=rule),
-        partial(_chain_matches, rule=rule),
-        from_arrow_schema(_EXCERPTS),
-        shard_bytes,
-    )
+    whole = texts.selectExpr("*", "0L AS first_word", "0L AS first_byte")
+    short_seeds = partial(_word_seeds, length=rule.seed_words, window=rule.seed_window)
+    first = _search(whole, short_seeds, rule, shard_bytes)
+    full_seeds = partial(_word_seeds, length=rule.min_words, window=1)
+    second = _search(first.where("source_id IS NULL"), full_seeds, rule, shard_bytes)
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.
     sources = texts.selectExpr("doc_id AS source_id", "text AS source")
-    beside = stage_and_release(excerpts).join(sources, "source_id")
+    beside = first.union(second).join(sources, "source_id")
     return beside.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES)).distinct()
 
 

@@ -49,7 +49,7 @@ class Holders(NamedTuple):
     total: np.ndarray
 
 
-SeedFinder = Callable[[pa.Array], Seeds]
+SeedFinder = Callable[[pa.RecordBatch], Seeds]
 
 
 def _pack(entries: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
@@ -91,7 +91,7 @@ def _read_shard(shard: pa.Table, find_seeds: SeedFinder) -> tuple[pa.RecordBatch
     (docs,) = shard.take(distinct).combine_chunks().to_batches()
     found = []
     for first, texts in text_slices(docs["text"]):
-        seeds = find_seeds(texts)
+        seeds = find_seeds(docs.slice(first, len(texts)))
         found.append(seeds._replace(key=seeds.key.view(np.int64), row=seeds.row + first))
     return docs, Seeds(*map(np.concatenate, zip(*found)))
 
@@ -132,7 +132,7 @@ def join_shared_seeds(
 
     Args:
         texts: `keyed_texts` without null ids.
-        find_seeds: gives the seeds of some texts; those of one key in order of row and position.
+        find_seeds: gives the seeds of some rows; those of one key in order of row and position.
         use: turns a shard's documents, shared seeds and their holders into rows of ``schema``.
     """
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]

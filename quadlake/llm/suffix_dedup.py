@@ -58,9 +58,9 @@ _DIGEST_BYTES = 16
 _NO_WINDOW = np.iinfo(np.int64).max
 
 
-def _window_seeds(texts: pa.Array, window: int) -> Seeds:
+def _window_seeds(docs: pa.RecordBatch, window: int) -> Seeds:
     """Each run of consecutive windows that have one seed: its first window and their number."""
-    data, offsets = flatten(texts)
+    data, offsets = flatten(docs["text"])
     gram = math.ceil(window * 0.6)
     borders = np.zeros(len(data) + 1, bool)
     borders[offsets] = True
