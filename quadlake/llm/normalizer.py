@@ -36,6 +36,14 @@ def _occurrences(texts: Flat | Aligned, needle: bytes) -> np.ndarray:
     return found
 
 
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, where its character starts."""
+    starts, continued = np.arange(len(data)), np.flatnonzero(data & 0xC0 == 0x80)
+    for _ in range(3):
+        starts[continued] = starts[continued - 1]
+    return starts
+
+
 class CharacterMap:
     """A model's compiled rules: a double-array trie of source strings, and their replacements."""
 
@@ -98,8 +106,11 @@ class Normalizer(NamedTuple):
 
     def normalize(self, texts: Flat) -> tuple[Aligned, np.ndarray]:
         """The normalised texts with plain spaces, and per text the source position of its end."""
-        result, ends = self._apply_rules(texts), texts.offsets[1:].copy()
+        result, is_blank = self._apply_rules(texts)
+        begins, ends = texts.offsets[:-1], texts.offsets[1:].copy()
         if self.squeezes_spaces:
+            solid = np.append(np.flatnonzero(~is_blank), len(is_blank))
+            begins = solid[solid.searchsorted(begins)]
             result = result.without(_surplus_spaces(result))
         if (marks := _occurrences(result, SPACE_MARK.encode())).size:
             result = result._replace(data=result.data.copy())
@@ -114,36 +125,36 @@ class Normalizer(NamedTuple):
             ends[trailing > 0] = result.origins[cuts[trailing > 0]]
             result = result.without(ranges(cuts, trailing))
             is_filled = np.diff(result.offsets) > 0
-        return self._add_space(result, ends, is_filled & self.adds_space), ends
+        is_wanted = is_filled & self.adds_space
+        places = result.offsets[1:] if self.space_is_suffix else result.offsets[:-1]
+        origins = ends if self.space_is_suffix else begins
+        spaced = Aligned(
+            np.insert(result.data, places[is_wanted], SPACE),
+            result.offsets + offsets_of(is_wanted),
+            np.insert(result.origins, places[is_wanted], origins[is_wanted]),
+        )
+        return spaced, ends
 
-    def _apply_rules(self, texts: Flat) -> Aligned:
-        """Scan from the left, replacing the longest rule at each place."""
+    def _apply_rules(self, texts: Flat) -> tuple[Aligned, np.ndarray]:
+        """Replace the longest rule at each place, and tell which source bytes gave just a space."""
         matches = [self.rules.matches(texts) + np.array([[0], [0], [len(texts.data)], [0]])]
         for piece in sorted(self.protected, key=len):
             starts = _occurrences(texts, piece)
             matches.append(np.stack([starts, np.full(len(starts), len(piece))] * 2))
         # Of the matches at one place the last is wanted: a protected piece, else the longest rule.
         matches = np.concatenate(matches, axis=1)[:, ::-1]
+        is_blank = texts.data == SPACE
         if not matches.size:
-            return Aligned(*texts, np.arange(len(texts.data)))
+            return Aligned(*texts, _character_starts(texts.data)), is_blank
         matches = matches[:, np.unique(matches[0], return_index=True)[1]]
         starts, lengths, values, sizes = matches[:, _leftmost(matches[0], matches[0] + matches[1])]
         sources, counts = np.arange(len(texts.data)), np.ones(len(texts.data), np.int64)
         counts[ranges(starts, lengths)] = 0
         sources[starts], counts[starts] = values, sizes
-        data = np.concatenate([texts.data, self.rules.replacements])[ranges(sources, counts)]
-        origins = np.repeat(np.arange(len(counts)), counts)
-        return Aligned(data, offsets_of(counts)[texts.offsets], origins)
-
-    def _add_space(self, texts: Aligned, ends: np.ndarray, is_wanted: np.ndarray) -> Aligned:
-        places, origins = texts.offsets[1:] if self.space_is_suffix else texts.offsets[:-1], ends.copy()
-        inner = np.flatnonzero(places < texts.offsets[1:])
-        origins[inner] = texts.origins[places[inner]]
-        return Aligned(
-            np.insert(texts.data, places[is_wanted], SPACE),
-            texts.offsets + offsets_of(is_wanted),
-            np.insert(texts.origins, places[is_wanted], origins[is_wanted]),
-        )
+        pool = np.concatenate([texts.data, self.rules.replacements])
+        is_blank[ranges(starts, lengths)] = np.repeat((sizes == 1) & (pool[values] == SPACE), lengths)
+        origins = np.repeat(_character_starts(texts.data), counts)
+        return Aligned(pool[ranges(sources, counts)], offsets_of(counts)[texts.offsets], origins), is_blank
 
 
 def _surplus_spaces(texts: Aligned) -> np.ndarray:
