@@ -12,8 +12,8 @@ from quadlake.llm.words import SPACE, Words, sorted_per_text, split_words
 GOOD, ABSTAIN, BAD = 1, 0, -1
 _BLANK, _LOWER, _UPPER, _DIGIT, _SENTENCE_END, _PUNCTUATION, _SYMBOL = range(7)
 
-# Before seeing any votes, a labeller counts as right in seven of ten.
-_PRIOR_RIGHT, _PRIOR_VOTES = 7, 10
+# Before seeing any votes, a labeller counts as right in nine of ten.
+_PRIOR_RIGHT, _PRIOR_VOTES = 9, 10
 # Labellers overlap, so their agreement proves less than the model thinks. None is trusted beyond.
 _MAX_ACCURACY = 0.99
 _TOLERANCE = 1e-7
