@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.llm import bagminhash
@@ -167,9 +167,8 @@ def _tile_links(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
     return (
         placed.join(texts, "node")
         .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
-        .selectExpr(
-            "bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "group", "text"
-        )
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .select("bucket", "low", "high", "group", "text")
         .groupBy("bucket", "low", "high")
         .applyInArrow(compare_tile, "group long, root long")
     )
@@ -188,7 +187,7 @@ def _first_document() -> Column:
 
 
 def find_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Per distinct document: its key, ``class_id``, ``class_size`` and whether it is ``kept``.
+    """Per distinct document: its key and ``rows``, ``class_id``, ``class_size`` and ``kept``.
 
     A class is a connected group of links, its id is its least ``doc_id``, and its size counts
     input rows. Exactly one document of each class is kept: the one with that id.
@@ -219,8 +218,10 @@ def find_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     grouped = _grouped(_grouped(nodes, stars, "node"), bridges, "group")
     classes = grouped.groupBy("group").agg(_first_document(), F.sum("copies").alias("class_size"))
     by_digest = look_up(grouped.select(*_DIGEST, "group"), classes, "group")
-    return look_up(sketches.select(*DOCUMENT_KEY, *_DIGEST).distinct(), by_digest, _DIGEST).selectExpr(
+    documents = sketches.groupBy(*DOCUMENT_KEY, *_DIGEST).agg(F.count("*").alias("rows"))
+    return look_up(documents, by_digest, _DIGEST).selectExpr(
         *DOCUMENT_KEY,
+        "rows",
         "first.doc_id AS class_id",
         "class_size",
         "doc_id <=> first.doc_id AND text_key = first.text_key AS kept",
@@ -236,7 +237,6 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """One unchanged row of each class, even where the kept document's row is repeated."""
     name = unused_name(docs, "_kept")
     kept = find_classes(docs, rule).where("kept")
-    kept = stage(kept.select(*DOCUMENT_KEY, F.struct(*DOCUMENT_KEY).alias(name)))
-    copy = F.row_number().over(Window.partitionBy(name).orderBy(F.xxhash64(F.to_json(F.struct("*")))))
-    rows = attach(docs, kept).where(F.col(name).isNotNull())
-    return rows.withColumn(name, copy).where(F.col(name) == 1).drop(name)
+    kept = stage(kept.select(*DOCUMENT_KEY, F.struct(*DOCUMENT_KEY, "rows").alias(name)))
+    rows, is_repeated = attach(docs, kept), F.col(name)["rows"] > 1
+    return rows.where(~is_repeated).union(rows.where(is_repeated).dropDuplicates([name])).drop(name)
