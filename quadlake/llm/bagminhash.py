@@ -1,4 +1,4 @@
-"""Bags of word shingles, their BagMinHash signatures and their exact weighted Jaccard similarity."""
+"""Bags of word shingles, their BagMinHash signatures and their weighted Jaccard similarity."""
 
 from typing import NamedTuple
 

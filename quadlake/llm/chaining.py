@@ -13,7 +13,7 @@ _NO_CHAIN = (float("-inf"), -1)
 
 
 class Anchor(NamedTuple):
-    """``length`` equal words, from ``start`` in the text and from ``source_start`` in its source."""
+    """``length`` equal words, from ``start`` in the text and ``source_start`` in its source."""
 
     start: int
     source_start: int

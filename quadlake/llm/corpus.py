@@ -70,7 +70,7 @@ def valid_text() -> Column:
 
 
 def _document_key() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_key")]
+    return [F.expr("bigint(doc_id) AS doc_id"), F.xxhash64(text_bytes()).alias("text_key")]
 
 
 def keyed_texts(docs: DataFrame, text: Column) -> DataFrame:

@@ -142,7 +142,7 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     weak = parts.where("weak").selectExpr(
         "*", f"explode(sequence((start - {reach}) div {width}, (end + {reach}) div {width})) AS bin"
     )
-    partners = parts.selectExpr("*", f"explode(sequence(start div {width}, end div {width})) AS bin")
+    partners = parts.selectExpr("*", f"explode(sequence(start div {width}, end div {width})) bin")
     complements = f"""
         part.key = partner.key AND part.scope = partner.scope AND part.bin = partner.bin
         AND partner.start <= part.end + {reach} AND part.start <= partner.end + {reach}
@@ -152,10 +152,11 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def with_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
-    """Add ``secrets``: the (kind, start, end) of each reported part, by start and then as in `PARTS`.
+    """Add ``secrets``: each reported part's (kind, start, end), by start and then as in `PARTS`.
 
-    Positions count code points, and ends are exclusive. Spans of different kinds may overlap. A weak
-    secret needs an identifier or an endpoint within ``reach`` characters, and those need a secret.
+    Positions count code points, and ends are exclusive. Spans of different kinds may overlap.
+    A weak secret needs an identifier or an endpoint within ``reach`` characters, and a weak one of
+    those needs a secret.
 
     Every input row gives one row, whatever its id. Null and empty texts get an empty list.
     """

@@ -99,8 +99,9 @@ def _verify(texts: Flat, candidates: Iterator, items: Sequence[bytes], edit_rate
         allowed = int(edit_rate * len(item))
         # One region serves every origin up to ``allowed`` bytes further on.
         covered = row, number, origin + allowed
-        start = max(texts.offsets[row], origin - allowed - cgk.stride_of(len(item)))
-        end = min(texts.offsets[row + 1], origin + len(item) + 2 * allowed + cgk.stride_of(len(item)))
+        slack = allowed + cgk.stride_of(len(item))
+        start = max(texts.offsets[row], origin - slack)
+        end = min(texts.offsets[row + 1], origin + allowed + len(item) + slack)
         edits = substring_distance(item, texts.data[start:end].tobytes())
         if edits <= fewest.get((row, number), allowed):
             fewest[row, number] = edits

@@ -47,7 +47,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The principal axes, as columns, of all directions in ``vector`` that have the usual length."""
+    """The principal axes, as columns, of the directions of each ``vector`` of the usual length."""
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     length = lengths.agg(F.expr("max(struct(count, length)).length")).first()[0]
     if length is None or length > MAX_AXES:
@@ -79,7 +79,10 @@ def similar_pairs(
     norms = np.linalg.norm(rows, axis=1)
     turned = _unit(rows) @ axes if len(axes) == rows.shape[1] else _unit(rows)
     cuts = np.unique(np.linspace(0, rows.shape[1], _STAGES + 1).astype(int))
-    stages = [(turned[:, a:b].copy(), np.linalg.norm(turned[:, b:], axis=1)) for a, b in pairwise(cuts)]
+    stages = [
+        (turned[:, start:end].copy(), np.linalg.norm(turned[:, end:], axis=1))
+        for start, end in pairwise(cuts)
+    ]
     for at in range(0, len(own), _STRIP_ROWS):
         strip, sums, remaining = own[at : at + _STRIP_ROWS], 0, iter(stages)
         for part, rest in remaining:
@@ -100,7 +103,7 @@ def similar_pairs(
 
 
 def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Per tile and linked node: the vectors it is linked with there, and a node of its component."""
+    """Per tile and linked node: how many vectors it links with there, and a connected node."""
     axes = principal_axes(nodes)
 
     def compare_tile(tile: pa.Table) -> pa.Table:
@@ -131,7 +134,9 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
     )
 
 
-def with_components(vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048) -> DataFrame:
+def with_components(
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048
+) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` has at least this cosine, in doubles.
 
     Adds ``n_links``, the other rows linked directly; ``component_id``, the least ``vec_id`` that

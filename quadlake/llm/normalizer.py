@@ -79,7 +79,7 @@ class CharacterMap:
 
 
 def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of some sorted matches a scan from the left takes. Only overlapping ones need a look."""
+    """Which of the sorted matches a scan from the left takes. Only overlapping ones need a look."""
     taken = np.ones(len(starts), bool)
     taken[1:] = starts[1:] >= np.maximum.accumulate(ends)[:-1]
     reached = 0
@@ -152,9 +152,10 @@ class Normalizer(NamedTuple):
         counts[ranges(starts, lengths)] = 0
         sources[starts], counts[starts] = values, sizes
         pool = np.concatenate([texts.data, self.rules.replacements])
-        is_blank[ranges(starts, lengths)] = np.repeat((sizes == 1) & (pool[values] == SPACE), lengths)
-        origins = np.repeat(_character_starts(texts.data), counts)
-        return Aligned(pool[ranges(sources, counts)], offsets_of(counts)[texts.offsets], origins), is_blank
+        gives_space = (sizes == 1) & (pool[values] == SPACE)
+        is_blank[ranges(starts, lengths)] = np.repeat(gives_space, lengths)
+        data, offsets = pool[ranges(sources, counts)], offsets_of(counts)[texts.offsets]
+        return Aligned(data, offsets, np.repeat(_character_starts(texts.data), counts)), is_blank
 
 
 def _surplus_spaces(texts: Aligned) -> np.ndarray:

@@ -129,7 +129,8 @@ def _unexplained(matches: _Matches, rule: PassageRule) -> Iterator[tuple[int, in
     order = np.argsort(padded)
     firsts, covered = merge_intervals(run_heads(0 * order), padded[order], ends[order] + slack)
     # Ranges of first words: those of covered stretches count up, those of single matches down.
-    opens, closes = np.append(padded[order][firsts], starts), np.append(covered, ends) - rule.min_words + 1
+    opens = np.append(padded[order][firsts], starts)
+    closes = np.append(covered, ends) - rule.min_words + 1
     steps = np.where(np.arange(len(opens)) < len(firsts), 1, -1) * (opens < closes)
     places, numbers = np.unique(np.append(opens, closes), return_inverse=True)
     is_open = np.cumsum(np.bincount(numbers, np.append(steps, -steps))) > 0
@@ -152,12 +153,15 @@ def _regions(anchors: list[Anchor], rule: PassageRule) -> list[tuple[int, int, l
     return regions
 
 
-def _cut_excerpts(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRule) -> pa.Table:
+def _cut_excerpts(
+    docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRule
+) -> pa.Table:
     """The excerpts to align, with their source and chains; and without, those to search again."""
     matches, excerpts = _merge_seeds(seeds, holders), []
     by_source = _anchors_by_source(matches, docs["doc_id"].to_numpy(), rule.min_chain_words)
     wanted = [(row, None, start, end, None) for row, start, end in _unexplained(matches, rule)]
-    wanted += [(*pair, *region) for *pair, anchors in by_source for region in _regions(anchors, rule)]
+    for row, source_id, anchors in by_source:
+        wanted += [(row, source_id, *region) for region in _regions(anchors, rule)]
     for row, of_row in groupby(sorted(wanted, key=itemgetter(0)), itemgetter(0)):
         (doc,) = docs.slice(row, 1).to_pylist()
         words = _words(doc["text"])
@@ -177,10 +181,11 @@ def _cut_excerpts(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: Pa
 
 
 def _search(parts: DataFrame, seeds: SeedFinder, rule: PassageRule, shard_bytes: int) -> DataFrame:
-    """Stage the excerpts of texts that begin at a ``first_word`` and ``first_byte`` of a document."""
+    """Stage the excerpts of texts that begin at a document's ``first_word`` and ``first_byte``."""
     keys = {"whole_key": F.col("text_key"), "text_key": F.xxhash64("text_key", "first_word")}
     cut, schema = partial(_cut_excerpts, rule=rule), from_arrow_schema(_EXCERPTS)
-    return stage_and_release(join_shared_seeds(parts.withColumns(keys), seeds, cut, schema, shard_bytes))
+    excerpts = join_shared_seeds(parts.withColumns(keys), seeds, cut, schema, shard_bytes)
+    return stage_and_release(excerpts)
 
 
 def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRule) -> Iterator:

@@ -51,7 +51,7 @@ def _without_normalizer(model: bytes) -> bytes:
 
 
 class PieceEncoder:
-    """Normalises with alignment, has the library merge pieces, and projects them onto the source."""
+    """Normalises with alignment, has the library merge pieces, and projects them on the source."""
 
     def __init__(self, model: bytes):
         fields = _fields(model)

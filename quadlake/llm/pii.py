@@ -45,7 +45,7 @@ DETECTORS = (
     Detector("masked_email", _cues("[at]", "(at)", " [at] ", " (at) "), parsers.email),
     Detector("ipv6", (":",), parsers.ipv6),
     Detector("url_login", ("://",), parsers.url_login),
-    Detector("local_phone", _cues("tel", "telephone", "phone", "mobile", "fax"), parsers.local_phone),
+    Detector("local_phone", _cues("tel", "telephone", "phone", "fax"), parsers.local_phone),
     Detector("iban", _cues("iban"), parsers.iban),
     Detector("ssn", _cues("ssn", "social security"), parsers.social_security),
     Detector("account", _cues("account", "acct", "konto", "compte", "cuenta"), parsers.account),
@@ -93,7 +93,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 
     def find_personal_data(texts: pa.Array) -> pa.Array:
         automaton = build_automaton()
-        return pa.array([find_spans(text, automaton) for text in texts.to_pylist()], pa.list_(_SPAN))
+        spans = [find_spans(text, automaton) for text in texts.to_pylist()]
+        return pa.array(spans, pa.list_(_SPAN))
 
     find = F.arrow_udf(find_personal_data, from_arrow_type(pa.list_(_SPAN)))
     return with_fields(prepared(docs), F.struct(find(valid_text()).alias("personal_data")))
@@ -109,7 +110,7 @@ def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace each span in ``text`` by its kind, such as ``<EMAIL>``; overlapping spans get one tag.
+    """Replace each span in ``text`` by its kind, such as ``<EMAIL>``; overlapping ones get one tag.
 
     Texts without personal data, null ones included, and all other columns stay as they are.
     """

@@ -32,7 +32,7 @@ URL_RULES = (
 def _cut_summary() -> list[Column]:
     return [
         F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
-        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.expr("aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     ]
@@ -80,7 +80,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vector: its links within its label, its component, and whether it is the one that stays."""
+    """Per vector: its links within its label, its component, and whether it is the one to keep."""
     vectors = read_table(spark, folder, "embeddings")
     return with_components(vectors).select("vec_id", "n_links", "component_id", "kept")
 
@@ -106,14 +106,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the probability that it is good prose, and whether that is likelier than not."""
+    """Per document: the probability that it is good prose, and whether that is at least a half."""
     scored = with_quality(read_table(spark, folder, "documents"))
     return scored.selectExpr("doc_id", "quality_score", "quality_score >= 0.5 AS kept")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: whether `URL_RULES`, or else the content of its template's pages, let it pass."""
-    judged = judge_urls(read_table(spark, folder, "pages"), looks_like_junk(F.col("html")), URL_RULES)
+    pages = read_table(spark, folder, "pages")
+    judged = judge_urls(pages, looks_like_junk(F.col("html")), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

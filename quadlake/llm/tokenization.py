@@ -29,9 +29,9 @@ def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
 def with_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
     """Add the ``ids`` of ``text``, without begin and end ids, and their ``starts`` and ``ends``.
 
-    The ids are the library's own. Piece ``i`` came from the bytes ``starts[i]`` up to ``ends[i]`` of
-    the text in UTF-8. Where one character or rule gives several pieces, the last has its span and
-    the others an empty one. With ``decode``, ``decoded`` is the text that the ids give back.
+    The ids are the library's own. Piece ``i`` came from the bytes ``starts[i]`` up to ``ends[i]``
+    of the text in UTF-8. Where one character or rule gives several pieces, the last has its span
+    and the others an empty one. With ``decode``, ``decoded`` is the text that the ids give back.
 
     Each row is encoded on its own and whole. A null or empty text gives empty lists, and bytes that
     are not UTF-8 are first replaced by U+FFFD.
@@ -44,7 +44,9 @@ def with_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> DataF
         parts = text_slices(texts, _SLICE_BYTES, _SLICE_ROWS)
         encoded = pa.concat_arrays([encoder.encode(part) for _, part in parts])
         fields = dict(zip(encoded.type.names, encoded.flatten()))
-        return struct_array(**fields, decoded=_decode(decoder, fields["ids"])) if decode else encoded
+        if decode:
+            fields["decoded"] = _decode(decoder, fields["ids"])
+        return struct_array(**fields)
 
     encode = F.arrow_udf(encode_pieces, _ENCODING + (", decoded string" if decode else ""))
     return with_fields(prepared(docs), encode(valid_text()))

@@ -91,7 +91,7 @@ def _generalised_segments(paths: DataFrame, settings: TemplateSettings) -> DataF
     ).withColumn("segment", by_form)
     place = ["tree", "depth", "segment"]
     common = segments.groupBy(*place).count().where(F.col("count") >= settings.min_support)
-    so_far = Window.partitionBy("path_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("path_id").orderBy("depth")
     # A node is named by a running hash, since spelling out all prefixes of a path is quadratic.
     return (
         look_up(segments, common, place, "left")
@@ -162,8 +162,8 @@ def judge_urls(
 
     The verdict is that of the longest rule that fits, else that of the template. The host runs from
     the first ``://`` to a ``/``, ``?`` or ``#`` and is put in lower case; the path runs on to a
-    ``?`` or ``#``. Both are empty for a null ``url`` or one without ``://``, and such rows share one
-    template. A template without labels is allowed, and repeated rows each count as a label.
+    ``?`` or ``#``. Both are empty for a null ``url`` or one without ``://``, and such rows share
+    one template. A template without labels is allowed, and repeated rows each count as a label.
     """
     templates = learn_templates(pages, is_bad, settings)
     facts = templates.selectExpr("struct(host, path) AS key", "template", "purity")

@@ -25,11 +25,12 @@ def gap(before, after):
     )
 
 
-@given(st.sets(st.builds(Anchor, st.integers(0, 40), st.integers(0, 40), st.integers(1, 9)), min_size=1))
+@given(st.sets(st.builds(Anchor, *[st.integers(0, 40)] * 2, st.integers(1, 9)), min_size=1))
 def test_the_first_chain_is_as_good_as_quadratic_chaining(anchors):
     best = {}
     for anchor in sorted(anchors):
-        joined = [s - GAP_COST * sum(gap(a, anchor)) for a, s in best.items() if min(gap(a, anchor)) >= 0]
+        earlier = [other for other in best if min(gap(other, anchor)) >= 0]
+        joined = [best[other] - GAP_COST * sum(gap(other, anchor)) for other in earlier]
         best[anchor] = anchor.length + max([0, *joined])
     chains = chain_anchors(list(anchors), GAP_COST)
     gaps = [gap(*pair) for pair in pairwise(chains[0])]
@@ -52,7 +53,7 @@ def test_fuzzy_passages_are_found_and_truly_aligned(spark):
         words = prose.with_changed_words(" ".join(words), len(words) // 20).split(" ")
         words[20:22], words[50:50] = [], ["more", "words"]
         rows.append((100 + at, f"{prose.text(30)}\n{'  '.join(words)} {prose.text(30)}"))
-    rows += [(200 + at, " ".join(words[:35] + prose.words(60))) for at, words in enumerate(passages)]
+    rows += [(200 + at, " ".join(old[:35] + prose.words(60))) for at, old in enumerate(passages)]
     found = find_passages(table(spark, rows), shard_bytes=20_000).collect()
     assert {(p.doc_id, p.source_id) for p in found} == {(100 + at, at) for at in range(30)}
     for passage in found:
