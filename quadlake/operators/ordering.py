@@ -14,6 +14,12 @@ MIN_SLICES = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
+# By default JSON keeps only milliseconds, which would move a cut off the rows that it divides.
+_WHOLE_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -141,10 +147,12 @@ class Timeline:
             .where(f"_rank % {step} = 0")
             .selectExpr(f"collect_list({point}) AS cuts", f"collect_set(xxhash64({keys})) AS hot")
         )
-        found = sampled.selectExpr("to_json(cuts) AS cuts", "size(cuts) AS size", "hot").first()
+        spelled = F.to_json("cuts", _WHOLE_TIMES).alias("cuts")
+        found = sampled.select(spelled, F.size("cuts").alias("size"), "hot").first()
         if not found.size:
             return None
-        cuts = F.sort_array(F.from_json(F.lit(found.cuts), sampled.schema["cuts"].dataType))
+        cuts_type = sampled.schema["cuts"].dataType
+        cuts = F.sort_array(F.from_json(F.lit(found.cuts), cuts_type, _WHOLE_TIMES))
         strides = [2**power for power in reversed(range(found.size.bit_length()))]
         binary_search = F.aggregate(
             F.lit(strides),

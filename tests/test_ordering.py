@@ -53,12 +53,14 @@ def test_measures_are_exact_with_and_without_slices(request, session):
     assert_same_rows(annotated, expected)
 
 
-def test_no_task_gets_the_whole_hot_key(spark):
+@pytest.mark.parametrize("kind", ["TIMESTAMP_NTZ", "TIMESTAMP"])
+def test_no_task_gets_the_whole_hot_key_even_at_one_microsecond(spark, kind):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(300_000).selectExpr("if(id % 3 = 0, -1, id DIV 5) AS key", "id")
-    numbered = Timeline(rows, ["key"], ["id"]).annotate(rows, place=ordering.position())
+    at = f"{kind} '2026-01-12 03:00:00.123456' AS at"
+    rows = session.range(600_000).selectExpr("if(id % 3 = 0, -1, id DIV 5) AS key", at, "id")
+    numbered = Timeline(rows, ["key"], ["at", "id"]).annotate(rows, place=ordering.position())
     tasks = numbered.withColumn("task", F.spark_partition_id()).where("key = -1").groupBy("task")
     shares = tasks.agg(F.count("*").alias("rows"), F.expr("every(place = id / 3 + 1) AS is_right"))
     assert all(task.rows < 25_000 and task.is_right for task in shares.collect())
