@@ -1,10 +1,12 @@
 """Queries over the term calendar."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadlake.jobs.term import replace_slices
 from quadlake.operators import terms
 from quadlake.sources.tables import Source, open_inputs
+from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
 
@@ -28,10 +30,15 @@ def select_active_periods(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def replace_term_slices(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
-    """Publish every career's active terms; a career that a run cannot recompute keeps its own."""
+    """Publish every career's active terms; a career that a run cannot recompute keeps its own.
+
+    The earlier runs are caught up on in one load, and the newest run then replaces its slices.
+    """
     reviewed = terms.review_calendars(open_inputs(spark, source).read("term_responses"))
-    store = Store(spark, lake)
-    load = store.begin()
-    replace_slices(load, terms.publishable_windows(reviewed))
-    load.publish()
+    store, windows = Store(spark, lake), stage(terms.publishable_windows(reviewed))
+    is_newest = F.col("published_on") == windows.agg(F.max("published_on")).first()[0]
+    for step in (windows.where(~is_newest), windows.where(is_newest)):
+        load = store.begin()
+        replace_slices(load, step)
+        load.publish()
     return store.read("curated").select(*terms.SLICE, "strm", "descr", "rownumber", "published_on")

@@ -37,15 +37,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.location
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the written result.
 
     Naming ``spark`` moves the rows to that session, such as out of a stream's own, in which
-    adaptive execution may be off.
+    adaptive execution may be off. A filter on the column ``by`` reads only the rows it keeps.
     """
     spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(location)
 
 

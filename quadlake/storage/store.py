@@ -5,13 +5,14 @@ Plain Parquet has neither transactions nor MERGE, so a store keeps to one conven
 * A load writes only to new folders, ``<table>/load=<id>``, and nothing is ever overwritten.
 * It ends by adding one small file to ``_published`` that lists each table's folders. Readers go by
   the newest such file, so they see all of a load or none of it, wherever the writer stops.
-* An upsert writes only the changed keys. Reading drops older rows of those keys with an anti join,
-  and every `MAX_UPSERTS` upserts the table is written whole again.
+* An upsert writes only the changed keys. Reading drops older rows of those keys with an anti join.
+  Every `MAX_UPSERTS` upserts are merged into one, and so are as many merged ones. Only `compact`
+  writes the whole table again.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import Any
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from quadlake.actions import together
+from quadlake.actions import together, union_all
 from quadlake.session import configure
 from quadlake.storage.files import Folder
 from quadlake.storage.scratch import scratch_folder
@@ -34,12 +35,20 @@ class Table:
     """The published state of one table.
 
     ``upserts`` has, for each load that replaced keys, the folder that lists them and their columns.
+    ``merged`` has, for each load that was made of others, how many upserts it stands for.
     """
 
     schema: dict
     partition_by: list[str]
     loads: list[str]
     upserts: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
+    merged: dict[str, int] = field(default_factory=dict)
+
+    def only(self, loads: list[str]) -> "Table":
+        """The table as if just these loads had been written."""
+        upserts = {load: self.upserts[load] for load in loads if load in self.upserts}
+        merged = {load: self.merged[load] for load in loads if load in self.merged}
+        return replace(self, loads=loads, upserts=upserts, merged=merged)
 
 
 def _text_partitions(schema: StructType, partition_by: Sequence[str]) -> list[str]:
@@ -84,16 +93,23 @@ class Store:
         """The rows of a table in the given state, which need not be published."""
         schema = StructType.fromJson(table.schema)
         rows = self._scan(name, table.loads, schema, table.partition_by)
-        alike = defaultdict(list)
-        for load, (folder, keys) in table.upserts.items():
-            alike[folder, tuple(keys)].append(load)
-        for (folder, keys), loads in alike.items():
-            replaced = self._scan(folder, loads, StructType([schema[key] for key in keys]))
-            same_key = [f"stored.{key} = replaced.{key}" for key in keys]
+        for replaced in self.replaced_keys(name, table):
+            same_key = [f"stored.{key} = replaced.{key}" for key in replaced.columns[:-1]]
             outdated = F.expr(" AND ".join([*same_key, "stored.load < replaced.load"]))
             rows = rows.alias("stored").join(replaced.alias("replaced"), outdated, "left_anti")
         return rows.drop("load")
 
+    def replaced_keys(self, name: str, table: Table) -> Iterator[DataFrame]:
+        """For each kind of upsert that a table has had: the keys, and then the ``load``."""
+        schema, alike = StructType.fromJson(table.schema), defaultdict(list)
+        for load, (folder, keys) in table.upserts.items():
+            alike[folder, tuple(keys)].append(load)
+        for (folder, keys), loads in alike.items():
+            if folder == name:
+                yield self._scan(name, loads, schema, table.partition_by).select(*keys, "load")
+            else:
+                yield self._scan(folder, loads, StructType([schema[key] for key in keys]))
+
     def _scan(
         self, name: str, loads: Sequence[str], schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -194,8 +210,17 @@ class Load:
         """
         if name not in self.tables:
             return self.replace(name, rows, partition_by)
-        if len(self.tables[name].upserts) >= MAX_UPSERTS:
-            self.compact(name)
+        before = self.tables[name]
+        written = self._upsert(name, rows, keys, changed)
+        if (written if changed is None else self._last_keys(name)).isEmpty():
+            self.tables[name] = before
+        while self._merge_upserts(name):
+            pass
+        return written
+
+    def _upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None
+    ) -> DataFrame:
         load_id, listed_in = self._new_id(), name if changed is None else f"{name}.keys"
         writes = [lambda: self._add_to(name, load_id, rows)]
         if changed is not None:
@@ -205,6 +230,28 @@ class Load:
         self.tables[name] = replace(self.tables[name], upserts=upserts)
         return written
 
+    def _last_keys(self, name: str, loads: int = 1) -> DataFrame:
+        table = self.tables[name]
+        last = table.only(table.loads[-loads:])
+        return union_all(self.store.replaced_keys(name, last)).drop("load")
+
+    def _merge_upserts(self, name: str) -> bool:
+        """Make one load of the last `MAX_UPSERTS` if they are alike, and tell whether they were."""
+        table = self.tables[name]
+        last = table.only(table.loads[-MAX_UPSERTS:])
+        kinds = {(last.merged.get(load, 1), *keys) for load, (_, keys) in last.upserts.items()}
+        if len(last.upserts) < MAX_UPSERTS or len(kinds) > 1:
+            return False
+        ((size, *keys),) = kinds
+        changed = self._last_keys(name, MAX_UPSERTS).distinct()
+        self.tables[name] = table.only(table.loads[:-MAX_UPSERTS])
+        rows = self.store.rows_of(name, last).hint("rebalance", *table.partition_by)
+        self._upsert(name, rows, keys, changed)
+        table = self.tables[name]
+        merged = table.merged | {table.loads[-1]: size * MAX_UPSERTS}
+        self.tables[name] = replace(table, merged=merged)
+        return True
+
     def compact(self, name: str) -> None:
         """Rewrite a table as one load of evenly sized files."""
         table = self.tables[name]

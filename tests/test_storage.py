@@ -68,20 +68,35 @@ def test_successive_upserts_may_go_by_different_keys(reopen, table):
     assert_same_rows(reopen().read("things"), [("d", 2), ("b", 2)])
 
 
-def test_upserts_are_folded_in_before_they_pile_up(reopen, table, monkeypatch):
+def test_small_upserts_are_merged_with_each_other_and_never_rewrite_the_table(
+    reopen, table, monkeypatch
+):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
-    expected = {}
-    for value, key in enumerate("abacab"):
-        upsert(reopen(), table((key, value)))
-        expected[key] = value
-        assert len(reopen().tables["things"].loads) <= 3
+    expected = {"a": -1, "gone": -1, "kept": -1}
+    upsert(reopen(), table(*expected.items()))
+    (whole,) = reopen().tables["things"].loads
+    upsert(reopen(), table(), changed=table(("gone", expected.pop("gone"))))
+    for count, key in enumerate("abacaba", 2):
+        upsert(reopen(), table((key, count)))
+        expected[key] = count
+        first, *later = reopen().tables["things"].loads
+        assert first == whole and len(later) == count.bit_count()
         assert_same_rows(reopen().read("things"), expected.items())
 
 
-def test_any_text_can_name_a_partition(reopen, table):
-    rows = [(key, 1) for key in ("", "007", "a/b=c", "100% é+", "NULL", "a", "A")]
-    upsert(reopen(), table(*rows), partition_by=["key"])
-    assert_same_rows(reopen().read("things"), rows)
+def test_an_empty_upsert_leaves_the_table_as_it_is(reopen, table):
+    upsert(reopen(), table(("a", 1)))
+    before = reopen().tables
+    upsert(reopen(), table())
+    upsert(reopen(), table(), changed=table())
+    assert reopen().tables == before
+
+
+def test_any_text_can_name_a_partition_and_be_replaced(reopen, table):
+    for value in (1, 2):
+        rows = [(key, value) for key in ("", "007", "a/b=c", "100% é+", "NULL", "a", "A B")]
+        upsert(reopen(), table(*rows), partition_by=["key"])
+        assert_same_rows(reopen().read("things"), rows)
 
 
 def test_rows_of_another_shape_are_refused(reopen, table):
