@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.actions import together
+from quadlake.actions import collect_small, together
 from quadlake.entities import Entity
 from quadlake.functions import documents
 from quadlake.operators.joins import look_up
@@ -18,10 +18,7 @@ from quadlake.operators.lookups import ROW_COUNT
 from quadlake.sources.responses import with_content
 from quadlake.storage.scratch import stage
 
-# Training features are rounded to this step, which bounds the training table whatever the input.
-FEATURE_STEP = 0.25
-SHAPE_DIMENSIONS = 4096
-STEPS_PER_SPLIT = 6
+STEPS_PER_SPLIT = 10
 
 
 def fit_lookup_times(responses: DataFrame) -> DataFrame:
@@ -64,9 +61,9 @@ def _activity(
 
 def _fit_change_score(activity: DataFrame) -> Column:
     """Fit a logistic regression and return its prediction from ``features``."""
-    rounded = f"transform(features, value -> round(value / {FEATURE_STEP}) * {FEATURE_STEP})"
-    grid = activity.groupBy(F.expr(f"{rounded} AS cell"), F.expr("double(changed) AS label"))
-    # Exact counts on a small grid, in a fixed order, make the fit repeatable to the last bit.
+    grid = activity.groupBy(F.col("features").alias("cell"), F.expr("double(changed) AS label"))
+    # Features follow from two counts and an age in days, so few distinct rows stand for all keys.
+    # Their fixed order makes the fit repeatable to the last bit.
     cells = stage(grid.count().repartition(1).sortWithinPartitions("cell", "label"))
     changed, total = cells.selectExpr("sum(label * count)", "sum(count)").first()
     if not changed or changed == total:
@@ -124,24 +121,27 @@ def _distances(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(shapes: DataFrame, clusters: int) -> DataFrame:
+def _k_means(shapes: DataFrame, paths: list[str], clusters: int, steps: int) -> DataFrame:
     """Bisecting k-means, which samples no rows: the same shapes always give the same clusters."""
-    hashing = HashingTF(
-        numFeatures=SHAPE_DIMENSIONS, binary=True, inputCol="paths", outputCol="features"
-    )
-    k_means = BisectingKMeans(k=clusters, maxIter=STEPS_PER_SPLIT, seed=0, weightCol="documents")
-    vectors = hashing.transform(shapes)
+    one_per_path = CountVectorizerModel.from_vocabulary(paths, "paths", "features", binary=True)
+    k_means = BisectingKMeans(k=clusters, maxIter=steps, seed=0, weightCol="documents")
+    vectors = one_per_path.transform(shapes)
     placed = k_means.fit(vectors).transform(vectors)
     return stage(placed.selectExpr(*shapes.columns, "prediction AS cluster_no"))
 
 
 def shape_clusters(
-    current: DataFrame, entity: Entity, sections: Sequence[str], clusters: int
+    current: DataFrame,
+    entity: Entity,
+    sections: Sequence[str],
+    clusters: int,
+    steps: int = STEPS_PER_SPLIT,
 ) -> DataFrame:
     """Cluster documents by the paths that they fill; a large ``distance`` marks an odd one.
 
-    K-means runs on the distinct shapes, weighted by their documents. It can end in a poor optimum,
-    so it is kept only if it beats grouping by which of the given ``sections`` a document fills.
+    K-means runs on the distinct shapes, weighted by their documents, with one dimension per path
+    and ``steps`` refinements per split. It can end in a poor optimum, so it is kept only if it
+    beats grouping by which of the given ``sections`` a document fills.
     """
     if clusters < max(2, 2 ** len(sections)):
         raise ValueError(f"{clusters} clusters cannot tell {len(sections)} sections apart")
@@ -153,8 +153,8 @@ def shape_clusters(
         for bit, section in enumerate(sections)
     ]
     chosen = shapes.withColumn("cluster_no", sum(fills, F.lit(0)))
-    if not shapes.isEmpty():
-        learned = _k_means(shapes, clusters)
+    if known := collect_small(shapes.selectExpr("explode(paths)").distinct(), "distinct paths"):
+        learned = _k_means(shapes, sorted(path for (path,) in known), clusters, steps)
         by_sections, by_learning = together(
             current.sparkSession, lambda: _total_distance(chosen), lambda: _total_distance(learned)
         )

@@ -10,8 +10,6 @@ from quadlake.functions import documents
 SKETCH_PRECISION = 14
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# Sources are configured by hand. This many sketches fit one row many times over.
-MAX_SOURCES = 1000
 
 
 def sketch_sources(listings: DataFrame) -> DataFrame:
@@ -23,14 +21,10 @@ def sketch_sources(listings: DataFrame) -> DataFrame:
 
 def source_overlap(sketches: DataFrame) -> DataFrame:
     """For each pair of sources: the estimated IDs of either, of both together, and in common."""
-    checked = f"""if(size(sources) <= {MAX_SOURCES}, sources,
-                     raise_error('More than {MAX_SOURCES} ID sources'))"""
+    sources = sketches.groupBy("source_name").agg(F.expr("hll_union_agg(sketch) AS sketch"))
     return (
-        sketches.groupBy("source_name")
-        .agg(F.expr("hll_union_agg(sketch) AS sketch"))
-        .agg(F.expr("sort_array(collect_list(struct(source_name, sketch))) AS sources"))
-        .selectExpr("sources", f"posexplode({checked}) AS (place, a)")
-        .selectExpr("a", "explode(slice(sources, place + 2, size(sources))) AS b")
+        sources.alias("a")
+        .join(sources.alias("b"), F.expr("a.source_name < b.source_name"))
         .selectExpr(
             "a.source_name AS source_a",
             "b.source_name AS source_b",

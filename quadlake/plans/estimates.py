@@ -54,7 +54,9 @@ def lookup_time_model(spark: SparkSession, source: Source) -> DataFrame:
     return models.fit_lookup_times(open_inputs(spark, source).read("lookup_responses"))
 
 
-def document_shape_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> DataFrame:
+def document_shape_clusters(
+    spark: SparkSession, source: Source, clusters: int = 8, steps: int = models.STEPS_PER_SPLIT
+) -> DataFrame:
     """Current persons clustered by the fields they fill: the usual shapes and the odd documents."""
     sections = ("/studentInfo", "/employeeInfo")
-    return models.shape_clusters(latest_per_key(spark, source), PERSON, sections, clusters)
+    return models.shape_clusters(latest_per_key(spark, source), PERSON, sections, clusters, steps)
