@@ -1,13 +1,22 @@
-"""Read fields at known paths of loosely shaped JSON, entirely in the JVM.
+"""Read fields at known paths of loosely shaped JSON in the JVM.
 
-Each function takes and returns Spark SQL text, for use in ``selectExpr``, ``where`` or ``F.expr``.
-Arguments are expressions written by the programmer, never data.
+After `with_parsed`, each function takes and returns Spark SQL text, for use in ``selectExpr``,
+``where`` or ``F.expr``. Arguments are expressions written by the programmer, never data.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quadlake.functions.arrow import column_function
+from quadlake.functions.json_values import CONTAINERS, Fields, outline, render, try_parse
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_EXPONENT_NUMBER = r"r'\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([-+]?0*[0-9]{1,2})\z'"
-# A whole string, a run of number characters, or any other single character.
-_TOKEN = r"""r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|.'"""
+
+# What VARIANT does not spell as sorted JSON does: exponents and long numbers, which it rounds;
+# control characters, which it escapes in capitals; and characters that it sorts in another order.
+_SPELLED_OTHERWISE = (
+    r"r'[0-9](?:[eE][-+]?[0-9]+\b|[0-9.]{37})|\\u(?:00[01]|[d-fD-F])|[\x{E000}-\x{FFFF}]'"
+)
 
 
 def bind(value: str, name: str, body: str) -> str:
@@ -15,24 +24,6 @@ def bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def exact_numbers(text: str) -> str:
-    """Write out numbers such as 35e-1, which VARIANT would otherwise round to a double.
-
-    Numbers are then exact up to 38 digits. This doubles the cost of parsing, so it is applied only
-    where numbers are read as text.
-    """
-    sign, whole, fraction, exponent = (
-        f"regexp_extract(token, {_EXPONENT_NUMBER}, {group})" for group in (1, 2, 3, 4)
-    )
-    # Pad the digits with zeros, put the point where the exponent says, and trim the zeros again.
-    padded = f"concat(repeat('0', 100), {whole}, {fraction}, repeat('0', 100))"
-    shifted = f"overlay({padded} PLACING '.' FROM 101 + length({whole}) + int({exponent}) FOR 0)"
-    plain = rf"concat({sign}, regexp_replace({shifted}, r'\A0+(?=[0-9])|\.?0*\z', ''))"
-    tokens = f"""transform(regexp_extract_all({text}, {_TOKEN}, 0),
-                           token -> if(token RLIKE {_EXPONENT_NUMBER}, {plain}, token))"""
-    return rf"if({text} RLIKE r'[0-9][eE][-+]?[0-9]+\b', array_join({tokens}, ''), {text})"
-
-
 def parse_strictly(text: str) -> str:
     """The VARIANT of a text that is exactly one JSON value, else null.
 
@@ -45,6 +36,36 @@ def parse_strictly(text: str) -> str:
     return bind(text, "json", bind(pair, "pair", first))
 
 
+def with_parsed(rows: DataFrame, text: str, name: str, read: Fields) -> DataFrame:
+    """Add a VARIANT with the ``read`` fields of a JSON object or array; null for any other text.
+
+    The JVM's parser limits nesting and the length of keys and numbers, and cannot tell such a text
+    from a broken one. So the exact parser decides the few texts that it refuses or would misspell,
+    and hands back their `outline`.
+    """
+
+    def outline_of(source):
+        value = try_parse(source)
+        return render(outline(value, read)) if type(value) in CONTAINERS else None
+
+    is_simple = r"source RLIKE r'\A\s*[\[{]'"
+    if read.texts or read.leaves:
+        is_simple += f" AND NOT source RLIKE {_SPELLED_OTHERWISE}"
+    quick = bind(text, "source", f"if({is_simple}, {parse_strictly('source')}, NULL)")
+    exact = column_function(outline_of, "string")(F.expr(f"if(_quick IS NULL, {text}, NULL)"))
+    # As a generator's output a text is parsed once, however many filters look at it.
+    return (
+        rows.selectExpr("*", f"explode(array({quick})) AS _quick")
+        .select("*", F.explode(F.array(F.coalesce("_quick", F.parse_json(exact)))).alias(name))
+        .drop("_quick")
+    )
+
+
+def keys_of(*paths: str) -> set[str]:
+    """The keys that paths such as ``/email/address`` name."""
+    return {key for path in paths for key in path.removeprefix("/").split("/")}
+
+
 def _json_path(keys: tuple[str, ...]) -> str:
     return "'$" + "".join(f'["{key}"]' for key in keys) + "'"
 
@@ -77,11 +98,6 @@ def as_text(value: str) -> str:
     return f"cast({value} AS string)"
 
 
-def as_key_text(value: str) -> str:
-    """Like `as_text`, but an absent field is the empty string."""
-    return f"if({value} IS NULL, '', {as_text(value)})"
-
-
 def as_number(value: str) -> str:
     """A JSON number as a double; null for anything else, numeric strings included."""
     numeric = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"

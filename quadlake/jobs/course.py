@@ -46,7 +46,7 @@ class CourseJob(DailyJob):
 
     @cached_property
     def layers(self) -> Layers:
-        return Layers.set_up(self.store, COURSE, self.inputs)
+        return Layers.set_up(self.store, COURSE, self.inputs, self.lake)
 
     def active_terms(self, run_dates: list[date]) -> DataFrame:
         """(run_date, strm) for each term whose courses a run loads."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.entities import Entity
-from quadlake.jobs.layers import ARRIVAL_ORDER
+from quadlake.jobs.layers import ARRIVAL_ORDER, policy_log
 from quadlake.operators.ordering import Timeline, position, running_maximum
 from quadlake.sources.tables import Inputs
 from quadlake.storage.scratch import stage
@@ -28,7 +28,7 @@ def as_history_table(stored: DataFrame, entity: Entity) -> DataFrame:
 
 
 class LakeInputs(Inputs):
-    """``inputs`` with the histories as they now stand in ``lake``, not as they were taken over."""
+    """``inputs`` with the histories and the policies as they now stand in ``lake``."""
 
     def __init__(self, inputs: Inputs, lake: str):
         super().__init__(inputs.spark, inputs.folder)
@@ -36,6 +36,8 @@ class LakeInputs(Inputs):
         self._histories: dict[Entity, DataFrame] = {}
 
     def _table(self, name: str) -> DataFrame:
+        if name == "service_policies":
+            return policy_log(self.inputs, self.lake)
         return self.inputs.read(name)
 
     def history(self, entity: Entity) -> DataFrame:

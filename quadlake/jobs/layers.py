@@ -10,15 +10,16 @@ A load compares incoming documents with the stored fingerprints and then writes
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.actions import collect_small, small_table, together
 from quadlake.entities import Entity
 from quadlake.functions import documents
 from quadlake.functions.arrow import unpack
+from quadlake.operators.history import scrub
 from quadlake.operators.joins import matching
-from quadlake.operators.ordering import Timeline, latest_per_key, position
+from quadlake.operators.ordering import Timeline, following, latest_per_key, position, previous
 from quadlake.operators.policies import FULL_SERVICE, Policies, policies_in_force
 from quadlake.operators.views import compare_views, service_views, view_count
 from quadlake.sources.tables import Inputs
@@ -107,6 +108,19 @@ def backfill_views(
     return differences.drop("modified_at")
 
 
+def policy_store(spark: SparkSession, lake: str) -> Store:
+    """Where a lake keeps the policies that were registered with it directly."""
+    return Store(spark, f"{lake}/policies")
+
+
+def policy_log(inputs: Inputs, lake: str | None) -> DataFrame:
+    """The registrations of the input table together with those made in the lake."""
+    log = inputs.read("service_policies")
+    if lake and "registrations" in (store := policy_store(inputs.spark, lake)):
+        return log.union(store.read("registrations").select(*log.columns)).distinct()
+    return log
+
+
 class Layers:
     """The history, current and curated tables of one entity in one store."""
 
@@ -114,9 +128,11 @@ class Layers:
         self.store, self.entity, self.policies = store, entity, policies
 
     @classmethod
-    def set_up(cls, store: Store, entity: Entity, inputs: Inputs) -> "Layers":
+    def set_up(
+        cls, store: Store, entity: Entity, inputs: Inputs, lake: str | None = None
+    ) -> "Layers":
         """Open the layers under the policies in force, starting them from the given history."""
-        layers = cls(store, entity, policies_in_force(inputs.read("service_policies"), entity))
+        layers = cls(store, entity, policies_in_force(policy_log(inputs, lake), entity))
         if "history" not in store:
             layers.start_from(inputs.history(entity))
         return layers
@@ -147,6 +163,45 @@ class Layers:
         written = upsert_current(load, self.entity, changed)
         replace_views(load, self.entity, written, self.policies)
 
+    def _scrubbed(self, table: str) -> DataFrame:
+        """A table without sensitive fields, with new fingerprints where any were ``removed``."""
+        rows = scrub(self.store.read(table), self.entity)
+        altered = F.when(F.col("removed") > 0, F.col(self.entity.document))
+        fingerprint = F.coalesce(documents.fingerprint(altered), "fingerprint")
+        return rows.withColumn("fingerprint", fingerprint)
+
+    def scrub(self) -> None:
+        """Publish all three tables anew without sensitive fields. No old file stays in use."""
+        load, current = self.store.begin(), stage(self._scrubbed("current"))
+        history, altered = self._scrubbed("history").drop("removed"), current.where("removed > 0")
+        untouched = self.store.read("curated").join(altered, list(self.entity.keys), "left_anti")
+        views = service_views(altered, self.entity, self.policies).unionByName(untouched)
+        together(
+            self.store.spark,
+            lambda: load.replace("history", history, partition_by=["run_date"]),
+            lambda: load.replace("current", current.drop("removed")),
+            lambda: load.replace("curated", views, partition_by=["service"]),
+        )
+        load.publish()
+
+    def drop_repeats(self) -> None:
+        """Publish the history without the versions that only repeat the one before them.
+
+        A key's last version always stays, since the current table holds that very text.
+        """
+        history, keys = self.store.read("history"), list(self.entity.keys)
+        origin = F.struct(*keys, *ARRIVAL_ORDER).alias("origin")
+        digest = documents.fingerprint(self.entity.document).alias("digest")
+        versions = stage(history.select(*keys, *ARRIVAL_ORDER, digest))
+        compared = Timeline(versions, keys, ARRIVAL_ORDER).annotate(
+            versions, before=previous("digest"), after=following("digest")
+        )
+        repeats = compared.where("digest = before AND after IS NOT NULL").select(origin)
+        kept = history.select("*", origin).join(repeats, "origin", "left_anti").drop("origin")
+        load = self.store.begin()
+        load.replace("history", kept, partition_by=["run_date"])
+        load.publish()
+
     def current_with_versions(self) -> DataFrame:
         """The current documents, each with the number of its stored ``versions``."""
         keys = list(self.entity.keys)

@@ -12,7 +12,7 @@ from quadlake.entities import PERSON
 from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.layers import Layers, arrived_versions
 from quadlake.operators import feed, payloads, population
-from quadlake.operators.lookups import bundle_lookups
+from quadlake.operators.lookups import bundle_entries
 from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.tables import Inputs, on_dates
 from quadlake.storage.scratch import stage
@@ -85,6 +85,7 @@ class PersonJob(DailyJob):
     name = "person"
     responses = "id_responses"
     allows_empty_sources = False
+    keeps_key_case = False
 
     def __init__(
         self,
@@ -98,7 +99,7 @@ class PersonJob(DailyJob):
 
     @cached_property
     def layers(self) -> Layers:
-        return Layers.set_up(self.store, PERSON, self.inputs)
+        return Layers.set_up(self.store, PERSON, self.inputs, self.lake)
 
     def _sources(self) -> DataFrame:
         return self.inputs.read("id_sources")
@@ -120,13 +121,17 @@ class PersonJob(DailyJob):
         healthy = population.healthy_dates(sources, pages, self.allows_empty_sources)
         return healthy, self._population(on_dates(pages, healthy))
 
+    def bundles(self, healthy: list[date], people: DataFrame) -> DataFrame:
+        """Stage the population that passed the `gate`, with the entries that its lookups found."""
+        responses = self.inputs.read("lookup_responses", healthy)
+        return stage(bundle_entries(people, responses, self.keeps_key_case))
+
     def take_in(self, run_dates: list[date]) -> Intake:
         """Gate the runs, then read the lookups and replies of those that may go on."""
         healthy, people = self.gate(run_dates)
-        lookups = bundle_lookups(people, self.inputs.read("lookup_responses", healthy))
         lines = self.inputs.read("person_lines", healthy)
         bundles, index = together(
-            self.spark, lambda: stage(lookups), lambda: feed.index_lines(lines)
+            self.spark, lambda: self.bundles(healthy, people), lambda: feed.index_lines(lines)
         )
         asked = self._asked(bundles).selectExpr(*RUN_PERSON, "true AS asked")
         screened = (
@@ -149,6 +154,9 @@ class PersonJob(DailyJob):
 
     def write(self, run_dates: list[date]) -> Load:
         load, intake = self.begin(run_dates)
+        if not intake.healthy_dates:
+            load.append("runs", intake.summarize(small_table(self.spark, [], "run_date date")))
+            return load
 
         def store_replies() -> None:
             stored = self.append_history(load, intake)
@@ -177,6 +185,7 @@ class LegacyPersonJob(PersonJob):
     """
 
     allows_empty_sources = True
+    keeps_key_case = True
 
     def __init__(
         self, inputs: Inputs, lake: str | None = None, batch_rows: int = payloads.LEGACY_BATCH_ROWS

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from quadlake.actions import collect_small, small_table, union_all
 from quadlake.entities import COURSE
 from quadlake.functions import json_values
-from quadlake.functions.arrow import column_function
 from quadlake.functions.variants import digits_as_int
 from quadlake.operators.changes import IS_CHANGE, mark_changes
 from quadlake.operators.ordering import Timeline
-from quadlake.sources.responses import from_answer, with_content
+from quadlake.sources.responses import extract, from_answer, with_extract
 
 PAGE = ("run_date", "strm", "page_id")
 COURSE_POSITION = ("response_id", "group_no", "course_no")
@@ -42,12 +41,12 @@ def _numbered_objects(value) -> list[tuple[int, dict]]:
     return [(number, item) for number, item in enumerate(items, 1) if isinstance(item, dict)]
 
 
-def _courses_in(body: str, fingerprinted: bool) -> Column:
+def _listed_courses(fingerprinted: bool) -> Column:
     """A page's courses, each with its group's termDetails written into it and its key as given."""
 
-    def list_courses(text):
+    def list_courses(content):
         rows = []
-        for group_no, group in _numbered_objects(json_values.try_parse(text)):
+        for group_no, group in _numbered_objects(content):
             for course_no, own in _numbered_objects(group.get("courses")):
                 course = own | {"termDetails": group.get("termDetails", {})}
                 given = tuple(_key_part(course, keys) for keys in _KEY_FIELDS)
@@ -55,19 +54,20 @@ def _courses_in(body: str, fingerprinted: bool) -> Column:
                 rows.append((group_no, course_no, given, json_values.render(course), fingerprint))
         return rows
 
-    return column_function(list_courses, f"array<{_COURSE_ROW}>")(body)
+    return extract(list_courses, f"array<{_COURSE_ROW}>")
 
 
-def _pages(responses: DataFrame) -> DataFrame:
-    """One row per requested page with its answer; ``response_id`` is null if the page failed."""
-    answer = from_answer("struct(response_id, received_at, body)").alias("answer")
-    return with_content(responses).groupBy(*PAGE).agg(answer).select(*PAGE, "answer.*")
+def _pages(responses: DataFrame, fingerprinted: bool) -> DataFrame:
+    """One row per requested page with its ``courses``; ``response_id`` is null if it failed."""
+    answer = from_answer("struct(response_id, received_at, content AS courses)").alias("answer")
+    listed = with_extract(responses, _listed_courses(fingerprinted))
+    return listed.groupBy(*PAGE).agg(answer).select(*PAGE, "answer.*")
 
 
 def flatten_pages(responses: DataFrame) -> DataFrame:
     """One row per course of each page's answer, with its key parts as ``given``."""
-    courses = F.inline(_courses_in("body", fingerprinted=False))
-    return _pages(responses).select("*", courses).drop("body", "fingerprint")
+    pages = _pages(responses, fingerprinted=False)
+    return pages.selectExpr("*", "inline(courses)").drop("courses", "fingerprint")
 
 
 def given_key(prefix: str = "") -> list[str]:
@@ -81,7 +81,10 @@ def cast_keys(courses: DataFrame) -> DataFrame:
     def integer(key: str) -> str:
         # A JSON number loses its fraction, whereas a string must be whole digits.
         text = f"given.{key}.text"
-        return digits_as_int(f"if(given.{key}.is_string, {text}, substring_index({text}, '.', 1))")
+        return digits_as_int(rf"""CASE
+            WHEN given.{key}.is_string THEN {text}
+            WHEN {text} RLIKE r'\A[-.0-9]+e-' THEN '0'
+            ELSE regexp_replace({text}, r'\.[0-9]+\z', '') END""")
 
     reason = f"""CASE
         WHEN term_code IS NULL THEN 'term_code'
@@ -103,8 +106,8 @@ def receive_pages(responses: DataFrame) -> DataFrame:
 
     A page that has no course keeps one row without a ``course_no``, so that it can be reported.
     """
-    courses = F.posexplode_outer(_courses_in("body", fingerprinted=True)).alias("place", "course")
-    rows = _pages(responses).select(*PAGE, "response_id", "received_at", courses)
+    pages = _pages(responses, fingerprinted=True)
+    rows = pages.selectExpr("*", "posexplode_outer(courses) AS (place, course)").drop("courses")
     opens_page = "coalesce(place, 0) = 0 AS opens_page"
     return cast_keys(rows.selectExpr("*", opens_page, "course.*").drop("place", "course"))
 
@@ -146,8 +149,10 @@ def terms_active_on(windows: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def of_active_terms(responses: DataFrame, active: DataFrame) -> DataFrame:
-    """The responses to requests for a term that was active on their date."""
-    return responses.join(active, ["run_date", "strm"], "left_semi")
+    """The responses to requests for a term that was active on their date; others are not read."""
+    codes = sorted({term.strm for term in collect_small(active, "active terms")})
+    listed = responses.where(F.col("strm").isin(codes))
+    return listed.join(active, ["run_date", "strm"], "left_semi")
 
 
 def summarize_runs(

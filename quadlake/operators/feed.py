@@ -1,8 +1,7 @@
 """The person feed, from NDJSON lines to the documents worth storing.
 
 Most records repeat the stored version. So every decision is taken on a narrow index of the lines,
-and only the changed documents are then rendered. The feed's text is shuffled once at most, and only
-its changed lines if those are few enough to broadcast. Nothing staged holds any document text.
+and only the changed documents are then rendered. Unredacted text never enters a shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from quadlake.actions import union_all
 from quadlake.entities import PERSON
 from quadlake.operators.changes import IS_CHANGE, mark_changes
-from quadlake.operators.joins import look_up
+from quadlake.operators.joins import fits_broadcast, look_up
 from quadlake.operators.ordering import Timeline
 from quadlake.sources.ndjson import classify_lines, line_documents, line_fingerprints
 from quadlake.storage.scratch import stage
@@ -29,7 +28,7 @@ def index_lines(lines: DataFrame) -> DataFrame:
 
 
 def index_kinds(lines: DataFrame) -> DataFrame:
-    """Like `index_lines`, but without the fingerprints and so entirely in the JVM."""
+    """Like `index_lines`, but without the fingerprints, which need Python for every line."""
     return stage(classify_lines(lines).distinct())
 
 
@@ -52,9 +51,12 @@ def lost_lines(index: DataFrame) -> DataFrame:
 
 def read_records(lines: DataFrame, redacted: Sequence[str] = PERSON.sensitive) -> DataFrame:
     """The documents of all batches that did not fail, one per distinct line."""
-    failed = stage(failed_batches(classify_lines(lines)))
-    sound = lines.dropDuplicates(["line_id"]).join(failed, list(BATCH), "left_anti")
-    return line_documents(sound, redacted).where("kind = 'record'").drop("kind")
+    numbered = line_documents(lines, redacted).withColumn("copy", F.monotonically_increasing_id())
+    parsed = stage(numbered)
+    copied = parsed.groupBy("line_id").agg(F.expr("min(copy) first_copy"), F.expr("count(*) n"))
+    sound = look_up(parsed.where("kind = 'record'"), failed_batches(parsed), BATCH, "left_anti")
+    marked = look_up(sound, copied.where("n > 1").drop("n"), "line_id", "left")
+    return marked.where("copy = coalesce(first_copy, copy)").drop("kind", "copy", "first_copy")
 
 
 def compare_records(records: DataFrame, index: DataFrame, known: DataFrame) -> DataFrame:
@@ -66,11 +68,11 @@ def compare_records(records: DataFrame, index: DataFrame, known: DataFrame) -> D
 def changed_documents(lines: DataFrame, compared: DataFrame) -> DataFrame:
     """Add the redacted ``person_data`` to the changes among the ``compared`` records."""
     changes = stage(compared.where(IS_CHANGE).drop("kind", "person_id"))
-    # Copies collapse before the shuffle. The semi join looks redundant, but Spark moves it in front
-    # of that shuffle whenever it can broadcast the changes.
-    texts = lines.select("line_id", "line_text").dropDuplicates(["line_id"])
-    wanted = changes.join(texts.join(changes, "line_id", "left_semi"), "line_id")
-    return line_documents(wanted).drop("kind", "removed")
+    texts, wanted = lines.select("line_id", "line_text"), changes.select("line_id")
+    if fits_broadcast(wanted):
+        texts = texts.join(F.broadcast(wanted), "line_id", "left_semi")
+    documents = line_documents(texts).select("line_id", "person_id", "person_data")
+    return changes.join(documents.dropDuplicates(["line_id"]), "line_id")
 
 
 def audit_batches(index: DataFrame, compared: DataFrame) -> DataFrame:

@@ -1,12 +1,20 @@
 """Term lookups: each student and faculty ID is asked for its terms, once per role."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.functions import json_values
-from quadlake.functions.arrow import column_function
+from quadlake.functions.json_values import Fields, render
+from quadlake.functions.variants import json_text
 from quadlake.operators.population import RUN_PERSON
-from quadlake.sources.responses import envelope_rows, from_answer, with_content
+from quadlake.sources.responses import (
+    ACCEPTED_BODY,
+    envelope_rows,
+    extract,
+    from_answer,
+    rows_in_envelope,
+    with_content,
+    with_extract,
+)
 
 LOOKUP_ROLES = ("student", "faculty")
 LOOKUP = [*RUN_PERSON, "lookup_role"]
@@ -18,11 +26,10 @@ def route_of(weight: str) -> str:
     return f"if({weight} > 0, 'terms', 'ids')"
 
 
-def lookup_answers(responses: DataFrame, answer: str, reads_numbers: bool = False) -> DataFrame:
+def lookup_answers(parsed: DataFrame, answer: str) -> DataFrame:
     """Per request: its distinct ``responses`` and the SQL ``answer``, null if it failed."""
     return (
-        with_content(responses, reads_numbers)
-        .withColumn("answer", F.expr(answer))
+        parsed.withColumn("answer", F.expr(answer))
         .groupBy(*LOOKUP)
         .agg(from_answer("answer").alias("answer"), F.expr("count(DISTINCT response_id) responses"))
     )
@@ -42,7 +49,7 @@ def lookup_outcomes(population: DataFrame, responses: DataFrame) -> DataFrame:
                       ELSE 'rows' END"""
     return (
         expected_lookups(population)
-        .join(lookup_answers(responses, ROW_COUNT), LOOKUP, "left")
+        .join(lookup_answers(with_content(responses), ROW_COUNT), LOOKUP, "left")
         .selectExpr(
             *LOOKUP,
             f"{outcome} AS outcome",
@@ -52,48 +59,51 @@ def lookup_outcomes(population: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def bundle_lookups(
-    population: DataFrame, responses: DataFrame, answer: str = "body", reads_numbers: bool = False
-) -> DataFrame:
-    """One row per ID with the answers to its expected lookups side by side.
-
-    ``<role>_answer`` is the SQL ``answer`` of a lookup that found terms, else null. ``weight``
-    counts all term rows and decides the ``route``; ``failed_lookups`` counts lookups that have
-    responses but no answer.
-    """
-    measures, answers, weights, failures = [], [], [], []
+def _bundle(population: DataFrame, parsed: DataFrame, size: str, **lists: str) -> DataFrame:
+    """`bundle_lookups` with SQL for an answer's ``size`` and for lists to keep as <role>_<name>."""
+    measures, kept, weights, failures = [], [], [], []
     for role in LOOKUP_ROLES:
         in_role = f"lookup_role = '{role}'"
-        measures += [
-            from_answer("answer", in_role).alias(f"{role}_answer"),
-            from_answer("size", in_role).alias(f"{role}_size"),
-            F.expr(f"bool_or({in_role}) AS {role}_asked"),
-        ]
-        answers.append(f"if(is_{role} AND {role}_size > 0, {role}_answer, NULL) AS {role}_answer")
+        for name in ("size", *lists):
+            measures.append(from_answer(name, in_role).alias(f"{role}_{name}"))
+        measures.append(F.expr(f"bool_or({in_role}) AS {role}_asked"))
+        for name in (f"{role}_{name}" for name in lists):
+            kept.append(f"if(is_{role} AND {role}_size > 0, {name}, array()) AS {name}")
         weights.append(f"if(is_{role}, coalesce({role}_size, 0), 0)")
         failures.append(f"if(is_{role} AND {role}_asked AND {role}_size IS NULL, 1, 0)")
-    answered = (
-        with_content(responses, reads_numbers)
-        .selectExpr("*", f"{ROW_COUNT} AS size", f"{answer} AS answer")
-        .groupBy(*RUN_PERSON)
-        .agg(*measures)
-    )
+    columns = {name: F.expr(sql) for name, sql in (lists | {"size": size}).items()}
+    answered = parsed.withColumns(columns).groupBy(*RUN_PERSON).agg(*measures)
     return population.join(answered, RUN_PERSON, "left").selectExpr(
         *RUN_PERSON,
-        *answers,
+        *kept,
         f"{' + '.join(weights)} AS weight",
         f"{route_of('weight')} AS route",
         f"{' + '.join(failures)} AS failed_lookups",
     )
 
 
+def bundle_lookups(population: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per ID with the outcome of its expected lookups together.
+
+    ``weight`` counts all term rows and decides the ``route``; ``failed_lookups`` counts lookups
+    that have responses but no answer.
+    """
+    return _bundle(population, with_content(responses), ROW_COUNT)
+
+
 def bundle_terms(population: DataFrame, responses: DataFrame) -> DataFrame:
     """Like `bundle_lookups`, with each role's term codes as ``<role>_terms``, empty without any."""
-    rows = envelope_rows("struct<STRM: string>")
-    codes = f"transform({rows}, term -> coalesce(term.STRM, ''))"
-    terms = [f"coalesce({role}_answer, array()) AS {role}_terms" for role in LOOKUP_ROLES]
-    bundles = bundle_lookups(population, responses, codes, reads_numbers=True)
-    return bundles.selectExpr(*RUN_PERSON, *terms, "weight", "route")
+    codes = f"transform({envelope_rows('struct<STRM: string>')}, term -> coalesce(term.STRM, ''))"
+    parsed = with_content(responses, Fields(texts={"STRM"}))
+    return _bundle(population, parsed, ROW_COUNT, terms=codes).drop("failed_lookups")
+
+
+def bundle_entries(
+    population: DataFrame, responses: DataFrame, keep_case: bool = False
+) -> DataFrame:
+    """Like `bundle_lookups`, with each role's `request_entries` as ``<role>_entries``."""
+    parsed = _with_entries(responses, keep_case)
+    return _bundle(population, parsed, "bigint(array_size(content))", entries="content")
 
 
 def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
@@ -102,7 +112,8 @@ def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
     An ID whose lookup failed gives nothing.
     """
     terms = envelope_rows("struct<CAMPUS_ID: string, ACAD_CAREER: string, STRM: string>")
-    answers = lookup_answers(responses.where("lookup_role = 'student'"), terms, reads_numbers=True)
+    read = Fields(texts={"CAMPUS_ID", "ACAD_CAREER", "STRM"})
+    answers = lookup_answers(with_content(responses.where("lookup_role = 'student'"), read), terms)
     return (
         ids.join(answers, RUN_PERSON, "left")
         .where("lookup_role IS NULL OR answer IS NOT NULL")
@@ -117,59 +128,38 @@ def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _envelope_objects(body: str | None) -> list[dict]:
-    content = json_values.try_parse(body)
-    for keys in (("data",), ("data", "query", "rows")):
-        parent = json_values.holder(content, keys)
-        if parent and isinstance(parent[keys[-1]], list):
-            return [row if isinstance(row, dict) else {} for row in parent[keys[-1]]]
-    return []
-
-
-def student_entries(body: Column | str, keep_case: bool = False) -> Column:
-    """A student answer's rows as request entries: no row number, and the ID under ``uid``."""
+def _with_entries(responses: DataFrame, keep_case: bool = False) -> DataFrame:
+    """Make each response's `request_entries` its ``content``. Every body is parsed once."""
     spell = str if keep_case else str.lower
 
-    def rewrite_student_rows(text):
-        return [
-            json_values.render(
-                {
-                    spell("UID" if key == "CAMPUS_ID" else key): value
-                    for key, value in row.items()
-                    if key != "attr:rownumber"
-                }
-            )
-            for row in _envelope_objects(text)
-        ]
-
-    return column_function(rewrite_student_rows, "array<string>")(body)
+    def body_of(role: str) -> str:
+        return f"if(lookup_role = '{role}', {ACCEPTED_BODY}, NULL)"
 
+    def student_entry(row) -> str:
+        fields = row.items() if isinstance(row, dict) else ()
+        kept = ((key, value) for key, value in fields if key != "attr:rownumber")
+        return render({spell("UID" if key == "CAMPUS_ID" else key): value for key, value in kept})
 
-def faculty_entries(body: Column | str, person_id: Column | str) -> Column:
-    """A faculty answer's rows as request entries of exactly two strings, emplid and strm."""
+    def student_entries(content) -> list[str]:
+        return list(map(student_entry, rows_in_envelope(content)))
 
-    def text_or(value, default):
-        return default if value is None else json_values.as_text(value)
-
-    def rewrite_faculty_rows(text, asked):
-        return [
-            json_values.render(
-                {"emplid": text_or(row.get("EMPLID"), asked), "strm": text_or(row.get("STRM"), "")}
-            )
-            for row in _envelope_objects(text)
-        ]
-
-    return column_function(rewrite_faculty_rows, "array<string>")(body, person_id)
+    entry = "struct(coalesce(term.EMPLID, person_id) AS emplid, coalesce(term.STRM, '') AS strm)"
+    terms = envelope_rows("struct<EMPLID: string, STRM: string>")
+    of_faculty = F.expr(f"if(usable, transform({terms}, term -> {json_text(entry)}), NULL)")
+    of_students = extract(student_entries, "array<string>", body_of("student"))
+    parsed = with_content(responses, Fields(texts={"EMPLID", "STRM"}), body_of("faculty"))
+    return with_extract(parsed, F.coalesce(of_faculty, of_students))
 
 
 def request_entries(responses: DataFrame) -> DataFrame:
-    """Every term row of every student and faculty answer, as the ``entry`` a request holds."""
-    student = F.expr("if(lookup_role = 'student', answer, NULL)")
-    faculty = F.expr("if(lookup_role = 'faculty', answer, NULL)")
-    entries = F.concat(student_entries(student), faculty_entries(faculty, "person_id"))
+    """Every term row of every student and faculty answer, as the ``entry`` a request holds.
+
+    A student row loses its row number, has its ID under ``uid`` and its other keys in lower case.
+    A faculty row becomes exactly two strings, ``emplid`` and ``strm``.
+    """
     return (
-        lookup_answers(responses, "body")
-        .select(*LOOKUP, F.posexplode(entries).alias("place", "entry"))
+        lookup_answers(_with_entries(responses), "content")
+        .selectExpr(*LOOKUP, "posexplode(answer) AS (place, entry)")
         .selectExpr(*LOOKUP, "place + 1 AS row_no", "entry")
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quadlake.actions import union_all
 from quadlake.functions.variants import json_text
 from quadlake.operators.batching import BATCH_WEIGHT, fixed_size_batches, pack_until
-from quadlake.operators.lookups import faculty_entries, student_entries
 from quadlake.operators.population import RUN_PERSON
 
 ID_BATCH_SIZE = 100
@@ -66,14 +65,11 @@ def _packed_payloads(entries: DataFrame, threshold: int) -> DataFrame:
 
 
 def term_payloads(bundles: DataFrame, threshold: int = TERM_BATCH_ROWS) -> DataFrame:
-    """One request per batch of the term route, with all term entries of its IDs."""
-    entries = bundles.where("route = 'terms'").select(
-        *RUN_PERSON,
-        "weight",
-        student_entries("student_answer").alias("student_entries"),
-        faculty_entries("faculty_answer", "person_id").alias("faculty_entries"),
+    """One request per batch of the term route, with all the `bundle_entries` of its IDs."""
+    entries = bundles.where("route = 'terms'")
+    return _packed_payloads(
+        entries.select(*RUN_PERSON, "weight", "student_entries", "faculty_entries"), threshold
     )
-    return _packed_payloads(entries, threshold)
 
 
 def request_batches(
@@ -90,12 +86,11 @@ def request_batches(
 
 def legacy_request_batches(bundles: DataFrame, threshold: int = LEGACY_BATCH_ROWS) -> DataFrame:
     """The older job's single route: student rows in their own case, or a placeholder per ID."""
-    placeholder = F.expr(f"array({json_text('struct(person_id AS UID)')})")
-    rows = student_entries("student_answer", keep_case=True)
-    entries = bundles.select(
+    placeholder = f"array({json_text('struct(person_id AS UID)')})"
+    entries = bundles.selectExpr(
         *RUN_PERSON,
-        F.expr("greatest(weight, 1) AS weight"),
-        F.when(F.isnull("student_answer"), placeholder).otherwise(rows).alias("student_entries"),
-        F.expr("cast(array() AS array<string>) AS faculty_entries"),
+        "greatest(weight, 1) AS weight",
+        f"if(size(student_entries) = 0, {placeholder}, student_entries) AS student_entries",
+        "faculty_entries",
     )
     return _packed_payloads(entries, threshold).selectExpr("'terms' AS route", "*")

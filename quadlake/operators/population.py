@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import collect_small, small_table
-from quadlake.functions.variants import elements, non_empty_strings
+from quadlake.functions.json_values import Fields
+from quadlake.functions.variants import elements, keys_of, non_empty_strings
 from quadlake.sources.responses import envelope_rows, from_answer, with_content
 
 RUN_PERSON = ["run_date", "person_id"]
@@ -41,6 +42,11 @@ _LISTED_IDS = non_empty_strings(f"""CASE source_kind
     WHEN 'hr' THEN {_EMPLOYEES}.PERSON_ID
     WHEN 'directory' THEN {_DIRECTORY_ENTRIES}.attributes.PersonId END""")
 
+_ID_FIELDS = Fields(
+    keys_of("/CAMPUS_ID", "/ET_EMP_LIST/PERSON_ID", "/ET_EMP_LIST/EMP_STATUS")
+    | keys_of("/entity/resources/attributes/PersonId")
+)
+
 
 def id_pages(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per requested page: its source's ``role``, whether it was ``answered``, its ``ids``.
@@ -49,7 +55,7 @@ def id_pages(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """
     roles = sources.selectExpr("source_name", "source_kind", f"{_ROLE} AS role")
     return (
-        with_content(responses.join(roles, "source_name", "left"))
+        with_content(responses.join(roles, "source_name", "left"), _ID_FIELDS)
         .withColumn("ids", F.expr(_LISTED_IDS))
         .groupBy("run_date", "source_name", "role", "page_id")
         .agg(F.expr("bool_or(usable) AS answered"), from_answer("ids").alias("ids"))

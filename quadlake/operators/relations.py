@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from quadlake.actions import union_all
 from quadlake.entities import COURSE, PERSON, VERSION_ORDER, Entity
+from quadlake.functions.json_values import Fields
 from quadlake.functions.variants import (
     as_number,
     as_text,
-    exact_numbers,
     field,
+    keys_of,
     leaves_at,
     objects_at,
     strings_at,
+    with_parsed,
 )
 from quadlake.operators.graphs import connected_groups, follow_to_top
 from quadlake.operators.history import version_timeline
@@ -36,19 +38,22 @@ MAX_ADDRESS_HOLDERS = 10
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MEMBERS = f"array_distinct({strings_at('root', '/sections' + ROSTER_IDS)})"
+_ROSTER_KEYS = keys_of("/sections", ROSTER_IDS)
 
 
-def _parsed(rows: DataFrame, entity: Entity, reads_numbers: bool = False) -> DataFrame:
-    """Replace the document's text by its parsed ``root``."""
-    text = exact_numbers(entity.document) if reads_numbers else entity.document
-    return rows.withColumn("root", F.expr(f"parse_json({text})")).drop(entity.document)
+def _parsed(rows: DataFrame, entity: Entity, keys: set[str], **as_texts: set[str]) -> DataFrame:
+    """Replace the document's text by a ``root`` that has the given `Fields`."""
+    parsed = with_parsed(rows, entity.document, "root", Fields(keys, **as_texts))
+    return parsed.drop(entity.document)
 
 
 def student_semesters(persons: DataFrame) -> DataFrame:
     """One typed row per semester of each person, numbered in document order."""
     semesters = f"posexplode({objects_at('root', SEMESTERS)}) AS (place, semester)"
+    keys = keys_of(SEMESTERS) | {"currentGpa", "unitsTermTotal", "studentClass"}
+    texts = {"academicTerm", "academicCareer", "registrationStatus"}
     return (
-        _parsed(persons, PERSON, reads_numbers=True)
+        _parsed(persons, PERSON, keys, texts=texts)
         .selectExpr("person_id", semesters)
         .selectExpr(
             "person_id",
@@ -66,8 +71,9 @@ def student_semesters(persons: DataFrame) -> DataFrame:
 def course_sections(courses: DataFrame) -> DataFrame:
     """One typed row per section of each course, with the distinct persons on its roster."""
     sections = f"posexplode({objects_at('root', '/sections')}) AS (place, found)"
+    keys = _ROSTER_KEYS | {"credits", "enrollmentCap"}
     return (
-        _parsed(courses, COURSE, reads_numbers=True)
+        _parsed(courses, COURSE, keys, texts={"section", "classNumber"})
         .selectExpr(*COURSE.keys, sections)
         .selectExpr(
             *COURSE.keys,
@@ -87,7 +93,8 @@ def missing_references(persons: DataFrame) -> DataFrame:
         f"transform({strings_at('root', path)}, id -> struct('{relation}' relation, id missing_id))"
         for relation, path in REFERENCE_PATHS.items()
     )
-    named = _parsed(persons, PERSON).selectExpr("person_id", f"inline(concat({references}))")
+    parsed = _parsed(persons, PERSON, keys_of(*REFERENCE_PATHS.values()))
+    named = parsed.selectExpr("person_id", f"inline(concat({references}))")
     mentions = named.groupBy(*named.columns).agg(F.expr("count(*) AS mentions"))
     known = persons.selectExpr("person_id AS missing_id")
     return look_up(mentions, known, "missing_id", "left_anti").select(*mentions.columns)
@@ -96,7 +103,8 @@ def missing_references(persons: DataFrame) -> DataFrame:
 def chains_of_command(persons: DataFrame) -> DataFrame:
     """Where each employee's line of supervisors ends: 'complete', 'dangling' or in a 'cycle'."""
     supervisor = f"get({strings_at('root', REFERENCE_PATHS['supervisor'])}, 0) AS parent"
-    everyone = stage(_parsed(persons, PERSON).selectExpr("person_id AS node", supervisor))
+    parsed = _parsed(persons, PERSON, keys_of(REFERENCE_PATHS["supervisor"]))
+    everyone = stage(parsed.selectExpr("person_id AS node", supervisor))
     supervised = everyone.where("parent IS NOT NULL")
     known = everyone.selectExpr("node AS top", "true AS is_known")
     status = "CASE WHEN top IS NULL THEN 'cycle' WHEN is_known THEN 'complete' ELSE 'dangling' END"
@@ -115,7 +123,7 @@ def groups_by_address(persons: DataFrame, max_holders: int = MAX_ADDRESS_HOLDERS
     folded = f"translate(trim(address), '{_UPPER_CASE}', '{_UPPER_CASE.lower()}')"
     addresses = f"transform({strings_at('root', '/email/address')}, address -> {folded})"
     held = stage(
-        _parsed(persons, PERSON)
+        _parsed(persons, PERSON, keys_of("/email/address"))
         .selectExpr("person_id", f"explode(array_distinct({addresses})) AS address")
         .where("address != ''")
     )
@@ -134,7 +142,7 @@ def groups_by_address(persons: DataFrame, max_holders: int = MAX_ADDRESS_HOLDERS
 def sections_of(courses: DataFrame) -> DataFrame:
     """One row per numbered section object, with its ``roster`` and its ``combined`` sections."""
     return (
-        _parsed(courses, COURSE, reads_numbers=True)
+        _parsed(courses, COURSE, _ROSTER_KEYS, texts={"classNumber"}, leaves={"combinedSection"})
         .selectExpr(f"explode({objects_at('root', '/sections')}) AS section")
         .selectExpr(
             f"{as_text(field('section', 'classNumber'))} AS class_number",
@@ -170,7 +178,8 @@ def section_groups(courses: DataFrame) -> DataFrame:
 def roster_disagreements(persons: DataFrame, courses: DataFrame) -> DataFrame:
     """The (person, class) pairs that person documents and rosters do not hold equally often."""
     classes = leaves_at("root", f"{SEMESTERS}/studentClass/classNumber")
-    claimed = _parsed(persons, PERSON, reads_numbers=True).selectExpr(
+    parsed = _parsed(persons, PERSON, keys_of(SEMESTERS, "/studentClass"), leaves={"classNumber"})
+    claimed = parsed.selectExpr(
         "person_id", f"explode({classes}) AS class_number", "true AS by_person"
     )
     listed = sections_of(courses).selectExpr(
@@ -194,7 +203,8 @@ def roster_disagreements(persons: DataFrame, courses: DataFrame) -> DataFrame:
 def roster_movements(course_history: DataFrame) -> DataFrame:
     """Who was 'added' to or 'dropped' from a course by each of its versions."""
     version = ("version_id", *COURSE.keys, "inserted_at")
-    rosters = _parsed(course_history, COURSE).selectExpr(*version, f"{_MEMBERS} AS members")
+    parsed = _parsed(course_history, COURSE, _ROSTER_KEYS)
+    rosters = parsed.selectExpr(*version, f"{_MEMBERS} AS members")
     timeline = version_timeline(course_history, COURSE)
 
     def events(movement: str, present: str, absent: str) -> str:
@@ -210,7 +220,7 @@ def roster_movements(course_history: DataFrame) -> DataFrame:
 def members_as_of(course_history: DataFrame, person_history: DataFrame) -> DataFrame:
     """Each member of each course version, with the person version that was current then."""
     members = stage(
-        _parsed(course_history, COURSE).selectExpr(
+        _parsed(course_history, COURSE, _ROSTER_KEYS).selectExpr(
             "version_id AS course_version_id", "inserted_at", f"explode({_MEMBERS}) AS person_id"
         )
     )

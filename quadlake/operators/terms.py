@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import collect_small
-from quadlake.functions.variants import as_key_text, as_text, digits_as_int, field
-from quadlake.sources.responses import envelope_rows, from_answer, with_content
+from quadlake.functions.json_values import as_text, render
+from quadlake.functions.variants import digits_as_int
+from quadlake.sources.responses import extract, from_answer, rows_in_envelope, with_extract
 
 ACTIVE_TERMS_SERVICE = "active_terms"
 UNDERGRADUATE = "UGRD"
@@ -39,25 +40,27 @@ _IN_CAREER = "OVER (PARTITION BY run_date, acad_career)"
 _HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in TERM_KEY)
 
 
+def _list_terms(content: dict | list) -> list[tuple]:
+    """Each row's fields as text, and the whole row. An absent part of the key is empty."""
+    defaults = {name.upper(): "" if name in TERM_KEY else None for name in TERM_WIDTHS}
+    defaults["attr:rownumber"] = None
+    terms = []
+    for row in rows_in_envelope(content):
+        fields = row if isinstance(row, dict) else {}
+        terms.append((*(as_text(fields.get(*entry)) for entry in defaults.items()), render(row)))
+    return terms
+
+
 def _calendars(responses: DataFrame) -> DataFrame:
     """The typed rows of each run's answer. A run that has none keeps a row with no ``row_no``."""
-    columns = [
-        f"{(as_key_text if name in TERM_KEY else as_text)(field('term', name.upper()))} AS {name}"
-        for name in TERM_WIDTHS
-    ]
+    texts = ", ".join(f"{name}: string" for name in (*TERM_COLUMNS, "term_data"))
     return (
-        with_content(responses, reads_numbers=True)
+        with_extract(responses, extract(_list_terms, f"array<struct<{texts}>>"))
         .groupBy("run_date")
         .agg(from_answer("content").alias("content"), F.expr("NOT bool_or(usable) AS failed"))
-        .selectExpr("run_date", "failed", f"posexplode_outer({envelope_rows()}) AS (place, term)")
-        .selectExpr(
-            "run_date",
-            "place + 1 AS row_no",
-            *columns,
-            f"{digits_as_int(as_text(field('term', 'attr:rownumber')))} AS rownumber",
-            "to_json(term) AS term_data",
-            "failed",
-        )
+        .selectExpr("run_date", "failed", "posexplode_outer(content) AS (place, term)")
+        .selectExpr("run_date", "place + 1 AS row_no", "term.*", "failed")
+        .withColumn("rownumber", F.expr(digits_as_int("rownumber")))
     )
 
 

@@ -104,16 +104,15 @@ def build_id_payloads(spark: SparkSession, source: Source) -> DataFrame:
 
 def build_term_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """The person API request for each batch of the term route, with its term entries."""
-    columns = ("route", "weight", "student_answer", "faculty_answer")
-    return payloads.term_payloads(_route(spark, source, "terms", *columns))
+    bundles = lookups.bundle_entries(classify_population(spark, source), _responses(spark, source))
+    return payloads.term_payloads(stage(bundles.where("route = 'terms'")))
 
 
 def build_legacy_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """The older job's requests: student rows and placeholders, closed on reaching 1,000 rows."""
     job = LegacyPersonJob(open_inputs(spark, source))
-    healthy, people = job.gate(job.inputs.run_dates(job.responses))
-    bundles = lookups.bundle_lookups(people, job.inputs.read("lookup_responses", healthy))
-    return job.requests(stage(bundles)).drop("route")
+    bundles = job.bundles(*job.gate(job.inputs.run_dates(job.responses)))
+    return job.requests(bundles).drop("route")
 
 
 def request_reliability(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,9 +21,9 @@ from quadlake.session import configure
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by ``kind`` and a record's ``person_id``, without leaving the JVM."""
+    """Replace ``line_text`` by ``kind`` and a record's ``person_id``."""
     fields = "struct<type: string, data: struct<personid: variant>>"
-    line = f"try_cast({variants.parse_strictly('line_text')} AS {fields})"
+    read = json_values.Fields(keys={"type", "data", "personid"})
     key = variants.as_string("line.data.personid")
     kind = rf"""CASE
         WHEN line.type = 'record' THEN if({key} != '', 'record', 'no_key')
@@ -31,12 +31,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         WHEN line_text RLIKE r'[^ \t\r\n]' THEN 'malformed'
         ELSE 'blank' END"""
     return (
-        lines.selectExpr("*", f"explode(array({line})) AS line")
+        variants.with_parsed(lines, "line_text", "parsed", read)
+        .selectExpr("*", f"explode(array(try_cast(parsed AS {fields}))) AS line")
         .selectExpr("*", f"{kind} AS kind", f"if(kind = 'record', {key}, NULL) AS person_id")
-        .drop("line_text", "line")
+        .drop("line_text", "parsed", "line")
     )
 
 
+def person_id_of(document) -> str | None:
+    """The key of a parsed person document: its ``personid``, if that is a non-empty string."""
+    key = document.get("personid") if isinstance(document, dict) else None
+    return key if isinstance(key, str) and key else None
+
+
 def read_line(text: str | None) -> tuple[str, dict | None]:
     """One line's kind and, for a record, its document."""
     line = json_values.try_parse(text)
@@ -44,10 +51,7 @@ def read_line(text: str | None) -> tuple[str, dict | None]:
         return ("malformed" if text and text.strip(" \t\r\n") else "blank"), None
     if line.get("type") != "record":
         return "control", None
-    document = json_values.holder(line, ("data", "personid"))
-    if document and isinstance(document["personid"], str) and document["personid"]:
-        return "record", document
-    return "no_key", None
+    return ("record", line["data"]) if person_id_of(line.get("data")) else ("no_key", None)
 
 
 def _parse_lines(

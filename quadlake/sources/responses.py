@@ -4,27 +4,61 @@ A response is *usable* if its status is 2xx and its body is a JSON object or arr
 *answer* is its first usable response; a request that has responses but no answer has *failed*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.functions.variants import elements, exact_numbers, parse_strictly
+from quadlake.functions.arrow import column_function
+from quadlake.functions.json_values import CONTAINERS, Fields, holder, try_parse
+from quadlake.functions.variants import elements, with_parsed
+
+ACCEPTED_BODY = "if(http_status BETWEEN 200 AND 299, body, NULL)"
+
+# Where a body has its rows: in the current envelope or in the older, deeper one.
+_ENVELOPES = (("data",), ("data", "query", "rows"))
 
 
 def envelope_rows(row_type: str = "variant") -> str:
-    """SQL for the rows of ``content``, from the current envelope or the older, deeper one."""
-    places = (("data",), ("data", "query", "rows"))
-    return f"coalesce({', '.join(elements('content', *at, of=row_type) for at in places)}, array())"
-
-
-def with_content(responses: DataFrame, reads_numbers: bool = False) -> DataFrame:
-    """Add ``usable`` and ``content``: the parsed body of a usable response, else null."""
-    promising = r"http_status BETWEEN 200 AND 299 AND body RLIKE r'\A\s*[\[{]'"
-    text = exact_numbers("body") if reads_numbers else "body"
-    content = f"if({promising}, {parse_strictly(text)}, NULL)"
-    # As a generator's output the body is parsed once, however many filters look at it.
-    parsed = responses.selectExpr("*", f"explode(array({content})) AS content")
+    """SQL for the envelope rows of ``content``."""
+    places = ", ".join(elements("content", *keys, of=row_type) for keys in _ENVELOPES)
+    return f"coalesce({places}, array())"
+
+
+def rows_in_envelope(content: Any) -> list:
+    """The envelope rows of one parsed body."""
+    for keys in _ENVELOPES:
+        if (parent := holder(content, keys)) and isinstance(parent[keys[-1]], list):
+            return parent[keys[-1]]
+    return []
+
+
+def with_content(
+    responses: DataFrame, read: Fields = Fields(), body: str = ACCEPTED_BODY
+) -> DataFrame:
+    """Add ``usable``, and as ``content`` the envelope and ``read`` fields of a usable response."""
+    enveloped = read._replace(keys={*read.keys, *_ENVELOPES[-1]})
+    parsed = with_parsed(responses, body, "content", enveloped)
+    return parsed.selectExpr("*", "content IS NOT NULL AS usable")
+
+
+def extract(
+    helper: Callable[[dict | list], Any], return_type: str, body: str = ACCEPTED_BODY
+) -> Column:
+    """What ``helper`` makes of a usable response's whole body, and null for any other response."""
+
+    def parse_body(text):
+        content = try_parse(text)
+        return helper(content) if type(content) in CONTAINERS else None
+
+    return column_function(parse_body, return_type)(F.expr(body))
+
+
+def with_extract(responses: DataFrame, extracted: Column) -> DataFrame:
+    """Like `with_content`, with an `extract` as the ``content``."""
+    parsed = responses.select("*", F.explode(F.array(extracted)).alias("_extracted"))
+    parsed = parsed.drop("content", "usable").withColumnRenamed("_extracted", "content")
     return parsed.selectExpr("*", "content IS NOT NULL AS usable")
 
 

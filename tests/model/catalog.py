@@ -63,7 +63,7 @@ def repeats_a_term(window):
 
 def key_number(value):
     if isinstance(value, Decimal):
-        return whole_number(str(int(value)))
+        return int(value) if -(2**31) <= int(value) < 2**31 else None
     return whole_number(value) if isinstance(value, str) else None
 
 

@@ -1,9 +1,13 @@
 """JSON rules written in the most direct way, sharing no code with the library."""
 
 import json
+import sys
 from collections import Counter
 from decimal import Decimal
 
+# Some odd documents nest more deeply than Python recurses by default.
+sys.setrecursionlimit(50_000)
+
 ABSENT = object()
 INVALID = object()
 

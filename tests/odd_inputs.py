@@ -9,6 +9,11 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 
+
+class Spelled(str):
+    """JSON text that is written as it stands."""
+
+
 RUN_DATES = [date(2026, 1, day) for day in range(1, 7)]
 HOT_PERSON = "P0"
 PERSONS = [f"P{number}" for number in range(22)] + ["p1", " P1", 'Q"\\\x1f', "é", "～", "😀"]
@@ -20,6 +25,15 @@ NOT_JSON = [None, "", " ", "<html>", '{"data":[', '{"data":[]} junk', '{"data":[
 NOT_JSON += ['{"data":[]}{"b":1}', "{'a':1}", '{"a":01}', "﻿{}", '{"a":"\t"}', "[1],[2]"]
 NOT_CONTAINERS = ['"text"', "7", "null"]
 
+# Valid JSON at and beyond what common parsers hold, and values that are easily misspelled.
+EXTREMES = [
+    *map(Decimal, (10**39 + 1, 10**39 + 2, "1e40", "7.5e5000", "-1.5e-5000")),
+    *map(Decimal, ("9" * 1200, "9" * 4400)),
+    {"😀": "\x1f", "～": None},
+    {"k" * 60_000: True},
+    Spelled('{"a":' * 1100 + "1" + "}" * 1100),
+]
+
 SOURCES = [
     ("enrolled", "records", None),
     ("payroll", "hr", "PersonPrimaryAffiliation=faculty"),
@@ -84,6 +98,8 @@ class OddInputs:
 
     def spell(self, value, reorder=False):
         """JSON text with arbitrary key order, spacing, escapes, number style and repeated keys."""
+        if isinstance(value, Spelled):
+            return value
         if isinstance(value, Decimal):
             return self.pick(f"{value:f}", f"{value:e}", f"{value:.12f}")
         if isinstance(value, list):
@@ -285,7 +301,46 @@ class OddInputs:
         rows = [row for row in rows for _ in range(self.pick(*[1] * 12, 2, 4))]
         return self.random.sample(rows, len(rows))
 
+    def rows_holding(self, number, value):
+        """(table, row) for each kind of document, with ``value`` in fields that queries read."""
+        person_id, run_date, strm = f"X{number}", RUN_DATES[1], TERMS[2]
+        enrolment = {"academicTerm": value, "currentGpa": value}
+        enrolment["studentClass"] = {"classNumber": value}
+        person = {"personid": person_id, "email": {"address": f"x{number // 2}@example.org"}}
+        person["studentInfo"] = {"studentSemester": {"studentSemesterInfo": enrolment}}
+        section = {"classNumber": value, "combinedSection": [value, Decimal(number)]}
+        course = {"v2": {"courseId": value}, "sections": section | {"v2": {"roster": {"id": "X0"}}}}
+        key = {"academic_career": "X", "term_code": 1, "course_id": number, "session_code": ""}
+        for table, row in (
+            ("person_history", {"person_id": person_id, "person_data": self.spell(person)}),
+            ("course_history", key | {"course_data": self.spell(course)}),
+        ):
+            yield table, row | {"version_id": self.next_id(), "inserted_at": self.moment()}
+        text = self.spell({"type": "record", "data": person | {"extra": value}})
+        line = {"line_id": self.next_id(), "run_date": run_date, "batch_id": 99, "line_text": text}
+        yield "person_lines", line | {"received_at": self.arrival(run_date)}
+        rows = self.envelope([{"CAMPUS_ID": person_id, "EMPLID": value, "STRM": value}])
+        listed = {"entity": {"resources": [{"attributes": {"PersonId": person_id}}]}, "x": value}
+        group = {"termDetails": {"term": {"code": strm}}, "courses": [course]}
+        for table, body, request in (
+            ("id_responses", rows, {"source_name": "enrolled"}),
+            ("id_responses", listed, {"source_name": "teaching"}),
+            ("lookup_responses", rows, {"person_id": person_id, "lookup_role": "student"}),
+            ("lookup_responses", rows, {"person_id": person_id, "lookup_role": "faculty"}),
+            ("course_responses", [group], {"strm": strm}),
+            ("term_responses", rows, {"run_date": date(2026, 2, 1 + number)}),
+        ):
+            request = {"run_date": run_date, "page_id": 10 + number} | request
+            yield from ((table, row) for row in self.responses(body, **request))
+
     def tables(self):
+        tables = self.bent_tables()
+        for number, value in enumerate(EXTREMES):
+            for table, row in self.rows_holding(number, value):
+                tables[table].append(row)
+        return tables
+
+    def bent_tables(self):
         variants = {one: [self.person(one) for _ in range(3)] for one in [*PERSONS, "", "nobody"]}
 
         def version():

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from quadlake.operators.feed import changed_documents
+from quadlake.actions import small_table
+from quadlake.operators.courses import of_active_terms
+from quadlake.operators.feed import changed_documents, read_records
 from quadlake.plans import catalog
 from quadlake.sources.tables import Inputs
 from tests.helpers import plan_of
@@ -23,18 +25,17 @@ def plan(spark, sample_dir):
         ("filter_meaningful", 0, 1),
         ("latest_per_key", 1, 0),
         ("history_validity_intervals", 1, 0),
-        ("shred_student_semesters", 1, 0),
-        ("check_term_constraints", 1, 0),
-        ("select_active_periods", 1, 0),
+        ("shred_student_semesters", 1, 1),
+        ("check_term_constraints", 1, 1),
+        ("select_active_periods", 1, 1),
         ("effective_policy_paths", 1, 0),
-        ("roster_changes", 1, 0),
+        ("roster_changes", 1, 1),
         ("flatten_courses", 1, 1),
         ("version_diff", 1, 1),
         ("service_change_feed", 1, 1),
-        ("redact_paths", 1, 1),
-        ("classify_population", 2, 0),
+        ("classify_population", 2, 1),
         ("sensitive_field_scan", 2, 1),
-        ("route_by_lookup", 3, 0),
+        ("route_by_lookup", 3, 2),
     ],
 )
 def test_shuffles_and_python_passes(plan, name, shuffles, python_passes):
@@ -53,12 +54,36 @@ def test_documents_are_not_read_where_only_their_times_matter(plan):
         assert "person_data" not in plan(name)
 
 
-def test_few_changes_are_picked_out_before_any_text_is_shuffled(spark, sample_dir):
-    lines = Inputs(spark, sample_dir).read("person_lines")
+def shuffled_columns(rows):
+    """The names of all columns that enter a shuffle."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield from node.schema().fieldNames()
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    return set(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_no_unredacted_text_is_shuffled(request, sample_dir, session):
+    lines = Inputs(request.getfixturevalue(session), sample_dir).read("person_lines")
     compared = lines.selectExpr("line_id", "if(line_id % 9 = 0, 'new', 'unchanged') AS change_kind")
-    text = plan_of(changed_documents(lines, compared))
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "LeftSemi" in text.partition("Exchange hashpartitioning")[2]
+    changed = changed_documents(lines, compared)
+    assert shuffled_columns(changed) & {"line_id", "line_text"} == {"line_id"}
+    assert ("LeftSemi" in plan_of(changed)) == (session == "spark")
+
+
+def test_copies_and_failed_batches_are_found_without_moving_documents(spark, sample_dir):
+    records = read_records(Inputs(spark, sample_dir).read("person_lines"))
+    assert not shuffled_columns(records) & {"line_text", "person_data"}
+
+
+def test_only_the_pages_of_active_terms_are_read(spark, sample_dir):
+    active = small_table(spark, [(RUN_DATES[0], "2258")], "run_date date, strm string")
+    pages = of_active_terms(Inputs(spark, sample_dir).read("course_responses"), active)
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(strm,2258\)", plan_of(pages))
 
 
 def test_one_service_is_read_from_its_own_folder(plan):

@@ -1,11 +1,14 @@
 """The JVM's reading of JSON must agree with the Python helpers', since jobs use both."""
 
+from decimal import Decimal
+
 from quadlake.actions import small_table
 from quadlake.functions import documents, variants
+from quadlake.functions.json_values import Fields
 from quadlake.sources.ndjson import classify_lines, line_fingerprints
 from tests.helpers import assert_same_rows
 from tests.model import values
-from tests.odd_inputs import NOT_CONTAINERS, NOT_JSON
+from tests.odd_inputs import EXTREMES, NOT_CONTAINERS, NOT_JSON, OddInputs
 
 # Made-up fragments that a lenient parser, or a careless wrapper around one, would accept.
 BROKEN = [*NOT_JSON, "{},", "{},{}", '{}],"a":[{}', "[1,]", '{"a":+1}', '{"a":"\\x"}', "{}//"]
@@ -23,10 +26,27 @@ def test_strict_parsing_takes_exactly_one_value(spark):
     assert parsed[len(BROKEN) :] == [*NOT_CONTAINERS, "{}", '[{"a":2}]']
 
 
-def test_numbers_are_exact_however_they_are_spelled(spark):
-    texts = ["35e-1", "2.258E+3", "7.0000000000000000001e19", "-1e-7", "3.50", '"1e2"', "0e0"]
-    sql = variants.as_text(f"parse_json({variants.exact_numbers('text')})")
-    assert evaluate(spark, sql, texts) == [values.text(values.load(text)) for text in texts]
+def test_fields_are_exact_however_they_are_spelled_and_whatever_stands_beside_them(spark):
+    spellings = ["35e-1", "2.258E+3", "7.0000000000000000001e19", "-1e-7", "3.50", '"1e2"', "0e0"]
+    spellings += [*map(OddInputs(0).spell, EXTREMES), "[" * 1100 + "1e40" + "]" * 1100]
+    texts = [f'{{"whole":{one},"each":[[{one}]],"number":{one}}}' for one in spellings]
+    read = Fields(keys={"number"}, texts={"whole"}, leaves={"each"})
+    rows = small_table(spark, zip(texts + BROKEN), "text string")
+    parsed = variants.with_parsed(rows, "text", "v", read)
+    found = parsed.where("v IS NOT NULL").selectExpr(
+        variants.as_text(variants.field("v", "whole")),
+        variants.leaves_at("v", "/each"),
+        variants.as_number(variants.field("v", "number")),
+    )
+    expected = [
+        (
+            values.text(value),
+            [values.text(leaf) for leaf in values.at(value, []) if values.is_leaf(leaf)],
+            float(value) if isinstance(value, Decimal) else None,
+        )
+        for value in map(values.load, spellings)
+    ]
+    assert_same_rows(found, expected)
 
 
 def test_a_path_passes_through_arrays_at_any_step(spark):
@@ -46,6 +66,8 @@ def test_both_readers_give_a_line_the_same_kind(spark):
     texts += [f'{{"data":{data},"type":"record"}}' for data in ("[]", '""', "7", '{"a":tru}')]
     texts += ['{"data":7,"type":"record","data":{"personid":"U1"}}', '{"type":["record"]}']
     texts += [*BROKEN, *NOT_CONTAINERS, "[]", "[{}]", "\r\n\t", "\f"]
+    records = [{"type": "record", "data": {"personid": "U1", "x": value}} for value in EXTREMES]
+    texts += map(OddInputs(0).spell, records)
     lines = small_table(spark, enumerate(texts), "line_id int, line_text string")
     assert_same_rows(classify_lines(lines), line_fingerprints(lines).drop("fingerprint"))
 
