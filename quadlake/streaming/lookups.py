@@ -12,39 +12,40 @@ from quadlake.operators.lookups import LOOKUP_ROLES, ROW_COUNT, route_of
 from quadlake.operators.payloads import ID_BATCH_SIZE, TERM_BATCH_ROWS
 from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.responses import with_content
+from quadlake.sources.tables import on_dates
 from quadlake.storage.scratch import scratch_scope, stage
 from quadlake.storage.store import Load, Store
-from quadlake.streaming.sink import start_loading, with_run_start
+from quadlake.streaming.sink import dates_of, start_loading
 
 
-def _endings(responses: DataFrame, forget_after: str | None) -> DataFrame:
-    """Per ID and role: the first response that is usable or was the last try.
+def _endings(piece: DataFrame, load: Load) -> tuple[DataFrame, list]:
+    """Log the piece's responses that end a lookup: those that are usable or were the last try.
 
-    This is a streaming aggregate, so its state is one small row per ID however many responses come.
+    Returns, for each ID among them, the first ending so far in each role; and their run dates.
     """
     ending = f"struct(received_at, response_id, {ROW_COUNT} AS rows)"
-    return (
-        with_content(with_run_start(responses, forget_after))
-        .where(f"usable OR attempt >= {TERM_LOOKUPS.retry.attempts}")
-        .groupBy(*RUN_PERSON, "run_start")
-        .agg(
-            *(
-                F.expr(f"min(if(lookup_role = '{role}', {ending}, NULL)) AS {role}")
-                for role in LOOKUP_ROLES
-            )
-        )
-    )
+    ends = with_content(piece).where(f"usable OR attempt >= {TERM_LOOKUPS.retry.attempts}")
+    by_role = [f"if(lookup_role = '{role}', {ending}, NULL) AS {role}" for role in LOOKUP_ROLES]
 
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RUN_PERSON).agg(*(F.min(role).alias(role) for role in LOOKUP_ROLES))
 
-def _release(updated: DataFrame, population: DataFrame, load: Load) -> DataFrame:
-    """Append to ``bundles`` the IDs that these endings complete, and return them."""
-    store = load.store
-    endings = stage(updated, store.spark)
+    new = load.append("endings", firsts(ends.selectExpr(*RUN_PERSON, *by_role)), ["run_date"])
+    run_dates = dates_of(new)
+    if "endings" not in load.store:
+        return new, run_dates
+    earlier = matching(on_dates(load.store.read("endings"), run_dates), new, RUN_PERSON)
+    return stage(firsts(new.unionByName(earlier))), run_dates
+
+
+def _release(piece: DataFrame, population: DataFrame, load: Load) -> DataFrame:
+    """Append to ``bundles`` the IDs that this piece completes, and return them."""
+    store, (endings, run_dates) = load.store, _endings(piece, load)
     ended = " AND ".join(f"({role} IS NOT NULL OR NOT is_{role})" for role in LOOKUP_ROLES)
     times = ", ".join(f"if(is_{role}, {role}.received_at, NULL)" for role in LOOKUP_ROLES)
     rows = {f"{role}_rows": f"if(is_{role}, {role}.rows, 0)" for role in LOOKUP_ROLES}
     complete = (
-        endings.join(population.where("expected_lookups > 0"), RUN_PERSON)
+        endings.join(on_dates(population, run_dates).where("expected_lookups > 0"), RUN_PERSON)
         .where(ended)
         .selectExpr(
             *RUN_PERSON,
@@ -54,28 +55,23 @@ def _release(updated: DataFrame, population: DataFrame, load: Load) -> DataFrame
         )
     )
     if "bundles" in store:
-        released = matching(store.read("bundles"), endings, RUN_PERSON)
+        released = matching(on_dates(store.read("bundles"), run_dates), endings, RUN_PERSON)
         complete = complete.join(released, RUN_PERSON, "left_anti")
-    return load.append("bundles", complete)
+    return load.append("bundles", complete, partition_by=["run_date"])
 
 
 def release_bundles(
-    responses: DataFrame,
-    population: DataFrame,
-    store: Store,
-    every: str | None = None,
-    forget_after: str | None = None,
+    responses: DataFrame, population: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append each ID of ``population`` to ``bundles`` once, when its last lookup ends.
 
     Pieces must come in order of arrival time. ``population`` is read per piece, so give a table.
     """
 
-    def write_piece(updated: DataFrame, load: Load) -> None:
-        _release(updated, population, load)
+    def write_piece(piece: DataFrame, load: Load) -> None:
+        _release(piece, population, load)
 
-    endings = _endings(responses, forget_after)
-    return start_loading(endings, store, write_piece, every, output_mode="update")
+    return start_loading(responses, store, write_piece, every)
 
 
 class RequestBatcher:
@@ -105,16 +101,12 @@ class RequestBatcher:
         return batch_members(batches).select(*waiting.columns, "batch_key", "slot", "is_full")
 
     def start(
-        self,
-        responses: DataFrame,
-        population: DataFrame,
-        every: str | None = None,
-        forget_after: str | None = None,
+        self, responses: DataFrame, population: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Batch the IDs that `release_bundles` would release."""
 
-        def write_piece(updated: DataFrame, load: Load) -> None:
-            waiting = _release(updated, population, load).selectExpr(
+        def write_piece(piece: DataFrame, load: Load) -> None:
+            waiting = _release(piece, population, load).selectExpr(
                 *RUN_PERSON, "route", "greatest(student_rows + faculty_rows, 1) AS weight"
             )
             if "open" in self.store:
@@ -126,8 +118,7 @@ class RequestBatcher:
                 lambda: load.replace("open", packed.where("NOT is_full").select(*waiting.columns)),
             )
 
-        endings = _endings(responses, forget_after)
-        return start_loading(endings, self.store, write_piece, every, output_mode="update")
+        return start_loading(responses, self.store, write_piece, every)
 
     def flush(self) -> None:
         """Release the batches that are still open, once the stream has stopped for good."""

@@ -4,6 +4,8 @@ What is known per person is a stored table rather than Spark's keyed state: keye
 a person's lines in a piece to one task, and a placeholder account can hold much of the feed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,20 +18,20 @@ from quadlake.operators.changes import IS_CHANGE, mark_changes
 from quadlake.operators.joins import matching
 from quadlake.operators.ordering import Timeline, latest_per_key, running_total
 from quadlake.sources.ndjson import classify_lines, line_fingerprints
-from quadlake.storage.scratch import stage
+from quadlake.sources.tables import on_dates
 from quadlake.storage.store import Load, Store
-from quadlake.streaming.sink import start_loading, with_run_start
+from quadlake.streaming.sink import dates_of, start_loading
 
 PROGRESS_WINDOW = "15 seconds"
 
 
-def _log_new_lines(piece: DataFrame, load: Load) -> DataFrame:
+def _log_new_lines(piece: DataFrame, load: Load, read: Callable = line_fingerprints) -> DataFrame:
     """Append to ``lines`` the index of those that no earlier piece held, and return it."""
-    index = line_fingerprints(piece).distinct()
+    index = read(piece).distinct()
     if "lines" in load.store:
-        # A copy has its original's date and time, so older files of the log are skipped.
-        day, time = piece.selectExpr("min(run_date)", "string(min(received_at))").first()
-        seen = load.store.read("lines").where(F.col("run_date") >= day)
+        # A copy has its original's date and time, so other files of the log are skipped.
+        days, time = piece.selectExpr("collect_set(run_date)", "string(min(received_at))").first()
+        seen = on_dates(load.store.read("lines"), days)
         seen = seen.where(F.col("received_at") >= F.lit(time).cast("timestamp_ntz"))
         index = index.join(seen, "line_id", "left_anti")
     return load.append("lines", index, partition_by=["run_date"])
@@ -76,27 +78,29 @@ def emit_changes(lines: DataFrame, store: Store, every: str | None = None) -> St
     return start_loading(lines, store, write_piece, every)
 
 
-def track_progress(
-    lines: DataFrame, store: Store, every: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
+def track_progress(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``progress`` up to date: lines, records and malformed lines per run and time window.
 
-    Pieces may come in any order: a late line still counts and a late copy does not. The state is
-    one key per line; see `with_run_start` for how ``forget_after`` bounds it.
+    Pieces may come in any order: a late line still counts and a late copy does not.
     """
-    counts = (
-        with_run_start(classify_lines(lines), forget_after)
-        .dropDuplicates(["line_id", "run_start"])
-        .groupBy("run_date", "run_start", F.window("received_at", PROGRESS_WINDOW))
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(kind = 'record') AS records"),
-            F.expr("count_if(kind = 'malformed') AS malformed"),
-        )
-        .selectExpr("run_date", "window.start window_start", "line_count", "records", "malformed")
-    )
+    keys = ["run_date", "window_start"]
+    counted = {
+        "line_count": "true",
+        "records": "kind = 'record'",
+        "malformed": "kind = 'malformed'",
+    }
 
-    def write_piece(updated: DataFrame, load: Load) -> None:
-        load.upsert("progress", stage(updated, store.spark), ["run_date", "window_start"])
+    def write_piece(piece: DataFrame, load: Load) -> None:
+        new = _log_new_lines(piece, load, classify_lines)
+        counts = new.select(
+            "run_date",
+            F.window("received_at", PROGRESS_WINDOW).start.alias("window_start"),
+            *(F.expr(f"bigint({condition}) AS {name}") for name, condition in counted.items()),
+        )
+        if "progress" in store:
+            so_far = on_dates(store.read("progress"), dates_of(new))
+            counts = counts.unionByName(matching(so_far, counts, keys))
+        totals = counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counted))
+        load.upsert("progress", totals, keys)
 
-    return start_loading(counts, store, write_piece, every, output_mode="update")
+    return start_loading(lines, store, write_piece, every)

@@ -1,24 +1,25 @@
-"""Write a stream to a store, one published load per piece."""
+"""Write a stream to a store, one published load per piece.
+
+What a stream must remember lies in the store's tables, by run date, and not in Spark's state. So
+nothing grows in the executors, no row is ever too late, and a piece reads only its own dates.
+"""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quadlake.actions import collect_small
 from quadlake.storage.scratch import scratch_scope
 from quadlake.storage.store import Load, Store
 
 STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def with_run_start(stream: DataFrame, forget_after: str | None) -> DataFrame:
-    """Add ``run_start`` for a stream's state to be keyed by.
-
-    By default state is kept for good and nothing is ever too late. With ``forget_after``, such as
-    "7 days", a run that far behind the newest is closed: its state goes and it takes no more rows.
-    """
-    timed = stream.selectExpr("*", "timestamp(run_date) AS run_start")
-    return timed.withWatermark("run_start", forget_after) if forget_after else timed
+def dates_of(rows: DataFrame) -> list[date]:
+    """The runs that a piece has rows of."""
+    return [row.run_date for row in collect_small(rows.select("run_date").distinct(), "run dates")]
 
 
 def start_loading(
@@ -26,7 +27,6 @@ def start_loading(
     store: Store,
     write_piece: Callable[[DataFrame, Load], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a stream whose pieces each take effect exactly once.
 
@@ -39,8 +39,6 @@ def start_loading(
         # Numbers start again with a new checkpoint, which also gives the stream a new ID.
         name = f"{store.spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)}/{number}"
         if name == store.notes.get("last_piece"):
-            # Stateful operators save their state only when the piece is evaluated.
-            piece.write.format("noop").mode("append").save()
             return
         load = store.begin()
         with scratch_scope():
@@ -49,8 +47,7 @@ def start_loading(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{store.folder}/_checkpoint")
         .trigger(**trigger)
         .foreachBatch(load_piece)
         .start()

@@ -102,15 +102,14 @@ def test_progress_counts_lines_in_any_order(model, deliver, reopen, lines):
     assert_same_rows(reopen().read("progress"), model.stream_load_progress())
 
 
-def test_progress_can_forget_old_runs(strained, model, reopen, tmp_path):
+def test_progress_keeps_no_state_in_the_executors(strained, model, reopen, tmp_path):
     rows = model.table("person_lines")
     write_rows(tmp_path / "inbox" / "all.parquet", "person_lines", map(vars, rows))
     stream = read_stream(strained, "person_lines", f"{tmp_path}/inbox")
-    query = persons.track_progress(stream, reopen(), forget_after="12 hours")
+    query = persons.track_progress(stream, reopen())
     query.awaitTermination()
     assert_same_rows(reopen().read("progress"), model.stream_load_progress())
-    remembered = max(state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert remembered == sum(row.run_date == RUN_DATES[-1] for row in rows)
+    assert not query.lastProgress.stateOperators
 
 
 def test_course_layers(strained, odd_dir, model, deliver, reopen):
@@ -141,17 +140,6 @@ def test_each_id_is_released_once(model, deliver, reopen, population, responses)
     assert_same_rows(reopen().read("bundles"), model.stream_lookup_bundles())
 
 
-def test_lookups_can_forget_old_runs(strained, model, reopen, population, tmp_path):
-    rows = model.table("lookup_responses")
-    write_rows(tmp_path / "inbox" / "all.parquet", "lookup_responses", map(vars, rows))
-    stream = read_stream(strained, "lookup_responses", f"{tmp_path}/inbox")
-    query = lookups.release_bundles(stream, population, reopen(), forget_after="12 hours")
-    query.awaitTermination()
-    assert_same_rows(reopen().read("bundles"), model.stream_lookup_bundles())
-    of_last_run = {row.person_id for row in rows if row.run_date == RUN_DATES[-1]}
-    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= len(of_last_run)
-
-
 def test_full_batches_leave_early_and_the_rest_at_the_end(
     model, deliver, reopen, population, responses
 ):
