@@ -1,6 +1,5 @@
 """Queries over course responses and stored courses."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from quadlake.actions import together, union_all
 from quadlake.entities import COURSE
 from quadlake.functions import documents
+from quadlake.jobs import export
 from quadlake.jobs.layers import rebuild_views
 from quadlake.operators import courses, relations, terms, views
 from quadlake.operators.changes import latest_fingerprints, latest_versions
@@ -20,8 +20,6 @@ from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.scratch import scratch_folder, stage
 from quadlake.storage.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def _flattened(spark: SparkSession, source: Source) -> DataFrame:
     return courses.flatten_pages(open_inputs(spark, source).read("course_responses"))
@@ -109,17 +107,18 @@ def export_courses_to_database(
     connect: Callable | None = None,
     table: str = "course_versions",
     placeholder: str = "?",
+    report: Callable[[export.Export], None] | None = None,
 ) -> DataFrame:
     """Copy the course history to a database table and return what that table then holds.
 
     ``connect`` opens a DB-API connection. Without it, a SQLite file in the scratch folder is used.
+    ``report`` is told how many rows were sent and how many batches and rows kept failing.
     """
     history = open_inputs(spark, source).history(COURSE)
     connect = connect or sqlite_database(f"{scratch_folder(spark)}/courses.sqlite")
-    target = DatabaseTable(connect, table, history.schema, "version_id", placeholder)
+    target = DatabaseTable(connect, table, history.schema, ["version_id"], placeholder)
     target.create()
-    failed = target.write(history).where("error IS NOT NULL")
-    batches, rows, error = failed.selectExpr("count(*)", "sum(row_count)", "min(error)").first()
-    if batches:
-        log.error("%d batches (%d rows) did not reach %s, e.g. %s", batches, rows, table, error)
+    outcome = export.summarize(target, target.write(history))
+    if report:
+        report(outcome)
     return target.read(spark)

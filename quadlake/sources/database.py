@@ -2,7 +2,7 @@
 
 Spark's JDBC writer makes each partition one transaction and fails the job on a lasting error.
 Here every batch commits, retries and fails on its own, through any DB-API connection to a database
-that knows ``ON CONFLICT DO NOTHING``, such as PostgreSQL or SQLite.
+that knows ``ON CONFLICT``, such as PostgreSQL or SQLite.
 """
 
 import sqlite3
@@ -70,7 +70,7 @@ class _Writer:
         self.connect, self.statement, self.retry = connect, statement, retry
         self.connection = None
 
-    def insert(self, rows: Sequence[tuple]) -> tuple[int, str | None]:
+    def commit(self, rows: Sequence[tuple]) -> tuple[int, str | None]:
         """Commit ``rows`` and return the attempts made and the error, if it lasted."""
         for attempt in self.retry:
             try:
@@ -94,12 +94,12 @@ class _Writer:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table with a one-column primary key. ``placeholder`` is the database's parameter mark."""
+    """A table whose primary key is ``keys``. ``placeholder`` is the database's parameter mark."""
 
     connect: Callable[[], Any]
     name: str
     schema: StructType
-    key: str
+    keys: Sequence[str]
     placeholder: str = "?"
 
     @property
@@ -110,58 +110,80 @@ class DatabaseTable:
     def _columns(self) -> str:
         return ", ".join(map(_quoted, self.schema.names))
 
+    @property
+    def _keys(self) -> str:
+        return ", ".join(map(_quoted, self.keys))
+
     def create(self) -> None:
         """Create the table unless it exists."""
         columns = [
             f"{_quoted(column.name)} {COLUMN_TYPES[column.dataType.simpleString()]}"
             for column in self.schema
         ]
-        definition = ", ".join([*columns, f"PRIMARY KEY ({_quoted(self.key)})"])
+        definition = ", ".join([*columns, f"PRIMARY KEY ({self._keys})"])
         with closing(self.connect()) as connection:
             connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self._table} ({definition})")
             connection.commit()
 
-    def write(
-        self, rows: DataFrame, batch_size: int = 50, writers: int = 4, retry: Retry = INSERT_RETRY
-    ) -> DataFrame:
+    def write(self, rows: DataFrame, overwrite: bool = False, **limits) -> DataFrame:
         """Insert ``rows`` now and return one row per batch: its size, attempts and lasting error.
 
-        A key that is already there is left alone, so neither a retried batch nor a repeated task
-        doubles a row, and writing again fills in exactly what failed.
+        A key that is already there is left alone, or with ``overwrite`` gets the new values. So
+        neither a retried batch nor a repeated task doubles a row. ``limits`` are `_execute`'s.
         """
         marks = ", ".join([self.placeholder] * len(self.schema))
+        others = [_quoted(name) for name in self.schema.names if name not in self.keys]
+        updates = ", ".join(f"{name} = excluded.{name}" for name in others)
+        action = f"UPDATE SET {updates}" if overwrite and updates else "NOTHING"
         statement = (
             f"INSERT INTO {self._table} ({self._columns}) VALUES ({marks})"
-            f" ON CONFLICT ({_quoted(self.key)}) DO NOTHING"
+            f" ON CONFLICT ({self._keys}) DO {action}"
         )
+        return self._execute(statement, rows.select(*self.schema.names), **limits)
+
+    def delete(self, rows: DataFrame, **limits) -> DataFrame:
+        """Delete the keys of ``rows`` now, and report as `write` does."""
+        same_key = " AND ".join(f"{_quoted(key)} = {self.placeholder}" for key in self.keys)
+        statement = f"DELETE FROM {self._table} WHERE {same_key}"
+        return self._execute(statement, rows.select(*self.keys), **limits)
+
+    def _execute(
+        self,
+        statement: str,
+        rows: DataFrame,
+        batch_size: int = 50,
+        writers: int = 4,
+        retry: Retry = INSERT_RETRY,
+    ) -> DataFrame:
         report = StructType.fromDDL("row_count int, attempts int, error string")
         connect, report_type = self.connect, pa.struct(to_arrow_schema(report))
 
-        def insert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def execute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(_Writer(connect, statement, retry)) as writer:
                 chunks = batched(chain.from_iterable(map(_parameters, batches)), batch_size)
-                outcomes = ((len(chunk), *writer.insert(chunk)) for chunk in chunks)
+                outcomes = ((len(chunk), *writer.commit(chunk)) for chunk in chunks)
                 for group in batched(outcomes, ROWS_PER_FETCH):
                     yield pa.RecordBatch.from_struct_array(pa.array(group, report_type))
 
-        spread = rows.select(*self.schema.names).repartition(writers, self.key)
-        return stage(spread.sortWithinPartitions(self.key).mapInArrow(insert_all, report))
+        spread = rows.repartition(writers, *self.keys).sortWithinPartitions(*self.keys)
+        return stage(spread.mapInArrow(execute_all, report))
 
     def _key_ranges(self, count: int) -> list[tuple]:
-        key = _quoted(self.key)
-        shares = f"SELECT {key}, ntile({count}) OVER (ORDER BY {key}) AS part FROM {self._table}"
+        key = _quoted(self.keys[0])
+        values = f"(SELECT DISTINCT {key} FROM {self._table}) AS held"
+        shares = f"SELECT {key}, ntile({count}) OVER (ORDER BY {key}) AS part FROM {values}"
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
             cursor.execute(f"SELECT min({key}), max({key}) FROM ({shares}) AS parts GROUP BY part")
             return [tuple(bounds) for bounds in cursor.fetchall()]
 
     def read(self, spark: SparkSession, readers: int = 4) -> DataFrame:
-        """The table's rows, fetched in ``readers`` key ranges of equal size."""
+        """The table's rows, fetched in ``readers`` equal ranges of the first key column."""
         ranges = self._key_ranges(readers)
         connect, arrow_schema = self.connect, to_arrow_schema(self.schema)
         statement = (
             f"SELECT {self._columns} FROM {self._table}"
-            f" WHERE {_quoted(self.key)} BETWEEN {self.placeholder} AND {self.placeholder}"
+            f" WHERE {_quoted(self.keys[0])} BETWEEN {self.placeholder} AND {self.placeholder}"
         )
 
         def fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,10 @@ from contextlib import closing
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.types import StructType
 
+from quadlake.actions import small_table
+from quadlake.jobs.export import mirror
 from quadlake.sources.database import DatabaseTable, sqlite_database
 from quadlake.sources.remote import Retry
 from tests.helpers import assert_same_rows
@@ -22,7 +25,7 @@ def rows(spark):
 
 @pytest.fixture
 def target(rows, tmp_path):
-    table = DatabaseTable(sqlite_database(f"{tmp_path}/test.sqlite"), "things", rows.schema, "id")
+    table = DatabaseTable(sqlite_database(f"{tmp_path}/test.sqlite"), "things", rows.schema, ["id"])
     table.create()
     return table
 
@@ -84,3 +87,13 @@ def test_a_batch_that_keeps_failing_is_counted_and_filled_in_later(spark, rows,
 def test_sqlite_needs_a_mounted_file():
     with pytest.raises(ValueError, match="executors can reach"):
         sqlite_database("hdfs://cluster/lake/courses.sqlite")
+
+
+def test_a_mirror_sends_only_the_differences(spark, target):
+    schema = "person string, service string, data string"
+    before = [("a", "x", "1"), ("a", "y", "2"), ("a", "z", None), ("é", "x", "3")]
+    after = [("a", "x", "1"), ("a", "z", ""), ("é", "x", "3"), ("b", "x", "4")]
+    views = DatabaseTable(target.connect, "v", StructType.fromDDL(schema), ["person", "service"])
+    for rows, sent in ((before, 4), (after, 3), (after, 0)):
+        assert mirror(views, small_table(spark, rows, schema)) == (sent, 0, 0)
+        assert_same_rows(views.read(spark), rows)
