@@ -1,14 +1,32 @@
 """Ask the remote services and land what they say, so that later steps never ask again."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadlake.entities import PERSON
 from quadlake.functions import json_values
-from quadlake.sources.ndjson import read_line
+from quadlake.sources.ndjson import person_id_of, read_line
 from quadlake.sources.remote import Endpoint, Retry, Send, fetch
+from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
 
+def _redacted(document: dict) -> tuple[str, str]:
+    json_values.remove(document, PERSON.sensitive)
+    return person_id_of(document), json_values.render(document)
+
+
+def redacted_array(body: str) -> list[tuple[str, str]] | None:
+    """Like `redacted_records` for the older person API, whose reply is one array of documents."""
+    documents = json_values.try_parse(body)
+    if not isinstance(documents, list):
+        return None
+    return [_redacted(document) for document in documents if person_id_of(document)]
+
+
 def redacted_records(body: str) -> list[tuple[str, str]] | None:
     """(person_id, redacted document) for each record of an NDJSON reply; None if it is malformed.
 
@@ -19,17 +37,22 @@ def redacted_records(body: str) -> list[tuple[str, str]] | None:
         if kind == "malformed":
             return None
         if kind == "record":
-            json_values.remove(document, PERSON.sensitive)
-            records.append((document["personid"], json_values.render(document)))
+            records.append(_redacted(document))
     return records
 
 
 # What each service tolerates: tries, seconds between them, and requests at a time.
 ID_SOURCES = Endpoint(
-    ("run_date", "source_name", "page_id"), Retry(3, delay=30), in_flight=5, per="source_name"
+    ("run_date", "source_name", "page_id"),
+    Retry(3, delay=30),
+    in_flight=5,
+    per="source_name",
+    listing=("CAMPUS_ID", "PERSON_ID", "PersonId"),
 )
 TERM_CALENDAR = Endpoint(("run_date",), Retry(3, delay=30), in_flight=1)
-COURSE_PAGES = Endpoint(("run_date", "strm", "page_id"), Retry(3, delay=30), in_flight=4)
+COURSE_PAGES = Endpoint(
+    ("run_date", "strm", "page_id"), Retry(3, delay=30), in_flight=4, listing=("courses",)
+)
 TERM_LOOKUPS = Endpoint(
     ("run_date", "person_id", "lookup_role"), Retry(5, delay=10, backoff=3), in_flight=10
 )
@@ -39,7 +62,10 @@ PERSON_DOCUMENTS = Endpoint(
     in_flight=5,
     accept=redacted_records,
     kept="records array<struct<person_id: string, person_data: string>>",
+    # A batch takes minutes, so a stop costs well under an hour.
+    wave=40,
 )
+LEGACY_PERSON_DOCUMENTS = replace(PERSON_DOCUMENTS, in_flight=8, accept=redacted_array)
 
 # The service behind each input table.
 ENDPOINTS = {
@@ -56,14 +82,22 @@ def land(
 ) -> DataFrame:
     """Send the requests that have no good result in ``store`` yet, and return all landed results.
 
-    A request that keeps failing is landed as an error and never stops the others. With ``afresh``,
-    requests that were answered before are sent again too.
+    They go out in waves, each published as soon as it is done, so a stop loses only the wave under
+    way. A request that keeps failing is landed as an error and never stops the others. With
+    ``afresh``, requests that were answered before are sent again too.
     """
-    identity = list(endpoint.identity)
+    named_by = endpoint.named_by(requests)
     if "results" in store and not afresh:
-        answered = store.read("results").where("outcome = 'ok'")
-        requests = requests.join(answered, identity, "left_anti")
-    load = store.begin()
-    load.upsert("results", fetch(requests, endpoint, send), identity)
-    load.publish()
+        is_answered = F.expr("every(outcome = 'ok') AS ok")
+        outcomes = store.read("results").groupBy(*named_by).agg(is_answered)
+        requests = requests.join(outcomes.where("ok"), named_by, "left_anti")
+    requests = stage(requests)
+    waves = max(1, math.ceil(requests.count() / endpoint.wave))
+    requests = requests.withColumn("wave", F.pmod(F.xxhash64(*named_by), F.lit(waves)))
+    requests = stage(requests, by="wave") if waves > 1 else requests
+    for wave in range(waves):
+        results = fetch(requests.where(F.col("wave") == wave).drop("wave"), endpoint, send)
+        load = store.begin()
+        load.upsert("results", results, named_by)
+        load.publish()
     return store.read("results")

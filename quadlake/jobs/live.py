@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadlake.actions import small_table
 from quadlake.jobs.course import CourseJob
@@ -14,30 +15,39 @@ from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import PersonJob
 from quadlake.operators import lookups
 from quadlake.sources.remote import Endpoint, Send
-from quadlake.sources.tables import SCHEMAS, Inputs
-from quadlake.storage.scratch import scratch_scope, stage
+from quadlake.sources.tables import SCHEMAS, Inputs, on_dates
+from quadlake.storage.scratch import scratch_scope
 from quadlake.storage.store import Store
 
 # A line's ID is its day, batch and place in one number, with room for this many of each.
+# Reading a reply that needs more room fails, so IDs never collide.
 BATCHES_PER_DAY = 2**26
 LINES_PER_BATCH = 2**20
 
 
 def _as_responses(results: DataFrame, endpoint: Endpoint) -> DataFrame:
-    response_id = f"xxhash64({', '.join(endpoint.identity)}) AS response_id"
-    return results.selectExpr("*", response_id, "attempts AS attempt")
+    """One row per try of each result; only the last can have a body."""
+    last_try = "struct(attempts, http_status, error, received_at, elapsed_ms)"
+    all_tries = f"inline(array_append(retried, {last_try}))"
+    tries = results.selectExpr(*endpoint.identity, "body", all_tries)
+    response_id = f"xxhash64({', '.join(endpoint.identity)}, attempts) AS response_id"
+    numbered = tries.selectExpr("*", response_id, "attempts AS attempt")
+    return numbered.withColumn("body", F.expr("if(error IS NULL, body, NULL)"))
 
 
 def _as_lines(results: DataFrame) -> DataFrame:
     """The redacted records as lines. A failed batch is its error, which reads as malformed."""
     lines = """transform(records.person_data, data -> '{"type":"record","data":' || data || '}')"""
     batch = f"unix_date(run_date) * {BATCHES_PER_DAY}L + batch_id"
+    line_id = f"""if(batch_id < {BATCHES_PER_DAY} AND place < {LINES_PER_BATCH},
+                     ({batch}) * {LINES_PER_BATCH} + place,
+                     raise_error('A run has too many batches or a reply too many lines'))"""
     return results.selectExpr(
         "run_date",
         "received_at",
         "2 * batch_no + if(route = 'terms', 1, 0) AS batch_id",
         f"posexplode(coalesce({lines}, array(error))) AS (place, line_text)",
-    ).selectExpr("*", f"({batch}) * {LINES_PER_BATCH} + place AS line_id")
+    ).selectExpr("*", f"{line_id} AS line_id")
 
 
 class LiveInputs(Inputs):
@@ -72,8 +82,11 @@ class LiveInputs(Inputs):
         return _as_responses(landing.read("results"), self.endpoints[name]).select(*empty.columns)
 
     def complete_requests(self, name: str, requests: DataFrame) -> DataFrame:
-        """The rows that a service is sent. Override this for one that has more than one page."""
-        return requests.selectExpr("*", "1L AS page_id")
+        """The rows that a service is sent. Without a ``page_id`` all its pages are asked in turn.
+
+        Override this for a service whose pages are known beforehand and can be asked side by side.
+        """
+        return requests
 
     def _ask(self, name: str, requests: DataFrame, afresh: bool = False) -> None:
         complete = self.complete_requests(name, requests)
@@ -81,22 +94,21 @@ class LiveInputs(Inputs):
 
     def _ask_for_persons(self, job: PersonJob, run_dates: list[date]) -> None:
         # Batches follow from the lookups, which therefore stand once documents have been fetched.
-        run_dates = sorted(set(run_dates) - set(self.run_dates("person_lines", run_dates)))
-        days = ", ".join(f"DATE '{day}'" for day in run_dates)
+        fresh = sorted(set(run_dates) - set(self.run_dates("person_lines", run_dates)))
+        days = ", ".join(f"DATE '{day}'" for day in fresh)
         each_day = f"explode(cast(array({days}) AS array<date>)) AS run_date"
         self._ask("id_responses", self.read("id_sources").selectExpr("*", each_day), afresh=True)
         healthy, people = job.gate(run_dates)
-        self._ask("lookup_responses", lookups.expected_lookups(people))
-        bundles = lookups.bundle_lookups(people, self.read("lookup_responses", healthy))
-        self._ask("person_lines", job.requests(stage(bundles)))
+        self._ask("lookup_responses", lookups.expected_lookups(on_dates(people, fresh)))
+        self._ask("person_lines", job.requests(job.bundles(healthy, people)))
 
-    def fetch_for(self, run_dates: Sequence[date], job: DailyJob) -> None:
-        """Land what ``job`` needs for its unfinished runs.
+    def fetch_for(self, run_dates: Sequence[date], job: DailyJob, last: date = date.max) -> None:
+        """Land what ``job`` needs for its unfinished runs up to ``last``.
 
         After a restart only the calendar and the ID lists, whose answers can keep a run from taking
         effect, are asked again in full.
         """
-        waiting = sorted(set(run_dates) - set(job.finished_dates))
+        waiting = sorted({day for day in run_dates if day <= last} - set(job.finished_dates))
         if not waiting:
             return
         with scratch_scope():
@@ -109,7 +121,8 @@ class LiveInputs(Inputs):
                 self._ask(job.responses, days, afresh=True)
 
 
-def run_live(inputs: LiveInputs, run_dates: Sequence[date]) -> DataFrame:
+def run_live(inputs: LiveInputs, run_dates: Sequence[date], **options) -> DataFrame:
     """Fetch and load terms, courses and persons, usually for today alone; return the run log."""
     first, last = min(run_dates, default=date.min), max(run_dates, default=date.min)
-    return run_nightly(inputs, inputs.lake, first, last, partial(inputs.fetch_for, run_dates))
+    fetch = partial(inputs.fetch_for, run_dates)
+    return run_nightly(inputs, inputs.lake, first, last, fetch, **options)

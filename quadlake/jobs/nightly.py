@@ -44,27 +44,33 @@ def run_nightly(
     lake: str,
     first: date = date.min,
     last: date = date.max,
-    prepare: Callable[[DailyJob], None] | None = None,
+    prepare: Callable[[DailyJob, date], None] | None = None,
+    person_job: Callable[[Inputs, str], PersonJob] = PersonJob,
 ) -> DataFrame:
-    """Run every job for its dates from ``first`` to ``last`` and return those rows of the run log.
+    """Go through the dates from ``first`` to ``last`` and return those rows of the run log.
 
-    Finished runs are skipped. ``prepare`` is called before each job, to fetch its responses if
-    nothing else lands them. A job that raises leaves its tables as they were and does not stop the
-    others; its error is raised once they are done.
+    Each date with landed courses or persons is loaded, counted and logged before the next begins.
+    Finished runs are skipped. A job that raises keeps its earlier dates, takes no later ones and
+    does not stop the other jobs; its error is raised once they are done.
+
+    Args:
+        prepare: called before a job runs up to a date, to fetch what nothing else lands.
+        person_job: makes the person job, such as with other batch sizes.
     """
-    finished, errors = [], []
-    for job_type in JOBS.values():
-        try:
-            job = job_type(inputs, lake)
-            if prepare:
-                prepare(job)
-            job.run(first=first, last=last)
-            finished.append(job)
-        except Exception as error:
-            log.exception("The %s job failed", job_type.name)
-            errors.append(error)
+    jobs, errors = [TermJob(inputs, lake), CourseJob(inputs, lake), person_job(inputs, lake)], []
     run_log = Store(inputs.spark, f"{lake}/nightly")
-    _log_runs(run_log, finished)
+    landed = [set(inputs.run_dates(job.responses)) - set(job.finished_dates) for job in jobs[1:]]
+    for day in [*sorted(day for day in set.union(*landed) if first <= day < last), last]:
+        for job in list(jobs):
+            try:
+                if prepare:
+                    prepare(job, day)
+                job.run(first=first, last=day)
+            except Exception as error:
+                log.exception("The %s job failed", job.name)
+                errors.append(error)
+                jobs.remove(job)
+        _log_runs(run_log, jobs)
     if errors:
         raise ExceptionGroup("Some nightly jobs failed", errors)
     return run_log.read("runs").where(f"run_date BETWEEN DATE '{first}' AND DATE '{last}'")

@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched
+from itertools import batched, count
 from typing import Any
 
 import pyarrow as pa
@@ -19,14 +19,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadlake.functions.arrow import to_arrow
-from quadlake.functions.json_values import CONTAINERS, try_parse
+from quadlake.functions.json_values import CONTAINERS, fingerprint, members, parse, try_parse
 
 Send = Callable[[dict[str, Any], int], tuple[int | None, str | None]]
 
-RESULT = (
-    "outcome string, attempts int, http_status int, error string,"
-    " received_at timestamp_ntz, elapsed_ms int"
-)
+# A result describes its last try; ``retried`` has the same for each try before that one.
+_TRY = "attempts int, http_status int, error string, received_at timestamp_ntz, elapsed_ms int"
+RESULT = f"outcome string, {_TRY}, retried array<struct<{_TRY}>>"
+
+PAGE_ID = "page_id"
+_NOT_FOUND = 404
 
 # Replies can be large, so a task hands them on in small groups.
 REPLIES_PER_BATCH = 64
@@ -67,6 +69,8 @@ class Endpoint:
         per: a column each of whose values has a limit of its own.
         accept: turns a 2xx body into what is kept, or None if the reply is unusable.
         kept: the name and type of what ``accept`` returns.
+        wave: about how many requests are sent before their results are published.
+        listing: for a service with pages, the JSON keys whose values are what a page lists.
     """
 
     identity: Sequence[str]
@@ -75,6 +79,8 @@ class Endpoint:
     per: str | None = None
     accept: Callable[[str], Any] = json_body
     kept: str = "body string"
+    wave: int = 10_000
+    listing: Sequence[str] = ()
 
     def _try(self, send: Send, request: dict[str, Any], attempt: int) -> tuple:
         """(http_status, error, what is kept) of one try."""
@@ -89,21 +95,49 @@ class Endpoint:
         return status, "bad_body" if kept is None else None, kept
 
     def call(self, send: Send, request: dict[str, Any]) -> tuple:
-        """The `RESULT` of one request, which describes its last try, and what is kept."""
+        """The `RESULT` of one request, and what is kept."""
+        tries = []
         for attempt in self.retry:
             start = time.monotonic()
             status, error, kept = self._try(send, request, attempt)
+            elapsed_ms = round(1000 * (time.monotonic() - start))
+            now = datetime.now(UTC).replace(tzinfo=None)
+            tries.append((attempt, status, error, now, elapsed_ms))
             if error is None:
                 break
-        elapsed_ms = round(1000 * (time.monotonic() - start))
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return "failed" if error else "ok", attempt, status, error, now, elapsed_ms, kept
+        return "failed" if error else "ok", *tries.pop(), tries, kept
+
+    def calls(self, send: Send, request: dict[str, Any]) -> Iterator[tuple[dict, tuple]]:
+        """The request and its `call`; or, if it leaves the page open, each page and its call.
+
+        Pages count from 1. They end before the first that is not found, lists nothing or lists what
+        an earlier one did, as a service without pages will. They also end with one that fails.
+        """
+        if PAGE_ID in request or PAGE_ID not in self.identity:
+            yield request, self.call(send, request)
+            return
+        seen = set()
+        for number in count(1):
+            page = request | {PAGE_ID: number}
+            _, _, status, *_, body = result = self.call(send, page)
+            found = members(parse(body)) if body else ()
+            listed = fingerprint([item for _, key, item in found if key in self.listing and item])
+            is_new = listed != fingerprint([]) and listed not in seen
+            if number == 1 or is_new or not (body or status == _NOT_FOUND):
+                yield page, result
+            if not is_new:
+                return
+            seen.add(listed)
+
+    def named_by(self, requests: DataFrame) -> list[str]:
+        """The columns of the identity that ``requests`` fill in, which may lack the page."""
+        return [name for name in self.identity if name != PAGE_ID or name in requests.columns]
 
 
 def _in_lanes(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Place the requests under one limit on ``in_flight`` partitions, which each send in turn."""
     lanes = endpoint.in_flight
-    lane = F.pmod(F.hash(*endpoint.identity), F.lit(lanes))
+    lane = F.pmod(F.hash(*endpoint.named_by(requests)), F.lit(lanes))
     if endpoint.per is None:
         return requests.repartitionById(lanes, lane)
     blocks = requests.sparkSession.sparkContext.defaultParallelism // lanes + 1
@@ -112,17 +146,19 @@ def _in_lanes(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def fetch(requests: DataFrame, endpoint: Endpoint, send: Send) -> DataFrame:
-    """One result or error per request. Evaluating it sends the requests, so write it once."""
+    """One result or error per request or page. Evaluating it sends them, so write it once."""
     identity = list(endpoint.identity)
     reply = StructType.fromDDL(f"{RESULT}, {endpoint.kept}")
-    schema = StructType([*requests.select(*identity).schema, *reply])
+    paged = requests.withColumn(PAGE_ID, F.lit(1).cast("long"))
+    schema = StructType([*paged.select(*identity).schema, *reply])
     arrow_type = to_arrow_type(schema)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (
-            (*(request[name] for name in identity), *endpoint.call(send, request))
+            (*(asked[name] for name in identity), *result)
             for batch in batches
             for request in batch.to_pylist()
+            for asked, result in endpoint.calls(send, request)
         )
         for group in batched(results, REPLIES_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(to_arrow(list(group), arrow_type))

@@ -12,7 +12,7 @@ FAKE_SSN = "000-00-0000"
 
 
 def campus(staff=("E1",), person_api_is_up=True):
-    """Two students, of whom one has terms, the given staff, and one course in the current term."""
+    """Three students on a page each, of whom one has terms; the given staff; and one course."""
 
     def calendar(request, attempt):
         term = dict.fromkeys(map(str.upper, TERM_WIDTHS), "Y")
@@ -26,7 +26,8 @@ def campus(staff=("E1",), person_api_is_up=True):
 
     def ids(request, attempt):
         if request["source_kind"] == "records":
-            return 200, '{"data":[{"CAMPUS_ID":"S1"},{"CAMPUS_ID":"S2"}]}'
+            page = ["S1", "S3", "S2"][request["page_id"] - 1 :][:1]
+            return 200, json.dumps({"data": [{"CAMPUS_ID": one} for one in page]})
         active = [{"PERSON_ID": one, "EMP_STATUS": "3 - Active"} for one in staff]
         return 200, json.dumps({"ET_EMP_LIST": active})
 

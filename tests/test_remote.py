@@ -6,10 +6,12 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from quadlake.actions import small_table
 from quadlake.jobs import fetching
 from quadlake.sources.remote import Endpoint, Retry, fetch
-from quadlake.storage.store import Store
+from quadlake.storage.store import Load, Store
 from tests.helpers import assert_same_rows, texts_below
 from tests.model.base import grouped
 
@@ -38,7 +40,7 @@ def test_only_failed_requests_are_ever_sent_again(spark, tmp_path):
     for _ in range(2):
         landed = fetching.land(Store(spark, f"{tmp_path}/landed"), requests, endpoint, send)
         assert_same_rows(
-            landed.drop("received_at", "elapsed_ms"),
+            landed.drop("received_at", "elapsed_ms", "retried"),
             [
                 ("fine", "ok", 1, 200, None, "[]"),
                 ("slow", "ok", 3, 200, None, "{}"),
@@ -50,6 +52,50 @@ def test_only_failed_requests_are_ever_sent_again(spark, tmp_path):
     assert Counter(calls.read_text().split()) == dict(zip(names, (1, 3, 6, 6, 6)))
 
 
+def test_a_fetch_that_stopped_halfway_sends_only_the_rest(spark, tmp_path, monkeypatch):
+    calls, publish = tmp_path / "calls", Load.publish
+
+    def send(request, attempt):
+        with calls.open("a") as log:
+            log.write(f"{request['id']}\n")
+        return 200, "[]"
+
+    def publish_and_die(load):
+        publish(load)
+        raise OSError("The application is gone")
+
+    endpoint = Endpoint(["id"], Retry(1), in_flight=2, wave=20)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Load, "publish", publish_and_die)
+        fetching.land(Store(spark, f"{tmp_path}/landed"), spark.range(50), endpoint, send)
+    assert 0 < len(calls.read_text().split()) < 30
+    landed = fetching.land(Store(spark, f"{tmp_path}/landed"), spark.range(50), endpoint, send)
+    assert sorted(map(int, calls.read_text().split())) == list(range(50))
+    assert landed.count() == 50
+
+
+def test_pages_are_asked_until_the_list_ends_or_one_fails(spark):
+    def send(request, attempt):
+        ending = {"empty": (200, '{"ids":[]}'), "missing": (404, ""), "down": (503, "")}
+        if request["source"] == "unpaged" or request["page_id"] <= 3:
+            return 200, json.dumps({"ids": [request["source"] == "unpaged" or request["page_id"]]})
+        return ending[request["source"]]
+
+    sources = small_table(spark, zip(["empty", "missing", "down", "unpaged"]), "source string")
+    endpoint = Endpoint(["source", "page_id"], Retry(1), in_flight=2, listing=["ids"])
+    expected = [(name, page, "ok") for name in ("empty", "missing", "down") for page in (1, 2, 3)]
+    assert_same_rows(
+        fetch(sources, endpoint, send).select("source", "page_id", "outcome"),
+        [*expected, ("down", 4, "failed"), ("unpaged", 1, "ok")],
+    )
+
+
+def test_the_older_person_api_answers_with_one_array():
+    reply = '[{"personid":"U1","personBasic":{"ssn":"000-00-0000"}},{"personid":""},7]'
+    assert fetching.redacted_array(reply) == [("U1", '{"personBasic":{},"personid":"U1"}')]
+    assert fetching.redacted_array(reply[:-1]) is None
+
+
 def test_no_source_has_more_requests_open_than_it_allows(spark):
     def send(request, attempt):
         start = time.monotonic()
