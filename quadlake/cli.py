@@ -4,14 +4,19 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quadlake.entities import COURSE, PERSON
+from quadlake.jobs import fetching
 from quadlake.jobs.course import CourseJob
+from quadlake.jobs.export import mirror
+from quadlake.jobs.ingest import register_policy
 from quadlake.jobs.lake import LakeInputs
-from quadlake.jobs.layers import Layers, backfill_views, read_service
+from quadlake.jobs.layers import Layers, backfill_views, policy_store, read_service
 from quadlake.jobs.live import LiveInputs, run_live
 from quadlake.jobs.nightly import JOBS, run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
@@ -19,6 +24,7 @@ from quadlake.jobs.term import TermJob
 from quadlake.operators import payloads, terms
 from quadlake.plans import catalog
 from quadlake.session import build_session
+from quadlake.sources.database import DatabaseTable
 from quadlake.sources.tables import Inputs, read_stream
 from quadlake.storage.files import Folder
 from quadlake.storage.store import Store
@@ -39,6 +45,8 @@ ARGUMENTS = {
     "store": {"help": "folder of one job's tables, such as LAKE/person"},
     "service": {"help": "a registered service, 'full' or 'active_terms'"},
     "services": {"help": "module:name of a mapping from response table to send function"},
+    "paths": {"nargs": "*", "help": "such as /email/address; none ends the service"},
+    "connect": {"help": "module:name of a function that opens a DB-API connection"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "see the list command"},
     "--lake": {"help": "read this lake's histories, and its responses if it fetches them itself"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -47,11 +55,25 @@ ARGUMENTS = {
     "--career": {"default": terms.UNDERGRADUATE, "help": "whose active terms are published"},
     "--id-batch-size": {"type": int, "default": payloads.ID_BATCH_SIZE},
     "--term-batch-rows": {"type": int, "default": payloads.TERM_BATCH_ROWS},
+    "--sources-in-flight": {"type": int, "help": "open requests per ID source"},
+    "--courses-in-flight": {"type": int, "help": "open requests for course pages"},
+    "--lookups-in-flight": {"type": int, "help": "open term lookups"},
+    "--persons-in-flight": {"type": int, "help": "open requests to the person API"},
+    "--legacy": {"action": "store_true", "help": "use the older person job and its JSON array API"},
+    "--placeholder": {"default": "?", "help": "the database's parameter mark"},
+    "--drop-repeats": {"action": "store_true", "help": "also drop versions that changed nothing"},
     "--every": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "--files-per-piece": {"type": int, "help": "the most files to load at once"},
     "--output": {"help": "new folder for the result as Parquet; without it a preview is printed"},
 }
 JOB_ARGUMENTS = ("inputs", "lake", "--first", "--last")
+BATCH_SIZES = ("--id-batch-size", "--term-batch-rows")
+IN_FLIGHT = {
+    "id_responses": "--sources-in-flight",
+    "course_responses": "--courses-in-flight",
+    "lookup_responses": "--lookups-in-flight",
+    "person_lines": "--persons-in-flight",
+}
 
 Command = Callable[[argparse.Namespace], DataFrame | None]
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -71,20 +93,36 @@ def _inputs(args: argparse.Namespace) -> Inputs:
 
 def _layers(args: argparse.Namespace) -> Layers:
     store = Store(build_session(), f"{args.lake}/{args.entity}")
-    return Layers.set_up(store, ENTITIES[args.entity], _inputs(args))
+    return Layers.set_up(store, ENTITIES[args.entity], _inputs(args), args.lake)
+
 
+def _person_job(args: argparse.Namespace) -> Callable[[Inputs, str], PersonJob]:
+    return partial(
+        PersonJob, id_batch_size=args.id_batch_size, term_batch_rows=args.term_batch_rows
+    )
 
-@_command("nightly", *JOB_ARGUMENTS)
+
+@_command("nightly", *JOB_ARGUMENTS, *BATCH_SIZES)
 def _nightly(args):
     """Load landed terms, courses and persons, in that order."""
-    return run_nightly(_inputs(args), args.lake, args.first, args.last)
+    person_job = _person_job(args)
+    return run_nightly(_inputs(args), args.lake, args.first, args.last, person_job=person_job)
 
 
-@_command("live", "inputs", "lake", "services", "--date")
+@_command(
+    "live", "inputs", "lake", "services", "--date", "--legacy", *BATCH_SIZES, *IN_FLIGHT.values()
+)
 def _live(args):
     """Fetch one night's data from the upstream services and load it."""
+    endpoints, person_job = dict(fetching.ENDPOINTS), _person_job(args)
+    if args.legacy:
+        endpoints["person_lines"], person_job = fetching.LEGACY_PERSON_DOCUMENTS, LegacyPersonJob
+    for table, option in IN_FLIGHT.items():
+        if limit := getattr(args, option.removeprefix("--").replace("-", "_")):
+            endpoints[table] = replace(endpoints[table], in_flight=limit)
     services = pkgutil.resolve_name(args.services)
-    return run_live(LiveInputs(build_session(), args.inputs, args.lake, services), [args.date])
+    inputs = LiveInputs(build_session(), args.inputs, args.lake, services, endpoints)
+    return run_live(inputs, [args.date], person_job=person_job)
 
 
 @_command("term", *JOB_ARGUMENTS, "--career")
@@ -99,11 +137,10 @@ def _course(args):
     return CourseJob(_inputs(args), args.lake).run(first=args.first, last=args.last)
 
 
-@_command("person", *JOB_ARGUMENTS, "--id-batch-size", "--term-batch-rows")
+@_command("person", *JOB_ARGUMENTS, *BATCH_SIZES)
 def _person(args):
     """Load the persons whom the ID sources list."""
-    job = PersonJob(_inputs(args), args.lake, args.id_batch_size, args.term_batch_rows)
-    return job.run(first=args.first, last=args.last)
+    return _person_job(args)(_inputs(args), args.lake).run(first=args.first, last=args.last)
 
 
 @_command("legacy-person", *JOB_ARGUMENTS)
@@ -126,6 +163,13 @@ def _stream(args):
     start(arriving, _layers(args), args.every).awaitTermination()
 
 
+@_command("register", "entity", "lake", "service", "paths")
+def _register(args):
+    """Set the paths that a service may see. Later loads apply them; backfill does so at once."""
+    store = policy_store(build_session(), args.lake)
+    return register_policy(store, args.entity, args.service, args.paths)
+
+
 @_command("backfill", "entity", "inputs", "lake", "--output")
 def _backfill(args):
     """Apply changed policies to all curated rows and report the differences."""
@@ -140,6 +184,31 @@ def _read(args):
     return read_service(Store(build_session(), args.store), args.service)
 
 
+@_command("export", "entity", "lake", "connect", "--placeholder")
+def _export(args):
+    """Bring an entity's current and curated tables in a relational database up to date."""
+    entity, store = ENTITIES[args.entity], Store(build_session(), f"{args.lake}/{args.entity}")
+    connect, failed = pkgutil.resolve_name(args.connect), 0
+    for layer, keys in (("current", entity.keys), ("curated", (*entity.keys, "service"))):
+        rows = store.read(layer).select(*keys, entity.document, "modified_at")
+        name = f"{entity.name}_{layer}"
+        target = DatabaseTable(connect, name, rows.schema, keys, args.placeholder)
+        print(f"{target.name}: {(sent := mirror(target, rows)).rows} rows sent")
+        failed += sent.failed_rows
+    if failed:
+        raise SystemExit(f"{failed} rows did not arrive; export again to send them")
+
+
+@_command("scrub", "entity", "inputs", "lake", "--drop-repeats")
+def _scrub(args):
+    """Remove sensitive fields from all stored layers, and print the folders no longer in use."""
+    layers = _layers(args)
+    layers.scrub()
+    if args.drop_repeats:
+        layers.drop_repeats()
+    print(*layers.store.unused_folders(), sep="\n")
+
+
 @_command("compact", "store")
 def _compact(args):
     """Rewrite a job's tables as few, even files, and print the folders no longer in use."""

@@ -1,8 +1,9 @@
 """Loads that stand on their own: NDJSON files, policy registrations and replayed feed dates."""
 
 import logging
+import time
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from quadlake.actions import small_table, together
 from quadlake.operators import feed, policies
 from quadlake.sources.ndjson import line_documents, read_ndjson_folders
-from quadlake.sources.tables import on_dates
+from quadlake.sources.tables import SCHEMAS, on_dates
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
@@ -58,6 +59,15 @@ def register_policies(store: Store, registrations: DataFrame) -> DataFrame:
     return store.read("policies")
 
 
+def register_policy(store: Store, entity: str, service: str, paths: Sequence[str]) -> DataFrame:
+    """Register what one service may see from now on, and return all stored policies."""
+    row = time.time_ns(), entity, service, list(paths), datetime.now(UTC).replace(tzinfo=None)
+    registration = small_table(store.spark, [row], SCHEMAS["service_policies"])
+    if reason := policies.check_registrations(registration).first().reject_reason:
+        raise ValueError(f"The policy of {service} is refused: {reason}")
+    return register_policies(store, registration)
+
+
 def record_changes(
     store: Store, lines: DataFrame, known: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:

@@ -13,9 +13,10 @@ def _history(spark: SparkSession, source: Source) -> DataFrame:
     return open_inputs(spark, source).history(PERSON)
 
 
-def _rewrite(versions: DataFrame, lake: str | None) -> DataFrame:
+def _write_copy(name: str, versions: DataFrame, lake: str | None) -> DataFrame:
+    """Store ``versions`` beside a lake's own history, which only `Layers` may rewrite."""
     load = Store(versions.sparkSession, lake).begin()
-    written = load.replace("history", versions)
+    written = load.replace(name, versions)
     load.publish()
     return written
 
@@ -37,12 +38,12 @@ def snapshots_as_of(spark: SparkSession, source: Source) -> DataFrame:
 
 def compact_history(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Write and return a new history without the versions that changed nothing."""
-    return _rewrite(history.compact(_history(spark, source), PERSON), lake)
+    return _write_copy("compacted_history", history.compact(_history(spark, source), PERSON), lake)
 
 
 def redact_history(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Write a new history without sensitive fields, and return the versions that had any."""
-    scrubbed = _rewrite(history.scrub(_history(spark, source), PERSON), lake)
+    scrubbed = _write_copy("scrubbed_history", history.scrub(_history(spark, source), PERSON), lake)
     return history.scrubbed_versions(scrubbed, PERSON)
 
 

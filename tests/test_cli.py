@@ -1,9 +1,13 @@
+from contextlib import closing
+
 import pyarrow.parquet as pq
 import pytest
 
 from quadlake import cli
 from quadlake.plans import catalog
+from quadlake.sources.database import sqlite_database
 from quadlake.storage.store import Store
+from tests import helpers
 from tests.helpers import assert_same_rows, write_inputs, write_rows
 from tests.model import model_of
 
@@ -43,3 +47,20 @@ def test_a_service_that_registers_later_is_backfilled(spark, odd_dir, tmp_path):
     cli.main(["backfill", "person", odd_dir, str(lake)])
     cli.main(["read", f"{lake}/person", "storm_alerts", "--output", f"{tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), model_of(odd_dir).scan_service())
+
+
+def test_a_policy_registered_with_the_lake_reaches_its_loads_and_its_database(
+    spark, tmp_path, monkeypatch
+):
+    version = {"version_id": 1, "person_id": "P", "person_data": '{"personid":"P","a":1,"b":2}'}
+    inputs, lake = write_inputs(tmp_path / "in", person_history=[version]), f"{tmp_path}/lake"
+    with pytest.raises(ValueError, match="reserved_name"):
+        cli.main(["register", "person", lake, "full", "/a"])
+    cli.main(["register", "person", lake, "library", "/a"])
+    cli.main(["person", inputs, lake])
+    connect = sqlite_database(f"{tmp_path}/campus.sqlite")
+    monkeypatch.setattr(helpers, "connect", connect, raising=False)
+    cli.main(["export", "person", lake, "tests.helpers:connect"])
+    with closing(connect()) as database:
+        views = database.execute("SELECT service, person_data FROM person_curated").fetchall()
+    assert dict(views) == {"library": '{"a":1}', "full": '{"a":1,"b":2,"personid":"P"}'}

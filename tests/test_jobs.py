@@ -1,9 +1,11 @@
 """What the daily jobs promise beyond their results: catching up, restarts and redaction."""
 
 from datetime import date
+from itertools import groupby
 
 import pytest
 
+from quadlake import cli
 from quadlake.entities import PERSON
 from quadlake.functions.documents import sorted_json
 from quadlake.jobs.course import CourseJob
@@ -122,6 +124,43 @@ def test_a_job_that_fails_does_not_stop_the_next(spark, empty_dir, lake, monkeyp
     assert "runs" in Store(spark, f"{lake}/person")
 
 
+def test_a_date_that_fails_keeps_those_before_it(inputs, model, lake, monkeypatch):
+    write = PersonJob.write
+    monkeypatch.setattr(CourseJob, "write", fail)
+    monkeypatch.setattr(
+        PersonJob, "write", lambda job, days: fail() if RUN_DATES[1] in days else write(job, days)
+    )
+    with pytest.raises(ExceptionGroup):
+        run_nightly(inputs, lake, last=RUN_DATES[2])
+    logged = Store(inputs.spark, f"{lake}/nightly").read("runs").where("job = 'person'")
+    expected = [run for run in model.nightly_load() if run[:2] == (RUN_DATES[0], "person")]
+    assert_same_rows(logged, expected)
+
+
+def test_an_aborted_run_writes_only_its_log_row(inputs, model, lake):
+    job = PersonJob(inputs, lake)
+    layers = dict(job.layers.store.tables)
+    assert job.run([min(set(RUN_DATES) - set(model.healthy()))]).first().status == "aborted"
+    assert job.store.tables == layers | {"runs": job.store.tables["runs"]}
+    assert not job.store.unused_folders()
+
+
+def test_a_lake_is_scrubbed_in_place_and_loads_on(inputs, model, odd_dir, lake, capsys):
+    old_folders = PersonJob(inputs, lake).layers.store.tables["curated"].loads
+    cli.main(["scrub", "person", odd_dir, lake, "--drop-repeats"])
+    assert all(folder in capsys.readouterr().out for folder in old_folders)
+    job = PersonJob(inputs, lake)
+    for table in ("history", "current", "curated"):
+        stored = [values.load(row.person_data) for row in job.store.read(table).collect()]
+        assert stored and not any(values.redact(document)[1] for document in stored)
+    kept = 0
+    for versions in model.versions(PERSON.name).values():
+        forms = [values.identity(values.redact(row.document)[0]) for row in versions[:-1]]
+        kept += len(list(groupby(forms))) + 1
+    assert job.store.read("history").count() == kept < len(model.all_versions(PERSON.name))
+    assert job.run(last=RUN_DATES[0]).first().inserted > 0
+
+
 def test_an_older_run_cannot_overwrite_a_newer_one(inputs, lake):
     TermJob(inputs, lake).run(RUN_DATES[-1:])
     with pytest.raises(ValueError, match="would overwrite"):

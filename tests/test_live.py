@@ -7,12 +7,15 @@ from quadlake import cli
 from quadlake.jobs.fetching import ENDPOINTS
 from quadlake.jobs.live import LiveInputs, run_live
 from quadlake.jobs.person import PersonJob
+from quadlake.jobs.term import TermJob
+from quadlake.plans.requests import request_reliability
 from quadlake.sources.remote import Retry
 from quadlake.storage.store import Store
 from tests.campus_services import FAKE_SSN, SOURCES, campus
 from tests.helpers import assert_same_rows, files_below, texts_below, write_inputs
 
 TODAY = date(2026, 1, 12)
+IMPATIENT = {name: replace(endpoint, retry=Retry(2)) for name, endpoint in ENDPOINTS.items()}
 
 
 @pytest.fixture
@@ -22,6 +25,7 @@ def folders(tmp_path):
 
 def test_a_night_from_the_services_to_the_curated_tables_on_its_second_try(spark, folders, capsys):
     command = ["live", *folders, "tests.campus_services:SERVICES", "--date", str(TODAY)]
+    command += ["--id-batch-size", "1", "--persons-in-flight", "2"]
     lake = folders[1]
     without_staff = run_live(LiveInputs(spark, *folders, campus(staff=())), [TODAY])
     assert_same_rows(without_staff.where("job = 'person'"), [(TODAY, "person", "aborted", 0, 0, 0)])
@@ -35,33 +39,44 @@ def test_a_night_from_the_services_to_the_curated_tables_on_its_second_try(spark
         [
             (TODAY, "term", "published", 1, 1, 1),
             (TODAY, "course", "success", 1, 1, 1),
-            (TODAY, "person", "success", 3, 3, 3),
+            (TODAY, "person", "success", 4, 4, 4),
         ],
     )
     persons = Store(spark, f"{lake}/person").read("curated")
     routes = persons.selectExpr("person_id", "get_json_object(person_data, '$.personBasic.route')")
-    assert_same_rows(routes, [("S1", "terms"), ("S2", "ids"), ("E1", "ids")])
+    assert_same_rows(routes, [("S1", "terms"), ("S2", "ids"), ("S3", "ids"), ("E1", "ids")])
+    assert Store(spark, f"{lake}/person").read("requests").count() == 4
     assert FAKE_SSN not in texts_below(lake)
 
     files = files_below(lake)
     cli.main(command)
     cli.main(["query", "latest_per_key", folders[0], "--lake", lake])
-    assert capsys.readouterr().out.count("personBasic") == 3
+    assert capsys.readouterr().out.count("personBasic") == 4
     assert files_below(lake) == files
 
 
+def test_a_request_that_recovered_is_reported_with_all_its_tries(spark, folders):
+    def calendar(request, attempt):
+        return (503, "") if attempt == 1 else (200, '{"data":[]}')
+
+    services = {"term_responses": calendar}
+    inputs = LiveInputs(spark, *folders, services, IMPATIENT)
+    inputs.fetch_for([TODAY], TermJob(inputs, inputs.lake))
+    counts = request_reliability(spark, inputs).select("recovered", "tries", "bad_statuses")
+    assert_same_rows(counts, [(1, 2, 1)])
+
+
 @pytest.mark.parametrize(
     "services, lookups, outcome",
     [
         (campus(staff=()), 0, ("aborted", 0, 0)),
-        (campus(person_api_is_up=False), 2, ("partial_success", 2, 0)),
+        (campus(person_api_is_up=False), 3, ("partial_success", 2, 0)),
     ],
 )
 def test_an_empty_source_aborts_and_a_failed_batch_is_counted(
     spark, folders, services, lookups, outcome
 ):
-    impatient = {name: replace(endpoint, retry=Retry(2)) for name, endpoint in ENDPOINTS.items()}
-    inputs = LiveInputs(spark, *folders, services, impatient)
+    inputs = LiveInputs(spark, *folders, services, IMPATIENT)
     job = PersonJob(inputs, inputs.lake)
     inputs.fetch_for([TODAY], job)
     assert inputs.read("lookup_responses").count() == lookups
