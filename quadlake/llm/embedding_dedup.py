@@ -27,9 +27,11 @@ from quadlake.storage.scratch import stage
 # The axes are a square matrix that every task gets. Longer vectors are compared as they are.
 MAX_AXES = 2048
 
+# A node is sent to one tile per block of its label, so blocks grow with the label up to this size.
+MAX_BLOCK_BYTES = 16 << 20
+
 _STAGES = 4
-_STRIP_ROWS = 128
-_VALUES_AT_ONCE = 1 << 20
+_VALUES_AT_ONCE = 1 << 19
 # Beyond this share of open pairs, a matrix product is cheaper than gathering them.
 _DENSE_SHARE = 0.03
 # Turning the vectors changes a cosine by far less than this.
@@ -83,10 +85,12 @@ def similar_pairs(
         (turned[:, start:end].copy(), np.linalg.norm(turned[:, end:], axis=1))
         for start, end in pairwise(cuts)
     ]
-    for at in range(0, len(own), _STRIP_ROWS):
-        strip, sums, remaining = own[at : at + _STRIP_ROWS], 0, iter(stages)
-        for part, rest in remaining:
-            sums = sums + part[strip] @ part[others].T
+    columns = [part[others].T for part, _ in stages]
+    strip_rows = max(1, _VALUES_AT_ONCE // len(others))
+    for at in range(0, len(own), strip_rows):
+        strip, sums, remaining = own[at : at + strip_rows], 0, iter(stages)
+        for (part, rest), of_others in zip(remaining, columns):
+            sums = sums + part[strip] @ of_others
             is_open = sums + np.outer(rest[strip], rest[others]) >= threshold - _ROUNDING
             if is_open.mean() <= _DENSE_SHARE:
                 break
@@ -122,7 +126,8 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
         return pa.table({"node": node, "root": node[roots], "links": links}).filter(links > 0)
 
     sized = nodes.withColumn("length", F.size("vector"))
-    labels = sized.groupBy("label", "length").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS blocks"))
+    blocks = f"greatest(sqrt(count(*) / {tile_rows}), count(*) * length * 8 / {MAX_BLOCK_BYTES})"
+    labels = sized.groupBy("label", "length").agg(F.expr(f"ceil({blocks}) AS blocks"))
     return (
         look_up(sized, labels, ["label", "length"])
         .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
@@ -135,7 +140,7 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
 
 
 def with_components(
-    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 512
 ) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` has at least this cosine, in doubles.
 
@@ -145,7 +150,7 @@ def with_components(
     A row links with nothing if its label is null, or if its vector is null, empty, all zeros or has
     a null or non-finite component. Vectors of different lengths do not link. Every row is a vector
     of its own, so repeated rows link with each other. A null id is never a component's least unless
-    the component has no other.
+    the component has no other. A label with more than ``tile_rows`` nodes gets several tiles.
     """
     if threshold > 1:
         raise ValueError("No cosine is greater than 1")
