@@ -33,15 +33,19 @@ def _cues(*words: str) -> tuple[str, ...]:
     return tuple(sorted({form(word) for word in words for form in forms}))
 
 
+_COUNTRY_CODES = tuple(f"+{digit}" for digit in digits)
+
 BASE_DETECTORS = (
     Detector("email", ("@",), parsers.email),
     Detector("ip", tuple(digits), parsers.ipv4),
     Detector("card", tuple(digits), parsers.card),
-    Detector("phone", tuple(f"+{digit}" for digit in digits), parsers.phone),
+    Detector("phone", _COUNTRY_CODES, parsers.phone),
 )
 
 DETECTORS = (
     *BASE_DETECTORS,
+    Detector("embedded_card", tuple(digits), parsers.embedded_card),
+    Detector("embedded_phone", _COUNTRY_CODES, parsers.embedded_phone),
     Detector("masked_email", _cues("[at]", "(at)", " [at] ", " (at) "), parsers.email),
     Detector("ipv6", (":",), parsers.ipv6),
     Detector("url_login", ("://",), parsers.url_login),

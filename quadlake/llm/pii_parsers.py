@@ -22,6 +22,8 @@ _GROUP_SEPARATORS = frozenset(" -")
 _AFTER_CUE = frozenset(" \t:#=.")
 _CUE_FILLERS = ("number", "no", "nr", "is")
 _STREET_NAME_WORDS = 3
+# The sizes of the groups in which card numbers are printed.
+_CARD_LAYOUTS = ((4, 4, 4, 4), (4, 6, 5), *((size,) for size in range(13, 20)))
 
 
 def _skip(text: str, at: int, allowed: frozenset) -> int:
@@ -98,6 +100,29 @@ def phone(text: str, start: int, end: int, floor: int) -> Parsed:
     return start, last, 9 <= count <= 15
 
 
+def embedded_card(text: str, start: int, end: int, floor: int) -> Parsed:
+    """From a digit: a card in a usual layout that `card` misses for another number beside it."""
+    groups, _ = _groups(text, start, _DIGITS, _GROUP_SEPARATORS, most=5)
+    before = text[max(start - 2, 0) : start]
+    follows_number = before[:1] in _DIGITS and before[1:] in _GROUP_SEPARATORS
+    for layout in _CARD_LAYOUTS:
+        own = groups[: len(layout)]
+        if tuple(map(len, own)) == layout and _passes_luhn("".join(own)):
+            return start, start + sum(layout) + len(layout) - 1, follows_number or own != groups
+    return start, start + len(groups[0]), False
+
+
+def embedded_phone(text: str, start: int, end: int, floor: int) -> Parsed:
+    """From a plus sign and a digit: a number that `phone` misses for another one after a space."""
+    last, count = _dialled(text, start + 1)
+    stop, kept = start - 1, 0
+    for part in text[start:last].split(" "):
+        if kept + (more := sum(character in _DIGITS for character in part)) > 15:
+            break
+        stop, kept = stop + 1 + len(part), kept + more
+    return (start, stop, True) if count > 15 and kept >= 9 else (start, last, False)
+
+
 def ipv6(text: str, start: int, end: int, floor: int) -> Parsed:
     """From a colon: an address of at least three groups, so that ``a::b`` in code is none."""
     first, last = _skip_back(text, start, _IPV6, floor), _skip(text, end, _IPV6)

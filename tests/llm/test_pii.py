@@ -46,6 +46,8 @@ def test_the_parsers_match_plain_regular_expressions(text):
 @pytest.mark.parametrize(
     "text, expected",
     [
+        (f"room 12 {CARD}", [("embedded_card", CARD)]),
+        ("+1 202 555-0100 192.0.2.1", [("ip", "192.0.2.1"), ("embedded_phone", "+1 202 555-0100")]),
         ("write to ann [at] example.org", [("masked_email", "ann [at] example.org")]),
         ("from 2001:db8::17.", [("ipv6", "2001:db8::17")]),
         ("at 10:30:15 call std::add or a::b", []),
