@@ -33,7 +33,7 @@ _WINDOW_BITS = np.uint64((1 << 26) - 1)
 
 
 class WindowIndex(NamedTuple):
-    """All windows of one ``size`` of some items.
+    """The windows of one ``size`` of some items.
 
     Attributes:
         gram: the length of the substrings by which windows are screened.
@@ -117,10 +117,9 @@ def collisions(index: WindowIndex, texts: Flat, starts: np.ndarray) -> np.ndarra
 def _edited_copy(item: bytes, size: int, edit_rate: float, random: np.random.Generator) -> bytes:
     """The item with all the edits it may have, at a random place among the window starts.
 
-    Of a very long item one piece stands for the whole, which is only easier to find.
+    Of a very long item the start stands for the whole, which is only easier to find.
     """
-    start = random.integers(max(1, len(item) - 2 * size))
-    copy = bytearray(item[start : start + 2 * size])
+    copy = bytearray(item[: 2 * size])
     for _ in range(int(edit_rate * len(copy))):
         at, symbol = random.integers(len(copy)), [item[random.integers(len(item))]]
         replaced, replacement = ((0, symbol), (1, symbol), (1, []))[random.integers(3)]
@@ -146,7 +145,10 @@ def build_index(
     numbers = np.flatnonzero([size_for(item) == size for item in items])
     own = flatten(pa.array([items[number] for number in numbers], pa.binary()))
     counts = np.diff(own.offsets) - size + 1
-    windows = np.repeat(numbers, counts), ranges(0, counts)
+    shifts = ranges(0, counts)
+    # Further into a very long item, windows that lie end to end are enough.
+    wanted = (shifts <= size) | (shifts % size < stride_of(size))
+    windows = np.repeat(numbers, counts)[wanted], shifts[wanted]
     tried = np.resize(random.permutation(numbers), TRIALS)
     copies = [_edited_copy(items[number], size, edit_rate, random) for number in tried]
     trials = flatten(pa.array(copies, pa.binary()))
@@ -160,7 +162,7 @@ def build_index(
         coins = random.integers(256, size=(2 * size, 2, _WALKS_PER_ROUND, 1), dtype=np.uint8)
         spots = random.random((_SAMPLES, _WALKS_PER_ROUND, TABLES_PER_WALK))
         samples = ((np.arange(_SAMPLES)[:, None, None] + spots) * 2 * size / _SAMPLES).astype(int)
-        blocks = _signatures(own, ranges(own.offsets[:-1], counts), coins, samples)
+        blocks = _signatures(own, ranges(own.offsets[:-1], counts)[wanted], coins, samples)
         keys = np.concatenate([keys for _, keys in blocks], axis=1)
         entries = np.sort(keys | np.arange(keys.shape[1], dtype=np.uint64), axis=1)
         rounds.append(WindowIndex(size, gram, coins, samples, entries, *windows, 0.0))
