@@ -32,7 +32,7 @@ from quadlake.llm.corpus import (
     unused_name,
     valid_text,
 )
-from quadlake.llm.seeds import Holders, Seeds, join_shared_seeds
+from quadlake.llm.seeds import Holders, Seeds, deal, join_shared_seeds
 from quadlake.operators.graphs import connected_groups
 from quadlake.operators.joins import look_up
 from quadlake.storage.scratch import stage
@@ -135,7 +135,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, rule: Similarity) -> D
 
     crowd = texts.join(members.where(is_large), "node", "left_semi")
     crowd = stage(crowd.selectExpr("node AS doc_id", "0L AS text_key", "text"))
-    shares = join_shared_seeds(crowd, shingle_seeds, add_up, "node long, shared_weight long")
+    shares = join_shared_seeds(deal(crowd), shingle_seeds, add_up, "node long, shared_weight long")
     may_link = ~is_large | (F.col("shared_weight") / F.col("weight") >= rule.threshold)
     return _open_members(members.join(stage(shares), "node", "left").where(may_link))
 

@@ -33,11 +33,15 @@ from quadlake.llm.corpus import (
     text_bytes,
     with_fields,
 )
-from quadlake.llm.seeds import SHARD_BYTES, Holders, SeedFinder, Seeds, join_shared_seeds
+from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, Shards, deal, join_shared_seeds
 from quadlake.llm.words import Words, gram_hashes, split_words
 
+# Texts may share an id, so a seed's position also holds some bits of its text's hash as a tag.
+_TAGS, _POSITIONS = 1 << 24, 1 << 32
+_SOURCE = ("source_id", "source_tag")
+
 _EXCERPTS = pa.schema(
-    [(name, pa.int64()) for name in (*DOCUMENT_KEY, "source_id", "first_word", "first_byte")]
+    [(name, pa.int64()) for name in (*DOCUMENT_KEY, *_SOURCE, "first_word", "first_byte")]
     + [("text", pa.binary()), ("chains", pa.list_(pa.list_(pa.list_(pa.int64()))))]
 )
 _SPANS = ("start", "end", "source_start", "source_end")
@@ -88,7 +92,8 @@ def _word_seeds(docs: pa.RecordBatch, length: int, window: int) -> Seeds:
     # A k-mer is the least of some window if it equals the greatest of its windows' minima.
     opened = sliding(np.maximum, np.pad(least * in_one_text, window - 1), window)
     chosen = np.flatnonzero(grams == opened[: len(grams)])
-    positions = chosen + (docs["first_word"].to_numpy() - words.offsets[:-1])[rows[chosen]]
+    origins = docs["whole_key"].to_numpy() % _TAGS * _POSITIONS + docs["first_word"].to_numpy()
+    positions = chosen + (origins - words.offsets[:-1])[rows[chosen]]
     return Seeds(mix(grams[chosen]), rows[chosen], positions, np.full(len(chosen), length))
 
 
@@ -97,28 +102,31 @@ class _Matches(NamedTuple):
 
     row: np.ndarray
     source_id: np.ndarray
+    source_tag: np.ndarray
     diagonal: np.ndarray
     start: np.ndarray
     end: np.ndarray
 
 
 def _merge_seeds(seeds: Seeds, holders: Holders) -> _Matches:
-    diagonals = holders.first_position - seeds.position
-    columns = np.stack([seeds.row, holders.first_id, diagonals, seeds.position, seeds.length])
-    columns = columns[:, np.lexsort(columns[3::-1])]
-    firsts, ends = merge_intervals(run_heads(*columns[:3]), columns[3], columns[3] + columns[4])
-    return _Matches(*columns[:4, firsts], ends)
+    starts, (tags, places) = seeds.position % _POSITIONS, divmod(holders.first_position, _POSITIONS)
+    columns = np.stack([seeds.row, holders.first_id, tags, places - starts, starts])
+    order = np.lexsort(columns[::-1])
+    columns, ends = columns[:, order], (starts + seeds.length)[order]
+    firsts, ends = merge_intervals(run_heads(*columns[:-1]), columns[-1], ends)
+    return _Matches(*columns[:, firsts], ends)
 
 
 def _anchors_by_source(matches: _Matches, ids: np.ndarray, span: int) -> Iterator:
-    """(row, source id, anchors) wherever the matches with an earlier text cover ``span`` words."""
-    rows, sources, diagonals, starts, ends = matches
+    """(row, source, anchors) wherever the matches with an earlier text cover ``span`` words."""
+    rows, sources, tags, diagonals, starts, ends = matches
     anchors = np.stack([starts, starts + diagonals, ends - starts], axis=1)
-    firsts = np.flatnonzero(run_heads(rows, sources))
+    firsts = np.flatnonzero(run_heads(rows, sources, tags))
     spans = np.maximum.reduceat(ends, firsts) - np.minimum.reduceat(starts, firsts)
     wanted = (spans >= span) & (sources[firsts] < ids[rows[firsts]])
     for first, last in zip(firsts[wanted], np.append(firsts, len(rows))[1:][wanted]):
-        yield rows[first], sources[first], list(map(Anchor._make, anchors[first:last].tolist()))
+        own = list(map(Anchor._make, anchors[first:last].tolist()))
+        yield rows[first], {"source_id": sources[first], "source_tag": tags[first]}, own
 
 
 def _unexplained(matches: _Matches, rule: PassageRule) -> Iterator[tuple[int, int, int]]:
@@ -159,33 +167,36 @@ def _cut_excerpts(
     """The excerpts to align, with their source and chains; and without, those to search again."""
     matches, excerpts = _merge_seeds(seeds, holders), []
     by_source = _anchors_by_source(matches, docs["doc_id"].to_numpy(), rule.min_chain_words)
-    wanted = [(row, None, start, end, None) for row, start, end in _unexplained(matches, rule)]
-    for row, source_id, anchors in by_source:
-        wanted += [(row, source_id, *region) for region in _regions(anchors, rule)]
+    wanted = [(row, {}, start, end, None) for row, start, end in _unexplained(matches, rule)]
+    for row, source, anchors in by_source:
+        wanted += [(row, source, *region) for region in _regions(anchors, rule)]
     for row, of_row in groupby(sorted(wanted, key=itemgetter(0)), itemgetter(0)):
         (doc,) = docs.slice(row, 1).to_pylist()
         words = _words(doc["text"])
-        for _, source_id, first, last, chains in of_row:
+        for _, source, first, last, chains in of_row:
             first = max(first, doc["first_word"])
             start = words.starts[first - doc["first_word"]]
             excerpt = {
                 "text_key": doc["whole_key"],
-                "source_id": source_id,
                 "first_word": first,
                 "first_byte": doc["first_byte"] + start,
                 "text": doc["text"][start : words.ends[: last - doc["first_word"]][-1]],
                 "chains": chains,
             }
-            excerpts.append(doc | excerpt)
+            excerpts.append({"doc_id": doc["doc_id"]} | source | excerpt)
     return pa.Table.from_pylist(excerpts, _EXCERPTS)
 
 
-def _search(parts: DataFrame, seeds: SeedFinder, rule: PassageRule, shard_bytes: int) -> DataFrame:
-    """Stage the excerpts of texts that begin at a document's ``first_word`` and ``first_byte``."""
+def _deal_parts(parts: DataFrame, shard_bytes: int) -> Shards:
+    """Deal out texts that begin at a document's ``first_word`` and ``first_byte``."""
     keys = {"whole_key": F.col("text_key"), "text_key": F.xxhash64("text_key", "first_word")}
+    return deal(parts.withColumns(keys), shard_bytes)
+
+
+def _search(parts: Shards, rule: PassageRule, length: int, window: int) -> DataFrame:
+    seeds = partial(_word_seeds, length=length, window=window)
     cut, schema = partial(_cut_excerpts, rule=rule), from_arrow_schema(_EXCERPTS)
-    excerpts = join_shared_seeds(parts.withColumns(keys), seeds, cut, schema, shard_bytes)
-    return stage_and_release(excerpts)
+    return stage_and_release(join_shared_seeds(parts, seeds, cut, schema))
 
 
 def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRule) -> Iterator:
@@ -230,14 +241,14 @@ def find_passages(
     Rows with a null id take no part, and repeated rows count once.
     """
     texts = keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL")
-    whole = texts.selectExpr("*", "0L AS first_word", "0L AS first_byte")
-    short_seeds = partial(_word_seeds, length=rule.seed_words, window=rule.seed_window)
-    first = _search(whole, short_seeds, rule, shard_bytes)
-    full_seeds = partial(_word_seeds, length=rule.min_words, window=1)
-    second = _search(first.where("source_id IS NULL"), full_seeds, rule, shard_bytes)
+    whole = _deal_parts(texts.selectExpr("*", "0L AS first_word", "0L AS first_byte"), shard_bytes)
+    first = _search(whole, rule, rule.seed_words, rule.seed_window)
+    unexplained = _deal_parts(first.where("source_id IS NULL"), shard_bytes)
+    second = _search(unexplained, rule, rule.min_words, window=1)
+    tag = f"pmod(whole_key, {_TAGS}) AS source_tag"
+    sources = whole.texts.selectExpr("doc_id AS source_id", tag, "text AS source")
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.
-    sources = texts.selectExpr("doc_id AS source_id", "text AS source")
-    beside = first.union(second).join(sources, "source_id")
+    beside = first.union(second).join(sources, list(_SOURCE))
     return beside.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES)).distinct()
 
 

@@ -121,23 +121,39 @@ def _answer(offers: pa.Table) -> pa.Table:
     return _pack(answers.take(order, axis=1), shards[order], offers["receiver"][0].as_py())
 
 
+class Shards(NamedTuple):
+    """Texts with the number of their ``shard``, and how many shards there are."""
+
+    texts: DataFrame
+    count: int
+
+
+def deal(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
+    """Deal `keyed_texts` without null ids into shards of about ``shard_bytes``.
+
+    The copies of a row meet in one shard. If they would swell it, they are merged beforehand.
+    """
+    size = F.max(F.octet_length("text").cast("long") + _ROW_BYTES).alias("size")
+    distinct = texts.groupBy(*DOCUMENT_KEY).agg(size, F.count("*").alias("rows"))
+    total, surplus = distinct.selectExpr("sum(size)", "max(size * (rows - 1))").first()
+    count = math.ceil((total or 1) / shard_bytes)
+    texts = texts.distinct() if (surplus or 0) > shard_bytes else texts
+    return Shards(texts.withColumn("shard", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(count))), count)
+
+
 def join_shared_seeds(
-    texts: DataFrame,
+    dealt: Shards,
     find_seeds: SeedFinder,
     use: Callable[[pa.RecordBatch, Seeds, Holders], pa.Table],
     schema: StructType | str,
-    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Call ``use`` on each shard of documents with those of its seeds that another text holds too.
 
     Args:
-        texts: `keyed_texts` without null ids.
         find_seeds: gives the seeds of some rows; those of one key in order of row and position.
         use: turns a shard's documents, shared seeds and their holders into rows of ``schema``.
     """
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
-    count = math.ceil((size or 1) / shard_bytes)
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(count)))
+    shards, count = dealt
 
     def offer_seeds(shard: pa.Table) -> pa.Table:
         docs, seeds = _read_shard(shard, find_seeds)

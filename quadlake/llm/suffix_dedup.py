@@ -44,7 +44,7 @@ from quadlake.llm.corpus import (
 )
 from quadlake.llm.external import DiskQueue, Workspace
 from quadlake.llm.induced_sort import suffix_array
-from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, join_shared_seeds
+from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, deal, join_shared_seeds
 from quadlake.storage.scratch import CHECKPOINT_SETTING, scratch_folder
 
 SPILL_SETTING = "spark.quadlake.spillDir"
@@ -198,11 +198,10 @@ def remove_repeated_bytes(
 
     fragments = stage_and_release(
         join_shared_seeds(
-            keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL"),
+            deal(keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL"), shard_bytes),
             partial(_window_seeds, window=min_bytes),
             partial(_cut_fragments, window=min_bytes),
             "doc_id long, text_key long, start long, home long, fragment binary",
-            shard_bytes,
         ).selectExpr(
             "*",
             "length(fragment) AS size",
