@@ -26,7 +26,7 @@ TRIALS = 600
 
 # Eight sampled bytes make one 64-bit signature.
 _SAMPLES = 8
-_WALKS_PER_ROUND = 4
+_WALKS_AT_ONCE = 4
 _EMBEDDED_BYTES = 8 << 20
 # An index entry is a signature's hash with a window's number in these low bits.
 _WINDOW_BITS = np.uint64((1 << 26) - 1)
@@ -155,24 +155,24 @@ def build_index(
     # Aim two standard errors high, so that the target also holds for copies that were not tried.
     goal = min(1, target_recall + 2 * (target_recall * (1 - target_recall) / TRIALS) ** 0.5)
     gram, starts = _fit_screen(own, trials, size, 1 - (1 - goal) / 4)
-    found, rounds = np.zeros(TRIALS, bool), []
-    while not rounds or found.mean() < goal:
-        if len(rounds) * _WALKS_PER_ROUND >= MAX_WALKS:
+    found, parts = np.zeros(TRIALS, bool), []
+    while not parts or found.mean() < goal:
+        if len(parts) * _WALKS_AT_ONCE >= MAX_WALKS:
             raise ValueError(f"{MAX_WALKS} walks find only {found.mean():.0%}; allow fewer edits")
-        coins = random.integers(256, size=(2 * size, 2, _WALKS_PER_ROUND, 1), dtype=np.uint8)
-        spots = random.random((_SAMPLES, _WALKS_PER_ROUND, TABLES_PER_WALK))
+        coins = random.integers(256, size=(2 * size, 2, _WALKS_AT_ONCE, 1), dtype=np.uint8)
+        spots = random.random((_SAMPLES, _WALKS_AT_ONCE, TABLES_PER_WALK))
         samples = ((np.arange(_SAMPLES)[:, None, None] + spots) * 2 * size / _SAMPLES).astype(int)
         blocks = _signatures(own, ranges(own.offsets[:-1], counts)[wanted], coins, samples)
         keys = np.concatenate([keys for _, keys in blocks], axis=1)
         entries = np.sort(keys | np.arange(keys.shape[1], dtype=np.uint64), axis=1)
-        rounds.append(WindowIndex(size, gram, coins, samples, entries, *windows, 0.0))
-        hit, item, _ = collisions(rounds[-1], trials, starts).T
+        parts.append(WindowIndex(size, gram, coins, samples, entries, *windows, 0.0))
+        hit, item, _ = collisions(parts[-1], trials, starts).T
         rows = np.searchsorted(trials.offsets, hit, "right") - 1
         found[rows[tried[rows] == item]] = True
         starts = starts[~found[np.searchsorted(trials.offsets, starts, "right") - 1]]
-    return rounds[0]._replace(
-        coins=np.concatenate([part.coins for part in rounds], axis=2),
-        samples=np.concatenate([part.samples for part in rounds], axis=1),
-        entries=np.concatenate([part.entries for part in rounds]),
+    return parts[0]._replace(
+        coins=np.concatenate([part.coins for part in parts], axis=2),
+        samples=np.concatenate([part.samples for part in parts], axis=1),
+        entries=np.concatenate([part.entries for part in parts]),
         recall=float(found.mean()),
     )

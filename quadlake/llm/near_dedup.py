@@ -144,7 +144,8 @@ def _tile_links(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
     """Links between groups, from comparing each bucket's minority with the whole bucket."""
 
     def blocks(nodes: str, weight: str) -> str:
-        return f"ceil(greatest(({nodes}) / {rule.tile_nodes}, ({weight}) / {rule.tile_weight}))"
+        needed = f"greatest(({nodes}) / {rule.tile_nodes}, ({weight}) / {rule.tile_weight})"
+        return f"least(ceil({needed}), {nodes})"
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         bags = shingle_bags(tile["text"].combine_chunks(), rule.shingle_words)
