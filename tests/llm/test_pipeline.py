@@ -78,3 +78,20 @@ def test_reports_spell_out_their_operators_results(spark, folder):
         (queries.personal_data_spans, (5, 1, 0, 0, 0, digest("email:0:15"), "email:0:15")),
     ):
         assert_same_rows(report(spark, folder).where(f"doc_id = {expected[0]}"), [expected])
+
+
+@pytest.mark.parametrize(
+    "report, source, columns",
+    [
+        (queries.near_duplicate_classes, "documents", "class_id:bigint,class_size:bigint,kept:"),
+        (queries.embedding_components, "embeddings", "n_links:bigint,component_id:bigint,kept:"),
+        (queries.quality_scores, "documents", "quality_score:double,kept:boolean"),
+        (queries.url_verdicts, "pages", "host:string,path:string,rule:string,verdict:string"),
+        (queries.token_digests, "documents", "n_tokens:bigint,ids_sha256:string,decoded_sha256:"),
+    ],
+)
+def test_reports_have_one_row_for_each_of_their_table(spark, sample_dir, report, source, columns):
+    result = report(spark, sample_dir)
+    assert columns in result.schema.simpleString()
+    ids = read_table(spark, sample_dir, source).select(result.columns[0])
+    assert_same_rows([row[:1] for row in result.collect()], ids)
