@@ -24,11 +24,6 @@ OWN_SESSION_SETTINGS = {
     # A load runs many small plans, so the time to build and compile each one counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A stream's state has a row per line or person, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -38,7 +33,7 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(name, value)
     defaults, context = dict(DEFAULT_SETTINGS), spark.sparkContext
     if context.master.startswith("local"):
-        # Unlike a batch shuffle, a stream's state would stay in all of Spark's 200 partitions.
+        # One machine gains nothing from Spark's 200 partitions.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
