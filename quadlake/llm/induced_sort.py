@@ -17,7 +17,6 @@ Memory holds a few blocks and the queue's buffer. Texts and results are mapped f
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from quadlake.llm.arrays import offsets_of, run_heads
 from quadlake.llm.external import DiskQueue, Workspace
@@ -71,7 +70,6 @@ class _Level:
         self.text, self.bounds, self.space = padded_text, bounds, space
         self.size = len(padded_text) - _PADDING
         self.index_type = np.int32 if len(padded_text) < 1 << 31 else np.int64
-        self.windows = sliding_window_view(padded_text, _PADDING)
         self.slopes = self._find_slopes()
 
     def sort(self) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +111,11 @@ class _Level:
         names = self.space.zeros(count + _PADDING, self.index_type)
         bounds, seen, name, previous = {0}, 0, -1, (0, 0)
         for block in self.space.blocks(self.size):
-            found = numbers[order[block]]
+            found = numbers.take(order[block])
             if not (found := found[np.flatnonzero(found)] - 1).size:
                 continue
-            starts = np.append(previous[0], valleys[found])
-            lengths = np.append(previous[1], valleys[found + 1] - starts[1:] + 1)
+            starts = np.append(previous[0], valleys.take(found))
+            lengths = np.append(previous[1], valleys[1:].take(found) - starts[1:] + 1)
             limits = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
             ranks = name + np.cumsum(self._compare(starts[1:], starts[:-1], limits) < lengths[1:])
             names[found] = ranks
@@ -131,9 +129,10 @@ class _Level:
     ) -> Iterator[np.ndarray]:
         """Translate the next level's result from names into positions and symbols of this one."""
         for own, mates, names in self._tuples(order, common):
-            positions, past_names = valleys[own].astype(np.int64), valleys[own + names]
-            rest = self._compare(past_names, valleys[mates + names], self.size)
-            yield np.stack([positions, valleys[mates], past_names - positions + rest])
+            positions, past_names = valleys.take(own), valleys.take(own + names)
+            rest = self._compare(past_names, valleys.take(mates + names), self.size)
+            shared = past_names - positions + rest
+            yield np.stack([positions, valleys.take(mates), shared], dtype=np.int64)
 
     def _tuples(self, order: np.ndarray, common: np.ndarray) -> Iterator[np.ndarray]:
         for block in self.space.blocks(len(order)):
@@ -156,7 +155,7 @@ class _Level:
         """Order all suffixes by the given order of the valleys. One field means positions only."""
         upwards = self._reversed(self._sweep(valleys, _FALLING, fields))
         falling = (
-            tuples[:fields].take(np.flatnonzero(self.slopes[tuples[0]] == _FALLING), axis=1)
+            tuples[:fields].take(np.flatnonzero(self.slopes.take(tuples[0]) == _FALLING), axis=1)
             for tuples in self._tuples(*upwards)
         )
         del upwards
@@ -173,67 +172,69 @@ class _Level:
             last = np.array([[self.size - 1], [self.size], [0]])[:fields]
             queue.push(induced_priority[self._ranges(last[0])], last)
         for tuples in given:
-            queue.push(given_priority[self._ranges(tuples[0])], tuples)
+            queue.push(given_priority.take(self._ranges(tuples[0])), tuples)
         previous = _NO_SUFFIX
         while queue:
             priority, tuples = queue.pop()
             low, high = self.bounds[turns[priority // 2] :][:2].tolist()
             if high - low > 1:
-                tuples = self._induce_within(tuples, slope, low, high, previous)
-            elif fields > 1:
-                self._settle(tuples, np.append(previous, tuples[0, :-1]))
+                tuples, inducing = self._induce_within(tuples, slope, low, high, previous)
+            else:
+                inducing = np.flatnonzero(self.slopes.take(tuples[0] - 1) == slope)
+                if fields > 1:
+                    alike = np.ones(tuples.shape[1], bool)
+                    alike[0] = previous != _NO_SUFFIX and self.text[previous] == low
+                    self._settle(tuples, np.append(previous, tuples[0, :-1]), alike)
             yield tuples
-            previous, before = tuples[0, -1], tuples[0] - 1
-            induces = self.slopes[before] == slope
-            if high - low > 1:
-                induces &= ~self._is_within(before, low, high)
-            induced = tuples.take(np.flatnonzero(induces), axis=1) + _STEP_BACK[:fields]
-            queue.push(induced_priority[self._ranges(induced[0])], induced)
+            previous, induced = tuples[0, -1], tuples.take(inducing, axis=1)
+            induced += _STEP_BACK[:fields]
+            queue.push(induced_priority.take(self._ranges(induced[0])), induced)
 
     def _ranges(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self.text[positions]
+        symbols = self.text.take(positions)
         return symbols if symbols.itemsize == 1 else self.bounds[1:].searchsorted(symbols, "right")
 
-    def _is_within(self, positions: np.ndarray, low: int, high: int) -> np.ndarray:
-        symbols = self.text[positions]
-        return (symbols >= low) & (symbols < high)
-
     def _induce_within(
         self, queued: np.ndarray, slope: int, low: int, high: int, previous: int
-    ) -> np.ndarray:
-        """Order a range of several symbols, with the suffixes that it induces inside itself."""
-        layers, inducing = [queued[0]], []
-        while True:
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Order a range of several symbols together with the suffixes that it induces in itself.
+
+        Also returns which of the ordered tuples induce a suffix in a later range.
+        """
+        layers, inducing, leaving = [queued[0]], [], []
+        while layers[-1].size:
             before = layers[-1] - 1
-            stays = (self.slopes[before] == slope) & self._is_within(before, low, high)
-            if not stays.any():
-                break
-            inducing.append(np.flatnonzero(stays))
+            symbols, induces = self.text.take(before), self.slopes.take(before) == slope
+            is_within = (symbols >= low) & (symbols < high)
+            inducing.append(np.flatnonzero(induces & is_within))
+            leaving.append(induces & ~is_within)
             layers.append(before[inducing[-1]])
         positions, offsets = np.concatenate(layers), offsets_of([len(layer) for layer in layers])
         count = queued.shape[1]
         arrivals, turn = np.arange(count), np.full(len(positions), count)
-        turn[:count] = arrivals + (count + 1) * (self.slopes[queued[0]] != slope)
-        symbols = self.text[positions].astype(np.int64)
+        turn[:count] = arrivals + (count + 1) * (self.slopes.take(queued[0]) != slope)
+        symbols = self.text.take(positions).astype(np.int64)
         symbols = symbols - low if slope == _FALLING else high - symbols
         inducers = np.concatenate([arrivals, *(at + rows for at, rows in zip(offsets, inducing))])
-        ranks = _rank_chains(symbols << _BITS | turn, inducers)
+        ranks, order = _rank_chains(symbols << _BITS | turn, inducers), np.empty_like(positions)
+        order[ranks] = np.arange(len(positions))
         ordered = np.empty((len(queued), len(positions)), np.int64)
-        ordered[0][ranks] = positions
+        ordered[0] = positions[order]
         if len(queued) > 1:
-            ordered[1] = np.append(previous, ordered[0, :-1])
+            ordered[1], alike = np.append(previous, ordered[0, :-1]), ~run_heads(symbols[order])
             tuples = queued
-            for depth, places in enumerate(np.split(ranks, offsets[1:-1])):
-                if depth:
-                    tuples = tuples.take(inducing[depth - 1], axis=1) + _STEP_BACK
-                self._settle(tuples, ordered[1][places])
+            for places, rows in zip(np.split(ranks, offsets[1:-2]), inducing):
+                self._settle(tuples, ordered[1][places], alike.take(places))
                 ordered[2][places] = tuples[2]
-        return ordered
+                tuples = tuples.take(rows, axis=1) + _STEP_BACK
+        return ordered, np.flatnonzero(np.concatenate(leaving).take(order))
 
-    def _settle(self, tuples: np.ndarray, neighbours: np.ndarray) -> None:
-        """Make each tuple's neighbour its mate, keeping the carried value where it already is."""
+    def _settle(self, tuples: np.ndarray, neighbours: np.ndarray, alike: np.ndarray) -> None:
+        """Make each tuple's neighbour its mate, keeping the carried value where it already is.
+
+        ``alike`` tells which neighbours start with the same symbol as their tuple.
+        """
         positions, mates, common = tuples
-        alike = (self.text[positions] == self.text[neighbours]) & (neighbours != _NO_SUFFIX)
         common *= alike
         strangers = np.flatnonzero(alike & (mates != neighbours))
         common[strangers] = self._compare(positions[strangers], neighbours[strangers], self.size)
@@ -242,16 +243,22 @@ class _Level:
     def _compare(self, left: np.ndarray, right: np.ndarray, limits) -> np.ndarray:
         """How many symbols pairs of suffixes share, up to ``limits``, read in growing steps."""
         limits = np.minimum(limits, self.size - np.maximum(left, right))
-        common, pending = np.zeros(len(left), np.int64), np.flatnonzero(limits)
+        common, pending = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0)
         done, width = 0, 16 // self.text.itemsize
         while pending.size:
-            windows = self.windows[done:, :width]
-            differs = windows[left[pending]] != windows[right[pending]]
+            own, other = (self._read(side[pending] + done, width) for side in (left, right))
+            differs = own != other
             equal = differs.argmax(axis=1)
-            equal[(equal == 0) & ~differs[:, 0]] = width
+            whole = np.flatnonzero((equal == 0) & ~differs[:, 0])
+            equal[whole] = width
             common[pending] = done + equal
-            done += width
-            pending = pending[np.flatnonzero(equal == width)]
+            done, pending = done + width, pending[whole]
             pending = pending[limits[pending] > done]
             width = min(_PADDING, max(width, self.space.block // max(len(pending), 1)))
         return np.minimum(common, limits)
+
+    def _read(self, positions: np.ndarray, width: int) -> np.ndarray:
+        """One row of ``width`` symbols per position, each fetched as a single item."""
+        step = self.text.itemsize
+        windows = np.ndarray(self.size, f"V{width * step}", self.text, strides=(step,))
+        return windows[positions].view(self.text.dtype).reshape(-1, width)

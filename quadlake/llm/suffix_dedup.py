@@ -208,7 +208,8 @@ def remove_repeated_bytes(
             f"unhex(left(sha2(fragment, 256), {2 * _DIGEST_BYTES})) AS digest",
         )
     )
-    shards = math.ceil((fragments.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
+    # Inducing reads its text out of order, which is fastest while that fits the processor's cache.
+    shards = math.ceil(2 * (fragments.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
     stretches = (
         fragments.groupBy("home", "digest", "fragment")
         .agg(F.min("doc_id").alias("first_id"))
