@@ -20,7 +20,7 @@ def store_courses(load: Load, layers: Layers, received: DataFrame) -> DataFrame:
     """Record what was lost of staged pages, append the changed courses, and return those."""
 
     def append_changes() -> DataFrame:
-        known = matching(layers.fingerprints(), received, COURSE.keys)
+        known = matching(layers.fingerprints(received), received, COURSE.keys)
         changes = courses.changed_courses(received, known)
         versions = arrived_versions(changes, COURSE, courses.COURSE_POSITION)
         return layers.append_history(load, versions)

@@ -139,17 +139,23 @@ class Layers:
 
     def start_from(self, history: DataFrame) -> None:
         """Publish the three tables as they follow from an existing history."""
-        load = self.store.begin()
+        load, entity = self.store.begin(), self.entity
+
+        def write_state() -> None:
+            rows = inherited_current(history, entity)
+            current = load.replace("current", rows, (), entity.keys, expected_rows=history.count())
+            replace_views(load, entity, current, self.policies)
+
         together(
             self.store.spark,
-            lambda: self.append_history(load, inherited_versions(history, self.entity)),
-            lambda: self._write_state(load, inherited_current(history, self.entity)),
+            lambda: self.append_history(load, inherited_versions(history, entity)),
+            write_state,
         )
         load.publish()
 
-    def fingerprints(self) -> DataFrame:
-        """What incoming documents are compared with: each key's current fingerprint."""
-        return self.store.read("current").select(*self.entity.keys, "fingerprint")
+    def fingerprints(self, arrived: DataFrame) -> DataFrame:
+        """What the ``arrived`` rows are compared with: the current fingerprints near their keys."""
+        return self.store.read("current", near=arrived).select(*self.entity.keys, "fingerprint")
 
     def append_history(self, load: Load, versions: DataFrame) -> DataFrame:
         """Append ``versions`` and return them as written."""
@@ -157,10 +163,7 @@ class Layers:
 
     def refresh(self, load: Load, versions: DataFrame) -> None:
         """Bring the current and curated rows of the keys in arrived ``versions`` up to date."""
-        self._write_state(load, last_versions(versions, self.entity))
-
-    def _write_state(self, load: Load, changed: DataFrame) -> None:
-        written = upsert_current(load, self.entity, changed)
+        written = upsert_current(load, self.entity, last_versions(versions, self.entity))
         replace_views(load, self.entity, written, self.policies)
 
     def _scrubbed(self, table: str) -> DataFrame:
@@ -178,9 +181,9 @@ class Layers:
         views = service_views(altered, self.entity, self.policies).unionByName(untouched)
         together(
             self.store.spark,
-            lambda: load.replace("history", history, partition_by=["run_date"]),
-            lambda: load.replace("current", current.drop("removed")),
-            lambda: load.replace("curated", views, partition_by=["service"]),
+            lambda: load.rewrite("history", history),
+            lambda: load.rewrite("current", current.drop("removed")),
+            lambda: load.rewrite("curated", views),
         )
         load.publish()
 
@@ -199,7 +202,7 @@ class Layers:
         repeats = compared.where("digest = before AND after IS NOT NULL").select(origin)
         kept = history.select("*", origin).join(repeats, "origin", "left_anti").drop("origin")
         load = self.store.begin()
-        load.replace("history", kept, partition_by=["run_date"])
+        load.rewrite("history", kept)
         load.publish()
 
     def current_with_versions(self) -> DataFrame:

@@ -148,7 +148,7 @@ class PersonJob(DailyJob):
 
     def append_history(self, load: Load, intake: Intake) -> DataFrame:
         """Append the redacted documents that changed, and return them as written."""
-        compared = intake.compare_with(self.layers.fingerprints())
+        compared = intake.compare_with(self.layers.fingerprints(intake.index))
         changes = feed.changed_documents(intake.lines, compared)
         return self.layers.append_history(load, arrived_versions(changes, PERSON, ["line_id"]))
 

@@ -8,9 +8,12 @@ Plain Parquet has neither transactions nor MERGE, so a store keeps to one conven
 * An upsert writes only the changed keys. Reading drops older rows of those keys with an anti join.
   Every `MAX_UPSERTS` upserts are merged into one, and so are as many merged ones. Only `compact`
   writes the whole table again.
+* A large keyed table is partitioned by a hash of its key, so that looking up a few keys reads only
+  their buckets. Upserts are too small to split and share one more bucket.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -18,7 +21,7 @@ from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -28,6 +31,9 @@ from quadlake.storage.files import Folder
 from quadlake.storage.scratch import scratch_folder
 
 MAX_UPSERTS = 16
+BUCKET_ROWS = 1_000_000
+
+_BUCKET, _BUCKET_OF_UPSERTS = "key_bucket", -1
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,11 @@ class Table:
     loads: list[str]
     upserts: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
     merged: dict[str, int] = field(default_factory=dict)
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
 
     def only(self, loads: list[str]) -> "Table":
         """The table as if just these loads had been written."""
@@ -83,16 +94,21 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. The result keeps showing them after later loads."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows. The result keeps showing them after later loads.
+
+        With ``near``, the buckets that hold none of its keys are left out.
+        """
         if name not in self.tables:
             raise LookupError(f"{self.folder} has no published table {name!r}")
-        return self.rows_of(name, self.tables[name])
+        return self.rows_of(name, self.tables[name], near)
 
-    def rows_of(self, name: str, table: Table) -> DataFrame:
+    def rows_of(self, name: str, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The rows of a table in the given state, which need not be published."""
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(name, table.loads, schema, table.partition_by)
+        schema, buckets = StructType.fromJson(table.schema), None
+        if near is not None and table.buckets > 1:
+            buckets = [_BUCKET_OF_UPSERTS, *near.agg(F.collect_set(table.bucket())).first()[0]]
+        rows = self._scan(name, table.loads, schema, table.partition_by, buckets)
         for replaced in self.replaced_keys(name, table):
             same_key = [f"stored.{key} = replaced.{key}" for key in replaced.columns[:-1]]
             outdated = F.expr(" AND ".join([*same_key, "stored.load < replaced.load"]))
@@ -111,7 +127,12 @@ class Store:
                 yield self._scan(folder, loads, StructType([schema[key] for key in keys]))
 
     def _scan(
-        self, name: str, loads: Sequence[str], schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        loads: Sequence[str],
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        buckets: list[int] | None = None,
     ) -> DataFrame:
         """Everything that the given loads wrote to a folder, with the ``load`` that wrote it."""
         root = f"{self.folder}/{name}"
@@ -121,9 +142,10 @@ class Store:
             for column in schema.names
         ]
         return (
-            self.spark.read.schema(StructType([*schema]).add("load", StringType()))
+            self.spark.read.schema(StructType([*schema]).add("load", "string").add(_BUCKET, "long"))
             .option("basePath", root)
             .parquet(*(f"{root}/load={load}" for load in loads))
+            .where(F.col(_BUCKET).isin(buckets) if buckets else F.lit(True))
             .selectExpr(*columns, "load")
         )
 
@@ -169,25 +191,48 @@ class Load:
         """A folder name that sorts after all earlier writes and that no other attempt shares."""
         return f"{self.number:09d}-{next(self._writes):04d}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, load_id: str, rows: DataFrame, by: Sequence[str] = ()) -> Table:
+    def _write_to(self, name: str, load_id: str, table: Table, rows: DataFrame, bucket: Column):
+        by = table.partition_by
         encoded = {column: F.url_encode(column) for column in _text_partitions(rows.schema, by)}
-        location = f"{self.store.folder}/{name}/load={load_id}"
-        rows.withColumns(encoded).write.parquet(location, partitionBy=list(by) or None)
-        return Table(rows.schema.jsonValue(), list(by), [load_id])
+        rows = rows.withColumns(encoded)
+        if table.buckets > 1:
+            rows, by = rows.withColumn(_BUCKET, bucket), [*by, _BUCKET]
+            rows = rows.hint("rebalance", *by)
+        rows.write.parquet(self._location(name, load_id), partitionBy=by or None)
+
+    def _location(self, name: str, load_id: str) -> str:
+        return f"{self.store.folder}/{name}/load={load_id}"
 
     def _add_to(self, name: str, load_id: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
-        written = self._write(name, load_id, rows.select(*schema.names), table.partition_by)
+        self._write_to(name, load_id, table, rows.select(*schema.names), F.lit(_BUCKET_OF_UPSERTS))
         self.tables[name] = replace(table, loads=[*table.loads, load_id])
-        return self.store.rows_of(name, written)
+        return self.store.rows_of(name, table.only([load_id]))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        expected_rows: int = 0,
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.tables[name] = self._write(name, self._new_id(), rows, partition_by)
-        return self.store.rows_of(name, self.tables[name])
+        buckets, load_id = math.ceil(expected_rows / BUCKET_ROWS), self._new_id()
+        table = Table(rows.schema.jsonValue(), list(partition_by), [load_id])
+        table = replace(table, bucket_by=list(bucket_by), buckets=buckets)
+        self._write_to(name, load_id, table, rows, table.bucket())
+        self.tables[name] = table
+        return self.store.rows_of(name, table)
+
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `replace`, in the table's own layout with the buckets that its size now needs."""
+        table = self.tables[name]
+        size = self.store.rows_of(name, table).count() if table.bucket_by else 0
+        return self.replace(name, rows, table.partition_by, table.bucket_by, size)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
@@ -224,7 +269,8 @@ class Load:
         load_id, listed_in = self._new_id(), name if changed is None else f"{name}.keys"
         writes = [lambda: self._add_to(name, load_id, rows)]
         if changed is not None:
-            writes.append(lambda: self._write(listed_in, load_id, changed.select(*keys)))
+            listing = self._location(listed_in, load_id)
+            writes.append(lambda: changed.select(*keys).write.parquet(listing))
         written, *_ = together(self.store.spark, *writes)
         upserts = self.tables[name].upserts | {load_id: (listed_in, list(keys))}
         self.tables[name] = replace(self.tables[name], upserts=upserts)
@@ -255,8 +301,7 @@ class Load:
     def compact(self, name: str) -> None:
         """Rewrite a table as one load of evenly sized files."""
         table = self.tables[name]
-        rows = self.store.rows_of(name, table).hint("rebalance", *table.partition_by)
-        self.replace(name, rows, table.partition_by)
+        self.rewrite(name, self.store.rows_of(name, table).hint("rebalance", *table.partition_by))
 
     def publish(self, **notes: Any) -> None:
         """Show the load to readers. ``notes`` record progress and are kept until set again."""

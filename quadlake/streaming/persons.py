@@ -47,7 +47,7 @@ def load_layers(lines: DataFrame, layers: Layers, every: str | None = None) -> S
 
     def write_piece(piece: DataFrame, load: Load) -> None:
         index = _log_new_lines(piece, load)
-        known = matching(layers.fingerprints(), index, PERSON.keys)
+        known = matching(layers.fingerprints(index), index, PERSON.keys)
         compared = feed.compare_records(index, index, known)
         versions = arrived_versions(feed.changed_documents(piece, compared), PERSON, ["line_id"])
         layers.refresh(load, layers.append_history(load, versions))
@@ -61,7 +61,10 @@ def emit_changes(lines: DataFrame, store: Store, every: str | None = None) -> St
 
     def write_piece(piece: DataFrame, load: Load) -> None:
         index = _log_new_lines(piece, load)
-        known = matching(store.read("known"), index, PERSON.keys) if "known" in store else nobody
+        if "known" in store:
+            known = matching(store.read("known", near=index), index, PERSON.keys)
+        else:
+            known = load.replace("known", nobody, bucket_by=PERSON.keys)
         timeline = Timeline(index, PERSON.keys, feed.FEED_ORDER)
         changes = mark_changes(index.where("kind = 'record'"), known, timeline).where(IS_CHANGE)
         steps = union_all(
