@@ -104,7 +104,7 @@ def _person_job(args: argparse.Namespace) -> Callable[[Inputs, str], PersonJob]:
 
 @_command("nightly", *JOB_ARGUMENTS, *BATCH_SIZES)
 def _nightly(args):
-    """Load landed terms, courses and persons, in that order."""
+    """Load landed terms, courses and persons, date by date."""
     person_job = _person_job(args)
     return run_nightly(_inputs(args), args.lake, args.first, args.last, person_job=person_job)
 

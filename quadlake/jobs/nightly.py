@@ -1,4 +1,4 @@
-"""The nightly entry point: terms, then courses, then persons, over one lake."""
+"""The nightly entry point: terms and then their courses, and beside them persons, in one lake."""
 
 import logging
 from collections.abc import Callable
@@ -57,20 +57,28 @@ def run_nightly(
         prepare: called before a job runs up to a date, to fetch what nothing else lands.
         person_job: makes the person job, such as with other batch sizes.
     """
-    jobs, errors = [TermJob(inputs, lake), CourseJob(inputs, lake), person_job(inputs, lake)], []
-    run_log = Store(inputs.spark, f"{lake}/nightly")
-    landed = [set(inputs.run_dates(job.responses)) - set(job.finished_dates) for job in jobs[1:]]
-    for day in [*sorted(day for day in set.union(*landed) if first <= day < last), last]:
-        for job in list(jobs):
+    term, course, person = TermJob(inputs, lake), CourseJob(inputs, lake), person_job(inputs, lake)
+    run_log, errors = Store(inputs.spark, f"{lake}/nightly"), {}
+
+    def run_in_turn(day: date, *jobs: DailyJob) -> None:
+        for job in (job for job in jobs if job not in errors):
             try:
                 if prepare:
                     prepare(job, day)
                 job.run(first=first, last=day)
             except Exception as error:
                 log.exception("The %s job failed", job.name)
-                errors.append(error)
-                jobs.remove(job)
-        _log_runs(run_log, jobs)
+                errors[job] = error
+
+    landed = {
+        day
+        for job in (course, person)
+        for day in set(inputs.run_dates(job.responses)) - set(job.finished_dates)
+    }
+    for day in [*sorted(day for day in landed if first <= day < last), last]:
+        chains = (partial(run_in_turn, day, *jobs) for jobs in ((term, course), (person,)))
+        together(inputs.spark, *chains)
+        _log_runs(run_log, [job for job in (term, course, person) if job not in errors])
     if errors:
-        raise ExceptionGroup("Some nightly jobs failed", errors)
+        raise ExceptionGroup("Some nightly jobs failed", list(errors.values()))
     return run_log.read("runs").where(f"run_date BETWEEN DATE '{first}' AND DATE '{last}'")
