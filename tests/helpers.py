@@ -36,6 +36,13 @@ def assert_matches_model(name, rows, folder):
         getattr(laws, name)(model, rows)
 
 
+def assert_has_its_columns(name, result):
+    """Consumers rely on a query's column names and types, which result_columns.txt lists."""
+    listed = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    columns = dict(line.split(": ") for line in listed)[name]
+    assert ", ".join(map(" ".join, result.dtypes)) == columns
+
+
 def write_rows(path, table, rows):
     """Write dict rows of an input table as one Parquet file; missing columns are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

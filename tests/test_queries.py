@@ -15,7 +15,7 @@ from quadlake.plans import (
     terms_sql,
 )
 from quadlake.sources.tables import SCHEMAS
-from tests.helpers import assert_matches_model, assert_same_rows
+from tests.helpers import assert_has_its_columns, assert_matches_model, assert_same_rows
 
 QUERIES = catalog()
 SQL = {
@@ -60,7 +60,9 @@ def results(request, settings):
     """The selected queries' rows, computed a few at a time: tiny tables leave most cores idle."""
 
     def run(name, setting):
-        return QUERIES[name](*settings[setting]).collect()
+        result = QUERIES[name](*settings[setting])
+        assert_has_its_columns(name, result)
+        return result.collect()
 
     selected = dict.fromkeys(
         (item.callspec.params["name"], item.callspec.params["setting"])
