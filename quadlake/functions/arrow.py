@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Enough frames for any nesting that the JSON parser accepts.
-RECURSION_LIMIT = 50_000
+# As many frames as a worker has memory for; a level of nesting takes one or two.
+RECURSION_LIMIT = 2_000_000
 
 
 def _escape_surrogates(value: Any) -> Any:

@@ -73,7 +73,7 @@ def test_both_readers_give_a_line_the_same_kind(spark):
 
 
 def test_deep_nesting_and_half_a_surrogate_pair_do_not_fail_a_task(spark):
-    texts = ['{"a":[' * 450 + "1" + "]}" * 450, '{"a":"\\ud83d"}']
+    texts = ['{"a":[' * 15_000 + "1" + "]}" * 15_000, '{"a":"\\ud83d"}']
     rows = small_table(spark, zip(texts), "text string")
     assert_same_rows(rows.select(documents.sorted_json("text")), zip(texts))
     assert rows.select(documents.fingerprint("text")).distinct().count() == 2
