@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.llm.arrays import component_roots
@@ -133,12 +133,18 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
         .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .drop("blocks", "partner", "first_id")
+        .drop("blocks", "partner", "first_id", "key")
         .groupBy("label", "length", "low", "high")
         .applyInArrow(compare_tile, "node long, root long, links long")
     )
 
 
+def _node_key(vector: Column) -> Column:
+    """The label and 128 bits of the vector, which are far cheaper to sort than the vector."""
+    length = F.size(vector)
+    return F.struct("label", F.xxhash64(length, vector), F.xxhash64(vector, length))
+
+
 def with_components(
     vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 512
 ) -> DataFrame:
@@ -162,18 +168,17 @@ def with_components(
         .where("forall(vector, x -> abs(x) < double('infinity'))")
         .groupBy("label", "vector")
         .agg(F.expr("min(bigint(vec_id)) AS first_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "key": _node_key(F.col("vector"))})
     )
     compared = stage(_compare_tiles(nodes, threshold, tile_rows))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(connected_groups(compared.select("node", "root")), "node")
     grouped = nodes.join(linked, "node", "left").withColumn("group", F.coalesce("group", "node"))
     components = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    facts = look_up(grouped, components, "group").selectExpr(
-        "struct(label, vector) AS key", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
-    )
+    n_links = F.expr("copies - 1 + coalesce(links, 0) AS n_links")
+    facts = look_up(grouped, components, "group").select("key", n_links, "component_id")
     return (
-        attach_by(vectors, F.struct("label", vector), facts)
+        attach_by(vectors, _node_key(vector), facts)
         .withColumn("n_links", F.expr("coalesce(n_links, 0)"))
         .withColumn("component_id", F.expr("coalesce(component_id, bigint(vec_id))"))
         .withColumn("kept", F.expr("vec_id <=> component_id"))
