@@ -10,7 +10,7 @@ each run of a whole passage's length as a seed. No exact repeat escapes both joi
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -193,10 +193,10 @@ def _deal_parts(parts: DataFrame, shard_bytes: int) -> Shards:
     return deal(parts.withColumns(keys), shard_bytes)
 
 
-def _search(parts: Shards, rule: PassageRule, length: int, window: int) -> DataFrame:
-    seeds = partial(_word_seeds, length=length, window=window)
+def _search(parts: Shards, rule: PassageRule) -> DataFrame:
+    seeds = partial(_word_seeds, length=rule.seed_words, window=rule.seed_window)
     cut, schema = partial(_cut_excerpts, rule=rule), from_arrow_schema(_EXCERPTS)
-    return stage_and_release(join_shared_seeds(parts, seeds, cut, schema))
+    return stage_and_release(join_shared_seeds(parts, seeds, cut, schema, needs_positions=True))
 
 
 def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRule) -> Iterator:
@@ -242,9 +242,9 @@ def find_passages(
     """
     texts = keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL")
     whole = _deal_parts(texts.selectExpr("*", "0L AS first_word", "0L AS first_byte"), shard_bytes)
-    first = _search(whole, rule, rule.seed_words, rule.seed_window)
+    first = _search(whole, rule)
     unexplained = _deal_parts(first.where("source_id IS NULL"), shard_bytes)
-    second = _search(unexplained, rule, rule.min_words, window=1)
+    second = _search(unexplained, replace(rule, seed_words=rule.min_words, seed_window=1))
     tag = f"pmod(whole_key, {_TAGS}) AS source_tag"
     sources = whole.texts.selectExpr("doc_id AS source_id", tag, "text AS source")
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.

@@ -146,18 +146,21 @@ def join_shared_seeds(
     find_seeds: SeedFinder,
     use: Callable[[pa.RecordBatch, Seeds, Holders], pa.Table],
     schema: StructType | str,
+    needs_positions: bool = False,
 ) -> DataFrame:
     """Call ``use`` on each shard of documents with those of its seeds that another text holds too.
 
     Args:
         find_seeds: gives the seeds of some rows; those of one key in order of row and position.
         use: turns a shard's documents, shared seeds and their holders into rows of ``schema``.
+        needs_positions: whether ``use`` reads the first positions, which are else left at zero.
     """
     shards, count = dealt
 
     def offer_seeds(shard: pa.Table) -> pa.Table:
         docs, seeds = _read_shard(shard, find_seeds)
         entries = _distinct_entries(docs["doc_id"].to_numpy(), seeds)
+        entries[_FIRST_POSITION] *= needs_positions
         buckets = ((entries[_KEY] >> 32) + (1 << 31)) * count >> 32
         return _pack(entries, buckets, shard["shard"][0].as_py())
 

@@ -25,6 +25,6 @@ def test_each_shared_letter_learns_its_first_place_and_a_repeated_row_swells_no_
     schema = "doc_id long, position long, first_id long, first_position long, total long"
     of_a, of_b = (1, 1, 3), (3, 1, 2)
     assert_same_rows(
-        join_shared_seeds(dealt, letters, list_holders, schema),
+        join_shared_seeds(dealt, letters, list_holders, schema, needs_positions=True),
         [(1, 1, *of_a), (1, 2, *of_a), (3, 0, *of_a), (4, 1, *of_a), (3, 1, *of_b), (4, 0, *of_b)],
     )
