@@ -43,6 +43,17 @@ def ranges(starts, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort that is quick for evenly spread values.
+
+    Sorting their high bits with the index in the low ones leaves almost nothing to put right.
+    """
+    index_bits = hashes.dtype.type((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~index_bits | np.arange(len(hashes), dtype=hashes.dtype)
+    order = (np.sort(packed) & index_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column."""
     heads = np.zeros(len(columns[0]), bool)

@@ -17,8 +17,9 @@ Memory holds a few blocks and the queue's buffer. Texts and results are mapped f
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 
-from quadlake.llm.arrays import offsets_of, run_heads
+from quadlake.llm.arrays import Flat, offsets_of, ranges, run_heads
 from quadlake.llm.external import DiskQueue, Workspace
 
 _FALLING, _RISING, _OUTSIDE = range(3)
@@ -75,9 +76,12 @@ class _Level:
     def sort(self) -> tuple[np.ndarray, np.ndarray]:
         if not self.size:
             return self._reversed([])
-        valleys, numbers = self._find_valleys()
-        shorter = self._name_stretches(valleys, numbers)
-        del numbers
+        valleys = self._find_valleys()
+        names = self.space.zeros(len(valleys) - 1 + _PADDING, self.index_type)
+        fits = 8 * self.size <= self.space.memory_bytes
+        marks = (self._name_by_sorting if fits else self._name_by_inducing)(valleys, names)
+        bounds = np.unique([0, *marks, *(mark + 1 for mark in marks)]).astype(self.index_type)
+        shorter = _Level(names, bounds, self.space)
         return self._induce(self._valley_tuples(valleys, *shorter.sort()), fields=3)
 
     def _find_slopes(self) -> np.ndarray:
@@ -91,25 +95,41 @@ class _Level:
             slopes[block] = decided[np.cumsum(differs) - differs]
         return slopes
 
-    def _find_valleys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The valleys followed by the text's end, and by position each valley's number from 1."""
-        valleys = self.space.zeros(self.size // 2 + 1, self.index_type)
-        numbers, count = self.space.zeros(self.size, self.index_type), 0
+    def _find_valleys(self) -> np.ndarray:
+        """The valleys, followed by the text's end."""
+        valleys, count = self.space.zeros(self.size // 2 + 1, self.index_type), 0
         for block in self.space.blocks(self.size - 1):
             found = np.flatnonzero(self.slopes[1:][block] > self.slopes[block]) + block.start + 1
             valleys[count : count + len(found)] = found
-            numbers[found] = np.arange(len(found)) + count + 1
             count += len(found)
         valleys[count] = self.size
-        return valleys[: count + 1], numbers
+        return valleys[: count + 1]
 
-    def _name_stretches(self, valleys: np.ndarray, numbers: np.ndarray) -> "_Level":
-        """The next level: for each valley, the rank of the stretch from it to the next valley."""
-        count = len(valleys) - 1
+    def _name_by_sorting(self, valleys: np.ndarray, names: np.ndarray) -> list[int]:
+        """Name each valley by the rank of the stretch from it to the next valley.
+
+        Returns the names at which a new block of stretches begins, and the last name.
+        """
+        lengths = np.diff(valleys) + 1
+        # A stretch is greater than those it begins, so the complements are sorted backwards. Two
+        # symbols of padding make the last stretch less than any other that starts like it.
+        lengths[-1:] += 1
+        symbols = ~self.text.take(ranges(valleys[:-1], lengths))
+        spelled = symbols.astype(symbols.dtype.newbyteorder(">")).view(np.uint8)
+        found = Flat(spelled, offsets_of(lengths) * symbols.itemsize).to_arrow().dictionary_encode()
+        ranks = len(found.dictionary) - pc.rank(found.dictionary).to_numpy().view(np.int64)
+        names[: len(found)] = ranks.take(found.indices.to_numpy())
+        firsts = [*range(0, len(found), self.space.block), len(found) - 1]
+        return np.bincount(names[: len(found)]).cumsum().searchsorted(firsts, "right").tolist()
+
+    def _name_by_inducing(self, valleys: np.ndarray, names: np.ndarray) -> list[int]:
+        """Like `_name_by_sorting`, for a text whose stretches do not fit into memory."""
+        count, numbers = len(valleys) - 1, self.space.zeros(self.size, self.index_type)
+        for block in self.space.blocks(count):
+            numbers[valleys[block]] = np.arange(block.start, block.stop) + 1
         unsorted = (valleys[None, block].astype(np.int64) for block in self.space.blocks(count))
         order, _ = self._induce(unsorted, fields=1)
-        names = self.space.zeros(count + _PADDING, self.index_type)
-        bounds, seen, name, previous = {0}, 0, -1, (0, 0)
+        marks, seen, name, previous = [], 0, -1, (0, 0)
         for block in self.space.blocks(self.size):
             found = numbers.take(order[block])
             if not (found := found[np.flatnonzero(found)] - 1).size:
@@ -119,10 +139,9 @@ class _Level:
             limits = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
             ranks = name + np.cumsum(self._compare(starts[1:], starts[:-1], limits) < lengths[1:])
             names[found] = ranks
-            for boundary in ranks[-seen % self.space.block :: self.space.block].tolist():
-                bounds |= {boundary, boundary + 1}
+            marks += ranks[-seen % self.space.block :: self.space.block].tolist()
             seen, name, previous = seen + len(found), int(ranks[-1]), (starts[-1], lengths[-1])
-        return _Level(names, np.array(sorted(bounds | {name + 1}), self.index_type), self.space)
+        return [*marks, max(name, 0)]
 
     def _valley_tuples(
         self, valleys: np.ndarray, order: np.ndarray, common: np.ndarray

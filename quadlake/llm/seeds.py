@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadlake.llm.arrays import rows_of, run_heads, text_slices
+from quadlake.llm.arrays import hash_order, rows_of, run_heads, text_slices
 from quadlake.llm.corpus import DOCUMENT_KEY
 
 SHARD_BYTES = 4 << 20
@@ -79,7 +79,7 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     planes = np.concatenate([np.zeros((len(_FIELDS), 8, 0), np.uint8), *parts], axis=2)
     entries = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<i8")[..., 0]
     senders = np.repeat(rows["sender"].to_numpy(), [part.shape[2] for part in parts])
-    order = np.argsort(entries[_KEY], kind="stable")
+    order = hash_order(entries[_KEY])
     return entries.take(order, axis=1), senders[order]
 
 
@@ -98,7 +98,7 @@ def _read_shard(shard: pa.Table, find_seeds: SeedFinder) -> tuple[pa.RecordBatch
 
 def _distinct_entries(ids: np.ndarray, seeds: Seeds) -> np.ndarray:
     """One entry per key, in the order of the keys."""
-    order = np.argsort(seeds.key, kind="stable")
+    order = hash_order(seeds.key)
     keys, rows = seeds.key[order], seeds.row[order]
     firsts = np.flatnonzero(run_heads(keys))
     holders = np.add.reduceat(run_heads(keys, rows), firsts, dtype=np.int64)
@@ -167,7 +167,8 @@ def join_shared_seeds(
     def use_answers(shard: pa.Table, answered: pa.Table) -> pa.Table:
         docs, seeds = _read_shard(shard, find_seeds)
         entries, _ = _unpack(answered)
-        at = np.searchsorted(entries[_KEY], seeds.key)
+        order, at = hash_order(seeds.key), np.empty_like(seeds.key)
+        at[order] = np.searchsorted(entries[_KEY], seeds.key[order])
         shared = np.flatnonzero(at < entries.shape[1])
         shared = shared[entries[_KEY][at[shared]] == seeds.key[shared]]
         holders = Holders(*entries[_FIRST_ID:].take(at[shared], axis=1))

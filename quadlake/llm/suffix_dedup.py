@@ -95,16 +95,27 @@ def _cut_fragments(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, window:
     return pa.table(keys | {"start": starts, "home": homes[firsts], "fragment": fragments})
 
 
-def _spread_least(ids: np.ndarray, order: np.ndarray, common: np.ndarray, window: int, blocks):
-    """Lower each window's id to the least of the equal windows up to the end of its block."""
-    carried = _NO_WINDOW
-    for block in blocks:
-        positions = order[block].astype(np.int64)
-        own, heads = ids[positions], np.append(True, common[block] < window)
-        least = np.minimum.reduceat(np.append(carried, own), np.flatnonzero(heads))
-        carried, least = least[-1], least[np.cumsum(heads[1:])]
-        lowered = np.flatnonzero((least < own) & (own != _NO_WINDOW))
-        ids[positions[lowered]] = least[lowered]
+def _spread_least(
+    ids: np.ndarray, order: np.ndarray, common: np.ndarray, window: int, space: Workspace
+) -> None:
+    """Lower each window's id to the least in its group of equal windows."""
+
+    def lower(positions: np.ndarray, own: np.ndarray, least) -> None:
+        ids[positions] = np.where(own == _NO_WINDOW, own, least)
+
+    carried, group_start = _NO_WINDOW, 0
+    for block in space.blocks(len(order)):
+        own, heads = ids.take(order[block]), np.append(True, common[block] < window)
+        firsts = np.flatnonzero(heads)
+        least = np.minimum.reduceat(np.append(carried, own), firsts)
+        lower(order[block], own, least[np.cumsum(heads[1:])])
+        if len(firsts) > 1 or block.stop == len(order):
+            # The group that began in an earlier block has ended, so its least id is now known.
+            earlier = order[group_start : block.start]
+            for part in space.blocks(len(earlier)):
+                lower(earlier[part], ids.take(earlier[part]), least[0])
+            group_start = block.start + firsts[-1] - 1
+        carried = least[-1]
 
 
 def _earliest_holders(
@@ -133,8 +144,7 @@ def _earliest_holders(
         # No window reaches the separator that ends each fragment.
         ids[ranges(at + np.cumsum(lengths) - window, np.full(len(lengths), window))] = _NO_WINDOW
         placed.append(at, described)
-    _spread_least(ids, order, common, window, space.blocks(size))
-    _spread_least(ids, order[::-1], common[::-1], window, space.blocks(size))
+    _spread_least(ids, order, common, window, space)
     while placed:
         at, described = placed.pop()
         offsets = offsets_of(described[0])
