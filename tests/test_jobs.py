@@ -42,10 +42,11 @@ def lake(tmp_path):
 
 @pytest.fixture(scope="module")
 def loaded_lake(inputs, tmp_path_factory):
-    """A lake that was loaded over three nights rather than in one pass."""
+    """A lake whose jobs caught up on four dates in one pass each, and then ran night by night."""
     lake = str(tmp_path_factory.mktemp("lake"))
-    for last in (RUN_DATES[0], RUN_DATES[3], date.max):
-        run_nightly(inputs, lake, last=last)
+    for job in (TermJob, CourseJob, PersonJob):
+        job(inputs, lake).run(last=RUN_DATES[3])
+    run_nightly(inputs, lake)
     return lake
 
 
