@@ -4,8 +4,9 @@ Equal bags collapse into one *node* first. BagMinHash signatures are cut into ba
 agree in a band share a *bucket*. The classes are those that verifying every pair of every bucket
 would give, but no such pairs are listed:
 
-1. Each member of a bucket is verified against the bucket's lightest member. That is linear, and
-   settles a bucket whose members all end up in one class, however large it is.
+1. Each member of a bucket is verified against the bucket's *hub*: the member whose buckets are
+   fullest, as those of an original among its edited copies are. That is linear, and settles a
+   bucket whose members all end up in one class, however large it is.
 2. In a large bucket that is still open, members that mostly consist of shingles of their own are
    left out, as they cannot reach the threshold with anyone. That empties the buckets that a shared
    licence or footer fills.
@@ -76,16 +77,30 @@ def _sketch(texts: DataFrame, rule: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch_bags, f"{numbers}, buckets array<long>")
 
 
-def _bucket_members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with the bucket's ``hub`` and size."""
-    distinct = sketches.select(*_DIGEST, "weight", "buckets").distinct().join(nodes, list(_DIGEST))
-    members = distinct.selectExpr("node", "weight", "explode(buckets) AS bucket")
-    # Weight and node as one decimal keep this a hash aggregate, which a struct would not.
-    buckets = members.groupBy("bucket").agg(
-        F.expr("count(*) AS bucket_size"),
-        F.expr("bigint(min(decimal(weight) * 1E19BD + node) % 1E19BD) AS hub"),
-    )
-    return look_up(members, buckets.where("bucket_size > 1"), "bucket")
+def _first_document() -> Column:
+    """Aggregate: the key of the document with the least id; a null id comes last."""
+    return F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS first")
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """One numbered row per distinct bag, with its first document and its number of ``copies``."""
+    alike = (F.first(name).alias(name) for name in ("weight", "buckets"))
+    bags = sketches.groupBy(*_DIGEST).agg(_first_document(), F.count("*").alias("copies"), *alike)
+    return bags.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    found = texts.select(key, "text").join(nodes.select(key, "node"), "key")
+    return found.select("node", "text").distinct()
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The nodes of each bucket that has several, with the sum of each node's bucket sizes."""
+    members = nodes.selectExpr("node", "weight", "explode(buckets) AS bucket")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    shared = look_up(members, buckets.where("bucket_size > 1"), "bucket")
+    return shared.selectExpr("*", "sum(bucket_size) OVER (PARTITION BY node) AS centrality")
 
 
 def _hub_links(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -95,8 +110,10 @@ def _hub_links(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFr
             linked = bagminhash.paired_similarities(*bags) >= rule.threshold
             yield batch.select(["node", "hub"]).filter(linked)
 
+    hubs = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS hub"))
+    pairs = look_up(members, hubs, "bucket").where("node != hub")
     return (
-        stage(members.where("node != hub").select("node", "hub").distinct())
+        stage(pairs.select("node", "hub").distinct())
         .join(texts, "node")
         .join(texts.selectExpr("node AS hub", "text AS hub_text"), "hub")
         .mapInArrow(verify_pairs, "node long, hub long")
@@ -175,16 +192,9 @@ def _tile_links(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
     )
 
 
-def _grouped(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
-    """Set ``group`` to that of the node in column ``by``, which is alone if it has none."""
-    renamed = groups.selectExpr(f"node AS {by}", "group AS _found")
-    found = look_up(rows, renamed, by, "left")
-    return found.withColumn("group", F.coalesce("_found", by)).drop("_found")
-
-
-def _first_document() -> Column:
-    """Aggregate: the key of the document with the least id; a null id comes last."""
-    return F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS first")
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``group`` of each row's node; a node without links is a group of its own."""
+    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def find_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -199,24 +209,13 @@ def find_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """
     texts = keyed_texts(docs, valid_text())
     sketches = stage(_sketch(texts, rule))
-    nodes = stage(
-        sketches.groupBy(*_DIGEST)
-        .agg(_first_document(), F.count("*").alias("copies"))
-        .select(*_DIGEST, "first.*", "copies", F.monotonically_increasing_id().alias("node"))
-    )
-    members = stage(_bucket_members(sketches, nodes))
-    needed = nodes.join(members, "node", "left_semi")
-    node_texts = stage_and_release(
-        texts.select(F.struct(*DOCUMENT_KEY).alias("key"), "text")
-        .join(needed.select(F.struct(*DOCUMENT_KEY).alias("key"), "node"), "key")
-        .select("node", "text")
-        .distinct()
-    )
+    nodes = stage(_nodes(sketches))
+    members = stage(_bucket_members(nodes))
+    node_texts = stage_and_release(_texts_of(nodes.join(members, "node", "left_semi"), texts))
     stars = stage(connected_groups(_hub_links(members, node_texts, rule)))
-    unsettled = _open_members(_grouped(members.where("bucket_size > 2"), stars, "node"))
-    unsettled = _without_loners(unsettled, node_texts, rule)
-    bridges = connected_groups(_tile_links(unsettled, node_texts, rule))
-    grouped = _grouped(_grouped(nodes, stars, "node"), bridges, "group")
+    unsettled = _open_members(_grouped(members.where("bucket_size > 2"), stars))
+    bridges = _tile_links(_without_loners(unsettled, node_texts, rule), node_texts, rule)
+    grouped = _grouped(nodes, connected_groups(stars.union(bridges)))
     classes = grouped.groupBy("group").agg(_first_document(), F.sum("copies").alias("class_size"))
     by_digest = look_up(grouped.select(*_DIGEST, "group"), classes, "group")
     documents = sketches.groupBy(*DOCUMENT_KEY, *_DIGEST).agg(F.count("*").alias("rows"))

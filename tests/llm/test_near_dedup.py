@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quadlake.llm import bagminhash
+from quadlake.llm import bagminhash, near_dedup
 from quadlake.llm.near_dedup import Similarity, drop_near_duplicates, with_classes
 from tests.helpers import assert_same_rows
 from tests.llm.texts import (
@@ -85,6 +85,21 @@ def test_classes_equal_those_of_all_pairs_even_in_crowded_buckets(strained):
     assert own_columns_survive(found)
 
 
+def test_a_family_around_one_original_is_settled_without_comparing_its_members(spark, monkeypatch):
+    prose, tile_links, compared = Prose(3), near_dedup._tile_links, []
+    original = prose.text(100)
+    texts = [prose.with_changed_words(original, 2) for _ in range(1000)] + [original]
+
+    def counting(members, *rest):
+        compared.append(members.count())
+        return tile_links(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_tile_links", counting)
+    classes = with_classes(table(spark, enumerate(texts))).select("class_id", "class_size")
+    assert_same_rows(classes, [(0, 1001)] * 1001)
+    assert compared == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = Prose(1).text(60), Prose(2).text(60)
     rows = [*odd_rows(text, other), (903, text + " more"), (None, "all on its own")]
