@@ -1,4 +1,4 @@
-"""Loads that stand on their own: NDJSON files, policy registrations and replayed feed dates."""
+"""Loads that stand on their own: files, array replies, registrations and replayed feed dates."""
 
 import logging
 import time
@@ -8,11 +8,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quadlake.actions import small_table, together
+from quadlake.actions import small_table, together, union_all
 from quadlake.operators import feed, policies
+from quadlake.sources.arrays import reply_elements
 from quadlake.sources.ndjson import line_documents, read_ndjson_folders
 from quadlake.sources.tables import SCHEMAS, on_dates
-from quadlake.storage.scratch import stage
+from quadlake.storage.scratch import scratch_scope, stage
 from quadlake.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,28 @@ def ingest_ndjson(store: Store, folder: str) -> DataFrame:
     return store.read("records")
 
 
+def ingest_arrays(store: Store, replies: DataFrame) -> DataFrame:
+    """Load replies (run_date, batch_id, body) that are JSON arrays, and return every outcome.
+
+    The redacted documents replace ``records``. Keyless elements and broken replies replace
+    ``quarantine``, without their text, and the store's notes count them: ``no_key`` and ``failed``.
+    """
+    skipped, load = Observation(), store.begin()
+    counts = [F.expr(f"count_if(outcome = '{kind}') AS {kind}") for kind in ("failed", "no_key")]
+    with scratch_scope():
+        parsed = reply_elements(replies.select(*feed.BATCH, "body"))
+        elements = stage(parsed.observe(skipped, *counts))
+        lost = elements.where("outcome != 'loaded'").drop("person_id", "person_data")
+        written = together(
+            store.spark,
+            lambda: load.replace("records", elements.where("outcome = 'loaded'"), ["run_date"]),
+            lambda: load.replace("quarantine", lost),
+        )
+    log.info("Skipped in array replies: %s", skipped.get)
+    load.publish(**skipped.get)
+    return union_all(written)
+
+
 def register_policies(store: Store, registrations: DataFrame) -> DataFrame:
     """Upsert the stored ``policies`` from a log of registrations, and return them.
 

@@ -110,6 +110,9 @@ class PersonJob(DailyJob):
     def _asked(self, bundles: DataFrame) -> DataFrame:
         return bundles
 
+    def _lines(self, run_dates: list[date]) -> DataFrame:
+        return self.inputs.read("person_lines", run_dates)
+
     def requests(self, bundles: DataFrame) -> DataFrame:
         """The batches in which the person API is asked for the staged ``bundles``."""
         return payloads.request_batches(bundles, self.id_batch_size, self.term_batch_rows)
@@ -129,7 +132,7 @@ class PersonJob(DailyJob):
     def take_in(self, run_dates: list[date]) -> Intake:
         """Gate the runs, then read the lookups and replies of those that may go on."""
         healthy, people = self.gate(run_dates)
-        lines = self.inputs.read("person_lines", healthy)
+        lines = self._lines(healthy)
         bundles, index = together(
             self.spark, lambda: self.bundles(healthy, people), lambda: feed.index_lines(lines)
         )
@@ -181,16 +184,27 @@ class PersonJob(DailyJob):
 class LegacyPersonJob(PersonJob):
     """The older rules: no directory sources, no gate on empty sources and a single request route.
 
-    Everybody is looked up as a student, and an ID whose lookup fails is left out of the run.
+    Everybody is looked up as a student, and an ID whose lookup fails is left out of the run. With
+    ``replies``, those JSON arrays (see `feed.lines_of_arrays`) are read in place of NDJSON lines.
     """
 
     allows_empty_sources = True
     keeps_key_case = True
 
     def __init__(
-        self, inputs: Inputs, lake: str | None = None, batch_rows: int = payloads.LEGACY_BATCH_ROWS
+        self,
+        inputs: Inputs,
+        lake: str | None = None,
+        batch_rows: int = payloads.LEGACY_BATCH_ROWS,
+        replies: DataFrame | None = None,
     ):
         super().__init__(inputs, lake, term_batch_rows=batch_rows)
+        self.replies = replies
+
+    def _lines(self, run_dates: list[date]) -> DataFrame:
+        if self.replies is None:
+            return super()._lines(run_dates)
+        return feed.lines_of_arrays(on_dates(self.replies, run_dates))
 
     def _sources(self) -> DataFrame:
         return super()._sources().where("source_kind IN ('records', 'hr')")

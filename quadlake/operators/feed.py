@@ -13,13 +13,32 @@ from quadlake.actions import union_all
 from quadlake.entities import PERSON
 from quadlake.operators.changes import IS_CHANGE, mark_changes
 from quadlake.operators.joins import fits_broadcast, look_up
-from quadlake.operators.ordering import Timeline
+from quadlake.operators.ordering import Timeline, position
+from quadlake.sources.arrays import reply_elements
 from quadlake.sources.ndjson import classify_lines, line_documents, line_fingerprints
 from quadlake.storage.scratch import stage
 
 FEED_ORDER = ("run_date", "received_at", "line_id")
 BATCH = ("run_date", "batch_id")
 IS_LOST = "kind IN ('malformed', 'no_key', 'failed_batch')"
+# Room for more documents than a day's replies can hold, so that line IDs never collide.
+LINES_PER_DAY = 2**46
+
+
+def lines_of_arrays(replies: DataFrame) -> DataFrame:
+    """Array replies (run_date, batch_id, received_at, body) as the redacted lines of a feed.
+
+    A reply that was landed twice counts once, and a broken one becomes one malformed line.
+    """
+    elements = stage(reply_elements(replies.select(*BATCH, "received_at", "body")).distinct())
+    timeline = Timeline(elements, ["run_date"], ["received_at", "batch_id", "element_no"])
+    record = """'{"type":"record","data":' || coalesce(person_data, '{}') || '}'"""
+    return timeline.annotate(elements, place=position()).selectExpr(
+        f"unix_date(run_date) * {LINES_PER_DAY}L + place AS line_id",
+        *BATCH,
+        "received_at",
+        f"if(outcome = 'failed', outcome, {record}) AS line_text",
+    )
 
 
 def index_lines(lines: DataFrame) -> DataFrame:
