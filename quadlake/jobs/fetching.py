@@ -1,6 +1,8 @@
 """Ask the remote services and land what they say, so that later steps never ask again."""
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,11 +10,15 @@ from pyspark.sql import functions as F
 
 from quadlake.entities import PERSON
 from quadlake.functions import json_values
+from quadlake.operators.ordering import Timeline, position
+from quadlake.sources.arrays import read_reply
 from quadlake.sources.ndjson import person_id_of, read_line
 from quadlake.sources.remote import Endpoint, Retry, Send, fetch
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def _redacted(document: dict) -> tuple[str, str]:
     json_values.remove(document, PERSON.sensitive)
@@ -21,10 +27,10 @@ def _redacted(document: dict) -> tuple[str, str]:
 
 def redacted_array(body: str) -> list[tuple[str, str]] | None:
     """Like `redacted_records` for the older person API, whose reply is one array of documents."""
-    documents = json_values.try_parse(body)
-    if not isinstance(documents, list):
+    elements = read_reply(body)
+    if any(outcome == "failed" for _, outcome, *_ in elements):
         return None
-    return [_redacted(document) for document in documents if person_id_of(document)]
+    return [(person_id, document) for *_, person_id, document in elements if person_id]
 
 
 def redacted_records(body: str) -> list[tuple[str, str]] | None:
@@ -77,27 +83,45 @@ ENDPOINTS = {
 }
 
 
-def land(
+def _in_waves(requests: DataFrame, named_by: list[str], size: int) -> Iterator[DataFrame]:
+    """The staged requests in order, ``size`` at a time. Without any there is one empty wave."""
+    waves = math.ceil(requests.count() / size)
+    if waves <= 1:
+        yield requests
+        return
+    names = requests.select(*named_by).distinct().withColumn("queue", F.lit("all"))
+    queued = Timeline(names, ["queue"], named_by).annotate(names, place=position())
+    numbers = queued.selectExpr(*named_by, f"(place - 1) div {size} AS wave")
+    filed = stage(requests.join(numbers, named_by), by="wave")
+    for wave in range(waves):
+        yield filed.where(F.col("wave") == wave).drop("wave")
+
+
+def land_waves(
     store: Store, requests: DataFrame, endpoint: Endpoint, send: Send, afresh: bool = False
-) -> DataFrame:
-    """Send the requests that have no good result in ``store`` yet, and return all landed results.
+) -> Iterator[DataFrame]:
+    """Send the requests that have no good result in ``store`` yet, and yield each wave's results.
 
-    They go out in waves, each published as soon as it is done, so a stop loses only the wave under
-    way. A request that keeps failing is landed as an error and never stops the others. With
-    ``afresh``, requests that were answered before are sent again too.
+    A wave is published before it is yielded, and the next is sent only when it is asked for. So a
+    stop loses only the wave under way. A request that keeps failing is landed as an error and never
+    stops the others. With ``afresh``, requests that were answered before are sent again too.
     """
     named_by = endpoint.named_by(requests)
     if "results" in store and not afresh:
         is_answered = F.expr("every(outcome = 'ok') AS ok")
         outcomes = store.read("results").groupBy(*named_by).agg(is_answered)
         requests = requests.join(outcomes.where("ok"), named_by, "left_anti")
-    requests = stage(requests)
-    waves = max(1, math.ceil(requests.count() / endpoint.wave))
-    requests = requests.withColumn("wave", F.pmod(F.xxhash64(*named_by), F.lit(waves)))
-    requests = stage(requests, by="wave") if waves > 1 else requests
-    for wave in range(waves):
-        results = fetch(requests.where(F.col("wave") == wave).drop("wave"), endpoint, send)
+    for wave in _in_waves(stage(requests), named_by, endpoint.wave):
         load = store.begin()
-        load.upsert("results", results, named_by)
+        results = load.upsert("results", fetch(wave, endpoint, send), named_by)
         load.publish()
+        yield results
+
+
+def land(
+    store: Store, requests: DataFrame, endpoint: Endpoint, send: Send, afresh: bool = False
+) -> DataFrame:
+    """Go through all `land_waves` and return every result that ``store`` then holds."""
+    for number, _ in enumerate(land_waves(store, requests, endpoint, send, afresh), 1):
+        log.info("Landed wave %d in %s", number, store.folder)
     return store.read("results")

@@ -1,19 +1,23 @@
 """A night against the live services: fetch what each job needs, then load it."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadlake.actions import small_table
+from quadlake.actions import collect_small, small_table
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.daily import DailyJob
-from quadlake.jobs.fetching import ENDPOINTS, land
+from quadlake.jobs.fetching import ENDPOINTS, PERSON_DOCUMENTS, TERM_LOOKUPS, land
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import PersonJob
-from quadlake.operators import lookups
+from quadlake.operators import lookups, payloads
+from quadlake.operators.ordering import latest_per_key
+from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.remote import Endpoint, Send
 from quadlake.sources.tables import SCHEMAS, Inputs, on_dates
 from quadlake.storage.scratch import scratch_scope
@@ -24,6 +28,11 @@ from quadlake.storage.store import Store
 BATCHES_PER_DAY = 2**26
 LINES_PER_BATCH = 2**20
 
+_LEDGER = (
+    "run_date date, person_id string, route string, batch_no bigint, records bigint,"
+    " stored bigint, person_data string"
+)
+
 
 def _as_responses(results: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per try of each result; only the last can have a body."""
@@ -54,7 +63,8 @@ class LiveInputs(Inputs):
     """Inputs whose responses the lake fetches itself and keeps in ``<lake>/landing``.
 
     ``folder`` then holds only the ID sources, the policies and the histories to start from.
-    ``services`` has a ``send`` function for each table of `ENDPOINTS`.
+    ``services`` has a ``send`` function for each table of ``endpoints``. A table that is left out
+    of ``endpoints`` is not fetched but read from ``folder``.
     """
 
     def __init__(
@@ -68,13 +78,23 @@ class LiveInputs(Inputs):
         super().__init__(spark, folder)
         self.lake, self.services, self.endpoints = lake, services, endpoints
 
-    def _landing(self, name: str) -> Store:
+    def limited_to(self, **in_flight: int | None) -> "LiveInputs":
+        """The same inputs with other limits on the open requests of the named tables."""
+        limited = copy(self)
+        limited.endpoints = {
+            name: replace(endpoint, in_flight=in_flight.get(name) or endpoint.in_flight)
+            for name, endpoint in self.endpoints.items()
+        }
+        return limited
+
+    def landing(self, name: str) -> Store:
+        """Where the ``results`` of one table's requests are kept."""
         return Store(self.spark, f"{self.lake}/landing/{name}")
 
     def _table(self, name: str) -> DataFrame:
         if name not in self.endpoints:
             return super()._table(name)
-        landing, empty = self._landing(name), small_table(self.spark, [], SCHEMAS[name])
+        landing, empty = self.landing(name), small_table(self.spark, [], SCHEMAS[name])
         if "results" not in landing:
             return empty
         if name == "person_lines":
@@ -89,12 +109,26 @@ class LiveInputs(Inputs):
         return requests
 
     def _ask(self, name: str, requests: DataFrame, afresh: bool = False) -> None:
-        complete = self.complete_requests(name, requests)
-        land(self._landing(name), complete, self.endpoints[name], self.services[name], afresh)
+        if name in self.endpoints:
+            complete = self.complete_requests(name, requests)
+            land(self.landing(name), complete, self.endpoints[name], self.services[name], afresh)
+
+    def _begun_dates(self, job: PersonJob, run_dates: list[date]) -> set[date]:
+        """The runs that have person replies already. Those fit only batches of the same sizes."""
+        landing, begun = self.landing("person_lines"), set()
+        if "results" in landing:
+            days = on_dates(landing.read("results"), run_dates).select("run_date").distinct()
+            begun = {row.run_date for row in collect_small(days, "run dates")}
+        sizes, before = [job.id_batch_size, job.term_batch_rows], landing.notes.get("batch_sizes")
+        if sizes != before:
+            if begun and before:
+                raise ValueError(f"The run of {min(begun)} must go on with batch sizes {before}")
+            landing.begin().publish(batch_sizes=sizes)
+        return begun
 
     def _ask_for_persons(self, job: PersonJob, run_dates: list[date]) -> None:
         # Batches follow from the lookups, which therefore stand once documents have been fetched.
-        fresh = sorted(set(run_dates) - set(self.run_dates("person_lines", run_dates)))
+        fresh = sorted(set(run_dates) - self._begun_dates(job, run_dates))
         days = ", ".join(f"DATE '{day}'" for day in fresh)
         each_day = f"explode(cast(array({days}) AS array<date>)) AS run_date"
         self._ask("id_responses", self.read("id_sources").selectExpr("*", each_day), afresh=True)
@@ -126,3 +160,42 @@ def run_live(inputs: LiveInputs, run_dates: Sequence[date], **options) -> DataFr
     first, last = min(run_dates, default=date.min), max(run_dates, default=date.min)
     fetch = partial(inputs.fetch_for, run_dates)
     return run_nightly(inputs, inputs.lake, first, last, fetch, **options)
+
+
+def run_live_persons(
+    inputs: LiveInputs,
+    run_dates: Sequence[date],
+    lookups_in_flight: int = TERM_LOOKUPS.in_flight,
+    persons_in_flight: int = PERSON_DOCUMENTS.in_flight,
+    id_batch_size: int = payloads.ID_BATCH_SIZE,
+    term_batch_rows: int = payloads.TERM_BATCH_ROWS,
+) -> DataFrame:
+    """Fetch and load only persons, and return that job's log, which counts the failed requests.
+
+    After a stop, call it again: only the requests without a kept reply are sent, and no reply is
+    loaded twice. Other batch sizes than the stopped run's are refused.
+    """
+    inputs = inputs.limited_to(lookup_responses=lookups_in_flight, person_lines=persons_in_flight)
+    job = PersonJob(inputs, inputs.lake, id_batch_size, term_batch_rows)
+    inputs.fetch_for(run_dates, job)
+    return job.run(run_dates)
+
+
+def person_ledger(inputs: LiveInputs) -> DataFrame:
+    """Trace every ID of every loaded run through the stored requests, replies and history.
+
+    It has the request that carried the ID, how many ``records`` came back, how many of them were
+    ``stored`` as versions, and the last of them, if any.
+    """
+    store = Store(inputs.spark, f"{inputs.lake}/{PersonJob.name}")
+    empty = small_table(inputs.spark, [], _LEDGER)
+    if "requests" not in store:
+        return empty
+    request, replies = PERSON_DOCUMENTS.identity, inputs.landing("person_lines").read("results")
+    asked = store.read("requests").selectExpr(*request, "explode(person_ids) AS person_id")
+    placed = replies.selectExpr(*request, "posexplode(records) AS (place, record)")
+    records = placed.select(*request, "place", "record.*")
+    received = latest_per_key(records, asked.columns, ["place"], count_as="records")
+    stored = store.read("history").groupBy(*RUN_PERSON).agg(F.expr("count(*) AS stored"))
+    traced = asked.join(received, asked.columns, "left").join(stored, RUN_PERSON, "left")
+    return traced.fillna(0, ["records", "stored"]).select(*empty.columns)

@@ -69,7 +69,7 @@ class Endpoint:
         per: a column each of whose values has a limit of its own.
         accept: turns a 2xx body into what is kept, or None if the reply is unusable.
         kept: the name and type of what ``accept`` returns.
-        wave: about how many requests are sent before their results are published.
+        wave: how many requests are sent before their results are published.
         listing: for a service with pages, the JSON keys whose values are what a page lists.
     """
 

@@ -4,8 +4,9 @@ from datetime import date
 import pytest
 
 from quadlake import cli
+from quadlake.jobs import fetching
 from quadlake.jobs.fetching import ENDPOINTS
-from quadlake.jobs.live import LiveInputs, run_live
+from quadlake.jobs.live import LiveInputs, person_ledger, run_live, run_live_persons
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
 from quadlake.plans.requests import request_reliability
@@ -55,6 +56,33 @@ def test_a_night_from_the_services_to_the_curated_tables_on_its_second_try(spark
     assert files_below(lake) == files
 
 
+def test_a_stopped_person_fetch_goes_on_with_its_batches(spark, folders, tmp_path, monkeypatch):
+    calls, services, fetch = tmp_path / "calls", campus(), fetching.fetch
+
+    def persons(request, attempt):
+        with calls.open("a") as log:
+            log.write(f"{request['route']}{request['batch_no']}\n")
+        return services["person_lines"](request, attempt)
+
+    def fetch_until_a_reply_is_kept(*arguments):
+        if calls.exists():
+            raise OSError("The application is gone")
+        return fetch(*arguments)
+
+    endpoints = IMPATIENT | {"person_lines": replace(IMPATIENT["person_lines"], wave=2)}
+    inputs = LiveInputs(spark, *folders, services | {"person_lines": persons}, endpoints)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(fetching, "fetch", fetch_until_a_reply_is_kept)
+        run_live_persons(inputs, [TODAY], id_batch_size=1)
+    assert len(calls.read_text().split()) == 2
+    with pytest.raises(ValueError, match="batch sizes"):
+        run_live_persons(inputs, [TODAY], id_batch_size=2)
+    run_live_persons(inputs, [TODAY], persons_in_flight=1, id_batch_size=1)
+    assert sorted(calls.read_text().split()) == ["ids1", "ids2", "ids3", "terms1"]
+    ledger = person_ledger(inputs).select("person_id", "records", "stored")
+    assert_same_rows(ledger, [(one, 1, 1) for one in ("S1", "S2", "S3", "E1")])
+
+
 def test_a_request_that_recovered_is_reported_with_all_its_tries(spark, folders):
     def calendar(request, attempt):
         return (503, "") if attempt == 1 else (200, '{"data":[]}')
