@@ -1,13 +1,19 @@
 """Keep copies of a lake's tables in a relational database, for consumers who read only SQL."""
 
 import logging
-from typing import NamedTuple
+from collections.abc import Callable
+from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadlake.actions import union_all
+from quadlake.entities import Entity
+from quadlake.operators.joins import matching
 from quadlake.sources.database import DatabaseTable
-from quadlake.storage.scratch import stage
+from quadlake.storage.scratch import scratch_scope, stage
+from quadlake.storage.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +39,15 @@ def summarize(target: DatabaseTable, batches: DataFrame) -> Export:
     return export
 
 
+def _differences(target: DatabaseTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that the table lacks or holds otherwise, and the keys that only it holds."""
+    keys, columns = list(target.keys), target.schema.names
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("_digest")
+    held = stage(target.read(rows.sparkSession).select(*keys, digest))
+    differing = rows.select(*columns, digest).join(held, held.columns, "left_anti")
+    return differing, held.join(rows, keys, "left_anti")
+
+
 def mirror(target: DatabaseTable, rows: DataFrame) -> Export:
     """Make a database table equal to ``rows`` by sending only the differences.
 
@@ -40,9 +55,63 @@ def mirror(target: DatabaseTable, rows: DataFrame) -> Export:
     service may no longer see goes. Mirroring again makes up for exactly the batches that failed.
     """
     target.create()
-    keys, columns = list(target.keys), target.schema.names
-    digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("_digest")
-    held = stage(target.read(rows.sparkSession).select(*keys, digest))
-    differing = rows.select(*columns, digest).join(held, held.columns, "left_anti")
-    gone = held.join(rows, keys, "left_anti")
+    differing, gone = _differences(target, rows)
     return summarize(target, target.write(differing, overwrite=True).union(target.delete(gone)))
+
+
+class DatabaseCopy:
+    """The tables ``<entity>_current`` and ``<entity>_curated``, which are created if need be.
+
+    A key's rows change in both or in neither. ``limits`` are the ``batch_size`` in keys, the number
+    of concurrent ``writers`` and the ``retry`` of a batch.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        entity: Entity,
+        connect: Callable[[], Any],
+        placeholder: str = "?",
+        **limits,
+    ):
+        self.store, self.entity, self.limits = store, entity, limits
+        self.tables: dict[str, DatabaseTable] = {}
+        for layer, keys in (("current", entity.keys), ("curated", (*entity.keys, "service"))):
+            schema = store.read(layer).select(*keys, entity.document, "modified_at").schema
+            name = f"{entity.name}_{layer}"
+            self.tables[layer] = DatabaseTable(connect, name, schema, keys, placeholder)
+            self.tables[layer].create()
+
+    def _outdated_keys(self, since: date | None) -> DataFrame:
+        keys = self.entity.keys
+        if since:
+            return self.store.read("current").where(f"run_date >= DATE '{since}'").select(*keys)
+        return union_all(
+            rows.select(*keys)
+            for layer, table in self.tables.items()
+            for rows in _differences(table, self.store.read(layer))
+        ).distinct()
+
+    def publish(self, since: date | None = None) -> Export:
+        """Send the keys that are out of date, and count them; no other key is touched.
+
+        With ``since`` these are the keys that runs from that date on changed, and the database is
+        not read. Without it both tables are compared with the lake, which also makes up for failed
+        batches and carries over a backfill or a scrub.
+        """
+        with scratch_scope():
+            outdated = stage(self._outdated_keys(since))
+            documents, views = (
+                matching(self.store.read(layer, near=outdated), outdated, self.entity.keys)
+                for layer in self.tables
+            )
+            current, curated = self.tables.values()
+            batches = current.write_with_details(documents, curated, views, **self.limits)
+            return summarize(current, batches)
+
+    def read(self) -> DataFrame:
+        """What the database holds, by ``layer``. Current rows have an empty ``service``."""
+        return union_all(
+            table.read(self.store.spark).withColumn("layer", F.lit(layer))
+            for layer, table in self.tables.items()
+        ).fillna("", "service")

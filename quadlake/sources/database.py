@@ -15,6 +15,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,10 +31,15 @@ COLUMN_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
+BATCH_SIZE = 50
+WRITERS = 4
 INSERT_RETRY = Retry(attempts=3, delay=2, backoff=2)
 ROWS_PER_FETCH = 1000
 SQLITE_LOCK_SECONDS = 600
 
+# Turns a batch of rows into the statements that commit together, each with its parameter rows.
+Transaction = Callable[[Sequence[tuple]], Sequence[tuple[str, Sequence[tuple]]]]
+
 
 def sqlite_database(location: str) -> Callable[[], sqlite3.Connection]:
     """Connect to a SQLite file, which needs no server but must be mounted on every executor."""
@@ -54,20 +60,25 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _with_text_times(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(kind):
+        return pa.list_(_with_text_times(kind.value_type))
+    if pa.types.is_struct(kind):
+        return pa.struct([(member.name, _with_text_times(member.type)) for member in kind])
+    return pa.string() if pa.types.is_temporal(kind) else kind
+
+
 def _parameters(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Rows as tuples. Dates and times go as ISO text, which no time zone can shift."""
-    columns = [
-        column.cast(pa.string()) if pa.types.is_temporal(column.type) else column
-        for column in batch.columns
-    ]
+    columns = [column.cast(_with_text_times(column.type)) for column in batch.columns]
     return zip(*(column.to_pylist() for column in columns))
 
 
 class _Writer:
     """One task's connection, which is opened again after a failure."""
 
-    def __init__(self, connect: Callable[[], Any], statement: str, retry: Retry):
-        self.connect, self.statement, self.retry = connect, statement, retry
+    def __init__(self, connect: Callable[[], Any], transaction: Transaction, retry: Retry):
+        self.connect, self.transaction, self.retry = connect, transaction, retry
         self.connection = None
 
     def commit(self, rows: Sequence[tuple]) -> tuple[int, str | None]:
@@ -76,7 +87,8 @@ class _Writer:
             try:
                 self.connection = self.connection or self.connect()
                 with closing(self.connection.cursor()) as cursor:
-                    cursor.executemany(self.statement, rows)
+                    for statement, parameters in self.transaction(rows):
+                        cursor.executemany(statement, parameters)
                 self.connection.commit()
                 return attempt, None
             except Exception as failure:
@@ -125,41 +137,69 @@ class DatabaseTable:
             connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self._table} ({definition})")
             connection.commit()
 
-    def write(self, rows: DataFrame, overwrite: bool = False, **limits) -> DataFrame:
-        """Insert ``rows`` now and return one row per batch: its size, attempts and lasting error.
-
-        A key that is already there is left alone, or with ``overwrite`` gets the new values. So
-        neither a retried batch nor a repeated task doubles a row. ``limits`` are `_execute`'s.
-        """
+    def _insertion(self, overwrite: bool = False) -> str:
         marks = ", ".join([self.placeholder] * len(self.schema))
         others = [_quoted(name) for name in self.schema.names if name not in self.keys]
         updates = ", ".join(f"{name} = excluded.{name}" for name in others)
         action = f"UPDATE SET {updates}" if overwrite and updates else "NOTHING"
-        statement = (
+        return (
             f"INSERT INTO {self._table} ({self._columns}) VALUES ({marks})"
             f" ON CONFLICT ({self._keys}) DO {action}"
         )
-        return self._execute(statement, rows.select(*self.schema.names), **limits)
+
+    def _deletion(self, keys: Sequence[str]) -> str:
+        same_key = " AND ".join(f"{_quoted(key)} = {self.placeholder}" for key in keys)
+        return f"DELETE FROM {self._table} WHERE {same_key}"
+
+    def write(self, rows: DataFrame, overwrite: bool = False, **limits) -> DataFrame:
+        """Insert ``rows`` now and return one row per batch: its size, attempts and lasting error.
+
+        A key that is already there is left alone, or with ``overwrite`` gets the new values. So
+        neither a retried batch nor a repeated task doubles a row. ``limits`` are `_execute`'s.
+        """
+        statement, rows = self._insertion(overwrite), rows.select(*self.schema.names)
+        return self._execute(lambda batch: [(statement, batch)], rows, **limits)
 
     def delete(self, rows: DataFrame, **limits) -> DataFrame:
         """Delete the keys of ``rows`` now, and report as `write` does."""
-        same_key = " AND ".join(f"{_quoted(key)} = {self.placeholder}" for key in self.keys)
-        statement = f"DELETE FROM {self._table} WHERE {same_key}"
-        return self._execute(statement, rows.select(*self.keys), **limits)
+        statement = self._deletion(self.keys)
+        return self._execute(lambda batch: [(statement, batch)], rows.select(*self.keys), **limits)
+
+    def write_with_details(
+        self, rows: DataFrame, details: "DatabaseTable", detail_rows: DataFrame, **limits
+    ) -> DataFrame:
+        """Upsert ``rows`` and replace all that ``details`` holds of their keys by ``detail_rows``.
+
+        A key changes in both tables in one transaction, so it should have only a few detail rows;
+        it may have none. The report is that of `write`, and counts keys.
+        """
+        keys, places = list(self.keys), [self.schema.names.index(key) for key in self.keys]
+        upsert, clear, fill = self._insertion(True), details._deletion(keys), details._insertion()
+
+        def replace_keys(batch):
+            return [
+                (upsert, [row[:-1] for row in batch]),
+                (clear, [tuple(row[place] for place in places) for row in batch]),
+                (fill, [tuple(detail.values()) for row in batch for detail in row[-1] or ()]),
+            ]
+
+        listed = F.collect_list(F.struct(*details.schema.names)).alias("_details")
+        joined = rows.join(detail_rows.groupBy(*keys).agg(listed), keys, "left")
+        return self._execute(replace_keys, joined.select(*self.schema.names, "_details"), **limits)
 
     def _execute(
         self,
-        statement: str,
+        transaction: Transaction,
         rows: DataFrame,
-        batch_size: int = 50,
-        writers: int = 4,
+        batch_size: int = BATCH_SIZE,
+        writers: int = WRITERS,
         retry: Retry = INSERT_RETRY,
     ) -> DataFrame:
         report = StructType.fromDDL("row_count int, attempts int, error string")
         connect, report_type = self.connect, pa.struct(to_arrow_schema(report))
 
         def execute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(_Writer(connect, statement, retry)) as writer:
+            with closing(_Writer(connect, transaction, retry)) as writer:
                 chunks = batched(chain.from_iterable(map(_parameters, batches)), batch_size)
                 outcomes = ((len(chunk), *writer.commit(chunk)) for chunk in chunks)
                 for group in batched(outcomes, ROWS_PER_FETCH):
