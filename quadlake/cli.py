@@ -4,7 +4,6 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,18 +12,19 @@ from pyspark.sql import DataFrame
 from quadlake.entities import COURSE, PERSON
 from quadlake.jobs import fetching
 from quadlake.jobs.course import CourseJob
-from quadlake.jobs.export import mirror
+from quadlake.jobs.export import DatabaseCopy
 from quadlake.jobs.ingest import register_policy
 from quadlake.jobs.lake import LakeInputs
 from quadlake.jobs.layers import Layers, backfill_views, policy_store, read_service
 from quadlake.jobs.live import LiveInputs, run_live
 from quadlake.jobs.nightly import JOBS, run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
+from quadlake.jobs.replay import replay
 from quadlake.jobs.term import TermJob
 from quadlake.operators import payloads, terms
 from quadlake.plans import catalog
 from quadlake.session import build_session
-from quadlake.sources.database import DatabaseTable
+from quadlake.sources import database
 from quadlake.sources.tables import Inputs, read_stream
 from quadlake.storage.files import Folder
 from quadlake.storage.store import Store
@@ -61,6 +61,10 @@ ARGUMENTS = {
     "--persons-in-flight": {"type": int, "help": "open requests to the person API"},
     "--legacy": {"action": "store_true", "help": "use the older person job and its JSON array API"},
     "--placeholder": {"default": "?", "help": "the database's parameter mark"},
+    "--batch-size": {"type": int, "default": database.BATCH_SIZE, "help": "keys per transaction"},
+    "--writers": {"type": int, "default": database.WRITERS, "help": "concurrent connections"},
+    "--since": {"type": date.fromisoformat, "help": "send only what runs from this date changed"},
+    "--replies": {"help": "Parquet table of JSON array replies, read in place of person_lines"},
     "--drop-repeats": {"action": "store_true", "help": "also drop versions that changed nothing"},
     "--every": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "--files-per-piece": {"type": int, "help": "the most files to load at once"},
@@ -117,12 +121,13 @@ def _live(args):
     endpoints, person_job = dict(fetching.ENDPOINTS), _person_job(args)
     if args.legacy:
         endpoints["person_lines"], person_job = fetching.LEGACY_PERSON_DOCUMENTS, LegacyPersonJob
-    for table, option in IN_FLIGHT.items():
-        if limit := getattr(args, option.removeprefix("--").replace("-", "_")):
-            endpoints[table] = replace(endpoints[table], in_flight=limit)
+    limits = {
+        table: getattr(args, option.removeprefix("--").replace("-", "_"))
+        for table, option in IN_FLIGHT.items()
+    }
     services = pkgutil.resolve_name(args.services)
     inputs = LiveInputs(build_session(), args.inputs, args.lake, services, endpoints)
-    return run_live(inputs, [args.date], person_job=person_job)
+    return run_live(inputs.limited_to(**limits), [args.date], person_job=person_job)
 
 
 @_command("term", *JOB_ARGUMENTS, "--career")
@@ -143,10 +148,20 @@ def _person(args):
     return _person_job(args)(_inputs(args), args.lake).run(first=args.first, last=args.last)
 
 
-@_command("legacy-person", *JOB_ARGUMENTS)
+@_command("legacy-person", *JOB_ARGUMENTS, "--replies")
 def _legacy_person(args):
     """Load persons by the older rules."""
-    return LegacyPersonJob(_inputs(args), args.lake).run(first=args.first, last=args.last)
+    replies = build_session().read.parquet(args.replies) if args.replies else None
+    job = LegacyPersonJob(_inputs(args), args.lake, replies=replies)
+    return job.run(first=args.first, last=args.last)
+
+
+@_command("replay", "inputs", "lake", "--output")
+def _replay(args):
+    """Build a new lake under the policies of each document's time; list rejected registrations."""
+    replay(_inputs(args), args.lake)
+    registrations = policy_store(build_session(), args.lake).read("registrations")
+    return registrations.where("reject_reason IS NOT NULL")
 
 
 @_command("reopen", "job", "inputs", "lake")
@@ -184,29 +199,24 @@ def _read(args):
     return read_service(Store(build_session(), args.store), args.service)
 
 
-@_command("export", "entity", "lake", "connect", "--placeholder")
+@_command(
+    "export", "entity", "lake", "connect", "--placeholder", "--batch-size", "--writers", "--since"
+)
 def _export(args):
     """Bring an entity's current and curated tables in a relational database up to date."""
     entity, store = ENTITIES[args.entity], Store(build_session(), f"{args.lake}/{args.entity}")
-    connect, failed = pkgutil.resolve_name(args.connect), 0
-    for layer, keys in (("current", entity.keys), ("curated", (*entity.keys, "service"))):
-        rows = store.read(layer).select(*keys, entity.document, "modified_at")
-        name = f"{entity.name}_{layer}"
-        target = DatabaseTable(connect, name, rows.schema, keys, args.placeholder)
-        print(f"{target.name}: {(sent := mirror(target, rows)).rows} rows sent")
-        failed += sent.failed_rows
-    if failed:
-        raise SystemExit(f"{failed} rows did not arrive; export again to send them")
+    connect = pkgutil.resolve_name(args.connect)
+    limits = {"batch_size": args.batch_size, "writers": args.writers}
+    sent = DatabaseCopy(store, entity, connect, args.placeholder, **limits).publish(args.since)
+    print(f"{sent.rows} keys sent")
+    if sent.failed_rows:
+        raise SystemExit(f"{sent.failed_rows} keys did not arrive; export again to send them")
 
 
 @_command("scrub", "entity", "inputs", "lake", "--drop-repeats")
 def _scrub(args):
     """Remove sensitive fields from all stored layers, and print the folders no longer in use."""
-    layers = _layers(args)
-    layers.scrub()
-    if args.drop_repeats:
-        layers.drop_repeats()
-    print(*layers.store.unused_folders(), sep="\n")
+    print(*_layers(args).scrub(args.drop_repeats), sep="\n")
 
 
 @_command("compact", "store")

@@ -1,7 +1,7 @@
 """Column functions that look at a whole JSON object, whatever its shape."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 
@@ -46,11 +46,15 @@ def fingerprint(document: Column | str) -> Column:
     return column_function(digest, "string")(document)
 
 
-def stored_form(document: Column | str, name: str) -> Column:
-    """A struct of the sorted JSON, under ``name``, and the fingerprint, from one parse."""
+def stored_form(document: Column | str, name: str, redacted: Sequence[str] = ()) -> Column:
+    """A struct of the sorted JSON, under ``name``, and the fingerprint, from one parse.
+
+    The ``redacted`` dotted names are removed first.
+    """
 
     def respell_and_digest(text):
         value = parse(text)
+        json_values.remove(value, redacted)
         return render(value), json_values.fingerprint(value)
 
     return column_function(respell_and_digest, f"{name} string, fingerprint string")(document)

@@ -13,13 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadlake.actions import collect_small, small_table, together
+from quadlake.actions import collect_small, small_table, together, union_all
 from quadlake.entities import Entity
 from quadlake.functions import documents
 from quadlake.functions.arrow import unpack
+from quadlake.operators.changes import IS_CHANGE, mark_changes
 from quadlake.operators.history import scrub
 from quadlake.operators.joins import matching
-from quadlake.operators.ordering import Timeline, following, latest_per_key, position, previous
+from quadlake.operators.ordering import Timeline, latest_per_key, position, previous
 from quadlake.operators.policies import FULL_SERVICE, Policies, policies_in_force
 from quadlake.operators.views import compare_views, service_views, view_count
 from quadlake.sources.tables import Inputs
@@ -166,44 +167,77 @@ class Layers:
         written = upsert_current(load, self.entity, last_versions(versions, self.entity))
         replace_views(load, self.entity, written, self.policies)
 
+    def load_versions(self, offered: DataFrame) -> None:
+        """Publish those of the staged, redacted versions that differ from the one before them."""
+        keys, load = self.entity.keys, self.store.begin()
+        known = matching(self.fingerprints(offered), offered, keys)
+        compared = mark_changes(offered, known, Timeline(offered, keys, ARRIVAL_ORDER))
+        self.refresh(load, self.append_history(load, compared.where(IS_CHANGE).drop("change_kind")))
+        load.publish()
+
     def _scrubbed(self, table: str) -> DataFrame:
-        """A table without sensitive fields, with new fingerprints where any were ``removed``."""
+        """A table without sensitive fields, in which every row has its document's fingerprint."""
         rows = scrub(self.store.read(table), self.entity)
-        altered = F.when(F.col("removed") > 0, F.col(self.entity.document))
-        fingerprint = F.coalesce(documents.fingerprint(altered), "fingerprint")
-        return rows.withColumn("fingerprint", fingerprint)
-
-    def scrub(self) -> None:
-        """Publish all three tables anew without sensitive fields. No old file stays in use."""
-        load, current = self.store.begin(), stage(self._scrubbed("current"))
-        history, altered = self._scrubbed("history").drop("removed"), current.where("removed > 0")
-        untouched = self.store.read("curated").join(altered, list(self.entity.keys), "left_anti")
-        views = service_views(altered, self.entity, self.policies).unionByName(untouched)
-        together(
-            self.store.spark,
-            lambda: load.rewrite("history", history),
-            lambda: load.rewrite("current", current.drop("removed")),
-            lambda: load.rewrite("curated", views),
-        )
+        unknown = F.when(F.expr("removed > 0 OR fingerprint IS NULL"), F.col(self.entity.document))
+        fingerprint = F.coalesce(documents.fingerprint(unknown), "fingerprint")
+        return rows.withColumn("fingerprint", fingerprint).drop("removed")
+
+    def _without_repeats(self, versions: DataFrame) -> DataFrame:
+        timeline = Timeline(versions, self.entity.keys, ARRIVAL_ORDER)
+        compared = timeline.annotate(versions, before=previous("fingerprint"))
+        return compared.where("NOT before <=> fingerprint").drop("before")
+
+    def _views_after(self, current: DataFrame) -> DataFrame:
+        """The curated table once ``current`` is stored. Keys whose row stays keep their views."""
+        keys = list(self.entity.keys)
+        state = F.struct(*keys, "fingerprint", "run_date", "modified_at", "ordinal").alias("state")
+        before = self.store.read("current").select(state)
+        altered = stage(current.select("*", state).join(before, "state", "left_anti").drop("state"))
+        untouched = self.store.read("curated").join(altered, keys, "left_anti")
+        return service_views(altered, self.entity, self.policies).unionByName(untouched)
+
+    def scrub(self, drop_repeats: bool = False) -> list[str]:
+        """Publish all three tables anew and at once, without sensitive fields.
+
+        With ``drop_repeats`` the versions that then only repeat the one before them go too, and the
+        current and curated rows fall back to each key's last kept version and its time.
+
+        Returns the folders no longer in use, which may hold the fields until they are removed.
+        """
+        load, document = self.store.begin(), self.entity.document
+
+        def rewrite(table: str, rows: DataFrame) -> DataFrame:
+            return load.rewrite(table, rows.select(*self.store.read(table).columns))
+
+        if drop_repeats:
+            kept = rewrite("history", self._without_repeats(stage(self._scrubbed("history"))))
+            last = last_versions(kept, self.entity)
+            current = last.withColumn(document, documents.sorted_json(document))
+        else:
+            rewrite("history", self._scrubbed("history"))
+            current = self._scrubbed("current")
+        rewrite("curated", self._views_after(rewrite("current", current)))
         load.publish()
+        return self.store.unused_folders()
 
-    def drop_repeats(self) -> None:
-        """Publish the history without the versions that only repeat the one before them.
+    def all_rows(self) -> DataFrame:
+        """The rows of all three tables, by ``layer``, with sorted JSON and a ``version_no``.
 
-        A key's last version always stays, since the current table holds that very text.
+        Current and curated rows carry their key's highest number, and only the latter a service.
         """
-        history, keys = self.store.read("history"), list(self.entity.keys)
-        origin = F.struct(*keys, *ARRIVAL_ORDER).alias("origin")
-        digest = documents.fingerprint(self.entity.document).alias("digest")
-        versions = stage(history.select(*keys, *ARRIVAL_ORDER, digest))
-        compared = Timeline(versions, keys, ARRIVAL_ORDER).annotate(
-            versions, before=previous("digest"), after=following("digest")
+        history, keys, document = self.store.read("history"), self.entity.keys, self.entity.document
+        numbered = Timeline(history, keys, ARRIVAL_ORDER).annotate(history, version_no=position())
+        versions = numbered.withColumn(document, documents.sorted_json(document)).selectExpr(
+            "*", "'history' AS layer", "inserted_at AS stored_at"
+        )
+        state = union_all(
+            self.store.read(layer).selectExpr("*", f"'{layer}' AS layer", "modified_at stored_at")
+            for layer in ("current", "curated")
+        )
+        highest = history.groupBy(*keys).agg(F.expr("count(*) AS version_no"))
+        return union_all([versions, state.join(highest, list(keys))]).selectExpr(
+            "layer", "coalesce(service, '') AS service", *keys, "version_no", document, "stored_at"
         )
-        repeats = compared.where("digest = before AND after IS NOT NULL").select(origin)
-        kept = history.select("*", origin).join(repeats, "origin", "left_anti").drop("origin")
-        load = self.store.begin()
-        load.rewrite("history", kept)
-        load.publish()
 
     def current_with_versions(self) -> DataFrame:
         """The current documents, each with the number of its stored ``versions``."""

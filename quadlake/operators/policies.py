@@ -78,3 +78,9 @@ def policies_after(registrations: Iterable[Row]) -> Policies:
 def policies_in_force(log: DataFrame, entity: Entity) -> Policies:
     """The paths that each of an entity's services may see now."""
     return policies_after(accepted_registrations(log, entity))
+
+
+def policies_in_table(registered: DataFrame, entity: Entity) -> Policies:
+    """The paths that each of an entity's services may see by a table of `registered_policies`."""
+    own = _narrowed(registered.where(F.col("entity") == entity.name))
+    return policies_after(collect_small(own, "policies"))

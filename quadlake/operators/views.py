@@ -20,6 +20,7 @@ from quadlake.functions.json_values import (
     project,
     render,
 )
+from quadlake.functions.variants import json_text
 from quadlake.operators.history import with_previous_document
 from quadlake.operators.policies import FULL_SERVICE, Policies, policies_after
 
@@ -104,6 +105,22 @@ def views_when_modified(
     return _fan_out(current, entity, views_of_the_time, entity.document, "modified_at")
 
 
+def as_records(rows: DataFrame, entity: Entity, *labels: str) -> DataFrame:
+    """Current or curated rows in columns that all entities share, with the ``labels`` kept.
+
+    ``record_key`` is a single key column as it is, and several as a JSON array.
+    """
+    parts = [f"trim(BOTH '[]' FROM {json_text(f'array({key})')})" for key in entity.keys]
+    listed = f"concat('[', concat_ws(',', {', '.join(parts)}), ']')"
+    return rows.selectExpr(
+        f"'{entity.name}' AS entity",
+        *labels,
+        f"{listed if len(parts) > 1 else entity.keys[0]} AS record_key",
+        f"{entity.document} AS document",
+        "modified_at",
+    )
+
+
 def compare_views(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
     """Pair up two curated tables: ``action``, ``old_data``, ``new_data`` and the new time."""
     keys = ["service", *entity.keys]

@@ -1,5 +1,6 @@
 """The person feed and the daily loads, one line at a time."""
 
+import json
 from collections import Counter
 from functools import cache
 
@@ -11,6 +12,10 @@ from tests.model.values import dump, get, is_id, load, redact
 LINE = ("line_id", "run_date", "received_at", "person_id")
 
 
+def record_key(key):
+    return json.dumps(key, ensure_ascii=False, separators=(",", ":")) if key[1:] else key[0]
+
+
 def read_line(row):
     line = load(row.line_text)
     if not (row.line_text or "").strip(" \t\r\n"):
@@ -113,11 +118,13 @@ class Loads(People, Catalog):
             rows.append((*key, key in failed, key not in arrived, min(later, default=None)))
         return rows
 
+    def asked_records(self):
+        asked = {key for key in self.roles() if key[0] in self.healthy()}
+        return [row for row in self.records() if (row.run_date, row.person_id) in asked]
+
     @cache
     def loaded(self):
-        asked = {key for key in self.roles() if key[0] in self.healthy()}
-        records = [row for row in self.records() if (row.run_date, row.person_id) in asked]
-        return store(self.versions("person"), records)
+        return store(self.versions("person"), self.asked_records())
 
     def person_load(self):
         return self.curated("person", self.loaded()[0])
@@ -129,6 +136,49 @@ class Loads(People, Catalog):
             for number, row in enumerate(rows, 1)
         ]
 
+    def scrub_lake(self):
+        given = self.all_versions("person")
+        kept, _ = store({}, [extended(row, document=redact(row.document)[0]) for row in given])
+        rows = []
+        for key, versions in store(kept, self.asked_records())[0].items():
+            for number, row in enumerate(versions, 1):
+                rows.append(("history", "", *key, number, dump(row.document), row.time))
+            rows.append(("current", "", *key, number, dump(row.document), row.time))
+            for service, view in self.views("person", row.document).items():
+                rows.append(("curated", service, *key, number, dump(view), row.time))
+        return rows
+
+    def load_with_policy_changes(self):
+        given = self.all_versions("person")
+        persons = [extended(row, document=redact(row.document)[0]) for row in given]
+        return [
+            (entity, service, record_key(key), dump(view), last.time)
+            for entity, offered in (("person", persons), ("course", self.all_versions("course")))
+            for key, (*_, last) in store({}, offered)[0].items()
+            for service, view in self.views(entity, last.document, last.time).items()
+        ]
+
+    def publish_to_database(self):
+        courses, rows = self.store_courses(self.active_courses()), []
+        for entity, (history, _) in (("person", self.loaded()), ("course", courses)):
+            for key, (*_, last) in history.items():
+                name = record_key(key)
+                rows.append((entity, "current", "", name, dump(last.document), last.time))
+                for service, view in self.views(entity, last.document).items():
+                    rows.append((entity, "curated", service, name, dump(view), last.time))
+        return rows
+
+    def ingest_array_replies(self):
+        rows = [(*batch, 0, "failed", None, None) for batch in self.failed_batches()]
+        elements = [row for row in self.lines() if row.kind in ("record", "no_key")]
+        for batch, lines in grouped(elements, "run_date", "batch_id").items():
+            for number, row in enumerate(() if batch in self.failed_batches() else lines, 1):
+                if row.kind == "record":
+                    rows.append((*batch, number, "loaded", row.person_id, dump(row.document)))
+                else:
+                    rows.append((*batch, number, "no_key", None, None))
+        return rows
+
     def legacy_population(self):
         used = {n for n, one in self.sources().items() if one.source_kind in ("records", "hr")}
         skipped = {row[0] for row in self.source_health_gate() if row[1] in used and row[3]}

@@ -156,8 +156,8 @@ def test_a_lake_is_scrubbed_in_place_and_loads_on(inputs, model, odd_dir, lake,
         assert stored and not any(values.redact(document)[1] for document in stored)
     kept = 0
     for versions in model.versions(PERSON.name).values():
-        forms = [values.identity(values.redact(row.document)[0]) for row in versions[:-1]]
-        kept += len(list(groupby(forms))) + 1
+        forms = [values.identity(values.redact(row.document)[0]) for row in versions]
+        kept += len(list(groupby(forms)))
     assert job.store.read("history").count() == kept < len(model.all_versions(PERSON.name))
     assert job.run(last=RUN_DATES[0]).first().inserted > 0
 
