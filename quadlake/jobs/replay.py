@@ -35,7 +35,7 @@ def _moment(time: datetime) -> Column:
 
 
 def _periods(inputs: Inputs, entity: Entity) -> list[Period]:
-    """The periods in which anything arrived. One pass redacts the history and files it by period."""
+    """The periods in which anything arrived. One pass redacts and files all of the history."""
     own = inputs.read("service_policies").where(F.col("entity") == entity.name)
     times = collect_small(own.select("registered_at").distinct(), "registration times")
     starts = [datetime.min, *sorted(row.registered_at for row in times)]

@@ -65,7 +65,8 @@ def test_a_policy_reaches_only_documents_that_change_from_its_time_on(spark, tmp
     log = [policy | {"registration_id": 1, "paths": ["/a"]}, policy | {"registration_id": 2}]
     inputs = write_inputs(tmp_path / "in", person_history=history, service_policies=log)
     views = load_with_policy_changes(spark, inputs, lake := f"{tmp_path}/lake")
-    assert_same_rows(views.where("service = 'desk'"), [("person", "desk", "Tied", '{"a":2}', at(2))])
+    reached = views.where("service = 'desk'")
+    assert_same_rows(reached, [("person", "desk", "Tied", '{"a":2}', at(2))])
     registrations = policy_store(spark, lake).read("registrations")
     assert_same_rows(registrations.select("reject_reason"), [(None,), ("no_list",)])
     with pytest.raises(ValueError, match="already holds"):
