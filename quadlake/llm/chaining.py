@@ -49,6 +49,30 @@ class _PrefixMaxima:
         return best
 
 
+def _match_starts(left: Sequence, right: Sequence) -> Iterator[tuple[int, int]]:
+    """The pairs of places where the elements are equal, but not the ones before them."""
+    places: dict = {element: {} for element in left}
+    for y, element in enumerate(right):
+        if element in places:
+            places[element].setdefault(right[y - 1] if y else None, []).append(y)
+    for x, element in enumerate(left):
+        for before, starts in places[element].items():
+            if not x or before != left[x - 1]:
+                yield from ((x, y) for y in starts)
+
+
+def shared_runs(grams: Sequence, source_grams: Sequence, width: int) -> list[Anchor]:
+    """All maximal matches of ``width`` words or more, given each text's k-mers of that length.
+
+    Starts and ends alternate on each diagonal, so no match has to be walked along.
+    """
+    starts = sorted((y - x, x) for x, y in _match_starts(grams, source_grams))
+    backwards = _match_starts(grams[::-1], source_grams[::-1])
+    surplus = len(source_grams) - len(grams)
+    ends = sorted((surplus + x - y, len(grams) - x + width - 1) for x, y in backwards)
+    return [Anchor(x, x + diagonal, end - x) for (diagonal, x), (_, end) in zip(starts, ends)]
+
+
 def chain_anchors(anchors: Sequence[Anchor], gap_cost: float, overlap: int = 0) -> list[list]:
     """Split anchors into chains that advance in both texts, the best chain first.
 
@@ -142,3 +166,46 @@ def align_chain(
         else:
             cut = max(range(first, last), key=lambda at: (gaps[at], min(at - first, last - at)))
             pending += [(cut + 1, last), (first, cut)]
+
+
+def _unmatched(words: Sequence, source: Sequence) -> list[int]:
+    """For each prefix of ``words``, a bit per source word that lengthens no common subsequence."""
+    places: dict = {}
+    for at, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << at
+    rows = [bits := -1]
+    for word in words:
+        equal = bits & places.get(word, 0)
+        rows.append(bits := (bits + equal) | (bits - equal))
+    return rows
+
+
+def align_between(
+    heads: Sequence[Anchor],
+    tails: Sequence[Anchor],
+    words: Sequence,
+    source: Sequence,
+    edit_rate: float,
+    min_words: int,
+    uncut: list[bool],
+) -> Iterator[Alignment]:
+    """From each of ``heads``, the longest alignment within ``edit_rate`` to one of ``tails``.
+
+    Only those that hold a word marked as ``uncut`` are given, and they clear their words' marks.
+    """
+    ends = sorted(((x + length, y + length) for x, y, length in tails), reverse=True)
+    for x, y, _ in sorted(heads):
+        unmatched: list[int] = []
+        for x_end, y_end in ends:
+            if x_end - x < min_words or not any(uncut[x:x_end]):
+                break
+            budget = edit_rate * (x_end - x)
+            if y_end <= y or abs(surplus := x_end - x - y_end + y) > budget:
+                continue
+            # Repetitive texts have many pairs of ends, and this bound rules most of them out.
+            unmatched = unmatched or _unmatched(words[x:x_end], source[y:])
+            if (unmatched[x_end - x] % (1 << (y_end - y))).bit_count() + max(surplus, 0) > budget:
+                continue
+            if (edits := edit_distance(words[x:x_end], source[y:y_end])) <= budget:
+                uncut[x:x_end] = [False] * (x_end - x)
+                yield Alignment(x, x_end, y, y_end, edits)

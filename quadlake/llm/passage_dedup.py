@@ -1,29 +1,50 @@
 """Fuzzy substring deduplication: passages that repeat an earlier document with a few words changed.
 
-Seeds are word k-mers, thinned to the least hash of each window. Every seed is joined with the
-earliest document that holds it, the matches with each such source are chained, and the chains are
-aligned word by word with that source.
-
-That alone would miss a passage whose every sentence was seen earlier somewhere else. So the few
-stretches that are shared throughout, but not with any one source, are joined a second time, with
-each run of a whole passage's length as a seed. No exact repeat escapes both joins.
+Every word k-mer is a seed, and a passage begins and ends with one that is unchanged. Each seed is
+joined with the earliest document that holds it, the matches with each such source are chained, and
+the chains are aligned word by word with that source.
+
+That alone would miss a passage whose parts were seen earlier somewhere else. But all holders of a
+seed agree on where it first stood, so a passage and its source agree on that place for both their
+ends. The two places are the key of a *stretch*. Each stretch that is not yet cut is compared with
+the stretches of its key in all earlier texts, until it is cut or none is left.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quadlake.llm.arrays import Flat, flatten, merge_intervals, mix, rows_of, run_heads, sliding
-from quadlake.llm.chaining import Anchor, align_chain, chain_anchors
+from quadlake.llm.arrays import (
+    GOLDEN,
+    Flat,
+    flatten,
+    hash_order,
+    list_array,
+    merge_intervals,
+    mix,
+    ranges,
+    rows_of,
+    run_heads,
+    struct_array,
+    text_slices,
+)
+from quadlake.llm.chaining import (
+    Alignment,
+    Anchor,
+    align_between,
+    align_chain,
+    chain_anchors,
+    shared_runs,
+)
 from quadlake.llm.corpus import (
     DOCUMENT_KEY,
     attach,
@@ -33,16 +54,27 @@ from quadlake.llm.corpus import (
     text_bytes,
     with_fields,
 )
-from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, Shards, deal, join_shared_seeds
+from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, deal, join_shared_seeds
 from quadlake.llm.words import Words, gram_hashes, split_words
 
 # Texts may share an id, so a seed's position also holds some bits of its text's hash as a tag.
 _TAGS, _POSITIONS = 1 << 24, 1 << 32
 _SOURCE = ("source_id", "source_tag")
-
-_EXCERPTS = pa.schema(
-    [(name, pa.int64()) for name in (*DOCUMENT_KEY, *_SOURCE, "first_word", "first_byte")]
+# Seeds that first stood in one block of this many words share a place, which saves keys.
+_PLACE_WORDS = 16
+# The stretches of one key are compared in tiles of about this many by this many.
+_TILE_ROWS = 2000
+_SKETCH_BITS = 1024
+
+# A stretch's passages begin in its words before ``head``, end in those from ``tail`` on, and have
+# at most ``budget`` edits; that is -1 if it can only be a source. Its ends lie ``low`` to ``high``
+# words further apart than their first places do, which each edit changes by one at most.
+_SHAPE = ("n_words", "head", "tail", "budget", "low", "high")
+_STRETCH = pa.struct([("key", pa.int64()), *((n, pa.int32()) for n in ("start", "end", *_SHAPE))])
+_LEADS = pa.schema(
+    [(name, pa.int64()) for name in (*DOCUMENT_KEY, *_SOURCE, "first_word", "start")]
     + [("text", pa.binary()), ("chains", pa.list_(pa.list_(pa.list_(pa.int64()))))]
+    + [("stretches", pa.list_(_STRETCH))]
 )
 _SPANS = ("start", "end", "source_start", "source_end")
 _PASSAGES = pa.schema(
@@ -58,100 +90,91 @@ class PassageRule:
         min_words: the least length of a passage. Words are what white space separates, and ASCII
             letters compare in either case.
         max_edit_rate: the words that may be inserted, deleted or replaced per word of the passage.
-        seed_words, seed_window: the length of a seed, and of how many in a row one is kept.
+        seed_words: the length of a seed, and so the unchanged words at either end of a passage.
+            With every fifth word changed, four in a row are left.
         gap_cost: what a chain pays per skipped word, against one per matching word.
     """
 
     min_words: int = 50
     max_edit_rate: float = 0.2
-    seed_words: int = 6
-    seed_window: int = 5
+    seed_words: int = 4
     gap_cost: float = 0.1
 
     def __post_init__(self):
-        if not 0 < self.seed_words <= self.min_words - self.seed_window + 1 <= self.min_words:
-            raise ValueError("A window of seeds must fit into the shortest passage")
+        if not 0 < self.seed_words <= self.min_words:
+            raise ValueError("A seed must fit into the shortest passage")
 
     @property
-    def min_chain_words(self) -> int:
-        """Chains that span fewer words are taken for a shared phrase and are not aligned."""
-        return max(self.seed_words, self.min_words // 3)
+    def stretch_words(self) -> int:
+        """Stretches hold the passages up to this length; a longer one is found in its parts."""
+        return 2 * self.min_words
 
 
 def _words(text: bytes) -> Words:
     return split_words(Flat(np.frombuffer(text.lower(), np.uint8), np.array([0, len(text)])))
 
 
-def _word_seeds(docs: pa.RecordBatch, length: int, window: int) -> Seeds:
-    """The k-mers of ``length`` words that have the least hash among ``window`` in a row."""
-    data, offsets = flatten(docs["text"])
+def _batch_words(texts: pa.Array) -> Words:
+    """The words of several texts, with byte spans that count from the start of their own text."""
+    data, offsets = flatten(texts)
     words = split_words(Flat(np.frombuffer(data.tobytes().lower(), np.uint8), offsets))
+    origins = np.repeat(offsets[:-1], np.diff(words.offsets))
+    return words._replace(starts=words.starts - origins, ends=words.ends - origins)
+
+
+def _word_seeds(docs: pa.RecordBatch, length: int) -> Seeds:
+    """All k-mers of ``length`` words."""
+    words = _batch_words(docs["text"])
     rows, grams = rows_of(words.offsets), gram_hashes(words.hashes, length)
-    least = sliding(np.minimum, grams, window)
-    in_one_text = rows[: len(least)] == rows[length + window - 2 :]
-    # A k-mer is the least of some window if it equals the greatest of its windows' minima.
-    opened = sliding(np.maximum, np.pad(least * in_one_text, window - 1), window)
-    chosen = np.flatnonzero(grams == opened[: len(grams)])
-    origins = docs["whole_key"].to_numpy() % _TAGS * _POSITIONS + docs["first_word"].to_numpy()
-    positions = chosen + (origins - words.offsets[:-1])[rows[chosen]]
-    return Seeds(mix(grams[chosen]), rows[chosen], positions, np.full(len(chosen), length))
+    chosen = np.flatnonzero(rows[: len(grams)] == rows[length - 1 :])
+    origins, rows = docs["text_key"].to_numpy() % _TAGS * _POSITIONS, rows[chosen]
+    positions = chosen + (origins - words.offsets[:-1])[rows]
+    return Seeds(grams[chosen], rows, positions, np.full(len(chosen), length))
 
 
-class _Matches(NamedTuple):
-    """Maximal runs of overlapping seeds that have one first holder and one diagonal in it."""
+class _Runs(NamedTuple):
+    """Runs of seeds that also follow each other in one block of their first holder."""
 
     row: np.ndarray
     source_id: np.ndarray
-    source_tag: np.ndarray
-    diagonal: np.ndarray
+    source_position: np.ndarray
     start: np.ndarray
     end: np.ndarray
 
 
-def _merge_seeds(seeds: Seeds, holders: Holders) -> _Matches:
-    starts, (tags, places) = seeds.position % _POSITIONS, divmod(holders.first_position, _POSITIONS)
-    columns = np.stack([seeds.row, holders.first_id, tags, places - starts, starts])
-    order = np.lexsort(columns[::-1])
-    columns, ends = columns[:, order], (starts + seeds.length)[order]
-    firsts, ends = merge_intervals(run_heads(*columns[:-1]), columns[-1], ends)
-    return _Matches(*columns[:, firsts], ends)
+def _merge_seeds(seeds: Seeds, holders: Holders) -> _Runs:
+    starts, places = seeds.position % _POSITIONS, holders.first_position
+    steps = starts - np.arange(len(starts)), places - starts, places // _PLACE_WORDS
+    firsts = np.flatnonzero(run_heads(seeds.row, holders.first_id, *steps))
+    columns = (column[firsts] for column in (seeds.row, holders.first_id, places, starts))
+    return _Runs(*columns, np.maximum.reduceat(starts + seeds.length, firsts))
 
 
-def _anchors_by_source(matches: _Matches, ids: np.ndarray, span: int) -> Iterator:
+def _anchors_by_source(runs: _Runs, ids: np.ndarray, span: int) -> Iterator:
     """(row, source, anchors) wherever the matches with an earlier text cover ``span`` words."""
-    rows, sources, tags, diagonals, starts, ends = matches
+    tags, places = divmod(runs.source_position, _POSITIONS)
+    columns = np.stack([runs.row, runs.source_id, tags, places - runs.start, runs.start, runs.end])
+    columns = columns[:, runs.source_id < ids[runs.row]]
+    columns = columns[:, np.lexsort(columns[-2::-1])]
+    firsts, ends = merge_intervals(run_heads(*columns[:-2]), *columns[-2:])
+    rows, sources, tags, diagonals, starts = columns[:-1, firsts]
     anchors = np.stack([starts, starts + diagonals, ends - starts], axis=1)
     firsts = np.flatnonzero(run_heads(rows, sources, tags))
-    spans = np.maximum.reduceat(ends, firsts) - np.minimum.reduceat(starts, firsts)
-    wanted = (spans >= span) & (sources[firsts] < ids[rows[firsts]])
+    wanted = np.maximum.reduceat(ends, firsts) - np.minimum.reduceat(starts, firsts) >= span
     for first, last in zip(firsts[wanted], np.append(firsts, len(rows))[1:][wanted]):
         own = list(map(Anchor._make, anchors[first:last].tolist()))
         yield rows[first], {"source_id": sources[first], "source_tag": tags[first]}, own
 
 
-def _unexplained(matches: _Matches, rule: PassageRule) -> Iterator[tuple[int, int, int]]:
-    """(row, start, end) of the would-be passages that seeds cover but no single match contains."""
-    slack, room = rule.seed_window - 1, matches.end.max(initial=0) + 2 * rule.min_words
-    starts, ends = (matches.row * room + column for column in (matches.start, matches.end))
-    padded = starts - np.minimum(slack, matches.start)
-    order = np.argsort(padded)
-    firsts, covered = merge_intervals(run_heads(0 * order), padded[order], ends[order] + slack)
-    # Ranges of first words: those of covered stretches count up, those of single matches down.
-    opens = np.append(padded[order][firsts], starts)
-    closes = np.append(covered, ends) - rule.min_words + 1
-    steps = np.where(np.arange(len(opens)) < len(firsts), 1, -1) * (opens < closes)
-    places, numbers = np.unique(np.append(opens, closes), return_inverse=True)
-    is_open = np.cumsum(np.bincount(numbers, np.append(steps, -steps))) > 0
-    starts, ends = places[np.diff(is_open, prepend=False)].reshape(-1, 2).T
-    return zip(starts // room, starts % room, ends % room + rule.min_words - 1)
-
-
 def _regions(anchors: list[Anchor], rule: PassageRule) -> list[tuple[int, int, list]]:
-    """Disjoint ranges of words, each with the chains that can extend within it."""
+    """Disjoint ranges of words, each with the chains that can extend within it.
+
+    Chains shorter than a passage are left to the stretches.
+    """
     regions = []
     for chain in sorted(chain_anchors(anchors, rule.gap_cost, overlap=rule.seed_words - 1)):
         start, end = chain[0].start, chain[-1].start + chain[-1].length
-        if end - start >= rule.min_chain_words:
+        if end - start >= rule.min_words:
             start, end, chains = max(0, start - rule.min_words), end + rule.min_words, []
             if regions and start < regions[-1][1]:
                 start, earlier_end, chains = regions.pop()
@@ -161,42 +184,91 @@ def _regions(anchors: list[Anchor], rule: PassageRule) -> list[tuple[int, int, l
     return regions
 
 
-def _cut_excerpts(
-    docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRule
-) -> pa.Table:
-    """The excerpts to align, with their source and chains; and without, those to search again."""
-    matches, excerpts = _merge_seeds(seeds, holders), []
-    by_source = _anchors_by_source(matches, docs["doc_id"].to_numpy(), rule.min_chain_words)
-    wanted = [(row, {}, start, end, None) for row, start, end in _unexplained(matches, rule)]
-    for row, source, anchors in by_source:
-        wanted += [(row, source, *region) for region in _regions(anchors, rule)]
-    for row, of_row in groupby(sorted(wanted, key=itemgetter(0)), itemgetter(0)):
-        (doc,) = docs.slice(row, 1).to_pylist()
-        words = _words(doc["text"])
-        for _, source, first, last, chains in of_row:
-            first = max(first, doc["first_word"])
-            start = words.starts[first - doc["first_word"]]
-            excerpt = {
-                "text_key": doc["whole_key"],
-                "first_word": first,
-                "first_byte": doc["first_byte"] + start,
-                "text": doc["text"][start : words.ends[: last - doc["first_word"]][-1]],
-                "chains": chains,
-            }
-            excerpts.append({"doc_id": doc["doc_id"]} | source | excerpt)
-    return pa.Table.from_pylist(excerpts, _EXCERPTS)
-
-
-def _deal_parts(parts: DataFrame, shard_bytes: int) -> Shards:
-    """Deal out texts that begin at a document's ``first_word`` and ``first_byte``."""
-    keys = {"whole_key": F.col("text_key"), "text_key": F.xxhash64("text_key", "first_word")}
-    return deal(parts.withColumns(keys), shard_bytes)
-
-
-def _search(parts: Shards, rule: PassageRule) -> DataFrame:
-    seeds = partial(_word_seeds, length=rule.seed_words, window=rule.seed_window)
-    cut, schema = partial(_cut_excerpts, rule=rule), from_arrow_schema(_EXCERPTS)
-    return stage_and_release(join_shared_seeds(parts, seeds, cut, schema, needs_positions=True))
+def _possible_ends(runs: _Runs, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs in which a passage or its source can begin and end, and the least edits between.
+
+    An edit spoils ``seed_words`` seeds at most. An inserted word spoils one less in the source, and
+    pays for a part of itself by making the passage longer.
+    """
+    size, rate = rule.seed_words, rule.max_edit_rate
+    lift = runs.row * (runs.end.max(initial=0) + rule.stretch_words)
+    starts, ends = runs.start + lift, runs.end + lift
+    shortest = rule.min_words - int(rate * rule.min_words)
+    nearest = np.maximum(ends.searchsorted(starts + shortest), np.arange(len(starts)))
+    beyond = starts.searchsorted(ends + rule.stretch_words - 2 * size, "right")
+    counts = np.maximum(beyond - nearest, 0)
+    heads, tails = np.repeat(np.arange(len(starts)), counts), ranges(nearest, counts)
+    spoiled = np.append(0, starts[1:] - ends[:-1] + size - 1)
+    edits = -(-spoiled // size)
+    per_seed = min(1 / size, (1 - rate) / max(size - 1, 1))
+    costs, edits = np.maximum(per_seed * spoiled, (1 - rate) * edits).cumsum(), edits.cumsum()
+    # The margin is for rounding in the sums.
+    possible = costs[tails] - costs[heads] <= rate * (ends[tails] - starts[heads]) + 0.01
+    heads, tails = heads[possible], tails[possible]
+    return heads, tails, edits[tails] - edits[heads]
+
+
+def _stretches(runs: _Runs, ids: np.ndarray, words: Words, rule: PassageRule) -> pa.Array:
+    """Each text's list of stretches. Those of one key that begin close together are united."""
+    heads, tails, edits = _possible_ends(runs, rule)
+    rows, starts, ends = runs.row[heads], runs.start[heads], runs.end[tails]
+    can_repeat = np.maximum(runs.source_id[heads], runs.source_id[tails]) < ids[rows]
+    can_repeat &= ends - starts >= rule.min_words
+    budgets = (rule.max_edit_rate * (ends - starts)).astype(np.int64)
+    budgets[~can_repeat | (edits > budgets)] = -1
+    blocks = (runs.source_position // _PLACE_WORDS).view(np.uint64)
+    places = mix(mix(runs.source_id.view(np.uint64)) + blocks)
+    keys, nearby = places[heads] * GOLDEN + places[tails], starts // rule.min_words
+    diagonals = runs.start - runs.source_position % _POSITIONS
+    shifts, order = diagonals[tails] - diagonals[heads], hash_order(keys)
+    order = order[np.argsort(rows[order], kind="stable")]
+    firsts = np.flatnonzero(run_heads(rows[order], keys[order], nearby[order]))
+    lower, upper = (starts, runs.start[tails], shifts), (ends, runs.end[heads], shifts, budgets)
+    start, tail, low = (np.minimum.reduceat(column[order], firsts) for column in lower)
+    end, head, high, budget = (np.maximum.reduceat(column[order], firsts) for column in upper)
+    rows, keys = rows[order[firsts]], keys[order[firsts]]
+    stretches = struct_array(
+        key=keys.view(np.int64),
+        start=words.starts[words.offsets[rows] + start],
+        end=words.ends[words.offsets[rows] + end - 1],
+        **dict(zip(_SHAPE, (end - start, head - start, tail - start, budget, low, high))),
+    )
+    return list_array(rows.searchsorted(np.arange(len(ids) + 1)), stretches.cast(_STRETCH))
+
+
+def _excerpts(docs: pa.RecordBatch, runs: _Runs, words: Words, rule: PassageRule) -> Iterator[dict]:
+    for row, source, anchors in _anchors_by_source(runs, docs["doc_id"].to_numpy(), rule.min_words):
+        own = slice(*words.offsets[row : row + 2])
+        for first, last, chains in _regions(anchors, rule):
+            start, end = words.starts[own][first], words.ends[own][:last][-1]
+            text = docs["text"][row].as_buffer()[start:end].to_pybytes()
+            excerpt = {"first_word": first, "start": start, "text": text, "chains": chains}
+            yield {name: docs[name][row].as_py() for name in DOCUMENT_KEY} | source | excerpt
+
+
+def _leads(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRule) -> pa.Table:
+    """The excerpts to align, with their source and chains; and each text's stretches."""
+    all_runs, excerpts, tables = _merge_seeds(seeds, holders), [], []
+    for first, texts in text_slices(docs["text"]):
+        some, words = docs.slice(first, len(texts)), _batch_words(texts)
+        own = slice(*all_runs.row.searchsorted([first, first + len(texts)]))
+        runs = _Runs(all_runs.row[own] - first, *(column[own] for column in all_runs[1:]))
+        excerpts += _excerpts(some, runs, words, rule)
+        stretches = _stretches(runs, some["doc_id"].to_numpy(), words, rule)
+        tables.append(pa.table(some.select(DOCUMENT_KEY).append_column("stretches", stretches)))
+    tables.insert(0, pa.Table.from_pylist(excerpts, _LEADS))
+    return pa.concat_tables(tables, promote_options="default")
+
+
+def _passage(row: dict, words: Words, source: Words, source_start: int, found: Alignment) -> dict:
+    return row | {
+        "start": row["start"] + words.starts[found.start],
+        "end": row["start"] + words.ends[found.end - 1],
+        "source_start": source_start + source.starts[found.source_start],
+        "source_end": source_start + source.ends[found.source_end - 1],
+        "n_words": found.end - found.start,
+        "edits": found.edits,
+    }
 
 
 def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRule) -> Iterator:
@@ -204,19 +276,12 @@ def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRu
     hashes, covered = words.hashes.tolist(), 0
     for anchors in excerpt["chains"]:
         chain = [Anchor(x - excerpt["first_word"], y, length) for x, y, length in anchors]
-        if min(chain[-1].start + chain[-1].length + rule.seed_window, len(hashes)) <= covered:
+        if chain[-1].start + chain[-1].length <= covered:
             continue
         for found in align_chain(chain, hashes, source_hashes, rule.max_edit_rate, rule.min_words):
             if found.end - found.start >= rule.min_words:
                 covered = max(covered, found.end)
-                yield excerpt | {
-                    "start": excerpt["first_byte"] + words.starts[found.start],
-                    "end": excerpt["first_byte"] + words.ends[found.end - 1],
-                    "source_start": source.starts[found.source_start],
-                    "source_end": source.ends[found.source_end - 1],
-                    "n_words": found.end - found.start,
-                    "edits": found.edits,
-                }
+                yield _passage(excerpt, words, source, 0, found)
 
 
 def _align(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -229,27 +294,173 @@ def _align(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
 
+def _sketches(words: Words, firsts, ends: np.ndarray) -> np.ndarray:
+    """For each text, a row of bits in which each of its words in the given range sets one."""
+    counts = np.maximum(ends - firsts, 0)
+    hashes = words.hashes[ranges(words.offsets[:-1] + firsts, counts)]
+    order, at = hash_order(hashes), np.arange(len(hashes), dtype=np.uint64)
+    rows, hashes = np.repeat(np.arange(len(counts)), counts)[order], hashes[order]
+    # Each repeat of a word sets a bit of its own.
+    repeats = at - np.maximum.accumulate(at * run_heads(hashes, rows))
+    bits = np.zeros((len(counts), _SKETCH_BITS), bool)
+    bits[rows, mix(hashes + repeats) % _SKETCH_BITS] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _candidates(rows: pa.RecordBatch, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+    """Each uncut stretch with all the sources in its tile that can be within its budget."""
+    names = ("tile", "doc_id", *_SHAPE)
+    tiles, ids, lengths, heads, tails, budgets, lows, highs = (rows[n].to_numpy() for n in names)
+    # Each word between the ends that a source lacks is an edit.
+    needed, lacking = _sketches(words, heads, tails), ~_sketches(words, 0, lengths)
+    for first, end in pairwise([*np.flatnonzero(run_heads(tiles)), len(tiles)]):
+        uncut = first + budgets[first:end].searchsorted(0)
+        for at in range(uncut, end):
+            earlier = slice(first, first + ids[first:uncut].searchsorted(ids[at]))
+            missing = np.bitwise_count(needed[at] & lacking[earlier]).sum(axis=1)
+            shifts = np.maximum(lows[earlier] - highs[at], lows[at] - highs[earlier])
+            if (sources := np.flatnonzero(np.maximum(missing, shifts) <= budgets[at])).size:
+                yield at, first + sources
+
+
+def _compare_tiles(table: pa.Table, rule: PassageRule) -> pa.Table:
+    order = [(name, "ascending") for name in ("tile", "budget", *DOCUMENT_KEY, "start", "n_words")]
+    (rows,) = table.sort_by(order).combine_chunks().to_batches()
+    words, ids, passages = _batch_words(rows["text"]), rows["doc_id"].to_numpy(), []
+    grams = gram_hashes(words.hashes, rule.seed_words)
+
+    def read(at: int) -> tuple[Words, list, list]:
+        first, end = words.offsets[at : at + 2]
+        own = Words(*(column[first:end] for column in words[:-1]), None)
+        return own, own.hashes.tolist(), grams[first : end - rule.seed_words + 1].tolist()
+
+    for at, sources in _candidates(rows, words):
+        (row,), (text, hashes, seeds) = rows.slice(at, 1).to_pylist(), read(at)
+        ends = set(seeds[: row["head"] - rule.seed_words + 1]), set(seeds[row["tail"] :])
+        uncut = [True] * len(hashes)
+        for other in sources:
+            source, source_hashes, source_seeds = read(other)
+            if any(end.isdisjoint(source_seeds) for end in ends):
+                continue
+            anchors = shared_runs(seeds, source_seeds, rule.seed_words)
+            heads = [a for a in anchors if a.start + rule.seed_words <= row["head"]]
+            tails = [a for a in anchors if a.start + a.length - rule.seed_words >= row["tail"]]
+            for found in align_between(
+                heads, tails, hashes, source_hashes, rule.max_edit_rate, rule.min_words, uncut
+            ):
+                passage = _passage(row, text, source, rows["start"][other].as_py(), found)
+                passages.append(passage | {"source_id": ids[other]})
+            if not any(uncut):
+                break
+    return pa.Table.from_pylist(passages, _PASSAGES)
+
+
+def _open_stretches(leads: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stretches that ``found`` leaves uncut and their possible sources, with their text."""
+    listed = leads.where("size(stretches) > 0").select(*DOCUMENT_KEY, "stretches")
+    every = listed.selectExpr(*DOCUMENT_KEY, "inline(stretches)")
+    cuts = found.groupBy(*DOCUMENT_KEY).agg(
+        F.expr("sort_array(collect_set(struct(start, end))) AS cuts")
+    )
+    cut_up_to = (
+        "aggregate(cuts, bigint(start), (x, cut) -> if(cut.start <= x, greatest(x, cut.end), x))"
+    )
+    can_meet = F.expr(
+        "a.key = b.key AND b.doc_id < a.doc_id"
+        " AND greatest(a.low - b.high, b.low - a.high) <= a.budget"
+    )
+    uncut = stage_and_release(
+        listed.join(cuts, list(DOCUMENT_KEY), "left")
+        .selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
+        .where(f"budget >= 0 AND (cuts IS NULL OR {cut_up_to} < end)")
+        .drop("cuts")
+        .alias("a")
+        .join(every.hint("merge").alias("b"), can_meet, "semi")
+    )
+    latest = uncut.groupBy("key", "low", "high", "budget").agg(F.max("doc_id").alias("doc_id"))
+    sources = every.alias("b").join(latest.alias("a"), can_meet, "semi")
+    both = uncut.unionByName(sources.withColumn("budget", F.lit(-1)))
+    text = F.expr("substring(text, start + 1, end - start)")
+    return both.hint("merge").join(texts, list(DOCUMENT_KEY)).withColumn("text", text)
+
+
+def _in_tiles(stretches: DataFrame, tile_rows: int) -> DataFrame:
+    """Copy stretches to tiles, so that each uncut one meets each source of its key in one."""
+    sizes = stretches.groupBy("key").agg(
+        F.expr(f"ceil(count_if(budget >= 0) / {tile_rows}) AS height"),
+        F.expr(f"ceil(count_if(budget < 0) / {tile_rows}) AS width"),
+    )
+    return (
+        stretches.join(sizes.where("height > 0 AND width > 0"), "key")
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id, start), if(budget < 0, width, height))"))
+        .withColumn("other", F.expr("explode(sequence(0, if(budget < 0, height, width) - 1))"))
+        .withColumn("cell", F.expr("if(budget < 0, other * width + own, own * width + other)"))
+        .selectExpr("xxhash64(key, cell) AS tile", *DOCUMENT_KEY, "start", "text", *_SHAPE)
+    )
+
+
+def _compare_stretches(stretches: DataFrame, rule: PassageRule, tile_rows: int) -> DataFrame:
+    """The passages among `_open_stretches`. Of equal ones, only the earliest need comparing."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare_tiles(table, rule)
+
+    equal, uncut = ["key", "text", "n_words", "low", "high"], stretches.where("budget >= 0")
+    first = F.expr("min(struct(doc_id, text_key, start, end, head, tail, budget)) AS first")
+    sources = stretches.where("budget < 0").groupBy(*equal).agg(first)
+    uncut = uncut.join(sources, equal, "left")
+    exact = uncut.where("first.doc_id < doc_id").selectExpr(
+        "*",
+        "first.doc_id AS source_id",
+        "first.start AS source_start",
+        "first.end AS source_end",
+        "0 AS edits",
+    )
+    others = uncut.where("(first.doc_id < doc_id) IS NOT TRUE").drop("first")
+    others = stage_and_release(others.unionByName(sources.select(*equal, "first.*")))
+    group = F.pmod("tile", F.lit(others.count() // tile_rows + 1))
+    tiles = _in_tiles(others, tile_rows).withColumn("group", group).groupBy("group")
+    edited = tiles.applyInArrow(compare, from_arrow_schema(_PASSAGES))
+    return edited.union(exact.select(*_PASSAGES.names))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out each passage that lies within another one from the same source."""
+    order = ("start", F.desc("end"), "edits", "source_start", "source_end")
+    of_source = Window.partitionBy(*DOCUMENT_KEY, "source_id").orderBy(*order)
+    reached = F.max("end").over(of_source.rowsBetween(Window.unboundedPreceding, -1))
+    marked = passages.withColumn("reached", reached)
+    return marked.where("reached IS NULL OR reached < end").drop("reached")
+
+
 def find_passages(
-    docs: DataFrame, rule: PassageRule = PassageRule(), shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    rule: PassageRule = PassageRule(),
+    shard_bytes: int = SHARD_BYTES,
+    tile_rows: int = _TILE_ROWS,
 ) -> DataFrame:
     """One row per passage that repeats a document with a smaller id.
 
     Beside the document's key it has ``source_id``, the byte spans ``start`` to ``end`` and
-    ``source_start`` to ``source_end``, ``n_words`` and ``edits``. Passages may overlap.
+    ``source_start`` to ``source_end``, ``n_words`` and ``edits``. Passages may overlap. Together
+    they cover every passage of up to twice the least length, whichever text it repeats, and so
+    every longer one that is made of such. Of many sources for the same words, not all are named.
 
     Null, empty and short texts have none, nor do repeats within one text or between rows of one id.
     Rows with a null id take no part, and repeated rows count once.
     """
-    texts = keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL")
-    whole = _deal_parts(texts.selectExpr("*", "0L AS first_word", "0L AS first_byte"), shard_bytes)
-    first = _search(whole, rule)
-    unexplained = _deal_parts(first.where("source_id IS NULL"), shard_bytes)
-    second = _search(unexplained, replace(rule, seed_words=rule.min_words, seed_window=1))
-    tag = f"pmod(whole_key, {_TAGS}) AS source_tag"
-    sources = whole.texts.selectExpr("doc_id AS source_id", tag, "text AS source")
+    dealt = deal(keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL"), shard_bytes)
+    seeds, use = partial(_word_seeds, length=rule.seed_words), partial(_leads, rule=rule)
+    schema, texts = from_arrow_schema(_LEADS), dealt.texts.drop("shard")
+    leads = stage_and_release(join_shared_seeds(dealt, seeds, use, schema, needs_positions=True))
+    tag = f"pmod(text_key, {_TAGS}) AS source_tag"
+    sources = texts.selectExpr("doc_id AS source_id", tag, "text AS source")
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.
-    beside = first.union(second).join(sources, list(_SOURCE))
-    return beside.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES)).distinct()
+    beside = leads.drop("stretches").join(sources, list(_SOURCE))
+    chained = beside.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES))
+    chained = stage_and_release(chained)
+    stretches = stage_and_release(_open_stretches(leads, chained, texts))
+    return _outermost(chained.union(_compare_stretches(stretches, rule, tile_rows)))
 
 
 def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:

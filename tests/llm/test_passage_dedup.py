@@ -1,11 +1,13 @@
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quadlake.llm.chaining import Anchor, align_chain, chain_anchors
-from quadlake.llm.passage_dedup import find_passages, remove_repeated_passages
+from quadlake.llm.chaining import Anchor, align_chain, chain_anchors, shared_runs
+from quadlake.llm.edits import edit_distance
+from quadlake.llm.passage_dedup import PassageRule, find_passages, remove_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.texts import (
     Prose,
@@ -39,6 +41,14 @@ def test_the_first_chain_is_as_good_as_quadratic_chaining(anchors):
     assert sorted(anchor for chain in chains for anchor in chain) == sorted(anchors)
 
 
+@given(*[st.text("ab", max_size=15)] * 2)
+def test_shared_runs_hold_every_pair_of_equal_grams_once(text, source):
+    grams, others = list(pairwise(text)), list(pairwise(source))
+    held = [(x + at, y + at) for x, y, n in shared_runs(grams, others, 2) for at in range(n - 1)]
+    equal = [(x, y) for x, a in enumerate(grams) for y, b in enumerate(others) if a == b]
+    assert sorted(held) == equal
+
+
 def test_a_chain_with_too_costly_a_gap_is_split():
     words, source = [*range(10), *"abcdefgh", *range(10, 20)], [*range(10), *range(10, 20)]
     aligned = align_chain([Anchor(2, 2, 5), Anchor(20, 12, 5)], words, source, 0.2, reach=50)
@@ -71,6 +81,60 @@ def test_a_passage_is_found_although_all_its_parts_were_seen_earlier_elsewhere(s
     assert_same_rows(found.select("doc_id", "source_id", "n_words", "edits"), [(3, 2, 50, 0)])
 
 
+def test_an_edited_passage_is_found_although_its_parts_were_seen_earlier_elsewhere(spark):
+    # Made-up words. Each case: the parts seen earlier, and which words the copy replaces by what.
+    cases = [
+        ([(0, 45)], (27, 28, ["changed"])),
+        ([(0, 40), (15, 55)], (27, 28, ["changed"])),
+        ([(0, 40), (15, 55)], (24, 31, ["changed"] * 7)),
+        ([(0, 45)], (27, 27, ["two", "more"])),
+        ([(0, 20), (10, 30), (20, 40), (30, 48), (38, 55)], (22, 23, [])),
+    ]
+    rows, expected = [], []
+    for case, (parts, (start, end, new)) in enumerate(cases):
+        words = [f"w{case}-{number}" for number in range(55)]
+        copy = words[:start] + new + words[end:]
+        rows += [*(words[a:b] for a, b in parts), words, copy]
+        expected.append((len(rows) - 1, len(rows) - 2, len(copy), max(end - start, len(new))))
+    found = find_passages(table(spark, enumerate(map(" ".join, rows))))
+    assert_same_rows(found.select("doc_id", "source_id", "n_words", "edits"), expected)
+
+
+def repeated_words(words, source, rule):
+    size, repeated = rule.seed_words, set()
+    places = product(range(len(words) - size + 1), range(len(source)))
+    seeds = [(x, y) for x, y in places if words[x : x + size] == source[y : y + size]]
+    for (x, y), (u, v) in combinations(seeds, 2):
+        own, other = words[x : u + size], source[y : v + size]
+        budget = rule.max_edit_rate * len(own)
+        if len(own) >= rule.min_words and edit_distance(own, other) <= budget:
+            repeated.update(range(x, u + size))
+    return repeated
+
+
+def test_texts_of_common_lines_lose_the_words_that_brute_force_finds(spark):
+    # Made-up texts, drawn from a few lines and then edited. Each word takes five bytes.
+    rng, rule, texts = random.Random(0), PassageRule(min_words=25), []
+    lines = [[f"w{line}{at:02}" for at in range(rng.randint(6, 11))] for line in range(4)]
+    for _ in range(50):
+        words = [word for line in rng.choices(lines, k=4) for word in line]
+        for at in rng.sample(range(len(words)), rng.randint(0, 4)):
+            words[at : at + rng.randint(0, 2)] = [f"x{rng.randrange(1000):03}"] * rng.randint(0, 1)
+        texts.append(words)
+    expected = {
+        (later, at)
+        for earlier, later in combinations(range(len(texts)), 2)
+        for at in repeated_words(texts[later], texts[earlier], rule)
+    }
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    found = find_passages(docs, rule, tile_rows=5).collect()
+    assert {(p.doc_id, at // 5) for p in found for at in range(p.start, p.end)} == expected
+    for p in found:
+        own = texts[p.doc_id][p.start // 5 : p.end // 5 + 1]
+        source = texts[p.source_id][p.source_start // 5 : p.source_end // 5 + 1]
+        assert edit_distance(own, source) <= p.edits <= rule.max_edit_rate * len(own)
+
+
 def test_a_passage_stays_only_in_its_first_document(strained):
     prose = Prose(1)
     passage, other, long = prose.text(50), prose.text(70), prose.text(100_000)
