@@ -100,6 +100,18 @@ def test_an_edited_passage_is_found_although_its_parts_were_seen_earlier_elsewhe
     assert_same_rows(found.select("doc_id", "source_id", "n_words", "edits"), expected)
 
 
+def test_evenly_spread_edits_are_found_up_to_the_edit_rate(spark):
+    rows, expected = [], []
+    for step in (4, 5, 6, 7):
+        words = [f"w{step}-{at}" for at in range(12 * step + 4)]
+        copy = ["changed" if at % step == 4 % step else word for at, word in enumerate(words)]
+        rows += [words, copy]
+        if step >= 5:
+            expected.append((len(rows) - 1, len(rows) - 2, len(copy), 12))
+    found = find_passages(table(spark, enumerate(map(" ".join, rows))))
+    assert_same_rows(found.select("doc_id", "source_id", "n_words", "edits"), expected)
+
+
 def repeated_words(words, source, rule):
     size, repeated = rule.seed_words, set()
     places = product(range(len(words) - size + 1), range(len(source)))
