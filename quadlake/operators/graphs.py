@@ -113,11 +113,8 @@ def connected_groups(edges: DataFrame, max_local_nodes: int = MAX_LOCAL_NODES) -
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
     while True:
-        links = stage(links.distinct())
-        # Full tasks contract the most, and one that saw every link has left only stars.
-        tasks = links.count() // max_local_nodes + 1
-        links = stage(_contract_locally(links.coalesce(tasks), max_local_nodes))
-        if tasks == 1 or _is_star_forest(links):
+        links = stage(_contract_locally(links, max_local_nodes))
+        if _is_star_forest(links):
             members = "stack(2, node, neighbour, neighbour, neighbour) AS (node, group)"
             return links.selectExpr(members).distinct()
         links = _star_step(links)

@@ -1,9 +1,11 @@
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
 from quadlake.actions import small_table
+from quadlake.operators import graphs
 from quadlake.operators.graphs import MAX_LOCAL_NODES, connected_groups, follow_to_top
 from tests.helpers import assert_same_rows
 
@@ -31,3 +33,10 @@ def test_a_long_path_and_a_hub_are_each_one_group(strained, max_local_nodes):
     groups = connected_groups(small_table(strained, edges, "a int, b int"), max_local_nodes)
     expected = [*((node, 0) for node in path), *((node, 500) for _, node in hub), (999, 500)]
     assert_same_rows(groups, expected)
+
+
+def test_few_links_stay_in_their_partitions_and_star_steps_join_them(spark):
+    path = spark.range(0, 40, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+    with patch.object(graphs, "_star_step", wraps=graphs._star_step) as star_step:
+        assert_same_rows(connected_groups(path), [(node, 0) for node in range(41)])
+    assert star_step.called
