@@ -158,3 +158,21 @@ def list_array(offsets: np.ndarray, values) -> pa.Array:
 def struct_array(**fields) -> pa.Array:
     """An Arrow array of structs, from one array per field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def spans_as_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of spans that follow each other without overlapping."""
+    borders = np.append(np.stack([starts, ends], axis=1), len(data))
+    return Flat(data, borders).to_arrow().take(2 * np.arange(len(starts)))
+
+
+def number_values(values: pa.Array) -> np.ndarray:
+    """Number the distinct values from 0, and give each element its value's number."""
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def number_rows(*columns: np.ndarray) -> np.ndarray:
+    """`number_values` for the rows of some columns of 32-bit integers."""
+    rows = np.stack(columns, axis=1, dtype=np.int32)
+    kind, buffers = pa.binary(4 * len(columns)), [None, pa.py_buffer(rows.ravel())]
+    return number_values(pa.Array.from_buffers(kind, len(rows), buffers))

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.llm import credentials, pii
+from quadlake.llm.collocations import find_collocations, strongest
 from quadlake.llm.corpus import read_table, text_bytes
 from quadlake.llm.decontamination import with_leaks
 from quadlake.llm.embedding_dedup import with_components
+from quadlake.llm.line_rules import FAMILIES, with_rule_report
 from quadlake.llm.near_dedup import with_classes
 from quadlake.llm.passage_dedup import remove_repeated_passages
 from quadlake.llm.quality import with_quality
@@ -18,6 +20,7 @@ from quadlake.llm.tokenization import with_pieces
 from quadlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, looks_like_junk
 
 PIECE_MODEL = "piece_bpe_32k.model"
+PHRASES_PER_LANGUAGE = 2000
 
 # The hosts and paths that are allowed or blocked whatever their pages look like.
 URL_RULES = (
@@ -137,3 +140,19 @@ def token_report(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """The `token_report` of all documents, without the ids themselves."""
     return token_report(read_table(spark, folder, "documents")).drop("ids")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its counts, what cleaning its lines removes, and whether enough is left."""
+    return with_rule_report(read_table(spark, folder, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "lost_chars"),
+        *(f"n_{family}_lines" for family in FAMILIES),
+        F.sha2("cleaned", 256).alias("cleaned_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the frequent phrases whose words stick together most."""
+    docs = read_table(spark, folder, "documents")
+    return strongest(find_collocations(docs), PHRASES_PER_LANGUAGE)

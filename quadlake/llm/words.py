@@ -40,11 +40,11 @@ def split_words(texts: Flat) -> Words:
     joined[texts.offsets] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    hashes = _span_hashes(texts.data, starts, ends)
+    hashes = span_hashes(texts.data, starts, ends)
     return Words(hashes, starts, ends, np.searchsorted(starts, texts.offsets))
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash non-empty spans, eight bytes at a time."""
     eights = eight_bytes(data)
 
