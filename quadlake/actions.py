@@ -38,6 +38,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks idle no executors."""
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

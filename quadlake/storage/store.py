@@ -6,60 +6,40 @@ Plain Parquet has neither transactions nor MERGE, so a store keeps to one conven
 * It ends by adding one small file to ``_published`` that lists each table's folders. Readers go by
   the newest such file, so they see all of a load or none of it, wherever the writer stops.
 * An upsert writes only the changed keys. Reading drops older rows of those keys with an anti join.
-  Every `MAX_UPSERTS` upserts are merged into one, and so are as many merged ones. Only `compact`
-  writes the whole table again.
-* A large keyed table is partitioned by a hash of its key, so that looking up a few keys reads only
-  their buckets. Upserts are too small to split and share one more bucket.
+* A keyed table is partitioned into buckets (see `layout`). Reading or changing some keys touches
+  only their buckets, and each bucket is merged or cut when it needs it.
 """
 
 import json
-import math
+import operator
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from itertools import count
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, replace
+from functools import reduce
+from itertools import batched, count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quadlake.actions import together, union_all
 from quadlake.session import configure
 from quadlake.storage.files import Folder
+from quadlake.storage.layout import ALL_KEYS, BUCKET, Part, Table, finer_buckets
 from quadlake.storage.scratch import scratch_folder
 
+BUCKET_KEYS_SETTING = "spark.quadlake.bucketKeys"
+DEFAULT_BUCKET_KEYS = 250_000
+# This many small additions to a bucket are merged into one, and so are as many merged ones.
 MAX_UPSERTS = 16
-BUCKET_ROWS = 1_000_000
+# Up to this many keys are handed to the Parquet reader, which skips the pages that lack them.
+FEW_KEYS = 100
+PAGE_ROWS = 200
 
-_BUCKET, _BUCKET_OF_UPSERTS = "key_bucket", -1
-
-
-@dataclass(frozen=True)
-class Table:
-    """The published state of one table.
-
-    ``upserts`` has, for each load that replaced keys, the folder that lists them and their columns.
-    ``merged`` has, for each load that was made of others, how many upserts it stands for.
-    """
-
-    schema: dict
-    partition_by: list[str]
-    loads: list[str]
-    upserts: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
-    merged: dict[str, int] = field(default_factory=dict)
-    bucket_by: list[str] = field(default_factory=list)
-    buckets: int = 1
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
-
-    def only(self, loads: list[str]) -> "Table":
-        """The table as if just these loads had been written."""
-        upserts = {load: self.upserts[load] for load in loads if load in self.upserts}
-        merged = {load: self.merged[load] for load in loads if load in self.merged}
-        return replace(self, loads=loads, upserts=upserts, merged=merged)
+# Spark widens a longer list of values to their range before Parquet sees it.
+_VALUES_PER_FILTER = 10
 
 
 def _text_partitions(schema: StructType, partition_by: Sequence[str]) -> list[str]:
@@ -68,18 +48,21 @@ def _text_partitions(schema: StructType, partition_by: Sequence[str]) -> list[st
 
 
 class Store:
-    """The tables in one folder, as last published. Without a folder, a scratch one is used."""
+    """The tables in one folder, as last published or as of publication ``number``.
+
+    Without a folder, a scratch one is used.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, number: int | None = None):
         self.spark = configure(spark)
         self.folder = folder or scratch_folder(spark)
         self._published = Folder(spark, f"{self.folder}/_published")
-        self.number = self._newest_number()
+        self.number = self._newest_number() if number is None else number
         state = {"notes": {}, "tables": {}}
         if self.number:
             state = json.loads(self._published.read_text(f"{self.number}.json"))
         self.notes: dict[str, Any] = state["notes"]
-        self.tables = {name: Table(**table) for name, table in state["tables"].items()}
+        self.tables = {name: Table.from_json(table) for name, table in state["tables"].items()}
 
     def _newest_number(self) -> int:
         """Publications are numbered without gaps, so a few probes replace a long listing."""
@@ -94,47 +77,64 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def _table(self, name: str) -> Table:
+        if name not in self.tables:
+            raise LookupError(f"{self.folder} has no published table {name!r}")
+        return self.tables[name]
+
+    def schema(self, name: str) -> StructType:
+        """A table's columns, without a look at its files."""
+        return self._table(name).struct
+
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """A table's rows. The result keeps showing them after later loads.
 
         With ``near``, the buckets that hold none of its keys are left out.
         """
-        if name not in self.tables:
-            raise LookupError(f"{self.folder} has no published table {name!r}")
-        return self.rows_of(name, self.tables[name], near)
-
-    def rows_of(self, name: str, table: Table, near: DataFrame | None = None) -> DataFrame:
+        table = self._table(name)
+        if near is not None and len(table.buckets) > 1:
+            keyed = near.dropna(subset=table.bucket_by)
+            table = table.only(keyed.agg(F.collect_set(table.bucket())).first()[0])
+        return self.rows_of(name, table)
+
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose key is among the stored ``keys``."""
+        table = self._table(name)
+        wanted = keys.select(*table.bucket_by).dropna().distinct()
+        few = wanted.select("*", table.bucket()).take(FEW_KEYS + 1)
+        if len(few) > FEW_KEYS:
+            return self.read(name, near=keys).join(wanted, table.bucket_by, "left_semi")
+        rows = self.rows_of(name, table.only({key[BUCKET] for key in few}))
+        for column, values in zip(table.bucket_by, zip(*few)):
+            tests = (F.col(column).isin(*some) for some in batched({*values}, _VALUES_PER_FILTER))
+            rows = rows.where(reduce(operator.or_, tests))
+        return rows.join(wanted, table.bucket_by, "left_semi") if table.bucket_by[1:] else rows
+
+    def rows_of(self, name: str, table: Table) -> DataFrame:
         """The rows of a table in the given state, which need not be published."""
-        schema, buckets = StructType.fromJson(table.schema), None
-        if near is not None and table.buckets > 1:
-            buckets = [_BUCKET_OF_UPSERTS, *near.agg(F.collect_set(table.bucket())).first()[0]]
-        rows = self._scan(name, table.loads, schema, table.partition_by, buckets)
-        for replaced in self.replaced_keys(name, table):
+        rows = self.scan(name, table.folders(), table.struct, table.partition_by)
+        for replaced in self.replaced_keys(name, table.only(table.buckets, slice(1, None))):
             same_key = [f"stored.{key} = replaced.{key}" for key in replaced.columns[:-1]]
             outdated = F.expr(" AND ".join([*same_key, "stored.load < replaced.load"]))
             rows = rows.alias("stored").join(replaced.alias("replaced"), outdated, "left_anti")
-        return rows.drop("load")
+        return rows.drop("load", BUCKET)
 
     def replaced_keys(self, name: str, table: Table) -> Iterator[DataFrame]:
         """For each kind of upsert that a table has had: the keys, and then the ``load``."""
-        schema, alike = StructType.fromJson(table.schema), defaultdict(list)
+        schema, alike = table.struct, defaultdict(lambda: defaultdict(set))
         for load, (folder, keys) in table.upserts.items():
-            alike[folder, tuple(keys)].append(load)
-        for (folder, keys), loads in alike.items():
-            if folder == name:
-                yield self._scan(name, loads, schema, table.partition_by).select(*keys, "load")
-            else:
-                yield self._scan(folder, loads, StructType([schema[key] for key in keys]))
-
-    def _scan(
-        self,
-        name: str,
-        loads: Sequence[str],
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        buckets: list[int] | None = None,
+            alike[tuple(keys)][folder].add(load)
+        for keys, listings in alike.items():
+            own, listed = (schema, table.partition_by), (StructType([schema[k] for k in keys]), ())
+            yield union_all(
+                self.scan(folder, table.folders(loads), *(own if folder == name else listed))
+                for folder, loads in listings.items()
+            ).select(*keys, "load")
+
+    def scan(
+        self, name: str, folders: Iterable[str], schema: StructType, partition_by: Sequence[str]
     ) -> DataFrame:
-        """Everything that the given loads wrote to a folder, with the ``load`` that wrote it."""
+        """Everything in some folders below ``name``, with its ``load`` and bucket."""
         root = f"{self.folder}/{name}"
         encoded = _text_partitions(schema, partition_by)
         columns = [
@@ -142,20 +142,19 @@ class Store:
             for column in schema.names
         ]
         return (
-            self.spark.read.schema(StructType([*schema]).add("load", "string").add(_BUCKET, "long"))
+            self.spark.read.schema(StructType([*schema]).add("load", "string").add(BUCKET, "long"))
             .option("basePath", root)
-            .parquet(*(f"{root}/load={load}" for load in loads))
-            .where(F.col(_BUCKET).isin(buckets) if buckets else F.lit(True))
-            .selectExpr(*columns, "load")
+            .parquet(*(f"{root}/{folder}" for folder in folders))
+            .selectExpr(*columns, "load", BUCKET)
         )
 
     def begin(self) -> "Load":
         """Start a load on top of the published tables."""
         return Load(self)
 
-    def commit(self, load: "Load", notes: dict[str, Any]) -> None:
+    def commit(self, load: "Load") -> None:
         """Publish a load, unless another was published since it began."""
-        notes = self.notes | notes
+        notes = self.notes | load.notes
         tables = {name: asdict(table) for name, table in load.tables.items()}
         state = json.dumps({"notes": notes, "tables": tables})
         self._published.create_text(f"{load.number}.json", state)
@@ -163,20 +162,25 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or stopped loads, which a retention policy may remove."""
-        used = {(name, load) for name, table in self.tables.items() for load in table.loads}
-        for table in self.tables.values():
-            used |= {(folder, load) for load, (folder, _) in table.upserts.items()}
-        in_progress = f"load={self.number + 1:09d}"
-        return [
-            f"{self.folder}/{name}/{entry}"
-            for name in Folder(self.spark, self.folder).names()
-            for entry in Folder(self.spark, f"{self.folder}/{name}").names()
-            if "load=" < entry < in_progress and (name, entry.removeprefix("load=")) not in used
-        ]
+        used, unused = set(), []
+        for name, table in self.tables.items():
+            listings = {load for load, (folder, _) in table.upserts.items() if folder != name}
+            used |= {f"{self.folder}/{name}/{folder}" for folder in table.folders()}
+            used |= {f"{self.folder}/{name}.keys/{folder}" for folder in table.folders(listings)}
+        partly_used = {folder.rpartition(f"/{BUCKET}=")[0] for folder in used}
+
+        def entries(folder: str, after: str = "", before: str = "~") -> list[str]:
+            names = Folder(self.spark, folder).names()
+            return [f"{folder}/{name}" for name in names if after < name < before]
+
+        for table in entries(self.folder):
+            for load in entries(table, "load=", f"load={self.number + 1:09d}"):
+                unused += entries(load, BUCKET) if load in partly_used else [load]
+        return [folder for folder in unused if folder not in used]
 
 
 class Load:
-    """Writes to a store that stay invisible until `publish`.
+    """Writes to a store that stay invisible until `publish`, as do the ``notes`` set on it.
 
     Different tables may be written from different threads.
     """
@@ -185,32 +189,57 @@ class Load:
         self.store = store
         self.number = store.number + 1
         self.tables = dict(store.tables)
+        self.notes: dict[str, Any] = {}
         self._writes = count(1)
+        self._capacity = int(store.spark.conf.get(BUCKET_KEYS_SETTING, str(DEFAULT_BUCKET_KEYS)))
 
-    def _new_id(self) -> str:
-        """A folder name that sorts after all earlier writes and that no other attempt shares."""
-        return f"{self.number:09d}-{next(self._writes):04d}-{uuid4().hex[:12]}"
-
-    def _write_to(self, name: str, load_id: str, table: Table, rows: DataFrame, bucket: Column):
-        by = table.partition_by
+    def _save(self, name: str, load_id: str, table: Table, rows: DataFrame) -> DataFrame:
+        """Write one folder in the table's layout, and return a scan of it."""
+        by, location = table.partition_by, f"{self.store.folder}/{name}/load={load_id}"
         encoded = {column: F.url_encode(column) for column in _text_partitions(rows.schema, by)}
-        rows = rows.withColumns(encoded)
-        if table.buckets > 1:
-            rows, by = rows.withColumn(_BUCKET, bucket), [*by, _BUCKET]
-            rows = rows.hint("rebalance", *by)
-        rows.write.parquet(self._location(name, load_id), partitionBy=by or None)
-
-    def _location(self, name: str, load_id: str) -> str:
-        return f"{self.store.folder}/{name}/load={load_id}"
-
-    def _add_to(self, name: str, load_id: str, rows: DataFrame) -> DataFrame:
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
+        placed = rows.withColumns(encoded)
+        if len(table.buckets) > 1:
+            by = [BUCKET, *by]
+            placed = placed.select("*", table.bucket()).hint("rebalance", *by)
+        elif table.bucket_by:
+            location += f"/{BUCKET}={min(table.buckets)}"
+        writer = placed.write
+        if table.bucket_by:
+            in_order = placed.sortWithinPartitions(*by, *table.bucket_by)
+            writer = in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(location, partitionBy=by or None)
+        return self.store.scan(name, [f"load={load_id}"], rows.schema, table.partition_by)
+
+    def _write(
+        self,
+        name: str,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        changed: DataFrame | None = None,
+        merged: int = 1,
+    ) -> Table:
+        """Write one load, as `upsert` describes it, to the buckets of ``table``; give its parts."""
+        schema = table.struct
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
-        self._write_to(name, load_id, table, rows.select(*schema.names), F.lit(_BUCKET_OF_UPSERTS))
-        self.tables[name] = replace(table, loads=[*table.loads, load_id])
-        return self.store.rows_of(name, table.only([load_id]))
+        # The name sorts after all earlier writes, and no other attempt shares it.
+        load_id = f"{self.number:09d}-{next(self._writes):04d}-{uuid4().hex[:12]}"
+        writes, listed_in = [lambda: self._save(name, load_id, table, rows)], name
+        if changed is not None:
+            listed_in, flat = f"{name}.keys", replace(table, partition_by=[])
+            writes.append(lambda: self._save(listed_in, load_id, flat, changed.select(*keys)))
+        written, *listed = together(self.store.spark, *writes)
+        buckets = {bucket: [] for bucket in table.buckets}
+        if table.bucket_by:
+            touched = union_all([written.selectExpr("*", "true AS _is_row"), *listed])
+            measures = F.approx_count_distinct(F.xxhash64(*table.bucket_by)), F.count("_is_row") > 0
+            for bucket, *size in touched.groupBy(BUCKET).agg(*measures).collect():
+                buckets[bucket] = [Part(load_id, *size, merged)]
+        elif not keys or not [written, *listed][-1].isEmpty():
+            buckets[ALL_KEYS] = [Part(load_id, merged=merged)]
+        upserts = {load_id: [listed_in, list(keys)]} if keys else {}
+        return replace(table, upserts=upserts).holding(buckets)
 
     def replace(
         self,
@@ -218,27 +247,25 @@ class Load:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
-        expected_rows: int = 0,
+        expected_keys: int = 0,
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        buckets, load_id = math.ceil(expected_rows / BUCKET_ROWS), self._new_id()
-        table = Table(rows.schema.jsonValue(), list(partition_by), [load_id])
-        table = replace(table, bucket_by=list(bucket_by), buckets=buckets)
-        self._write_to(name, load_id, table, rows, table.bucket())
-        self.tables[name] = table
-        return self.store.rows_of(name, table)
+        """Make ``rows`` the whole table, and return them as written.
+
+        ``bucket_by`` makes it a keyed table. Giving the ``expected_keys`` saves cutting it later.
+        """
+        buckets = {bucket: [] for bucket in finer_buckets(ALL_KEYS, expected_keys, self._capacity)}
+        self.tables[name] = Table(rows.schema.jsonValue(), [*partition_by], [*bucket_by], buckets)
+        return self.append(name, rows)
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like `replace`, in the table's own layout with the buckets that its size now needs."""
+        """Like `replace`, in the table's own layout."""
         table = self.tables[name]
-        size = self.store.rows_of(name, table).count() if table.bucket_by else 0
-        return self.replace(name, rows, table.partition_by, table.bucket_by, size)
+        keys = sum(map(table.size, table.buckets))
+        return self.replace(name, rows, table.partition_by, table.bucket_by, keys)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        if name not in self.tables:
-            return self.replace(name, rows, partition_by)
-        return self._add_to(name, self._new_id(), rows)
+        return self.upsert(name, rows, (), None, partition_by)
 
     def upsert(
         self,
@@ -247,56 +274,39 @@ class Load:
         keys: Sequence[str],
         changed: DataFrame | None = None,
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> DataFrame:
         """Delete every stored row of the changed keys, insert ``rows`` and return them as written.
 
         The changed keys are those of ``rows``, or those of ``changed``, which may name more and so
-        delete without inserting. A key may have many rows, such as a whole slice, but no nulls.
+        delete without inserting. A key may have many rows, such as a whole slice, but no nulls. In
+        a keyed table it must include the table's own. The last two arguments lay out a new table.
         """
         if name not in self.tables:
-            return self.replace(name, rows, partition_by)
-        before = self.tables[name]
-        written = self._upsert(name, rows, keys, changed)
-        if (written if changed is None else self._last_keys(name)).isEmpty():
-            self.tables[name] = before
-        while self._merge_upserts(name):
-            pass
-        return written
-
-    def _upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None
-    ) -> DataFrame:
-        load_id, listed_in = self._new_id(), name if changed is None else f"{name}.keys"
-        writes = [lambda: self._add_to(name, load_id, rows)]
-        if changed is not None:
-            listing = self._location(listed_in, load_id)
-            writes.append(lambda: changed.select(*keys).write.parquet(listing))
-        written, *_ = together(self.store.spark, *writes)
-        upserts = self.tables[name].upserts | {load_id: (listed_in, list(keys))}
-        self.tables[name] = replace(self.tables[name], upserts=upserts)
-        return written
-
-    def _last_keys(self, name: str, loads: int = 1) -> DataFrame:
-        table = self.tables[name]
-        last = table.only(table.loads[-loads:])
-        return union_all(self.store.replaced_keys(name, last)).drop("load")
-
-    def _merge_upserts(self, name: str) -> bool:
-        """Make one load of the last `MAX_UPSERTS` if they are alike, and tell whether they were."""
+            return self.replace(name, rows, partition_by, bucket_by)
+        written = self._write(name, self.tables[name], rows, keys, changed)
+        self.tables[name] = self.tables[name].followed_by(written)
+        if keys or written.bucket_by:
+            self.tidy(name)
+        return self.store.rows_of(name, written)
+
+    def tidy(self, name: str) -> None:
+        """Rewrite the buckets that are worn, cut as they need it, and merge runs of small loads."""
         table = self.tables[name]
-        last = table.only(table.loads[-MAX_UPSERTS:])
-        kinds = {(last.merged.get(load, 1), *keys) for load, (_, keys) in last.upserts.items()}
-        if len(last.upserts) < MAX_UPSERTS or len(kinds) > 1:
-            return False
-        ((size, *keys),) = kinds
-        changed = self._last_keys(name, MAX_UPSERTS).distinct()
-        self.tables[name] = table.only(table.loads[:-MAX_UPSERTS])
-        rows = self.store.rows_of(name, last).hint("rebalance", *table.partition_by)
-        self._upsert(name, rows, keys, changed)
-        table = self.tables[name]
-        merged = table.merged | {table.loads[-1]: size * MAX_UPSERTS}
-        self.tables[name] = replace(table, merged=merged)
-        return True
+        if worn := {*table.worn_buckets(self._capacity)}:
+            cut = (finer_buckets(bucket, table.size(bucket), self._capacity) for bucket in worn)
+            target = table.holding({bucket: [] for finer in cut for bucket in finer})
+            written = self._write(name, target, self.store.rows_of(name, table.only(worn)))
+            table = table.only(table.buckets.keys() - worn).followed_by(written)
+        while runs := table.runs_of(MAX_UPSERTS):
+            (merged, *keys), buckets = runs.popitem()
+            last = table.only(buckets, slice(-MAX_UPSERTS, None))
+            earlier = table.buckets | table.only(buckets, slice(-MAX_UPSERTS)).buckets
+            listings = (of.drop("load").distinct() for of in self.store.replaced_keys(name, last))
+            rows = self.store.rows_of(name, last).hint("rebalance", *table.partition_by)
+            whole = self._write(name, last, rows, keys, next(listings, None), merged * MAX_UPSERTS)
+            table = table.holding(earlier).followed_by(whole)
+        self.tables[name] = table
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one load of evenly sized files."""
@@ -305,4 +315,5 @@ class Load:
 
     def publish(self, **notes: Any) -> None:
         """Show the load to readers. ``notes`` record progress and are kept until set again."""
-        self.store.commit(self, notes)
+        self.notes |= notes
+        self.store.commit(self)

@@ -4,6 +4,7 @@ import pytest
 
 from quadlake import build_session
 from quadlake.operators.ordering import SLICE_ROWS_SETTING
+from quadlake.storage.store import BUCKET_KEYS_SETTING
 from tests.helpers import write_inputs
 from tests.odd_inputs import OddInputs
 
@@ -27,9 +28,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats small tables like large ones: keys are hot and nothing is broadcast."""
+    """A session that treats small tables like large ones: hot keys, buckets and no broadcasts."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "5")
+    session.conf.set(BUCKET_KEYS_SETTING, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

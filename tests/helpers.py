@@ -2,6 +2,8 @@
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -70,3 +72,23 @@ def texts_below(folder):
     """Every column of every Parquet file below a folder, printed."""
     tables = (pq.ParquetFile(path).read() for path in Path(folder).rglob("*.parquet"))
     return "\n".join(str(column.to_pylist()) for table in tables for column in table.columns)
+
+
+def metric(rows, node_name, name):
+    """Run a DataFrame and add up one metric over the plan's nodes of one kind."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(name).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_in_files(rows):
+    """How many rows the files that a DataFrame opens hold."""
+    return sum(pq.read_metadata(url2pathname(urlparse(f).path)).num_rows for f in rows.inputFiles())

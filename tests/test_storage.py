@@ -84,19 +84,6 @@ def test_small_upserts_are_merged_with_each_other_and_never_rewrite_the_table(
         assert_same_rows(reopen().read("things"), expected.items())
 
 
-def test_a_few_keys_are_looked_up_in_their_own_buckets_and_the_upserts(reopen, table, monkeypatch):
-    monkeypatch.setattr(store_module, "BUCKET_ROWS", 10)
-    rows, load = {str(number): number for number in range(100)}, reopen().begin()
-    load.replace("things", table(*rows.items()), bucket_by=["key"])
-    load.compact("things")
-    load.publish()
-    upsert(reopen(), table(("7", -1), ("new", -2)))
-    rows |= {"7": -1, "new": -2}
-    assert_same_rows(reopen().read("things"), rows.items())
-    near = dict(reopen().read("things", near=table(("7", 0), ("8", 0), ("new", 0))).collect())
-    assert {"7", "8", "new"} <= near.keys() and near.items() <= rows.items() and len(near) < 50
-
-
 def test_an_empty_upsert_leaves_the_table_as_it_is(reopen, table):
     upsert(reopen(), table(("a", 1)))
     before = reopen().tables
