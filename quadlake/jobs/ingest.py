@@ -91,6 +91,12 @@ def register_policy(store: Store, entity: str, service: str, paths: Sequence[str
     return register_policies(store, registration)
 
 
+def index_feed(store: Store, lines: DataFrame) -> DataFrame:
+    """Index ``lines``, parsing only those that are not among the store's ``seen_lines``."""
+    seen = store.read("seen_lines") if "seen_lines" in store else None
+    return feed.index_with_hashes(lines, seen)
+
+
 def record_changes(
     store: Store, lines: DataFrame, known: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:
@@ -101,16 +107,20 @@ def record_changes(
     date's rows and no others.
     """
     lines = on_dates(lines, run_dates)
-    index = feed.index_lines(lines)
+    index = index_feed(store, lines)
     records = feed.fail_batches(index)
     if "changes" in store:
         stored = store.read("changes").where(~F.col("run_date").isin(list(run_dates)))
-        others = stored.withColumn("kind", F.lit("record")).select(*index.columns)
-        records, index = records.unionByName(others), index.unionByName(others)
+        others = stored.withColumn("kind", F.lit("record")).drop("change_kind", "person_data")
+        records, index = union_all([records, others]), union_all([index, others])
     compared = on_dates(feed.compare_records(records, index, known), run_dates)
     changes = feed.changed_documents(lines, compared)
     replayed = small_table(store.spark, zip(run_dates), "run_date date")
     load = store.begin()
-    load.upsert("changes", changes, ["run_date"], replayed, partition_by=["run_date"])
+    together(
+        store.spark,
+        lambda: load.upsert("changes", changes, ["run_date"], replayed, ["run_date"]),
+        lambda: load.replace("seen_lines", feed.seen_lines(index)),
+    )
     load.publish()
     return store.read("changes")

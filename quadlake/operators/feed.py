@@ -1,7 +1,8 @@
 """The person feed, from NDJSON lines to the documents worth storing.
 
 Most records repeat the stored version. So every decision is taken on a narrow index of the lines,
-and only the changed documents are then rendered. Unredacted text never enters a shuffle.
+and only the changed documents are then rendered. A line that the last load saw byte for byte is not
+even parsed. Unredacted text never enters a shuffle: `bloom` picks the lines where they lie.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,18 @@ from pyspark.sql import functions as F
 
 from quadlake.actions import union_all
 from quadlake.entities import PERSON
+from quadlake.operators.bloom import apply_to_wanted
 from quadlake.operators.changes import IS_CHANGE, mark_changes
-from quadlake.operators.joins import fits_broadcast, look_up
+from quadlake.operators.joins import look_up
 from quadlake.operators.ordering import Timeline, position
 from quadlake.sources.arrays import reply_elements
-from quadlake.sources.ndjson import classify_lines, line_documents, line_fingerprints
+from quadlake.sources.ndjson import (
+    classify_lines,
+    hashed_fingerprints,
+    line_documents,
+    line_fingerprints,
+    line_hash,
+)
 from quadlake.storage.scratch import stage
 
 FEED_ORDER = ("run_date", "received_at", "line_id")
@@ -46,6 +54,23 @@ def index_lines(lines: DataFrame) -> DataFrame:
     return stage(line_fingerprints(lines).distinct())
 
 
+def index_with_hashes(lines: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Like `index_lines`, with a ``line_hash``. Lines that are `seen_lines` skip the parser."""
+    if seen is None:
+        return stage(hashed_fingerprints(lines).distinct())
+    hashes = lines.withColumn("line_hash", line_hash()).drop("line_text")
+    looked_up = stage(look_up(hashes, seen, "line_hash", "left"))
+    recognized = looked_up.where("person_id IS NOT NULL").withColumn("kind", F.lit("record"))
+    unknown = looked_up.where("person_id IS NULL")
+    parsed = apply_to_wanted(hashed_fingerprints, lines, unknown, "line_id")
+    return stage(parsed.unionByName(recognized).distinct())
+
+
+def seen_lines(index: DataFrame) -> DataFrame:
+    """What the next load needs of an `index_with_hashes` to recognise the same lines."""
+    return index.select("line_hash", "person_id", "fingerprint").dropna().distinct()
+
+
 def index_kinds(lines: DataFrame) -> DataFrame:
     """Like `index_lines`, but without the fingerprints, which need Python for every line."""
     return stage(classify_lines(lines).distinct())
@@ -86,11 +111,10 @@ def compare_records(records: DataFrame, index: DataFrame, known: DataFrame) -> D
 
 def changed_documents(lines: DataFrame, compared: DataFrame) -> DataFrame:
     """Add the redacted ``person_data`` to the changes among the ``compared`` records."""
-    changes = stage(compared.where(IS_CHANGE).drop("kind", "person_id"))
-    texts, wanted = lines.select("line_id", "line_text"), changes.select("line_id")
-    if fits_broadcast(wanted):
-        texts = texts.join(F.broadcast(wanted), "line_id", "left_semi")
-    documents = line_documents(texts).select("line_id", "person_id", "person_data")
+    changes = stage(compared.where(IS_CHANGE).drop("kind", "person_id", "line_hash"))
+    texts = lines.select("line_id", "line_text")
+    rendered = apply_to_wanted(line_documents, texts, changes, "line_id")
+    documents = rendered.select("line_id", "person_id", "person_data")
     return changes.join(documents.dropDuplicates(["line_id"]), "line_id")
 
 

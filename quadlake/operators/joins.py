@@ -8,12 +8,6 @@ from quadlake.actions import union_all
 from quadlake.operators.ordering import Timeline, last_known
 
 
-def fits_broadcast(keys: DataFrame, bytes_per_row: int = 8) -> bool:
-    """Whether a stored table of fixed-size keys is within the session's limit for broadcasts."""
-    settings = keys.sparkSession._jsparkSession.sessionState().conf()
-    return keys.count() * bytes_per_row <= settings.autoBroadcastJoinThreshold()
-
-
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ Every line has one ``kind``:
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadlake.entities import PERSON
@@ -78,6 +78,23 @@ def line_fingerprints(lines: DataFrame) -> DataFrame:
     return _parse_lines(lines, "fingerprint string", json_values.fingerprint).drop("removed")
 
 
+def line_hash() -> Column:
+    """A 128-bit digest of ``line_text`` and the redaction rules, computed in the JVM."""
+    ruled = F.concat(F.lit(f"{PERSON.sensitive}"), "line_text")
+    return F.unhex(F.substring(F.sha2(ruled, 256), 1, 32))
+
+
+def hashed_fingerprints(lines: DataFrame) -> DataFrame:
+    """Like `line_fingerprints`, plus the `line_hash` of a record from which nothing was redacted.
+
+    Beside the rest of its line, the hash would give a short redacted value away by trial.
+    """
+    hashed = lines.withColumn("line_hash", line_hash())
+    parsed = _parse_lines(hashed, "fingerprint string", json_values.fingerprint)
+    harmless = F.when(F.col("removed") == 0, F.col("line_hash"))
+    return parsed.withColumn("line_hash", harmless).drop("removed")
+
+
 def line_keys(lines: DataFrame) -> DataFrame:
     """Like `classify_lines`, but a redacted record has one row per ``path`` and ``json_type``."""
     parsed = _parse_lines(lines, f"keys {documents.KEY_COUNTS}", documents.count_keys)
