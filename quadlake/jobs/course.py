@@ -11,7 +11,6 @@ from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.layers import Layers, arrived_versions
 from quadlake.jobs.term import TermJob
 from quadlake.operators import courses
-from quadlake.operators.joins import matching
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Load
 
@@ -20,8 +19,7 @@ def store_courses(load: Load, layers: Layers, received: DataFrame) -> DataFrame:
     """Record what was lost of staged pages, append the changed courses, and return those."""
 
     def append_changes() -> DataFrame:
-        known = matching(layers.fingerprints(received), received, COURSE.keys)
-        changes = courses.changed_courses(received, known)
+        changes = courses.changed_courses(received, layers.fingerprints(received))
         versions = arrived_versions(changes, COURSE, courses.COURSE_POSITION)
         return layers.append_history(load, versions)
 
@@ -70,5 +68,5 @@ class CourseJob(DailyJob):
         )
         return load
 
-    def sizes_after(self, run_dates: list[date]) -> DataFrame:
-        return self.layers.sizes_after(run_dates)
+    def sizes_after(self, run_dates: list[date], before: tuple | None = None) -> DataFrame:
+        return self.layers.sizes_after(run_dates, before)

@@ -83,5 +83,8 @@ class DailyJob(ABC):
         """Write the tables of these runs, and their rows of ``runs``, without publishing them."""
 
     @abstractmethod
-    def sizes_after(self, run_dates: list[date]) -> DataFrame:
-        """``raw_rows``, ``current_rows`` and ``curated_rows`` after each of these finished runs."""
+    def sizes_after(self, run_dates: list[date], before: tuple | None = None) -> DataFrame:
+        """``raw_rows``, ``current_rows`` and ``curated_rows`` after each of these finished runs.
+
+        ``before`` has the three sizes before the last load, if that made exactly these runs.
+        """

@@ -2,12 +2,14 @@
 
 * ``history``: every version that differed from the one before it, by run date;
 * ``current``: each key's last version as sorted JSON, with its fingerprint;
-* ``curated``: each service's view of each current document, by service.
+* ``curated``: each service's view of each current document, by service, with the version of the
+  policies that cut it.
 
 A load compares incoming documents with the stored fingerprints and then writes only what changed.
+The last two tables are keyed, so it touches only the buckets of the keys that arrived.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,14 @@ from quadlake.operators.changes import IS_CHANGE, mark_changes
 from quadlake.operators.history import scrub
 from quadlake.operators.joins import matching
 from quadlake.operators.ordering import Timeline, latest_per_key, position, previous
-from quadlake.operators.policies import FULL_SERVICE, Policies, policies_in_force
+from quadlake.operators.policies import FULL_SERVICE, Policies, policies_in_force, policies_in_table
 from quadlake.operators.views import compare_views, service_views, view_count
-from quadlake.sources.tables import Inputs
+from quadlake.sources.tables import Inputs, on_dates
 from quadlake.storage.scratch import stage
 from quadlake.storage.store import Load, Store
 
+LAYERS = ("history", "current", "curated")
+
 # The order of stored versions. Those that were taken over have no run date and so come first.
 ARRIVAL_ORDER = ("run_date", "inserted_at", "ordinal")
 
@@ -70,25 +74,43 @@ def inherited_current(history: DataFrame, entity: Entity) -> DataFrame:
 
 def upsert_current(load: Load, entity: Entity, changed: DataFrame) -> DataFrame:
     """Insert new keys and replace the whole document of known ones; nothing is ever deleted."""
-    return load.upsert("current", changed, entity.keys)
+    return load.upsert("current", changed, entity.keys, bucket_by=entity.keys)
+
+
+def _versioned(load: Load, views: DataFrame, policies: Policies) -> DataFrame:
+    """Name the version of the policies in views that they cut, and in the load's publication."""
+    load.notes["policy_version"] = policies.version
+    return views.withColumn("policy_version", F.lit(policies.version).cast("long"))
 
 
 def replace_views(load: Load, entity: Entity, changed: DataFrame, policies: Policies) -> None:
     """Replace all curated rows of the ``changed`` documents, so that stale views disappear."""
-    views = service_views(changed, entity, policies)
-    load.upsert("curated", views, entity.keys, changed, partition_by=["service"])
+    views = _versioned(load, service_views(changed, entity, policies), policies)
+    load.upsert("curated", views, entity.keys, changed, ["service"], entity.keys)
+
+
+def _write_all_views(
+    load: Load, entity: Entity, current: DataFrame, policies: Policies, expected_keys: int = 0
+) -> None:
+    views = _versioned(load, service_views(current, entity, policies), policies)
+    load.replace("curated", views, ["service"], entity.keys, expected_keys)
 
 
 def rebuild_views(store: Store, entity: Entity, current: DataFrame, policies: Policies) -> None:
     """Publish the curated table afresh from all ``current`` documents."""
     load = store.begin()
-    load.replace("curated", service_views(current, entity, policies), partition_by=["service"])
+    _write_all_views(load, entity, current, policies)
     load.publish()
 
 
+def published_views(store: Store) -> DataFrame:
+    """The curated table as its consumers see it."""
+    return store.read("curated").drop("policy_version")
+
+
 def read_service(store: Store, service: str) -> DataFrame:
     """One service's curated rows; the files of other services are not opened."""
-    return store.read("curated").where(F.col("service") == service).drop("service")
+    return published_views(store).where(F.col("service") == service).drop("service")
 
 
 def backfill_views(
@@ -104,7 +126,8 @@ def backfill_views(
     differences = stage(compared.where("NOT old_data <=> new_data"))
     views = differences.where("action != 'deleted'").withColumnRenamed("new_data", entity.document)
     load = store.begin()
-    load.upsert("curated", views.select(*stored.columns), ["service", *entity.keys], differences)
+    views = _versioned(load, views, policies).select(*stored.columns)
+    load.upsert("curated", views, ["service", *entity.keys], differences)
     load.publish()
     return differences.drop("modified_at")
 
@@ -114,6 +137,11 @@ def policy_store(spark: SparkSession, lake: str) -> Store:
     return Store(spark, f"{lake}/policies")
 
 
+def registered_with(spark: SparkSession, lake: str, entity: Entity) -> Policies:
+    """The policies that the lake's own table holds right now."""
+    return policies_in_table(policy_store(spark, lake).read("policies"), entity)
+
+
 def policy_log(inputs: Inputs, lake: str | None) -> DataFrame:
     """The registrations of the input table together with those made in the lake."""
     log = inputs.read("service_policies")
@@ -123,40 +151,49 @@ def policy_log(inputs: Inputs, lake: str | None) -> DataFrame:
 
 
 class Layers:
-    """The history, current and curated tables of one entity in one store."""
+    """The history, current and curated tables of one entity in one store.
 
-    def __init__(self, store: Store, entity: Entity, policies: Policies):
-        self.store, self.entity, self.policies = store, entity, policies
+    Views are cut by the ``policies`` that ``read_policies`` last gave.
+    """
+
+    def __init__(self, store: Store, entity: Entity, read_policies: Callable[[], Policies]):
+        self.store, self.entity, self.read_policies = store, entity, read_policies
+        self.policies = read_policies()
 
     @classmethod
     def set_up(
         cls, store: Store, entity: Entity, inputs: Inputs, lake: str | None = None
     ) -> "Layers":
         """Open the layers under the policies in force, starting them from the given history."""
-        layers = cls(store, entity, policies_in_force(policy_log(inputs, lake), entity))
+        layers = cls(store, entity, lambda: policies_in_force(policy_log(inputs, lake), entity))
         if "history" not in store:
             layers.start_from(inputs.history(entity))
         return layers
 
-    def start_from(self, history: DataFrame) -> None:
+    def update_policies(self) -> None:
+        """Take up what was registered or revoked since, as a long-running writer must."""
+        self.policies = self.read_policies()
+
+    def start_from(self, history: DataFrame, **notes) -> None:
         """Publish the three tables as they follow from an existing history."""
         load, entity = self.store.begin(), self.entity
 
         def write_state() -> None:
+            keys = history.agg(F.approx_count_distinct(F.xxhash64(*entity.keys))).first()[0]
             rows = inherited_current(history, entity)
-            current = load.replace("current", rows, (), entity.keys, expected_rows=history.count())
-            replace_views(load, entity, current, self.policies)
+            current = load.replace("current", rows, (), entity.keys, keys)
+            _write_all_views(load, entity, current, self.policies, keys)
 
         together(
             self.store.spark,
             lambda: self.append_history(load, inherited_versions(history, entity)),
             write_state,
         )
-        load.publish()
+        load.publish(**notes)
 
     def fingerprints(self, arrived: DataFrame) -> DataFrame:
-        """What the ``arrived`` rows are compared with: the current fingerprints near their keys."""
-        return self.store.read("current", near=arrived).select(*self.entity.keys, "fingerprint")
+        """What the stored ``arrived`` rows are compared with: their keys' current fingerprints."""
+        return self.store.read_keys("current", arrived).select(*self.entity.keys, "fingerprint")
 
     def append_history(self, load: Load, versions: DataFrame) -> DataFrame:
         """Append ``versions`` and return them as written."""
@@ -167,13 +204,13 @@ class Layers:
         written = upsert_current(load, self.entity, last_versions(versions, self.entity))
         replace_views(load, self.entity, written, self.policies)
 
-    def load_versions(self, offered: DataFrame) -> None:
-        """Publish those of the staged, redacted versions that differ from the one before them."""
-        keys, load = self.entity.keys, self.store.begin()
-        known = matching(self.fingerprints(offered), offered, keys)
-        compared = mark_changes(offered, known, Timeline(offered, keys, ARRIVAL_ORDER))
-        self.refresh(load, self.append_history(load, compared.where(IS_CHANGE).drop("change_kind")))
-        load.publish()
+    def offer_versions(self, load: Load, offered: DataFrame) -> DataFrame:
+        """Store, and return, those of the staged, redacted versions that differ from the last."""
+        timeline = Timeline(offered, self.entity.keys, ARRIVAL_ORDER)
+        compared = mark_changes(offered, self.fingerprints(offered), timeline)
+        stored = self.append_history(load, compared.where(IS_CHANGE).drop("change_kind"))
+        self.refresh(load, stored)
+        return stored
 
     def _scrubbed(self, table: str) -> DataFrame:
         """A table without sensitive fields, in which every row has its document's fingerprint."""
@@ -187,14 +224,15 @@ class Layers:
         compared = timeline.annotate(versions, before=previous("fingerprint"))
         return compared.where("NOT before <=> fingerprint").drop("before")
 
-    def _views_after(self, current: DataFrame) -> DataFrame:
+    def _views_after(self, load: Load, current: DataFrame) -> DataFrame:
         """The curated table once ``current`` is stored. Keys whose row stays keep their views."""
         keys = list(self.entity.keys)
         state = F.struct(*keys, "fingerprint", "run_date", "modified_at", "ordinal").alias("state")
         before = self.store.read("current").select(state)
         altered = stage(current.select("*", state).join(before, "state", "left_anti").drop("state"))
         untouched = self.store.read("curated").join(altered, keys, "left_anti")
-        return service_views(altered, self.entity, self.policies).unionByName(untouched)
+        views = service_views(altered, self.entity, self.policies)
+        return _versioned(load, views, self.policies).unionByName(untouched)
 
     def scrub(self, drop_repeats: bool = False) -> list[str]:
         """Publish all three tables anew and at once, without sensitive fields.
@@ -216,7 +254,7 @@ class Layers:
         else:
             rewrite("history", self._scrubbed("history"))
             current = self._scrubbed("current")
-        rewrite("curated", self._views_after(rewrite("current", current)))
+        rewrite("curated", self._views_after(load, rewrite("current", current)))
         load.publish()
         return self.store.unused_folders()
 
@@ -278,20 +316,40 @@ class Layers:
         )
         return collect_small(growth, "run dates")
 
-    def sizes_after(self, run_dates: Sequence[date]) -> DataFrame:
-        """The size of each table after each run: its count now, less what later runs added."""
-        tables = ("history", "current", "curated")
-        growth, *counts = together(
-            self.store.spark,
-            lambda: self._growth_after(min(run_dates, default=date.max)),
-            *(self.store.read(table).count for table in tables),
-        )
+    def _added_by_last_load(self, run_dates: Sequence[date]) -> list[int]:
+        """The rows that each table gained from these runs, counted over their changed keys only."""
+        stored = on_dates(self.store.read("history"), run_dates)
+        before = Store(self.store.spark, self.store.folder, self.store.number - 1)
+        signed = [stored.selectExpr("1 AS history")] + [
+            matching(store.read(table, near=stored), stored, self.entity.keys).selectExpr(
+                f"{sign} AS {table}"
+            )
+            for table in LAYERS[1:]
+            for store, sign in ((self.store, 1), (before, -1))
+        ]
+        return [added or 0 for added in union_all(signed).groupBy().sum(*LAYERS).first()]
+
+    def sizes_after(self, run_dates: Sequence[date], before: tuple | None = None) -> DataFrame:
+        """The size of each table after each run: its size now, less what later runs added.
+
+        If the last load made just these runs and the sizes ``before`` it are given, no table is
+        counted again.
+        """
+        spark = self.store.spark
+
+        def sizes_now() -> list[int]:
+            if before is None:
+                return together(spark, *(self.store.read(table).count for table in LAYERS))
+            return list(map(sum, zip(before, self._added_by_last_load(run_dates))))
+
+        first = min(run_dates, default=date.max)
+        growth, counts = together(spark, lambda: self._growth_after(first), sizes_now)
 
         def size(table: str, count: int, run_date: date) -> int:
             return count - sum(run[table] for run in growth if run.step > run_date)
 
         return small_table(
-            self.store.spark,
-            [(day, *(size(*pair, day) for pair in zip(tables, counts))) for day in run_dates],
+            spark,
+            [(day, *(size(*pair, day) for pair in zip(LAYERS, counts))) for day in run_dates],
             "run_date date, raw_rows bigint, current_rows bigint, curated_rows bigint",
         )

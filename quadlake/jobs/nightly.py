@@ -14,27 +14,35 @@ from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
 from quadlake.sources.tables import Inputs
-from quadlake.storage.store import Store
+from quadlake.storage.store import Load, Store
 
 log = logging.getLogger(__name__)
 
 JOBS = {job.name: job for job in (TermJob, CourseJob, PersonJob)}
 
 
-def _missing_entries(run_log: Store, job: DailyJob) -> DataFrame:
+def _missing_entries(load: Load, job: DailyJob) -> DataFrame:
+    """Sizes are carried forward from the job's last entry if it has published only once since."""
+    run_log, counted_at = load.store, f"{job.name}_counted_at"
     runs = job.store.read("runs").select("run_date", F.lit(job.name).alias("job"), "status")
-    dates = job.finished_dates
+    dates, before = job.finished_dates, None
     if "runs" in run_log:
-        missing = runs.join(run_log.read("runs"), runs.columns, "left_anti")
-        dates = [run.run_date for run in collect_small(missing, "runs")]
-    return runs.join(job.sizes_after(dates), "run_date")
+        own = run_log.read("runs").where(F.col("job") == job.name)
+        entries = collect_small(union_all([runs, own]), "runs")
+        logged = {entry[:3]: entry[3:] for entry in entries if entry.raw_rows is not None}
+        dates = [entry.run_date for entry in entries if entry[:3] not in logged]
+        if dates and run_log.notes.get(counted_at) == job.store.number - 1:
+            before = logged[max(logged)]
+    if dates:
+        load.notes[counted_at] = job.store.number
+    return runs.join(job.sizes_after(dates, before), "run_date")
 
 
 def _log_runs(run_log: Store, jobs: list[DailyJob]) -> None:
     """Add the jobs' finished runs that the log lacks, even if an earlier night made them."""
     if behind := [job for job in jobs if run_log.notes.get(job.name) != job.store.number]:
-        entries = together(run_log.spark, *(partial(_missing_entries, run_log, j) for j in behind))
         load = run_log.begin()
+        entries = together(run_log.spark, *(partial(_missing_entries, load, job) for job in behind))
         load.upsert("runs", union_all(entries).coalesce(1), ["run_date", "job"])
         load.publish(**{job.name: job.store.number for job in behind})
 

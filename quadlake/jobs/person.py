@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from quadlake.actions import small_table, together, union_all
 from quadlake.entities import PERSON
 from quadlake.jobs.daily import DailyJob
+from quadlake.jobs.ingest import index_feed
 from quadlake.jobs.layers import Layers, arrived_versions
 from quadlake.operators import feed, payloads, population
-from quadlake.operators.lookups import bundle_entries
+from quadlake.operators.lookups import bundle_entries, needing_another_fetch
 from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.tables import Inputs, on_dates
 from quadlake.storage.scratch import stage
@@ -41,6 +42,11 @@ class Intake:
     def compare_with(self, known: DataFrame) -> DataFrame:
         return feed.compare_records(self.index, self.index, known)
 
+    def queue(self) -> DataFrame:
+        """The IDs whose lookup failed or of whom no document came."""
+        records = self.index.where("kind = 'record'")
+        return needing_another_fetch(self.bundles, records).drop("recovered_on")
+
     def summarize(self, stored: DataFrame) -> DataFrame:
         """Per run: population, errors by stage, what became of the records, and a status."""
         verdicts = [(day, None if day in self.healthy_dates else "abort") for day in self.run_dates]
@@ -79,7 +85,8 @@ class PersonJob(DailyJob):
     """Builds the population, writes its requests and stores the redacted replies that changed.
 
     A run in which any ID source failed or came back empty is logged as aborted and changes nothing.
-    Besides the three layers the job keeps the ``requests`` and a ``quarantine`` of lost lines.
+    Besides the three layers the job keeps the ``requests``, a ``quarantine`` of lost lines, each
+    run's ``queue`` of IDs to fetch again, and the ``seen_lines`` that the next load need not parse.
     """
 
     name = "person"
@@ -134,7 +141,7 @@ class PersonJob(DailyJob):
         healthy, people = self.gate(run_dates)
         lines = self._lines(healthy)
         bundles, index = together(
-            self.spark, lambda: self.bundles(healthy, people), lambda: feed.index_lines(lines)
+            self.spark, lambda: self.bundles(healthy, people), lambda: index_feed(self.store, lines)
         )
         asked = self._asked(bundles).selectExpr(*RUN_PERSON, "true AS asked")
         screened = (
@@ -151,7 +158,8 @@ class PersonJob(DailyJob):
 
     def append_history(self, load: Load, intake: Intake) -> DataFrame:
         """Append the redacted documents that changed, and return them as written."""
-        compared = intake.compare_with(self.layers.fingerprints(intake.index))
+        # Nearly everybody arrives each night, so picking out their keys first would gain nothing.
+        compared = intake.compare_with(self.layers.store.read("current", near=intake.index))
         changes = feed.changed_documents(intake.lines, compared)
         return self.layers.append_history(load, arrived_versions(changes, PERSON, ["line_id"]))
 
@@ -174,11 +182,13 @@ class PersonJob(DailyJob):
             store_replies,
             lambda: load.append("requests", self.requests(intake.bundles)),
             lambda: load.append("quarantine", feed.lost_lines(intake.index)),
+            lambda: load.append("queue", intake.queue(), partition_by=["run_date"]),
+            lambda: load.replace("seen_lines", feed.seen_lines(intake.index)),
         )
         return load
 
-    def sizes_after(self, run_dates: list[date]) -> DataFrame:
-        return self.layers.sizes_after(run_dates)
+    def sizes_after(self, run_dates: list[date], before: tuple | None = None) -> DataFrame:
+        return self.layers.sizes_after(run_dates, before)
 
 
 class LegacyPersonJob(PersonJob):

@@ -5,6 +5,7 @@ result shows what each service really saw, which a rebuild under today's policie
 """
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from quadlake.functions import documents
 from quadlake.functions.arrow import unpack
 from quadlake.jobs.ingest import register_policies
 from quadlake.jobs.layers import ARRIVAL_ORDER, Layers, inherited_versions, policy_store
-from quadlake.operators.policies import policies_in_table
+from quadlake.operators.policies import Policies, policies_in_table
 from quadlake.sources.tables import Inputs
 from quadlake.storage.scratch import scratch_scope, stage
 from quadlake.storage.store import Store
@@ -66,13 +67,17 @@ def replay(inputs: Inputs, lake: str) -> dict[Entity, Store]:
         raise ValueError(f"{lake} already holds tables; replay into a new folder")
 
     def begin(entity: Entity) -> list[Period]:
-        Layers(stores[entity], entity, {}).start_from(inputs.history(entity).where("false"))
+        nothing = inputs.history(entity).where("false")
+        Layers(stores[entity], entity, lambda: Policies({})).start_from(nothing)
         return _periods(inputs, entity)
 
     with scratch_scope():
         persons, courses = together(spark, lambda: begin(PERSON), lambda: begin(COURSE))
         for start, entity, versions in sorted(persons + courses, key=lambda period: period.start):
             known = register_policies(registry, log.where(F.col("registered_at") <= _moment(start)))
-            Layers(stores[entity], entity, policies_in_table(known, entity)).load_versions(versions)
+            layers = Layers(stores[entity], entity, partial(policies_in_table, known, entity))
+            load = layers.store.begin()
+            layers.offer_versions(load, versions)
+            load.publish()
         register_policies(registry, log)
     return stores

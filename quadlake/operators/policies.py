@@ -1,6 +1,6 @@
 """Service policies: the paths that each consuming service may see."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,8 +13,6 @@ FULL_SERVICE = "full"
 POLICY_KEYS = ("entity", "service")
 REGISTRATION_ORDER = ("registered_at", "registration_id")
 
-Policies = dict[str, list[str]]
-
 # A list's distinct paths, each with one leading slash; null and empty ones are dropped.
 _NAMED_PATHS = """array_distinct(filter(
     transform(paths, path -> concat('/', trim(LEADING '/' FROM path))), path -> path != '/'))"""
@@ -26,6 +24,14 @@ _REJECT_REASON = f"""CASE
     WHEN size(paths) > 0 AND size({_NAMED_PATHS}) = 0 THEN 'only_empty_paths' END"""
 
 
+class Policies(dict):
+    """The paths that each service may see; ``version`` counts the registrations behind them."""
+
+    def __init__(self, paths: Mapping[str, list[str]], version: int = 0):
+        super().__init__(paths)
+        self.version = version
+
+
 def ancestors_of(path: str) -> str:
     """SQL for the paths that ``path`` continues: '/a/b/c' gives '', '/a' and '/a/b'."""
     depths = f"sequence(1, regexp_count({path}, '/'))"
@@ -69,10 +75,11 @@ def accepted_registrations(log: DataFrame, entity: Entity) -> list[Row]:
     return sorted(registrations, key=lambda row: [row[name] for name in REGISTRATION_ORDER])
 
 
-def policies_after(registrations: Iterable[Row]) -> Policies:
+def policies_after(registrations: Sequence[Row]) -> Policies:
     """The paths per service once the registrations are applied; an empty list ends a service."""
     latest = {registration.service: registration.paths for registration in registrations}
-    return {service: paths for service, paths in sorted(latest.items()) if paths}
+    in_force = {service: paths for service, paths in sorted(latest.items()) if paths}
+    return Policies(in_force, version=len(registrations))
 
 
 def policies_in_force(log: DataFrame, entity: Entity) -> Policies:
@@ -82,5 +89,5 @@ def policies_in_force(log: DataFrame, entity: Entity) -> Policies:
 
 def policies_in_table(registered: DataFrame, entity: Entity) -> Policies:
     """The paths that each of an entity's services may see by a table of `registered_policies`."""
-    own = _narrowed(registered.where(F.col("entity") == entity.name))
-    return policies_after(collect_small(own, "policies"))
+    own = collect_small(_narrowed(registered.where(F.col("entity") == entity.name)), "policies")
+    return Policies(policies_after(own), version=sum(policy.revisions for policy in own))

@@ -102,25 +102,33 @@ def views_when_modified(
             audiences[known] = _Audience(entity, policies_after(registrations[:known]))
         return audiences[known].rendered_views(text)
 
-    return _fan_out(current, entity, views_of_the_time, entity.document, "modified_at")
+    moments = F.lit([time.isoformat() for time in times]).cast("array<timestamp_ntz>")
+    version = F.size(F.filter(moments, lambda moment: moment <= F.col("modified_at")))
+    views = _fan_out(current, entity, views_of_the_time, entity.document, "modified_at")
+    return views.withColumn("policy_version", version.cast("long"))
 
 
-def as_records(rows: DataFrame, entity: Entity, *labels: str) -> DataFrame:
-    """Current or curated rows in columns that all entities share, with the ``labels`` kept.
+def with_record_columns(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Add the columns that all entities share: ``entity``, ``record_key`` and ``document``.
 
     ``record_key`` is a single key column as it is, and several as a JSON array.
     """
     parts = [f"trim(BOTH '[]' FROM {json_text(f'array({key})')})" for key in entity.keys]
     listed = f"concat('[', concat_ws(',', {', '.join(parts)}), ']')"
     return rows.selectExpr(
+        "*",
         f"'{entity.name}' AS entity",
-        *labels,
         f"{listed if len(parts) > 1 else entity.keys[0]} AS record_key",
         f"{entity.document} AS document",
-        "modified_at",
     )
 
 
+def as_records(rows: DataFrame, entity: Entity, *labels: str) -> DataFrame:
+    """Current or curated rows in just the `with_record_columns`, their time and the ``labels``."""
+    shared = with_record_columns(rows, entity)
+    return shared.select("entity", *labels, "record_key", "document", "modified_at")
+
+
 def compare_views(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
     """Pair up two curated tables: ``action``, ``old_data``, ``new_data`` and the new time."""
     keys = ["service", *entity.keys]

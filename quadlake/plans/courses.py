@@ -9,7 +9,7 @@ from quadlake.actions import together, union_all
 from quadlake.entities import COURSE
 from quadlake.functions import documents
 from quadlake.jobs import export
-from quadlake.jobs.layers import rebuild_views
+from quadlake.jobs.layers import published_views, rebuild_views
 from quadlake.operators import courses, relations, terms, views
 from quadlake.operators.changes import latest_fingerprints, latest_versions
 from quadlake.operators.courses import COURSE_POSITION
@@ -66,7 +66,7 @@ def course_service_views(spark: SparkSession, source: Source, lake: str | None =
     current = latest_versions(inputs.history(COURSE), COURSE)
     policies = policies_in_force(inputs.read("service_policies"), COURSE)
     rebuild_views(store, COURSE, current, policies)
-    return store.read("curated")
+    return published_views(store)
 
 
 def shred_course_sections(spark: SparkSession, source: Source) -> DataFrame:

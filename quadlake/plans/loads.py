@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadlake.actions import together
 from quadlake.functions import documents
 from quadlake.jobs.course import CourseJob
+from quadlake.jobs.layers import published_views
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
 from quadlake.jobs.term import TermJob
@@ -32,7 +33,7 @@ def course_load(
     job = CourseJob(open_inputs(spark, source), lake)
     together(spark, TermJob(job.inputs, job.lake).run, lambda: job.layers)
     job.run(run_dates)
-    return job.store.read("curated")
+    return published_views(job.store)
 
 
 def person_load(
@@ -46,7 +47,7 @@ def person_load(
     """Run the person job and return the curated person table: what each service sees."""
     job = PersonJob(open_inputs(spark, source), lake, id_batch_size, term_batch_rows)
     job.run(run_dates)
-    return job.store.read("curated")
+    return published_views(job.store)
 
 
 def person_load_legacy(

@@ -1,12 +1,16 @@
 """Queries that maintain the policy, current and curated tables and serve their consumers."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quadlake.actions import together
-from quadlake.entities import PERSON
+from quadlake.actions import together, union_all
+from quadlake.entities import COURSE, PERSON, Entity
 from quadlake.jobs import layers
 from quadlake.jobs.ingest import register_policies
-from quadlake.operators import feed, ordering, policies, views
+from quadlake.jobs.serving import read_records
+from quadlake.operators import courses, feed, ordering, policies, views
 from quadlake.operators.changes import IS_CHANGE
 from quadlake.operators.feed import FEED_ORDER
 from quadlake.plans.history import latest_per_key
@@ -43,10 +47,11 @@ def effective_policy_paths(spark: SparkSession, source: Source) -> DataFrame:
 def upsert_current(spark: SparkSession, source: Source, lake: str | None = None) -> DataFrame:
     """Store the current table, upsert the feed's changes, and tell what happened to each person."""
     inputs, store = open_inputs(spark, source), Store(spark, lake)
-    stored, lines, start = inputs.history(PERSON), inputs.read("person_lines"), store.begin()
+    stored = layers.inherited_current(inputs.history(PERSON), PERSON)
+    lines, start = inputs.read("person_lines"), store.begin()
     current, index = together(
         spark,
-        lambda: start.replace("current", layers.inherited_current(stored, PERSON)),
+        lambda: start.replace("current", stored, bucket_by=PERSON.keys),
         lambda: feed.index_lines(lines),
     )
     start.publish()
@@ -67,7 +72,7 @@ def fan_out_services(spark: SparkSession, source: Source, lake: str | None = Non
     """Rebuild the curated person table: each service's view of every current person."""
     store, allowed = Store(spark, lake), _person_policies(open_inputs(spark, source))
     layers.rebuild_views(store, PERSON, latest_per_key(spark, source), allowed)
-    return store.read("curated")
+    return layers.published_views(store)
 
 
 def scan_service(spark: SparkSession, source: Source, service: str = "storm_alerts") -> DataFrame:
@@ -111,7 +116,7 @@ def policy_backfill(spark: SparkSession, source: Source, lake: str | None = None
     if "curated" not in store:
         load = store.begin()
         past_views = views.views_when_modified(current, PERSON, registrations)
-        load.replace("curated", past_views, partition_by=["service"])
+        load.replace("curated", past_views, ["service"], PERSON.keys)
         load.publish()
     return layers.backfill_views(store, PERSON, current, policies.policies_after(registrations))
 
@@ -120,3 +125,30 @@ def service_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """For each service, only those person versions that changed what it may see."""
     inputs = open_inputs(spark, source)
     return views.change_feed(inputs.history(PERSON), PERSON, _person_policies(inputs))
+
+
+def _keys_in_demand(inputs: Inputs) -> dict[Entity, DataFrame]:
+    """The persons for whom corrections were sent in, and the courses of the newest run."""
+    newest = inputs.read("course_responses", inputs.run_dates("course_responses")[-1:])
+    return {
+        PERSON: inputs.read("person_patches").dropna(subset=PERSON.keys),
+        COURSE: courses.accepted_courses(courses.cast_keys(courses.flatten_pages(newest))),
+    }
+
+
+def read_by_key(
+    spark: SparkSession, source: Source, keys: Mapping[Entity, DataFrame] | None = None
+) -> DataFrame:
+    """Store a lake, then read some keys' documents and views from it and report unknown keys.
+
+    Without ``keys`` these are the corrected persons and the courses of the newest run.
+    """
+    inputs, lake = open_inputs(spark, source), scratch_folder(spark)
+
+    def serve(entity: Entity, asked: DataFrame) -> DataFrame:
+        layers.Layers.set_up(Store(spark, f"{lake}/{entity.name}"), entity, inputs)
+        found = views.with_record_columns(read_records(lake, entity, asked), entity)
+        return found.select("entity", "record_key", "layer", "service", "document", "modified_at")
+
+    requests = (keys or _keys_in_demand(inputs)).items()
+    return union_all(together(spark, *(partial(serve, *request) for request in requests)))

@@ -15,9 +15,11 @@ def load_layers(responses: DataFrame, layers: Layers, every: str | None = None)
     """Keep the course layers and quarantine up to date, for all terms.
 
     A piece must hold whole run dates, in date order: a page's answer depends on all of its tries.
+    Each piece is published under the policies that are in force when it begins.
     """
 
     def write_piece(piece: DataFrame, load: Load) -> None:
+        layers.update_policies()
         received = stage(receive_pages(piece), layers.store.spark)
         layers.refresh(load, store_courses(load, layers, received))
 

@@ -1,7 +1,8 @@
 """Streams over the person feed. A malformed line is set aside alone and fails no batch.
 
 What is known per person is a stored table rather than Spark's keyed state: keyed state hands all of
-a person's lines in a piece to one task, and a placeholder account can hold much of the feed.
+a person's lines in a piece to one task, and a placeholder account can hold much of the feed. The
+table is keyed, so a piece reads the buckets of its own persons however long the stream has run.
 """
 
 from collections.abc import Callable
@@ -24,17 +25,19 @@ from quadlake.streaming.sink import dates_of, start_loading
 
 PROGRESS_WINDOW = "15 seconds"
 
+# Parquet can skip files by a number, but not by a time without a zone.
+_RECEIVED_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+
 
 def _log_new_lines(piece: DataFrame, load: Load, read: Callable = line_fingerprints) -> DataFrame:
     """Append to ``lines`` the index of those that no earlier piece held, and return it."""
-    index = read(piece).distinct()
+    index = read(piece).distinct().withColumn("received_micros", F.expr(_RECEIVED_MICROS))
     if "lines" in load.store:
         # A copy has its original's date and time, so other files of the log are skipped.
-        days, time = piece.selectExpr("collect_set(run_date)", "string(min(received_at))").first()
-        seen = on_dates(load.store.read("lines"), days)
-        seen = seen.where(F.col("received_at") >= F.lit(time).cast("timestamp_ntz"))
+        days, first = piece.selectExpr("collect_set(run_date)", f"min({_RECEIVED_MICROS})").first()
+        seen = on_dates(load.store.read("lines"), days).where(F.col("received_micros") >= first)
         index = index.join(seen, "line_id", "left_anti")
-    return load.append("lines", index, partition_by=["run_date"])
+    return load.append("lines", index, partition_by=["run_date"]).drop("received_micros")
 
 
 def lost_line_counts(store: Store) -> DataFrame:
@@ -43,12 +46,15 @@ def lost_line_counts(store: Store) -> DataFrame:
 
 
 def load_layers(lines: DataFrame, layers: Layers, every: str | None = None) -> StreamingQuery:
-    """Keep the three person layers up to date from pieces that come in feed order."""
+    """Keep the three person layers up to date from pieces that come in feed order.
+
+    Each piece is published under the policies that are in force when it begins.
+    """
 
     def write_piece(piece: DataFrame, load: Load) -> None:
+        layers.update_policies()
         index = _log_new_lines(piece, load)
-        known = matching(layers.fingerprints(index), index, PERSON.keys)
-        compared = feed.compare_records(index, index, known)
+        compared = feed.compare_records(index, index, layers.fingerprints(index))
         versions = arrived_versions(feed.changed_documents(piece, compared), PERSON, ["line_id"])
         layers.refresh(load, layers.append_history(load, versions))
 
@@ -61,10 +67,7 @@ def emit_changes(lines: DataFrame, store: Store, every: str | None = None) -> St
 
     def write_piece(piece: DataFrame, load: Load) -> None:
         index = _log_new_lines(piece, load)
-        if "known" in store:
-            known = matching(store.read("known", near=index), index, PERSON.keys)
-        else:
-            known = load.replace("known", nobody, bucket_by=PERSON.keys)
+        known = store.read_keys("known", index) if "known" in store else nobody
         timeline = Timeline(index, PERSON.keys, feed.FEED_ORDER)
         changes = mark_changes(index.where("kind = 'record'"), known, timeline).where(IS_CHANGE)
         steps = union_all(
@@ -76,7 +79,7 @@ def emit_changes(lines: DataFrame, store: Store, every: str | None = None) -> St
         numbered = timeline.annotate(steps, version_no=running_total("step")).drop("step")
         emitted = load.append("versions", feed.changed_documents(piece, numbered))
         last = latest_per_key(emitted.select(*known.columns), PERSON.keys, ["version_no"])
-        load.upsert("known", last, PERSON.keys)
+        load.upsert("known", last, PERSON.keys, bucket_by=PERSON.keys)
 
     return start_loading(lines, store, write_piece, every)
 

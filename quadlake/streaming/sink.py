@@ -1,7 +1,8 @@
 """Write a stream to a store, one published load per piece.
 
 What a stream must remember lies in the store's tables, by run date, and not in Spark's state. So
-nothing grows in the executors, no row is ever too late, and a piece reads only its own dates.
+nothing grows in the executors, no row is ever too late, and a piece reads only its own dates. The
+small loads of successive pieces are merged as they pile up.
 """
 
 from collections.abc import Callable
@@ -43,6 +44,8 @@ def start_loading(
         load = store.begin()
         with scratch_scope():
             write_piece(piece, load)
+        for table in list(load.tables):
+            load.tidy(table)
         load.publish(last_piece=name)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -11,7 +11,7 @@ from quadlake.functions.documents import sorted_json
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.ingest import ingest_ndjson, register_policies
 from quadlake.jobs.lake import LakeInputs
-from quadlake.jobs.layers import Layers, upsert_current
+from quadlake.jobs.layers import Layers, published_views, upsert_current
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
@@ -61,8 +61,10 @@ def test_several_nights_give_the_same_lake_as_one(spark, model, loaded_lake):
         ("course", "runs", model.course_run_summary()),
         ("person", "curated", model.person_load()),
         ("person", "runs", model.person_run_summary()),
+        ("person", "queue", [row[:-1] for row in model.reprocess_queue()]),
     ):
-        assert_same_rows(Store(spark, f"{loaded_lake}/{job}").read(table), expected)
+        stored = Store(spark, f"{loaded_lake}/{job}").read(table)
+        assert_same_rows(stored.drop("policy_version"), expected)
 
 
 def test_repeating_the_nights_writes_nothing(inputs, model, loaded_lake):
@@ -109,11 +111,11 @@ def test_a_run_that_stops_after_its_history_write_shows_nothing(inputs, model, l
         patch.setattr(Layers, "refresh", fail)
         PersonJob(inputs, lake).run()
     restarted = PersonJob(inputs, lake)
-    assert_same_rows(restarted.store.read("curated"), model.fan_out_services())
+    assert_same_rows(published_views(restarted.store), model.fan_out_services())
     assert restarted.store.read("history").count() == len(model.all_versions("person"))
 
     restarted.run()
-    assert_same_rows(restarted.store.read("curated"), model.person_load())
+    assert_same_rows(published_views(restarted.store), model.person_load())
     assert restarted.store.read("history").count() == len(model.person_load_resume())
 
 
@@ -138,6 +140,16 @@ def test_a_date_that_fails_keeps_those_before_it(inputs, model, lake, monkeypatc
     assert_same_rows(logged, expected)
 
 
+def test_sizes_are_carried_forward_over_the_changed_keys(inputs, model, lake):
+    job, (first, second, *_) = PersonJob(inputs, lake), sorted(model.healthy())
+    sizes = {day: counts for day, name, _, *counts in model.nightly_load() if name == job.name}
+    for day in (first, second):
+        job.run([day])
+    wrongly_logged = tuple(size + 1000 for size in sizes[first])
+    carried = job.sizes_after([second], wrongly_logged)
+    assert_same_rows(carried, [(second, *(size + 1000 for size in sizes[second]))])
+
+
 def test_an_aborted_run_writes_only_its_log_row(inputs, model, lake):
     job = PersonJob(inputs, lake)
     layers = dict(job.layers.store.tables)
@@ -192,7 +204,7 @@ def test_repeating_the_upsert_changes_nothing(spark, odd_dir, model, lake):
 def test_replacing_changed_persons_equals_a_full_rebuild(spark, odd_dir, model, lake):
     publishing.replace_by_key(spark, odd_dir, lake)
     history, _ = store_changes(model.versions(PERSON.name), model.records())
-    assert_same_rows(Store(spark, lake).read("curated"), model.curated(PERSON.name, history))
+    assert_same_rows(published_views(Store(spark, lake)), model.curated(PERSON.name, history))
 
 
 def test_a_rebuild_keeps_nothing_of_the_old_table(spark, odd_dir, empty_dir, lake):
@@ -202,7 +214,7 @@ def test_a_rebuild_keeps_nothing_of_the_old_table(spark, odd_dir, empty_dir, lak
 
 def test_a_backfill_leaves_the_views_of_the_newest_policies(spark, odd_dir, model, lake):
     assert not publishing.policy_backfill(spark, odd_dir, lake).isEmpty()
-    assert_same_rows(Store(spark, lake).read("curated"), model.fan_out_services())
+    assert_same_rows(published_views(Store(spark, lake)), model.fan_out_services())
     assert publishing.policy_backfill(spark, odd_dir, lake).isEmpty()
 
 

@@ -1,20 +1,25 @@
 """Streams over odd rows that are restarted between pieces and made to replay one."""
 
+import json
+import os
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from quadlake.entities import COURSE, PERSON
-from quadlake.jobs.layers import Layers
+from quadlake.jobs.ingest import register_policy
+from quadlake.jobs.layers import Layers, policy_store, published_views
 from quadlake.operators.feed import FEED_ORDER
 from quadlake.plans.population import classify_population
 from quadlake.sources.tables import Inputs, read_stream
+from quadlake.storage import store as store_module
 from quadlake.storage.scratch import stage
-from quadlake.storage.store import Load, Store
+from quadlake.storage.store import BUCKET_KEYS_SETTING, Load, Store
 from quadlake.streaming import courses, lookups, persons
-from tests.helpers import assert_same_rows, write_rows
+from tests.helpers import assert_same_rows, rows_in_files, write_rows
 from tests.model import laws, model_of
 from tests.model.base import ordered
 from tests.odd_inputs import RUN_DATES
@@ -71,7 +76,7 @@ def test_person_layers(strained, odd_dir, model, deliver, reopen, lines):
         return persons.load_layers(stream, Layers.set_up(store, PERSON, Inputs(strained, odd_dir)))
 
     deliver("person_lines", lines, start)
-    assert_same_rows(reopen().read("curated"), model.stream_layered_load())
+    assert_same_rows(published_views(reopen()), model.stream_layered_load())
     set_aside = persons.lost_line_counts(reopen()).where("reason = 'malformed'").collect()
     malformed = sum(row[-1] for row in model.stream_load_progress())
     assert sum(row["count"] for row in set_aside) == malformed
@@ -122,6 +127,79 @@ def test_course_layers(strained, odd_dir, model, deliver, reopen):
     assert_same_rows(layers(reopen()).current_with_versions(), model.stream_course_load())
 
 
+def made_up_line(piece, place, person_id, **fields):
+    text = json.dumps({"type": "record", "data": {"personid": person_id, **fields}})
+    landing = {"run_date": RUN_DATES[0], "received_at": datetime(2026, 1, 1, 0, piece)}
+    return landing | {"line_id": 1000 * piece + place, "batch_id": piece, "line_text": text}
+
+
+def made_up_page(piece, place, course_id, **fields):
+    details = {"academicCareer": "UGRD", "term": {"code": 2261}}
+    group = {"termDetails": details, "courses": [{"v2": {"courseId": course_id}, **fields}]}
+    answer = {"response_id": piece, "attempt": 1, "http_status": 200, "body": json.dumps([group])}
+    return made_up_line(piece, place, course_id) | answer | {"strm": "2261", "page_id": piece}
+
+
+@pytest.mark.parametrize(
+    "entity, table, start, made_up",
+    [
+        (PERSON, "person_lines", persons.load_layers, made_up_line),
+        (COURSE, "course_responses", courses.load_layers, made_up_page),
+    ],
+)
+def test_a_revocation_reaches_the_next_piece_of_a_running_stream(
+    spark, empty_dir, tmp_path, entity, table, start, made_up
+):
+    def arrive(piece):
+        publication = store.number + 1
+        write_rows(tmp_path / "draft.parquet", table, [made_up(piece, 0, str(piece), a=1, b=2)])
+        (tmp_path / "draft.parquet").rename(inbox / f"{piece}.parquet")
+        while store.number < publication:
+            stream.processAllAvailable()
+
+    lake, inbox = f"{tmp_path}/lake", tmp_path / "inbox"
+    inbox.mkdir()
+    register_policy(policy_store(spark, lake), entity.name, "old", ["/a"])
+    store = Store(spark, f"{lake}/{entity.name}")
+    layers = Layers.set_up(store, entity, Inputs(spark, empty_dir), lake)
+    stream = start(read_stream(spark, table, str(inbox)), layers, every="100 milliseconds")
+    try:
+        arrive(1)
+        register_policy(policy_store(spark, lake), entity.name, "old", [])
+        register_policy(policy_store(spark, lake), entity.name, "new", ["/b"])
+        arrive(2)
+    finally:
+        stream.stop()
+    views = store.read("curated").selectExpr("minute(modified_at)", "service", "policy_version")
+    assert_same_rows(views, [(1, "old", 1), (1, "full", 1), (2, "new", 3), (2, "full", 3)])
+    assert store.notes["policy_version"] == 3
+
+
+def test_no_piece_reads_more_state_than_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", 3)
+    pieces, capacity, session, reads = 8, 40, spark.newSession(), []
+    session.conf.set(BUCKET_KEYS_SETTING, capacity)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    for piece in range(pieces):
+        others = [f"P{place}" for place in range(300)] if piece == 0 else [f"new{piece}"]
+        rows = [made_up_line(piece, *one, a=one[0]) for one in enumerate(others + ["hot"] * 50)]
+        write_rows(tmp_path / "inbox" / f"{piece}.parquet", "person_lines", rows)
+        os.utime(tmp_path / "inbox" / f"{piece}.parquet", (piece + 1, piece + 1))
+
+    def measured(store, name, keys, read_keys=Store.read_keys):
+        reads.append(rows_in_files(rows := read_keys(store, name, keys)))
+        return rows
+
+    monkeypatch.setattr(Store, "read_keys", measured)
+    store = Store(session, f"{tmp_path}/store")
+    stream = read_stream(session, "person_lines", f"{tmp_path}/inbox", files_per_piece=1)
+    persons.emit_changes(stream, store).awaitTermination()
+    assert len(reads) == pieces - 1 and max(reads) <= 2 * capacity
+    assert len(store.tables["lines"].loads) == 4
+    hot = store.read("versions").where("person_id = 'hot'").select("version_no")
+    assert_same_rows(hot, zip(range(1, 50 * pieces + 1)))
+
+
 @pytest.fixture
 def population(strained, odd_dir):
     return stage(classify_population(strained, odd_dir))
