@@ -53,11 +53,11 @@ ID_SOURCES = Endpoint(
     Retry(3, delay=30),
     in_flight=5,
     per="source_name",
-    listing=("CAMPUS_ID", "PERSON_ID", "PersonId"),
+    row_keys=("data", "rows", "ET_EMP_LIST", "resources"),
 )
 TERM_CALENDAR = Endpoint(("run_date",), Retry(3, delay=30), in_flight=1)
 COURSE_PAGES = Endpoint(
-    ("run_date", "strm", "page_id"), Retry(3, delay=30), in_flight=4, listing=("courses",)
+    ("run_date", "strm", "page_id"), Retry(3, delay=30), in_flight=4, row_keys=("courses",)
 )
 TERM_LOOKUPS = Endpoint(
     ("run_date", "person_id", "lookup_role"), Retry(5, delay=10, backoff=3), in_flight=10
@@ -70,6 +70,7 @@ PERSON_DOCUMENTS = Endpoint(
     kept="records array<struct<person_id: string, person_data: string>>",
     # A batch takes minutes, so a stop costs well under an hour.
     wave=40,
+    senders=8,
 )
 LEGACY_PERSON_DOCUMENTS = replace(PERSON_DOCUMENTS, in_flight=8, accept=redacted_array)
 

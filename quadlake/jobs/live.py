@@ -104,7 +104,8 @@ class LiveInputs(Inputs):
     def complete_requests(self, name: str, requests: DataFrame) -> DataFrame:
         """The rows that a service is sent. Without a ``page_id`` all its pages are asked in turn.
 
-        Override this for a service whose pages are known beforehand and can be asked side by side.
+        Override this for a list that can be read side by side: give a row to each ``page_id``, or
+        to each ``cursor`` at which it can be entered, with the number of that ``first_page``.
         """
         return requests
 

@@ -3,10 +3,15 @@
 The caller supplies ``send(request, attempt)``, which gets a request row as a dict and returns
 ``(http_status, body)``. An exception counts as a timeout. Spark repeats a task whose executor is
 lost, so requests must be safe to send again; turn speculation off to keep the limit exact.
+
+For a list that comes in pages, ``send`` may return a third value: the cursor of the next page,
+which it then finds as ``cursor`` in that request, or None after the last page.
 """
 
+import math
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched, count
@@ -20,8 +25,9 @@ from pyspark.sql.types import StructType
 
 from quadlake.functions.arrow import to_arrow
 from quadlake.functions.json_values import CONTAINERS, fingerprint, members, parse, try_parse
+from quadlake.operators.ordering import Timeline, position
 
-Send = Callable[[dict[str, Any], int], tuple[int | None, str | None]]
+Send = Callable[[dict[str, Any], int], tuple]
 
 # A result describes its last try; ``retried`` has the same for each try before that one.
 _TRY = "attempts int, http_status int, error string, received_at timestamp_ntz, elapsed_ms int"
@@ -29,6 +35,8 @@ RESULT = f"outcome string, {_TRY}, retried array<struct<{_TRY}>>"
 
 PAGE_ID = "page_id"
 _NOT_FOUND = 404
+# A list fails once it has repeated this many pages in a row: the service must be ignoring them.
+MAX_REPEATED_PAGES = 20
 
 # Replies can be large, so a task hands them on in small groups.
 REPLIES_PER_BATCH = 64
@@ -70,7 +78,9 @@ class Endpoint:
         accept: turns a 2xx body into what is kept, or None if the reply is unusable.
         kept: the name and type of what ``accept`` returns.
         wave: how many requests are sent before their results are published.
-        listing: for a service with pages, the JSON keys whose values are what a page lists.
+        row_keys: for a service with pages, the JSON keys of the arrays that hold a page's rows.
+        senders: up to this many threads of one task share a queue of requests, so that a slow
+            request holds back no other. With more than one, ``send`` must be safe for threads.
     """
 
     identity: Sequence[str]
@@ -80,54 +90,81 @@ class Endpoint:
     accept: Callable[[str], Any] = json_body
     kept: str = "body string"
     wave: int = 10_000
-    listing: Sequence[str] = ()
+    row_keys: Sequence[str] = ()
+    senders: int = 1
+
+    @property
+    def lanes(self) -> int:
+        """The tasks that send at once under one limit."""
+        return math.ceil(self.in_flight / self.senders)
 
     def _try(self, send: Send, request: dict[str, Any], attempt: int) -> tuple:
-        """(http_status, error, what is kept) of one try."""
+        """(http_status, error, what is kept) of one try, and its cursor if it gave one."""
         try:
-            status, body = send(request, attempt)
+            status, body, *cursor = send(request, attempt)
         except Exception as failure:
             # The message may quote the reply, which has not been redacted.
             return None, type(failure).__name__, None
         if status is None or not 200 <= status <= 299:
-            return status, "timeout" if status is None else "bad_status", None
+            return status, "timeout" if status is None else "bad_status", None, *cursor
         kept = None if body is None else self.accept(body)
-        return status, "bad_body" if kept is None else None, kept
+        return status, "bad_body" if kept is None else None, kept, *cursor
 
-    def call(self, send: Send, request: dict[str, Any]) -> tuple:
-        """The `RESULT` of one request, and what is kept."""
+    def call(self, send: Send, request: dict[str, Any]) -> tuple[tuple, list]:
+        """The `RESULT` of one request with what is kept, and a list of the cursor that it gave."""
         tries = []
         for attempt in self.retry:
             start = time.monotonic()
-            status, error, kept = self._try(send, request, attempt)
+            status, error, kept, *cursor = self._try(send, request, attempt)
             elapsed_ms = round(1000 * (time.monotonic() - start))
             now = datetime.now(UTC).replace(tzinfo=None)
             tries.append((attempt, status, error, now, elapsed_ms))
             if error is None:
                 break
-        return "failed" if error else "ok", *tries.pop(), tries, kept
+        return ("failed" if error else "ok", *tries.pop(), tries, kept), cursor
 
-    def calls(self, send: Send, request: dict[str, Any]) -> Iterator[tuple[dict, tuple]]:
-        """The request and its `call`; or, if it leaves the page open, each page and its call.
+    def _row_arrays(self, body: str) -> list[list]:
+        """The arrays of rows in a page. An empty body is one without rows."""
+        if not (content := parse(body)):
+            return [[]]
+        found = members(content)
+        return [item for _, key, item in found if key in self.row_keys and isinstance(item, list)]
+
+    def _pages(self, send: Send, request: dict[str, Any]) -> Iterator[tuple[dict, tuple]]:
+        """Each page of a list with its result, numbered from the request's ``first_page`` or 1.
 
-        Pages count from 1. They end before the first that is not found, lists nothing or lists what
-        an earlier one did, as a service without pages will. They also end with one that fails.
+        A service that gives cursors says itself where its list ends. Another's ends before the
+        first page that is not found or whose row arrays are empty, or with a page that fails. What
+        a page lists never ends it, so a blank or repeated page in the middle loses nothing.
         """
-        if PAGE_ID in request or PAGE_ID not in self.identity:
-            yield request, self.call(send, request)
-            return
-        seen = set()
-        for number in count(1):
-            page = request | {PAGE_ID: number}
-            _, _, status, *_, body = result = self.call(send, page)
-            found = members(parse(body)) if body else ()
-            listed = fingerprint([item for _, key, item in found if key in self.listing and item])
-            is_new = listed != fingerprint([]) and listed not in seen
-            if number == 1 or is_new or not (body or status == _NOT_FOUND):
-                yield page, result
-            if not is_new:
+        first, seen, repeats = request.get("first_page", 1), set(), 0
+        for number in count(first):
+            page = {"cursor": None} | request | {PAGE_ID: number}
+            result, cursor = self.call(send, page)
+            _, attempts, status, _, *timing, body = result
+            if cursor:
+                request, mark, is_last = request | {"cursor": cursor[0]}, cursor, cursor == [None]
+            else:
+                mark = self._row_arrays(body) if body else []
+                is_beyond_end = status == _NOT_FOUND or bool(mark) and not any(mark)
+                if is_beyond_end and number > first and page["cursor"] is None:
+                    return
+                is_last = is_beyond_end or not body
+            digest = fingerprint(mark)
+            repeats = repeats + 1 if digest in seen else 0
+            if repeats == MAX_REPEATED_PAGES:
+                result, is_last = ("failed", attempts, status, "endless", *timing, None), True
+            yield page, result
+            if is_last:
                 return
-            seen.add(listed)
+            seen.add(digest)
+
+    def calls(self, send: Send, request: dict[str, Any]) -> Iterator[tuple[dict, tuple]]:
+        """The request and its result; or, if it leaves the page open, each page and its result."""
+        if PAGE_ID in request or PAGE_ID not in self.identity:
+            yield request, self.call(send, request)[0]
+        else:
+            yield from self._pages(send, request)
 
     def named_by(self, requests: DataFrame) -> list[str]:
         """The columns of the identity that ``requests`` fill in, which may lack the page."""
@@ -135,18 +172,35 @@ class Endpoint:
 
 
 def _in_lanes(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Place the requests under one limit on ``in_flight`` partitions, which each send in turn."""
-    lanes = endpoint.in_flight
-    lane = F.pmod(F.hash(*endpoint.named_by(requests)), F.lit(lanes))
-    if endpoint.per is None:
-        return requests.repartitionById(lanes, lane)
-    blocks = requests.sparkSession.sparkContext.defaultParallelism // lanes + 1
-    block = F.pmod(F.hash(endpoint.per), F.lit(blocks))
-    return requests.repartitionById(blocks * lanes, block * lanes + lane)
+    """Deal the requests under one limit to its lanes in turn, so they differ by one at most."""
+    lanes, blocks, block = endpoint.lanes, 1, F.lit(0)
+    if endpoint.per is not None:
+        blocks = requests.sparkSession.sparkContext.defaultParallelism // lanes + 1
+        block = F.pmod(F.hash(endpoint.per), F.lit(blocks))
+    queued = requests.withColumn("_block", block)
+    order = dict.fromkeys(filter(None, [endpoint.per, *endpoint.named_by(requests)]))
+    placed = Timeline(queued, ["_block"], order).annotate(queued, _place=position())
+    lane = F.expr(f"int(_block * {lanes} + _place % {lanes})")
+    return placed.repartitionById(blocks * lanes, lane).drop("_block", "_place")
+
+
+def _side_by_side(calls: Iterable[Iterator], senders: int) -> Iterator[Iterable]:
+    """Make ``senders`` of the calls at a time, starting the next as soon as any has ended."""
+    if senders == 1:
+        yield from calls
+        return
+    with ThreadPoolExecutor(senders) as pool:
+        running = set()
+        for call in calls:
+            running.add(pool.submit(list, call))
+            if len(running) > senders:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in ended)
+        yield from (future.result() for future in as_completed(running))
 
 
 def fetch(requests: DataFrame, endpoint: Endpoint, send: Send) -> DataFrame:
-    """One result or error per request or page. Evaluating it sends them, so write it once."""
+    """A result or error per stored request or page. Evaluating it sends them, so write it once."""
     identity = list(endpoint.identity)
     reply = StructType.fromDDL(f"{RESULT}, {endpoint.kept}")
     paged = requests.withColumn(PAGE_ID, F.lit(1).cast("long"))
@@ -154,11 +208,11 @@ def fetch(requests: DataFrame, endpoint: Endpoint, send: Send) -> DataFrame:
     arrow_type = to_arrow_type(schema)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        calls = (endpoint.calls(send, row) for batch in batches for row in batch.to_pylist())
         results = (
             (*(asked[name] for name in identity), *result)
-            for batch in batches
-            for request in batch.to_pylist()
-            for asked, result in endpoint.calls(send, request)
+            for call in _side_by_side(calls, endpoint.in_flight // endpoint.lanes)
+            for asked, result in call
         )
         for group in batched(results, REPLIES_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(to_arrow(list(group), arrow_type))

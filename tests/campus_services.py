@@ -12,7 +12,10 @@ FAKE_SSN = "000-00-0000"
 
 
 def campus(staff=("E1",), person_api_is_up=True):
-    """Three students on a page each, of whom one has terms; the given staff; and one course."""
+    """Three students, of whom one has terms; the given staff; and one course.
+
+    The students come on a page each, with a blank and a repeated page between them.
+    """
 
     def calendar(request, attempt):
         term = dict.fromkeys(map(str.upper, TERM_WIDTHS), "Y")
@@ -22,14 +25,14 @@ def campus(staff=("E1",), person_api_is_up=True):
     def courses(request, attempt):
         details = {"academicCareer": "UGRD", "term": {"code": request["strm"]}}
         course = {"v2": {"courseId": "007", "sessionCode": "1"}, "title": "Optics"}
-        return 200, json.dumps([{"termDetails": details, "courses": [course]}])
+        return 200, json.dumps([{"termDetails": details, "courses": [course]}]), None
 
     def ids(request, attempt):
         if request["source_kind"] == "records":
-            page = ["S1", "S3", "S2"][request["page_id"] - 1 :][:1]
+            page = ["S1", "", "S3", "S3", "S2"][request["page_id"] - 1 :][:1]
             return 200, json.dumps({"data": [{"CAMPUS_ID": one} for one in page]})
         active = [{"PERSON_ID": one, "EMP_STATUS": "3 - Active"} for one in staff]
-        return 200, json.dumps({"ET_EMP_LIST": active})
+        return 200, json.dumps({"ET_EMP_LIST": active}), None
 
     def terms_of(request, attempt):
         terms = [{"CAMPUS_ID": "S1", "STRM": "2261"}] if request["person_id"] == "S1" else []

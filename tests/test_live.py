@@ -4,11 +4,13 @@ from datetime import date
 import pytest
 
 from quadlake import cli
+from quadlake.actions import small_table
 from quadlake.jobs import fetching
 from quadlake.jobs.fetching import ENDPOINTS
 from quadlake.jobs.live import LiveInputs, person_ledger, run_live, run_live_persons
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
+from quadlake.jobs.updates import PERSON_UPDATES, update_persons, with_stored_state
 from quadlake.plans.requests import request_reliability
 from quadlake.sources.remote import Retry
 from quadlake.storage.store import Store
@@ -109,3 +111,33 @@ def test_an_empty_source_aborts_and_a_failed_batch_is_counted(
     inputs.fetch_for([TODAY], job)
     assert inputs.read("lookup_responses").count() == lookups
     assert_same_rows(job.run().select("status", "batch_errors", "inserted"), [outcome])
+
+
+def test_an_update_makes_up_for_the_replies_that_a_night_lost(spark, folders):
+    inputs = LiveInputs(spark, *folders, campus(person_api_is_up=False), IMPATIENT)
+    run_live_persons(inputs, [TODAY])
+    cli.main(["update", *folders, "tests.campus_services:SERVICES"])
+    job = PersonJob(inputs, inputs.lake, id_batch_size=1)
+    everybody = ("S1", "S2", "S3", "E1")
+    assert_same_rows(job.store.read("updates"), [(TODAY, one, "new") for one in everybody])
+
+    def send(request, attempt, usual=campus()["person_lines"]):
+        record = '{"type":"record","data":{"personid":"S2","email":"a"}}'
+        unusual = {"S2": record if attempt == 6 else record[:-1], "S3": "{", "Nobody": record}
+        (one,) = request["person_ids"]
+        return (200, unusual[one]) if one in unusual else usual(request, attempt)
+
+    ids = small_table(spark, zip(["S1", "S1", "S2", "S3", "Nobody", None]), "person_id string")
+    impatient = replace(PERSON_UPDATES, retry=Retry(PERSON_UPDATES.retry.attempts))
+    outcomes = update_persons(job, ids, send, impatient)
+    assert_same_rows(
+        with_stored_state(job.store, outcomes).select("person_id", "outcome", "versions"),
+        [
+            ("S1", "unchanged", 1),
+            ("S2", "changed", 2),
+            ("S3", "failed", 1),
+            ("Nobody", "no_document", 0),
+        ],
+    )
+    assert job.store.notes["failed_update_requests"] == 1
+    assert FAKE_SSN not in texts_below(job.lake)

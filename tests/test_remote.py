@@ -10,7 +10,7 @@ import pytest
 
 from quadlake.actions import small_table
 from quadlake.jobs import fetching
-from quadlake.sources.remote import Endpoint, Retry, fetch
+from quadlake.sources.remote import MAX_REPEATED_PAGES, Endpoint, Retry, fetch
 from quadlake.storage.store import Load, Store
 from tests.helpers import assert_same_rows, texts_below
 from tests.model.base import grouped
@@ -74,22 +74,77 @@ def test_a_fetch_that_stopped_halfway_sends_only_the_rest(spark, tmp_path, monke
     assert landed.count() == 50
 
 
+PAGED = Endpoint(["source", "page_id"], Retry(1), in_flight=2, row_keys=["ids"])
+
+
 def test_pages_are_asked_until_the_list_ends_or_one_fails(spark):
     def send(request, attempt):
         ending = {"empty": (200, '{"ids":[]}'), "missing": (404, ""), "down": (503, "")}
-        if request["source"] == "unpaged" or request["page_id"] <= 3:
-            return 200, json.dumps({"ids": [request["source"] == "unpaged" or request["page_id"]]})
+        if request["source"] == "unpaged":
+            return 200, '{"ids":[1]}', None
+        if request["page_id"] <= 3:
+            return 200, json.dumps({"ids": [request["page_id"]]})
         return ending[request["source"]]
 
     sources = small_table(spark, zip(["empty", "missing", "down", "unpaged"]), "source string")
-    endpoint = Endpoint(["source", "page_id"], Retry(1), in_flight=2, listing=["ids"])
     expected = [(name, page, "ok") for name in ("empty", "missing", "down") for page in (1, 2, 3)]
     assert_same_rows(
-        fetch(sources, endpoint, send).select("source", "page_id", "outcome"),
+        fetch(sources, PAGED, send).select("source", "page_id", "outcome"),
         [*expected, ("down", 4, "failed"), ("unpaged", 1, "ok")],
     )
 
 
+def paged_through(send):
+    """(error, body) of each page of one list."""
+    return [(result[3], result[-1]) for _, result in PAGED.calls(send, {"source": "any"})]
+
+
+def test_blank_and_repeated_pages_in_the_middle_lose_nothing():
+    pages = ['{"ids":["a"]}', '{"ids":[null,""]}', '{"ids":["a"]}', '{"note":1}', '{"ids":["b"]}']
+    replies = [*((200, page) for page in pages), (200, "[]")]
+    found = paged_through(lambda request, _: replies[request["page_id"] - 1])
+    assert found == [(None, page) for page in pages]
+
+
+def test_cursors_lead_past_empty_and_failed_pages_to_the_end_mark():
+    replies = {None: (200, '{"ids":[]}', "x"), "x": (503, "", 0), 0: (200, '{"ids":[1]}', None)}
+    found = paged_through(lambda request, _: replies[request["cursor"]])
+    assert found == [(None, '{"ids":[]}'), ("bad_status", None), (None, '{"ids":[1]}')]
+    replies["x"] = 404, ""
+    assert paged_through(lambda request, _: replies[request["cursor"]]) == found[:2]
+
+
+@pytest.mark.parametrize("reply", [(200, '{"ids":[1]}'), (200, '{"ids":[1]}', "same")])
+def test_a_list_that_never_ends_fails(reply):
+    *pages, last = paged_through(lambda request, _: reply)
+    assert len(pages) == MAX_REPEATED_PAGES and last == ("endless", None)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_lanes_differ_by_one_request_at_most(request, session):
+    requests = request.getfixturevalue(session).range(43, numPartitions=7)
+    results = fetch(requests, Endpoint(["id"], Retry(1), in_flight=5), lambda *_: (200, "[]"))
+    lanes = results.selectExpr("spark_partition_id() AS lane").collect()
+    assert sorted(Counter(lanes).values()) == [8, 8, 9, 9, 9]
+
+
+def test_a_slow_request_holds_back_no_other(spark, tmp_path):
+    def send(request, attempt):
+        start = time.monotonic()
+        patience = 20 if request["id"] == 0 else 0
+        while len([*tmp_path.iterdir()]) < 29 and time.monotonic() < start + patience:
+            time.sleep(0.01)
+        time.sleep(0.01)
+        (tmp_path / str(request["id"])).touch()
+        return 200, json.dumps([start, time.monotonic()])
+
+    endpoint = Endpoint(["id"], Retry(1), in_flight=3, senders=8)
+    results = sorted(fetch(spark.range(30), endpoint, send).collect())
+    spans = [json.loads(row.body) for row in results]
+    assert len(spans) == 30 and all(start < spans[0][1] for start, _ in spans)
+    assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) == 3
+
+
 def test_the_older_person_api_answers_with_one_array():
     reply = '[{"personid":"U1","personBasic":{"ssn":"000-00-0000"}},{"personid":""},7]'
     assert fetching.redacted_array(reply) == [("U1", '{"personBasic":{},"personid":"U1"}')]
