@@ -4,8 +4,9 @@ After `with_parsed`, each function takes and returns Spark SQL text, for use in
 ``where`` or ``F.expr``. Arguments are expressions written by the programmer, never data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from quadlake.functions.arrow import column_function
 from quadlake.functions.json_values import CONTAINERS, Fields, outline, render, try_parse
@@ -18,6 +19,9 @@ _SPELLED_OTHERWISE = (
     r"r'[0-9](?:[eE][-+]?[0-9]+\b|[0-9.]{37})|\\u(?:00[01]|[d-fD-F])|[\x{E000}-\x{FFFF}]'"
 )
 
+# A text within these bounds is far from the JVM parser's limits on nesting and on a key's length.
+_PLAIN_CONTAINERS, _PLAIN_BYTES = 400, 40_000
+
 
 def bind(value: str, name: str, body: str) -> str:
     """Evaluate ``value`` once and let ``body`` use it as ``name``."""
@@ -36,6 +40,20 @@ def parse_strictly(text: str) -> str:
     return bind(text, "json", bind(pair, "pair", first))
 
 
+def _parse_container(text: str, only_if: str = "true") -> str:
+    """`parse_strictly` for objects and arrays whose text, as ``source``, passes a test."""
+    is_wanted = rf"source RLIKE r'\A\s*[\[{{]' AND {only_if}"
+    return bind(text, "source", f"if({is_wanted}, {parse_strictly('source')}, NULL)")
+
+
+def _outline(text: str, read: Fields) -> Column:
+    def outline_of(source):
+        value = try_parse(source)
+        return render(outline(value, read)) if type(value) in CONTAINERS else None
+
+    return F.parse_json(column_function(outline_of, "string")(F.expr(text)))
+
+
 def with_parsed(rows: DataFrame, text: str, name: str, read: Fields) -> DataFrame:
     """Add a VARIANT with the ``read`` fields of a JSON object or array; null for any other text.
 
@@ -43,24 +61,35 @@ def with_parsed(rows: DataFrame, text: str, name: str, read: Fields) -> DataFram
     from a broken one. So the exact parser decides the few texts that it refuses or would misspell,
     and hands back their `outline`.
     """
-
-    def outline_of(source):
-        value = try_parse(source)
-        return render(outline(value, read)) if type(value) in CONTAINERS else None
-
-    is_simple = r"source RLIKE r'\A\s*[\[{]'"
-    if read.texts or read.leaves:
-        is_simple += f" AND NOT source RLIKE {_SPELLED_OTHERWISE}"
-    quick = bind(text, "source", f"if({is_simple}, {parse_strictly('source')}, NULL)")
-    exact = column_function(outline_of, "string")(F.expr(f"if(_quick IS NULL, {text}, NULL)"))
+    is_spelled = bool(read.texts or read.leaves)
+    quick = _parse_container(text, f"NOT ({is_spelled} AND source RLIKE {_SPELLED_OTHERWISE})")
+    exact = _outline(f"if(_quick IS NULL, {text}, NULL)", read)
     # As a generator's output a text is parsed once, however many filters look at it.
     return (
         rows.selectExpr("*", f"explode(array({quick})) AS _quick")
-        .select("*", F.explode(F.array(F.coalesce("_quick", F.parse_json(exact)))).alias(name))
+        .select("*", F.explode(F.array(F.coalesce("_quick", exact))).alias(name))
         .drop("_quick")
     )
 
 
+def is_plain(text: str) -> str:
+    """Whether the JVM's parser alone can judge and spell a text, as far as its look can tell."""
+    is_shallow = rf"regexp_count({text}, r'[\[{{]') < {_PLAIN_CONTAINERS}"
+    is_small = f"""octet_length({text}) < {2 * _PLAIN_CONTAINERS}
+                   OR octet_length({text}) < {_PLAIN_BYTES} AND {is_shallow}"""
+    return f"(({is_small}) AND NOT {text} RLIKE {_SPELLED_OTHERWISE}) IS NOT FALSE"
+
+
+def with_plainly_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """`with_parsed` without any Python, for texts that are `is_plain`."""
+    return rows.selectExpr("*", f"explode(array({_parse_container(text)})) AS {name}")
+
+
+def with_exactly_parsed(rows: DataFrame, text: str, name: str, read: Fields) -> DataFrame:
+    """`with_parsed` for texts that the JVM need not try first."""
+    return rows.select("*", F.explode(F.array(_outline(text, read))).alias(name))
+
+
 def keys_of(*paths: str) -> set[str]:
     """The keys that paths such as ``/email/address`` name."""
     return {key for path in paths for key in path.removeprefix("/").split("/")}
@@ -104,6 +133,47 @@ def as_number(value: str) -> str:
     return f"if({numeric}, cast({value} AS double), NULL)"
 
 
+def _with_variant_leaves(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = (f"`{member.name}`: {_with_variant_leaves(member.dataType)}" for member in kind)
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_variant_leaves(kind.elementType)}>"
+    return "variant"
+
+
+def _with_typed_leaves(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = (
+            f"'{member.name}', {_with_typed_leaves(f'{value}.`{member.name}`', member.dataType)}"
+            for member in kind
+        )
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, item -> {_with_typed_leaves('item', kind.elementType)})"
+    boolean = f"if(schema_of_variant({value}) = 'BOOLEAN', cast({value} AS boolean), NULL)"
+    leaves = {"string": as_string(value), "double": as_number(value), "boolean": boolean}
+    return leaves[kind.simpleString()]
+
+
+def _field_names(kind: DataType) -> set[str]:
+    if isinstance(kind, StructType):
+        return set(kind.names).union(*(_field_names(member.dataType) for member in kind))
+    return _field_names(kind.elementType) if isinstance(kind, ArrayType) else set()
+
+
+def with_typed(rows: DataFrame, column: str, kind: StructType) -> DataFrame:
+    """Turn a column of JSON objects into structs and arrays of strings, doubles and booleans.
+
+    Unlike ``from_json`` this converts nothing and loses no neighbour: a field or element of another
+    JSON type alone becomes null. Names match exactly.
+    """
+    parsed = with_parsed(rows, column, "_parsed", Fields(keys=_field_names(kind)))
+    shaped = f"try_cast(_parsed AS {_with_variant_leaves(kind)})"
+    typed = bind(shaped, "shaped", _with_typed_leaves("shaped", kind))
+    return parsed.withColumn(column, F.expr(typed)).drop("_parsed")
+
+
 def digits_as_int(text: str) -> str:
     """ASCII digits, with optional sign and surrounding spaces, as a 32-bit integer; else null."""
     return rf"if({text} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({text} AS int), NULL)"

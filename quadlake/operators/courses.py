@@ -57,11 +57,17 @@ def _listed_courses(fingerprinted: bool) -> Column:
     return extract(list_courses, f"array<{_COURSE_ROW}>")
 
 
+def _answers(responses: DataFrame) -> DataFrame:
+    """Each page's answer as it was landed, or nulls. Other tries and copies are only checked."""
+    answer = from_answer("struct(response_id, received_at, http_status, body)").alias("answer")
+    checked = with_extract(responses, extract(bool, "boolean"))
+    return checked.groupBy(*PAGE).agg(answer).select(*PAGE, "answer.*")
+
+
 def _pages(responses: DataFrame, fingerprinted: bool) -> DataFrame:
     """One row per requested page with its ``courses``; ``response_id`` is null if it failed."""
-    answer = from_answer("struct(response_id, received_at, content AS courses)").alias("answer")
-    listed = with_extract(responses, _listed_courses(fingerprinted))
-    return listed.groupBy(*PAGE).agg(answer).select(*PAGE, "answer.*")
+    listed = with_extract(_answers(responses), _listed_courses(fingerprinted))
+    return listed.selectExpr(*PAGE, "response_id", "received_at", "content AS courses")
 
 
 def flatten_pages(responses: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from quadlake.actions import small_table
-from quadlake.operators.courses import of_active_terms
+from quadlake.operators.courses import flatten_pages, of_active_terms
 from quadlake.operators.feed import changed_documents, read_records
+from quadlake.operators.lookups import request_entries
 from quadlake.plans import catalog
 from quadlake.sources.tables import Inputs
-from tests.helpers import plan_of
+from tests.helpers import metric, plan_of
+from tests.model import model_of
 from tests.odd_inputs import RUN_DATES
 
 
@@ -30,7 +32,7 @@ def plan(spark, sample_dir):
         ("select_active_periods", 1, 1),
         ("effective_policy_paths", 1, 0),
         ("roster_changes", 1, 1),
-        ("flatten_courses", 1, 1),
+        ("flatten_courses", 1, 2),
         ("version_diff", 1, 1),
         ("service_change_feed", 1, 1),
         ("classify_population", 2, 1),
@@ -72,7 +74,7 @@ def test_no_unredacted_text_is_shuffled(request, sample_dir, session):
     compared = lines.selectExpr("line_id", "if(line_id % 9 = 0, 'new', 'unchanged') AS change_kind")
     changed = changed_documents(lines, compared)
     assert shuffled_columns(changed) & {"line_id", "line_text"} == {"line_id"}
-    assert ("LeftSemi" in plan_of(changed)) == (session == "spark")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(changed))
 
 
 def test_copies_and_failed_batches_are_found_without_moving_documents(spark, sample_dir):
@@ -80,6 +82,18 @@ def test_copies_and_failed_batches_are_found_without_moving_documents(spark, sam
     assert not shuffled_columns(records) & {"line_text", "person_data"}
 
 
+def test_courses_are_built_only_after_the_answer_is_chosen(spark, sample_dir):
+    courses = flatten_pages(Inputs(spark, sample_dir).read("course_responses"))
+    assert "ArrowEvalPython" in plan_of(courses).partition("Aggregate")[0]
+
+
+def test_ordinary_lookup_bodies_meet_no_python_worker(spark, sample_dir):
+    entries = request_entries(Inputs(spark, sample_dir).read("lookup_responses"))
+    bodies = [row.body or "" for row in model_of(sample_dir).table("lookup_responses")]
+    huge = sum(len(body) > 20_000 for body in bodies)
+    assert metric(entries, "ArrowEvalPython", "pythonNumRowsReceived") == huge < len(bodies) / 20
+
+
 def test_only_the_pages_of_active_terms_are_read(spark, sample_dir):
     active = small_table(spark, [(RUN_DATES[0], "2258")], "run_date date, strm string")
     pages = of_active_terms(Inputs(spark, sample_dir).read("course_responses"), active)
