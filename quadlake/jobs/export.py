@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from quadlake.actions import union_all
 from quadlake.entities import Entity
-from quadlake.operators.joins import matching
-from quadlake.sources.database import DatabaseTable
+from quadlake.sources.database import READERS, DatabaseTable
 from quadlake.storage.scratch import scratch_scope, stage
 from quadlake.storage.store import Store
 
@@ -39,11 +38,13 @@ def summarize(target: DatabaseTable, batches: DataFrame) -> Export:
     return export
 
 
-def _differences(target: DatabaseTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _differences(
+    target: DatabaseTable, rows: DataFrame, readers: int = READERS
+) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that the table lacks or holds otherwise, and the keys that only it holds."""
     keys, columns = list(target.keys), target.schema.names
     digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("_digest")
-    held = stage(target.read(rows.sparkSession).select(*keys, digest))
+    held = stage(target.read(rows.sparkSession, readers).select(*keys, digest))
     differing = rows.select(*columns, digest).join(held, held.columns, "left_anti")
     return differing, held.join(rows, keys, "left_anti")
 
@@ -63,7 +64,7 @@ class DatabaseCopy:
     """The tables ``<entity>_current`` and ``<entity>_curated``, which are created if need be.
 
     A key's rows change in both or in neither. ``limits`` are the ``batch_size`` in keys, the number
-    of concurrent ``writers`` and the ``retry`` of a batch.
+    of concurrent ``writers`` and the ``retry`` of a batch. A table is read by ``readers`` tasks.
     """
 
     def __init__(
@@ -72,15 +73,16 @@ class DatabaseCopy:
         entity: Entity,
         connect: Callable[[], Any],
         placeholder: str = "?",
+        readers: int = READERS,
         **limits,
     ):
-        self.store, self.entity, self.limits = store, entity, limits
+        self.store, self.entity, self.readers, self.limits = store, entity, readers, limits
         self.tables: dict[str, DatabaseTable] = {}
         for layer, keys in (("current", entity.keys), ("curated", (*entity.keys, "service"))):
             schema = store.read(layer).select(*keys, entity.document, "modified_at").schema
             name = f"{entity.name}_{layer}"
             self.tables[layer] = DatabaseTable(connect, name, schema, keys, placeholder)
-            self.tables[layer].create()
+            self.tables[layer].create(indexed=keys[len(entity.keys) :])
 
     def _outdated_keys(self, since: date | None) -> DataFrame:
         keys = self.entity.keys
@@ -89,7 +91,7 @@ class DatabaseCopy:
         return union_all(
             rows.select(*keys)
             for layer, table in self.tables.items()
-            for rows in _differences(table, self.store.read(layer))
+            for rows in _differences(table, self.store.read(layer), self.readers)
         ).distinct()
 
     def publish(self, since: date | None = None) -> Export:
@@ -101,10 +103,7 @@ class DatabaseCopy:
         """
         with scratch_scope():
             outdated = stage(self._outdated_keys(since))
-            documents, views = (
-                matching(self.store.read(layer, near=outdated), outdated, self.entity.keys)
-                for layer in self.tables
-            )
+            documents, views = (self.store.read_keys(layer, outdated) for layer in self.tables)
             current, curated = self.tables.values()
             batches = current.write_with_details(documents, curated, views, **self.limits)
             return summarize(current, batches)
@@ -112,6 +111,11 @@ class DatabaseCopy:
     def read(self) -> DataFrame:
         """What the database holds, by ``layer``. Current rows have an empty ``service``."""
         return union_all(
-            table.read(self.store.spark).withColumn("layer", F.lit(layer))
+            table.read(self.store.spark, self.readers).withColumn("layer", F.lit(layer))
             for layer, table in self.tables.items()
         ).fillna("", "service")
+
+    def read_service(self, service: str) -> DataFrame:
+        """One service's views; the database sends no other row."""
+        views = self.tables["curated"].read(self.store.spark, self.readers, {"service": service})
+        return views.drop("service")

@@ -54,8 +54,8 @@ class TermJob(DailyJob):
         valid_dates = [run.run_date for run in runs if run.replaces_snapshot]
         if valid_dates or "raw" not in self.store:
             snapshot = on_dates(rows, valid_dates[-1:]).where("row_no IS NOT NULL")
-            raw = snapshot.select("acad_career", "strm", "term_data", "run_date")
-            typed = snapshot.select(*terms.TERM_COLUMNS, "run_date")
+            raw = snapshot.select(*terms.TERM_KEY, "term_data", "modified_at", "run_date")
+            typed = snapshot.select(*terms.TERM_COLUMNS, "modified_at", "run_date")
             writes += [lambda: load.replace("raw", raw), lambda: load.replace("current", typed)]
         together(self.spark, *writes)
         return load
@@ -66,7 +66,7 @@ class TermJob(DailyJob):
             return small_table(self.spark, [], "published_on date, strm string")
         return self.store.read("windows").where(F.col("acad_career") == self.career)
 
-    def sizes_after(self, run_dates: list[date]) -> DataFrame:
+    def sizes_after(self, run_dates: list[date], before: tuple | None = None) -> DataFrame:
         return on_dates(self.store.read("runs"), run_dates).selectExpr(
             "run_date",
             "snapshot_rows AS raw_rows",

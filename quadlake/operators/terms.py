@@ -57,16 +57,21 @@ def _calendars(responses: DataFrame) -> DataFrame:
     return (
         with_extract(responses, extract(_list_terms, f"array<struct<{texts}>>"))
         .groupBy("run_date")
-        .agg(from_answer("content").alias("content"), F.expr("NOT bool_or(usable) AS failed"))
-        .selectExpr("run_date", "failed", "posexplode_outer(content) AS (place, term)")
-        .selectExpr("run_date", "place + 1 AS row_no", "term.*", "failed")
+        .agg(
+            from_answer("content").alias("content"),
+            from_answer("received_at").alias("modified_at"),
+            F.expr("NOT bool_or(usable) AS failed"),
+        )
+        .selectExpr("*", "posexplode_outer(content) AS (place, term)")
+        .selectExpr("run_date", "place + 1 AS row_no", "term.*", "modified_at", "failed")
         .withColumn("rownumber", F.expr(digits_as_int("rownumber")))
     )
 
 
 def shred_terms(responses: DataFrame) -> DataFrame:
     """One typed row per term of each run's answer. Nothing is trimmed or cut."""
-    return _calendars(responses).where("row_no IS NOT NULL").drop("term_data", "failed")
+    rows = _calendars(responses).where("row_no IS NOT NULL")
+    return rows.drop("term_data", "modified_at", "failed")
 
 
 def with_violations(terms: DataFrame) -> DataFrame:
@@ -143,7 +148,10 @@ def review_calendars(responses: DataFrame) -> DataFrame:
 def publishable_windows(reviewed: DataFrame) -> DataFrame:
     """The active terms of every run and career that breaks no constraint and repeats no term."""
     return reviewed.where("is_active AND run_is_valid AND window_is_valid").selectExpr(
-        f"'{ACTIVE_TERMS_SERVICE}' AS service", *TERM_COLUMNS, "run_date AS published_on"
+        f"'{ACTIVE_TERMS_SERVICE}' AS service",
+        *TERM_COLUMNS,
+        "modified_at",
+        "run_date AS published_on",
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadlake.actions import together, union_all
 from quadlake.jobs.course import CourseJob
@@ -12,10 +13,11 @@ from quadlake.jobs.export import DatabaseCopy, Export
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.replay import replay
 from quadlake.jobs.term import TermJob
+from quadlake.jobs.term_export import TermCopy
 from quadlake.operators.views import as_records
 from quadlake.sources.database import BATCH_SIZE, WRITERS, sqlite_database
 from quadlake.sources.tables import Source, open_inputs
-from quadlake.storage.scratch import scratch_folder
+from quadlake.storage.scratch import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -78,3 +80,22 @@ def publish_to_database(
     return union_all(
         as_records(copy.read(), copy.entity, "layer", "service") for copy in copies.values()
     )
+
+
+def publish_terms_to_database(
+    spark: SparkSession, source: Source, connect: Callable | None = None, placeholder: str = "?"
+) -> DataFrame:
+    """Carry each term run into a database, and return what its three tables held after each.
+
+    ``connect`` opens a DB-API connection. Without it, a SQLite file in the scratch folder is used.
+    """
+    responses = open_inputs(spark, source).read("term_responses")
+    connect = connect or sqlite_database(f"{scratch_folder(spark)}/terms.sqlite")
+    copy = TermCopy(spark, connect, placeholder)
+    held = copy.read()
+
+    def held_after(run_date: date | None) -> DataFrame:
+        return held.select(F.lit(run_date).cast("date").alias("run_date"), "*")
+
+    states = [stage(held_after(run_date)) for run_date in copy.follow(responses)]
+    return union_all(states or [held_after(None).where("false")])

@@ -1,23 +1,26 @@
-"""Export to a relational table in small transactions.
+"""Write relational tables in small transactions, and read them in parallel by ranges of a key.
 
 Spark's JDBC writer makes each partition one transaction and fails the job on a lasting error.
 Here every batch commits, retries and fails on its own, through any DB-API connection to a database
 that knows ``ON CONFLICT``, such as PostgreSQL or SQLite.
 """
 
+import json
 import sqlite3
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, suppress
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
-from itertools import batched, chain
+from datetime import date
+from itertools import batched, chain, pairwise
 from typing import Any
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quadlake.sources.remote import Retry
 from quadlake.storage.scratch import stage
@@ -30,13 +33,17 @@ COLUMN_TYPES = {
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
+    # As a JSON array, since not every database has arrays of its own.
+    "array<string>": "TEXT",
 }
 BATCH_SIZE = 50
 WRITERS = 4
+READERS = 4
 INSERT_RETRY = Retry(attempts=3, delay=2, backoff=2)
 ROWS_PER_FETCH = 1000
 SQLITE_LOCK_SECONDS = 600
 
+Statement = tuple[str, Sequence]
 # Turns a batch of rows into the statements that commit together, each with its parameter rows.
 Transaction = Callable[[Sequence[tuple]], Sequence[tuple[str, Sequence[tuple]]]]
 
@@ -74,6 +81,23 @@ def _parameters(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in columns))
 
 
+def _column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Fetched values as an array; times and lists may come as text."""
+    if pa.types.is_list(kind):
+        values = [json.loads(value) if isinstance(value, str) else value for value in values]
+    return pa.array(values).cast(kind)
+
+
+def transact(connect: Callable[[], Any], statements: Sequence[Statement]) -> list[tuple]:
+    """Run statements that take effect together or not at all, and return the last one's rows."""
+    with closing(connect()) as connection, closing(connection.cursor()) as cursor:
+        for statement in statements:
+            cursor.execute(*statement)
+        found = cursor.fetchall() if cursor.description else []
+        connection.commit()
+    return list(map(tuple, found))
+
+
 class _Writer:
     """One task's connection, which is opened again after a failure."""
 
@@ -126,16 +150,18 @@ class DatabaseTable:
     def _keys(self) -> str:
         return ", ".join(map(_quoted, self.keys))
 
-    def create(self) -> None:
-        """Create the table unless it exists."""
+    def create(self, indexed: Sequence[str] = ()) -> None:
+        """Create the table unless it exists, with an index on each ``indexed`` column."""
         columns = [
             f"{_quoted(column.name)} {COLUMN_TYPES[column.dataType.simpleString()]}"
             for column in self.schema
         ]
         definition = ", ".join([*columns, f"PRIMARY KEY ({self._keys})"])
-        with closing(self.connect()) as connection:
-            connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self._table} ({definition})")
-            connection.commit()
+        statements = [f"CREATE TABLE IF NOT EXISTS {self._table} ({definition})"]
+        for column in indexed:
+            index = f"{_quoted(f'{self.name}_by_{column}')} ON {self._table} ({_quoted(column)})"
+            statements.append(f"CREATE INDEX IF NOT EXISTS {index}")
+        transact(self.connect, [(statement, ()) for statement in statements])
 
     def _insertion(self, overwrite: bool = False) -> str:
         marks = ", ".join([self.placeholder] * len(self.schema))
@@ -157,6 +183,8 @@ class DatabaseTable:
         A key that is already there is left alone, or with ``overwrite`` gets the new values. So
         neither a retried batch nor a repeated task doubles a row. ``limits`` are `_execute`'s.
         """
+        lists = [column.name for column in self.schema if isinstance(column.dataType, ArrayType)]
+        rows = rows.withColumns({name: F.to_json(name) for name in lists})
         statement, rows = self._insertion(overwrite), rows.select(*self.schema.names)
         return self._execute(lambda batch: [(statement, batch)], rows, **limits)
 
@@ -208,31 +236,92 @@ class DatabaseTable:
         spread = rows.repartition(writers, *self.keys).sortWithinPartitions(*self.keys)
         return stage(spread.mapInArrow(execute_all, report))
 
-    def _key_ranges(self, count: int) -> list[tuple]:
-        key = _quoted(self.keys[0])
-        values = f"(SELECT DISTINCT {key} FROM {self._table}) AS held"
-        shares = f"SELECT {key}, ntile({count}) OVER (ORDER BY {key}) AS part FROM {values}"
-        with closing(self.connect()) as connection:
-            cursor = connection.cursor()
-            cursor.execute(f"SELECT min({key}), max({key}) FROM ({shares}) AS parts GROUP BY part")
-            return [tuple(bounds) for bounds in cursor.fetchall()]
-
-    def read(self, spark: SparkSession, readers: int = 4) -> DataFrame:
-        """The table's rows, fetched in ``readers`` equal ranges of the first key column."""
-        ranges = self._key_ranges(readers)
-        connect, arrow_schema = self.connect, to_arrow_schema(self.schema)
-        statement = (
-            f"SELECT {self._columns} FROM {self._table}"
-            f" WHERE {_quoted(self.keys[0])} BETWEEN {self.placeholder} AND {self.placeholder}"
+    def _rows(self, where: Mapping[str, Any], start: tuple = (), end: tuple = ()) -> Statement:
+        """The FROM and WHERE clauses for some values and a half-open range of the whole key."""
+        tests, parameters = ["1 = 1"], []
+
+        def compare(left: str, operator: str, values: Sequence) -> None:
+            marks = ", ".join([self.placeholder] * len(values)) or "NULL"
+            tests.append(f"{left} {operator} ({marks})")
+            parameters.extend(str(value) if type(value) is date else value for value in values)
+
+        for name, wanted in where.items():
+            compare(_quoted(name), "IN", wanted if isinstance(wanted, list) else [wanted])
+        for operator, bound in ((">=", start), ("<", end)):
+            if bound:
+                compare(f"({self._keys})", operator, bound)
+        return f"FROM {self._table} WHERE {' AND '.join(tests)}", parameters
+
+    def count(self, where: Mapping[str, Any] | None = None) -> int:
+        """How many rows `read` should find."""
+        rows, parameters = self._rows(where or {})
+        return transact(self.connect, [(f"SELECT count(*) {rows}", parameters)])[0][0]
+
+    def _cuts(self, readers: int, where: Mapping[str, Any]) -> list[tuple]:
+        """The keys at which the second and each later of some equal shares of the rows begin."""
+        total = self.count(where) if readers > 1 else 0
+        places = {total * share // readers + 1 for share in range(readers)} - {1}
+        if not places:
+            return []
+        rows, parameters = self._rows(where)
+        numbered = f"SELECT {self._keys}, row_number() OVER (ORDER BY {self._keys}) _place {rows}"
+        chosen = f"_place IN ({', '.join(map(str, places))}) ORDER BY _place"
+        statement = f"SELECT {self._keys} FROM ({numbered}) AS numbered WHERE {chosen}"
+        return transact(self.connect, [(statement, parameters)])
+
+    def read(
+        self,
+        spark: SparkSession,
+        readers: int = READERS,
+        where: Mapping[str, Any] | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The table's rows, fetched by ``readers`` tasks in equal ranges of the whole key.
+
+        The database itself applies ``where``, which gives columns a value or a list of values, and
+        sends only the named ``columns``. Every evaluation of the result reads the table again.
+        """
+        schema = StructType([self.schema[name] for name in columns or self.schema.names])
+        connect, arrow_schema, where = self.connect, to_arrow_schema(schema), where or {}
+        # As text, a column of the database's own JSON type keeps its exact numbers.
+        fetched = ", ".join(
+            ("CAST({} AS TEXT)" if column.dataType == StringType() else "{}").format(_quoted(name))
+            for name, column in zip(schema.names, schema)
         )
+        ranges = pairwise([(), *self._cuts(readers, where), ()])
+        shares = [self._rows(where, *bounds) for bounds in ranges]
 
-        def fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fetch_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
                 with closing(connect()) as connection:
-                    cursor = connection.cursor()
-                    cursor.execute(statement, ranges[number])
+                    (rows, parameters), cursor = shares[number], connection.cursor()
+                    cursor.execute(f"SELECT {fetched} {rows}", parameters)
                     while found := cursor.fetchmany(ROWS_PER_FETCH):
-                        columns = [pa.array(values) for values in zip(*found)]
-                        yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
-
-        return spark.range(len(ranges), numPartitions=readers).mapInArrow(fetch_ranges, self.schema)
+                        arrays = list(map(_column, zip(*found), arrow_schema.types))
+                        yield pa.record_batch(arrays, schema=arrow_schema)
+
+        return spark.range(len(shares), numPartitions=len(shares)).mapInArrow(fetch_shares, schema)
+
+    def replacement(
+        self, source: "DatabaseTable", sliced_by: Sequence[str] = (), **where: Any
+    ) -> list[Statement]:
+        """Statements that put rows of ``source`` in place of all, or of the slices they fill."""
+        rows, parameters = source._rows(where)
+        deletion = f"DELETE FROM {self._table}", ()
+        if slices := ", ".join(map(_quoted, sliced_by)):
+            deletion = f"{deletion[0]} WHERE ({slices}) IN (SELECT {slices} {rows})", parameters
+        insertion = f"INSERT INTO {self._table} ({self._columns}) SELECT {self._columns} {rows}"
+        return [deletion, (insertion, parameters)]
+
+
+@contextmanager
+def work_table(
+    connect: Callable[[], Any], schema: StructType, keys: Sequence[str], placeholder: str = "?"
+) -> Iterator[DatabaseTable]:
+    """A new, uniquely named table that is dropped at the end of the block."""
+    table = DatabaseTable(connect, f"quadlake_{uuid4().hex}", schema, keys, placeholder)
+    table.create()
+    try:
+        yield table
+    finally:
+        transact(connect, [(f"DROP TABLE {_quoted(table.name)}", ())])

@@ -1,5 +1,6 @@
 import os
 import sqlite3
+from collections import Counter
 from contextlib import closing
 from dataclasses import replace
 
@@ -8,9 +9,16 @@ from pyspark.sql.types import StructType
 
 from quadlake.actions import small_table
 from quadlake.jobs.export import mirror
-from quadlake.sources.database import DatabaseTable, sqlite_database
+from quadlake.jobs.migration import import_lake, installation
+from quadlake.jobs.term import TermJob
+from quadlake.jobs.term_export import TermCopy
+from quadlake.operators.policies import registered_policies
+from quadlake.plans.loads import person_load
+from quadlake.sources.database import DatabaseTable, sqlite_database, transact
 from quadlake.sources.remote import Retry
-from tests.helpers import assert_same_rows
+from quadlake.sources.tables import Inputs
+from tests.helpers import assert_same_rows, files_below, metric, write_inputs
+from tests.model import model_of
 
 
 @pytest.fixture
@@ -97,3 +105,69 @@ def test_a_mirror_sends_only_the_differences(spark, target):
     for rows, sent in ((before, 4), (after, 3), (after, 0)):
         assert mirror(views, small_table(spark, rows, schema)) == (sent, 0, 0)
         assert_same_rows(views.read(spark), rows)
+
+
+@pytest.fixture
+def courses(spark, target):
+    rows = spark.range(400).selectExpr("if(id < 396, 'UGRD', 'LAW') career", "id", "id % 8 service")
+    table = DatabaseTable(target.connect, "courses", rows.schema, ["career", "id"])
+    table.create(indexed=["service"])
+    table.write(rows)
+    return table
+
+
+def test_one_career_spreads_over_all_readers_and_one_service_is_read_alone(spark, courses):
+    shares = courses.read(spark, readers=5).selectExpr("spark_partition_id()").collect()
+    assert list(Counter(shares).values()) == [80] * 5
+    of_service = courses.read(spark, 3, where={"service": 7, "career": ["UGRD"]}, columns=["id"])
+    assert metric(of_service, "MapInArrow", "pythonNumRowsReceived") == 49
+    assert_same_rows(of_service, zip(range(7, 396, 8)))
+    assert courses.read(spark, readers=9, where={"career": "LAW"}).count() == 4
+    assert courses.read(spark, where={"career": []}).isEmpty()
+
+
+def test_the_term_tables_change_together_and_other_slices_stay(spark, odd_dir, target):
+    job, copy = TermJob(Inputs(spark, odd_dir)), TermCopy(spark, target.connect)
+    last_run = job.run().agg({"run_date": "max"}).first()[0]
+    other = ("curated", "other", "UGRD", "1", *[None] * 12)
+    execute(target, f"INSERT INTO term_curated (service, acad_career, strm) VALUES {other[1:4]}")
+    refusal = "BEGIN SELECT RAISE(ABORT, 'refused'); END"
+    execute(target, f"CREATE TRIGGER refuse BEFORE INSERT ON term_curated {refusal}")
+    with pytest.raises(sqlite3.IntegrityError):
+        copy.publish(job.store)
+    assert_same_rows(copy.read(), [other])
+
+    execute(target, "DROP TRIGGER refuse")
+    states = model_of(odd_dir).publish_terms_to_database()
+    for _ in range(2):
+        copy.publish(job.store)
+        assert_same_rows(copy.read(), [other, *(row[1:] for row in states if row[0] == last_run)])
+    assert_same_rows(copy.read_service().select("strm"), zip(model_of(odd_dir).term_load()[-1][3]))
+    assert not transact(target.connect, [("SELECT 1 FROM sqlite_master WHERE name LIKE 'q%'", ())])
+
+
+def test_an_import_is_verified_repeatable_and_a_start_for_the_loads(spark, odd_dir, tmp_path):
+    inputs, model, lake = Inputs(spark, odd_dir), model_of(odd_dir), tmp_path / "lake"
+    tables = installation(sqlite_database(f"{tmp_path}/old.sqlite"), person="people")
+    for table in tables.values():
+        table.create()
+    tables["person"].write(inputs.read("person_history"))
+    tables["policies"].write(registered_policies(inputs.read("service_policies")))
+    database = (tmp_path / "old.sqlite").read_bytes()
+
+    class LosesARow(DatabaseTable):
+        def read(self, *arguments):
+            return super().read(*arguments).offset(1)
+
+    with pytest.raises(RuntimeError, match="people has"):
+        import_lake(spark, tables | {"person": LosesARow(**vars(tables["person"]))}, str(lake))
+    assert not lake.exists()
+
+    import_lake(spark, tables, str(lake), readers=3)
+    files = files_below(lake)
+    import_lake(spark, tables, str(lake))
+    assert files_below(lake) == files and (tmp_path / "old.sqlite").read_bytes() == database
+
+    landed = ("id_sources", "id_responses", "lookup_responses", "person_lines")
+    feed = write_inputs(tmp_path / "in", **{name: map(vars, model.table(name)) for name in landed})
+    assert_same_rows(person_load(spark, feed, str(lake)), model.person_load())

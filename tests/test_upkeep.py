@@ -12,6 +12,8 @@ from quadlake.jobs.export import DatabaseCopy
 from quadlake.jobs.ingest import ingest_arrays
 from quadlake.jobs.layers import Layers, policy_store
 from quadlake.jobs.person import LegacyPersonJob
+from quadlake.jobs.serving import read_records
+from quadlake.operators.policies import Policies
 from quadlake.plans.upkeep import load_with_policy_changes
 from quadlake.sources.database import sqlite_database
 from quadlake.sources.remote import Retry
@@ -40,7 +42,8 @@ def start(layers, *versions):
 
 @pytest.fixture
 def layers(spark, tmp_path):
-    return Layers(Store(spark, f"{tmp_path}/person"), PERSON, {"mail": ["/email"]})
+    store = Store(spark, f"{tmp_path}/person")
+    return Layers(store, PERSON, lambda: Policies({"mail": ["/email"]}))
 
 
 def test_a_scrub_is_one_publication_that_falls_back_to_the_last_kept_version(layers):
@@ -97,6 +100,19 @@ def test_a_key_changes_in_both_database_tables_or_in_neither(layers, tmp_path):
     execute("DROP TRIGGER refuse")
     assert [copy.publish(), copy.publish()] == [(1, 0, 0), (0, 0, 0)]
     assert_same_rows(held("Refused"), held("Changed"))
+    assert_same_rows(copy.read_service("mail"), [("Kept", '{"email":"a"}', at(1))])
+
+
+def test_a_service_that_asks_by_key_gets_only_its_own_views(spark, layers, tmp_path):
+    start(layers, version(1, "P", email="a"), version(2, "Q", fax=1), version(3, "R", email="b"))
+    keys = small_table(spark, zip(["P", "P", "p", "P ", "Q"]), "person_id string")
+    assert_same_rows(
+        read_records(str(tmp_path), PERSON, keys, service="mail"),
+        [
+            ("P", "curated", "mail", '{"email":"a"}', at(1)),
+            *((unknown, "missing", "", None, None) for unknown in ("p", "P ")),
+        ],
+    )
 
 
 @pytest.fixture
