@@ -5,16 +5,18 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quadlake.actions import collect_small, together
+from quadlake.actions import together
 from quadlake.entities import Entity
 from quadlake.functions import documents
 from quadlake.operators.joins import look_up
 from quadlake.operators.lookups import ROW_COUNT
+from quadlake.operators.ordering import Timeline, position
 from quadlake.sources.responses import with_content
 from quadlake.storage.scratch import stage
 
@@ -121,13 +123,25 @@ def _distances(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(shapes: DataFrame, paths: list[str], clusters: int, steps: int) -> DataFrame:
+def _with_features(shapes: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add a sparse vector with one dimension for each of the stored ``paths``."""
+    numbered = Timeline(paths, ["vocabulary"], ["path"]).annotate(paths, number=position())
+    filled = look_up(shapes.selectExpr("shape", "explode(paths) AS path"), numbered, "path")
+    listed = filled.groupBy("shape").agg(F.expr("sort_array(collect_list(number - 1)) AS indices"))
+    # Spark SQL has no constructor for a sparse vector, but it reads one from JSON.
+    fields = f"0 type, {paths.count()} size, indices, array_repeat(1, size(indices)) `values`"
+    spelled = F.expr(f"to_json(struct(struct({fields}) AS features))")
+    vector = F.from_json(spelled, StructType().add("features", VectorUDT())).features
+    indices = F.coalesce("indices", F.array())
+    indexed = shapes.join(listed, "shape", "left").withColumn("indices", indices)
+    return indexed.select(*shapes.columns, vector.alias("features"))
+
+
+def _k_means(vectors: DataFrame, clusters: int, steps: int) -> DataFrame:
     """Bisecting k-means, which samples no rows: the same shapes always give the same clusters."""
-    one_per_path = CountVectorizerModel.from_vocabulary(paths, "paths", "features", binary=True)
     k_means = BisectingKMeans(k=clusters, maxIter=steps, seed=0, weightCol="documents")
-    vectors = one_per_path.transform(shapes)
     placed = k_means.fit(vectors).transform(vectors)
-    return stage(placed.selectExpr(*shapes.columns, "prediction AS cluster_no"))
+    return stage(placed.drop("features").withColumnRenamed("prediction", "cluster_no"))
 
 
 def shape_clusters(
@@ -153,8 +167,9 @@ def shape_clusters(
         for bit, section in enumerate(sections)
     ]
     chosen = shapes.withColumn("cluster_no", sum(fills, F.lit(0)))
-    if known := collect_small(shapes.selectExpr("explode(paths)").distinct(), "distinct paths"):
-        learned = _k_means(shapes, sorted(path for (path,) in known), clusters, steps)
+    known = stage(shapes.selectExpr("'all' AS vocabulary", "explode(paths) AS path").distinct())
+    if not known.isEmpty():
+        learned = _k_means(stage(_with_features(shapes, known)), clusters, steps)
         by_sections, by_learning = together(
             current.sparkSession, lambda: _total_distance(chosen), lambda: _total_distance(learned)
         )

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import datetime, timedelta
 
@@ -58,3 +59,12 @@ def test_there_may_be_fewer_shapes_than_clusters(spark, documents, tmp_path):
     folder = write_inputs(tmp_path, person_history=versions)
     placed = estimates.document_shape_clusters(spark, folder).collect()
     assert [row.distance for row in placed] == [0] * len(documents)
+
+
+def test_one_document_may_have_very_many_paths(spark, history, tmp_path):
+    keyed_by_id = json.dumps({"scores": dict.fromkeys(range(200_000), 1)})
+    odd = {"version_id": -1, "person_id": "Odd", "person_data": keyed_by_id, "inserted_at": CUTOFF}
+    folder = write_inputs(tmp_path, person_history=[*history[:100], odd])
+    placed = estimates.document_shape_clusters(spark, folder).collect()
+    assert {row.path_count for row in placed} == {1, 2, 200_000}
+    assert len({row.cluster_no for row in placed}) == 4
