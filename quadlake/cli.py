@@ -9,19 +9,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quadlake.actions import small_table
 from quadlake.entities import COURSE, PERSON
 from quadlake.jobs import fetching
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.export import DatabaseCopy
 from quadlake.jobs.ingest import register_policy
 from quadlake.jobs.lake import LakeInputs
-from quadlake.jobs.layers import Layers, backfill_views, policy_store, read_service
+from quadlake.jobs.layers import Layers, backfill_views, policy_log, policy_store, read_service
 from quadlake.jobs.live import LiveInputs, run_live
+from quadlake.jobs.migration import import_lake, installation
 from quadlake.jobs.nightly import JOBS, run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
 from quadlake.jobs.replay import replay
+from quadlake.jobs.serving import read_records
 from quadlake.jobs.term import TermJob
+from quadlake.jobs.term_export import TermCopy
+from quadlake.jobs.typed import publish_typed
+from quadlake.jobs.updates import queued_ids, update_persons
 from quadlake.operators import payloads, terms
+from quadlake.operators.policies import policies_in_force
 from quadlake.plans import catalog
 from quadlake.session import build_session
 from quadlake.sources import database
@@ -47,6 +54,8 @@ ARGUMENTS = {
     "services": {"help": "module:name of a mapping from response table to send function"},
     "paths": {"nargs": "*", "help": "such as /email/address; none ends the service"},
     "connect": {"help": "module:name of a function that opens a DB-API connection"},
+    "keys": {"nargs": "*", "help": "person IDs, or course keys such as UGRD,2258,101,1"},
+    "documents": {"help": "Parquet table of the keys, the nested document and modified_at"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "see the list command"},
     "--lake": {"help": "read this lake's histories, and its responses if it fetches them itself"},
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -63,6 +72,9 @@ ARGUMENTS = {
     "--placeholder": {"default": "?", "help": "the database's parameter mark"},
     "--batch-size": {"type": int, "default": database.BATCH_SIZE, "help": "keys per transaction"},
     "--writers": {"type": int, "default": database.WRITERS, "help": "concurrent connections"},
+    "--readers": {"type": int, "default": database.READERS, "help": "connections that read"},
+    "--keys-from": {"help": "Parquet table of the wanted keys"},
+    "--service": {"help": "give only this service's views"},
     "--since": {"type": date.fromisoformat, "help": "send only what runs from this date changed"},
     "--replies": {"help": "Parquet table of JSON array replies, read in place of person_lines"},
     "--drop-repeats": {"action": "store_true", "help": "also drop versions that changed nothing"},
@@ -72,6 +84,7 @@ ARGUMENTS = {
 }
 JOB_ARGUMENTS = ("inputs", "lake", "--first", "--last")
 BATCH_SIZES = ("--id-batch-size", "--term-batch-rows")
+DATABASE_LIMITS = ("--batch-size", "--writers", "--readers")
 IN_FLIGHT = {
     "id_responses": "--sources-in-flight",
     "course_responses": "--courses-in-flight",
@@ -130,6 +143,14 @@ def _live(args):
     return run_live(inputs.limited_to(**limits), [args.date], person_job=person_job)
 
 
+@_command("update", "inputs", "lake", "services", "--keys-from", "--id-batch-size", "--output")
+def _update(args):
+    """Fetch the persons whom the last run queued, or the given ones, and store what changed."""
+    job = PersonJob(_inputs(args), args.lake, args.id_batch_size)
+    ids = job.spark.read.parquet(args.keys_from) if args.keys_from else queued_ids(job)
+    return update_persons(job, ids, pkgutil.resolve_name(args.services)["person_lines"])
+
+
 @_command("term", *JOB_ARGUMENTS, "--career")
 def _term(args):
     """Replace the term calendar and publish the active terms."""
@@ -199,15 +220,43 @@ def _read(args):
     return read_service(Store(build_session(), args.store), args.service)
 
 
-@_command(
-    "export", "entity", "lake", "connect", "--placeholder", "--batch-size", "--writers", "--since"
-)
+@_command("get", "entity", "lake", "keys", "--keys-from", "--service", "--output")
+def _get(args):
+    """Read the current documents and the views of some persons or courses."""
+    spark, entity = build_session(), ENTITIES[args.entity]
+    parts = [key.split(",", len(entity.keys) - 1) for key in args.keys]
+    keys = small_table(spark, parts, ", ".join(f"{name} string" for name in entity.keys))
+    keys = spark.read.parquet(args.keys_from) if args.keys_from else keys
+    return read_records(args.lake, entity, keys, args.service)
+
+
+@_command("publish-typed", "entity", "inputs", "lake", "documents")
+def _publish_typed(args):
+    """Redact a table of typed documents and give each service a typed table of its own."""
+    inputs, entity = _inputs(args), ENTITIES[args.entity]
+    store = Store(inputs.spark, f"{args.lake}/typed_{entity.name}")
+    policies = policies_in_force(policy_log(inputs, args.lake), entity)
+    publish_typed(store, inputs.spark.read.parquet(args.documents), entity, policies)
+
+
+@_command("import", "lake", "connect", "--placeholder", "--readers")
+def _import(args):
+    """Start a lake from the histories and policies in an existing relational database."""
+    tables = installation(pkgutil.resolve_name(args.connect), args.placeholder)
+    import_lake(build_session(), tables, args.lake, args.readers)
+
+
+@_command("export", "job", "lake", "connect", "--placeholder", "--since", *DATABASE_LIMITS)
 def _export(args):
-    """Bring an entity's current and curated tables in a relational database up to date."""
-    entity, store = ENTITIES[args.entity], Store(build_session(), f"{args.lake}/{args.entity}")
+    """Bring a job's tables in a relational database up to date."""
+    store = Store(build_session(), f"{args.lake}/{args.job}")
     connect = pkgutil.resolve_name(args.connect)
-    limits = {"batch_size": args.batch_size, "writers": args.writers}
-    sent = DatabaseCopy(store, entity, connect, args.placeholder, **limits).publish(args.since)
+    if args.job == TermJob.name:
+        TermCopy(store.spark, connect, args.placeholder).publish(store)
+        return
+    limits = {"batch_size": args.batch_size, "writers": args.writers, "readers": args.readers}
+    copy = DatabaseCopy(store, ENTITIES[args.job], connect, args.placeholder, **limits)
+    sent = copy.publish(args.since)
     print(f"{sent.rows} keys sent")
     if sent.failed_rows:
         raise SystemExit(f"{sent.failed_rows} keys did not arrive; export again to send them")

@@ -107,6 +107,9 @@ class Tables:
     def current(self, entity):
         return [rows[-1] for rows in self.versions(entity).values()]
 
+    def policy_version(self, entity, until=None):
+        return sum(len(rows) for key, rows in self.registered(until).items() if key[0] == entity)
+
     def registered(self, until=None):
         policies = defaultdict(list)
         for row in ordered(self.table("service_policies"), "registered_at", "registration_id"):

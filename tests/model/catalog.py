@@ -151,6 +151,24 @@ class Catalog(Tables):
             log.append((run_date, status, size, active))
         return log
 
+    def publish_terms_to_database(self):
+        described, rows, snapshot, curated = list(WIDTHS)[2:], [], [], []
+        for run_date, status, *_ in self.term_load():
+            answer = self.answers("term_responses", "run_date")[run_date,]
+            if status in ("published", "no_anchor"):
+                terms = [row for row in self.terms() if row.run_date == run_date]
+                typed = {r.row_no: (*pick(r, *TERM_KEY, *described), None) for r in terms}
+                snapshot = [("current", "", *row, answer.received_at) for row in typed.values()]
+                snapshot += [
+                    ("raw", "", *pick(row, *TERM_KEY), *[None] * 9, dump(given), answer.received_at)
+                    for row, given in zip(terms, envelope_rows(answer.content))
+                ]
+            if status == "published":
+                active = [typed[row.row_no] for row in self.windows()[run_date, "UGRD"]]
+                curated = [("curated", "active_terms", *row, answer.received_at) for row in active]
+            rows += [(run_date, *row) for row in snapshot + curated]
+        return rows
+
     def active_terms(self, run_date):
         return next((run[3] for run in self.term_load()[::-1] if run[0] <= run_date), [])
 

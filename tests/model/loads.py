@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import cache
 
 from tests.model.base import current_table, extended, grouped, ordered, pick, store
@@ -11,6 +13,36 @@ from tests.model.values import dump, get, is_id, load, redact
 
 LINE = ("line_id", "run_date", "received_at", "person_id")
 
+# The shape of a typed person: objects, arrays of one kind of element, and the types of leaves.
+CLASSES = [{"course": str, "section": str}]
+SEMESTER = {"academicTerm": str, "currentGpa": Decimal, "studentClass": CLASSES}
+TYPED_PERSON = {
+    "personid": str,
+    "personBasic": {"names": [{"first": str, "last": str}], "pronouns": str, "ssn": str},
+    "email": [{"type": str, "address": str, "isPreferred": bool}],
+    "phone": [{"type": str, "number": str}],
+    "personDetails": {"group": [{"code": str}]},
+    "affiliateInfo": {"sponsorID": str},
+    "employeeInfo": {"positions": [{"positionInfo": {"supervisor": {"id": str}}}]},
+    "studentInfo": {
+        "finAid": {"amount": Decimal},
+        "address": [{"line1": str, "city": str}],
+        "studentSemester": [{"studentSemesterInfo": SEMESTER}],
+    },
+}
+
+
+def in_shape(value, shape):
+    """What a typed column keeps of a value, without null fields."""
+    if not isinstance(value, shape if isinstance(shape, type) else type(shape)):
+        return None
+    if isinstance(value, dict):
+        fields = {key: in_shape(value.get(key), below) for key, below in shape.items()}
+        return {key: item for key, item in fields.items() if item is not None}
+    if isinstance(value, list):
+        return [in_shape(item, *shape) for item in value]
+    return Decimal(repr(float(value))) if shape is Decimal else value
+
 
 def record_key(key):
     return json.dumps(key, ensure_ascii=False, separators=(",", ":")) if key[1:] else key[0]
@@ -168,6 +200,74 @@ class Loads(People, Catalog):
                     rows.append((entity, "curated", service, name, dump(view), last.time))
         return rows
 
+    def state_of(self, entity, version):
+        """(layer, service, document, time) of the current row and the views of a version."""
+        shown = [("current", "", version.document)]
+        shown += [("curated", *view) for view in self.views(entity, version.document).items()]
+        return [(layer, service, dump(view), version.time) for layer, service, view in shown]
+
+    def import_from_database(self):
+        rows = []
+        for entity in ("person", "course"):
+            for key, versions in self.versions(entity).items():
+                name = record_key(key)
+                for number, row in enumerate(versions, 1):
+                    rows.append((entity, "history", "", name, number, dump(row.document), row.time))
+                state = self.state_of(entity, row)
+                rows += [(entity, *shown[:2], name, number, *shown[2:]) for shown in state]
+        return rows
+
+    def read_by_key(self):
+        newest = self.dates("course_responses")[-1:]
+        asked = {("person", (row.person_id,)) for row in self.table("person_patches")}
+        accepted = [row for row in self.courses() if not row.reason]
+        asked |= {("course", row.key) for row in accepted if row.run_date in newest}
+        rows = []
+        for entity, key in asked - {("person", (None,))}:
+            stored = self.versions(entity).get(key)
+            state = self.state_of(entity, stored[-1]) if stored else [("missing", "", None, None)]
+            rows += [(entity, record_key(key), *shown) for shown in state]
+        return rows
+
+    def person_live_update(self):
+        history, rows = self.versions("person"), []
+        replies = {(row.run_date, row.person_id): row for row in self.all_records()}
+        for day in sorted(self.healthy()):
+            history, _ = store(history, [r for r in self.asked_records() if r.run_date == day])
+            queued = [row[:2] for row in self.reprocess_queue() if row[0] == day]
+            history, kept = store(history, [replies[key] for key in queued if key in replies])
+            outcomes = {row.person_id: row.change_kind for row in kept}
+            for key in queued:
+                outcome = outcomes.get(key[1], "unchanged" if key in replies else "no_document")
+                versions = history.get(key[1:], [])
+                document = dump(versions[-1].document) if versions else None
+                services = sorted(self.views("person", versions[-1].document)) if versions else []
+                rows.append((*key, outcome, document, len(versions), services))
+        return rows
+
+    def publish_typed_documents(self):
+        last = {
+            row.key: [extended(row, document=redact(in_shape(row.given, TYPED_PERSON))[0])]
+            for row in self.records()
+        }
+        return self.curated("person", last)
+
+    def stream_with_live_policies(self):
+        start, rows = datetime(2025, 7, 1) - timedelta(microseconds=1), []
+        for entity, table, offered in (
+            ("person", "person_lines", self.all_records()),
+            ("course", "course_responses", [row for row in self.courses() if not row.reason]),
+        ):
+            own = {r.registered_at for r in self.table("service_policies") if r.entity == entity}
+            times = [start, *sorted(time for time in own if time > start)]
+            for key, (*_, last) in store(self.versions(entity), offered)[0].items():
+                finished = self.dates(table).index(last.run_date) if last.run_date else 0
+                until = times[: finished + 1][-1]
+                version = self.policy_version(entity, until)
+                for service, view in self.views(entity, last.document, until).items():
+                    rows.append((entity, service, record_key(key), dump(view), last.time, version))
+        return rows
+
     def ingest_array_replies(self):
         rows = [(*batch, 0, "failed", None, None) for batch in self.failed_batches()]
         elements = [row for row in self.lines() if row.kind in ("record", "no_key")]

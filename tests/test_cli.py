@@ -64,3 +64,6 @@ def test_a_policy_registered_with_the_lake_reaches_its_loads_and_its_database(
     with closing(connect()) as database:
         views = database.execute("SELECT service, person_data FROM person_curated").fetchall()
     assert dict(views) == {"library": '{"a":1}', "full": '{"a":1,"b":2,"personid":"P"}'}
+    cli.main(["get", "person", lake, "P", "Q", "--service", "library", "--output", f"{lake}.out"])
+    found = spark.read.parquet(f"{lake}.out").select("person_id", "layer", "person_data")
+    assert_same_rows(found, [("P", "curated", '{"a":1}'), ("Q", "missing", None)])
