@@ -5,24 +5,24 @@ stands on, and a coin that depends on the step and the symbol says whether it mo
 that an edit has put out of step fall back into step, so few edits give few differing outputs.
 Sampling outputs is then a locality-sensitive hash, as in Zhang and Zhang, "EmbedJoin" (2017).
 
-Walking every window of a corpus would be wasteful. A screen first passes only the windows that
-share a few short substrings with any item. Screen and walks are both fitted on edited copies of
-the items, so the measured recall covers the whole search.
+The number of walks is fitted on copies of the items that have all the edits allowed: at random
+places, at even steps and in one cluster. Each kind must reach the target recall.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from quadlake.llm.arrays import GOLDEN, Flat, byte_gram_hashes, flatten, ranges
+from quadlake.llm.arrays import GOLDEN, Flat, flatten, ranges
 
 WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
-SCREEN_GRAMS = (12, 9, 6, 4, 2, 1)
 TABLES_PER_WALK = 8
 MAX_WALKS = 256
-TRIALS = 600
+# For each kind of edit there are this many trials, or as many as fit these bytes.
+TRIALS, TRIAL_BYTES = 300, 256 << 10
 
 # Eight sampled bytes make one 64-bit signature.
 _SAMPLES = 8
@@ -36,16 +36,14 @@ class WindowIndex(NamedTuple):
     """The windows of one ``size`` of some items.
 
     Attributes:
-        gram: the length of the substrings by which windows are screened.
         coins: per step and walk, the factor and addend of the hash that is the coin.
         samples: per walk and table, the steps whose outputs are the signature.
         entries: per table, the sorted index entries.
         items, shifts: per window, its item and where in that item it starts.
-        recall: the share of edited copies of the items that the index found.
+        recall: the share of the items' edited copies that the index found, of the hardest kind.
     """
 
     size: int
-    gram: int
     coins: np.ndarray
     samples: np.ndarray
     entries: np.ndarray
@@ -64,16 +62,11 @@ def size_for(item: bytes) -> int:
     return max(size for size in WINDOW_SIZES if size + stride_of(size) - 1 <= len(item))
 
 
-def screened_starts(hits: np.ndarray, offsets: np.ndarray, size: int, gram: int) -> np.ndarray:
-    """The windows that hold enough of the ``hits``, which are where known substrings start."""
-    lasts = hits[max(1, size // 10) - 1 :]
-    firsts = hits[: len(lasts)]
-    close = np.flatnonzero(lasts - firsts <= size - gram)
-    firsts, lasts, stride = firsts[close], lasts[close], stride_of(size)
-    origins = offsets[np.searchsorted(offsets, firsts, "right") - 1]
-    lowest = -(-np.maximum(lasts + gram - size - origins, 0) // stride)
-    counts = (firsts - origins) // stride - lowest + 1
-    return np.unique(np.repeat(origins, counts) + stride * ranges(lowest, counts))
+def window_starts(texts: Flat, rows: np.ndarray, size: int) -> np.ndarray:
+    """Where the windows of some texts start. The last may reach beyond the end of its text."""
+    stride = stride_of(size)
+    counts = -(-np.maximum(np.diff(texts.offsets)[rows] - size, 0) // stride) + 1
+    return np.repeat(texts.offsets[rows], counts) + stride * ranges(0, counts)
 
 
 def _signatures(
@@ -114,27 +107,32 @@ def collisions(index: WindowIndex, texts: Flat, starts: np.ndarray) -> np.ndarra
     return np.stack([hit, index.items[windows], index.shifts[windows]], axis=1)
 
 
-def _edited_copy(item: bytes, size: int, edit_rate: float, random: np.random.Generator) -> bytes:
-    """The item with all the edits it may have, at a random place among the window starts.
+def _at_random(length: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    return random.choice(length, edits, replace=False)
 
-    Of a very long item the start stands for the whole, which is only easier to find.
-    """
-    copy = bytearray(item[: 2 * size])
-    for _ in range(int(edit_rate * len(copy))):
-        at, symbol = random.integers(len(copy)), [item[random.integers(len(item))]]
-        replaced, replacement = ((0, symbol), (1, symbol), (1, []))[random.integers(3)]
-        copy[at : at + replaced] = replacement
-    return b"\x01" * random.integers(stride_of(size)) + bytes(copy)
+
+def _at_even_steps(length: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    return ((np.arange(edits) + random.random()) * length / max(edits, 1)).astype(int)
+
+
+def _in_a_cluster(length: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    return random.integers(length - 2 * edits + 1) + _at_random(2 * edits, edits, random)
+
+
+_PLACEMENTS = (_at_random, _at_even_steps, _in_a_cluster)
 
 
-def _fit_screen(items: Flat, trials: Flat, size: int, recall: float) -> tuple[int, np.ndarray]:
-    """The longest substrings that let ``recall`` of the trials pass, and the windows that pass."""
-    for gram in (gram for gram in SCREEN_GRAMS if gram <= size):
-        known = np.isin(byte_gram_hashes(trials.data, gram), byte_gram_hashes(items.data, gram))
-        starts = screened_starts(np.flatnonzero(known), trials.offsets, size, gram)
-        if len(np.unique(np.searchsorted(trials.offsets, starts, "right"))) >= recall * TRIALS:
-            break
-    return gram, starts
+def _edited_copies(
+    items: Sequence[bytes], size: int, edit_rate: float, random: np.random.Generator
+) -> Iterator[bytes]:
+    """For each kind of edit, each item with all it may have, anywhere among the window starts."""
+    for place, item in product(_PLACEMENTS, items):
+        copy, places = bytearray(item), place(len(item), int(edit_rate * len(item)), random)
+        kinds, donors = random.integers([[3], [len(item)]], size=(2, len(places))).tolist()
+        for at, kind, donor in zip(np.sort(places)[::-1].tolist(), kinds, donors):
+            replaced, inserted = ((0, 1), (1, 1), (1, 0))[kind]
+            copy[at : at + replaced] = item[donor : donor + inserted]
+        yield b"\x01" * random.integers(stride_of(size)) + copy
 
 
 def build_index(
@@ -144,35 +142,38 @@ def build_index(
     random = np.random.default_rng([seed, size])
     numbers = np.flatnonzero([size_for(item) == size for item in items])
     own = flatten(pa.array([items[number] for number in numbers], pa.binary()))
-    counts = np.diff(own.offsets) - size + 1
+    lengths = np.diff(own.offsets)
+    counts = lengths - size + 1
     shifts = ranges(0, counts)
-    # Further into a very long item, windows that lie end to end are enough.
+    # Each further window's length of a long item is indexed like an item of its own.
     wanted = (shifts <= size) | (shifts % size < stride_of(size))
     windows = np.repeat(numbers, counts)[wanted], shifts[wanted]
-    tried = np.resize(random.permutation(numbers), TRIALS)
-    copies = [_edited_copy(items[number], size, edit_rate, random) for number in tried]
-    trials = flatten(pa.array(copies, pa.binary()))
+    # So a far longer item has several chances for each of a short one, and needs no trial.
+    hardest = random.permutation(numbers[lengths <= 2 * lengths.min()])
+    tried = np.resize(hardest, np.clip(TRIAL_BYTES // lengths.min(), 1, TRIALS))
+    copies = _edited_copies([items[number] for number in tried], size, edit_rate, random)
+    trials, tried = flatten(pa.array(copies, pa.binary())), np.tile(tried, len(_PLACEMENTS))
     # Aim two standard errors high, so that the target also holds for copies that were not tried.
     goal = min(1, target_recall + 2 * (target_recall * (1 - target_recall) / TRIALS) ** 0.5)
-    gram, starts = _fit_screen(own, trials, size, 1 - (1 - goal) / 4)
-    found, parts = np.zeros(TRIALS, bool), []
-    while not parts or found.mean() < goal:
+    found, recall, parts = np.zeros(len(tried), bool), 0.0, []
+    while recall < goal:
         if len(parts) * _WALKS_AT_ONCE >= MAX_WALKS:
-            raise ValueError(f"{MAX_WALKS} walks find only {found.mean():.0%}; allow fewer edits")
+            raise ValueError(f"{MAX_WALKS} walks find only {recall:.0%}; allow fewer edits")
         coins = random.integers(256, size=(2 * size, 2, _WALKS_AT_ONCE, 1), dtype=np.uint8)
         spots = random.random((_SAMPLES, _WALKS_AT_ONCE, TABLES_PER_WALK))
         samples = ((np.arange(_SAMPLES)[:, None, None] + spots) * 2 * size / _SAMPLES).astype(int)
         blocks = _signatures(own, ranges(own.offsets[:-1], counts)[wanted], coins, samples)
         keys = np.concatenate([keys for _, keys in blocks], axis=1)
         entries = np.sort(keys | np.arange(keys.shape[1], dtype=np.uint64), axis=1)
-        parts.append(WindowIndex(size, gram, coins, samples, entries, *windows, 0.0))
+        parts.append(WindowIndex(size, coins, samples, entries, *windows, 0.0))
+        starts = window_starts(trials, np.flatnonzero(~found), size)
         hit, item, _ = collisions(parts[-1], trials, starts).T
         rows = np.searchsorted(trials.offsets, hit, "right") - 1
         found[rows[tried[rows] == item]] = True
-        starts = starts[~found[np.searchsorted(trials.offsets, starts, "right") - 1]]
+        recall = float(found.reshape(len(_PLACEMENTS), -1).mean(axis=1).min())
     return parts[0]._replace(
         coins=np.concatenate([part.coins for part in parts], axis=2),
         samples=np.concatenate([part.samples for part in parts], axis=1),
         entries=np.concatenate([part.entries for part in parts]),
-        recall=float(found.mean()),
+        recall=recall,
     )

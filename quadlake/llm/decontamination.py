@@ -1,32 +1,40 @@
 """Find the documents that quote a benchmark item, exactly or with small edits.
 
 Texts are compared as UTF-8 bytes in lower case, with one space for each run of ASCII punctuation
-and white space. The `cgk` index proposes where an item may stand, and the exact edit distance
-decides. The corpus is only scanned; nothing but the matches is shuffled.
+and white space. There are three steps:
+
+1. One scan of the corpus keeps the regions that the lossless `screen` cannot rule out.
+2. The regions are joined with their items and dealt into tiles. Each task builds the `cgk` index of
+   its tile's items, and the windows that collide with one say where it may stand.
+3. The exact edit distance decides.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import small_table, union_all
 from quadlake.llm import cgk
-from quadlake.llm.arrays import Flat, byte_gram_hashes
+from quadlake.llm.arrays import Flat, flatten
 from quadlake.llm.corpus import DOCUMENT_KEY, attach, keyed_texts, unused_name, valid_text
 from quadlake.llm.edits import substring_distance
+from quadlake.llm.screen import Screen, build_screen, regions
 from quadlake.llm.words import SPACE, fold
+from quadlake.operators.joins import look_up
 from quadlake.storage.scratch import stage
 
-# The index takes about 1 KB per byte of items, and never more than 16 KB.
-BENCHMARK_BLOCK_BYTES = 128 << 10
+# The items whose screen is broadcast for one scan of the corpus.
+SCAN_BYTES = 16 << 20
+# The items of one tile. Their index takes about 1 KB per byte, and never more than 16 KB.
+BENCHMARK_BLOCK_BYTES = 32 << 10
 
-_LEAKS = "doc_id long, text_key long, item_id long, edits long"
-_SCREEN_BITS = 20
-_HASHED_AT_ONCE = 1 << 15
+_TILE_BYTES = 8 << 20
+_REGIONS = "doc_id long, text_key long, item_key long, region binary"
 
 
 def _normalized(texts: pa.Array) -> Flat:
@@ -37,56 +45,47 @@ def _normalized(texts: pa.Array) -> Flat:
     return Flat(data[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets))
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[dict[bytes, list]]:
-    """The distinct normalized items with their ids, one bounded block at a time."""
-    block, size = {}, 0
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
-    for item_id, text in items.orderBy("text", "item_id").toLocalIterator():
-        if item := _normalized(pa.array([text])).data.tobytes().rstrip(b" "):
-            if block and size + len(item) > block_bytes:
-                yield block
-                block, size = {}, 0
-            block.setdefault(item, []).append(item_id)
-            size += len(item)
-    if block:
-        yield block
-
-
-def _screen_slots(data: np.ndarray, gram: int) -> np.ndarray:
-    return (byte_gram_hashes(data, gram) >> (64 - _SCREEN_BITS)).view(np.int64)
-
-
-def _build_screen(items: Sequence[bytes], indexes: Sequence[cgk.WindowIndex]) -> np.ndarray:
-    """By the hash of a short substring, one bit for each index whose items hold it."""
-    screen = np.zeros(1 << _SCREEN_BITS, np.uint16)
-    bits = {index.size: bit for bit, index in enumerate(indexes)}
-    for item in items:
-        bit = bits[cgk.size_for(item)]
-        screen[_screen_slots(np.frombuffer(item, np.uint8), indexes[bit].gram)] |= 1 << bit
-    return screen
-
-
-def _screen_hits(data: np.ndarray, screen: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where known substrings start, and the screen's bits for each."""
-    bits = np.zeros(len(data), screen.dtype)
-    for at in range(0, len(data), _HASHED_AT_ONCE):
-        slots = _screen_slots(data[at : at + _HASHED_AT_ONCE + gram - 1], gram)
-        screen.take(slots, out=bits[at : at + len(slots)], mode="clip")
-    hits = np.flatnonzero(bits > 0)
-    return hits, bits[hits]
-
-
-def _candidates(texts: Flat, screen: np.ndarray, indexes: Sequence[cgk.WindowIndex]) -> Iterator:
-    """(row, item, origin): the item may start about ``origin`` bytes into the flat data."""
-    grams = {index.gram for index in indexes}
-    hits_by_gram = {gram: _screen_hits(texts.data, screen, gram) for gram in grams}
-    for bit, index in enumerate(indexes):
-        hits, bits = hits_by_gram[index.gram]
-        own_hits = hits[bits >> bit & 1 == 1]
-        starts = cgk.screened_starts(own_hits, texts.offsets, index.size, index.gram)
-        hit, item, shift = cgk.collisions(index, texts, starts).T
+def _keyed_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct ``item_id`` with its normalized ``item`` and that text's ``item_key``."""
+
+    def normalize(texts: pa.Array) -> pa.Array:
+        return pc.utf8_rtrim(_normalized(texts).to_arrow().cast(pa.string()), " ")
+
+    item = F.arrow_udf(normalize, "string")(valid_text()).cast("binary").alias("item")
+    items = benchmark.select(F.col("item_id").cast("long"), item).distinct()
+    return stage(items.withColumn("item_key", F.xxhash64("item"))).where("length(item) > 0")
+
+
+def _screened(texts: DataFrame, items: pa.Table, edit_rate: float) -> DataFrame:
+    """Scan the corpus for the regions in which one of some items can stand."""
+    screen = build_screen(flatten(items["item"].combine_chunks()), edit_rate)
+    shared = texts.sparkSession.sparkContext.broadcast((*screen, items["item_key"].to_numpy()))
+
+    def keep_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *fields, item_keys = shared.value
+        for batch in batches:
+            flat = _normalized(batch["text"])
+            numbers, rows, starts, ends = regions(Screen(*fields), flat)
+            spans = pa.array([flat.data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+            keys = batch.select(DOCUMENT_KEY).take(rows)
+            yield keys.append_column("item_key", item_keys[numbers]).append_column("region", spans)
+
+    found = stage(texts.mapInArrow(keep_regions, _REGIONS).distinct())
+    shared.destroy()
+    return found
+
+
+def _candidates(
+    texts: Flat, owners: np.ndarray, items: Sequence[bytes], *fitting: float
+) -> Iterator[tuple[int, int, int]]:
+    """(row, item, origin): a region's own item may start about ``origin`` bytes into the data."""
+    sizes = np.array([cgk.size_for(item) for item in items])[owners]
+    for size in np.unique(sizes).tolist():
+        starts = cgk.window_starts(texts, np.flatnonzero(sizes == size), size)
+        hit, item, shift = cgk.collisions(cgk.build_index(items, size, *fitting), texts, starts).T
         rows = np.searchsorted(texts.offsets, hit, "right") - 1
-        yield from sorted(set(zip(rows.tolist(), item.tolist(), (hit - shift).tolist())))
+        found = np.stack([rows, item, hit - shift], axis=1)[owners[rows] == item]
+        yield from np.unique(found, axis=0).tolist()
 
 
 def _verify(texts: Flat, candidates: Iterator, items: Sequence[bytes], edit_rate: float) -> dict:
@@ -108,30 +107,32 @@ def _verify(texts: Flat, candidates: Iterator, items: Sequence[bytes], edit_rate
     return fewest
 
 
-def _search(texts: DataFrame, block: dict, edit_rate: float, recall: float, seed: int) -> DataFrame:
-    items, item_ids = list(block), list(block.values())
-    sizes = sorted({cgk.size_for(item) for item in items})
-    built = [cgk.build_index(items, size, edit_rate, recall, seed) for size in sizes]
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((_build_screen(items, built), [tuple(index) for index in built]))
-    schema = pa.schema([(name, pa.int64()) for name in (*DOCUMENT_KEY, "item_id", "edits")])
+def _search(
+    beside: DataFrame, blocks: int, edit_rate: float, recall: float, seed: int
+) -> DataFrame:
+    """The ``edits`` of each region that holds the item it is ``beside``.
 
-    def find_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        screen, fields = shared.value
-        indexes = [cgk.WindowIndex(*index) for index in fields]
-        for batch in batches:
-            flat = _normalized(batch["text"])
-            found = _verify(flat, _candidates(flat, screen, indexes), items, edit_rate)
-            counts = [len(item_ids[number]) for _, number in found]
-            rows = np.repeat([row for row, _ in found], counts).astype(np.int64)
-            ids = list(chain.from_iterable(item_ids[number] for _, number in found))
-            edits = np.repeat(list(found.values()), counts).astype(np.int64)
-            keys = [batch[name].take(rows) for name in DOCUMENT_KEY]
-            yield pa.record_batch([*keys, ids, edits], schema=schema)
-
-    leaks = stage(texts.mapInArrow(find_items, _LEAKS))
-    shared.destroy()
-    return leaks
+    A block of items has as many tiles as its regions need, so a much-quoted item is spread.
+    """
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        (rows,) = tile.sort_by("item_key").combine_chunks().to_batches()
+        texts, numbered = flatten(rows["region"]), rows["item"].dictionary_encode()
+        items, owners = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        candidates = _candidates(texts, owners, items, edit_rate, recall, seed)
+        found = _verify(texts, candidates, items, edit_rate)
+        held = pa.array([row for row, _ in found], pa.int64())
+        keys = pa.table(rows.select([*DOCUMENT_KEY, "item_key"]).take(held))
+        return keys.append_column("edits", pa.array(found.values(), pa.int64()))
+
+    placed = beside.withColumn("block", F.pmod("item_key", F.lit(blocks)))
+    needed = F.expr(f"ceil(sum(length(region) + length(item)) / {_TILE_BYTES}) AS tiles")
+    return (
+        look_up(placed, placed.groupBy("block").agg(needed), "block")
+        .withColumn("tile", F.pmod(F.xxhash64(*DOCUMENT_KEY), "tiles"))
+        .groupBy("block", "tile")
+        .applyInArrow(search_tile, "doc_id long, text_key long, item_key long, edits long")
+    )
 
 
 def find_leaks(
@@ -140,30 +141,37 @@ def find_leaks(
     max_edit_rate: float = 0.1,
     target_recall: float = 0.95,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    scan_bytes: int = SCAN_BYTES,
     seed: int = 0,
 ) -> DataFrame:
     """Per distinct document that quotes any item: its key, and ``leaks`` of (item_id, edits).
 
     No match is false. Null and empty texts match nothing, and neither do items without a letter or
-    digit. A null id is an id like any other, and repeated rows of either table count once.
+    digit. A text of any length is searched whole. A null id is an id like any other, repeated rows
+    of either table count once, and other columns are ignored.
 
     Args:
         benchmark: rows of ``item_id`` and ``text``.
         max_edit_rate: the edits allowed per byte of an item.
-        target_recall: the share that is found of copies with that many random edits. Closer copies
-            are found more often, and exact ones always.
-        block_bytes: bounds the broadcast index. A larger benchmark takes one scan per block.
+        target_recall: the share that is found of copies with that many edits, be they random, even
+            or clustered. Closer copies are found more often, and exact ones always.
+        block_bytes: bounds the index that a task builds.
+        scan_bytes: bounds the broadcast screen. A larger benchmark takes more than one scan.
     """
     if not (0 <= max_edit_rate < 0.5 and 0 < target_recall < 1):
         raise ValueError("max_edit_rate must be in [0, 0.5) and target_recall in (0, 1)")
-    texts = keyed_texts(docs, valid_text())
-    found = [
-        _search(texts, block, max_edit_rate, target_recall, seed)
-        for block in _benchmark_blocks(benchmark, block_bytes)
-    ]
-    leaks = union_all(found) if found else small_table(docs.sparkSession, [], _LEAKS)
-    listed = "sort_array(collect_set(struct(item_id, edits))) AS leaks"
-    return leaks.groupBy(*DOCUMENT_KEY).agg(F.expr(listed))
+    texts, named = keyed_texts(docs, valid_text()), _keyed_items(benchmark)
+    items = named.select("item_key", "item").distinct()
+    total = items.agg(F.sum(F.length("item"))).first()[0] or 1
+    scans, found = math.ceil(total / scan_bytes), [small_table(docs.sparkSession, [], _REGIONS)]
+    for scan in range(scans):
+        if some := items.where(F.pmod("item_key", F.lit(scans)) == scan).toArrow():
+            found.append(_screened(texts, some, max_edit_rate))
+    beside, blocks = look_up(union_all(found), items, "item_key"), math.ceil(total / block_bytes)
+    matches = stage(_search(beside, blocks, max_edit_rate, target_recall, seed))
+    closest = matches.groupBy(*DOCUMENT_KEY, "item_key").agg(F.min("edits").alias("edits"))
+    listed = F.expr("sort_array(collect_list(struct(item_id, edits))) AS leaks")
+    return closest.join(named.drop("item"), "item_key").groupBy(*DOCUMENT_KEY).agg(listed)
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -1,11 +1,16 @@
 import re
+from itertools import product
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quadlake.llm import decontamination
+from quadlake.llm.arrays import flatten
 from quadlake.llm.decontamination import drop_contaminated, with_leaks
 from quadlake.llm.edits import edit_distance, substring_distance
+from quadlake.llm.screen import build_screen, regions
 from tests.helpers import assert_same_rows
 from tests.llm.texts import (
     Prose,
@@ -49,6 +54,56 @@ def test_edited_copies_reach_the_target_recall_and_no_match_is_false(spark):
     assert len(leaks) >= 0.95 * len(expected) > 150
 
 
+edit_lists = st.lists(st.tuples(st.integers(0, 200), st.integers(0, 1), st.binary(max_size=1)))
+
+
+@settings(deadline=None)
+@given(st.binary(min_size=1, max_size=200), edit_lists, st.floats(0, 0.49), st.integers(0, 220))
+def test_the_screen_loses_no_copy_wherever_its_edits_fall(item, edits, edit_rate, overhang):
+    copy = bytearray(item)
+    for at, replaced, replacement in (edits * 100)[: int(edit_rate * len(item))]:
+        copy[at % len(copy) : at % len(copy) + replaced] = replacement
+    # The copy lies across the border between two stretches of the screen.
+    texts = flatten(pa.array([b"", b"-" * (2**16 - overhang) + copy + b"-", b"other"]))
+    screen = build_screen(flatten(pa.array([b"another item", item])), edit_rate)
+    first = 2**16 - overhang
+    assert any(
+        (number, row) == (1, 1) and start <= first and first + len(copy) <= end
+        for number, row, start, end in regions(screen, texts).T
+    )
+
+
+PLACEMENTS = {
+    "even": lambda draw, length, edits: range(draw.randrange(10), length, 10)[:edits],
+    "clustered": lambda draw, length, edits: range(draw.randrange(length - edits), length)[:edits],
+    "random": lambda draw, length, edits: draw.sample(range(length), edits),
+}
+
+
+def test_every_placement_of_edits_reaches_the_recall_in_one_scan(spark, monkeypatch):
+    prose, rows, scans, screened = Prose(3), [], [], decontamination._screened
+    sizes = (12, 20, 30, 45, 70, 150, 600)
+    items = [normalized(prose.text(words)).decode("ascii", "ignore").strip() for words in sizes]
+    for (name, place), item, _ in product(PLACEMENTS.items(), items, range(15)):
+        copy = list(item)
+        for at in sorted(place(prose.random, len(item), len(item) // 10), reverse=True):
+            copy[at] = prose.random.choice(["x", f"x{item[at]}", ""])
+        rows.append((len(rows), f"{prose.text(5)} {''.join(copy)} {prose.text(5)}", name))
+    monkeypatch.setattr(decontamination, "_screened", lambda *of: scans.append(1) or screened(*of))
+    docs = table(spark, rows, "doc_id long, text string, placement string")
+    found = with_leaks(docs, table(spark, enumerate(items), ITEMS), block_bytes=500).collect()
+    assert len(scans) == 1 and max(map(len, items)) > 3500
+    for name in PLACEMENTS:
+        expected = {
+            (doc_id, number, edits)
+            for (doc_id, text, placement), (number, item) in product(rows, enumerate(items))
+            if placement == name
+            if (edits := substring_distance(item.encode(), normalized(text))) <= len(item) // 10
+        }
+        leaks = {(r.doc_id, *leak) for r in found if r.placement == name for leak in r.leaks}
+        assert leaks <= expected and len(leaks) >= 0.95 * len(expected) > 80
+
+
 def test_exact_copies_are_found_at_every_offset_in_every_block(strained):
     prose = Prose(1)
     item, huge, clean = prose.text(40), prose.text(600), prose.text(30)
@@ -65,7 +120,8 @@ def test_exact_copies_are_found_at_every_offset_in_every_block(strained):
     ]
     cases += [(*row, both if row[1] == item else []) for row in odd_rows(item, clean)]
     docs = with_clashing_columns(table(strained, [case[:2] for case in cases]), "leaks", "item_id")
-    found = with_leaks(docs, table(strained, items, ITEMS), block_bytes=1000).collect()
+    benchmark = table(strained, items, ITEMS)
+    found = with_leaks(docs, benchmark, block_bytes=1000, scan_bytes=2500).collect()
     assert_same_rows([(row.doc_id, row.text, row.leaks) for row in found], cases)
     assert own_columns_survive(found)
 
