@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.llm.arrays import list_array, mix, rows_of, text_slices
-from quadlake.llm.corpus import DOCUMENT_KEY, keyed_texts, prepared, text_bytes, with_fields
+from quadlake.llm.corpus import keyed_texts, prepared, text_bytes, with_fields
 from quadlake.llm.weak_labels import (
     LABELLERS,
     LabelModel,
@@ -99,19 +99,20 @@ def _fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
 
 
 def fit_quality_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit the label model on the votes of all rows, and the scorer on about ``sample_rows``.
+    """Fit the label model on the votes of all texts, and the scorer on about ``sample_rows``.
 
-    The sample is drawn by a hash of id and text, so it does not depend on the table's layout, and
-    a repeated row enters it once. An empty table gives a model that scores every text one half.
+    Equal texts count once in both, however many rows hold them, so no group of copies can outvote
+    or crowd out the rest. The sample is drawn by a hash of the text and does not depend on the
+    table's layout. An empty table gives a model that scores every text one half.
     """
     texts = keyed_texts(docs, text_bytes())
+    voted = texts.select("text_key", F.arrow_udf(_votes, "array<tinyint>")("text").alias("votes"))
     # At most one row per combination of votes reaches this process.
-    voted = texts.select(F.arrow_udf(_votes, "array<tinyint>")("text").alias("votes"))
-    patterns = sorted(voted.groupBy("votes").count().collect())
+    patterns = sorted(voted.distinct().groupBy("votes").count().collect())
     counts = np.array([count for _, count in patterns], float)
     votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(LABELLERS))
     labels = fit_label_model(votes, counts)
-    drawn = texts.select(F.xxhash64(*DOCUMENT_KEY).alias("draw"), "text")
+    drawn = texts.select(F.col("text_key").alias("draw"), "text")
     sample = drawn.where(F.pmod("draw", F.lit(int(counts.sum()) or 1)) < sample_rows).distinct()
     examples = sample.mapInArrow(
         lambda batches: _examples(batches, labels),
@@ -138,7 +139,8 @@ def quality_score(model: QualityModel) -> Column:
 def with_quality(docs: DataFrame, model: QualityModel | None = None) -> DataFrame:
     """Add the `quality_score` to every row, by a model that is fitted on ``docs`` unless given.
 
-    The score depends on the text alone, so repeated rows and null ids need no care.
+    The score depends on the whole text alone, however long it is. So repeated rows get one score
+    and ids may be null. A column of that name is replaced, and all others pass through.
     """
     score = quality_score(model or fit_quality_model(docs))
     return with_fields(prepared(docs), F.struct(score.alias("quality_score")))

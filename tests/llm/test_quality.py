@@ -1,11 +1,20 @@
+import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quadlake.llm.corpus import read_table
 from quadlake.llm.quality import drop_low_quality, fit_quality_model, with_quality
-from quadlake.llm.weak_labels import fit_label_model
+from quadlake.llm.weak_labels import (
+    _MAX_ACCURACY,
+    _PRIOR_RIGHT,
+    _PRIOR_VOTES,
+    TextView,
+    cast_votes,
+    fit_label_model,
+)
 from tests.helpers import assert_same_rows
 from tests.llm.texts import Prose, odd_rows, own_columns_survive, table, with_clashing_columns
 
@@ -35,6 +44,26 @@ def test_expectation_maximisation_recovers_the_accuracies():
     assert model.good_share == pytest.approx(0.7, abs=0.02)
 
 
+def test_the_label_model_equals_a_plain_fit_over_single_documents():
+    votes = cast_votes(TextView(pa.array([text for _, text in corpus(2, 200)]))).tolist()
+    good_share, accuracies = 0.5, [_PRIOR_RIGHT / _PRIOR_VOTES] * len(votes[0])
+
+    def likelihood(row, truth):
+        return math.prod(a if vote == truth else 1 - a for vote, a in zip(row, accuracies) if vote)
+
+    for _ in range(200):
+        odds = [good_share * likelihood(row, 1) / likelihood(row, -1) for row in votes]
+        good = [odd / (odd + 1 - good_share) for odd in odds]
+        for at, cast in enumerate(zip(*votes)):
+            right = [p if vote == 1 else 1 - p for vote, p in zip(cast, good) if vote]
+            smoothed = (sum(right) + _PRIOR_RIGHT) / (len(right) + _PRIOR_VOTES)
+            accuracies[at] = min(max(smoothed, 0.5), _MAX_ACCURACY)
+        good_share = (sum(good) + 1) / (len(good) + 2)
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert model.accuracies == pytest.approx(accuracies, abs=1e-3)
+    assert model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-3)
+
+
 def test_held_out_documents_are_told_apart_whatever_the_layout(spark):
     training = table(spark, corpus(0, 600))
     model = fit_quality_model(training, sample_rows=300)
@@ -43,6 +72,14 @@ def test_held_out_documents_are_told_apart_whatever_the_layout(spark):
     assert len(kept ^ {at for at in range(300) if at % 5}) <= 3
 
 
+def test_very_many_copies_of_one_text_change_neither_model_nor_verdicts(spark):
+    docs = table(spark, [*corpus(0, 300), (300, "Page not found.")])
+    copies = spark.range(200_000).selectExpr("300 + id % 1000", "'Page not found.'")
+    plain, flooded = (fit_quality_model(rows) for rows in (docs, docs.union(copies)))
+    assert (plain.weights == flooded.weights).all() and plain.bias == flooded.bias
+    assert drop_low_quality(docs.where("doc_id % 5 = 0 AND doc_id < 300"), flooded).isEmpty()
+
+
 def test_scores_agree_with_labels_that_training_never_saw(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = with_quality(read_table(spark, folder, "documents"))
