@@ -4,13 +4,14 @@ Equal vectors collapse into one node. A label's nodes are dealt into blocks, and
 is one *tile*, so a hot label spreads over the whole cluster. Within a tile the vectors are turned
 onto the principal axes of the table, where the leading coordinates carry most of a product. They
 are added up a few at a time, and a pair is given up once its partial sum plus the product of the
-two remaining norms is below the threshold. That bound is exact, so no link is lost.
+two remaining norms is below the threshold. What the axes leave of a long vector comes last. That
+bound is exact, so no link is lost.
 
 A tile returns a count and a representative per node, never its pairs.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,16 @@ from quadlake.operators.graphs import connected_groups
 from quadlake.operators.joins import look_up
 from quadlake.storage.scratch import stage
 
-# The axes are a square matrix that every task gets. Longer vectors are compared as they are.
-MAX_AXES = 2048
+# The leading axes that are kept for each length of vector.
+MAX_AXES = 256
+# Every task gets the axes of the commonest lengths, up to this many numbers in all. For any other
+# length a tile finds axes of its own.
+MAX_SHARED_VALUES = 1 << 21
 
 # A node is sent to one tile per block of its label, so blocks grow with the label up to this size.
 MAX_BLOCK_BYTES = 16 << 20
 
+_SHARED_LENGTHS = 16
 _STAGES = 4
 _VALUES_AT_ONCE = 1 << 19
 # Beyond this share of open pairs, a matrix product is cheaper than gathering them.
@@ -48,22 +53,48 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The principal axes, as columns, of the directions of each ``vector`` of the usual length."""
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    length = lengths.agg(F.expr("max(struct(count, length)).length")).first()[0]
-    if length is None or length > MAX_AXES:
-        return np.eye(0)
+def _moments(rows: np.ndarray) -> np.ndarray:
+    """The second moments of some directions; for long ones, `MAX_AXES` fixed random mixes of them.
 
-    def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = (_unit(_matrix(batch["vector"])) for batch in batches if len(batch))
-        if np.ndim(moments := sum(unit.T @ unit for unit in units)):
-            yield pa.record_batch({"cell": np.arange(length**2), "moment": moments.ravel()})
+    The mixes add up over rows and span nearly the leading axes (Halko, Martinsson and Tropp, 2011).
+    """
+    unit, length = _unit(rows), rows.shape[1]
+    if length <= MAX_AXES:
+        return unit.T @ unit
+    return unit.T @ (unit @ np.random.default_rng(0).normal(size=(length, _width(length))))
+
+
+def _width(length: int) -> int:
+    return max(1, min(length, MAX_AXES, MAX_SHARED_VALUES // length))
+
+
+def _leading_axes(moments: np.ndarray) -> np.ndarray:
+    return np.linalg.svd(moments, full_matrices=False).U
+
+
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """For each common length of ``vector``: the leading axes of those directions, as columns."""
+    counted = vectors.groupBy(F.size("vector").alias("length")).count()
+    common = [n for n, _ in counted.orderBy(F.desc("count"), "length").take(_SHARED_LENGTHS)]
+    totals = accumulate(length * _width(length) for length in common)
+    lengths = [length for length, total in zip(common, totals) if total <= MAX_SHARED_VALUES]
+
+    def add_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            sizes = pc.list_value_length(batch["vector"]).to_numpy()
+            for length in np.intersect1d(sizes, lengths).astype(int).tolist():
+                rows = _matrix(batch["vector"].filter(sizes == length))
+                sums[length] = sums.get(length, 0) + _moments(rows).ravel()
+        for length, moments in sums.items():
+            columns = [np.full(len(moments), length), np.arange(len(moments)), moments]
+            yield pa.record_batch(columns, ["length", "cell", "moment"])
 
-    usual = vectors.where(F.size("vector") == length).select("vector")
-    cells = usual.mapInArrow(second_moments, "cell long, moment double")
-    summed = cells.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
-    return np.linalg.eigh(summed["moment"].to_numpy().reshape(length, length))[1][:, ::-1].copy()
+    cell = "length long, cell long, moment double"
+    parts = vectors.select("vector").mapInArrow(add_moments, cell)
+    summed = parts.groupBy("length", "cell").agg(F.sum("moment").alias("moment")).toArrow()
+    of_length, _, moments = (column.to_numpy() for column in summed.sort_by("cell").columns)
+    return {n: _leading_axes(moments[of_length == n].reshape(n, -1)) for n in lengths}
 
 
 def _paired_products(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,8 +110,10 @@ def similar_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Strip by strip, the pairs of an ``own`` row and one of the ``others`` that are linked."""
     norms = np.linalg.norm(rows, axis=1)
-    turned = _unit(rows) @ axes if len(axes) == rows.shape[1] else _unit(rows)
-    cuts = np.unique(np.linspace(0, rows.shape[1], _STAGES + 1).astype(int))
+    turned = _unit(rows) @ axes
+    if axes.shape[1] < rows.shape[1]:
+        turned = np.hstack([turned, _unit(rows) - turned @ axes.T])
+    cuts = np.unique([*np.linspace(0, axes.shape[1], _STAGES + 1).astype(int), turned.shape[1]])
     stages = [
         (turned[:, start:end].copy(), np.linalg.norm(turned[:, end:], axis=1))
         for start, end in pairwise(cuts)
@@ -108,7 +141,7 @@ def similar_pairs(
 
 def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Per tile and linked node: how many vectors it links with there, and a connected node."""
-    axes = principal_axes(nodes)
+    shared = principal_axes(nodes)
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         node, copies, block, low, high = (
@@ -116,7 +149,9 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFr
         )
         own, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        strips = similar_pairs(_matrix(tile["vector"]), axes, own, others, threshold)
+        rows = _matrix(tile["vector"])
+        axes = shared[rows.shape[1]] if rows.shape[1] in shared else _leading_axes(_moments(rows))
+        strips = similar_pairs(rows, axes, own, others, threshold)
         for left, right in strips if others.size else ():
             if low[0] == high[0]:
                 left, right = left[left < right], right[left < right]

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quadlake.llm.embedding_dedup import principal_axes, similar_pairs, with_components
+from quadlake.llm.embedding_dedup import MAX_AXES, principal_axes, similar_pairs, with_components
 from tests.helpers import assert_same_rows
 from tests.llm.texts import components, own_columns_survive, table, with_clashing_columns
 
@@ -62,7 +62,24 @@ def test_a_cosine_right_at_the_threshold_links(threshold, count):
 def test_the_first_axis_is_the_main_direction(spark):
     vectors = [[0.0, 5.0, 0.1], [0.1, -4.0, 0.0], [0.0, 1.0, 0.0], [1.0]]
     axes = principal_axes(table(spark, zip(vectors), "vector array<double>"))
-    assert np.abs(axes[:, 0]) == pytest.approx([0, 1, 0], abs=0.02)
+    assert np.abs(axes[3][:, 0]) == pytest.approx([0, 1, 0], abs=0.02)
+    assert axes.keys() == {1, 3}
+
+
+def test_long_vectors_and_every_length_get_axes_and_lose_no_link(spark):
+    random, rows = np.random.default_rng(0), []
+    for length, count in [(3072, 30), *((length, 3) for length in range(290, 310))]:
+        points = random.normal(size=(count, 2)) @ random.normal(size=(2, length))
+        points += 0.2 * random.normal(size=points.shape)
+        rows += [(at, point, 0) for at, point in enumerate(points.tolist(), len(rows))]
+    vectors = table(spark, rows, VECTORS)
+    axes = principal_axes(vectors.selectExpr("embedding AS vector"))[3072]
+    long = np.array([vector for _, vector, _ in rows[:30]])
+    assert axes.shape == (3072, MAX_AXES)
+    assert np.linalg.norm(long @ axes[:, :2]) > 0.95 * np.linalg.norm(long)
+    found = with_components(vectors).select("vec_id", "n_links", "component_id", "kept").collect()
+    assert_same_rows(found, brute_force(rows, 0.93))
+    assert sum(row.n_links for row in found) > 30
 
 
 def test_an_empty_table(spark):
