@@ -229,7 +229,10 @@ def find_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
 
 
 def with_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Add the ``class_id``, ``class_size`` and ``kept`` of `find_classes` to every row."""
+    """Add the ``class_id``, ``class_size`` and ``kept`` of `find_classes` to every row.
+
+    A very long text is compared whole. Columns of these names are replaced; others pass through.
+    """
     return attach(docs, stage(find_classes(docs, rule)))
 
 

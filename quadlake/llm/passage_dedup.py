@@ -467,7 +467,8 @@ def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     """Cut the passages of `find_passages` out of every row, so that each stays only in its source.
 
     Adds the ``kept`` bytes, the maximal ``removed`` spans of bytes, and the sorted ``source_ids``.
-    Rows without a passage keep their whole text and get empty lists.
+    Rows without a passage keep their whole text and get empty lists. A very long text is searched
+    whole, and other columns pass through unless they are named like the added ones.
     """
     found = (
         find_passages(docs, **options)

@@ -92,7 +92,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal_data``: the `find_spans` of ``text``, in code points with exclusive ends.
 
     Spans of different kinds may overlap. Each row is judged on its own, whatever its other columns
-    hold, and a null or empty text gets an empty list.
+    hold, and a null or empty text gets an empty list. A very long text is searched whole.
     """
 
     def find_personal_data(texts: pa.Array) -> pa.Array:

@@ -114,10 +114,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", "quality_score", "quality_score >= 0.5 AS kept")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per page: whether `URL_RULES`, or else the content of its template's pages, let it pass."""
-    pages = read_table(spark, folder, "pages")
-    judged = judge_urls(pages, looks_like_junk(F.col("html")), URL_RULES)
+def url_verdicts(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    """Per page: whether `URL_RULES`, or else the labels of its template's pages, let it pass.
+
+    ``labels`` has ``page_id`` and ``is_bad`` for some pages, once each. Without it, every page is
+    labelled by the look of its own content.
+    """
+    pages, is_bad = read_table(spark, folder, "pages"), looks_like_junk(F.col("html"))
+    if labels is not None:
+        pages, is_bad = pages.drop("is_bad").join(labels, "page_id", "left"), F.col("is_bad")
+    judged = judge_urls(pages, is_bad, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

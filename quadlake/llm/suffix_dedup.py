@@ -192,7 +192,8 @@ def remove_repeated_bytes(
 
     Every input row gives one row. Null, empty and shorter texts lose nothing, and neither does a
     repeat within one text or between rows of one id. A row with a null id is neither earlier nor
-    later than any other, so it stays whole and removes nothing elsewhere.
+    later than any other, so it stays whole and removes nothing elsewhere. A very long text is
+    handled whole, and other columns pass through unless they are named like the added ones.
 
     Args:
         shard_bytes: the usual size of a shard. A larger one spills instead of using more memory.

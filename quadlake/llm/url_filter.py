@@ -164,6 +164,7 @@ def judge_urls(
     the first ``://`` to a ``/``, ``?`` or ``#`` and is put in lower case; the path runs on to a
     ``?`` or ``#``. Both are empty for a null ``url`` or one without ``://``, and such rows share
     one template. A template without labels is allowed, and repeated rows each count as a label.
+    A very long URL keeps all its segments. Columns named like the added ones are replaced.
     """
     templates = learn_templates(pages, is_bad, settings)
     facts = templates.selectExpr("struct(host, path) AS key", "template", "purity")
@@ -180,7 +181,7 @@ def judge_urls(
 def looks_like_junk(html: Column, min_words: int = 20) -> Column:
     """A label from a page's own content: whether much of it is shouted, symbols or one word.
 
-    It is null for a page with fewer than ``min_words`` visible words.
+    It is null for a page with fewer than ``min_words`` visible words. A very long one counts whole.
     """
     hidden = r"(?s)<(?:(script|style)\b.*?(?:</\1>|\z)|[^<>]*+>)"
     words = F.array_remove(F.split(F.regexp_replace(html, hidden, " "), r"\s+"), "")

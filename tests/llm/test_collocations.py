@@ -51,7 +51,8 @@ def collocations_by_brute_force(rows, rule):
 
 def mixed_texts():
     draw = random.Random(2)
-    words = [*["the"] * 9, "of", "Of", "É", "é", "😀", "a\0", "a", "\xa0", "New York", "on top of it"]
+    words = [*["the"] * 9, "of", "Of", "É", "é", "😀", "a\0", "a", "\xa0"]
+    words += ["New York", "on top of it"]
     gaps = [*" " * 20, "  ", "\t", ".", ", ", "\r\n", "\v", "?!"]
     rows = [
         ("".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randrange(60))), lang)
@@ -101,7 +102,7 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 
 def test_ties_are_ranked_by_occurrences_and_then_by_bytes(spark):
-    in_order = [("z", 1, 9), ("y", 7, 5), ("a", 3, 5), ("￿", 3, 5), ("😀", 3, 5), ("b", 9, 4)]
+    in_order = [("z", 1, 9), ("y", 7, 5), ("a", 3, 5), ("\uffff", 3, 5), ("😀", 3, 5), ("b", 9, 4)]
     rows = [(lang, *row) for lang in ("en", "fr") for row in reversed(in_order)]
     ranked = strongest(table(spark, rows, "lang string, phrase string, a long, score long"), 5)
     first = list(enumerate(in_order[:5], 1))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -66,6 +67,34 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
     assert not cases
 
 
+def linked_by_brute_force(text, reach):
+    """Every weak part that any part of the other side complements, pair by pair."""
+    scope_ends = [end.start() for end in re.finditer(r"\n(?=[ \t\r]*\n|\[[^\]\n]+\])", text)]
+    parts = [
+        (part, *match.span(), sum(end < match.start() for end in scope_ends))
+        for part in credentials.PARTS
+        for match in re.finditer(part.pattern, text, re.ASCII)
+        if re.search(part.valid, match[0])
+    ]
+    return {
+        (part.kind, start, end)
+        for (part, start, end, scope), (other, left, right, other_scope) in product(parts, parts)
+        if part.weak and scope == other_scope and max(left - end, start - right) <= reach
+        if (part.role == "secret") != (other.role == "secret")
+    }
+
+
+def test_links_equal_those_of_all_pairs_of_parts(spark):
+    pieces = [KEY, ACCESS, "user=ann", "pwd=abc", "token=made-up", "host: db.example.org", "\n"]
+    pieces += ["pg://ann:abc@db.example.org", "\n\n", "\n[other]", *("é" * n for n in (9, 40, 68))]
+    draw, reach = random.Random(1), 70
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(15))) for _ in range(400)]
+    found = with_secrets(table(spark, enumerate(texts)), reach).collect()
+    linked = {row.text: {span for span in row.secrets if span.kind not in BASE} for row in found}
+    assert linked == {text: linked_by_brute_force(text, reach) for text in texts}
+    assert sum(map(len, linked.values())) > 500
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "plain")]])
 def test_tables_without_secrets_and_a_plan_without_python(spark, monkeypatch, rows):
     monkeypatch.setattr(credentials, "stage", lambda parts: parts)

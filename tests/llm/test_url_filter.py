@@ -1,10 +1,15 @@
+import random
 import re
+from collections import Counter
+from itertools import permutations
+from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadlake.llm import url_filter
-from quadlake.llm.queries import URL_RULES
-from quadlake.llm.url_filter import judge_urls, looks_like_junk
+from quadlake.llm.queries import URL_RULES, url_verdicts
+from quadlake.llm.url_filter import TemplateSettings, judge_urls, looks_like_junk
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.texts import Prose, own_columns_survive, table, with_clashing_columns
 
@@ -60,6 +65,59 @@ def test_templates_are_learned_per_host_without_python(spark, monkeypatch):
     assert_same_rows(found.select("url", "is_spam", "template", "verdict"), cases)
 
 
+def templates_by_brute_force(pages, settings=TemplateSettings()):
+    """(template, purity) for each of one host's (path, label)."""
+    forms = {path: re.sub("[0-9]+", "{n}", path).split("/")[1:] for path, _ in pages}
+    support = Counter(step for form in forms.values() for step in enumerate(form))
+    forms = {
+        path: [s if support[depth, s] >= settings.min_support else "*" for depth, s in enumerate(f)]
+        for path, f in forms.items()
+    }
+    nodes = {path: [tuple(f[: at + 1]) for at in range(len(f))] for path, f in forms.items()}
+    labelled, branches = [page for page in pages if page[1] is not None], {}
+    for node in set().union(*nodes.values()):
+        own = [bad for path, bad in labelled if node in nodes[path]]
+        if len(own) >= settings.min_labels:
+            branches[node] = own
+
+    def is_like_its_family(node):
+        own = branches[node]
+        family = [bad for other in branches if other[:-1] == node[:-1] for bad in branches[other]]
+        variance = fmean(family) * (1 - fmean(family)) * (1 / len(own) - 1 / len(family))
+        return (fmean(own) - fmean(family)) ** 2 <= settings.max_z**2 * variance
+
+    alike = list(filter(is_like_its_family, branches))
+    merged = {a for a, b in permutations(alike, 2) if a[:-1] == b[:-1]}
+    spelled = {
+        path: "/" + "/".join("{any}" if node in merged else node[-1] for node in nodes[path])
+        for path in nodes
+    }
+    for path, _ in pages:
+        own = [bad for other, bad in labelled if spelled[other] == spelled[path]]
+        smoothed = sum(own) + settings.prior_bad * settings.prior_weight
+        yield spelled[path], smoothed / (len(own) + settings.prior_weight)
+
+
+def test_random_trees_equal_brute_force_and_given_labels_block_a_template(spark, tmp_path):
+    draw, pages, expected = random.Random(0), [], []
+    bad_shares = {"news": 0.1, "blog": 0.1, "shop": 0.3, "casino": 0.95}
+    for host, count in (("a.org", 400), ("b.org", 60), ("c.org", 8)):
+        own = []
+        for section in draw.choices(list(bad_shares), k=count):
+            steps = ["x", "y", f"p{draw.randrange(99)}", "z" * draw.randrange(1, 60)]
+            path = "/".join(["", section, *draw.choices(steps, k=draw.randrange(4))])
+            own.append((path, None if draw.random() < 0.2 else draw.random() < bad_shares[section]))
+        pages += [(f"http://{host}{path}", label) for path, label in own]
+        expected += templates_by_brute_force(own)
+    rows = [(at, *page) for at, page in enumerate(pages)]
+    given = table(spark, rows, "page_id long, url string, is_bad boolean")
+    given.drop("is_bad").write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(url_verdicts(spark, str(tmp_path), given.drop("url").dropna()).collect())
+    assert [(row.template, pytest.approx(row.purity)) for row in found] == expected
+    assert any("{any}" in row.template for row in found)
+    assert {row.path.split("/")[1] for row in found if row.verdict == "block"} == {"casino"}
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     text = Prose().text(80)
     # The last three pages are spoilt on purpose.
@@ -67,6 +125,7 @@ def test_pages_are_labelled_by_their_visible_text(spark):
         None: None,
         "<p>too short</p>": None,
         f"<script>{'a || b; ' * 200}</script><p>{text}</p>": False,
+        f"<p>{Prose().text(100_000)}</p>": False,
         f"<p>{text.upper()}</p>": True,
         f"<p>{text.replace(' ', ' | ')}": True,
         "<b>buy</b> now " * 50: True,
