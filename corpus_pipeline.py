@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, corpus folder) and works on all that the one before kept.
 All but the last return the columns they were given, so null ids, extra columns and empty tables
-pass through. Null and blank texts go in the first stage, and repeated rows in the second.
+pass through. Null and blank texts go in the first stage, and repeated rows in the second. Every
+stage works on whole texts, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count ``n_chars`` anew if there is such a column."""
+    """Replace personal data by tags, and count ``n_chars`` anew if there is such a column.
+
+    Passwords and access keys are not personal data and stay; `credentials` finds those.
+    """
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
