@@ -4,7 +4,7 @@ Spark writes the new rows to a work table in ordinary batches. One transaction o
 moves a run's rows into all three tables, so its readers never see half a calendar.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from typing import Any

@@ -2,8 +2,8 @@
 
 A semi join shuffles the wide rows as soon as the IDs are too many to broadcast. A Bloom filter of
 the IDs takes three bytes for each, keeps every wanted row and lets about one in a thousand others
-pass. It is a plain table of blocks (Putze, Sanders and Singler, 2007): an ID sets one bit in each of
-the eight words of its block, so an aggregate builds the filter and a broadcast join applies it.
+pass. It is a plain table of blocks (Putze, Sanders and Singler, 2007): an ID sets one bit in each
+of the eight words of its block, so an aggregate builds the filter and a broadcast join applies it.
 """
 
 import math
