@@ -1,24 +1,23 @@
 """Term lookups: each student and faculty ID is asked for its terms, once per role."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.functions.json_values import Fields, as_text, render
-from quadlake.functions.variants import bind, is_plain, with_plainly_parsed
 from quadlake.operators.population import RUN_PERSON
 from quadlake.sources.responses import (
-    ACCEPTED_BODY,
     envelope_rows,
     extract,
     from_answer,
     rows_in_envelope,
+    with_content,
     with_extract,
-    with_short_content,
 )
 
 LOOKUP_ROLES = ("student", "faculty")
 LOOKUP = [*RUN_PERSON, "lookup_role"]
 ROW_COUNT = f"bigint(size({envelope_rows('boolean')}))"
+_LISTED = "bigint(array_size(content))"
 
 
 def route_of(weight: str) -> str:
@@ -49,7 +48,7 @@ def lookup_outcomes(population: DataFrame, responses: DataFrame) -> DataFrame:
                       ELSE 'rows' END"""
     return (
         expected_lookups(population)
-        .join(lookup_answers(with_short_content(responses), ROW_COUNT), LOOKUP, "left")
+        .join(lookup_answers(with_content(responses), ROW_COUNT), LOOKUP, "left")
         .selectExpr(
             *LOOKUP,
             f"{outcome} AS outcome",
@@ -88,14 +87,17 @@ def bundle_lookups(population: DataFrame, responses: DataFrame) -> DataFrame:
     ``weight`` counts all term rows and decides the ``route``; ``failed_lookups`` counts lookups
     that have responses but no answer.
     """
-    return _bundle(population, with_short_content(responses), ROW_COUNT)
+    return _bundle(population, with_content(responses), ROW_COUNT)
 
 
 def bundle_terms(population: DataFrame, responses: DataFrame) -> DataFrame:
     """Like `bundle_lookups`, with each role's term codes as ``<role>_terms``, empty without any."""
-    codes = f"transform({envelope_rows('struct<STRM: string>')}, term -> coalesce(term.STRM, ''))"
-    parsed = with_short_content(responses, Fields(texts={"STRM"}))
-    return _bundle(population, parsed, ROW_COUNT, terms=codes).drop("failed_lookups")
+
+    def codes(content) -> list[str]:
+        return [as_text(row.get("STRM")) or "" for row in _term_objects(content)]
+
+    parsed = with_extract(responses, extract(codes, "array<string>"))
+    return _bundle(population, parsed, _LISTED, terms="content").drop("failed_lookups")
 
 
 def bundle_entries(
@@ -103,7 +105,7 @@ def bundle_entries(
 ) -> DataFrame:
     """Like `bundle_lookups`, with each role's `request_entries` as ``<role>_entries``."""
     parsed = _with_entries(responses, keep_case)
-    return _bundle(population, parsed, "bigint(array_size(content))", entries="content")
+    return _bundle(population, parsed, _LISTED, entries="content")
 
 
 def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
@@ -113,8 +115,7 @@ def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
     """
     terms = envelope_rows("struct<CAMPUS_ID: string, ACAD_CAREER: string, STRM: string>")
     read = Fields(texts={"CAMPUS_ID", "ACAD_CAREER", "STRM"})
-    of_students = responses.where("lookup_role = 'student'")
-    answers = lookup_answers(with_short_content(of_students, read), terms)
+    answers = lookup_answers(with_content(responses.where("lookup_role = 'student'"), read), terms)
     return (
         ids.join(answers, RUN_PERSON, "left")
         .where("lookup_role IS NULL OR answer IS NOT NULL")
@@ -129,35 +130,17 @@ def rows_or_placeholder(ids: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _has_simple_keys(text: str) -> str:
-    """SQL for whether a text's keys are plain ASCII, and no two of them can get one name.
+def _term_objects(content: dict | list) -> list[dict]:
+    """The envelope rows of a parsed body; one that is not an object has no fields."""
+    return [row if isinstance(row, dict) else {} for row in rows_in_envelope(content)]
+
+
+def _with_entries(responses: DataFrame, keep_case: bool = False) -> DataFrame:
+    """Make each response's `request_entries` its ``content``, in one pass for both roles.
 
-    Without escapes, every key is one of the pieces between the text's quotation marks.
+    Spark's own map functions would be slower, as they are interpreted, and VARIANT forgets the
+    order that decides between keys which collide.
     """
-    renamed = "transform(pieces, piece -> lower(if(piece = 'CAMPUS_ID', 'UID', piece)))"
-    stay_apart = f"size(array_distinct({renamed})) = size(pieces)"
-    pieces = f"""array_distinct(split({text}, '"'))"""
-    is_ascii = rf"length({text}) = octet_length({text}) AND NOT contains({text}, '\\')"
-    return f"({is_ascii} AND {bind(pieces, 'pieces', stay_apart)}) IS NOT FALSE"
-
-
-def _rewritten_entries(keep_case: bool) -> Column:
-    """The entries of a parsed ``content``, from Spark's own functions."""
-    name = "if(key = 'CAMPUS_ID', 'UID', key)"
-    kept = "map_filter(term, (key, _) -> key != 'attr:rownumber')"
-    renamed = f"transform_keys({kept}, (key, _) -> {name if keep_case else f'lower({name})'})"
-    of_student = f"coalesce(to_json(to_variant_object({renamed})), '{{}}')"
-    of_faculty = "to_json(struct(coalesce(term.EMPLID, person_id) emplid, nvl(term.STRM, '') strm))"
-    students = envelope_rows("map<string, variant>")
-    faculty = envelope_rows("struct<EMPLID: string, STRM: string>")
-    return F.expr(f"""CASE
-        WHEN content IS NULL THEN NULL
-        WHEN lookup_role = 'student' THEN transform({students}, term -> {of_student})
-        ELSE transform({faculty}, term -> {of_faculty}) END""")
-
-
-def _exact_entries(keep_case: bool) -> Column:
-    """The same from the exact parser, for any body."""
     spell = str if keep_case else str.lower
 
     def entry(row: dict, role: str, person_id: str) -> dict:
@@ -168,24 +151,10 @@ def _exact_entries(keep_case: bool) -> Column:
         return {"emplid": person_id if emplid is None else emplid, "strm": strm or ""}
 
     def entries(content, *request: str) -> list[str]:
-        rows = (row if isinstance(row, dict) else {} for row in rows_in_envelope(content))
-        return [render(entry(row, *request)) for row in rows]
+        return [render(entry(row, *request)) for row in _term_objects(content)]
 
-    return extract(entries, "array<string>", "lookup_role", "person_id")
-
-
-def _with_entries(responses: DataFrame, keep_case: bool = False) -> DataFrame:
-    """Make each response's `request_entries` its ``content``. Every body is parsed once.
-
-    Ordinary bodies stay in the JVM. It knows neither the order of an object's keys, which decides
-    between those that collide, nor the exact spelling of all values; such bodies go to Python.
-    """
-    is_ordinary = F.expr(is_plain("body")) & F.expr(_has_simple_keys("body"))
-    is_ordinary &= ~F.col("person_id").rlike(r"\p{Cntrl}")
     asked = responses.where(F.col("lookup_role").isin(*LOOKUP_ROLES))
-    parsed = with_plainly_parsed(asked.where(is_ordinary), ACCEPTED_BODY, "content")
-    exact = with_extract(asked.where(~is_ordinary), _exact_entries(keep_case))
-    return with_extract(parsed, _rewritten_entries(keep_case)).union(exact)
+    return with_extract(asked, extract(entries, "array<string>", "lookup_role", "person_id"))
 
 
 def request_entries(responses: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.functions import variants
 from quadlake.functions.arrow import column_function
 from quadlake.functions.json_values import CONTAINERS, Fields, holder, try_parse
+from quadlake.functions.variants import elements, with_parsed
 
 ACCEPTED_BODY = "if(http_status BETWEEN 200 AND 299, body, NULL)"
 
@@ -22,7 +22,7 @@ _ENVELOPES = (("data",), ("data", "query", "rows"))
 
 def envelope_rows(row_type: str = "variant") -> str:
     """SQL for the envelope rows of ``content``."""
-    places = ", ".join(variants.elements("content", *keys, of=row_type) for keys in _ENVELOPES)
+    places = ", ".join(elements("content", *keys, of=row_type) for keys in _ENVELOPES)
     return f"coalesce({places}, array())"
 
 
@@ -34,25 +34,13 @@ def rows_in_envelope(content: Any) -> list:
     return []
 
 
-def _enveloped(read: Fields) -> Fields:
-    return read._replace(keys={*read.keys, *_ENVELOPES[-1]})
-
-
 def with_content(responses: DataFrame, read: Fields = Fields()) -> DataFrame:
     """Add ``usable``, and as ``content`` the envelope and ``read`` fields of a usable response."""
-    parsed = variants.with_parsed(responses, ACCEPTED_BODY, "content", _enveloped(read))
+    enveloped = read._replace(keys={*read.keys, *_ENVELOPES[-1]})
+    parsed = with_parsed(responses, ACCEPTED_BODY, "content", enveloped)
     return parsed.selectExpr("*", "content IS NOT NULL AS usable")
 
 
-def with_short_content(responses: DataFrame, read: Fields = Fields()) -> DataFrame:
-    """`with_content` for a stored table of short bodies, of which only unusual ones meet Python."""
-    is_plain = F.expr(variants.is_plain("body"))
-    plain = variants.with_plainly_parsed(responses.where(is_plain), ACCEPTED_BODY, "content")
-    unusual = responses.where(~is_plain)
-    exact = variants.with_exactly_parsed(unusual, ACCEPTED_BODY, "content", _enveloped(read))
-    return plain.union(exact).selectExpr("*", "content IS NOT NULL AS usable")
-
-
 def extract(helper: Callable[..., Any], return_type: str, *columns: str) -> Column:
     """What ``helper`` makes of a usable response's whole body and ``columns``; else null."""
 

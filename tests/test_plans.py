@@ -10,8 +10,7 @@ from quadlake.operators.feed import changed_documents, read_records
 from quadlake.operators.lookups import request_entries
 from quadlake.plans import catalog
 from quadlake.sources.tables import Inputs
-from tests.helpers import metric, plan_of
-from tests.model import model_of
+from tests.helpers import plan_of
 from tests.odd_inputs import RUN_DATES
 
 
@@ -87,11 +86,10 @@ def test_courses_are_built_only_after_the_answer_is_chosen(spark, sample_dir):
     assert "ArrowEvalPython" in plan_of(courses).partition("Aggregate")[0]
 
 
-def test_ordinary_lookup_bodies_meet_no_python_worker(spark, sample_dir):
-    entries = request_entries(Inputs(spark, sample_dir).read("lookup_responses"))
-    bodies = [row.body or "" for row in model_of(sample_dir).table("lookup_responses")]
-    huge = sum(len(body) > 20_000 for body in bodies)
-    assert metric(entries, "ArrowEvalPython", "pythonNumRowsReceived") == huge < len(bodies) / 20
+def test_a_lookup_body_is_scanned_and_parsed_once(spark, sample_dir):
+    text = plan_of(request_entries(Inputs(spark, sample_dir).read("lookup_responses")))
+    assert text.count("FileScan") == text.count("ArrowEvalPython") == 1
+    assert not re.search("from_json|RLIKE", text)
 
 
 def test_only_the_pages_of_active_terms_are_read(spark, sample_dir):
