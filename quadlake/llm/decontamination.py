@@ -168,10 +168,11 @@ def find_leaks(
         if some := items.where(F.pmod("item_key", F.lit(scans)) == scan).toArrow():
             found.append(_screened(texts, some, max_edit_rate))
     beside, blocks = look_up(union_all(found), items, "item_key"), math.ceil(total / block_bytes)
-    matches = stage(_search(beside, blocks, max_edit_rate, target_recall, seed))
+    matches = _search(beside, blocks, max_edit_rate, target_recall, seed)
     closest = matches.groupBy(*DOCUMENT_KEY, "item_key").agg(F.min("edits").alias("edits"))
     listed = F.expr("sort_array(collect_list(struct(item_id, edits))) AS leaks")
-    return closest.join(named.drop("item"), "item_key").groupBy(*DOCUMENT_KEY).agg(listed)
+    # Once written, the leaks have a known size, and a few are joined without moving the corpus.
+    return stage(closest.join(named.drop("item"), "item_key").groupBy(*DOCUMENT_KEY).agg(listed))
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

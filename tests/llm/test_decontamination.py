@@ -11,7 +11,7 @@ from quadlake.llm.arrays import flatten
 from quadlake.llm.decontamination import drop_contaminated, with_leaks
 from quadlake.llm.edits import edit_distance, substring_distance
 from quadlake.llm.screen import build_screen, regions
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.texts import (
     Prose,
     levenshtein,
@@ -130,7 +130,7 @@ def test_only_contaminated_rows_are_dropped(spark):
     item, clean = Prose(2).text(30), Prose(3).text(30)
     docs = with_clashing_columns(table(spark, odd_rows(item, clean)), "leaks")
     kept = drop_contaminated(docs, table(spark, [(1, item)], ITEMS))
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and not re.search("SortMergeJoin|Aggregate", plan_of(kept))
     assert_same_rows(kept, [row for row in docs.collect() if row.text != item])
 
 
