@@ -42,10 +42,10 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), **OddInputs(seed=1).tables())
