@@ -54,7 +54,14 @@ from quadlake.llm.corpus import (
     text_bytes,
     with_fields,
 )
-from quadlake.llm.seeds import SHARD_BYTES, Holders, Seeds, deal, join_shared_seeds
+from quadlake.llm.seeds import (
+    SHARD_BYTES,
+    Holders,
+    Seeds,
+    deal,
+    join_shared_seeds,
+    mark_shared_seeds,
+)
 from quadlake.llm.words import Words, gram_hashes, split_words
 
 # Texts may share an id, so a seed's position also holds some bits of its text's hash as a tag.
@@ -452,7 +459,9 @@ def find_passages(
     dealt = deal(keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL"), shard_bytes)
     seeds, use = partial(_word_seeds, length=rule.seed_words), partial(_leads, rule=rule)
     schema, texts = from_arrow_schema(_LEADS), dealt.texts.drop("shard")
-    leads = stage_and_release(join_shared_seeds(dealt, seeds, use, schema, needs_positions=True))
+    marks = stage_and_release(mark_shared_seeds(dealt, seeds))
+    leads = join_shared_seeds(dealt, seeds, use, schema, needs_positions=True, marks=marks)
+    leads = stage_and_release(leads)
     tag = f"pmod(text_key, {_TAGS}) AS source_tag"
     sources = texts.selectExpr("doc_id AS source_id", tag, "text AS source")
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.

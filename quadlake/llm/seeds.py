@@ -9,6 +9,9 @@ for a row each, so they are shuffled as packed arrays:
 3. Each shard is read again beside its answers, from the same shuffle files as in the first step.
 
 The result has one match per occurrence of a seed and never one per pair of holders.
+
+Where seeds are so dense that their offers would dwarf the corpus, `mark_shared_seeds` goes first. It
+exchanges four bytes per seed and gets one bit back, and only the marked seeds are then offered.
 """
 
 import math
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadlake.llm.arrays import hash_order, rows_of, run_heads, text_slices
+from quadlake.llm.arrays import flatten, hash_order, rows_of, run_heads, text_slices
 from quadlake.llm.corpus import DOCUMENT_KEY
 
 SHARD_BYTES = 4 << 20
@@ -30,6 +33,7 @@ SHARD_BYTES = 4 << 20
 # What a row costs beside its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 32
 _KEY, _FIRST_ID, _FIRST_POSITION, _HOLDERS = _FIELDS = range(4)
+_PACKED = "receiver long, sender long, entries binary"
 
 
 class Seeds(NamedTuple):
@@ -52,6 +56,21 @@ class Holders(NamedTuple):
 SeedFinder = Callable[[pa.RecordBatch], Seeds]
 
 
+def _buckets(keys: np.ndarray, count: int) -> np.ndarray:
+    """The bucket of each key, which rises with the key."""
+    return ((keys >> 32) + (1 << 31)) * count >> 32
+
+
+def _addressed(packed: list[bytes], receivers: np.ndarray, sender: int) -> pa.Table:
+    return pa.table(
+        {
+            "receiver": receivers.astype(np.int64),
+            "sender": np.full(len(receivers), sender),
+            "entries": pa.array(packed, pa.binary()),
+        }
+    )
+
+
 def _pack(entries: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     """One row for each of the sorted ``receivers``, with its entries.
 
@@ -61,13 +80,7 @@ def _pack(entries: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     planes = planes.reshape(len(_FIELDS), len(receivers), 8).transpose(0, 2, 1)
     firsts = np.flatnonzero(run_heads(receivers))
     packed = [planes[..., a:b].tobytes() for a, b in pairwise([*firsts, len(receivers)])]
-    return pa.table(
-        {
-            "receiver": receivers[firsts].astype(np.int64),
-            "sender": np.full(len(firsts), sender),
-            "entries": pa.array(packed, pa.binary()),
-        }
-    )
+    return _addressed(packed, receivers[firsts], sender)
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +154,55 @@ def deal(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
     return Shards(texts.withColumn("shard", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(count))), count)
 
 
+def _mark_repeats(offers: pa.Table) -> pa.Table:
+    """Send each shard a bit per fingerprint: whether it is odd, or was offered more than once."""
+    data, offsets = flatten(offers["entries"].combine_chunks())
+    prints = data.view("<u4")
+    ranked = np.sort((prints >> 1).astype(np.int64) << 32 | np.arange(len(prints)))
+    heads, marks = run_heads(ranked >> 32), (prints & 1).astype(bool)
+    marks[ranked[~(heads & np.roll(heads, -1))] & 0xFFFFFFFF] = True
+    packed = [np.packbits(marks[a:b]).tobytes() for a, b in pairwise(offsets // prints.itemsize)]
+    return _addressed(packed, offers["sender"].to_numpy(), offers["receiver"][0].as_py())
+
+
+def mark_shared_seeds(dealt: Shards, find_seeds: SeedFinder) -> DataFrame:
+    """For each shard, a bit per distinct seed that is clear only if the corpus holds it once.
+
+    Seeds are compared by their bucket and 31 more bits. A chance match costs one needless offer.
+    """
+    shards, count = dealt
+
+    def offer_fingerprints(shard: pa.Table) -> pa.Table:
+        keys = np.sort(_read_shard(shard, find_seeds)[1].key)
+        heads = run_heads(keys)
+        # The lowest bit tells that the shard itself repeats the seed.
+        prints = (keys & ~1 | ~np.roll(heads, -1))[heads].astype("<u4")
+        buckets = _buckets(keys[heads], count)
+        firsts = np.flatnonzero(run_heads(buckets))
+        packed = [prints[a:b].tobytes() for a, b in pairwise([*firsts, len(buckets)])]
+        return _addressed(packed, buckets[firsts], shard["shard"][0].as_py())
+
+    offers = shards.groupBy("shard").applyInArrow(offer_fingerprints, _PACKED)
+    return offers.groupBy("receiver").applyInArrow(_mark_repeats, _PACKED)
+
+
+def _is_marked(buckets: np.ndarray, marks: pa.Table) -> np.ndarray:
+    """The bits of `mark_shared_seeds` for one shard, whose distinct seeds have these buckets."""
+    sizes = np.diff(np.flatnonzero(run_heads(buckets)), append=len(buckets))
+    bits = [
+        np.unpackbits(np.frombuffer(packed.as_buffer(), np.uint8), count=size)
+        for packed, size in zip(marks.sort_by("sender")["entries"], sizes, strict=True)
+    ]
+    return np.concatenate([np.zeros(0, np.uint8), *bits]).view(bool)
+
+
 def join_shared_seeds(
     dealt: Shards,
     find_seeds: SeedFinder,
     use: Callable[[pa.RecordBatch, Seeds, Holders], pa.Table],
     schema: StructType | str,
     needs_positions: bool = False,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``use`` on each shard of documents with those of its seeds that another text holds too.
 
@@ -154,15 +210,17 @@ def join_shared_seeds(
         find_seeds: gives the seeds of some rows; those of one key in order of row and position.
         use: turns a shard's documents, shared seeds and their holders into rows of ``schema``.
         needs_positions: whether ``use`` reads the first positions, which are else left at zero.
+        marks: `mark_shared_seeds` of the same shards and seeds. They change no result.
     """
     shards, count = dealt
 
-    def offer_seeds(shard: pa.Table) -> pa.Table:
+    def offer_seeds(shard: pa.Table, marked: pa.Table | None) -> pa.Table:
         docs, seeds = _read_shard(shard, find_seeds)
         entries = _distinct_entries(docs["doc_id"].to_numpy(), seeds)
         entries[_FIRST_POSITION] *= needs_positions
-        buckets = ((entries[_KEY] >> 32) + (1 << 31)) * count >> 32
-        return _pack(entries, buckets, shard["shard"][0].as_py())
+        if marked is not None:
+            entries = entries.compress(_is_marked(_buckets(entries[_KEY], count), marked), axis=1)
+        return _pack(entries, _buckets(entries[_KEY], count), shard["shard"][0].as_py())
 
     def use_answers(shard: pa.Table, answered: pa.Table) -> pa.Table:
         docs, seeds = _read_shard(shard, find_seeds)
@@ -174,8 +232,11 @@ def join_shared_seeds(
         holders = Holders(*entries[_FIRST_ID:].take(at[shared], axis=1))
         return use(docs, Seeds(*(column[shared] for column in seeds)), holders)
 
-    packed = "receiver long, sender long, entries binary"
-    offers = shards.groupBy("shard").applyInArrow(offer_seeds, packed)
-    answers = offers.groupBy("receiver").applyInArrow(_answer, packed)
+    grouped = shards.groupBy("shard")
+    if marks is None:
+        offers = grouped.applyInArrow(lambda shard: offer_seeds(shard, None), _PACKED)
+    else:
+        offers = grouped.cogroup(marks.groupBy("receiver")).applyInArrow(offer_seeds, _PACKED)
+    answers = offers.groupBy("receiver").applyInArrow(_answer, _PACKED)
     beside = shards.groupBy("shard").cogroup(answers.groupBy("receiver"))
     return beside.applyInArrow(use_answers, schema)
