@@ -2,14 +2,20 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
+from quadlake.llm.arrays import offsets_of
 from quadlake.llm.edits import edit_distance
 
 # An extension gives up once it is this many edits worse than its best point.
 _DROP_OFF = 6
 _NO_CHAIN = (float("-inf"), -1)
+# A bound on the edits counts this many of a text's commonest words one by one, and the rest as one.
+_COUNTED_WORDS = 3
 
 
 class Anchor(NamedTuple):
@@ -49,28 +55,18 @@ class _PrefixMaxima:
         return best
 
 
-def _match_starts(left: Sequence, right: Sequence) -> Iterator[tuple[int, int]]:
-    """The pairs of places where the elements are equal, but not the ones before them."""
-    places: dict = {element: {} for element in left}
-    for y, element in enumerate(right):
-        if element in places:
-            places[element].setdefault(right[y - 1] if y else None, []).append(y)
-    for x, element in enumerate(left):
-        for before, starts in places[element].items():
-            if not x or before != left[x - 1]:
-                yield from ((x, y) for y in starts)
-
-
-def shared_runs(grams: Sequence, source_grams: Sequence, width: int) -> list[Anchor]:
-    """All maximal matches of ``width`` words or more, given each text's k-mers of that length.
+def shared_runs(grams: np.ndarray, source_grams: np.ndarray, width: int) -> np.ndarray:
+    """All maximal matches of two short texts, given their k-mers of ``width`` words.
 
-    Starts and ends alternate on each diagonal, so no match has to be walked along.
+    Each row has the fields of an `Anchor`. Starts and ends alternate on each diagonal, so no match
+    has to be walked along.
     """
-    starts = sorted((y - x, x) for x, y in _match_starts(grams, source_grams))
-    backwards = _match_starts(grams[::-1], source_grams[::-1])
-    surplus = len(source_grams) - len(grams)
-    ends = sorted((surplus + x - y, len(grams) - x + width - 1) for x, y in backwards)
-    return [Anchor(x, x + diagonal, end - x) for (diagonal, x), (_, end) in zip(starts, ends)]
+    equal = np.zeros((len(grams) + 2, len(source_grams) + 2), bool)
+    equal[1:-1, 1:-1] = grams[:, None] == source_grams
+    cells, step = equal.ravel(), equal.shape[1] + 1
+    x, y = divmod(np.flatnonzero(cells[step:] != cells[:-step]), equal.shape[1])
+    starts, ends = np.argsort(y - x, kind="stable").reshape(-1, 2).T
+    return np.array([x[starts], y[starts], x[ends] - x[starts] + width - 1]).T
 
 
 def chain_anchors(anchors: Sequence[Anchor], gap_cost: float, overlap: int = 0) -> list[list]:
@@ -140,6 +136,13 @@ def _verified(chain: Sequence[Anchor], words: Sequence, source: Sequence) -> lis
     return blocks
 
 
+def _gap_edits(blocks: Sequence[Alignment], words: Sequence, source: Sequence) -> list[int]:
+    return [
+        edit_distance(words[a.end : b.start], source[a.source_end : b.source_start])
+        for a, b in pairwise(blocks)
+    ]
+
+
 def align_chain(
     chain: Sequence[Anchor], words: Sequence, source: Sequence, edit_rate: float, reach: int
 ) -> Iterator[Alignment]:
@@ -148,10 +151,7 @@ def align_chain(
     A chain that needs more than ``edit_rate`` edits per word is split at its costliest gap.
     """
     blocks = _verified(chain, words, source)
-    gaps = [
-        edit_distance(words[a.end : b.start], source[a.source_end : b.source_start])
-        for a, b in pairwise(blocks)
-    ]
+    gaps = _gap_edits(blocks, words, source)
     pending = [(0, len(blocks) - 1)] if blocks else []
     while pending:
         first, last = pending.pop()
@@ -180,32 +180,96 @@ def _unmatched(words: Sequence, source: Sequence) -> list[int]:
     return rows
 
 
-def align_between(
-    heads: Sequence[Anchor],
-    tails: Sequence[Anchor],
-    words: Sequence,
-    source: Sequence,
+def _least_edits(boxes: np.ndarray, words: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """For each box, the words of its longer side that no reordering would give a partner."""
+    equal = words[:, None] == source
+    distinct, counts = np.unique(words, return_counts=True)
+    commonest = distinct[counts.argsort()[-_COUNTED_WORDS:], None]
+
+    def counted(text: np.ndarray, shared: np.ndarray, starts, ends) -> np.ndarray:
+        kinds = np.zeros((len(commonest) + 1, len(text) + 1), bool)
+        kinds[:-1, 1:] = commonest == text
+        kinds[-1, 1:] = shared & ~kinds[:, 1:].any(axis=0)
+        before = kinds.cumsum(axis=1, dtype=np.int32)
+        return before.take(ends, axis=1) - before.take(starts, axis=1)
+
+    x, x_end, y, y_end = boxes
+    own, other = counted(words, equal.any(1), x, x_end), counted(source, equal.any(0), y, y_end)
+    return np.maximum(x_end - x, y_end - y) - np.minimum(own, other).sum(axis=0)
+
+
+def possible_boxes(
+    heads: np.ndarray,
+    tails: np.ndarray,
+    words: np.ndarray,
+    source: np.ndarray,
     edit_rate: float,
     min_words: int,
-    uncut: list[bool],
+    uncut: np.ndarray,
+) -> np.ndarray:
+    """The spans from one of ``heads`` to one of ``tails`` that can be within ``edit_rate``.
+
+    A *box* is a column with the first four fields of an `Alignment`. Each holds a word that is
+    marked as ``uncut``, and those that need the fewest edits come first.
+    """
+    before = offsets_of(uncut)
+    (x, y), (x_end, y_end) = heads.T[:2, :, None], tails.T[:2] + tails.T[2]
+    length = x_end - x
+    wanted = (length >= min_words) & (before[x_end] > before[x]) & (y_end > y)
+    head, tail = np.nonzero(wanted & (abs(length - (y_end - y)) <= edit_rate * length))
+    boxes = np.array([x[head, 0], x_end[tail], y[head, 0], y_end[tail]])
+    if not boxes.size:
+        return boxes
+    least = _least_edits(boxes, words, source)
+    possible = np.flatnonzero(least <= edit_rate * length[head, tail])
+    return boxes[:, possible[least[possible].argsort(kind="stable")]]
+
+
+def _chained_edits(box: list, anchors: np.ndarray, words: list, source: list, gap_cost) -> int:
+    """The edits along the best chain of the anchors on the diagonals between a box's corners."""
+    x, x_end, y, y_end = box
+    diagonals, (low, high) = anchors[:, 1] - anchors[:, 0], sorted((y - x, y_end - x_end))
+    inside = []
+    for u, v, length in anchors[(low <= diagonals) & (diagonals <= high)].tolist():
+        if (skip := max(x - u, y - v, 0)) < (stop := min(x_end - u, y_end - v, length)):
+            inside.append(Anchor(u + skip, v + skip, stop - skip))
+    blocks = _verified(chain_anchors(inside, gap_cost)[0], words, source)
+    blocks = [Alignment(x, x, y, y, 0), *blocks, Alignment(x_end, x_end, y_end, y_end, 0)]
+    return sum(_gap_edits(blocks, words, source))
+
+
+def align_boxes(
+    boxes: np.ndarray,
+    anchors: np.ndarray,
+    words: list,
+    source: list,
+    edit_rate: float,
+    gap_cost: float,
+    uncut: np.ndarray,
 ) -> Iterator[Alignment]:
-    """From each of ``heads``, the longest alignment within ``edit_rate`` to one of ``tails``.
+    """Few alignments within ``edit_rate`` that hold every ``uncut`` word which any box can cut.
 
-    Only those that hold a word marked as ``uncut`` are given, and they clear their words' marks.
+    The box with the most such words goes first, and an alignment clears its words' marks. A box is
+    aligned along its best chain. Only if that costs too much does the exact distance decide.
     """
-    ends = sorted(((x + length, y + length) for x, y, length in tails), reverse=True)
-    for x, y, _ in sorted(heads):
-        unmatched: list[int] = []
-        for x_end, y_end in ends:
-            if x_end - x < min_words or not any(uncut[x:x_end]):
-                break
-            budget = edit_rate * (x_end - x)
-            if y_end <= y or abs(surplus := x_end - x - y_end + y) > budget:
-                continue
-            # Repetitive texts have many pairs of ends, and this bound rules most of them out.
-            unmatched = unmatched or _unmatched(words[x:x_end], source[y:])
-            if (unmatched[x_end - x] % (1 << (y_end - y))).bit_count() + max(surplus, 0) > budget:
-                continue
-            if (edits := edit_distance(words[x:x_end], source[y:y_end])) <= budget:
-                uncut[x:x_end] = [False] * (x_end - x)
-                yield Alignment(x, x_end, y, y_end, edits)
+    unmatched = cache(lambda x, y: _unmatched(words[x:], source[y:]))
+
+    def align(x: int, x_end: int, y: int, y_end: int) -> Alignment | None:
+        budget, surplus = edit_rate * (x_end - x), max(x_end - x - y_end + y, 0)
+        if (unmatched(x, y)[x_end - x] % (1 << (y_end - y))).bit_count() + surplus > budget:
+            return None
+        edits = _chained_edits([x, x_end, y, y_end], anchors, words, source, gap_cost)
+        if edits > budget:
+            edits = edit_distance(words[x:x_end], source[y:y_end])
+        return Alignment(x, x_end, y, y_end, edits) if edits <= budget else None
+
+    while boxes.size:
+        before = offsets_of(uncut)
+        gains = before[boxes[1]] - before[boxes[0]]
+        boxes = boxes[:, np.argsort(-gains, kind="stable")[: np.count_nonzero(gains)]]
+        found = None
+        while boxes.size and not found:
+            found, boxes = align(*boxes[:, 0].tolist()), boxes[:, 1:]
+        if found:
+            uncut[found.start : found.end] = False
+            yield found

@@ -6,8 +6,8 @@ the chains are aligned word by word with that source.
 
 That alone would miss a passage whose parts were seen earlier somewhere else. But all holders of a
 seed agree on where it first stood, so a passage and its source agree on that place for both their
-ends. The two places are the key of a *stretch*. Each stretch that is not yet cut is compared with
-the stretches of its key in all earlier texts, until it is cut or none is left.
+ends. The two places are the key of a *stretch*. Each stretch that is not yet cut is chained and
+aligned with the stretches of its key in all earlier texts, until it is cut or none is left.
 """
 
 from collections.abc import Iterator
@@ -40,9 +40,10 @@ from quadlake.llm.arrays import (
 from quadlake.llm.chaining import (
     Alignment,
     Anchor,
-    align_between,
+    align_boxes,
     align_chain,
     chain_anchors,
+    possible_boxes,
     shared_runs,
 )
 from quadlake.llm.corpus import (
@@ -83,6 +84,9 @@ _LEADS = pa.schema(
     + [("text", pa.binary()), ("chains", pa.list_(pa.list_(pa.list_(pa.int64()))))]
     + [("stretches", pa.list_(_STRETCH))]
 )
+# Whether a stretch can repeat another and reaches beyond the sorted ``cuts`` of its text.
+_IS_UNCUT = """budget >= 0 AND end >
+    aggregate(cuts, bigint(start), (x, cut) -> if(cut.start <= x, greatest(x, cut.end), x))"""
 _SPANS = ("start", "end", "source_start", "source_end")
 _PASSAGES = pa.schema(
     (name, pa.int64()) for name in (*DOCUMENT_KEY, "source_id", *_SPANS, "n_words", "edits")
@@ -191,11 +195,53 @@ def _regions(anchors: list[Anchor], rule: PassageRule) -> list[tuple[int, int, l
     return regions
 
 
-def _possible_ends(runs: _Runs, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class _Ends(NamedTuple):
+    """Adjacent `_Runs` of one place, in which a passage can begin or end.
+
+    They stand ``low`` to ``high`` words further on than in their first holder. Those within one
+    long, exact copy of an earlier text share its number as ``copy``; all others have -1.
+    """
+
+    row: np.ndarray
+    source_id: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    copy: np.ndarray
+
+
+def _ends(runs: _Runs, ids: np.ndarray, rule: PassageRule) -> _Ends:
+    """Unite runs, of which a text that repeats one word has as many as words."""
+    diagonals = runs.start - runs.source_position % _POSITIONS
+    apart = run_heads(runs.row, runs.source_id, runs.source_position // _POSITIONS)
+    apart[1:] |= runs.start[1:] != runs.end[:-1] - rule.seed_words + 1
+    firsts = np.flatnonzero(apart | run_heads(diagonals))
+    copies = rows_of(np.append(firsts, len(apart)))
+    lengths = np.maximum.reduceat(runs.end, firsts) - runs.start[firsts]
+    copies[(lengths[copies] < rule.min_words) | (runs.source_id >= ids[runs.row])] = -1
+    blocks = runs.source_position // _PLACE_WORDS
+    firsts = np.flatnonzero(apart | run_heads(blocks, runs.start // _PLACE_WORDS, copies))
+    sources = runs.source_id[firsts]
+    return _Ends(
+        row=runs.row[firsts],
+        source_id=sources,
+        place=mix(mix(sources.view(np.uint64)) + blocks[firsts].view(np.uint64)),
+        start=runs.start[firsts],
+        end=np.maximum.reduceat(runs.end, firsts),
+        low=np.minimum.reduceat(diagonals, firsts),
+        high=np.maximum.reduceat(diagonals, firsts),
+        copy=copies[firsts],
+    )
+
+
+def _possible_ends(runs: _Ends, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs in which a passage or its source can begin and end, and the least edits between.
 
     An edit spoils ``seed_words`` seeds at most. An inserted word spoils one less in the source, and
-    pays for a part of itself by making the passage longer.
+    pays for a part of itself by making the passage longer. Both ends never lie in one exact copy:
+    its chain cuts it, and whatever repeats a part of it repeats its original too.
     """
     size, rate = rule.seed_words, rule.max_edit_rate
     lift = runs.row * (runs.end.max(initial=0) + rule.stretch_words)
@@ -211,11 +257,12 @@ def _possible_ends(runs: _Runs, rule: PassageRule) -> tuple[np.ndarray, np.ndarr
     costs, edits = np.maximum(per_seed * spoiled, (1 - rate) * edits).cumsum(), edits.cumsum()
     # The margin is for rounding in the sums.
     possible = costs[tails] - costs[heads] <= rate * (ends[tails] - starts[heads]) + 0.01
+    possible &= (runs.copy[heads] < 0) | (runs.copy[heads] != runs.copy[tails])
     heads, tails = heads[possible], tails[possible]
     return heads, tails, edits[tails] - edits[heads]
 
 
-def _stretches(runs: _Runs, ids: np.ndarray, words: Words, rule: PassageRule) -> pa.Array:
+def _stretches(runs: _Ends, ids: np.ndarray, words: Words, rule: PassageRule) -> pa.Array:
     """Each text's list of stretches. Those of one key that begin close together are united."""
     heads, tails, edits = _possible_ends(runs, rule)
     rows, starts, ends = runs.row[heads], runs.start[heads], runs.end[tails]
@@ -223,14 +270,12 @@ def _stretches(runs: _Runs, ids: np.ndarray, words: Words, rule: PassageRule) ->
     can_repeat &= ends - starts >= rule.min_words
     budgets = (rule.max_edit_rate * (ends - starts)).astype(np.int64)
     budgets[~can_repeat | (edits > budgets)] = -1
-    blocks = (runs.source_position // _PLACE_WORDS).view(np.uint64)
-    places = mix(mix(runs.source_id.view(np.uint64)) + blocks)
-    keys, nearby = places[heads] * GOLDEN + places[tails], starts // rule.min_words
-    diagonals = runs.start - runs.source_position % _POSITIONS
-    shifts, order = diagonals[tails] - diagonals[heads], hash_order(keys)
+    keys, nearby = runs.place[heads] * GOLDEN + runs.place[tails], starts // rule.min_words
+    lows, highs = runs.low[tails] - runs.high[heads], runs.high[tails] - runs.low[heads]
+    order = hash_order(keys)
     order = order[np.argsort(rows[order], kind="stable")]
     firsts = np.flatnonzero(run_heads(rows[order], keys[order], nearby[order]))
-    lower, upper = (starts, runs.start[tails], shifts), (ends, runs.end[heads], shifts, budgets)
+    lower, upper = (starts, runs.start[tails], lows), (ends, runs.end[heads], highs, budgets)
     start, tail, low = (np.minimum.reduceat(column[order], firsts) for column in lower)
     end, head, high, budget = (np.maximum.reduceat(column[order], firsts) for column in upper)
     rows, keys = rows[order[firsts]], keys[order[firsts]]
@@ -261,7 +306,8 @@ def _leads(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRu
         own = slice(*all_runs.row.searchsorted([first, first + len(texts)]))
         runs = _Runs(all_runs.row[own] - first, *(column[own] for column in all_runs[1:]))
         excerpts += _excerpts(some, runs, words, rule)
-        stretches = _stretches(runs, some["doc_id"].to_numpy(), words, rule)
+        ids = some["doc_id"].to_numpy()
+        stretches = _stretches(_ends(runs, ids, rule), ids, words, rule)
         tables.append(pa.table(some.select(DOCUMENT_KEY).append_column("stretches", stretches)))
     tables.insert(0, pa.Table.from_pylist(excerpts, _LEADS))
     return pa.concat_tables(tables, promote_options="default")
@@ -280,14 +326,17 @@ def _passage(row: dict, words: Words, source: Words, source_start: int, found: A
 
 def _passages(excerpt: dict, source: Words, source_hashes: list, rule: PassageRule) -> Iterator:
     words = _words(excerpt["text"])
-    hashes, covered = words.hashes.tolist(), 0
-    for anchors in excerpt["chains"]:
-        chain = [Anchor(x - excerpt["first_word"], y, length) for x, y, length in anchors]
-        if chain[-1].start + chain[-1].length <= covered:
+    hashes, first = words.hashes.tolist(), excerpt["first_word"]
+    chains = [[Anchor(x - first, y, size) for x, y, size in chain] for chain in excerpt["chains"]]
+    # Splitting a chain can cost an anchor its first words, though it is a passage by itself.
+    chains += [[anchor] for chain in chains for anchor in chain if anchor.length >= rule.min_words]
+    cut = np.zeros(len(hashes), bool)
+    for chain in chains:
+        if cut[chain[0].start : chain[-1].start + chain[-1].length].all():
             continue
         for found in align_chain(chain, hashes, source_hashes, rule.max_edit_rate, rule.min_words):
             if found.end - found.start >= rule.min_words:
-                covered = max(covered, found.end)
+                cut[found.start : found.end] = True
                 yield _passage(excerpt, words, source, 0, found)
 
 
@@ -330,63 +379,80 @@ def _candidates(rows: pa.RecordBatch, words: Words) -> Iterator[tuple[int, np.nd
                 yield at, first + sources
 
 
+def _uncut_words(stretch: dict, words: Words) -> np.ndarray:
+    uncut, starts = np.ones(len(words.hashes), bool), stretch["start"] + words.starts
+    for cut in stretch["cuts"]:
+        uncut[slice(*starts.searchsorted([cut["start"], cut["end"]]))] = False
+    return uncut
+
+
+def _align_stretch(
+    stretch: dict,
+    anchors: np.ndarray,
+    words: np.ndarray,
+    source: np.ndarray,
+    uncut: np.ndarray,
+    rule: PassageRule,
+) -> Iterator[Alignment]:
+    starts, _, lengths = anchors.T
+    heads = anchors[starts + rule.seed_words <= stretch["head"]]
+    tails = anchors[starts + lengths - rule.seed_words >= stretch["tail"]]
+    boxes = possible_boxes(heads, tails, words, source, rule.max_edit_rate, rule.min_words, uncut)
+    if boxes.size:
+        texts = words.tolist(), source.tolist()
+        yield from align_boxes(boxes, anchors, *texts, rule.max_edit_rate, rule.gap_cost, uncut)
+
+
 def _compare_tiles(table: pa.Table, rule: PassageRule) -> pa.Table:
     order = [(name, "ascending") for name in ("tile", "budget", *DOCUMENT_KEY, "start", "n_words")]
     (rows,) = table.sort_by(order).combine_chunks().to_batches()
     words, ids, passages = _batch_words(rows["text"]), rows["doc_id"].to_numpy(), []
     grams = gram_hashes(words.hashes, rule.seed_words)
 
-    def read(at: int) -> tuple[Words, list, list]:
+    def read(at: int) -> tuple[Words, np.ndarray]:
         first, end = words.offsets[at : at + 2]
         own = Words(*(column[first:end] for column in words[:-1]), None)
-        return own, own.hashes.tolist(), grams[first : end - rule.seed_words + 1].tolist()
+        return own, grams[first : end - rule.seed_words + 1]
 
     for at, sources in _candidates(rows, words):
-        (row,), (text, hashes, seeds) = rows.slice(at, 1).to_pylist(), read(at)
-        ends = set(seeds[: row["head"] - rule.seed_words + 1]), set(seeds[row["tail"] :])
-        uncut = [True] * len(hashes)
+        (row,), (text, seeds) = rows.slice(at, 1).to_pylist(), read(at)
+        uncut = _uncut_words(row, text)
         for other in sources:
-            source, source_hashes, source_seeds = read(other)
-            if any(end.isdisjoint(source_seeds) for end in ends):
-                continue
+            if not uncut.any():
+                break
+            source, source_seeds = read(other)
             anchors = shared_runs(seeds, source_seeds, rule.seed_words)
-            heads = [a for a in anchors if a.start + rule.seed_words <= row["head"]]
-            tails = [a for a in anchors if a.start + a.length - rule.seed_words >= row["tail"]]
-            for found in align_between(
-                heads, tails, hashes, source_hashes, rule.max_edit_rate, rule.min_words, uncut
-            ):
+            for found in _align_stretch(row, anchors, text.hashes, source.hashes, uncut, rule):
                 passage = _passage(row, text, source, rows["start"][other].as_py(), found)
                 passages.append(passage | {"source_id": ids[other]})
-            if not any(uncut):
-                break
     return pa.Table.from_pylist(passages, _PASSAGES)
 
 
+def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the sorted spans of the passages ``found`` in each row's text, as ``cuts``."""
+    cuts = F.expr("sort_array(collect_set(struct(start, end))) AS cuts")
+    beside = rows.join(found.groupBy(*DOCUMENT_KEY).agg(cuts), list(DOCUMENT_KEY), "left")
+    return beside.withColumn("cuts", F.coalesce("cuts", F.array()))
+
+
 def _open_stretches(leads: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """The stretches that ``found`` leaves uncut and their possible sources, with their text."""
     listed = leads.where("size(stretches) > 0").select(*DOCUMENT_KEY, "stretches")
     every = listed.selectExpr(*DOCUMENT_KEY, "inline(stretches)")
-    cuts = found.groupBy(*DOCUMENT_KEY).agg(
-        F.expr("sort_array(collect_set(struct(start, end))) AS cuts")
-    )
-    cut_up_to = (
-        "aggregate(cuts, bigint(start), (x, cut) -> if(cut.start <= x, greatest(x, cut.end), x))"
-    )
     can_meet = F.expr(
         "a.key = b.key AND b.doc_id < a.doc_id"
         " AND greatest(a.low - b.high, b.low - a.high) <= a.budget"
     )
-    uncut = stage_and_release(
-        listed.join(cuts, list(DOCUMENT_KEY), "left")
-        .selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
-        .where(f"budget >= 0 AND (cuts IS NULL OR {cut_up_to} < end)")
-        .drop("cuts")
-        .alias("a")
-        .join(every.hint("merge").alias("b"), can_meet, "semi")
-    )
-    latest = uncut.groupBy("key", "low", "high", "budget").agg(F.max("doc_id").alias("doc_id"))
-    sources = every.alias("b").join(latest.alias("a"), can_meet, "semi")
+    uncut = _with_cuts(listed, found).selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
+    uncut = stage_and_release(uncut.where(_IS_UNCUT).drop("cuts"))
+    # Each side meets one row per key that spans the other, so a hot key makes no pairs here.
+    span = F.min("low").alias("low"), F.max("high").alias("high")
+    latest = uncut.groupBy("key").agg(*span, *(F.max(n).alias(n) for n in ("doc_id", "budget")))
+    sources = stage_and_release(every.alias("b").join(latest.alias("a"), can_meet, "semi"))
+    earliest = sources.groupBy("key").agg(*span, F.min("doc_id").alias("doc_id"))
+    uncut = uncut.alias("a").join(earliest.alias("b"), can_meet, "semi")
     both = uncut.unionByName(sources.withColumn("budget", F.lit(-1)))
+    texts = texts.join(both.select(*DOCUMENT_KEY).distinct(), list(DOCUMENT_KEY), "semi")
     text = F.expr("substring(text, start + 1, end - start)")
     return both.hint("merge").join(texts, list(DOCUMENT_KEY)).withColumn("text", text)
 
@@ -402,12 +468,17 @@ def _in_tiles(stretches: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("own", F.expr("pmod(xxhash64(doc_id, start), if(budget < 0, width, height))"))
         .withColumn("other", F.expr("explode(sequence(0, if(budget < 0, height, width) - 1))"))
         .withColumn("cell", F.expr("if(budget < 0, other * width + own, own * width + other)"))
-        .selectExpr("xxhash64(key, cell) AS tile", *DOCUMENT_KEY, "start", "text", *_SHAPE)
+        .selectExpr("xxhash64(key, cell) AS tile", *DOCUMENT_KEY, "start", "text", "cuts", *_SHAPE)
     )
 
 
-def _compare_stretches(stretches: DataFrame, rule: PassageRule, tile_rows: int) -> DataFrame:
-    """The passages among `_open_stretches`. Of equal ones, only the earliest need comparing."""
+def _compare_stretches(
+    stretches: DataFrame, found: DataFrame, rule: PassageRule, tile_rows: int
+) -> DataFrame:
+    """``found`` and the passages among its `_open_stretches`.
+
+    Of equal stretches only the earliest needs comparing, and only for its words that are uncut.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare_tiles(table, rule)
@@ -423,12 +494,15 @@ def _compare_stretches(stretches: DataFrame, rule: PassageRule, tile_rows: int)
         "first.end AS source_end",
         "0 AS edits",
     )
+    found = found.union(stage_and_release(exact.select(*_PASSAGES.names)))
     others = uncut.where("(first.doc_id < doc_id) IS NOT TRUE").drop("first")
-    others = stage_and_release(others.unionByName(sources.select(*equal, "first.*")))
+    within = F.expr("filter(cuts, cut -> cut.start < end AND start < cut.end)")
+    others = _with_cuts(others, found).where(_IS_UNCUT).withColumn("cuts", within)
+    others = others.unionByName(sources.select(*equal, "first.*"), allowMissingColumns=True)
+    others = stage_and_release(others)
     group = F.pmod("tile", F.lit(others.count() // tile_rows + 1))
     tiles = _in_tiles(others, tile_rows).withColumn("group", group).groupBy("group")
-    edited = tiles.applyInArrow(compare, from_arrow_schema(_PASSAGES))
-    return edited.union(exact.select(*_PASSAGES.names))
+    return found.union(tiles.applyInArrow(compare, from_arrow_schema(_PASSAGES)))
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -469,7 +543,7 @@ def find_passages(
     chained = beside.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES))
     chained = stage_and_release(chained)
     stretches = stage_and_release(_open_stretches(leads, chained, texts))
-    return _outermost(chained.union(_compare_stretches(stretches, rule, tile_rows)))
+    return _outermost(_compare_stretches(stretches, chained, rule, tile_rows))
 
 
 def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:

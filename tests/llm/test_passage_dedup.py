@@ -1,6 +1,7 @@
 import random
 from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -43,7 +44,7 @@ def test_the_first_chain_is_as_good_as_quadratic_chaining(anchors):
 
 @given(*[st.text("ab", max_size=15)] * 2)
 def test_shared_runs_hold_every_pair_of_equal_grams_once(text, source):
-    grams, others = list(pairwise(text)), list(pairwise(source))
+    grams, others = (np.array([*map("".join, pairwise(t))], "U2") for t in (text, source))
     held = [(x + at, y + at) for x, y, n in shared_runs(grams, others, 2) for at in range(n - 1)]
     equal = [(x, y) for x, a in enumerate(grams) for y, b in enumerate(others) if a == b]
     assert sorted(held) == equal
