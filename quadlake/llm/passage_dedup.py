@@ -133,12 +133,17 @@ def _batch_words(texts: pa.Array) -> Words:
     return words._replace(starts=words.starts - origins, ends=words.ends - origins)
 
 
-def _word_seeds(docs: pa.RecordBatch, length: int) -> Seeds:
+def _tags_needed(texts: DataFrame) -> int:
+    """Tags make up a fifth of the seeds' shuffles, and one is enough if no id repeats."""
+    return 1 if texts.groupBy("doc_id").count().where("count > 1").isEmpty() else _TAGS
+
+
+def _word_seeds(docs: pa.RecordBatch, length: int, tags: int) -> Seeds:
     """All k-mers of ``length`` words."""
     words = _batch_words(docs["text"])
     rows, grams = rows_of(words.offsets), gram_hashes(words.hashes, length)
     chosen = np.flatnonzero(rows[: len(grams)] == rows[length - 1 :])
-    origins, rows = docs["text_key"].to_numpy() % _TAGS * _POSITIONS, rows[chosen]
+    origins, rows = docs["text_key"].to_numpy() % tags * _POSITIONS, rows[chosen]
     positions = chosen + (origins - words.offsets[:-1])[rows]
     return Seeds(grams[chosen], rows, positions, np.full(len(chosen), length))
 
@@ -531,12 +536,13 @@ def find_passages(
     Rows with a null id take no part, and repeated rows count once.
     """
     dealt = deal(keyed_texts(docs, text_bytes()).where("doc_id IS NOT NULL"), shard_bytes)
-    seeds, use = partial(_word_seeds, length=rule.seed_words), partial(_leads, rule=rule)
     schema, texts = from_arrow_schema(_LEADS), dealt.texts.drop("shard")
+    tags = _tags_needed(texts)
+    seeds, use = partial(_word_seeds, length=rule.seed_words, tags=tags), partial(_leads, rule=rule)
     marks = stage_and_release(mark_shared_seeds(dealt, seeds))
     leads = join_shared_seeds(dealt, seeds, use, schema, needs_positions=True, marks=marks)
     leads = stage_and_release(leads)
-    tag = f"pmod(text_key, {_TAGS}) AS source_tag"
+    tag = f"pmod(text_key, {tags}) AS source_tag"
     sources = texts.selectExpr("doc_id AS source_id", tag, "text AS source")
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.
     beside = leads.drop("stretches").join(sources, list(_SOURCE))
