@@ -64,6 +64,7 @@ from quadlake.llm.seeds import (
     mark_shared_seeds,
 )
 from quadlake.llm.words import Words, gram_hashes, split_words
+from quadlake.operators.joins import look_up
 
 # Texts may share an id, so a seed's position also holds some bits of its text's hash as a tag.
 _TAGS, _POSITIONS = 1 << 24, 1 << 32
@@ -72,6 +73,8 @@ _SOURCE = ("source_id", "source_tag")
 _PLACE_WORDS = 16
 # The stretches of one key are compared in tiles of about this many by this many.
 _TILE_ROWS = 2000
+# Tiles are few bytes and much work, so their tasks are counted here and not sized by Spark.
+_TILE_TASKS_PER_CORE = 16
 _SKETCH_BITS = 1024
 
 # A stretch's passages begin in its words before ``head``, end in those from ``tail`` on, and have
@@ -451,11 +454,13 @@ def _open_stretches(leads: DataFrame, found: DataFrame, texts: DataFrame) -> Dat
     uncut = _with_cuts(listed, found).selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
     uncut = stage_and_release(uncut.where(_IS_UNCUT).drop("cuts"))
     # Each side meets one row per key that spans the other, so a hot key makes no pairs here.
+    # Those rows are rebalanced as in `look_up`, so that a hot key's partition can be split.
     span = F.min("low").alias("low"), F.max("high").alias("high")
     latest = uncut.groupBy("key").agg(*span, *(F.max(n).alias(n) for n in ("doc_id", "budget")))
-    sources = stage_and_release(every.alias("b").join(latest.alias("a"), can_meet, "semi"))
+    sources = every.alias("b").join(latest.hint("rebalance").alias("a"), can_meet, "semi")
+    sources = stage_and_release(sources)
     earliest = sources.groupBy("key").agg(*span, F.min("doc_id").alias("doc_id"))
-    uncut = uncut.alias("a").join(earliest.alias("b"), can_meet, "semi")
+    uncut = uncut.alias("a").join(earliest.hint("rebalance").alias("b"), can_meet, "semi")
     both = uncut.unionByName(sources.withColumn("budget", F.lit(-1)))
     texts = texts.join(both.select(*DOCUMENT_KEY).distinct(), list(DOCUMENT_KEY), "semi")
     text = F.expr("substring(text, start + 1, end - start)")
@@ -469,7 +474,7 @@ def _in_tiles(stretches: DataFrame, tile_rows: int) -> DataFrame:
         F.expr(f"ceil(count_if(budget < 0) / {tile_rows}) AS width"),
     )
     return (
-        stretches.join(sizes.where("height > 0 AND width > 0"), "key")
+        look_up(stretches, sizes.where("height > 0 AND width > 0"), "key")
         .withColumn("own", F.expr("pmod(xxhash64(doc_id, start), if(budget < 0, width, height))"))
         .withColumn("other", F.expr("explode(sequence(0, if(budget < 0, height, width) - 1))"))
         .withColumn("cell", F.expr("if(budget < 0, other * width + own, own * width + other)"))
@@ -505,8 +510,10 @@ def _compare_stretches(
     others = _with_cuts(others, found).where(_IS_UNCUT).withColumn("cuts", within)
     others = others.unionByName(sources.select(*equal, "first.*"), allowMissingColumns=True)
     others = stage_and_release(others)
-    group = F.pmod("tile", F.lit(others.count() // tile_rows + 1))
-    tiles = _in_tiles(others, tile_rows).withColumn("group", group).groupBy("group")
+    groups = others.count() // tile_rows + 1
+    tasks = min(groups, _TILE_TASKS_PER_CORE * others.sparkSession.sparkContext.defaultParallelism)
+    tiles = _in_tiles(others, tile_rows).withColumn("group", F.pmod("tile", F.lit(groups)))
+    tiles = tiles.repartition(tasks, "group").groupBy("group")
     return found.union(tiles.applyInArrow(compare, from_arrow_schema(_PASSAGES)))
 
 
