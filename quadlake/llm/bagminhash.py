@@ -35,7 +35,7 @@ class Bags(NamedTuple):
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """The bag of each text's runs of ``width`` words. A shorter text is a single shingle."""
-    words = split_words(fold(texts))
+    words = split_words(fold(texts), ideographs_apart=True)
     padded = np.zeros(len(words.hashes) + width * len(texts), np.uint64)
     origins = words.offsets[:-1] + width * np.arange(len(texts))
     padded[ranges(origins, np.diff(words.offsets))] = words.hashes

@@ -46,7 +46,8 @@ class Similarity:
     """When two texts are near duplicates, and how they are searched for.
 
     Attributes:
-        shingle_words: words are compared in lower case and without ASCII punctuation.
+        shingle_words: words are compared in lower case and without ASCII punctuation. A Chinese
+            or Japanese character counts as a word.
         threshold: the least weighted Jaccard similarity of a link.
         bands, band_rows: a pair at the default threshold shares no band once in 20,000 times.
         tile_nodes, tile_weight: the usual number of nodes and of shingles on one side of a tile.

@@ -102,7 +102,7 @@ class PassageRule:
 
     Attributes:
         min_words: the least length of a passage. Words are what white space separates, and ASCII
-            letters compare in either case.
+            letters compare in either case. A Chinese or Japanese character counts as a word.
         max_edit_rate: the words that may be inserted, deleted or replaced per word of the passage.
         seed_words: the length of a seed, and so the unchanged words at either end of a passage.
             With every fifth word changed, four in a row are left.
@@ -125,13 +125,15 @@ class PassageRule:
 
 
 def _words(text: bytes) -> Words:
-    return split_words(Flat(np.frombuffer(text.lower(), np.uint8), np.array([0, len(text)])))
+    folded = Flat(np.frombuffer(text.lower(), np.uint8), np.array([0, len(text)]))
+    return split_words(folded, ideographs_apart=True)
 
 
 def _batch_words(texts: pa.Array) -> Words:
     """The words of several texts, with byte spans that count from the start of their own text."""
     data, offsets = flatten(texts)
-    words = split_words(Flat(np.frombuffer(data.tobytes().lower(), np.uint8), offsets))
+    folded = Flat(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
+    words = split_words(folded, ideographs_apart=True)
     origins = np.repeat(offsets[:-1], np.diff(words.offsets))
     return words._replace(starts=words.starts - origins, ends=words.ends - origins)
 

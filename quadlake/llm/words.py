@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from quadlake.llm.arrays import GOLDEN, Flat, eight_bytes, flatten, mix, offsets_of, ranges
 
 SPACE = ord(" ")
+# The first UTF-8 bytes of U+3000 to U+9FFF: Chinese characters, kana and their punctuation.
+_FIRST_IDEOGRAPH, _LAST_IDEOGRAPH = 0xE3, 0xE9
 
 # ASCII punctuation and control characters become spaces; all other bytes stay.
 _WITHOUT_PUNCTUATION = bytes(
@@ -32,12 +34,22 @@ def fold(texts: pa.Array) -> Flat:
     return Flat(np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8), offsets)
 
 
-def split_words(texts: Flat) -> Words:
-    """The runs of bytes between ASCII spaces and control characters."""
+def split_words(texts: Flat, ideographs_apart: bool = False) -> Words:
+    """The runs of bytes between ASCII spaces and control characters.
+
+    Chinese and Japanese have no spaces. With ``ideographs_apart``, each such character is a word.
+    """
     inside = texts.data > SPACE
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[texts.offsets] = False
+    if ideographs_apart:
+        leads = np.flatnonzero(texts.data[:-2] >= _FIRST_IDEOGRAPH)
+        leads = leads[texts.data[leads] <= _LAST_IDEOGRAPH]
+        # Only whole characters count, so that a part of a broken text splits as it does within it.
+        for step in (1, 2):
+            leads = leads[joined[leads + step] & (texts.data[leads + step] >> 6 == 0b10)]
+        joined[leads] = joined[leads + 3] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     hashes = span_hashes(texts.data, starts, ends)

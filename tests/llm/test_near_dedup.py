@@ -111,3 +111,10 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert with_classes(table(spark, [])).collect() == []
+
+
+def test_a_script_without_spaces_is_compared_by_its_characters(spark):
+    # Made-up text of consecutive Chinese characters.
+    text = "".join(map(chr, range(0x4E00, 0x4F00)))
+    docs = table(spark, [(1, text), (2, f"{text[:100]}あ{text[101:]}"), (3, text[::-1])])
+    assert_same_rows(with_classes(docs).select("doc_id", "class_id"), [(1, 1), (2, 1), (3, 3)])

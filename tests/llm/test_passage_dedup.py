@@ -148,6 +148,14 @@ def test_texts_of_common_lines_lose_the_words_that_brute_force_finds(spark):
         assert edit_distance(own, source) <= p.edits <= rule.max_edit_rate * len(own)
 
 
+def test_a_script_without_spaces_is_compared_by_its_characters(spark):
+    # Made-up text of random Chinese characters.
+    text = "".join(map(chr, random.Random(0).sample(range(0x4E00, 0x9FFF), 300)))
+    docs = table(spark, [(1, text), (2, f"あ{text[:150]}い{text[151:]}end"), (3, text[:49])])
+    kept = remove_repeated_passages(docs).selectExpr("doc_id", "string(kept)", "source_ids")
+    assert_same_rows(kept, [(1, text, []), (2, "あend", [1]), (3, text[:49], [])])
+
+
 def test_a_passage_stays_only_in_its_first_document(strained):
     prose = Prose(1)
     passage, other, long = prose.text(50), prose.text(70), prose.text(100_000)
