@@ -10,8 +10,8 @@ for a row each, so they are shuffled as packed arrays:
 
 The result has one match per occurrence of a seed and never one per pair of holders.
 
-Where seeds are so dense that their offers would dwarf the corpus, `mark_shared_seeds` goes first. It
-exchanges four bytes per seed and gets one bit back, and only the marked seeds are then offered.
+Where seeds are so dense that their offers would dwarf the corpus, `mark_shared_seeds` goes first.
+It exchanges four bytes per seed and gets one bit back, and only the marked seeds are then offered.
 """
 
 import math

@@ -148,6 +148,45 @@ def test_texts_of_common_lines_lose_the_words_that_brute_force_finds(spark):
         assert edit_distance(own, source) <= p.edits <= rule.max_edit_rate * len(own)
 
 
+def test_texts_of_repeated_words_lose_all_that_brute_force_finds(spark):
+    # Made-up texts of two words in long runs. Each word takes two bytes.
+    rng, rule = random.Random(1), PassageRule(min_words=12)
+    texts = ["".join(w * rng.randint(1, 8) for w in rng.choices("ab", k=3)) for _ in range(40)]
+    expected = {
+        (later, at)
+        for earlier, later in combinations(range(len(texts)), 2)
+        for at in repeated_words(texts[later], texts[earlier], rule)
+    }
+    found = find_passages(table(spark, enumerate(map(" ".join, texts))), rule).collect()
+    cut = {(p.doc_id, at // 2) for p in found for at in range(p.start, p.end)}
+    assert expected and expected <= cut
+    for p in found:
+        own = texts[p.doc_id][p.start // 2 : p.end // 2 + 1]
+        source = texts[p.source_id][p.source_start // 2 : p.source_end // 2 + 1]
+        assert p.source_id < p.doc_id and len(own) >= rule.min_words
+        assert levenshtein(own, source) <= p.edits <= rule.max_edit_rate * len(own)
+
+
+def test_long_passages_lose_nine_tenths_of_their_words_up_to_the_edit_rate(spark):
+    # Made-up words. In half of the cases, every part of the original was seen earlier elsewhere.
+    rng, texts, planted = random.Random(2), [], {}
+    for percent, scattered, length in product((10, 15, 20), (False, True), range(100, 501, 20)):
+        words = [f"w{len(texts)}-{at}" for at in range(length)]
+        changed = set(rng.sample(range(4, length - 4), length * percent // 100))
+        texts += [words[at : at + 30] for at in range(0, length, 25) if scattered]
+        texts += [words, [f"{word}x" if at in changed else word for at, word in enumerate(words)]]
+        planted.setdefault((percent, scattered), []).append(len(texts) - 1)
+    result = remove_repeated_passages(table(spark, enumerate(map(" ".join, texts))))
+    left = {row.doc_id: len(row.kept.split()) for row in result.collect()}
+    recall = {
+        case: 1 - sum(map(left.pop, copies)) / sum(len(texts[at]) for at in copies)
+        for case, copies in planted.items()
+    }
+    print(recall)
+    assert min(recall.values()) >= 0.9, recall
+    assert all(count == len(texts[at]) for at, count in left.items())
+
+
 def test_a_script_without_spaces_is_compared_by_its_characters(spark):
     # Made-up text of random Chinese characters.
     text = "".join(map(chr, random.Random(0).sample(range(0x4E00, 0x9FFF), 300)))

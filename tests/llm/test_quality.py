@@ -5,16 +5,25 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quadlake.llm.arrays import flatten, mix
 from quadlake.llm.corpus import read_table
-from quadlake.llm.quality import drop_low_quality, fit_quality_model, with_quality
+from quadlake.llm.quality import (
+    _WEIGHT_DECAY,
+    SLOTS,
+    drop_low_quality,
+    fit_quality_model,
+    with_quality,
+)
 from quadlake.llm.weak_labels import (
     _MAX_ACCURACY,
     _PRIOR_RIGHT,
     _PRIOR_VOTES,
     TextView,
+    _byte_class,
     cast_votes,
     fit_label_model,
 )
+from quadlake.llm.words import split_words
 from tests.helpers import assert_same_rows
 from tests.llm.texts import Prose, odd_rows, own_columns_survive, table, with_clashing_columns
 
@@ -64,6 +73,36 @@ def test_the_label_model_equals_a_plain_fit_over_single_documents():
     assert model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-3)
 
 
+def plain_features(text):
+    """The share of a text's words in each slot, and a one for the bias."""
+    words, counts, half = text.encode().split(), np.zeros(SLOTS), SLOTS // 2
+    hashes = split_words(flatten(pa.array(words))).hashes.tolist()
+    for at, word in enumerate(words):
+        before = words[max(at - 4, 0) : at]
+        shape = (word in before[-1:]) + 2 * (word in before[:-1])
+        for byte in (word[0], word[:2][-1], word[-2:][0], word[-1]):
+            shape = 8 * shape + _byte_class(byte)
+        counts[hashes[at] % half] += 1
+        counts[half + mix(np.array([shape], np.uint64)).item() % half] += 1
+    return [*(counts / len(words)), 1]
+
+
+def test_the_scorer_agrees_with_plain_features_and_a_fit_by_newtons_method(spark):
+    rows = corpus(3, 120)
+    texts, docs = [text for _, text in rows], table(spark, rows)
+    model, features = fit_quality_model(docs), np.array([plain_features(text) for text in texts])
+    scores = np.array([row.quality_score for row in sorted(with_quality(docs, model).collect())])
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ [*model.weights, model.bias])))
+    labels = model.labels.posterior(cast_votes(TextView(pa.array(texts))))
+    kernel, log_odds = features @ features.T / (_WEIGHT_DECAY * len(rows)), np.zeros(len(rows))
+    for _ in range(30):
+        best = 1 / (1 + np.exp(-log_odds))
+        slopes = best * (1 - best)
+        target = kernel @ (slopes * log_odds + labels - best)
+        log_odds = np.linalg.solve(np.eye(len(rows)) + kernel * slopes, target)
+    assert ((scores >= 0.5) == (best >= 0.5)).all() and abs(scores - best).mean() < 0.02
+
+
 def test_held_out_documents_are_told_apart_whatever_the_layout(spark):
     training = table(spark, corpus(0, 600))
     model = fit_quality_model(training, sample_rows=300)

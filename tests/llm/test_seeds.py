@@ -1,14 +1,16 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from quadlake.llm.arrays import flatten, mix, rows_of
-from quadlake.llm.corpus import keyed_texts, text_bytes
-from quadlake.llm.seeds import Seeds, deal, join_shared_seeds
+from quadlake.llm.corpus import keyed_texts, stage_and_release, text_bytes
+from quadlake.llm.seeds import Seeds, deal, join_shared_seeds, mark_shared_seeds
 from tests.helpers import assert_same_rows
 from tests.llm.texts import table
 
 
-def test_each_shared_letter_learns_its_first_place_and_a_repeated_row_swells_no_shard(spark):
+@pytest.mark.parametrize("mark", [False, True])
+def test_each_shared_letter_learns_its_first_place_and_a_repeated_row_swells_no_shard(spark, mark):
     def letters(docs):
         data, offsets = flatten(docs["text"])
         rows = rows_of(offsets)
@@ -24,7 +26,8 @@ def test_each_shared_letter_learns_its_first_place_and_a_repeated_row_swells_no_
     assert dealt.count > 1 and dealt.texts.count() == 4
     schema = "doc_id long, position long, first_id long, first_position long, total long"
     of_a, of_b = (1, 1, 3), (3, 1, 2)
+    marks = stage_and_release(mark_shared_seeds(dealt, letters)) if mark else None
     assert_same_rows(
-        join_shared_seeds(dealt, letters, list_holders, schema, needs_positions=True),
+        join_shared_seeds(dealt, letters, list_holders, schema, needs_positions=True, marks=marks),
         [(1, 1, *of_a), (1, 2, *of_a), (3, 0, *of_a), (4, 1, *of_a), (3, 1, *of_b), (4, 0, *of_b)],
     )
