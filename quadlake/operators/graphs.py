@@ -1,8 +1,11 @@
 """Chains and groups of any length, in a logarithmic number of staged passes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from quadlake.actions import union_all
 from quadlake.operators.joins import look_up
 from quadlake.storage.scratch import stage
 
-# The most nodes that a task holds while it contracts the links that it happens to see.
+# A task contracts this many links at a time, and keeps about as many nodes from those before.
 MAX_LOCAL_NODES = 1_000_000
 
 
@@ -48,34 +51,39 @@ def follow_to_top(parents: DataFrame) -> DataFrame:
             )
 
 
-def _contract_locally(links: DataFrame, max_nodes: int) -> DataFrame:
-    """Replace the links that one task sees by links to the least node they connect."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict = {}
-
-        def least(node):
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
-            return node
-
-        def stars(schema: pa.Schema) -> pa.RecordBatch:
-            nodes = list(parents)
-            columns = [nodes, [least(node) for node in nodes]]
-            parents.clear()
-            return pa.record_batch(columns, schema=schema)
-
-        for batch in batches:
-            for ends in zip(*(column.to_pylist() for column in batch.columns)):
-                low, high = sorted(map(least, ends))
-                if low != high:
-                    parents[high] = low
-                    if len(parents) >= max_nodes:
-                        yield stars(batch.schema)
-        if parents:
-            yield stars(batch.schema)
-
-    return links.mapInArrow(contract, links.schema)
+def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the least node that the given links connect it with."""
+    roots = np.arange(size)
+    while left.size:
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _stars(links: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """A link from each node to the least one that ``links`` connect it with, if that is another."""
+    ends = pa.chunked_array([batch[side] for side in range(2) for batch in links])
+    nodes = ends.unique().sort()
+    roots = component_roots(len(nodes), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
+    members = np.flatnonzero(roots != np.arange(len(nodes)))
+    columns = [nodes.take(members), nodes.take(roots[members])]
+    return pa.record_batch(columns, schema=links[0].schema)
+
+
+def _contract(batches: Iterable[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+    """Replace the links that one task sees by their `_stars`, which it hands on when it is full."""
+    held, added = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (added := added + len(batch)) >= max_nodes:
+            held, added = [_stars(held)], 0
+            if len(held[0]) >= max_nodes:
+                yield held.pop()
+    if held:
+        yield _stars(held)
 
 
 def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
@@ -112,8 +120,9 @@ def connected_groups(edges: DataFrame, max_local_nodes: int = MAX_LOCAL_NODES) -
     """
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+    contract = partial(_contract, max_nodes=max_local_nodes)
     while True:
-        links = stage(_contract_locally(links, max_local_nodes))
+        links = stage(links.mapInArrow(contract, links.schema))
         if _is_star_forest(links):
             members = "stack(2, node, neighbour, neighbour, neighbour) AS (node, group)"
             return links.selectExpr(members).distinct()

@@ -2,7 +2,10 @@ import random
 from itertools import pairwise
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quadlake.actions import small_table
 from quadlake.operators import graphs
@@ -40,3 +43,26 @@ def test_few_links_stay_in_their_partitions_and_star_steps_join_them(spark):
     with patch.object(graphs, "_star_step", wraps=graphs._star_step) as star_step:
         assert_same_rows(connected_groups(path), [(node, 0) for node in range(41)])
     assert star_step.called
+
+
+def groups_of(links):
+    """The sets of two or more nodes that the links connect."""
+    groups = set()
+    for link in links:
+        touched = {group for group in groups if group.intersection(link)}
+        groups = groups - touched | {frozenset(link).union(*touched)}
+    return {group for group in groups if len(group) > 1}
+
+
+@pytest.mark.parametrize("nodes", [st.integers(-12, 12), st.text("aZ\uffff😀", max_size=2)])
+@settings(deadline=None)
+@given(data=st.data(), max_nodes=st.sampled_from([1, 5, MAX_LOCAL_NODES]))
+def test_contracting_keeps_the_groups_and_points_at_lesser_nodes(nodes, data, max_nodes):
+    links = data.draw(st.lists(st.tuples(nodes, nodes), min_size=1))
+    batches = pa.table(list(zip(*links)), ["node", "neighbour"]).to_batches(3)
+    contracted = graphs._contract(batches, max_nodes)
+    stars = [tuple(row.values()) for batch in contracted for row in batch.to_pylist()]
+    assert groups_of(stars) == groups_of(links)
+    assert all(neighbour < node for node, neighbour in stars)
+    if max_nodes > len(links):
+        assert {neighbour for _, neighbour in stars} == set(map(min, groups_of(links)))
