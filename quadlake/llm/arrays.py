@@ -105,18 +105,6 @@ def byte_gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the least node that the given links connect it with."""
-    roots = np.arange(size)
-    while left.size:
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 class Flat(NamedTuple):
     """Texts laid end to end: their bytes, and the `offsets_of` the texts."""
 

@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.llm.arrays import component_roots
 from quadlake.llm.corpus import attach_by, prepared
-from quadlake.operators.graphs import connected_groups
+from quadlake.operators.graphs import component_roots, connected_groups
 from quadlake.operators.joins import look_up
 from quadlake.storage.scratch import stage
 

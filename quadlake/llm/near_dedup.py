@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.llm import bagminhash
-from quadlake.llm.arrays import component_roots, list_array, rows_of, text_slices
+from quadlake.llm.arrays import list_array, rows_of, text_slices
 from quadlake.llm.bagminhash import shingle_bags
 from quadlake.llm.corpus import (
     DOCUMENT_KEY,
@@ -34,7 +34,7 @@ from quadlake.llm.corpus import (
     valid_text,
 )
 from quadlake.llm.seeds import Holders, Seeds, deal, join_shared_seeds
-from quadlake.operators.graphs import connected_groups
+from quadlake.operators.graphs import component_roots, connected_groups
 from quadlake.operators.joins import look_up
 from quadlake.storage.scratch import stage
 
