@@ -9,8 +9,9 @@ of the eight words of its block, so an aggregate builds the filter and a broadca
 import math
 from collections.abc import Callable
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadlake.actions import union_all
@@ -22,15 +23,45 @@ IDS_PER_FILTER = 16_000_000
 _WORDS, _IDS_PER_BLOCK = 8, 32
 
 
+def _filter_of(wanted: DataFrame, column: str, count: int) -> tuple[DataFrame, Column]:
+    """The blocks of a filter sized for ``count`` values, and the join condition that tests one."""
+    block = F.expr(f"pmod(xxhash64({column}), {count // _IDS_PER_BLOCK + 1})")
+    hashed = f"xxhash64({column}, 'bits')"
+    bits = {
+        f"word{word}": F.expr(f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))")
+        for word in range(_WORDS)
+    }
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    blocks = wanted.groupBy(block.alias("block")).agg(*words)
+    passes = blocks["block"] == block
+    for word, bit in bits.items():
+        passes &= blocks[word].bitwiseAND(bit) != 0
+    return F.broadcast(blocks), passes
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, column: str, count: int) -> DataFrame:
     """The ``rows`` whose ``column`` is among about ``count`` wanted values, and a few others."""
-    block = f"pmod(xxhash64({column}), {count // _IDS_PER_BLOCK + 1})"
-    hashed = f"xxhash64({column}, 'bits')"
-    bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))" for word in range(_WORDS)]
-    words = [F.expr(f"bit_or({bit}) AS _word{word}") for word, bit in enumerate(bits)]
-    blocks = wanted.groupBy(F.expr(f"{block} AS _block")).agg(*words)
-    tests = [f"_block = {block}", *(f"(_word{word} & {bit}) != 0" for word, bit in enumerate(bits))]
-    return rows.join(F.broadcast(blocks), F.expr(" AND ".join(tests)), "left_semi")
+    return rows.join(*_filter_of(wanted, column, count), "left_semi")
+
+
+class Sifted(NamedTuple):
+    """Every row of a table, on one side or the other. No wanted row is among the ``others``."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, column: str, ids_per_filter: int = IDS_PER_FILTER
+) -> Sifted:
+    """Set aside the rows that a join on an integer ID with the stored ``wanted`` cannot match.
+
+    Only the candidates need to enter that join's shuffle. The filter stops growing at
+    ``ids_per_filter`` IDs; beyond that it lets more rows pass, until the join gets them all.
+    """
+    ids = wanted.select(column).dropna()
+    bloom = _filter_of(ids, f"bigint({column})", min(ids.count(), ids_per_filter))
+    return Sifted(rows.join(*bloom, "left_semi"), rows.join(*bloom, "left_anti"))
 
 
 def apply_to_wanted(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadlake.operators import feed
-from quadlake.operators.bloom import apply_to_wanted
+from quadlake.operators.bloom import IDS_PER_FILTER, apply_to_wanted, sift
 from quadlake.storage.scratch import stage
 from tests.campus_services import FAKE_SSN
 from tests.helpers import assert_same_rows, metric
@@ -29,6 +29,15 @@ def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_another(strained, ids_
     assert set(wanted.collect()) <= set(kept) and len(set(kept)) == len(kept) < 10_002 + 300
 
 
+@pytest.mark.parametrize("ids_per_filter, most_passing", [(IDS_PER_FILTER, 2100), (1, 20_000)])
+def test_sifting_loses_no_row_and_sets_no_wanted_one_aside(strained, ids_per_filter, most_passing):
+    rows = strained.range(20_000).selectExpr("int(nullif(id, 1)) AS id", "0 AS block", "1 AS word0")
+    candidates, others = sift(rows, strained.range(0, 20_000, 10), "id", ids_per_filter)
+    assert_same_rows(candidates.union(others), rows)
+    assert others.where("id % 10 = 0").isEmpty()
+    assert 2000 <= candidates.count() <= most_passing
+
+
 def test_without_broadcasts_unchanged_documents_are_neither_rendered_nor_shuffled(lines):
     compared = lines.selectExpr("line_id", "if(line_id % 10 = 0, 'new', 'unchanged') change_kind")
     changed = feed.changed_documents(lines, compared)
