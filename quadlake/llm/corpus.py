@@ -6,6 +6,8 @@ of its text, so repeated rows get the same result and texts that share an id eac
 Other columns pass through untouched, except that a result column replaces one of the same name.
 """
 
+from threading import Lock
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,9 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The setting is the session's. Per session: its own value, and the writes that override it now.
+_overridden: dict[SparkSession, tuple[str, int]] = {}
+_overridden_lock = Lock()
 
 
 def prepared(rows: DataFrame) -> DataFrame:
@@ -48,15 +53,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepared(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
+def _count_releasing(spark: SparkSession, change: int) -> None:
+    """Keep the cleanup on while any thread's write needs it; the last one restores the setting."""
+    with _overridden_lock:
+        own, writes = _overridden.pop(spark, None) or (spark.conf.get(_SHUFFLE_CLEANUP), 0)
+        if writes := writes + change:
+            _overridden[spark] = own, writes
+        spark.conf.set(_SHUFFLE_CLEANUP, "true" if writes else own)
+
+
 def stage_and_release(rows: DataFrame) -> DataFrame:
     """`stage` a plan that shuffles the corpus, and have Spark free those shuffle files at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    _count_releasing(rows.sparkSession, +1)
     try:
         return stage(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        _count_releasing(rows.sparkSession, -1)
 
 
 def text_bytes() -> Column:
