@@ -43,8 +43,9 @@ class _PrefixMaxima:
         self._nodes = [_NO_CHAIN] * (size + 1)
 
     def offer(self, slot: int, value: tuple) -> None:
-        while slot < len(self._nodes):
-            self._nodes[slot] = max(self._nodes[slot], value)
+        # Each node on the way covers the one before, so none after a greater one can change.
+        while slot < len(self._nodes) and self._nodes[slot] < value:
+            self._nodes[slot] = value
             slot += slot & -slot
 
     def up_to(self, slot: int) -> tuple:
@@ -250,14 +251,17 @@ def align_boxes(
     """Few alignments within ``edit_rate`` that hold every ``uncut`` word which any box can cut.
 
     The box with the most such words goes first, and an alignment clears its words' marks. A box is
-    aligned along its best chain. Only if that costs too much does the exact distance decide.
+    aligned along its best chain. Only if that costs too much does the exact distance decide. The
+    first box usually fits; once one has failed, the next are held against a lower bound beforehand.
     """
     unmatched = cache(lambda x, y: _unmatched(words[x:], source[y:]))
 
+    def can_fit(x: int, x_end: int, y: int, y_end: int) -> bool:
+        left_over = (unmatched(x, y)[x_end - x] % (1 << (y_end - y))).bit_count()
+        return left_over + max(x_end - x - y_end + y, 0) <= edit_rate * (x_end - x)
+
     def align(x: int, x_end: int, y: int, y_end: int) -> Alignment | None:
-        budget, surplus = edit_rate * (x_end - x), max(x_end - x - y_end + y, 0)
-        if (unmatched(x, y)[x_end - x] % (1 << (y_end - y))).bit_count() + surplus > budget:
-            return None
+        budget = edit_rate * (x_end - x)
         edits = _chained_edits([x, x_end, y, y_end], anchors, words, source, gap_cost)
         if edits > budget:
             edits = edit_distance(words[x:x_end], source[y:y_end])
@@ -267,9 +271,10 @@ def align_boxes(
         before = offsets_of(uncut)
         gains = before[boxes[1]] - before[boxes[0]]
         boxes = boxes[:, np.argsort(-gains, kind="stable")[: np.count_nonzero(gains)]]
-        found = None
+        found, is_first = None, True
         while boxes.size and not found:
-            found, boxes = align(*boxes[:, 0].tolist()), boxes[:, 1:]
+            box, boxes = boxes[:, 0].tolist(), boxes[:, 1:]
+            found, is_first = align(*box) if is_first or can_fit(*box) else None, False
         if found:
             uncut[found.start : found.end] = False
             yield found

@@ -64,6 +64,7 @@ from quadlake.llm.seeds import (
     mark_shared_seeds,
 )
 from quadlake.llm.words import Words, gram_hashes, split_words
+from quadlake.operators.bloom import sift
 from quadlake.operators.joins import look_up
 
 # Texts may share an id, so a seed's position also holds some bits of its text's hash as a tag.
@@ -129,11 +130,11 @@ def _words(text: bytes) -> Words:
     return split_words(folded, ideographs_apart=True)
 
 
-def _batch_words(texts: pa.Array) -> Words:
+def _batch_words(texts: pa.Array, hashed: bool = True) -> Words:
     """The words of several texts, with byte spans that count from the start of their own text."""
     data, offsets = flatten(texts)
     folded = Flat(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
-    words = split_words(folded, ideographs_apart=True)
+    words = split_words(folded, ideographs_apart=True, hashed=hashed)
     origins = np.repeat(offsets[:-1], np.diff(words.offsets))
     return words._replace(starts=words.starts - origins, ends=words.ends - origins)
 
@@ -312,7 +313,7 @@ def _leads(docs: pa.RecordBatch, seeds: Seeds, holders: Holders, rule: PassageRu
     """The excerpts to align, with their source and chains; and each text's stretches."""
     all_runs, excerpts, tables = _merge_seeds(seeds, holders), [], []
     for first, texts in text_slices(docs["text"]):
-        some, words = docs.slice(first, len(texts)), _batch_words(texts)
+        some, words = docs.slice(first, len(texts)), _batch_words(texts, hashed=False)
         own = slice(*all_runs.row.searchsorted([first, first + len(texts)]))
         runs = _Runs(all_runs.row[own] - first, *(column[own] for column in all_runs[1:]))
         excerpts += _excerpts(some, runs, words, rule)
@@ -453,14 +454,17 @@ def _open_stretches(leads: DataFrame, found: DataFrame, texts: DataFrame) -> Dat
         "a.key = b.key AND b.doc_id < a.doc_id"
         " AND greatest(a.low - b.high, b.low - a.high) <= a.budget"
     )
-    uncut = _with_cuts(listed, found).selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
+    repeating = _with_cuts(listed.where("array_max(stretches.budget) >= 0"), found)
+    uncut = repeating.selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
     uncut = stage_and_release(uncut.where(_IS_UNCUT).drop("cuts"))
     # Each side meets one row per key that spans the other, so a hot key makes no pairs here.
     # Those rows are rebalanced as in `look_up`, so that a hot key's partition can be split.
     span = F.min("low").alias("low"), F.max("high").alias("high")
     latest = uncut.groupBy("key").agg(*span, *(F.max(n).alias(n) for n in ("doc_id", "budget")))
-    sources = every.alias("b").join(latest.hint("rebalance").alias("a"), can_meet, "semi")
+    sources = sift(every, uncut, "key").candidates
+    sources = sources.alias("b").join(latest.hint("rebalance").alias("a"), can_meet, "semi")
     sources = stage_and_release(sources)
+    texts = sift(texts, uncut.unionByName(sources), "doc_id").candidates
     earliest = sources.groupBy("key").agg(*span, F.min("doc_id").alias("doc_id"))
     uncut = uncut.alias("a").join(earliest.hint("rebalance").alias("b"), can_meet, "semi")
     both = uncut.unionByName(sources.withColumn("budget", F.lit(-1)))
@@ -553,6 +557,7 @@ def find_passages(
     leads = stage_and_release(leads)
     tag = f"pmod(text_key, {tags}) AS source_tag"
     sources = texts.selectExpr("doc_id AS source_id", tag, "text AS source")
+    sources = sift(sources, leads, "source_id").candidates
     # A plain join, so that adaptive execution can split the excerpts of a much-quoted source.
     beside = leads.drop("stretches").join(sources, list(_SOURCE))
     chained = beside.mapInArrow(partial(_align, rule=rule), from_arrow_schema(_PASSAGES))
@@ -576,6 +581,9 @@ def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
             F.expr("sort_array(collect_set(source_id)) AS source_ids"),
         )
     )
-    marked = attach(docs, stage_and_release(found))
-    marked = marked.withColumn("source_ids", F.coalesce("source_ids", F.array()))
-    return with_fields(marked, cut_out(F.col("removed")))
+    found = stage_and_release(found)
+    # Most texts lose nothing, and those meet neither a shuffle nor a Python worker.
+    touched, whole = sift(docs, found, "doc_id")
+    marked = attach(touched, found).withColumn("source_ids", F.coalesce("source_ids", F.array()))
+    whole = whole.withColumns({"kept": text_bytes(), "removed": F.array(), "source_ids": F.array()})
+    return with_fields(marked, cut_out(F.col("removed"))).unionByName(whole)

@@ -34,10 +34,11 @@ def fold(texts: pa.Array) -> Flat:
     return Flat(np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8), offsets)
 
 
-def split_words(texts: Flat, ideographs_apart: bool = False) -> Words:
+def split_words(texts: Flat, ideographs_apart: bool = False, hashed: bool = True) -> Words:
     """The runs of bytes between ASCII spaces and control characters.
 
     Chinese and Japanese have no spaces. With ``ideographs_apart``, each such character is a word.
+    The hashes are over half of the work, and are None unless ``hashed``.
     """
     inside = texts.data > SPACE
     joined = np.zeros(len(inside) + 1, bool)
@@ -52,7 +53,7 @@ def split_words(texts: Flat, ideographs_apart: bool = False) -> Words:
         joined[leads] = joined[leads + 3] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    hashes = span_hashes(texts.data, starts, ends)
+    hashes = span_hashes(texts.data, starts, ends) if hashed else None
     return Words(hashes, starts, ends, np.searchsorted(starts, texts.offsets))
 
 

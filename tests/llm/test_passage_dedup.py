@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from quadlake.llm.chaining import Anchor, align_chain, chain_anchors, shared_runs
 from quadlake.llm.edits import edit_distance
 from quadlake.llm.passage_dedup import PassageRule, find_passages, remove_repeated_passages
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, metric
 from tests.llm.texts import (
     Prose,
     levenshtein,
@@ -218,3 +218,11 @@ def test_a_passage_stays_only_in_its_first_document(strained):
 def test_tables_without_passages(spark, rows):
     found = remove_repeated_passages(table(spark, rows)).select("doc_id", "removed", "source_ids")
     assert_same_rows(found, [(doc_id, [], []) for doc_id, _ in rows])
+
+
+def test_texts_that_lose_nothing_are_not_sent_to_python_for_cutting(strained):
+    prose = Prose(2)
+    rows = [(at, prose.text(60)) for at in range(200)]
+    cleaned = remove_repeated_passages(table(strained, [*rows, (200, rows[0][1])]))
+    assert metric(cleaned, "ArrowEvalPython", "pythonNumRowsReceived") == 1
+    assert_same_rows(cleaned.selectExpr("doc_id", "string(kept)"), [*rows, (200, "")])
