@@ -72,6 +72,8 @@ _TAGS, _POSITIONS = 1 << 24, 1 << 32
 _SOURCE = ("source_id", "source_tag")
 # Seeds that first stood in one block of this many words share a place, which saves keys.
 _PLACE_WORDS = 16
+# Stretches that begin in one block of this many bytes are first held against the cuts together.
+_NEARBY_BYTES = 512
 # The stretches of one key are compared in tiles of about this many by this many.
 _TILE_ROWS = 2000
 # Tiles are few bytes and much work, so their tasks are counted here and not sized by Spark.
@@ -446,17 +448,29 @@ def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
     return beside.withColumn("cuts", F.coalesce("cuts", F.array()))
 
 
+def _uncut_stretches(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``stretches`` that can repeat another and reach beyond what is ``found`` in their text.
+
+    Most lie deep within a cut. So those that begin close together meet the cuts as one span first,
+    and are shuffled singly only if that span is not covered.
+    """
+    nearby = F.expr(f"xxhash64(doc_id, start div {_NEARBY_BYTES})")
+    repeating = stretches.where("budget >= 0").withColumn("nearby", nearby)
+    extent = F.min("start").alias("start"), *(F.max(n).alias(n) for n in ("end", "budget"))
+    united = repeating.groupBy(*DOCUMENT_KEY, "nearby").agg(*extent)
+    reaching = stage_and_release(_with_cuts(united, found).where(_IS_UNCUT).select("nearby"))
+    candidates = sift(repeating, reaching, "nearby").candidates.drop("nearby")
+    return _with_cuts(candidates, found).where(_IS_UNCUT).drop("cuts")
+
+
 def _open_stretches(leads: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """The stretches that ``found`` leaves uncut and their possible sources, with their text."""
-    listed = leads.where("size(stretches) > 0").select(*DOCUMENT_KEY, "stretches")
-    every = listed.selectExpr(*DOCUMENT_KEY, "inline(stretches)")
+    every = leads.selectExpr(*DOCUMENT_KEY, "inline(stretches)")
     can_meet = F.expr(
         "a.key = b.key AND b.doc_id < a.doc_id"
         " AND greatest(a.low - b.high, b.low - a.high) <= a.budget"
     )
-    repeating = _with_cuts(listed.where("array_max(stretches.budget) >= 0"), found)
-    uncut = repeating.selectExpr(*DOCUMENT_KEY, "cuts", "inline(stretches)")
-    uncut = stage_and_release(uncut.where(_IS_UNCUT).drop("cuts"))
+    uncut = stage_and_release(_uncut_stretches(every, found))
     # Each side meets one row per key that spans the other, so a hot key makes no pairs here.
     # Those rows are rebalanced as in `look_up`, so that a hot key's partition can be split.
     span = F.min("low").alias("low"), F.max("high").alias("high")
