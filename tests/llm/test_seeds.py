@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,7 +8,8 @@ import pytest
 from quadlake.llm.arrays import flatten, mix, rows_of
 from quadlake.llm.corpus import keyed_texts, stage_and_release, text_bytes
 from quadlake.llm.seeds import Seeds, deal, join_shared_seeds, mark_shared_seeds
-from tests.helpers import assert_same_rows
+from quadlake.storage.scratch import interim, scratch_scope, stage
+from tests.helpers import assert_same_rows, files_below
 from tests.llm.texts import table
 
 
@@ -31,3 +35,38 @@ def test_each_shared_letter_learns_its_first_place_and_a_repeated_row_swells_no_
         join_shared_seeds(dealt, letters, list_holders, schema, needs_positions=True, marks=marks),
         [(1, 1, *of_a), (1, 2, *of_a), (3, 0, *of_a), (4, 1, *of_a), (3, 1, *of_b), (4, 0, *of_b)],
     )
+
+
+def test_many_shards_are_joined_in_passes_that_leave_only_their_result(spark, monkeypatch):
+    def last_digits(docs):
+        rows, digits = np.arange(len(docs)), docs["doc_id"].to_numpy() % 10
+        return Seeds(mix(digits.astype(np.uint64)), rows, np.zeros_like(rows), np.ones_like(rows))
+
+    def list_holders(docs, seeds, holders):
+        return pa.table({"doc_id": docs["doc_id"].take(seeds.row), "first_id": holders.first_id})
+
+    def stage_and_note(rows):
+        staged = stage_and_release(rows)
+        sizes[Path(urlparse(staged.inputFiles()[0]).path).parent] = staged.count()
+        return staged
+
+    sizes = {}
+    monkeypatch.setattr("quadlake.llm.seeds.SHARDS_PER_PASS", 4)
+    monkeypatch.setattr("quadlake.llm.seeds.stage_and_release", stage_and_note)
+    docs = table(spark, [(at, "") for at in range(80)])
+    dealt = deal(keyed_texts(docs, text_bytes()), shard_bytes=320)
+    found = join_shared_seeds(dealt, last_digits, list_holders, "doc_id long, first_id long")
+    assert_same_rows(found, [(at, at % 10) for at in range(80)])
+    left = [rows for folder, rows in sizes.items() if files_below(folder)]
+    assert len(sizes) == 6 and len(left) == 2 and sum(left) == 80
+
+
+def test_interim_rows_go_before_those_that_were_made_from_them(spark):
+    def is_on_disk(rows):
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
+
+    with scratch_scope():
+        with interim(lambda: stage(spark.range(3))) as first:
+            second = stage(first)
+        assert is_on_disk(second) and not is_on_disk(first)
+    assert not is_on_disk(second)
