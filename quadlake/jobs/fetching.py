@@ -1,7 +1,7 @@
 """Ask the remote services and land what they say, so that later steps never ask again."""
 
 import logging
-import math
+import time
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -19,6 +19,9 @@ from quadlake.storage.store import Store
 
 log = logging.getLogger(__name__)
 
+# A wave is at most this many times as large as the one before it.
+WAVE_GROWTH = 16
+
 
 def _redacted(document: dict) -> tuple[str, str]:
     json_values.remove(document, PERSON.sensitive)
@@ -84,18 +87,38 @@ ENDPOINTS = {
 }
 
 
-def _in_waves(requests: DataFrame, named_by: list[str], size: int) -> Iterator[DataFrame]:
-    """The staged requests in order, ``size`` at a time. Without any there is one empty wave."""
-    waves = math.ceil(requests.count() / size)
-    if waves <= 1:
-        yield requests
+def next_wave_size(endpoint: Endpoint, size: int, seconds: float) -> int:
+    """How many requests fit the endpoint's ``wave_seconds``, if ``size`` took ``seconds``."""
+    fitting = int(size * endpoint.wave_seconds / max(seconds, 0.001))
+    return max(endpoint.wave, min(fitting, size * WAVE_GROWTH))
+
+
+def _filed_in_order(requests: DataFrame, named_by: list[str]) -> tuple[DataFrame, int]:
+    """Stage requests in ranges of ``_turn``, which numbers their names from 1; and count those."""
+    names = stage(requests.select(*named_by).distinct().withColumn("_queue", F.lit("all")))
+    queued = Timeline(names, ["_queue"], named_by).annotate(names, _turn=position())
+    numbered = requests.join(stage(queued.drop("_queue")), named_by)
+    total, files = names.count(), len(requests.inputFiles())
+    file = F.expr(f"int((_turn - 1) * {files} div {total})")
+    return stage(numbered.repartitionById(files, file)), total
+
+
+def _in_waves(requests: DataFrame, endpoint: Endpoint) -> Iterator[tuple[DataFrame, Endpoint]]:
+    """The staged requests in order, and how to send each wave. Without any, one wave is empty.
+
+    Publishing a wave costs the same whatever its size, so a quick service gets larger waves. With
+    a very quick one the work lies in reading the replies, so each sender gets a task of its own.
+    """
+    if requests.count() <= endpoint.wave:
+        yield requests, endpoint
         return
-    names = requests.select(*named_by).distinct().withColumn("queue", F.lit("all"))
-    queued = Timeline(names, ["queue"], named_by).annotate(names, place=position())
-    numbers = queued.selectExpr(*named_by, f"(place - 1) div {size} AS wave")
-    filed = stage(requests.join(numbers, named_by), by="wave")
-    for wave in range(waves):
-        yield filed.where(F.col("wave") == wave).drop("wave")
+    filed, total = _filed_in_order(requests, endpoint.named_by(requests))
+    sent, size = 0, endpoint.wave
+    while sent < total:
+        wave = filed.where(F.col("_turn").between(sent + 1, sent + size)).drop("_turn")
+        start, is_quick = time.monotonic(), size >= WAVE_GROWTH * endpoint.wave
+        yield wave, replace(endpoint, senders=1) if is_quick else endpoint
+        sent, size = sent + size, next_wave_size(endpoint, size, time.monotonic() - start)
 
 
 def land_waves(
@@ -112,9 +135,9 @@ def land_waves(
         is_answered = F.expr("every(outcome = 'ok') AS ok")
         outcomes = store.read("results").groupBy(*named_by).agg(is_answered)
         requests = requests.join(outcomes.where("ok"), named_by, "left_anti")
-    for wave in _in_waves(stage(requests), named_by, endpoint.wave):
+    for wave, paced in _in_waves(stage(requests), endpoint):
         load = store.begin()
-        results = load.upsert("results", fetch(wave, endpoint, send), named_by)
+        results = load.upsert("results", fetch(wave, paced, send), named_by)
         load.publish()
         yield results
 

@@ -21,8 +21,9 @@ from quadlake.storage.store import Store
 
 log = logging.getLogger(__name__)
 
-# An update is not resumed, so its waves only bound the work of one task.
-PERSON_UPDATES = replace(PERSON_DOCUMENTS, wave=1000)
+# An update is not resumed, so its waves only bound the work of one task. They never grow, so
+# that its senders always share one queue.
+PERSON_UPDATES = replace(PERSON_DOCUMENTS, wave=1000, wave_seconds=0)
 
 _OUTCOME = """CASE WHEN any(failed) THEN 'failed'
                    WHEN count(arrived) = 0 THEN 'no_document'

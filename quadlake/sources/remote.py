@@ -14,15 +14,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched, count
+from itertools import accumulate, batched, count
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from quadlake.actions import collect_small
 from quadlake.functions.arrow import to_arrow
 from quadlake.functions.json_values import CONTAINERS, fingerprint, members, parse, try_parse
 from quadlake.operators.ordering import Timeline, position
@@ -77,10 +78,11 @@ class Endpoint:
         per: a column each of whose values has a limit of its own.
         accept: turns a 2xx body into what is kept, or None if the reply is unusable.
         kept: the name and type of what ``accept`` returns.
-        wave: how many requests are sent before their results are published.
+        wave: how many requests are sent before their results are published, to begin with.
         row_keys: for a service with pages, the JSON keys of the arrays that hold a page's rows.
         senders: up to this many threads of one task share a queue of requests, so that a slow
             request holds back no other. With more than one, ``send`` must be safe for threads.
+        wave_seconds: waves grow until they take about this long; with 0 they keep their size.
     """
 
     identity: Sequence[str]
@@ -92,6 +94,7 @@ class Endpoint:
     wave: int = 10_000
     row_keys: Sequence[str] = ()
     senders: int = 1
+    wave_seconds: float = 60
 
     @property
     def lanes(self) -> int:
@@ -171,15 +174,26 @@ class Endpoint:
         return [name for name in self.identity if name != PAGE_ID or name in requests.columns]
 
 
+def _stored_position(rows: DataFrame) -> Column:
+    """Number the rows of a stored table where they lie, from the sizes of its partitions."""
+    partitions = rows.select(F.spark_partition_id().alias("number"))
+    sizes = dict(collect_small(partitions.groupBy("number").count(), "partitions"))
+    before = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    offset = f"get(array({', '.join(map(str, before))}), spark_partition_id())"
+    # The low 33 bits of this ID count the rows within their partition.
+    return F.expr(f"coalesce({offset}, 0) + monotonically_increasing_id() % {2**33}")
+
+
 def _in_lanes(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Deal the requests under one limit to its lanes in turn, so they differ by one at most."""
-    lanes, blocks, block = endpoint.lanes, 1, F.lit(0)
-    if endpoint.per is not None:
+    lanes, blocks = endpoint.lanes, 1
+    if endpoint.per is None:
+        placed = requests.withColumns({"_block": F.lit(0), "_place": _stored_position(requests)})
+    else:
         blocks = requests.sparkSession.sparkContext.defaultParallelism // lanes + 1
-        block = F.pmod(F.hash(endpoint.per), F.lit(blocks))
-    queued = requests.withColumn("_block", block)
-    order = dict.fromkeys(filter(None, [endpoint.per, *endpoint.named_by(requests)]))
-    placed = Timeline(queued, ["_block"], order).annotate(queued, _place=position())
+        queued = requests.withColumn("_block", F.pmod(F.hash(endpoint.per), F.lit(blocks)))
+        order = dict.fromkeys([endpoint.per, *endpoint.named_by(requests)])
+        placed = Timeline(queued, ["_block"], order).annotate(queued, _place=position())
     lane = F.expr(f"int(_block * {lanes} + _place % {lanes})")
     return placed.repartitionById(blocks * lanes, lane).drop("_block", "_place")
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quadlake.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A reader unpacks thousands of rows of a row group at once, and a row may be a whole reply.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
@@ -45,7 +47,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, by: str | None = N
     """
     spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location, partitionBy=by)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(location, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(location)
 
 

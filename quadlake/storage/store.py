@@ -28,7 +28,7 @@ from quadlake.actions import together, union_all
 from quadlake.session import configure
 from quadlake.storage.files import Folder
 from quadlake.storage.layout import ALL_KEYS, BUCKET, Part, Table, finer_buckets
-from quadlake.storage.scratch import scratch_folder
+from quadlake.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 
 BUCKET_KEYS_SETTING = "spark.quadlake.bucketKeys"
 DEFAULT_BUCKET_KEYS = 250_000
@@ -207,7 +207,7 @@ class Load:
         if table.bucket_by:
             in_order = placed.sortWithinPartitions(*by, *table.bucket_by)
             writer = in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet(location, partitionBy=by or None)
+        writer.options(**SMALL_ROW_GROUPS).parquet(location, partitionBy=by or None)
         return self.store.scan(name, [f"load={load_id}"], rows.schema, table.partition_by)
 
     def _write(

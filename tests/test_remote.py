@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from quadlake.actions import small_table
 from quadlake.jobs import fetching
@@ -181,3 +182,20 @@ def test_person_replies_are_redacted_before_they_land(spark, tmp_path):
         [(1, "ok", [("U1", '{"personBasic":{},"personid":"U1"}')]), (2, "failed", None)],
     )
     assert "000-00-0000" not in texts_below(tmp_path)
+
+
+def test_a_quick_service_gets_larger_waves_and_a_task_per_sender(spark):
+    def send(request, attempt):
+        return 200, f"[{TaskContext.get().partitionId()}]"
+
+    endpoint = Endpoint(["id"], Retry(1), in_flight=5, wave=2, senders=8, wave_seconds=3600)
+    waves = fetching.land_waves(Store(spark), spark.range(100), endpoint, send)
+    landed = [sorted(wave.select("id", "body").collect()) for wave in waves]
+    assert [row.id for wave in landed for row in wave] == list(range(100))
+    assert list(map(len, landed)) == [2, 32, 66]
+    assert [len({row.body for row in wave}) for wave in landed] == [1, 5, 5]
+
+
+@pytest.mark.parametrize("size, seconds, after", [(40, 900, 40), (40, 30, 80), (6000, 120, 3000)])
+def test_waves_follow_the_pace_of_the_service(size, seconds, after):
+    assert fetching.next_wave_size(fetching.PERSON_DOCUMENTS, size, seconds) == after
