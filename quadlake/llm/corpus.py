@@ -30,10 +30,6 @@ from quadlake.storage.scratch import stage
 DOCUMENT_KEY = ("doc_id", "text_key")
 BYTE_SPANS = "array<struct<start: bigint, end: bigint>>"
 
-# Texts vary in size by orders of magnitude, so a batch is bounded by its bytes and not by its rows.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 4 << 20
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The setting is the session's. Per session: its own value, and the writes that override it now.
 _overridden: dict[SparkSession, tuple[str, int]] = {}
@@ -42,9 +38,7 @@ _overridden_lock = Lock()
 
 def prepared(rows: DataFrame) -> DataFrame:
     """``rows``, after giving their session the defaults for which it has no value of its own."""
-    spark = configure(rows.sparkSession)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    configure(rows.sparkSession)
     return rows
 
 

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # JSON compresses about tenfold and is slow to parse, so even small inputs deserve every core.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Texts vary in size by orders of magnitude, so a batch for Python is bounded by its bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 # These apply only to sessions that `build_session` makes.

@@ -1,10 +1,12 @@
 """The feed parses, renders and moves only what it must. The lines are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quadlake.operators import feed
 from quadlake.operators.bloom import IDS_PER_FILTER, apply_to_wanted, sift
+from quadlake.session import configure
 from quadlake.storage.scratch import stage
 from tests.campus_services import FAKE_SSN
 from tests.helpers import assert_same_rows, metric
@@ -55,3 +57,12 @@ def test_lines_seen_before_skip_the_parser_and_give_the_same_index(lines):
     marked = feed.index_with_hashes(later, seen.withColumn("fingerprint", F.lit("not parsed")))
     assert marked.where("fingerprint = 'not parsed'").count() == 0.95 * LINES
     assert marked.count() < 1.01 * LINES
+
+
+def test_long_replies_reach_python_a_few_megabytes_at_a_time(spark):
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.repeat(bodies.nbytes, len(bodies))
+
+    replies = configure(spark.newSession()).range(300, numPartitions=1)
+    size = F.arrow_udf(batch_bytes, "long")(F.expr("rpad(string(id), 100000, ' ')"))
+    assert replies.select(F.max(size)).first()[0] < 5_000_000
