@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quadlake.entities import PERSON
 from quadlake.functions import json_values
+from quadlake.operators.joins import matching
 from quadlake.operators.ordering import Timeline, position
 from quadlake.sources.arrays import read_reply
 from quadlake.sources.ndjson import person_id_of, read_line
@@ -130,14 +131,19 @@ def land_waves(
     stop loses only the wave under way. A request that keeps failing is landed as an error and never
     stops the others. With ``afresh``, requests that were answered before are sent again too.
     """
-    named_by = endpoint.named_by(requests)
-    if "results" in store and not afresh:
-        is_answered = F.expr("every(outcome = 'ok') AS ok")
-        outcomes = store.read("results").groupBy(*named_by).agg(is_answered)
-        requests = requests.join(outcomes.where("ok"), named_by, "left_anti")
-    for wave, paced in _in_waves(stage(requests), endpoint):
+    named_by, requests, replaced_by = endpoint.named_by(requests), stage(requests), []
+    if "results" in store:
+        earlier = matching(store.read("results"), requests, named_by).groupBy(*named_by)
+        outcomes = stage(earlier.agg(F.expr("every(outcome = 'ok') AS ok")))
+        # Results that replace none are only appended, which spares every later read a join.
+        if not outcomes.isEmpty():
+            replaced_by = named_by
+            if not afresh:
+                requests = stage(requests.join(outcomes.where("ok"), named_by, "left_anti"))
+    for wave, paced in _in_waves(requests, endpoint):
         load = store.begin()
-        results = load.upsert("results", fetch(wave, paced, send), named_by)
+        results = load.upsert("results", fetch(wave, paced, send), replaced_by)
+        load.tidy("results")
         load.publish()
         yield results
 

@@ -13,7 +13,7 @@ from quadlake.actions import small_table
 from quadlake.jobs import fetching
 from quadlake.sources.remote import MAX_REPEATED_PAGES, Endpoint, Retry, fetch
 from quadlake.storage.store import Load, Store
-from tests.helpers import assert_same_rows, texts_below
+from tests.helpers import assert_same_rows, plan_of, texts_below
 from tests.model.base import grouped
 
 
@@ -199,3 +199,11 @@ def test_a_quick_service_gets_larger_waves_and_a_task_per_sender(spark):
 @pytest.mark.parametrize("size, seconds, after", [(40, 900, 40), (40, 30, 80), (6000, 120, 3000)])
 def test_waves_follow_the_pace_of_the_service(size, seconds, after):
     assert fetching.next_wave_size(fetching.PERSON_DOCUMENTS, size, seconds) == after
+
+
+def test_results_that_replaced_none_are_read_without_a_join(spark):
+    store, endpoint = Store(spark), Endpoint(["id"], Retry(1), in_flight=2, wave=4)
+    for ids in (spark.range(6), spark.range(6, 9)):
+        landed = fetching.land(store, ids, endpoint, lambda *_: (200, "[]"))
+    assert "Join" not in plan_of(landed)
+    assert_same_rows(landed.select("id"), zip(range(9)))
