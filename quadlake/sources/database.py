@@ -6,6 +6,7 @@ that knows ``ON CONFLICT``, such as PostgreSQL or SQLite.
 """
 
 import json
+import math
 import sqlite3
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quadlake.sources.remote import Retry
-from quadlake.storage.scratch import stage
+from quadlake.storage.scratch import interim, stage
 
 COLUMN_TYPES = {
     "string": "TEXT",
@@ -41,6 +42,7 @@ WRITERS = 4
 READERS = 4
 INSERT_RETRY = Retry(attempts=3, delay=2, backoff=2)
 ROWS_PER_FETCH = 1000
+ROWS_PER_SORT = 25_000
 SQLITE_LOCK_SECONDS = 600
 
 Statement = tuple[str, Sequence]
@@ -98,6 +100,18 @@ def transact(connect: Callable[[], Any], statements: Sequence[Statement]) -> lis
     return list(map(tuple, found))
 
 
+def _in_key_order(rows: DataFrame, keys: Sequence[str], writers: int) -> DataFrame:
+    """At most one partition per writer, in runs of neighbouring keys, which share index pages.
+
+    Many rows are sorted beforehand in bounded ranges, so that no writer holds its whole share.
+    """
+    ranges = math.ceil(rows.count() / ROWS_PER_SORT)
+    if ranges <= writers:
+        return rows.repartition(writers, *keys).sortWithinPartitions(*keys)
+    in_order = rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    return stage(in_order).coalesce(writers)
+
+
 class _Writer:
     """One task's connection, which is opened again after a failure."""
 
@@ -233,8 +247,8 @@ class DatabaseTable:
                 for group in batched(outcomes, ROWS_PER_FETCH):
                     yield pa.RecordBatch.from_struct_array(pa.array(group, report_type))
 
-        spread = rows.repartition(writers, *self.keys).sortWithinPartitions(*self.keys)
-        return stage(spread.mapInArrow(execute_all, report))
+        with interim(lambda: _in_key_order(rows, self.keys, writers)) as spread:
+            return stage(spread.mapInArrow(execute_all, report))
 
     def _rows(self, where: Mapping[str, Any], start: tuple = (), end: tuple = ()) -> Statement:
         """The FROM and WHERE clauses for some values and a half-open range of the whole key."""

@@ -17,7 +17,8 @@ from quadlake.plans.loads import person_load
 from quadlake.sources.database import DatabaseTable, sqlite_database, transact
 from quadlake.sources.remote import Retry
 from quadlake.sources.tables import Inputs
-from tests.helpers import assert_same_rows, files_below, metric, write_inputs
+from quadlake.storage.scratch import stage
+from tests.helpers import assert_same_rows, files_below, metric, plan_of, write_inputs
 from tests.model import model_of
 
 
@@ -92,6 +93,19 @@ def test_a_batch_that_keeps_failing_is_counted_and_filled_in_later(spark, rows,
     assert_same_rows(target.read(spark), rows)
 
 
+def test_no_writer_sorts_its_whole_share_of_many_rows(spark, rows, target, monkeypatch):
+    def stage_and_note(step):
+        steps.append((plan_of(step), step.rdd.getNumPartitions()))
+        return stage(step)
+
+    steps = []
+    monkeypatch.setattr("quadlake.sources.database.ROWS_PER_SORT", 50)
+    monkeypatch.setattr("quadlake.sources.database.stage", stage_and_note)
+    assert target.write(rows.repartition(3), writers=2).where("error IS NOT NULL").isEmpty()
+    assert [("Sort" in plan, tasks) for plan, tasks in steps] == [(True, 8), (False, 2)]
+    assert_same_rows(target.read(spark), rows)
+
+
 def test_sqlite_needs_a_mounted_file():
     with pytest.raises(ValueError, match="executors can reach"):
         sqlite_database("hdfs://cluster/lake/courses.sqlite")
