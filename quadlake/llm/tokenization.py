@@ -4,6 +4,7 @@ Both are scans without a shuffle. The model file is read once where the job is p
 with the tasks, so executors need not see it.
 """
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,8 +17,9 @@ from quadlake.llm.corpus import prepared, valid_text, with_fields
 from quadlake.llm.piece_model import PieceEncoder
 
 _ENCODING = "ids array<int>, starts array<int>, ends array<int>"
-# A larger slice repeats more of its words, each of which is merged once.
-_SLICE_BYTES, _SLICE_ROWS = 2 << 20, 10_000
+# A larger slice repeats more of its words, each of which is merged once, but aligning it takes
+# about 35 times its bytes.
+_SLICE_BYTES, _SLICE_ROWS = 256 << 10, 10_000
 
 
 def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
@@ -40,13 +42,17 @@ def with_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> DataF
     encoder = PieceEncoder(model)
     decoder = SentencePieceProcessor(model_proto=model) if decode else None
 
-    def encode_pieces(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, _SLICE_BYTES, _SLICE_ROWS)
-        encoded = pa.concat_arrays([encoder.encode(part) for _, part in parts])
-        fields = dict(zip(encoded.type.names, encoded.flatten()))
-        if decode:
-            fields["decoded"] = _decode(decoder, fields["ids"])
-        return struct_array(**fields)
+    def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Pieces take five times the room of their text, so each slice is handed on at once.
+        for texts in batches:
+            for _, part in text_slices(texts, _SLICE_BYTES, _SLICE_ROWS):
+                encoded = encoder.encode(part)
+                fields = dict(zip(encoded.type.names, encoded.flatten()))
+                if decode:
+                    fields["decoded"] = _decode(decoder, fields["ids"])
+                yield struct_array(**fields)
+            # Workers are reused, and Arrow would keep all that their earlier tasks freed.
+            pa.default_memory_pool().release_unused()
 
     encode = F.arrow_udf(encode_pieces, _ENCODING + (", decoded string" if decode else ""))
     return with_fields(prepared(docs), encode(valid_text()))
