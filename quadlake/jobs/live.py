@@ -110,7 +110,9 @@ class LiveInputs(Inputs):
         return requests
 
     def _ask(self, name: str, requests: DataFrame, afresh: bool = False) -> None:
-        if name in self.endpoints:
+        if name not in self.endpoints:
+            return
+        with scratch_scope():
             complete = self.complete_requests(name, requests)
             land(self.landing(name), complete, self.endpoints[name], self.services[name], afresh)
 
@@ -135,25 +137,25 @@ class LiveInputs(Inputs):
         self._ask("id_responses", self.read("id_sources").selectExpr("*", each_day), afresh=True)
         healthy, people = job.gate(run_dates)
         self._ask("lookup_responses", lookups.expected_lookups(on_dates(people, fresh)))
-        self._ask("person_lines", job.requests(job.bundles(healthy, people)))
+        self._ask("person_lines", job.plan(run_dates, healthy, people).requests)
 
     def fetch_for(self, run_dates: Sequence[date], job: DailyJob, last: date = date.max) -> None:
         """Land what ``job`` needs for its unfinished runs up to ``last``.
 
         After a restart only the calendar and the ID lists, whose answers can keep a run from taking
-        effect, are asked again in full.
+        effect, are asked again in full. A person job keeps its staged requests for its next run, so
+        put both in one `scratch_scope` to have them freed.
         """
         waiting = sorted({day for day in run_dates if day <= last} - set(job.finished_dates))
         if not waiting:
             return
-        with scratch_scope():
-            if isinstance(job, PersonJob):
-                self._ask_for_persons(job, waiting)
-            elif isinstance(job, CourseJob):
-                self._ask(job.responses, job.active_terms(waiting))
-            else:
-                days = small_table(self.spark, zip(waiting), "run_date date")
-                self._ask(job.responses, days, afresh=True)
+        if isinstance(job, PersonJob):
+            self._ask_for_persons(job, waiting)
+        elif isinstance(job, CourseJob):
+            self._ask(job.responses, job.active_terms(waiting))
+        else:
+            days = small_table(self.spark, zip(waiting), "run_date date")
+            self._ask(job.responses, days, afresh=True)
 
 
 def run_live(inputs: LiveInputs, run_dates: Sequence[date], **options) -> DataFrame:
@@ -178,8 +180,9 @@ def run_live_persons(
     """
     inputs = inputs.limited_to(lookup_responses=lookups_in_flight, person_lines=persons_in_flight)
     job = PersonJob(inputs, inputs.lake, id_batch_size, term_batch_rows)
-    inputs.fetch_for(run_dates, job)
-    return job.run(run_dates)
+    with scratch_scope():
+        inputs.fetch_for(run_dates, job)
+        return job.run(run_dates)
 
 
 def person_ledger(inputs: LiveInputs) -> DataFrame:

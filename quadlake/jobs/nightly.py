@@ -14,6 +14,7 @@ from quadlake.jobs.daily import DailyJob
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
 from quadlake.sources.tables import Inputs
+from quadlake.storage.scratch import scratch_scope
 from quadlake.storage.store import Load, Store
 
 log = logging.getLogger(__name__)
@@ -71,9 +72,10 @@ def run_nightly(
     def run_in_turn(day: date, *jobs: DailyJob) -> None:
         for job in (job for job in jobs if job not in errors):
             try:
-                if prepare:
-                    prepare(job, day)
-                job.run(first=first, last=day)
+                with scratch_scope():
+                    if prepare:
+                        prepare(job, day)
+                    job.run(first=first, last=day)
             except Exception as error:
                 log.exception("The %s job failed", job.name)
                 errors[job] = error

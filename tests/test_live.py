@@ -141,3 +141,22 @@ def test_an_update_makes_up_for_the_replies_that_a_night_lost(spark, folders):
     )
     assert job.store.notes["failed_update_requests"] == 1
     assert FAKE_SSN not in texts_below(job.lake)
+
+
+def test_a_load_takes_over_the_requests_that_its_fetch_built(spark, folders, monkeypatch):
+    def noted(step):
+        def run(*arguments):
+            steps.append(step.__name__)
+            return step(*arguments)
+
+        return run
+
+    steps, once_each = [], ["gate", "bundles", "requests"]
+    for name in once_each:
+        monkeypatch.setattr(PersonJob, name, noted(getattr(PersonJob, name)))
+    inputs = LiveInputs(spark, *folders, campus(), IMPATIENT)
+    runs = run_live_persons(inputs, [TODAY])
+    assert steps == once_each
+    assert_same_rows(runs.select("status", "population", "inserted"), [("success", 4, 4)])
+    requests = Store(spark, f"{inputs.lake}/person").read("requests").select("route", "person_ids")
+    assert_same_rows(requests, [("ids", ["E1", "S2", "S3"]), ("terms", ["S1"])])
