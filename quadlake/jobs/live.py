@@ -201,5 +201,6 @@ def person_ledger(inputs: LiveInputs) -> DataFrame:
     records = placed.select(*request, "place", "record.*")
     received = latest_per_key(records, asked.columns, ["place"], count_as="records")
     stored = store.read("history").groupBy(*RUN_PERSON).agg(F.expr("count(*) AS stored"))
-    traced = asked.join(received, asked.columns, "left").join(stored, RUN_PERSON, "left")
+    # The documents join last, on the key that they were grouped by, and so move only once.
+    traced = asked.join(stored, RUN_PERSON, "left").join(received, asked.columns, "left")
     return traced.fillna(0, ["records", "stored"]).select(*empty.columns)

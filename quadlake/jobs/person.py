@@ -148,6 +148,14 @@ class PersonJob(DailyJob):
         healthy = population.healthy_dates(sources, pages, self.allows_empty_sources)
         return healthy, self._population(on_dates(pages, healthy))
 
+    def gate_last(self, run_dates: list[date]) -> tuple[list[date], DataFrame]:
+        """Like `gate`, for only the last run that may go on. Earlier ones are not read."""
+        for day in sorted(run_dates, reverse=True):
+            healthy, people = self.gate([day])
+            if healthy:
+                return healthy, people
+        return self.gate([])
+
     def bundles(self, healthy: list[date], people: DataFrame) -> DataFrame:
         """Stage the population that passed the `gate`, with the entries that its lookups found."""
         responses = self.inputs.read("lookup_responses", healthy)

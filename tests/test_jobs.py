@@ -241,3 +241,12 @@ def test_ndjson_files_lose_only_their_bad_lines(spark, tmp_path):
     stored = (date(2026, 1, 12), "é", '{"personBasic":{},"personid":"é"}')
     assert_same_rows(ingest_ndjson(store, str(tmp_path)), [stored, stored])
     assert store.notes == {"malformed": 1, "no_key": 1}
+
+
+def test_the_last_healthy_run_is_found_without_gating_earlier_ones(inputs, model, monkeypatch):
+    job, gated, last = PersonJob(inputs), [], max(model.healthy())
+    monkeypatch.setattr(job, "gate", lambda days, gate=job.gate: gated.extend(days) or gate(days))
+    healthy, people = job.gate_last(RUN_DATES)
+    assert healthy == [last] and min(gated) == last
+    expected = [key for key in model.roles() if key[0] == last]
+    assert_same_rows(people.select("run_date", "person_id"), expected)
