@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quadlake.functions.arrow import column_function
 from quadlake.operators import feed
 from quadlake.operators.bloom import IDS_PER_FILTER, apply_to_wanted, sift
 from quadlake.session import configure
@@ -66,3 +67,22 @@ def test_long_replies_reach_python_a_few_megabytes_at_a_time(spark):
     replies = configure(spark.newSession()).range(300, numPartitions=1)
     size = F.arrow_udf(batch_bytes, "long")(F.expr("rpad(string(id), 100000, ' ')"))
     assert replies.select(F.max(size)).first()[0] < 5_000_000
+
+
+def test_a_helper_holds_the_results_of_only_a_slice_of_its_batch(spark):
+    class Counted(str):
+        alive = 0
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    def echo(text):
+        Counted.alive += 1
+        return Counted(text), Counted.alive
+
+    # The long lines stand together, so that equal shares of the rows would not do.
+    lines = spark.range(3000, numPartitions=1).selectExpr("rpad(id, if(id < 300, 10000, 5)) text")
+    echoed = lines.withColumn("r", column_function(echo, "text string, alive int")("text"))
+    found = echoed.selectExpr("r.alive * length(text) AS held", "text = r.text AS same").collect()
+    assert [row.same for row in found] == [True] * 3000
+    assert max(row.held for row in found) < 300_000
