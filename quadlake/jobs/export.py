@@ -94,6 +94,13 @@ class DatabaseCopy:
             for rows in _differences(table, self.store.read(layer), self.readers)
         ).distinct()
 
+    def _outdated_rows(self, since: date | None) -> list[DataFrame]:
+        """What to send of each layer. Empty tables lack every key, which needs no comparison."""
+        if not since and not any(table.count() for table in self.tables.values()):
+            return [self.store.read(layer).dropna(subset=self.entity.keys) for layer in self.tables]
+        outdated = stage(self._outdated_keys(since))
+        return [self.store.read_keys(layer, outdated) for layer in self.tables]
+
     def publish(self, since: date | None = None) -> Export:
         """Send the keys that are out of date, and count them; no other key is touched.
 
@@ -102,8 +109,7 @@ class DatabaseCopy:
         batches and carries over a backfill or a scrub.
         """
         with scratch_scope():
-            outdated = stage(self._outdated_keys(since))
-            documents, views = (self.store.read_keys(layer, outdated) for layer in self.tables)
+            documents, views = self._outdated_rows(since)
             current, curated = self.tables.values()
             batches = current.write_with_details(documents, curated, views, **self.limits)
             return summarize(current, batches)

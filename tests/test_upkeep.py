@@ -103,6 +103,15 @@ def test_a_key_changes_in_both_database_tables_or_in_neither(layers, tmp_path):
     assert_same_rows(copy.read_service("mail"), [("Kept", '{"email":"a"}', at(1))])
 
 
+def test_an_empty_database_is_filled_without_a_comparison(layers, tmp_path, monkeypatch):
+    start(layers, version(1, "A", email="a"), version(2, "B", phone="1"))
+    copy = DatabaseCopy(layers.store, PERSON, sqlite_database(f"{tmp_path}/campus.sqlite"))
+    monkeypatch.delattr("quadlake.jobs.export._differences")
+    assert copy.publish() == (2, 0, 0)
+    expected = [("A", ""), ("A", "full"), ("A", "mail"), ("B", ""), ("B", "full")]
+    assert_same_rows(copy.read().select("person_id", "service"), expected)
+
+
 def test_a_service_that_asks_by_key_gets_only_its_own_views(spark, layers, tmp_path):
     start(layers, version(1, "P", email="a"), version(2, "Q", fax=1), version(3, "R", email="b"))
     keys = small_table(spark, zip(["P", "P", "p", "P ", "Q"]), "person_id string")
