@@ -22,7 +22,14 @@ from quadlake.functions.arrow import unpack
 from quadlake.operators.changes import IS_CHANGE, mark_changes
 from quadlake.operators.history import scrub
 from quadlake.operators.joins import matching
-from quadlake.operators.ordering import Timeline, latest_per_key, position, previous
+from quadlake.operators.ordering import (
+    Timeline,
+    last_known,
+    latest_per_key,
+    position,
+    previous,
+    running_total,
+)
 from quadlake.operators.policies import FULL_SERVICE, Policies, policies_in_force, policies_in_table
 from quadlake.operators.views import compare_views, service_views, view_count
 from quadlake.sources.tables import Inputs, on_dates
@@ -287,11 +294,17 @@ class Layers:
     def numbered_history(self) -> DataFrame:
         """Every stored version with its ``version_no`` and whether the current table holds it."""
         history, keys = self.store.read("history"), self.entity.keys
-        numbered = Timeline(history, keys, ARRIVAL_ORDER).annotate(history, version_no=position())
-        origin = "struct(run_date, ordinal) AS origin"
-        held = self.store.read("current").selectExpr(*keys, origin, "true AS is_current")
-        marked = numbered.selectExpr("*", origin).join(held, [*keys, "origin"], "left")
-        return marked.fillna(False, "is_current").drop("origin")
+        origin = "struct(run_date, ordinal)"
+        # Current rows lead their key's timeline, which spares the documents a second shuffle.
+        held = self.store.read("current").dropna(subset=keys).selectExpr(*keys, f"{origin} origin")
+        numbered = Timeline(history, keys, ARRIVAL_ORDER).annotate(
+            union_all([history.selectExpr("*", "1L AS step"), held]),
+            version_no=running_total("step"),
+            held=last_known("origin"),
+        )
+        return numbered.where("step = 1").selectExpr(
+            *history.columns, "version_no", f"held <=> {origin} AS is_current"
+        )
 
     def _growth_after(self, first: date) -> list:
         """For each run after ``first``: the rows that it added to each of the three tables."""

@@ -12,7 +12,7 @@ from quadlake.jobs.layers import published_views
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import LegacyPersonJob, PersonJob
 from quadlake.jobs.term import TermJob
-from quadlake.operators import payloads, population
+from quadlake.operators import payloads
 from quadlake.sources.tables import Source, open_inputs
 from quadlake.storage.scratch import scratch_folder, scratch_scope
 
@@ -77,11 +77,10 @@ def person_load_resume(spark: SparkSession, source: Source) -> DataFrame:
     published. A new job then starts from what is stored, and that date is asked for once more.
     """
     inputs, lake = open_inputs(spark, source), scratch_folder(spark)
-    sources = inputs.read("id_sources")
-    pages = population.id_pages(sources, inputs.read("id_responses"))
-    last_healthy = population.healthy_dates(sources, pages)[-1:]
+    stopped = PersonJob(inputs, lake)
+    with scratch_scope():
+        last_healthy, _ = stopped.gate_last(inputs.run_dates(stopped.responses))
     if last_healthy:
-        stopped = PersonJob(inputs, lake)
         stopped.run(last=last_healthy[0] - timedelta(days=1))
         with scratch_scope():
             stopped.append_history(*stopped.begin(last_healthy))

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from quadlake.actions import small_table
+from quadlake.jobs.person import PersonJob
 from quadlake.operators.courses import flatten_pages, of_active_terms
 from quadlake.operators.feed import changed_documents, read_records
 from quadlake.operators.lookups import request_entries
 from quadlake.plans import catalog
 from quadlake.sources.tables import Inputs
-from tests.helpers import plan_of
+from tests.helpers import assert_same_rows, plan_of
 from tests.odd_inputs import RUN_DATES
 
 
@@ -81,6 +82,16 @@ def test_copies_and_failed_batches_are_found_without_moving_documents(spark, sam
     assert not shuffled_columns(records) & {"line_text", "person_data"}
 
 
+def test_numbered_versions_learn_without_a_join_which_is_current(spark, sample_dir):
+    layers = PersonJob(Inputs(spark, sample_dir)).layers
+    numbered = layers.numbered_history()
+    assert plan_of(numbered).count("Exchange") == 1 and "Join" not in plan_of(numbered)
+    assert_same_rows(
+        numbered.where("is_current").select("person_id", "version_no"),
+        layers.store.read("history").groupBy("person_id").count(),
+    )
+
+
 def test_courses_are_built_only_after_the_answer_is_chosen(spark, sample_dir):
     courses = flatten_pages(Inputs(spark, sample_dir).read("course_responses"))
     assert "ArrowEvalPython" in plan_of(courses).partition("Aggregate")[0]
