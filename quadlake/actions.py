@@ -9,11 +9,16 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Settings and per-date summaries are far below this; anything larger is data and must stay put.
 MAX_COLLECTED_ROWS = 100_000
+# Parsing fewer rows than this apart does not repay the tasks of another scan.
+MIN_SHARE_ROWS = 20_000
+# Every share scans all of the rows, so more would spend on reading what they save in parsing.
+MAX_SHARES = 6
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -36,6 +41,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def in_even_shares(stored: DataFrame, column: str) -> DataFrame:
+    """The rows of a scan, in enough tasks for a costly next step to use every core.
+
+    Spark cuts a scan by the size of all its files, so a filter on a date leaves few tasks with
+    rows. These are then scanned several times, each keeping a share by the hash of ``column``.
+    Reading is cheap beside parsing and, unlike a shuffle, puts no unredacted text on disk.
+    """
+    tasks = stored.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()] or [1]
+    fair = max(sum(sizes) / stored.sparkSession.sparkContext.defaultParallelism, MIN_SHARE_ROWS)
+    if (shares := min(round(max(sizes) / fair), MAX_SHARES)) < 2:
+        return stored
+    share = F.pmod(F.xxhash64(column), F.lit(shares))
+    return union_all(stored.where(share == number) for number in range(shares))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks idle no executors."""
     if len(steps) == 1:

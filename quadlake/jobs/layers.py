@@ -211,10 +211,15 @@ class Layers:
         written = upsert_current(load, self.entity, last_versions(versions, self.entity))
         replace_views(load, self.entity, written, self.policies)
 
-    def offer_versions(self, load: Load, offered: DataFrame) -> DataFrame:
-        """Store, and return, those of the staged, redacted versions that differ from the last."""
+    def offer_versions(
+        self, load: Load, offered: DataFrame, known: DataFrame | None = None
+    ) -> DataFrame:
+        """Store, and return, those of the staged, redacted versions that differ from the last.
+
+        A caller that has already read their keys' `fingerprints` gives them as ``known``.
+        """
         timeline = Timeline(offered, self.entity.keys, ARRIVAL_ORDER)
-        compared = mark_changes(offered, self.fingerprints(offered), timeline)
+        compared = mark_changes(offered, known or self.fingerprints(offered), timeline)
         stored = self.append_history(load, compared.where(IS_CHANGE).drop("change_kind"))
         self.refresh(load, stored)
         return stored

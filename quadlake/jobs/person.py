@@ -135,7 +135,7 @@ class PersonJob(DailyJob):
         return bundles
 
     def _lines(self, run_dates: list[date]) -> DataFrame:
-        return self.inputs.read("person_lines", run_dates)
+        return self.inputs.read_to_parse("person_lines", run_dates)
 
     def requests(self, bundles: DataFrame) -> DataFrame:
         """The batches in which the person API is asked for the staged ``bundles``."""
@@ -158,7 +158,7 @@ class PersonJob(DailyJob):
 
     def bundles(self, healthy: list[date], people: DataFrame) -> DataFrame:
         """Stage the population that passed the `gate`, with the entries that its lookups found."""
-        responses = self.inputs.read("lookup_responses", healthy)
+        responses = self.inputs.read_to_parse("lookup_responses", healthy)
         return stage(bundle_entries(people, responses, self.keeps_key_case))
 
     def plan(self, run_dates: list[date], healthy: list[date], people: DataFrame) -> Plan:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadlake.actions import union_all
+from quadlake.actions import together, union_all
 from quadlake.functions import documents
 from quadlake.jobs.fetching import PERSON_DOCUMENTS, land
 from quadlake.jobs.person import PersonJob
@@ -75,7 +75,11 @@ def update_persons(
     with scratch_scope():
         route = {"run_date": F.lit(run_date or date.today()), "route": F.lit("ids")}
         wanted = stage(ids.select("person_id").dropna().distinct().withColumns(route))
-        requests = stage(payloads.id_payloads(wanted, job.id_batch_size).withColumns(route))
+        requests, known = together(
+            job.spark,
+            lambda: stage(payloads.id_payloads(wanted, job.id_batch_size).withColumns(route)),
+            lambda: stage(layers.store.read_keys("current", wanted).drop("person_data")),
+        )
         replies = land(Store(job.spark), complete(requests), endpoint, send)
         asked = requests.selectExpr("batch_no", "explode(person_ids) AS person_id")
         records = (
@@ -83,9 +87,9 @@ def update_persons(
             .select("batch_no", "received_at", "place", "record.*")
             .join(asked, asked.columns, "left_semi")
         )
-        known = layers.store.read_keys("current", wanted).drop("person_data")
         offered = stage(_as_versions(records, known, run_date))
-        facts = {"arrived": offered, "known": known, "stored": layers.offer_versions(load, offered)}
+        stored = layers.offer_versions(load, offered, known)
+        facts = {"arrived": offered, "known": known, "stored": stored}
         marks = [rows.selectExpr("person_id", f"true AS {fact}") for fact, rows in facts.items()]
         failures = replies.selectExpr("batch_no", "outcome = 'failed' AS failed")
         outcomes = (

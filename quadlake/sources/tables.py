@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadlake.actions import collect_small
+from quadlake.actions import collect_small, in_even_shares
 from quadlake.entities import Entity
 from quadlake.session import configure
 
@@ -59,6 +59,11 @@ class Inputs:
         """A whole table, or the rows of the given runs."""
         return self._table(name) if run_dates is None else on_dates(self._table(name), run_dates)
 
+    def read_to_parse(self, name: str, run_dates: Iterable[date]) -> DataFrame:
+        """Like `read`, spread over all cores even if these runs lie in a few files."""
+        rows = self.read(name, run_dates)
+        return in_even_shares(rows, rows.columns[0])
+
     def history(self, entity: Entity) -> DataFrame:
         """The stored versions of an entity."""
         return self.read(f"{entity.name}_history")

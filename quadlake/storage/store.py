@@ -91,11 +91,14 @@ class Store:
 
         With ``near``, the buckets that hold none of its keys are left out.
         """
+        return self.rows_of(name, self._buckets_near(name, near))
+
+    def _buckets_near(self, name: str, near: DataFrame | None) -> Table:
         table = self._table(name)
-        if near is not None and len(table.buckets) > 1:
-            keyed = near.dropna(subset=table.bucket_by)
-            table = table.only(keyed.agg(F.collect_set(table.bucket())).first()[0])
-        return self.rows_of(name, table)
+        if near is None or len(table.buckets) == 1:
+            return table
+        keyed = near.dropna(subset=table.bucket_by)
+        return table.only(keyed.agg(F.collect_set(table.bucket())).first()[0])
 
     def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key is among the stored ``keys``."""
@@ -103,17 +106,25 @@ class Store:
         wanted = keys.select(*table.bucket_by).dropna().distinct()
         few = wanted.select("*", table.bucket()).take(FEW_KEYS + 1)
         if len(few) > FEW_KEYS:
-            return self.read(name, near=keys).join(wanted, table.bucket_by, "left_semi")
+            return self.rows_of(name, self._buckets_near(name, keys), wanted)
         rows = self.rows_of(name, table.only({key[BUCKET] for key in few}))
         for column, values in zip(table.bucket_by, zip(*few)):
             tests = (F.col(column).isin(*some) for some in batched({*values}, _VALUES_PER_FILTER))
             rows = rows.where(reduce(operator.or_, tests))
         return rows.join(wanted, table.bucket_by, "left_semi") if table.bucket_by[1:] else rows
 
-    def rows_of(self, name: str, table: Table) -> DataFrame:
-        """The rows of a table in the given state, which need not be published."""
-        rows = self.scan(name, table.folders(), table.struct, table.partition_by)
-        for replaced in self.replaced_keys(name, table.only(table.buckets, slice(1, None))):
+    def rows_of(self, name: str, table: Table, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of a table in the given state, which need not be published.
+
+        The ``wanted`` keys are picked first, so no others enter the join that drops outdated rows.
+        """
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else rows.join(wanted, table.bucket_by, "left_semi")
+
+        rows = pick(self.scan(name, table.folders(), table.struct, table.partition_by))
+        upserts = table.only(table.buckets, slice(1, None))
+        for replaced in map(pick, self.replaced_keys(name, upserts)):
             same_key = [f"stored.{key} = replaced.{key}" for key in replaced.columns[:-1]]
             outdated = F.expr(" AND ".join([*same_key, "stored.load < replaced.load"]))
             rows = rows.alias("stored").join(replaced.alias("replaced"), outdated, "left_anti")

@@ -19,7 +19,7 @@ from quadlake.plans import feed, publishing
 from quadlake.plans.history import history_validity_intervals
 from quadlake.sources.tables import Inputs
 from quadlake.storage.store import Store
-from tests.helpers import assert_same_rows, files_below
+from tests.helpers import assert_same_rows, files_below, plan_of
 from tests.model import model_of, values
 from tests.model.base import store as store_changes
 from tests.odd_inputs import RUN_DATES
@@ -250,3 +250,13 @@ def test_the_last_healthy_run_is_found_without_gating_earlier_ones(inputs, model
     assert healthy == [last] and min(gated) == last
     expected = [key for key in model.roles() if key[0] == last]
     assert_same_rows(people.select("run_date", "person_id"), expected)
+
+
+def test_a_run_that_lies_in_one_file_is_parsed_by_several_tasks(inputs, model, monkeypatch):
+    monkeypatch.setattr("quadlake.actions.MIN_SHARE_ROWS", 5, raising=False)
+    job, day = PersonJob(inputs), min(model.healthy())
+    intake, cores = job.take_in([day]), inputs.spark.sparkContext.defaultParallelism
+    assert intake.lines.selectExpr("spark_partition_id()").distinct().count() >= min(cores, 2)
+    assert "Exchange" not in plan_of(intake.lines)
+    assert_same_rows(intake.lines, inputs.read("person_lines", [day]))
+    assert_same_rows(intake.queue(), [row[:-1] for row in model.reprocess_queue() if row[0] == day])

@@ -117,3 +117,16 @@ def test_a_few_keys_cost_a_few_pages_even_within_one_bucket(spark):
     assert metric(found, "Scan parquet", "numOutputRows") <= 2 * asked.count() * PAGE_ROWS
     assert_same_rows(found, wanted)
     assert load.store.read_keys("things", rows).count() == 60_000
+
+
+def test_reading_some_keys_after_a_large_upsert_moves_no_others(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    load = Store(session).begin()
+    for step in (1, 2):
+        rows = session.range(0, 40_000, step).selectExpr("id AS key", f"{step} AS value")
+        load.upsert("things", rows, ["key"], bucket_by=["key"])
+    load.publish()
+    found = load.store.read_keys("things", small_table(session, zip(range(200)), "key bigint"))
+    assert metric(found, "Exchange", "shuffleRecordsWritten") < 1000
+    assert_same_rows(found, [(key, 2 - key % 2) for key in range(200)])
