@@ -189,6 +189,8 @@ class Layers:
             keys = history.agg(F.approx_count_distinct(F.xxhash64(*entity.keys))).first()[0]
             rows = inherited_current(history, entity)
             current = load.replace("current", rows, (), entity.keys, keys)
+            if len(current.inputFiles()) < self.store.spark.sparkContext.defaultParallelism:
+                current = current.hint("rebalance")
             _write_all_views(load, entity, current, self.policies, keys)
 
         together(
@@ -208,8 +210,13 @@ class Layers:
 
     def refresh(self, load: Load, versions: DataFrame) -> None:
         """Bring the current and curated rows of the keys in arrived ``versions`` up to date."""
-        written = upsert_current(load, self.entity, last_versions(versions, self.entity))
-        replace_views(load, self.entity, written, self.policies)
+        # Once written, these rows lie in one file per bucket: too few tasks to cut their views.
+        last = last_versions(versions, self.entity)
+        together(
+            self.store.spark,
+            lambda: upsert_current(load, self.entity, last),
+            lambda: replace_views(load, self.entity, last, self.policies),
+        )
 
     def offer_versions(
         self, load: Load, offered: DataFrame, known: DataFrame | None = None
@@ -338,13 +345,13 @@ class Layers:
         """The rows that each table gained from these runs, counted over their changed keys only."""
         stored = on_dates(self.store.read("history"), run_dates)
         before = Store(self.store.spark, self.store.folder, self.store.number - 1)
-        signed = [stored.selectExpr("1 AS history")] + [
-            matching(store.read(table, near=stored), stored, self.entity.keys).selectExpr(
-                f"{sign} AS {table}"
-            )
-            for table in LAYERS[1:]
-            for store, sign in ((self.store, 1), (before, -1))
-        ]
+        signed = [stored.selectExpr("1 AS history")]
+        for table in LAYERS[1:]:
+            new, old = self.store.last_written(table), before.read(table, near=stored)
+            signed += [
+                matching(rows, stored, self.entity.keys).selectExpr(f"{sign} AS {table}")
+                for rows, sign in ((new, 1), (old, -1))
+            ]
         return [added or 0 for added in union_all(signed).groupBy().sum(*LAYERS).first()]
 
     def sizes_after(self, run_dates: Sequence[date], before: tuple | None = None) -> DataFrame:

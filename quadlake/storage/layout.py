@@ -107,6 +107,11 @@ class Table:
         """Some ``parts`` of each of some buckets."""
         return self.holding({bucket: self.buckets[bucket][parts] for bucket in buckets})
 
+    def since(self, load: str) -> "Table":
+        """The parts that ``load`` and later ones wrote."""
+        buckets = self.buckets.items()
+        return self.holding({at: [part for part in of if part.load >= load] for at, of in buckets})
+
     def followed_by(self, later: "Table") -> "Table":
         """The table with the parts, and any new buckets, of a ``later`` write."""
         added = {bucket: self.buckets.get(bucket, []) + of for bucket, of in later.buckets.items()}

@@ -100,6 +100,10 @@ class Store:
         keyed = near.dropna(subset=table.bucket_by)
         return table.only(keyed.agg(F.collect_set(table.bucket())).first()[0])
 
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that the newest load wrote, which include all rows of the keys it changed."""
+        return self.rows_of(name, self._table(name).since(f"{self.number:09d}"))
+
     def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key is among the stored ``keys``."""
         table = self._table(name)

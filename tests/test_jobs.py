@@ -11,14 +11,16 @@ from quadlake.functions.documents import sorted_json
 from quadlake.jobs.course import CourseJob
 from quadlake.jobs.ingest import ingest_ndjson, register_policies
 from quadlake.jobs.lake import LakeInputs
-from quadlake.jobs.layers import Layers, published_views, upsert_current
+from quadlake.jobs.layers import Layers, inherited_versions, published_views, upsert_current
 from quadlake.jobs.nightly import run_nightly
 from quadlake.jobs.person import PersonJob
 from quadlake.jobs.term import TermJob
+from quadlake.operators.policies import Policies
+from quadlake.operators.views import service_views
 from quadlake.plans import feed, publishing
 from quadlake.plans.history import history_validity_intervals
 from quadlake.sources.tables import Inputs
-from quadlake.storage.store import Store
+from quadlake.storage.store import BUCKET_KEYS_SETTING, Store
 from tests.helpers import assert_same_rows, files_below, plan_of
 from tests.model import model_of, values
 from tests.model.base import store as store_changes
@@ -260,3 +262,34 @@ def test_a_run_that_lies_in_one_file_is_parsed_by_several_tasks(inputs, model, m
     assert "Exchange" not in plan_of(intake.lines)
     assert_same_rows(intake.lines, inputs.read("person_lines", [day]))
     assert_same_rows(intake.queue(), [row[:-1] for row in model.reprocess_queue() if row[0] == day])
+
+
+def test_views_are_cut_by_more_tasks_than_the_table_has_buckets(spark, monkeypatch):
+    def count_tasks(rows, *rest):
+        seen = rows.selectExpr("spark_partition_id() AS task", "hash(person_data)").collect()
+        tasks.append(len({row.task for row in seen}))
+        return service_views(rows, *rest)
+
+    def made_up_history(number):
+        return session.range(4000).selectExpr(
+            f"id + {4000 * number} AS version_id",
+            "string(id) AS person_id",
+            f"to_json(struct(md5(id || '/{number}') AS a, string(id) AS personid)) AS person_data",
+            "TIMESTAMP_NTZ '2026-01-01' AS inserted_at",
+        )
+
+    session, tasks = spark.newSession(), []
+    session.conf.set(BUCKET_KEYS_SETTING, 6000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("quadlake.jobs.layers.service_views", count_tasks)
+    layers = Layers(Store(session), PERSON, lambda: Policies({}))
+    layers.start_from(made_up_history(0))
+    load, changed = layers.store.begin(), made_up_history(1).where("version_id < 4500")
+    layers.refresh(load, layers.append_history(load, inherited_versions(changed, PERSON)))
+    load.publish()
+    assert len(load.tables["current"].buckets) == 2
+    assert len(tasks) == 2 and min(tasks) >= min(spark.sparkContext.defaultParallelism, 3)
+    expected = changed.union(made_up_history(0).where("version_id >= 500"))
+    for table in ("current", "curated"):
+        stored = layers.store.read(table).select("person_id", "person_data")
+        assert_same_rows(stored, expected.select(*stored.columns))

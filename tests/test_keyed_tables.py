@@ -130,3 +130,13 @@ def test_reading_some_keys_after_a_large_upsert_moves_no_others(spark):
     found = load.store.read_keys("things", small_table(session, zip(range(200)), "key bigint"))
     assert metric(found, "Exchange", "shuffleRecordsWritten") < 1000
     assert_same_rows(found, [(key, 2 - key % 2) for key in range(200)])
+
+
+def test_the_rows_of_the_newest_load_are_read_without_those_of_earlier_ones(reopen, upsert):
+    upsert({key: [0, 0] for key in range(30)})
+    upsert(changes := {7: [1], 8: [], 30: [2, 3]})
+    written = reopen().last_written("things")
+    assert_same_rows(written, rows_of(changes))
+    assert rows_in_files(written) == 3
+    reopen().begin().publish()
+    assert reopen().last_written("things").isEmpty()
